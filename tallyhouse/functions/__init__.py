@@ -1 +1 @@
-"""Column expressions shared by the operators and jobs. All are built from Spark's own functions."""
+"""Expressions shared by the operators and jobs. All are built from Spark's own functions."""

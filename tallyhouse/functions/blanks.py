@@ -1,11 +1,10 @@
 """Arithmetic for report cells, where null means "nothing booked" rather than "unknown"."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import Sql, when
+
 ColumnOrName = Column | str
 
 
@@ -19,18 +18,24 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def add(*terms: ColumnOrName) -> Column:
+def add_sql(*terms: Sql) -> Sql:
     """The sum of the terms, with a blank counting as 0 unless every term is blank."""
     if len(terms) == 1:
-        return as_column(terms[0])
-    return F.when(F.isnotnull(F.coalesce(*terms)), reduce(operator.add, map(or_zero, terms)))
+        return terms[0]
+    any_value = f"coalesce({', '.join(terms)}) IS NOT NULL"
+    return when(any_value, " + ".join(f"coalesce({term}, 0)" for term in terms))
+
 
+def ratio_sql(numerator: Sql, denominator: Sql) -> Sql:
+    """A quotient as a double; blank if either side is blank or the denominator is 0."""
+    return f"try_divide(double({numerator}), double({denominator}))"
 
-def subtract(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """``left - right``, with a blank counting as 0 unless both are blank."""
-    return add(left, F.negative(right))
 
+def add(*terms: Sql) -> Column:
+    """``add_sql`` as a Column. A difference is ``add("budget", "-actual")``."""
+    return F.expr(add_sql(*terms))
 
-def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """A quotient as a double; blank if either side is blank or the denominator is 0."""
-    return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
+
+def ratio(numerator: Sql, denominator: Sql) -> Column:
+    """``ratio_sql`` as a Column."""
+    return F.expr(ratio_sql(numerator, denominator))

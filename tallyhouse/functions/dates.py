@@ -2,10 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tallyhouse.functions.blanks import ColumnOrName, as_column
+from tallyhouse.functions.sql import Sql, literal
 
 # A tertial is a four-month period that starts in January, May or September.
 MONTHS_PER_PERIOD = {"month": 1, "quarter": 3, "tertial": 4, "year": 12}
@@ -13,33 +10,33 @@ DAYS_PER_PERIOD = {"day": 1, "week": 7}
 GRAINS = (*DAYS_PER_PERIOD, *MONTHS_PER_PERIOD)
 
 
-def tertial(day: ColumnOrName) -> Column:
+def tertial(day: Sql) -> Sql:
     """The number, 1 to 3, of the four-month period that holds the day."""
-    return F.ceil(F.month(day) / 4).cast("int")
+    return f"int((month({day}) + 3) div 4)"
 
 
-def period_start(day: ColumnOrName, grain: str) -> Column:
+def period_start(day: Sql, grain: str) -> Sql:
     """The first day of the period that holds the day. Weeks start on Monday."""
     if grain not in GRAINS:
         raise ValueError(f"unknown grain {grain!r}; choose one of {', '.join(GRAINS)}")
     if grain == "day":
-        return as_column(day)
+        return day
     if grain == "tertial":
-        return F.make_date(F.year(day), tertial(day) * 4 - 3, F.lit(1))
-    return F.trunc(day, grain)
+        return f"make_date(year({day}), {tertial(day)} * 4 - 3, 1)"
+    return f"trunc({day}, '{grain}')"
 
 
-def periods_since(origin: date, day: ColumnOrName, grain: str) -> Column:
+def periods_since(origin: date, day: Sql, grain: str) -> Sql:
     """Calendar periods from the origin's period to the day's: 0 if the same, negative if before."""
-    start, origin_start = period_start(day, grain), period_start(F.lit(origin), grain)
+    starts = f"{period_start(day, grain)}, {period_start(literal(origin), grain)}"
     if grain in DAYS_PER_PERIOD:
-        return (F.datediff(start, origin_start) / DAYS_PER_PERIOD[grain]).cast("int")
-    return (F.months_between(start, origin_start) / MONTHS_PER_PERIOD[grain]).cast("int")
+        return f"int(datediff({starts}) / {DAYS_PER_PERIOD[grain]})"
+    return f"int(months_between({starts}) / {MONTHS_PER_PERIOD[grain]})"
 
 
-def month_index(day: ColumnOrName, origin: date) -> Column:
+def month_index(day: Sql, origin: date) -> Sql:
     """The position of the day's month, counted from 0 at the origin's month."""
-    return F.year(day) * 12 + F.month(day) - (origin.year * 12 + origin.month)
+    return f"(year({day}) * 12 + month({day}) - {origin.year * 12 + origin.month})"
 
 
 def months_from(origin: date, day: date) -> int:
@@ -47,15 +44,15 @@ def months_from(origin: date, day: date) -> int:
     return (day.year - origin.year) * 12 + day.month - origin.month
 
 
-def is_month_end(day: ColumnOrName) -> Column:
+def is_month_end(day: Sql) -> Sql:
     """Whether the day is the last of its month."""
-    return F.last_day(day) == as_column(day)
+    return f"({day} = last_day({day}))"
 
 
-def year_before(day: ColumnOrName) -> Column:
+def year_before(day: Sql) -> Sql:
     """The same date a year earlier. A month end stays a month end, so no leap day is lost."""
-    earlier = F.add_months(day, -12)
-    return F.when(is_month_end(day), F.last_day(earlier)).otherwise(earlier)
+    earlier = f"add_months({day}, -12)"
+    return f"if({is_month_end(day)}, last_day({earlier}), {earlier})"
 
 
 def previous_month_end(day: date) -> date:

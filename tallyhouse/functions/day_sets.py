@@ -4,31 +4,34 @@ Union is ``bit_or`` and intersection is ``&``, so any number of intervals can be
 ordinary aggregation, without pairing them with each other or expanding them into days.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tallyhouse.functions.sql import Sql
 
-from tallyhouse.functions.blanks import ColumnOrName, as_column
 
+def day_range(first: Sql, last: Sql) -> Sql:
+    """The day numbers ``first`` through ``last``; empty if they are inverted."""
+    return f"greatest(shiftleft(2L, {last}) - shiftleft(1L, {first}), 0)"
 
-def _days_before(day: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), day) - 1
 
+def without(days: Sql, others: Sql) -> Sql:
+    """The days that are not among the others."""
+    return f"({days} & ~{others})"
 
-def day_range(first: Column, last: Column) -> Column:
-    """The day numbers ``first`` through ``last``; empty if they are inverted."""
-    return _days_before(last + 1).bitwiseAND(F.bitwise_not(_days_before(first)))
 
+def run_starts(days: Sql) -> Sql:
+    """The days whose previous day is not in the set."""
+    return without(days, f"shiftleft({days}, 1)")
 
-def without(days: ColumnOrName, others: ColumnOrName) -> Column:
-    """The days that are not among the others."""
-    return as_column(days).bitwiseAND(F.bitwise_not(others))
+
+def run_ends(days: Sql) -> Sql:
+    """The days whose next day is not in the set."""
+    return without(days, f"shiftright({days}, 1)")
 
 
-def earliest(days: ColumnOrName) -> Column:
+def earliest(days: Sql) -> Sql:
     """The lowest day number in a set that is not empty."""
-    return F.bit_count(as_column(days).bitwiseAND(F.negative(days)) - 1)
+    return f"bit_count(({days} & -{days}) - 1)"
 
 
-def latest(days: ColumnOrName) -> Column:
+def latest(days: Sql) -> Sql:
     """The highest day number in a set that is not empty."""
-    return F.length(F.bin(days)) - 1
+    return f"(length(bin({days})) - 1)"

@@ -33,7 +33,7 @@ def month_text(day: ColumnOrName) -> Column:
 
 def timestamp_text(moment: ColumnOrName) -> Column:
     """``2025-09-15 05:00:00``, without fractions of a second."""
-    # date_format goes through the session's time zone and would move times in a daylight-saving gap.
+    # date_format uses the session's time zone, and would move times in a daylight-saving gap.
     return F.substring_index(as_column(moment).cast("string"), ".", 1)
 
 

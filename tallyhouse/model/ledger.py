@@ -7,8 +7,8 @@ import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import literal
 from tallyhouse.operators.summaries import latest_snapshot
 from tallyhouse.sources.schemas import (
     AMOUNT,
@@ -51,7 +51,7 @@ _UNREPORTED_BUDGETS = ("budget", "budget_proj_orig", "budget_proj_current")
 
 
 def scenarios_behind(amounts: Iterable[str]) -> list[str]:
-    """The scenarios whose amount columns the SQL expressions name; all, if one of them names none."""
+    """The scenarios whose amount columns the expressions name; all, if one names none."""
     needed = set()
     for amount in amounts:
         words = set(re.findall(r"\w+", amount.lower()))
@@ -62,7 +62,7 @@ def scenarios_behind(amounts: Iterable[str]) -> list[str]:
 
 def tag_scenario(rows: DataFrame, scenario: str) -> DataFrame:
     """The rows with a constant first column that says where they come from."""
-    return rows.select(F.lit(scenario).alias("scenario"), "*")
+    return rows.selectExpr(f"{literal(scenario)} AS scenario", "*")
 
 
 def prepare_budget(budget_lines: DataFrame) -> DataFrame:
@@ -79,27 +79,27 @@ def prepare_order_list(order_list: DataFrame) -> DataFrame:
 
 def from_postings(postings: DataFrame) -> DataFrame:
     """Postings, in a batch or a stream, as ledger rows."""
-    return _as_ledger(tag_scenario(drop_columns(postings, *_DELIVERY_COLUMNS), ACTUALS))
+    return _as_ledger(drop_columns(postings, *_DELIVERY_COLUMNS), ACTUALS)
 
 
 def from_budget(budget: DataFrame) -> DataFrame:
     """The budget table as ledger rows."""
-    return _as_ledger(drop_columns(budget, "budget_version"))
+    return _as_ledger(drop_columns(budget, "budget_version"), BUDGET)
 
 
 def from_opening_balances(opening_balances: DataFrame) -> DataFrame:
     """Opening balances as ledger rows."""
-    return _as_ledger(tag_scenario(opening_balances, OPENING))
+    return _as_ledger(opening_balances, OPENING)
 
 
 def from_order_list(order_list: DataFrame) -> DataFrame:
     """The latest freeze of the prepared order list as ledger rows."""
-    return _as_ledger(tag_scenario(latest_snapshot(order_list, "frozen_on"), ORDERS))
+    return _as_ledger(latest_snapshot(order_list, "frozen_on"), ORDERS)
 
 
-def _as_ledger(rows: DataFrame) -> DataFrame:
+def _as_ledger(rows: DataFrame, scenario: str) -> DataFrame:
     """Exactly the ledger's columns, taken by name; null where the rows have no such column."""
-    origins = {name: name for name in rows.columns}
+    origins = {name: name for name in rows.columns} | {"scenario": literal(scenario)}
     origins.setdefault("posting_date", "posting_ts")
     return rows.selectExpr(
         *(

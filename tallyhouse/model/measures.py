@@ -22,8 +22,11 @@ ORDERED = Measure("Ordered", "amount_orig")
 UNINVOICED = Measure("Uninvoiced", "amount_orig - least(amount_orig, coalesce(match_erp, 0))")
 FLOOR_AREA = Measure("Floor area", "area_m2")
 
-# No ledger row has both an actual and a budget amount, so the difference can be summed row by row.
+# A ledger row has the amounts of one scenario only, so these two can be summed row by row. The
+# balance is a closing balance when taken for a whole year, or for the year to date.
 OVER_BUDGET = Measure("Actual-Budget", "coalesce(actual, -budget_t0)")
+BALANCE = Measure("Balance", "coalesce(opening_balance, actual)")
+
 BUDGET_SHARE = Measure("Budget share %", BUDGETED.amount, per=ACTUAL.amount)
 BUDGET_USED = Measure("Förbrukningsgrad", ACTUAL.amount, per=BUDGETED.amount)
 ACTUAL_PER_POSTING = Measure("Actual/posting", ACTUAL.amount, per=POSTINGS.amount)
@@ -40,6 +43,7 @@ MEASURES = {column: Measure(column, column) for column in LEDGER_AMOUNTS} | {
     "ordered": ORDERED,
     "uninvoiced": UNINVOICED,
     "over_budget": OVER_BUDGET,
+    "closing_balance": BALANCE,
     "budget_share": BUDGET_SHARE,
     "budget_used": BUDGET_USED,
     "actual_per_posting": ACTUAL_PER_POSTING,

@@ -147,7 +147,7 @@ Source = str | Warehouse | Model
 
 
 def open_model(spark: SparkSession, source: Source, today: date | None = None) -> Model:
-    """The model behind what a job was given: a folder of Parquet extracts, a warehouse or a model."""
+    """The model behind a job's source: a folder of Parquet extracts, a warehouse or a model."""
     if not isinstance(source, Model):
         source = Model(source if isinstance(source, Warehouse) else FileWarehouse(spark, source))
     return source.on(replace(source.calendar, today=today)) if today else source

@@ -1,11 +1,10 @@
 """The reporting calendar: one row per day, with its periods and its place relative to today."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import (
     is_month_end,
@@ -14,6 +13,7 @@ from tallyhouse.functions.dates import (
     periods_since,
     tertial,
 )
+from tallyhouse.functions.sql import Sql, literal, named
 
 # The labels of a month whose books are closed, and of every later month.
 CLOSED_MONTH = "Stängd månad"
@@ -42,88 +42,62 @@ class Calendar:
         """The end of the last month whose books are closed today."""
         return last_closed_day(self.today, self.closing_day)
 
-    def attribute(self, name: str, day: Column) -> Column:
-        """One of ``ATTRIBUTES`` for any date column."""
-        return ATTRIBUTES[name](day, self)
-
     def days(self, spark: SparkSession, attributes: Iterable[str] | None = None) -> DataFrame:
         """One row per day, with its key ``time_sk`` and the chosen attributes, by default all."""
-        day = F.date_add(F.lit(self.first), F.col("id").cast("int"))
-        names = ATTRIBUTES if attributes is None else attributes
-        return spark.range((self.last - self.first).days + 1, numPartitions=1).select(
-            F.date_format(day, "yyyyMMdd").alias("time_sk"),
-            *(self.attribute(name, day).alias(name) for name in names),
-        )
-
-
-Formula = Callable[[Column, Calendar], Column]
-
-
-def _start_of(grain: str) -> Formula:
-    return lambda day, _: period_start(day, grain)
-
-
-def _from_today(grain: str) -> Formula:
-    return lambda day, calendar: periods_since(calendar.today, day, grain)
-
-
-def _is_current(grain: str) -> Formula:
-    return lambda day, calendar: periods_since(calendar.today, day, grain) == 0
-
-
-def _is_default(grain: str) -> Formula:
-    return lambda day, calendar: periods_since(calendar.last_closed_day, day, grain) == 0
-
-
-def _default_label(grain: str, marker: str, pattern: str) -> Formula:
-    def label(day: Column, calendar: Calendar) -> Column:
-        is_default = _is_default(grain)(day, calendar)
-        return F.when(is_default, marker).otherwise(F.date_format(day, pattern))
-
-    return label
-
-
-def _month_state(day: Column, calendar: Calendar) -> Column:
-    is_closed = day <= calendar.last_closed_day
-    return F.when(is_closed, CLOSED_MONTH).when(~is_closed, FUTURE_MONTH)
-
-
-# These have the same value on all days of a month.
-MONTH_ATTRIBUTES: dict[str, Formula] = {
-    "year": lambda day, _: F.year(day),
-    "quarter": lambda day, _: F.quarter(day),
-    "tertial": lambda day, _: tertial(day),
-    "month_no": lambda day, _: F.month(day),
-    "period_code": lambda day, _: F.date_format(day, "yyyyMM"),
-    "month_start": _start_of("month"),
-    "quarter_start": _start_of("quarter"),
-    "tertial_start": _start_of("tertial"),
-    "month_name": lambda day, _: F.date_format(day, "MMMM"),
-    "month_short_name": lambda day, _: F.date_format(day, "MMM"),
-    "year_tertial": lambda day, _: F.concat(F.year(day), F.lit(" T"), tertial(day)),
-    "rel_month": _from_today("month"),
-    "rel_quarter": _from_today("quarter"),
-    "rel_year": _from_today("year"),
-    "is_current_month": _is_current("month"),
-    "is_current_year": _is_current("year"),
-    "month_state": _month_state,
-    "is_default_month": _is_default("month"),
-    "is_default_year": _is_default("year"),
-    "month_label": _default_label("month", DEFAULT_MONTH, "MMMM"),
-    "year_label": _default_label("year", DEFAULT_YEAR, "yyyy"),
-}
-DAY_ATTRIBUTES: dict[str, Formula] = {
-    "calendar_date": _start_of("day"),
-    "day_no": lambda day, _: F.dayofmonth(day),
-    "weekday_no": lambda day, _: F.weekday(day) + 1,
-    "weekday_name": lambda day, _: F.date_format(day, "EEEE"),
-    "week_start": _start_of("week"),
-    "iso_year": lambda day, _: F.extract(F.lit("YEAROFWEEK"), day),
-    "iso_week": lambda day, _: F.weekofyear(day),
-    "is_first_day": lambda day, _: F.dayofmonth(day) == 1,
-    "is_last_day": lambda day, _: is_month_end(day),
-    "rel_day": _from_today("day"),
-    "rel_week": _from_today("week"),
-    "is_future": lambda day, calendar: day > calendar.today,
-}
-ATTRIBUTES = DAY_ATTRIBUTES | MONTH_ATTRIBUTES
+        day = f"date_add({literal(self.first)}, int(id))"
+        columns = self.attributes(day)
+        if attributes is not None:
+            columns = {name: columns[name] for name in attributes}
+        numbers = spark.range((self.last - self.first).days + 1, numPartitions=1)
+        return numbers.selectExpr(f"date_format({day}, 'yyyyMMdd') AS time_sk", *named(columns))
+
+    def attributes(self, day: Sql = "calendar_date") -> dict[str, Sql]:
+        """All that the calendar knows about a date."""
+        return self.day_attributes(day) | self._month_attributes(day)
+
+    def day_attributes(self, day: Sql = "calendar_date") -> dict[str, Sql]:
+        """The attributes that vary within a month."""
+        return {
+            "calendar_date": day,
+            "day_no": f"day({day})",
+            "weekday_no": f"weekday({day}) + 1",
+            "weekday_name": f"date_format({day}, 'EEEE')",
+            "week_start": period_start(day, "week"),
+            "iso_year": f"extract(YEAROFWEEK FROM {day})",
+            "iso_week": f"weekofyear({day})",
+            "year_week": f"printf('%d-W%02d', extract(YEAROFWEEK FROM {day}), weekofyear({day}))",
+            "is_first_day": f"day({day}) = 1",
+            "is_last_day": is_month_end(day),
+            "rel_day": periods_since(self.today, day, "day"),
+            "rel_week": periods_since(self.today, day, "week"),
+            "is_future": f"{day} > {literal(self.today)}",
+        }
+
+    def _month_attributes(self, day: Sql) -> dict[str, Sql]:
+        month_name = f"date_format({day}, 'MMMM')"
+        is_closed = f"{day} <= {literal(self.last_closed_day)}"
+        is_default_month = f"{periods_since(self.last_closed_day, day, 'month')} = 0"
+        is_default_year = f"year({day}) = {self.last_closed_day.year}"
+        return {
+            "year": f"year({day})",
+            "quarter": f"quarter({day})",
+            "tertial": tertial(day),
+            "month_no": f"month({day})",
+            "period_code": f"date_format({day}, 'yyyyMM')",
+            "month_start": period_start(day, "month"),
+            "quarter_start": period_start(day, "quarter"),
+            "tertial_start": period_start(day, "tertial"),
+            "month_name": month_name,
+            "month_short_name": f"date_format({day}, 'MMM')",
+            "year_tertial": f"concat(year({day}), ' T', {tertial(day)})",
+            "rel_month": periods_since(self.today, day, "month"),
+            "rel_quarter": periods_since(self.today, day, "quarter"),
+            "rel_year": periods_since(self.today, day, "year"),
+            "is_current_month": f"{periods_since(self.today, day, 'month')} = 0",
+            "is_current_year": f"year({day}) = {self.today.year}",
+            "month_state": f"decode({is_closed}, true, '{CLOSED_MONTH}', false, '{FUTURE_MONTH}')",
+            "is_default_month": is_default_month,
+            "is_default_year": is_default_year,
+            "month_label": f"if({is_default_month}, '{DEFAULT_MONTH}', {month_name})",
+            "year_label": f"if({is_default_year}, '{DEFAULT_YEAR}', string(year({day})))",
+        }

@@ -1,7 +1,6 @@
 """How a figure is shown: its unit and its sign. The measure's name decides whether they apply."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tallyhouse.functions.sql import Sql
 
 UNITS = 1
 THOUSANDS = 1_000
@@ -16,18 +15,18 @@ def has_own_unit(measure_name: str) -> bool:
 
 
 def has_meaningful_sign(measure_name: str) -> bool:
-    """Whether the name marks a ratio or a difference. The hyphen in "år-1" only means last year."""
+    """Whether the name marks a ratio or a difference. "år-1" only means last year."""
     name = measure_name.lower()
     return "/" in name or "diff" in name or ("-" in name and "år-" not in name)
 
 
-def scaled(value: Column, measure_name: str, scale: int) -> Column:
+def scaled(value: Sql, measure_name: str, scale: int) -> Sql:
     """The value in the scale's unit, unrounded, unless the measure has a unit of its own."""
     if scale == UNITS or has_own_unit(measure_name):
         return value
-    return value.cast("double") / scale
+    return f"(double({value}) / {scale})"
 
 
-def positive_sign(value: Column, measure_name: str) -> Column:
+def positive_sign(value: Sql, measure_name: str) -> Sql:
     """The value without its debit or credit sign, unless the sign is the point of the measure."""
-    return value if has_meaningful_sign(measure_name) else F.abs(value)
+    return value if has_meaningful_sign(measure_name) else f"abs({value})"

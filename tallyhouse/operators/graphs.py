@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import named, when
 from tallyhouse.operators.joins import lookup, spread_join
 from tallyhouse.sources.folders import materialise
 from tallyhouse.sources.shaping import append_by_name
@@ -21,14 +22,15 @@ def _store_pass(rows: DataFrame, unfinished: Column, purpose: str) -> tuple[Data
 
 
 def subtree_totals(nodes: DataFrame) -> DataFrame:
-    """For rows of ``node``, ``parent`` and ``amount``: each node's ``root``, ``depth`` and ``total``.
+    """From each ``node``, ``parent`` and ``amount``, its ``root``, ``depth`` and ``total``.
 
     ``parent`` is another node, or null for a root. ``total`` adds the amounts of the node and all
     nodes below it. Nodes in a loop, or leading into one, get nulls.
 
     Every node points to an ancestor and holds the total of as many generations as that ancestor is
-    away. A pass hands the total up and takes over the ancestor's pointer, which doubles both reaches.
-    The table keeps one row per node, where a list of all ancestors would grow with the depth squared.
+    away. A pass hands the total up and takes over the ancestor's pointer, which doubles both
+    reaches. The table keeps one row per node, where a list of all ancestors would grow with the
+    depth squared.
     """
     is_climbing = F.col("is_climbing")
     has_parent = F.isnotnull("parent")
@@ -46,10 +48,9 @@ def subtree_totals(nodes: DataFrame) -> DataFrame:
     while climbing not in (0, climbing_before):
         climbing_before = climbing
         state, climbing = _store_pass(_double_reach(state), is_climbing, "tree")
-    outputs = {"root": F.col("ancestor"), "depth": F.col("depth"), "total": F.col("total")}
-    return state.select(
-        "node", "amount", *(F.when(~is_climbing, value).alias(name) for name, value in outputs.items())
-    )
+    outputs = {"root": "ancestor", "depth": "depth", "total": "total"}
+    rooted = {name: when("NOT is_climbing", column) for name, column in outputs.items()}
+    return state.selectExpr("node", "amount", *named(rooted))
 
 
 def _double_reach(state: DataFrame) -> DataFrame:
@@ -71,9 +72,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For links between nodes ``a`` and ``b``: a ``component`` label for each linked ``node``.
 
     In each pass every node joins the lowest-ranked node among itself and its neighbours, and the
-    links are redrawn between those. Ranking by a hash shrinks any graph by a constant share per pass
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Each hash is used
-    twice running, which folds up a hub with any number of spokes in two passes.
+    links are redrawn between those. Ranking by a hash shrinks any graph by a constant share per
+    pass (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Each hash is
+    used twice running, which folds up a hub with any number of spokes in two passes.
     """
     passes = []
     for number in count():

@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.blanks import ColumnOrName
 from tallyhouse.functions.dates import month_index, months_from
-from tallyhouse.functions.day_sets import day_range
+from tallyhouse.functions.sql import Sql, literal, when
+
+MONTH_LENGTH = "day(month_end)"
 
 
 @dataclass(frozen=True)
@@ -21,35 +21,32 @@ class Months:
     def __len__(self) -> int:
         return max(months_from(self.first, self.last), 0) + 1
 
-    def _start(self, index: Column) -> Column:
-        return F.add_months(F.lit(self.first.replace(day=1)), index)
+    def _bounds(self, index: Sql) -> list[Sql]:
+        start = f"add_months({literal(self.first.replace(day=1))}, {index})"
+        return [f"{start} AS month_start", f"last_day({start}) AS month_end"]
 
     def spine(self, spark: SparkSession) -> DataFrame:
-        """One ``month_start`` per month."""
-        months = spark.range(len(self), numPartitions=1)
-        return months.select(self._start(F.col("id").cast("int")).alias("month_start"))
+        """One row per month, with ``month_start`` and ``month_end``."""
+        return spark.range(len(self), numPartitions=1).selectExpr(*self._bounds("int(id)"))
 
-    def cut(self, rows: DataFrame, start: ColumnOrName, end: ColumnOrName) -> DataFrame:
-        """Repeat each row, with a ``month_start``, for every month from its start's to its end's.
+    def cut(self, rows: DataFrame, start: Sql, end: Sql) -> DataFrame:
+        """Repeat each row, with the spine's columns, for every month from its start's to its end's.
 
         A row generates its own months. A range join to the spine would compare it with all of them.
         """
-        lowest = F.greatest(month_index(start, self.first), F.lit(0))
-        highest = F.least(month_index(end, self.first), F.lit(len(self) - 1))
-        months = F.explode(F.when(lowest <= highest, F.sequence(lowest, highest)))
-        return rows.withColumn("month_start", months).withColumn(
-            "month_start", self._start(F.col("month_start"))
-        )
+        lowest = f"greatest({month_index(start, self.first)}, 0)"
+        highest = f"least({month_index(end, self.first)}, {len(self) - 1})"
+        months = when(f"{lowest} <= {highest}", f"sequence({lowest}, {highest})")
+        monthly = rows.selectExpr("*", f"explode({months}) AS _month")
+        return monthly.selectExpr("* EXCEPT (_month)", *self._bounds("_month"))
 
 
-def clip_to_month(start: ColumnOrName, end: ColumnOrName, margin: int = 0) -> tuple[Column, Column]:
-    """An interval's ends, held within ``margin`` days of the month in the row's ``month_start``."""
-    earliest = F.date_sub("month_start", margin)
-    latest = F.date_add(F.last_day("month_start"), margin)
-    return F.greatest(start, earliest), F.least(end, latest)
+def clip_to_month(start: Sql, end: Sql, margin: int = 0) -> tuple[Sql, Sql]:
+    """An interval's first and last date, held within ``margin`` days of the row's month."""
+    return f"greatest({start}, month_start - {margin})", f"least({end}, month_end + {margin})"
 
 
-def days_in_month(start: ColumnOrName, end: ColumnOrName, margin: int = 0) -> Column:
-    """The set of the month's days that an interval covers. Day 0 is the day before the month."""
-    first, last = (F.datediff(day, "month_start") + 1 for day in clip_to_month(start, end, margin))
-    return day_range(first, last)
+def day_numbers(start: Sql, end: Sql, margin: int = 0) -> tuple[Sql, Sql]:
+    """``clip_to_month`` as day numbers of the row's month. Day 0 is the day before the month."""
+    first, last = clip_to_month(start, end, margin)
+    return f"datediff({first}, month_start) + 1", f"datediff({last}, month_start) + 1"

@@ -26,7 +26,7 @@ def _as_bytes(setting: str) -> int:
 
 
 def fits_broadcast(frame: DataFrame, allowance: int = 0) -> bool:
-    """Whether a table measures within the session's broadcast threshold, or within ``allowance``."""
+    """Whether a table measures within the session's broadcast threshold or the ``allowance``."""
     threshold = _as_bytes(frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     return estimated_bytes(frame) <= max(threshold, allowance)
 
@@ -43,8 +43,8 @@ def spread_join(
 
     A key is busy if it has more rows than one shuffle partition's fair share, so there are fewer
     busy keys than partitions, and their list can be broadcast. Their rows are dealt into pieces by
-    input partition, which separates even exact copies and comes out the same if a task is run again.
-    The table's rows for those keys are repeated for each piece.
+    input partition, which separates even exact copies and comes out the same if a task is run
+    again. The table's rows for those keys are repeated for each piece.
 
     ``census`` is a cheaper table with the same distribution of keys, if there is one. ``how`` is
     ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -107,7 +107,8 @@ def repeat_across(cells: DataFrame, coarser: DataFrame, keys: Sequence[str]) ->
         return cells.withColumns({name: coarser.select(name).scalar() for name in values})
     renamed = {key: f"_coarser_{key}" for key in keys}
     same_cell = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return cells.join(coarser.withColumnsRenamed(renamed), same_cell, "left").drop(*renamed.values())
+    joined = cells.join(coarser.withColumnsRenamed(renamed), same_cell, "left")
+    return joined.drop(*renamed.values())
 
 
 def drill_across(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:

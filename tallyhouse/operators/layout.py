@@ -5,13 +5,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import Sql, named
+
 
 def items_as_rows(
-    cells: DataFrame, keys: Sequence[str], items: Iterable[Mapping[str, object]]
+    cells: DataFrame, keys: Sequence[Sql], items: Iterable[Mapping[str, Sql]]
 ) -> DataFrame:
-    """One row per cell and item. An item maps each output column to a Column or a constant."""
-    rows = [F.struct(*(F.lit(value).alias(name) for name, value in item.items())) for item in items]
-    return cells.select(*keys, F.inline(F.array(*rows)))
+    """One row per cell and item. An item maps each output column to its value on that row."""
+    rows = (f"struct({', '.join(named(item))})" for item in items)
+    return cells.selectExpr(*keys, f"inline(array({', '.join(rows)}))")
 
 
 def sort_position(within: Sequence[str], sort_keys: Sequence[str]) -> Column:

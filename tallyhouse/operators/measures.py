@@ -4,10 +4,8 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tallyhouse.functions.blanks import ratio
+from tallyhouse.functions.blanks import ratio_sql
+from tallyhouse.functions.sql import Sql
 from tallyhouse.operators.scopes import EVERYTHING, Condition, Scope
 
 
@@ -16,13 +14,13 @@ class Measure:
     """The sum of ``amount`` over the rows in scope, divided by the sum of ``per`` if that is given.
 
     Both are SQL expressions of fact columns. A measure without values is blank; so a count, written
-    as the sum of ``1``, is blank rather than 0 where there are no rows. The name matters: it decides
-    whether scaling and the positive sign apply.
+    as the sum of ``1``, is blank rather than 0 where there are no rows. The name matters: it
+    decides whether scaling and the positive sign apply.
     """
 
     name: str
-    amount: str
-    per: str | None = None
+    amount: Sql
+    per: Sql | None = None
     scope: Scope = EVERYTHING
 
     def within(self, *outer: Condition) -> "Measure":
@@ -40,11 +38,11 @@ class Parts(NamedTuple):
     amount: str
     per: str | None = None
 
-    def value(self, over: Callable[[str], str] = lambda part: part) -> Column:
+    def value(self, over: Callable[[str], str] = lambda part: part) -> Sql:
         """The measure, after ``over`` has named the column that each part is added up in."""
         if self.per is None:
-            return F.col(over(self.amount))
-        return ratio(over(self.amount), over(self.per))
+            return over(self.amount)
+        return ratio_sql(over(self.amount), over(self.per))
 
 
 @dataclass(frozen=True)

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import ALL_ROWS, SO_FAR, Sql, over
+from tallyhouse.operators.joins import repeat_across
 from tallyhouse.sources.folders import materialise
 
-_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 _HEATS = 1024
+_MAX_BLOCKS = 500_000
+_MIN_BLOCK_ROWS = 128
 
 
 def largest(rows: DataFrame, by: Sequence[str], member: str, amount: str, count: int) -> DataFrame:
@@ -19,17 +21,16 @@ def largest(rows: DataFrame, by: Sequence[str], member: str, amount: str, count:
     so that the final ranking sees only a bounded number of them.
     """
 
-    def best(entrants: DataFrame, groups: Sequence[str | Column], total: Column) -> DataFrame:
-        order = Window.partitionBy(*groups).orderBy(F.desc(amount), member)
-        return entrants.withColumns(
-            {
-                "rank": F.row_number().over(order),
-                "group_total": F.sum(total).over(order.rowsBetween(*_ALL)),
-            }
-        ).where(F.col("rank") <= count)
+    def best(entrants: DataFrame, groups: Sequence[Sql], share: Sql) -> DataFrame:
+        order = f"{amount} DESC, {member}"
+        return entrants.selectExpr(
+            *rows.columns,
+            f"row_number() {over(groups, order)} AS rank",
+            f"sum({share}) {over(groups, order, ALL_ROWS)} AS group_total",
+        ).where(f"rank <= {count}")
 
-    finalists = best(rows, [*by, F.pmod(F.xxhash64(member), _HEATS)], F.col(amount))
-    return best(finalists, by, F.when(F.col("rank") == 1, F.col("group_total")))
+    finalists = best(rows, [*by, f"pmod(xxhash64({member}), {_HEATS})"], amount)
+    return best(finalists, by, "CASE WHEN rank = 1 THEN group_total END")
 
 
 def monetary_unit_sample(
@@ -39,43 +40,40 @@ def monetary_unit_sample(
 
     Point ``k`` lies at ``(k - 0.5) / points`` of the total. Adds ``hits`` and ``population_total``.
 
-    The rows are sorted into blocks of even size, whatever the groups. Block totals tell where each
-    block starts, and running totals are then taken only inside the blocks that hold a point.
+    The rows are sorted across all tasks and cut into blocks of even size, whatever the groups. The
+    blocks' totals tell where each starts, and only blocks that hold a point are looked into.
     """
     # The input partition breaks ties, so that even a run of identical rows is split.
-    blocks = materialise(
-        rows.withColumn("_block", F.spark_partition_id())
-        .repartitionByRange(*by, *order, "_block")
-        .withColumn("_block", F.spark_partition_id()),
-        "sample-blocks",
-    )
-    total = F.col("population_total")
-
-    def points_reached(running: Column) -> Column:
-        return F.call_function("div", running * (2 * points) + total, total * 2)
-
-    def hits(through: Column, size: Column) -> Column:
-        return (points_reached(through) - points_reached(through - size)).cast("int")
+    in_order = rows.withColumn("_row", F.spark_partition_id()).orderBy(*by, *order, "_row")
+    numbered = materialise(in_order.withColumn("_row", F.monotonically_increasing_id()), "sorted")
+    block_rows = max(numbered.count() // _MAX_BLOCKS, _MIN_BLOCK_ROWS)
+    numbered = numbered.selectExpr("*", f"_row div {block_rows} AS _block")
+
+    def hits(end: Sql, size: Sql) -> Sql:
+        through, before = (
+            f"(({running}) * {2 * points} + population_total) div (population_total * 2)"
+            for running in (end, f"{end} - {size}")
+        )
+        return f"int({through} - {before})"
 
-    along = Window.partitionBy(*by).orderBy("_block")
-    cell = F.struct(*by, "_block").alias("_cell")
-    size, end = F.col("_size"), F.col("_end")
+    block = [*by, "_block"]
     blocks_hit = (
-        blocks.groupBy(*by, "_block")
+        numbered.groupBy(*block)
         .agg(F.sum(amount).alias("_size"))
-        .select(
-            cell,
-            size,
-            F.sum(size).over(along.rowsBetween(*_SO_FAR)).alias("_end"),
-            F.sum(size).over(along.rowsBetween(*_ALL)).alias("population_total"),
+        .selectExpr(
+            "*",
+            f"sum(_size) {over(by, '_block', SO_FAR)} AS _end",
+            f"sum(_size) {over(by, '_block', ALL_ROWS)} AS population_total",
         )
-        .where(hits(end, size) > 0)
+        .where(f"{hits('_end', '_size')} > 0")
+    )
+    candidates = numbered.join(
+        F.broadcast(blocks_hit.select("_block").distinct()), "_block", "left_semi"
     )
-    in_block = Window.partitionBy("_cell").orderBy(*order).rowsBetween(*_SO_FAR)
+    running = f"_end - _size + sum({amount}) {over(block, '_row', SO_FAR)} AS _running"
     return (
-        blocks.select("*", cell)
-        .join(blocks_hit, "_cell")
-        .withColumn("_running", end - size + F.sum(amount).over(in_block))
-        .select(*rows.columns, hits(F.col("_running"), F.col(amount)).alias("hits"), total)
-        .where(F.col("hits") > 0)
+        repeat_across(candidates, blocks_hit, block)
+        .selectExpr("*", running)
+        .selectExpr(*rows.columns, f"{hits('_running', amount)} AS hits", "population_total")
+        .where("hits > 0")
     )

@@ -7,13 +7,13 @@ from itertools import product
 from math import prod
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.blanks import add, or_zero
+from tallyhouse.functions.blanks import add_sql
 from tallyhouse.functions.dates import previous_month_end
 from tallyhouse.functions.money import narrow_totals
-from tallyhouse.operators.calendar import ATTRIBUTES
+from tallyhouse.functions.sql import Sql, literal, named
 from tallyhouse.operators.display import UNITS, positive_sign, scaled
 from tallyhouse.operators.joins import repeat_across
 from tallyhouse.operators.measures import Line, Measure, Parts
@@ -35,8 +35,9 @@ class _Reading(NamedTuple):
 class Figure:
     """A measure under calculation items. From the outside in: sign, lines, time, scale.
 
-    ``lines`` nest, outermost first, and an inner scope wins on an attribute that both name. The time
-    item applies to each term before the terms are added, which matters for averages and changes.
+    ``lines`` nest, outermost first, and an inner scope wins on an attribute that both name. The
+    time item applies to each term before the terms are added, which matters for averages and
+    changes.
     """
 
     measure: Measure
@@ -56,15 +57,15 @@ class Figure:
             weights[_Reading(measure, self.time)] += prod(term.sign for term in terms)
         return weights
 
-    def _value(self, columns: Mapping[_Reading, str]) -> Column:
+    def _value(self, columns: Mapping[_Reading, str]) -> Sql:
         scale = UNITS if self.time.is_share else self.scale
         terms = []
         for reading, weight in self._weights().items():
-            term = scaled(F.col(columns[reading]), reading.measure.name, scale)
-            terms.append(term if weight == 1 else term * weight)
-        value = add(*terms)
+            term = scaled(columns[reading], reading.measure.name, scale)
+            terms.append({1: term, -1: f"-{term}"}.get(weight, f"{weight} * {term}"))
+        value = add_sql(*terms)
         if any(line.never_blank for line in self.lines):
-            value = or_zero(value)
+            value = f"coalesce({value}, 0)"
         return positive_sign(value, self.measure.name) if self.positive else value
 
 
@@ -81,16 +82,16 @@ def evaluate(
 
     The cells are the combinations of ``by`` and ``rollup`` that have rows passing ``where``.
 
-    A figure's scope replaces the conditions of ``where`` on the attributes that it names. If it names
-    an axis it replaces the cell's own member too, and the figure repeats along that axis. All other
-    figures come from one scan of the fact.
+    A figure's scope replaces the conditions of ``where`` on the attributes that it names. If it
+    names an axis it replaces the cell's own member too, and the figure repeats along that axis. All
+    other figures come from one scan of the fact.
 
     ``rollup`` lists the levels of a hierarchy, top first, and adds subtotal rows told apart by
     ``depth``. Totals are computed from the sums, never from the figures shown.
 
     ``grains`` gives each cell a row for every ``grain`` and ``period_start`` of the calendar, and
-    leaves out undated rows. Conditions on the calendar then choose the periods and their days, but a
-    time item still reads the days before them.
+    leaves out undated rows. Conditions on the calendar then choose the periods and their days, but
+    a time item still reads the days before them.
     """
     figures = {
         name: Figure(figure) if isinstance(figure, Measure) else figure
@@ -100,7 +101,7 @@ def evaluate(
         raise ValueError("a time item needs a grain")
     grid = _Grid.of(star, by, Scope(where), rollup, grains)
 
-    readings = dict.fromkeys(reading for figure in figures.values() for reading in figure._weights())
+    readings = dict.fromkeys(each for figure in figures.values() for each in figure._weights())
     columns = {reading: f"_reading{index}" for index, reading in enumerate(readings)}
     by_replaced_axes: dict[frozenset[str], dict[str, _Reading]] = {frozenset(): {}}
     for reading, column in columns.items():
@@ -110,8 +111,8 @@ def evaluate(
     cells = grid.cells(by_replaced_axes.pop(frozenset()), frozenset())
     for replaced, subset in by_replaced_axes.items():
         cells = repeat_across(cells, grid.cells(subset, replaced), grid.keys(replaced))
-    values = [figure._value(columns).alias(name) for name, figure in figures.items()]
-    return narrow_totals(cells.select(*grid.keys(frozenset()), *values))
+    values = {name: figure._value(columns) for name, figure in figures.items()}
+    return narrow_totals(cells.selectExpr(*grid.keys(frozenset()), *named(values)))
 
 
 @dataclass(frozen=True)
@@ -135,11 +136,12 @@ class _Grid:
     ) -> "_Grid":
         if not grains:
             return cls(star, by, rollup, where, None)
-        timeless = where.ignoring(ATTRIBUTES)
+        of_calendar = star.calendar.attributes().keys()
+        timeless = where.ignoring(of_calendar)
         selection = where - timeless - Scope(DATED)
-        if mixed := sorted(selection.attributes - ATTRIBUTES.keys()):
+        if mixed := sorted(selection.attributes - of_calendar):
             raise ValueError(f"with a grain, no condition may mix the calendar with {mixed}")
-        if dated_axes := [axis for axis in (*by, *rollup) if axis in ATTRIBUTES]:
+        if dated_axes := [axis for axis in (*by, *rollup) if axis in of_calendar]:
             raise ValueError(f"with a grain, the periods take the place of the axes {dated_axes}")
         return cls(star, by, rollup, timeless, Timeline(star.calendar, grains, selection))
 
@@ -164,8 +166,8 @@ class _Grid:
         sums = {name: entry for entry, name in names.items()}
         series = self._series(replaced)
         if self.timeline is None:
-            values = [each.value().alias(column) for column, (each, _) in parts.items()]
-            return self._sums(sums, replaced, []).select(*series, *values)
+            values = {column: each.value() for column, (each, _) in parts.items()}
+            return self._sums(sums, replaced, []).selectExpr(*series, *named(values))
 
         step = self.timeline.resolution(item for _, item in parts.values())
         steps = self._sums(sums, replaced, [step])
@@ -185,15 +187,19 @@ class _Grid:
         if reads_beyond_report:
             sums = sums | {_REPORTED_ROWS: Sum("1", self.where)}
         rows = self.star.sums(sums, axes + step, Scope(scanned, DATED) if step else scanned)
-        if reads_beyond_report:
-            if step:
-                ever = F.max(_REPORTED_ROWS).over(Window.partitionBy(*axes))
-                rows = rows.withColumn(_REPORTED_ROWS, ever)
-            rows = rows.dropna(subset=_REPORTED_ROWS).drop(_REPORTED_ROWS)
-        return roll_up(rows, self.rollup, by + step) if self.rollup else rows
+        if self.rollup:
+            rows = roll_up(rows, self.rollup, by + step)
+        return self._only_reported(rows) if reads_beyond_report else rows
+
+    def _only_reported(self, sums: DataFrame) -> DataFrame:
+        if self.timeline:
+            series = Window.partitionBy(*self._series(frozenset()))
+            sums = sums.withColumn(_REPORTED_ROWS, F.max(_REPORTED_ROWS).over(series))
+        is_grand_total = "depth = 0" if self.rollup and not self.by else "false"
+        return sums.where(f"{_REPORTED_ROWS} IS NOT NULL OR {is_grand_total}").drop(_REPORTED_ROWS)
 
     def _empty_grand_total(self, step: str) -> DataFrame:
         """A blank row before the calendar, which gives the grand total its periods in any case."""
-        before = F.lit(previous_month_end(self.star.calendar.first)).alias(step)
-        depth = [F.lit(0).alias("depth")] if self.rollup else []
-        return self.star.fact.sparkSession.range(1, numPartitions=1).select(before, *depth)
+        before = f"{literal(previous_month_end(self.star.calendar.first))} AS {step}"
+        depth = ["0 AS depth"] if self.rollup else []
+        return self.star.fact.sparkSession.range(1, numPartitions=1).selectExpr(before, *depth)

@@ -9,29 +9,19 @@ without a member passes "not 2" and "below 7", and fails "equals 1". Texts compa
 case; accents and spaces count.
 """
 
-import operator
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
-from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tallyhouse.functions.sql import Sql, Value, literal
 
-Value = str | bool | int | float | Decimal | date
-Outcomes = Callable[["Comparison"], Column]
+Outcomes = Callable[["Comparison"], Sql]
 
-_BLANK_DATE = date(1900, 1, 1)
-_OPERATORS: dict[str, Callable[..., Column]] = {
-    "in": lambda value, *choices: value.isin(*choices),
-    "not in": lambda value, *choices: ~value.isin(*choices),
-    "below": operator.lt,
-    "above": operator.gt,
-    "between": lambda value, lowest, highest: value.between(lowest, highest),
-    "starts with": lambda value, start: value.startswith(start),
-}
+
+def _on_own_column(comparison: "Comparison") -> Sql:
+    return comparison.holds_for(comparison.attribute)
 
 
 class Condition(ABC):
@@ -43,18 +33,14 @@ class Condition(ABC):
         """The single-attribute tests that it is made of."""
 
     @abstractmethod
-    def column(self, outcome: Outcomes) -> Column:
-        """The test as a Column, given a Column for each of its comparisons."""
+    def sql(self, outcome: Outcomes = _on_own_column) -> Sql:
+        """The test as an expression; by default for a table that has the attributes as columns."""
 
     @property
     def attributes(self) -> frozenset[str]:
         """The attributes that it names."""
         return frozenset(comparison.attribute for comparison in self.comparisons)
 
-    def on_columns(self) -> Column:
-        """The test for a DataFrame that has its attributes as columns."""
-        return self.column(lambda comparison: comparison.holds_for(F.col(comparison.attribute)))
-
     def __or__(self, other: "Condition") -> "Condition":
         return ~Scope(~self, ~other)
 
@@ -67,25 +53,30 @@ class Comparison(Condition):
     """A test of one attribute. Build it with ``equals``, ``below`` and the like."""
 
     attribute: str
-    operator: str
+    template: str
     values: tuple[Value, ...] = ()
 
     @property
     def comparisons(self) -> tuple["Comparison", ...]:
         return (self,)
 
-    def column(self, outcome: Outcomes) -> Column:
+    def sql(self, outcome: Outcomes = _on_own_column) -> Sql:
         return outcome(self)
 
-    def holds_for(self, value: Column) -> Column:
+    def holds_for(self, value: Sql) -> Sql:
         """Whether a value of the attribute passes."""
-        if self.operator == "known":
-            return value.isNotNull()
-        compare, example = _OPERATORS[self.operator], self.values[0]
-        if isinstance(example, str):
-            return compare(F.lower(F.coalesce(value, F.lit(""))), *map(str.lower, self.values))
-        blank = _BLANK_DATE if isinstance(example, date) else type(example)(0)
-        return compare(F.coalesce(value, F.lit(blank)), *self.values)
+        constants = [literal(each) for each in self.values]
+        match self.values:
+            case [str(), *_]:
+                value = f"lower(coalesce({value}, ''))"
+                constants = [f"lower({each})" for each in constants]
+            case [date(), *_]:
+                value = f"coalesce({value}, {literal(date.min)})"
+            case [bool(), *_]:
+                value = f"coalesce({value}, false)"
+            case [_, *_]:
+                value = f"coalesce({value}, 0)"
+        return f"({self.template.format(*constants, value=value, all=', '.join(constants))})"
 
 
 @dataclass(frozen=True)
@@ -96,8 +87,8 @@ class _Opposite(Condition):
     def comparisons(self) -> tuple[Comparison, ...]:
         return self.condition.comparisons
 
-    def column(self, outcome: Outcomes) -> Column:
-        return ~self.condition.column(outcome)
+    def sql(self, outcome: Outcomes = _on_own_column) -> Sql:
+        return f"(NOT {self.condition.sql(outcome)})"
 
 
 @dataclass(frozen=True, init=False)
@@ -119,9 +110,8 @@ class Scope(Condition):
         found = (test for condition in self.conditions for test in condition.comparisons)
         return tuple(dict.fromkeys(found))
 
-    def column(self, outcome: Outcomes) -> Column:
-        columns = [condition.column(outcome) for condition in self.conditions]
-        return reduce(operator.and_, columns) if columns else F.lit(True)
+    def sql(self, outcome: Outcomes = _on_own_column) -> Sql:
+        return f"({' AND '.join(each.sql(outcome) for each in self.conditions) or 'true'})"
 
     def ignoring(self, attributes: Collection[str]) -> "Scope":
         """The conditions that name none of the attributes."""
@@ -148,34 +138,34 @@ def shared_by(scopes: Iterable[Scope]) -> Scope:
 
 def equals(attribute: str, value: Value, *others: Value) -> Comparison:
     """The attribute is one of the values."""
-    return Comparison(attribute, "in", (value, *others))
+    return Comparison(attribute, "{value} IN ({all})", (value, *others))
 
 
 def is_not(attribute: str, value: Value, *others: Value) -> Comparison:
     """The attribute is none of the values."""
-    return Comparison(attribute, "not in", (value, *others))
+    return Comparison(attribute, "{value} NOT IN ({all})", (value, *others))
 
 
 def below(attribute: str, limit: Value) -> Comparison:
     """The attribute is less than the limit."""
-    return Comparison(attribute, "below", (limit,))
+    return Comparison(attribute, "{value} < {0}", (limit,))
 
 
 def above(attribute: str, limit: Value) -> Comparison:
     """The attribute is greater than the limit."""
-    return Comparison(attribute, "above", (limit,))
+    return Comparison(attribute, "{value} > {0}", (limit,))
 
 
 def between(attribute: str, lowest: Value, highest: Value) -> Comparison:
     """The attribute lies in the range, ends included."""
-    return Comparison(attribute, "between", (lowest, highest))
+    return Comparison(attribute, "{value} >= {0} AND {value} <= {1}", (lowest, highest))
 
 
 def starts_with(attribute: str, start: str) -> Comparison:
     """The attribute's text begins that way."""
-    return Comparison(attribute, "starts with", (start,))
+    return Comparison(attribute, "startswith({value}, {0})", (start,))
 
 
 def known(attribute: str) -> Comparison:
     """The attribute has a value."""
-    return Comparison(attribute, "known")
+    return Comparison(attribute, "isnotnull({value})")

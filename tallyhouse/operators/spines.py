@@ -4,48 +4,47 @@ The fact is summed per series and month, or day, before it gets here. So a windo
 rows than the calendar has days, however many postings the series has.
 """
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Hashable, Iterable, Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from tallyhouse.functions.blanks import add
-from tallyhouse.functions.dates import (
-    is_month_end,
-    month_index,
-    months_from,
-    period_start,
-    year_before,
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.functions.blanks import add_sql
+from tallyhouse.functions.dates import is_month_end, month_index, period_start, year_before
+from tallyhouse.functions.sql import (
+    AFTER,
+    ALL_ROWS,
+    BEFORE,
+    SO_FAR,
+    Sql,
+    literal,
+    named,
+    over,
+    when,
 )
 from tallyhouse.operators.calendar import Calendar
+from tallyhouse.operators.layout import items_as_rows
 from tallyhouse.operators.measures import Parts
 from tallyhouse.operators.scopes import Scope
 
-_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
-
-def fill_gaps(sums: DataFrame, keys: Sequence[str], step: str, first: int, last: int) -> DataFrame:
+def fill_gaps(sums: DataFrame, keys: Sequence[str], step: str, first: Sql, last: Sql) -> DataFrame:
     """Give each series a row for every step from ``first`` to ``last``, with null sums in the gaps.
 
     Each row fills the gap that follows it, so neither a join nor a second scan is needed. A row
     before ``first`` only makes sure that its series exists.
     """
-    along = Window.partitionBy(*keys).orderBy(step)
-    own = F.col(step)
-    start = F.when(F.lag(step).over(along).isNull(), F.least(own, F.lit(first))).otherwise(own)
-    steps = F.sequence(start, F.lead(step, 1, last + 1).over(along) - 1)
+    along = over(keys, step)
+    start = f"if(lag({step}) {along} IS NULL, least({step}, {first}), {step})"
+    end = f"coalesce(lead({step}) {along} - 1, {last})"
     values = [name for name in sums.columns if name not in (*keys, step)]
-    filled = F.col("_filled")
-    is_own = filled == own
+    own_values = {name: when(f"_filled = {step}", name) for name in values}
     return (
-        sums.withColumn("_steps", steps)
-        .withColumn("_filled", F.explode("_steps"))
-        .where(filled >= first)
-        .select(
-            *keys, filled.alias(step), *(F.when(is_own, F.col(name)).alias(name) for name in values)
-        )
+        sums.selectExpr("*", f"{start} AS _start", f"{end} AS _end")
+        .selectExpr("*", "explode(sequence(_start, _end)) AS _filled")
+        .where(f"_filled >= {first}")
+        .selectExpr(*keys, f"_filled AS {step}", *named(own_values))
     )
 
 
@@ -54,94 +53,84 @@ def twelve_months(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Adds ``month_start``, and each sum's ``ytd_`` and ``full_year_`` counterparts.
     """
-    values = [name for name in sums.columns if name not in (*keys, "year", "month_no")]
-    year = Window.partitionBy(*keys, "year").orderBy("month_no")
-    spans = {
-        "ytd": year.rowsBetween(*_SO_FAR),
-        "full_year": year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-    }
-    return fill_gaps(sums, [*keys, "year"], "month_no", 1, 12).withColumns(
-        {"month_start": F.make_date("year", "month_no", F.lit(1))}
-        | {f"{span}_{name}": F.sum(name).over(spans[span]) for span in spans for name in values}
+    keys = [*keys, "year"]
+    return fill_gaps(sums, keys, "month_no", "1", "12").selectExpr(
+        "*",
+        "make_date(year, month_no, 1) AS month_start",
+        *(
+            f"sum({name}) {over(keys, 'month_no', frame)} AS {prefix}_{name}"
+            for prefix, frame in (("ytd", SO_FAR), ("full_year", ALL_ROWS))
+            for name in sums.columns
+            if name not in (*keys, "month_no")
+        ),
     )
 
 
 class Spine(ABC):
-    """Series of sums with a row for every step of the calendar.
+    """Windows over series of sums that have a row for every step of the calendar.
 
     A period consists of its selected steps, and is read at the last of them. Selecting steps never
-    cuts the history that a window looks back on. Each window method adds a column to ``rows``, once,
-    and returns its name.
+    cuts the history that a window looks back on. Each window method returns the name of a column
+    that ``periods`` will have, so a window that several figures need is computed once.
     """
 
     step_grain: str
+    day = "_day"
 
     def __init__(
-        self,
-        sums: DataFrame,
-        keys: Sequence[str],
-        calendar: Calendar,
-        grains: Sequence[str],
-        selection: Scope,
+        self, keys: Sequence[str], calendar: Calendar, grains: Sequence[str], selection: Scope
     ):
-        """``sums`` has one row per series and ``period_start`` of this spine's step."""
         self.calendar = calendar
-        self.day = F.col("_day")
+        self._series_keys = keys
+        self._grains = grains
+        self._selection = selection
         self._origin = calendar.first.replace(day=1)
         self._steps_are_periods = list(grains) == [self.step_grain]
-        self._selected = F.col("_selected")
-        self._names: dict[Hashable, str] = {}
-
-        numbered = sums.withColumn("_step", self._step_of("period_start")).drop("period_start")
-        day = F.least(self._last_day_of(F.col("_step")), F.lit(calendar.last))
-        selected = selection.column(
-            lambda test: test.holds_for(calendar.attribute(test.attribute, self.day))
-        )
-        rows = fill_gaps(numbered, keys, "_step", 0, self._last_step()).withColumn("_day", day)
+        self._keys = [*keys, "grain"] if len(grains) > 1 else list(keys)
+        self._names: dict[Sql, str] = {}
+        self._stages: dict[str, int] = {}
+
+    def periods(self, sums: DataFrame) -> DataFrame:
+        """One row per series and period, from one per series and ``period_start`` of a step."""
+        rows = self._steps(sums)
+        ends_period = "_selected"
+        if not self._steps_are_periods:
+            ends_period = f"{self.day} = {self._last_selected_day(ALL_ROWS)}"
+        for stage in sorted(set(self._stages.values())):
+            due = {name: sql for sql, name in self._names.items() if self._stages[name] == stage}
+            rows = rows.selectExpr("*", *named(due))
+        return rows.where(ends_period)
+
+    def _steps(self, sums: DataFrame) -> DataFrame:
+        first, last = literal(self.calendar.first), literal(self.calendar.last)
+        step = self._step_of("period_start")
+        numbered = sums.selectExpr("* EXCEPT (period_start)", f"{step} AS _step")
+        rows = fill_gaps(numbered, self._series_keys, "_step", "0", self._step_of(last))
+        rows = rows.selectExpr("*", f"least({self._last_day_of('_step')}, {last}) AS {self.day}")
+        attributes = self.calendar.attributes(self.day)
+        selected = self._selection.sql(lambda test: test.holds_for(attributes[test.attribute]))
+        position = {
+            "_year": f"year({self.day})",
+            "_month": month_index(self.day, self._origin),
+            "_selected": f"{selected} AND {self.day} >= {first}",
+        }
         periods = [
-            [F.lit(grain).alias("grain"), period_start(self.day, grain).alias("period_start")]
-            for grain in grains
+            {"grain": literal(grain), "period_start": period_start(self.day, grain)}
+            for grain in self._grains
         ]
-        if len(periods) > 1:
-            keys = [*keys, "grain"]
-            periods = [[F.inline(F.array(*(F.struct(*period) for period in periods)))]]
-        self.rows = rows.select(
-            "*",
-            *periods[0],
-            F.year(self.day).alias("_year"),
-            month_index(self.day, self._origin).alias("_month"),
-            (selected & (self.day >= calendar.first)).alias("_selected"),
-        )
-        # The first three windows all need the same order of rows, so they share one sort.
-        self._series = Window.partitionBy(*keys).orderBy("_year", "_month", "_step")
-        self._year = Window.partitionBy(*keys, "_year").orderBy("_month", "_step")
-        self._month = Window.partitionBy(*keys, "_year", "_month").orderBy("_step")
-        self._period = Window.partitionBy(*keys, "period_start").orderBy("_step")
-        self._whole_period = self._period.rowsBetween(
-            Window.unboundedPreceding, Window.unboundedFollowing
-        )
-
-    def periods(self) -> DataFrame:
-        """The row at which each period is read."""
-        if self._steps_are_periods:
-            return self.rows.where(self._selected)
-        last = F.max(F.when(self._selected, self.day)).over(self._whole_period)
-        return self.rows.withColumn("_last_day", last).where(self.day == F.col("_last_day"))
+        if len(periods) == 1:
+            return rows.selectExpr("*", *named(position | periods[0]))
+        return items_as_rows(rows.selectExpr("*", *named(position)), ["*"], periods)
 
     def in_period(self, part: str) -> str:
         """The sum over the period."""
         if self._steps_are_periods:
             return part
-        return self._column(
-            ("period", part),
-            lambda: F.sum(F.when(self._selected, F.col(part))).over(self._whole_period),
-        )
+        return self._column(f"sum({when('_selected', part)}) {self._over_period(ALL_ROWS)}")
 
     def year_to_date(self, part: str) -> str:
         """The sum from 1 January through this step."""
-        return self._column(
-            ("year", part), lambda: F.sum(part).over(self._year.rowsBetween(*_SO_FAR))
-        )
+        return self._column(f"sum({part}) {self._over_year(SO_FAR)}")
 
     @abstractmethod
     def month_to_date(self, part: str) -> str:
@@ -156,27 +145,41 @@ class Spine(ABC):
         """What the column held a year before this step."""
 
     @abstractmethod
-    def trailing_year(self, parts: Parts, combine: Callable[[Column], Column]) -> str:
+    def trailing_year(self, parts: Parts, count: bool = False) -> str:
         """The sum, or count, of the measure's values for each month of the year ending here."""
 
     @abstractmethod
-    def _step_of(self, day: str) -> Column:
+    def _step_of(self, day: Sql) -> Sql:
         """The number of the step that holds the day."""
 
     @abstractmethod
-    def _last_day_of(self, step: Column) -> Column:
+    def _last_day_of(self, step: Sql) -> Sql:
         """The day on which the step ends."""
 
-    @abstractmethod
-    def _last_step(self) -> int:
-        """The number of the step that holds the calendar's last day."""
+    def _column(self, expression: Sql) -> str:
+        """The expression's column, which is computed a stage after the columns that it reads."""
+        if expression not in self._names:
+            name = self._names[expression] = f"_window{len(self._names)}"
+            inputs = re.findall(r"\b_window\d+", expression)
+            self._stages[name] = max((self._stages[each] + 1 for each in inputs), default=0)
+        return self._names[expression]
+
+    def _last_selected_day(self, frame: Sql) -> str:
+        return self._column(f"max({when('_selected', self.day)}) {self._over_period(frame)}")
+
+    def _over_period(self, frame: Sql) -> Sql:
+        return over([*self._keys, "period_start"], "_step", frame)
 
-    def _column(self, meaning: Hashable, build: Callable[[], Column]) -> str:
-        if meaning not in self._names:
-            expression = build()
-            self._names[meaning] = f"_window{len(self._names)}"
-            self.rows = self.rows.withColumn(self._names[meaning], expression)
-        return self._names[meaning]
+    # These three ask for the same order of rows, so Spark sorts only once for all of them.
+
+    def _over_series(self, frame: Sql = "") -> Sql:
+        return over(self._keys, "_year, _month, _step", frame)
+
+    def _over_year(self, frame: Sql) -> Sql:
+        return over([*self._keys, "_year"], "_month, _step", frame)
+
+    def _over_month(self, frame: Sql) -> Sql:
+        return over([*self._keys, "_year", "_month"], "_step", frame)
 
 
 class MonthSpine(Spine):
@@ -193,97 +196,72 @@ class MonthSpine(Spine):
     def year_earlier(self, column: str) -> str:
         return self._earlier(column, 12)
 
-    def trailing_year(self, parts: Parts, combine: Callable[[Column], Column]) -> str:
-        return self._column(
-            ("trailing", parts, combine),
-            lambda: combine(parts.value()).over(self._series.rowsBetween(-11, 0)),
-        )
+    def trailing_year(self, parts: Parts, count: bool = False) -> str:
+        months = self._over_series("ROWS 11 PRECEDING")
+        return self._column(f"{'count' if count else 'sum'}({parts.value()}) {months}")
 
     def _earlier(self, column: str, months: int) -> str:
-        return self._column(
-            ("earlier", column, months), lambda: F.lag(column, months).over(self._series)
-        )
+        return self._column(f"lag({column}, {months}) {self._over_series()}")
 
-    def _step_of(self, day: str) -> Column:
+    def _step_of(self, day: Sql) -> Sql:
         return month_index(day, self._origin)
 
-    def _last_day_of(self, step: Column) -> Column:
-        return F.date_sub(F.add_months(F.lit(self._origin), step + 1), 1)
-
-    def _last_step(self) -> int:
-        return months_from(self._origin, self.calendar.last)
+    def _last_day_of(self, step: Sql) -> Sql:
+        return f"add_months({literal(self._origin)}, {step} + 1) - 1"
 
 
 class DaySpine(Spine):
     """A step per day, for days, weeks and periods that a filter cuts in mid-month."""
 
     step_grain = "day"
-    _DAYS_BACK = {1: range(28, 32), 12: (365, 366)}
+    _DAYS_BACK = {1: (28, 29, 30, 31), 12: (365, 366)}
 
     def month_to_date(self, part: str) -> str:
-        return self._column(
-            ("month", part), lambda: F.sum(part).over(self._month.rowsBetween(*_SO_FAR))
-        )
+        return self._column(f"sum({part}) {self._over_month(SO_FAR)}")
 
     def moved_back(self, part: str, months: int) -> str:
-        return self.in_period(
-            self._column(("moved", part, months), lambda: self._moved_back(part, months))
-        )
-
-    def _moved_back(self, part: str, months: int) -> Column:
-        target, distances = F.add_months(self.day, -months), self._DAYS_BACK[months]
-        on_target = self._value_on(target, part, distances)
+        target = f"add_months({self.day}, -{months})"
+        on_target = self._value_on(target, part, months)
         if self._steps_are_periods:
             return on_target
-        # Months differ in length. Where several days land on one, it counts once; and a run of days
-        # that reaches the end of its month reaches the end of the earlier month too.
-        before = self._period.rowsBetween(Window.unboundedPreceding, -1)
-        previous = F.col(
-            self._column("previous", lambda: F.max(F.when(self._selected, self.day)).over(before))
-        )
-        is_new_target = ~target.eqNullSafe(F.add_months(previous, -months))
-        ends_month = is_month_end(self.day) & (F.datediff(self.day, previous) == 1)
-        after_target = self._value_on(target, self._rest_of_month(part), distances)
-        return add(F.when(is_new_target, on_target), F.when(ends_month, after_target))
+        # Months differ in length. Where several days land on one, it counts once; and a run of
+        # days that reaches the end of its month reaches the end of the earlier month too.
+        previous = self._last_selected_day(BEFORE)
+        is_new_target = f"{target} IS DISTINCT FROM add_months({previous}, -{months})"
+        around = self._over_period("ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING")
+        is_in_run = self._column(f"count_if(_selected) {around} > 1")
+        ends_month = f"{is_month_end(self.day)} AND {is_in_run}"
+        after_target = self._value_on(target, self._rest_of_month(part), months)
+        share = add_sql(when(is_new_target, on_target), when(ends_month, after_target))
+        return self.in_period(self._column(share))
 
     def year_earlier(self, column: str) -> str:
-        return self._column(
-            ("earlier", column),
-            lambda: self._value_on(year_before(self.day), column, self._DAYS_BACK[12]),
-        )
+        return self._value_on(year_before(self.day), column, 12)
 
-    def trailing_year(self, parts: Parts, combine: Callable[[Column], Column]) -> str:
+    def trailing_year(self, parts: Parts, count: bool = False) -> str:
         # In mid-month the year touches thirteen months: a rest, eleven whole ones and a beginning.
         newest = parts.value(self.month_to_date)
         oldest = parts.value(lambda part: self.year_earlier(self._rest_of_month(part)))
-        between = self._column(
-            ("whole months", parts, combine),
-            lambda: combine(F.when(is_month_end(self.day), newest)).over(
-                self._series.orderBy("_month").rangeBetween(-11, -1)
-            ),
-        )
-        if combine is F.count:
-            oldest, newest = (value.isNotNull().cast("int") for value in (oldest, newest))
-        return self._column(("trailing", parts, combine), lambda: add(oldest, between, newest))
+        whole_month = when(is_month_end(self.day), newest)
+        between = over(self._keys, "_month", "RANGE BETWEEN 11 PRECEDING AND 1 PRECEDING")
+        if count:
+            ends = f"int({oldest} IS NOT NULL) + int({newest} IS NOT NULL)"
+            return self._column(f"{ends} + count({whole_month}) {between}")
+        return self._column(add_sql(oldest, self._column(f"sum({whole_month}) {between}"), newest))
 
     def _rest_of_month(self, part: str) -> str:
-        later_days = self._month.rowsBetween(1, Window.unboundedFollowing)
-        return self._column(("rest", part), lambda: F.sum(part).over(later_days))
+        return self._column(f"sum({part}) {self._over_month(AFTER)}")
 
-    def _value_on(self, target: Column, column: str, distances: Iterable[int]) -> Column:
+    def _value_on(self, target: Sql, column: str, months_back: int) -> str:
         """The column on an earlier day. ``lag`` needs a constant, so each distance has its own."""
-        distance = F.datediff(self.day, target)
-        return reduce(
-            lambda cases, days: cases.when(distance == days, F.lag(column, days).over(self._series)),
-            distances,
-            F,
+        cases = (
+            f"WHEN {days} THEN lag({column}, {days}) {self._over_series()}"
+            for days in self._DAYS_BACK[months_back]
         )
+        return self._column(f"CASE datediff({self.day}, {target}) {' '.join(cases)} END")
 
-    def _step_of(self, day: str) -> Column:
-        return F.datediff(day, F.lit(self._origin))
-
-    def _last_day_of(self, step: Column) -> Column:
-        return F.date_add(F.lit(self._origin), step)
+    def _step_of(self, day: Sql) -> Sql:
+        return f"datediff({day}, {literal(self._origin)})"
 
-    def _last_step(self) -> int:
-        return (self.calendar.last - self._origin).days
+    def _last_day_of(self, step: Sql) -> Sql:
+        return f"date_add({literal(self._origin)}, {step})"

@@ -8,10 +8,12 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.calendar import ATTRIBUTES, Calendar
+from tallyhouse.functions.money import sparse_sum
+from tallyhouse.functions.sql import Sql
+from tallyhouse.operators.calendar import Calendar
 from tallyhouse.operators.joins import fits_broadcast, spread_join
 from tallyhouse.operators.scopes import EVERYTHING, Comparison, Condition, Scope, known
 
@@ -50,7 +52,7 @@ class Dimension:
 class Sum(NamedTuple):
     """The sum of an SQL expression of fact columns, over the rows in a scope."""
 
-    amount: str
+    amount: Sql
     scope: Scope = EVERYTHING
 
 
@@ -75,31 +77,30 @@ class Star:
     ) -> DataFrame:
         """All the sums in one scan, for each group that has rows passing ``where``.
 
-        If a dimension is too large to broadcast, the fact is first summed by its key. Only subtotals
-        are then shuffled, however many rows a busy key has.
+        If a dimension is too large to broadcast, the fact is first summed by its key. Only
+        subtotals are then shuffled, however many rows a busy key has.
         """
         where = Scope(where)
         scopes = {name: entry.scope - where for name, entry in sums.items()}
         joined = _Joined(self, by, where, Scope(*scopes.values()))
         rows = joined.rows
-        amounts = {entry.amount: F.expr(entry.amount) for entry in sums.values()}
+        amounts = {entry.amount: entry.amount for entry in sums.values()}
         if joined.large:
             tests = Scope(joined.undecided, *scopes.values()).comparisons
             needed = {*by, *map(joined.column_for, tests), *(key for key, _ in joined.large)}
-            subtotals = {amount: f"_subtotal{index}" for index, amount in enumerate(amounts)}
+            amounts = {amount: f"_subtotal{index}" for index, amount in enumerate(amounts)}
             rows = rows.groupBy(*(name for name in rows.columns if name in needed)).agg(
-                *(F.sum(amounts[amount]).alias(name) for amount, name in subtotals.items())
+                *(sparse_sum(amount, name) for amount, name in amounts.items())
             )
-            amounts = {amount: F.col(name) for amount, name in subtotals.items()}
             for key, members in joined.large:
                 rows = rows.join(members, key, "left")
             rows = joined.keep(rows, joined.undecided)
-
-        def in_scope(name: str) -> Column:
-            amount = amounts[sums[name].amount]
-            return F.when(scopes[name].column(joined.outcome), amount) if scopes[name] else amount
-
-        return rows.groupBy(*by).agg(*(F.sum(in_scope(name)).alias(name) for name in sums))
+        return rows.groupBy(*by).agg(
+            *(
+                sparse_sum(amounts[entry.amount], name, scopes[name].sql(joined.outcome))
+                for name, entry in sums.items()
+            )
+        )
 
 
 class _Joined:
@@ -115,18 +116,17 @@ class _Joined:
         self._flags = {
             test: f"_test{index}" for index, test in enumerate(tests) if test.attribute not in own
         }
-        self._outcomes: dict[Comparison, Column] = {}
         self.large: list[tuple[str, DataFrame]] = []
 
         rows, out_of_reach = star.fact, set()
         wanted = dict.fromkeys([*(test.attribute for test in tests), *shown])
         for dimension, attributes in _owners(star, [name for name in wanted if name not in own]):
             members, is_small = dimension.members(attributes)
-            members = members.select(
+            members = members.selectExpr(
                 dimension.key,
                 *(name for name in attributes if name in shown),
                 *(
-                    test.holds_for(F.col(test.attribute)).alias(flag)
+                    f"{test.sql()} AS {flag}"
                     for test, flag in self._flags.items()
                     if test.attribute in attributes
                 ),
@@ -144,31 +144,28 @@ class _Joined:
         """The name of the column that the comparison's outcome is read from."""
         return self._flags.get(test, test.attribute)
 
-    def outcome(self, test: Comparison) -> Column:
+    def outcome(self, test: Comparison) -> Sql:
         """Whether a joined row passes the comparison."""
-        if test not in self._outcomes:
-            if test in self._flags:
-                self._outcomes[test] = F.coalesce(self._flags[test], test.holds_for(F.lit(None)))
-            else:
-                self._outcomes[test] = test.on_columns()
-        return self._outcomes[test]
+        if test in self._flags:
+            return f"coalesce({self._flags[test]}, {test.holds_for('NULL')})"
+        return test.sql()
 
     def keep(self, rows: DataFrame, scope: Scope) -> DataFrame:
         """The joined rows that are in the scope."""
-        return rows.where(scope.column(self.outcome)) if scope else rows
+        return rows.where(scope.sql(self.outcome)) if scope else rows
 
 
 def _owners(star: Star, attributes: Sequence[str]) -> list[tuple[Dimension, list[str]]]:
     """The dimensions that hold the attributes, in order of first use."""
-    spark = star.fact.sparkSession
+    spark, calendar = star.fact.sparkSession, star.calendar
     days = Dimension(
-        "time_sk", ATTRIBUTES, lambda wanted: Members(star.calendar.days(spark, wanted), True)
+        "time_sk", calendar.attributes(), lambda wanted: Members(calendar.days(spark, wanted), True)
     )
     dimensions = [*star.dimensions, days]
     held: dict[int, list[str]] = {}
     for name in attributes:
         owner = next((i for i, each in enumerate(dimensions) if name in each.attributes), None)
         if owner is None or dimensions[owner].key not in star.fact.columns:
-            raise UnknownAttributeError(f"{name!r} is not a column of the fact or of its dimensions")
+            raise UnknownAttributeError(f"{name!r} is not a column of the fact or its dimensions")
         held.setdefault(owner, []).append(name)
     return [(dimensions[owner], names) for owner, names in held.items()]

@@ -3,23 +3,24 @@
 from collections.abc import Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.blanks import ratio, subtract
+from tallyhouse.functions.blanks import add, ratio
 from tallyhouse.functions.money import narrow_totals
+from tallyhouse.functions.sql import Sql, Value, literal, named, over, when
 from tallyhouse.operators.display import UNITS
 from tallyhouse.operators.layout import items_as_rows
 from tallyhouse.operators.measures import Line, Measure
 from tallyhouse.operators.report import Figure, evaluate
-from tallyhouse.operators.scopes import EVERYTHING, Condition, Scope, Value, equals
+from tallyhouse.operators.scopes import EVERYTHING, Condition, Scope, equals
 from tallyhouse.operators.star import Star
 from tallyhouse.operators.time_items import VALUE, TimeItem
 
 
 def _figures_as_rows(
     star: Star,
-    rows: Sequence[tuple[Mapping[str, object], Mapping[str, Figure]]],
+    rows: Sequence[tuple[Mapping[str, Sql], Mapping[str, Figure]]],
     by: Sequence[str],
     where: Condition,
     **axes: Sequence[str],
@@ -32,7 +33,7 @@ def _figures_as_rows(
         cells,
         cells.columns[: -len(columns)],
         (
-            {**labels, **{name: F.col(columns[figure]) for name, figure in figures.items()}}
+            {**labels, **{name: columns[figure] for name, figure in figures.items()}}
             for labels, figures in rows
         ),
     )
@@ -52,9 +53,9 @@ def statement(
     rows = [
         (
             {
-                "ordinal": ordinal,
-                "line_name": line.name,
-                "is_total": F.lit(1 if line.is_total else None).cast("int"),
+                "ordinal": literal(ordinal),
+                "line_name": literal(line.name),
+                "is_total": "1" if line.is_total else "int(NULL)",
             },
             {name: Figure(measure, (line,)) for name, measure in measures.items()},
         )
@@ -79,21 +80,23 @@ def stacked_report(
 ) -> DataFrame:
     """The measures under every combination of one line from each group and one time item.
 
-    ``line_groups`` come outermost first. Each group that has lines becomes two columns, its name for
-    the line's label and ``<name>_ordinal`` for its place; time items likewise become ``time_item``.
+    ``line_groups`` come outermost first. Each group that has lines becomes two columns, its name
+    for the line's label and ``<name>_ordinal`` for its place; time items likewise become
+    ``time_item``.
     """
     groups = {name: lines for name, lines in (line_groups or {}).items() if lines}
     if time_items:
         groups["time_item"] = time_items
     rows = []
     for choice in product(*map(enumerate, groups.values())):
-        labels: dict[str, object] = {}
+        labels: dict[str, Sql] = {}
         for group, (ordinal, item) in zip(groups, choice):
-            labels |= {f"{group}_ordinal": ordinal, group: item.name}
+            labels |= {f"{group}_ordinal": literal(ordinal), group: literal(item.name)}
         items = tuple(item for _, item in choice)
         lines, time = (items[:-1], items[-1]) if time_items else (items, VALUE)
         figures = {
-            name: Figure(measure, lines, time, scale, positive) for name, measure in measures.items()
+            name: Figure(measure, lines, time, scale, positive)
+            for name, measure in measures.items()
         }
         rows.append((labels, figures))
     return _figures_as_rows(star, rows, by, where, rollup=rollup, grains=grains)
@@ -102,28 +105,48 @@ def stacked_report(
 def layout_statement(sums: DataFrame, layout: DataFrame, by: Sequence[str]) -> DataFrame:
     """Sums per ``line_sk`` set into a statement layout, with every line present in every cell.
 
-    The layout is a page of lines with ``line_sk``, ``row_index``, ``line_name`` and ``is_subtotal``.
-    A subtotal adds the detail lines with a smaller ``row_index``. Sums without a line, or booked on a
-    subtotal, count nowhere.
+    The layout is a page of lines with ``line_sk``, ``row_index``, ``line_name`` and
+    ``is_subtotal``. A subtotal adds the detail lines with a smaller ``row_index``. Sums without a
+    line, or booked on a subtotal, count nowhere.
     """
     values = [name for name in sums.columns if name not in (*by, "line_sk")]
-    line_sk, is_subtotal = F.col("line_sk"), F.col("is_subtotal")
-    line = F.struct("line_sk", "row_index", "line_name", is_subtotal.eqNullSafe(1).alias("is_subtotal"))
-    booked = F.when(line_sk.isNotNull(), F.struct(line_sk, F.struct(*values)))
+    booked = when("line_sk IS NOT NULL", f"struct(line_sk, struct({', '.join(values)}))")
+    line = "struct(line_sk, row_index, line_name, is_subtotal <=> 1 AS is_subtotal)"
     lines = (
         sums.groupBy(*by)
-        .agg(F.map_from_entries(F.collect_list(booked)).alias("_booked"))
-        .withColumn("_layout", layout.select(F.collect_list(line)).scalar())
-        .select(*by, "_booked", F.inline("_layout"))
+        .agg(F.expr(f"map_from_entries(collect_list({booked})) AS _booked"))
+        .withColumn("_layout", layout.selectExpr(f"collect_list({line})").scalar())
+        .selectExpr(*by, "_booked", "inline(_layout)")
     )
-    above = Window.partitionBy(*by).orderBy("row_index").rangeBetween(Window.unboundedPreceding, -1)
-    counts_below = ~is_subtotal & F.isnotnull("row_index")
+    above = over(by, "row_index", "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
 
-    def amount(name: str):
-        own = F.try_element_at("_booked", line_sk)[name]
-        return F.when(is_subtotal, F.sum(F.when(counts_below, own)).over(above)).otherwise(own)
+    def amount(name: str) -> Sql:
+        own = f"_booked[line_sk].{name}"
+        detail = when("NOT is_subtotal AND row_index IS NOT NULL", own)
+        return f"if(is_subtotal, sum({detail}) {above}, {own})"
 
-    return narrow_totals(lines.withColumns({name: amount(name) for name in values}).drop("_booked"))
+    amounts = {name: amount(name) for name in values}
+    return narrow_totals(lines.selectExpr("* EXCEPT (_booked)", *named(amounts)))
+
+
+def over_members(
+    star: Star,
+    measure: Measure,
+    member: str,
+    by: Sequence[str] = (),
+    where: Condition = EVERYTHING,
+) -> DataFrame:
+    """A measure taken for each member, then ``member_count``, ``member_sum`` and ``member_avg``.
+
+    Members for which it is blank do not count. For a quotient this differs from the measure of the
+    whole cell: every member weighs the same.
+    """
+    return narrow_totals(
+        evaluate(star, {"value": measure}, [*by, member], where)
+        .groupBy(*by)
+        .agg(F.count("value").alias("member_count"), F.sum("value").alias("member_sum"))
+        .withColumn("member_avg", ratio("member_sum", "member_count"))
+    )
 
 
 def variances(
@@ -133,21 +156,17 @@ def variances(
     by: Sequence[str] = (),
     where: Condition = EVERYTHING,
 ) -> DataFrame:
-    """One row per cell and pair of measures: both values, ``a - b``, and that as a share of ``b``."""
+    """One row per cell and pair of measures: both values, ``a - b``, and its share of ``b``."""
     cells = evaluate(star, {name: measures[name] for pair in pairs for name in pair}, by, where)
-
-    def row(first: str, second: str) -> dict[str, object]:
-        difference = subtract(first, second)
-        return {
-            "measure_a": first,
-            "measure_b": second,
-            "value_a": F.col(first),
-            "value_b": F.col(second),
-            "difference": difference,
-            "difference_share": ratio(difference, second),
-        }
-
-    return narrow_totals(items_as_rows(cells, by, (row(*pair) for pair in pairs)))
+    rows = (
+        {"measure_a": literal(a), "measure_b": literal(b), "value_a": a, "value_b": b}
+        for a, b in pairs
+    )
+    return narrow_totals(
+        items_as_rows(cells, by, rows)
+        .withColumn("difference", add("value_a", "-value_b"))
+        .withColumn("difference_share", ratio("difference", "value_b"))
+    )
 
 
 def cross_tab(

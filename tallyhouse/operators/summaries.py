@@ -1,10 +1,14 @@
 """Second-stage aggregations, which work on cells that have already been summed once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.blanks import ratio_sql
+from tallyhouse.functions.money import summed_again
+from tallyhouse.functions.sql import named, when
+
 
 def roll_up(sums: DataFrame, levels: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Subtotals of all other columns at each ``depth`` of a hierarchy; depth 0 is the grand total.
@@ -13,29 +17,30 @@ def roll_up(sums: DataFrame, levels: Sequence[str], by: Sequence[str] = ()) -> D
     A level that ``sums`` lacks does not divide its parent.
     """
     values = [name for name in sums.columns if name not in (*levels, *by)]
-    depth = F.col("depth")
     path = [
-        F.when(depth > index, F.col(level)).alias(level)
+        F.expr(f"{when(f'depth > {index}', level)} AS {level}")
         for index, level in enumerate(levels)
         if level in sums.columns
     ]
-    return (
-        sums.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(levels)))))
-        .groupBy(*by, depth, *path)
-        .agg(*(F.sum(name).alias(name) for name in values))
-    )
+    at_each_depth = sums.selectExpr("*", f"explode(sequence(0, {len(levels)})) AS depth")
+    return at_each_depth.groupBy(*by, "depth", *path).agg(*summed_again(values))
 
 
-def over_members(
-    cells: DataFrame, member: str, by: Sequence[str], combine: Callable[[str], Column] = F.avg
+def beside_mean(
+    cells: DataFrame, value: str, by: Sequence[str], count: str, mean: str
 ) -> DataFrame:
-    """Average, or otherwise combine, a figure across the members for which it is not blank."""
-    values = [name for name in cells.columns if name not in (member, *by)]
-    return cells.groupBy(*by).agg(*(combine(name).alias(name) for name in values))
+    """Add the number of the group's members that have a value, and the plain mean of those values.
+
+    Meant for the members of a list, such as districts: each group's cells meet in one task.
+    """
+    group = f"OVER (PARTITION BY {', '.join(by)})"
+    members = f"count({value}) {group}"
+    average = ratio_sql(f"sum({value}) {group}", members)
+    return cells.selectExpr("*", *named({count: members, mean: average}))
 
 
 def last_reading(daily: DataFrame, by: Sequence[str], day: str, value: str) -> DataFrame:
-    """The latest day of each group and its value: how a stock, such as floor area, is summarised."""
+    """The latest day of each group and its value: how a stock, like floor area, is summed up."""
     return daily.groupBy(*by).agg(F.max(day).alias(day), F.max_by(value, day).alias(value))
 
 

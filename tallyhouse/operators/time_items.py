@@ -3,12 +3,14 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.blanks import or_zero, ratio
+from tallyhouse.functions.blanks import ratio_sql
 from tallyhouse.functions.dates import DAYS_PER_PERIOD, previous_month_end, year_before
-from tallyhouse.operators.calendar import DAY_ATTRIBUTES, Calendar
+from tallyhouse.functions.money import summed_again
+from tallyhouse.functions.sql import Sql, literal, named, when
+from tallyhouse.operators.calendar import Calendar
 from tallyhouse.operators.measures import Parts
 from tallyhouse.operators.scopes import EVERYTHING, Scope
 from tallyhouse.operators.spines import DaySpine, MonthSpine, Spine
@@ -19,72 +21,73 @@ class TimeItem:
     """A period comparison. One that ``is_share`` gives a fraction, which no scale changes."""
 
     name: str
-    read: Callable[[Spine, Parts], Column]
+    read: Callable[[Spine, Parts], Sql]
     is_share: bool = False
     needs_days: bool = False
 
 
-def _value(spine: Spine, parts: Parts) -> Column:
+def _value(spine: Spine, parts: Parts) -> Sql:
     return parts.value(spine.in_period)
 
 
-def _month_to_date(spine: Spine, parts: Parts) -> Column:
+def _month_to_date(spine: Spine, parts: Parts) -> Sql:
     """Covers the period's last month only, and is blank until the period is over."""
-    return F.when(spine.day <= spine.calendar.today, parts.value(spine.month_to_date))
+    is_over = f"{spine.day} <= {literal(spine.calendar.today)}"
+    return when(is_over, parts.value(spine.month_to_date))
 
 
-def _year_to_date(spine: Spine, parts: Parts) -> Column:
+def _year_to_date(spine: Spine, parts: Parts) -> Sql:
     return parts.value(spine.year_to_date)
 
 
-def _previous_month(spine: Spine, parts: Parts) -> Column:
+def _previous_month(spine: Spine, parts: Parts) -> Sql:
     return parts.value(lambda part: spine.moved_back(part, 1))
 
 
-def _previous_year(spine: Spine, parts: Parts) -> Column:
+def _previous_year(spine: Spine, parts: Parts) -> Sql:
     return parts.value(lambda part: spine.moved_back(part, 12))
 
 
-def _change(spine: Spine, parts: Parts) -> Column:
+def _change(spine: Spine, parts: Parts) -> Sql:
     """Blank unless both years are positive, so accounts with a credit sum show no change."""
     now, then = _value(spine, parts), _previous_year(spine, parts)
-    return F.when((now > 0) & (then > 0), now - then)
+    return when(f"{now} > 0 AND {then} > 0", f"{now} - {then}")
 
 
-def _change_share(spine: Spine, parts: Parts) -> Column:
-    return ratio(_change(spine, parts), _previous_year(spine, parts))
+def _change_share(spine: Spine, parts: Parts) -> Sql:
+    return ratio_sql(_change(spine, parts), _previous_year(spine, parts))
 
 
-def _previous_year_to_date(spine: Spine, parts: Parts) -> Column:
+def _previous_year_to_date(spine: Spine, parts: Parts) -> Sql:
     return parts.value(lambda part: spine.year_earlier(spine.year_to_date(part)))
 
 
-def _year_to_date_change_share(spine: Spine, parts: Parts) -> Column:
+def _year_to_date_change_share(spine: Spine, parts: Parts) -> Sql:
     """A share of this year's figure, not of last year's; so 100 % where last year has none."""
-    now = _year_to_date(spine, parts)
-    return ratio(now - or_zero(_previous_year_to_date(spine, parts)), now)
+    now, then = _year_to_date(spine, parts), _previous_year_to_date(spine, parts)
+    return ratio_sql(f"{now} - coalesce({then}, 0)", now)
 
 
-def _once_begun(spine: Spine, value: Column) -> Column:
+def _once_begun(spine: Spine, value: Sql) -> Sql:
     """The value, if the trailing year starts before the current month."""
-    start = F.greatest(F.date_add(year_before(spine.day), 1), F.lit(spine.calendar.first))
-    return F.when(start <= previous_month_end(spine.calendar.today), value)
+    start = f"greatest({year_before(spine.day)} + 1, {literal(spine.calendar.first)})"
+    return when(f"{start} <= {literal(previous_month_end(spine.calendar.today))}", value)
 
 
-def _trailing_total(spine: Spine, parts: Parts) -> Column:
+def _trailing_total(spine: Spine, parts: Parts) -> Sql:
     """Adds the monthly values, also of a measure that is a quotient."""
-    return _once_begun(spine, F.col(spine.trailing_year(parts, F.sum)))
+    return _once_begun(spine, spine.trailing_year(parts))
 
 
-def _trailing_monthly_mean(spine: Spine, parts: Parts) -> Column:
+def _trailing_monthly_mean(spine: Spine, parts: Parts) -> Sql:
     """Months without a value do not count."""
-    months = spine.trailing_year(parts, F.count)
-    return _once_begun(spine, ratio(spine.trailing_year(parts, F.sum), months))
+    months = spine.trailing_year(parts, count=True)
+    return _once_begun(spine, ratio_sql(spine.trailing_year(parts), months))
 
 
-def _trailing_daily_mean(spine: Spine, parts: Parts) -> Column:
+def _trailing_daily_mean(spine: Spine, parts: Parts) -> Sql:
     """Days without a value do not count."""
-    mean = _day_mean_parts(parts).value(lambda part: spine.trailing_year(Parts(part), F.sum))
+    mean = _day_mean_parts(parts).value(lambda part: spine.trailing_year(Parts(part)))
     return _once_begun(spine, mean)
 
 
@@ -133,7 +136,7 @@ class Timeline:
 
     @property
     def _cuts_months(self) -> bool:
-        by_day = not self.selection.attributes.isdisjoint(DAY_ATTRIBUTES)
+        by_day = not self.selection.attributes.isdisjoint(self.calendar.day_attributes())
         return by_day or any(grain in DAYS_PER_PERIOD for grain in self.grains)
 
     def resolution(self, items: Iterable[TimeItem]) -> str:
@@ -149,20 +152,19 @@ class Timeline:
         sums = sums.withColumnRenamed(resolution, "period_start")
         for parts in dict.fromkeys(parts for parts, item in readings.values() if item.needs_days):
             values, days = _day_mean_parts(parts)
-            value = parts.value()
-            sums = sums.withColumns({values: value, days: value.isNotNull().cast("int")})
+            has_value = f"int({parts.value()} IS NOT NULL)"
+            sums = sums.withColumns({values: F.expr(parts.value()), days: F.expr(has_value)})
         if resolution == "calendar_date" and not self._cuts_months:
             sums = _days_to_months(sums, keys)
         kind = DaySpine if self._cuts_months else MonthSpine
-        spine = kind(sums, keys, self.calendar, self.grains, self.selection)
-        columns = [item.read(spine, parts).alias(name) for name, (parts, item) in readings.items()]
-        return spine.periods().select(*keys, "grain", "period_start", *columns)
+        spine = kind(keys, self.calendar, self.grains, self.selection)
+        columns = {name: item.read(spine, parts) for name, (parts, item) in readings.items()}
+        return spine.periods(sums).selectExpr(*keys, "grain", "period_start", *named(columns))
 
 
 def _days_to_months(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [name for name in daily.columns if name not in (*keys, "period_start")]
+    month = F.trunc("period_start", "month").alias("period_start")
     # One shuffle by series serves this aggregation and all the windows after it.
     by_series = daily.repartition(*keys) if keys else daily
-    return by_series.groupBy(*keys, F.trunc("period_start", "month").alias("period_start")).agg(
-        *(F.sum(name).alias(name) for name in values)
-    )
+    return by_series.groupBy(*keys, month).agg(*summed_again(values))

@@ -2,14 +2,19 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyhouse.functions.blanks import ColumnOrName, or_zero
+from tallyhouse.functions.sql import Sql, literal
 from tallyhouse.sources.store import Delivery, Store
 
 QUARANTINE = "quarantine"
 
+# Given a table's first load, the expression that assigns each key to one of a bounded set of parts.
+PartRule = Callable[[DataFrame], Sql]
+
+_MAX_PARTS = 4096
+_MIN_NUMBERS_PER_PART = 20_000
+
 
 def merge_delivery(
     store: Store,
@@ -17,37 +22,49 @@ def merge_delivery(
     delivery: Delivery,
     rows: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
-    part: Column,
+    parts: PartRule,
     rejected: DataFrame | None = None,
 ) -> None:
     """Fold a delivery into a stored table, unless that has been done already.
 
     ``rows`` have the table's columns, and ``combine`` reduces new and stored rows to one per key.
-    ``part`` assigns each key to one of a fixed, modest number of parts. The table, the ``rejected``
-    rows and the record of the delivery are published together, so a stopped run can be started again.
+    The table, the ``rejected`` rows and the record of the delivery are published together, so a
+    stopped run can simply be started again.
     """
     if store.has_applied(delivery):
         return
     with store.update(delivery) as update:
         if rejected is not None:
-            update.append(QUARANTINE, rejected.withColumn("delivery", F.lit(str(delivery))))
+            origin = f"{literal(str(delivery))} AS delivery"
+            update.append(QUARANTINE, rejected.selectExpr("*", origin))
         if table in store.tables:
-            touched = rows.select(F.collect_set(part)).first()[0]
+            part = store.part_rule(table)
+            touched = rows.selectExpr(f"collect_set({part})").first()[0]
             rows = rows.unionByName(store.read(table, touched))
+        else:
+            part = parts(rows)
         update.replace_parts(table, combine(rows), part)
 
 
 def split_on_key(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that have a value in every key column, and the rest."""
-    is_incomplete = F.array_contains(F.array(*map(F.isnull, key)), True)
-    return rows.dropna(subset=list(key)), rows.where(is_incomplete)
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in key)
+    return rows.where(is_complete), rows.where(f"NOT ({is_complete})")
+
+
+def parts_by_serial(number: Sql) -> PartRule:
+    """Runs of numbers that are issued in sequence, so that recent keys share a few parts.
+
+    The runs grow with the first load, which fills up to about a hundred parts whatever its size.
+    """
 
+    def rule(first_load: DataFrame) -> Sql:
+        run = max(first_load.count() // 100, _MIN_NUMBERS_PER_PART)
+        return f"pmod(coalesce({number}, 0) div {run}, {_MAX_PARTS})"
 
-def part_by_serial(number: ColumnOrName, run: int = 1_000_000, parts: int = 4096) -> Column:
-    """Parts for keys that are issued in sequence, so that recent keys share a few parts."""
-    return F.pmod(F.call_function("div", or_zero(number), F.lit(run)), parts)
+    return rule
 
 
-def part_by_year(day: ColumnOrName) -> Column:
+def parts_by_year(day: Sql) -> PartRule:
     """One part for each year of the calendar, and one for undated rows."""
-    return or_zero(F.year(day))
+    return lambda _: f"coalesce(year({day}), 0)"

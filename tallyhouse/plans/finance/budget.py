@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.blanks import ratio, subtract
+from tallyhouse.functions.blanks import add, ratio
 from tallyhouse.functions.money import narrow_totals
 from tallyhouse.model import Source, open_model
 from tallyhouse.model.ledger import ACTUALS, BUDGET
@@ -46,7 +46,7 @@ def budget_follow_up_closed_month(
             "ytd_budget",
             "full_year_actual",
             "full_year_budget",
-            subtract("full_year_budget", "ytd_actual").alias("remaining"),
+            add("full_year_budget", "-ytd_actual").alias("remaining"),
             ratio("ytd_actual", "full_year_budget").alias("used_share"),
         )
     )

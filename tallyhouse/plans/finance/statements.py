@@ -10,13 +10,17 @@ from tallyhouse.functions.money import money
 from tallyhouse.model import Source, open_model
 from tallyhouse.model.ledger import ACTUALS, BUDGET, LEDGER_AMOUNTS, OPENING
 from tallyhouse.model.measures import ACTUAL, BALANCE_ACCOUNTS, ROWS, measures_named
-from tallyhouse.operators.report import evaluate
+from tallyhouse.model.segments import OPERATING_RESULT
+from tallyhouse.operators.display import THOUSANDS
+from tallyhouse.operators.report import Figure, evaluate
 from tallyhouse.operators.scopes import Scope, equals, is_not, known
 from tallyhouse.operators.spines import twelve_months
 from tallyhouse.operators.star import DATED
 from tallyhouse.operators.statements import layout_statement
+from tallyhouse.operators.time_items import YTD
 
 RESULT_HIERARCHY = ("level1_id", "level2_id", "level3_id", "level4_id", "level5_id")
+BALANCE_HIERARCHY = ("balance1_name", "balance2_name", "balance3_name", "balance4_name")
 
 # A counterparty's elimination level. Any other value is external.
 OWN_COMPANY, GROUP, OWNER = "1", "2", "3"
@@ -31,8 +35,20 @@ def income_statement(spark: SparkSession, source: Source) -> DataFrame:
     return layout_statement(sums, model.table("statement_line"), by)
 
 
+def operating_result_by_line(spark: SparkSession, source: Source) -> DataFrame:
+    """Monthly and year-to-date actuals of each line down to the operating result, in thousands."""
+    figures = {
+        "month_thousands": Figure(ACTUAL, scale=THOUSANDS),
+        "ytd_thousands": Figure(ACTUAL, time=YTD, scale=THOUSANDS),
+    }
+    star = open_model(spark, source).star(ACTUALS)
+    by = ["row_index", "line_name"]
+    cells = evaluate(star, figures, by, OPERATING_RESULT, grains=["month"])
+    return cells.selectExpr("period_start AS month_start", *by, *figures)
+
+
 def balance_sheet(spark: SparkSession, source: Source) -> DataFrame:
-    """Month-end balances per company and account: the year's opening balance plus actuals to date."""
+    """Month-end balances per company and account: the opening balance plus the year's actuals."""
     keys, names = ["company_sk", "account_sk"], ["balance1_name", "balance2_name"]
     monthly = evaluate(
         open_model(spark, source).star(ACTUALS, OPENING),
@@ -81,7 +97,19 @@ def account_hierarchy_rollup(
 ) -> DataFrame:
     """Actuals and budget at every level of an account hierarchy, with a grand total per year."""
     star = open_model(spark, source).star(ACTUALS, BUDGET)
-    return evaluate(star, measures_named("row_count", "actual", "budget_t0"), ["year"], rollup=levels)
+    measures = measures_named("row_count", "actual", "budget_t0")
+    return evaluate(star, measures, ["year"], rollup=levels)
+
+
+def balance_hierarchy_rollup(spark: SparkSession, source: Source) -> DataFrame:
+    """The year-end balance sheet per company, with subtotals at every level of its hierarchy."""
+    return evaluate(
+        open_model(spark, source).star(ACTUALS, OPENING),
+        measures_named("opening_balance", "actual", "closing_balance"),
+        ["company_sk", "year"],
+        Scope(BALANCE_ACCOUNTS, DATED),
+        rollup=BALANCE_HIERARCHY,
+    ).withColumnRenamed("actual", "movement")
 
 
 def group_elimination_report(spark: SparkSession, source: Source) -> DataFrame:

@@ -31,7 +31,7 @@ def investment_statement_budget(spark: SparkSession, source: Source) -> DataFram
 
 
 def investment_result_items(spark: SparkSession, source: Source) -> DataFrame:
-    """The five result lines of the investment business per project and year, actual and budgeted."""
+    """The investment business's five result lines per project and year, actual and budgeted."""
     star = open_model(spark, source).star(ACTUALS, BUDGET)
     measures = {"with_actual": ACTUAL, "with_budget": BUDGETED}
     return statement(star, list(RESULT_LINES.values()), measures, ["project_sk", "year"], DATED)
@@ -40,7 +40,7 @@ def investment_result_items(spark: SparkSession, source: Source) -> DataFrame:
 def stacked_investment_report(
     spark: SparkSession, source: Source, today: date | None = None
 ) -> DataFrame:
-    """Investment lines in the AU segment as trailing monthly averages, in thousands, without sign."""
+    """The AU segment's investments as trailing monthly averages, in thousands and without sign."""
     figures = {
         name: Figure(ACTUAL, (SEGMENTS["au"], INVESTMENT_LINES[name]), LTM_AVG, THOUSANDS, True)
         for name in ("investments", "parking", "land", "abortive")

@@ -1,10 +1,12 @@
 """What projects cost: by activity, against their approval, and with their sub-projects."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.blanks import or_zero, ratio
-from tallyhouse.functions.money import money, narrow_totals, total
+from tallyhouse.functions.money import money, narrow_totals, sparse_sum, total
 from tallyhouse.model import Source, open_model
 from tallyhouse.model.investments import SPENDING
 from tallyhouse.model.ledger import ACTUALS
@@ -14,6 +16,14 @@ from tallyhouse.operators.joins import link_by_text
 from tallyhouse.operators.report import evaluate
 from tallyhouse.operators.scopes import Scope, known
 from tallyhouse.operators.star import DATED
+from tallyhouse.operators.statements import variances
+
+ESTIMATE_PAIRS = (
+    ("amount_t1", "amount_t0"),
+    ("amount_t2", "amount_t1"),
+    ("amount_proj_current", "amount_proj_orig"),
+    ("actual", "amount_proj_current"),
+)
 
 
 def project_activity_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,14 +36,15 @@ def project_activity_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def project_spend_vs_approved(spark: SparkSession, source: Source) -> DataFrame:
-    """Each project's spending against its approved amount, and the month in which it first overran."""
+    """Each project's spending against its approved amount, and the month it first overran."""
     model = open_model(spark, source)
     columns = ["project_sk", "project_no", "approved_amount"]
     projects = model.table("project").select(*columns).dropna(subset="approved_amount")
     spending = Scope(SPENDING, DATED, known("actual"))
-    monthly = evaluate(model.star(ACTUALS), {"spent": ACTUAL}, ["project_sk", "month_start"], spending)
-    spent_so_far = F.sum("spent").over(Window.partitionBy("project_sk").orderBy("month_start"))
-    spent, approved = or_zero(total("spent")), F.col("approved_amount")
+    by = ["project_sk", "month_start"]
+    monthly = evaluate(model.star(ACTUALS), {"actual": ACTUAL}, by, spending)
+    spent_so_far = F.sum("actual").over(Window.partitionBy("project_sk").orderBy("month_start"))
+    spent, approved = or_zero(total("actual")), F.col("approved_amount")
     return (
         projects.join(monthly, "project_sk", "left")
         .withColumn("overrun_month", F.when(spent_so_far > approved, F.col("month_start")))
@@ -41,7 +52,7 @@ def project_spend_vs_approved(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             spent.alias("spent"),
             money(approved - spent).alias("remaining"),
-            ratio(spent, approved).alias("used_share"),
+            ratio("coalesce(sum(actual), 0)", "approved_amount").alias("used_share"),
             F.min("overrun_month").alias("first_overrun_month"),
         )
     )
@@ -69,3 +80,43 @@ def project_family_rollup(spark: SparkSession, source: Source) -> DataFrame:
         "total AS family_actual",
     )
     return narrow_totals(families)
+
+
+def project_estimate_revisions(spark: SparkSession, source: Source) -> DataFrame:
+    """How each project's estimates moved from one to the next, and spending against the latest."""
+    measures = measures_named(*(name for pair in ESTIMATE_PAIRS for name in pair))
+    star = open_model(spark, source).star(ACTUALS)
+    on_projects = Scope(known("project_member"), SPENDING)
+    return variances(star, measures, ESTIMATE_PAIRS, ["project_sk", "project_no"], on_projects)
+
+
+def project_warranties(spark: SparkSession, source: Source, today: date | None = None) -> DataFrame:
+    """When each inspected project's two warranties end, and what was spent while they held.
+
+    Such spending may be the contractor's to bear. The warranties run for two and five years from
+    the final inspection.
+    """
+    model = open_model(spark, source, today)
+    projects = model.table("project").dropna(subset="final_inspection")
+    warranties = projects.selectExpr(
+        "project_sk",
+        "project_no",
+        "final_inspection",
+        "add_months(final_inspection, 24) AS short_warranty_end",
+        "add_months(final_inspection, 60) AS long_warranty_end",
+    )
+    by = ["project_sk", "calendar_date"]
+    daily = evaluate(model.star(ACTUALS), {"actual": ACTUAL}, by, Scope(SPENDING, DATED))
+    since_inspection = "calendar_date > final_inspection AND calendar_date"
+    is_valid = F.lit(model.calendar.today).between(
+        F.col("final_inspection"), F.col("long_warranty_end")
+    )
+    return (
+        warranties.join(daily, "project_sk", "left")
+        .groupBy(*warranties.columns)
+        .agg(
+            sparse_sum("actual", "spent_in_short", f"{since_inspection} <= short_warranty_end"),
+            sparse_sum("actual", "spent_in_long", f"{since_inspection} <= long_warranty_end"),
+        )
+        .withColumn("is_under_warranty", is_valid)
+    )

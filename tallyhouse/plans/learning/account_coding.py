@@ -10,58 +10,77 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import literal, named
 from tallyhouse.model import Source, open_model
 from tallyhouse.model.measures import RESULT_ACCOUNTS
-from tallyhouse.operators.joins import lookup, spread_join
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.scopes import Scope, below, known
 from tallyhouse.operators.star import DATED
+from tallyhouse.sources.folders import materialise
 from tallyhouse.sources.store import publish
 
+# A line is described by two phrases. Digits are left out of the wording, since a case or invoice
+# number says nothing about the next one.
+_PHRASES = {
+    "wording": r"trim(regexp_replace(lower(voucher_text), r'\P{L}+', ' '))",
+    "supplier": "concat('#', supplier_sk)",
+}
 # Every line has this clue. Its best account is suggested when no other clue is known.
-_ANY_LINE = "#any"
+_ANY_LINE = literal("#any")
 # Votes are whole numbers, so that their sums, and thus ties, do not depend on the order of rows.
-_FULL_VOTE = 10**12
+_FULL_VOTE = 10**9
 
 
-def _with_words(lines: DataFrame) -> DataFrame:
-    """Digits are left out, since a case or invoice number says nothing about the next one."""
-    text = F.lower(F.coalesce("voucher_text", F.lit("")))
-    return lines.withColumn("words", F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))
-
-
-def _clues(lines: DataFrame, key: str, *constant: str) -> DataFrame:
-    words = F.col("words")
-    following = F.slice(words, 2, F.size(words))
-    pairs = F.zip_with(words, following, lambda word, after: F.concat_ws(" ", word, after))
-    others = F.array(F.concat(F.lit("#"), "supplier_sk"), *map(F.lit, constant))
-    return lines.select(key, F.explode(F.array_distinct(F.concat(words, pairs, others))).alias("clue"))
+def _clues(phrases: DataFrame) -> DataFrame:
+    """Each row once for every word and word pair of its ``phrase``."""
+    pairs = "zip_with(words, slice(words, 2, size(words)), (one, two) -> concat_ws(' ', one, two))"
+    return phrases.selectExpr("*", "split(phrase, ' ') AS words").selectExpr(
+        "* EXCEPT (words)", f"explode(array_union(words, {pairs})) AS clue"
+    )
 
 
 def learn_votes(lines: DataFrame) -> DataFrame:
     """The model: a ``vote`` for each ``clue`` and each ``account_sk`` that it was seen with."""
-    seen = _clues(_with_words(lines), "account_sk", _ANY_LINE).groupBy("clue", "account_sk").count()
+    phrases = ", ".join([*_PHRASES.values(), _ANY_LINE])
+    described = lines.selectExpr(f"explode(array({phrases})) AS phrase", "account_sk")
+    seen = (
+        _clues(described.groupBy("phrase", "account_sk").count())
+        .groupBy("clue", "account_sk")
+        .agg(F.sum("count").alias("count"))
+    )
     # One sighting more than there were keeps a clue that was seen once from being certain.
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("clue")) + 1)
     return seen.select("clue", "account_sk", F.ceil(F.pow(share, 3) * _FULL_VOTE).alias("vote"))
 
 
 def suggest_accounts(lines: DataFrame, votes: DataFrame) -> DataFrame:
-    """The lines with a ``suggested_account_sk``. Lines with the same clues are scored once."""
-    fingerprint = F.unhex(F.sha1(F.concat_ws(" ", "supplier_sk", "words")))
-    keyed = _with_words(lines).withColumn("input", fingerprint)
-    inputs = keyed.select("input", "supplier_sk", "words").distinct()
-    best = F.max(F.struct("vote", "account_sk"))["account_sk"]
-    suggestions = (
-        lookup(_clues(inputs, "input"), votes, ["clue"], "inner")
-        .groupBy("input", "account_sk")
+    """The lines with a ``suggested_account_sk``. Each distinct phrase is scored only once."""
+    described = lines.selectExpr("*", *named(_PHRASES))
+    phrases = described.select(F.explode(F.array(*_PHRASES)).alias("phrase")).distinct()
+    # A phrase has at most one tally for each account in the chart.
+    tallies = materialise(
+        lookup(_clues(phrases), votes, ["clue"], "inner")
+        .groupBy("phrase", "account_sk")
         .agg(F.sum("vote").alias("vote"))
-        .groupBy("input")
-        .agg(best.alias("suggestion"))
-    )
-    commonest = votes.where(F.col("clue") == _ANY_LINE).select(best).scalar()
-    return spread_join(keyed.drop("words"), suggestions, ["input"]).select(
-        *lines.columns, F.coalesce("suggestion", commonest).alias("suggested_account_sk")
+        .groupBy("phrase")
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(account_sk, vote))) AS votes"),
+            F.expr("max(struct(vote, account_sk)) AS best"),
+        ),
+        "phrase-tallies",
     )
+    scored = described
+    for kind in _PHRASES:
+        own_tallies = tallies.toDF(kind, f"{kind}_votes", f"{kind}_best")
+        scored = lookup(scored, own_tallies, [kind], census=described)
+
+    # The winner is either an account that the supplier votes for, or the wording's own favourite.
+    joint_best = """array_max(transform(map_entries(supplier_votes), each -> struct(
+        each.value + coalesce(wording_votes[each.key], 0) AS vote, each.key AS account_sk)))"""
+    winner = F.expr(f"greatest(wording_best, {joint_best}).account_sk")
+    commonest = votes.where(f"clue = {_ANY_LINE}").selectExpr("max((vote, account_sk)).account_sk")
+    suggestion = F.coalesce(winner, commonest.scalar()).alias("suggested_account_sk")
+    return scored.select(*lines.columns, suggestion)
 
 
 def account_suggestion(

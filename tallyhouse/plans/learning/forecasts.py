@@ -57,21 +57,21 @@ def forecast_months(series: DataFrame, key: str, history: int) -> DataFrame:
 def cost_forecast(spark: SparkSession, source: Source, today: date | None = None) -> DataFrame:
     """Forecast each result account's last twelve closed months from the months before them.
 
-    The actual and the previous year's figure stand beside it, to judge the forecast by.
+    The actual and the previous year's figure stand beside it, to measure the forecast against.
     """
     model = open_model(spark, source, today)
     calendar = model.calendar
     closed_months = months_from(calendar.first, calendar.last_closed_day) + 1
     history = closed_months - 12
     measures = measures_named("actual", "row_count")
-    monthly = evaluate(model.star(ACTUALS), measures, ["account_sk"], RESULT_ACCOUNTS, grains=["month"])
+    star = model.star(ACTUALS)
+    monthly = evaluate(star, measures, ["account_sk"], RESULT_ACCOUNTS, grains=["month"])
 
     month, account = F.col("month"), Window.partitionBy("account_sk")
     has_history = F.max(F.isnotnull("row_count") & (month < history)).over(account)
     series = (
-        monthly.withColumns(
-            {"month": month_index("period_start", calendar.first), "actual": or_zero("actual")}
-        )
+        monthly.withColumn("month", F.expr(month_index("period_start", calendar.first)))
+        .withColumn("actual", or_zero("actual"))
         .withColumn("prev_year", F.lag("actual", 12).over(account.orderBy(month)))
         .withColumn("has_history", has_history)
         .where(F.col("has_history") & (month < closed_months))

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.blanks import or_zero, ratio
+from tallyhouse.functions.blanks import ratio
 from tallyhouse.model import Source, open_model, segments
 from tallyhouse.model.ledger import ACTUALS
 from tallyhouse.model.measures import ACTUAL
@@ -35,12 +35,13 @@ def assign_peer_groups(rows: DataFrame, features: Sequence[str], groups: int) ->
 def cost_centre_peer_groups(spark: SparkSession, source: Source, groups: int = 5) -> DataFrame:
     """Group cost centres by their cost mix, giving peers to compare with besides their district."""
     figures = {name: ACTUAL.within(equals("row_index", row)) for name, row in COST_LINES.items()}
+    on_cost_lines = equals("row_index", *COST_LINES.values())
     costs = evaluate(
         open_model(spark, source).star(ACTUALS),
         figures | {"all_costs": ACTUAL},
         ["cost_centre_sk"],
-        Scope(known("cost_centre_sk"), above("actual", 0), equals("row_index", *COST_LINES.values())),
+        Scope(known("cost_centre_sk"), above("actual", 0), on_cost_lines),
     )
-    shares = [ratio(or_zero(name), "all_costs").alias(name) for name in COST_LINES]
+    shares = [ratio(f"coalesce({name}, 0)", "all_costs").alias(name) for name in COST_LINES]
     mixes = materialise(costs.select("cost_centre_sk", *shares), "cost-mixes")
     return assign_peer_groups(mixes, list(COST_LINES), groups)

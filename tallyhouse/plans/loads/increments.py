@@ -11,8 +11,8 @@ from tallyhouse.functions.money import total
 from tallyhouse.model import Model, Source, open_model
 from tallyhouse.operators.upserts import (
     merge_delivery,
-    part_by_serial,
-    part_by_year,
+    parts_by_serial,
+    parts_by_year,
     split_on_key,
 )
 from tallyhouse.sources.store import Delivery, Store, open_store
@@ -47,8 +47,8 @@ def merge_voucher_lines(store: Store, delivery: Delivery, postings: DataFrame) -
         return copies.groupBy(*_LINE_KEY).agg(latest).select(*_LINE_KEY, "latest.*")
 
     lines = lines.select(*_LINE_KEY, *_LINE_VALUES)
-    part = part_by_serial("voucher_no")
-    merge_delivery(store, VOUCHER_LINES, delivery, lines, latest_copy, part, rejected)
+    parts = parts_by_serial("voucher_no")
+    merge_delivery(store, VOUCHER_LINES, delivery, lines, latest_copy, parts, rejected)
 
 
 def ledger_incremental_merge(
@@ -91,7 +91,7 @@ def update_monthly_summary(
             F.lit(str(delivery)).alias("delivery"),
         )
 
-    merge_delivery(store, MONTHLY_SUMMARY, delivery, new, add_up, part_by_year("month_start"))
+    merge_delivery(store, MONTHLY_SUMMARY, delivery, new, add_up, parts_by_year("month_start"))
 
 
 def ledger_month_restatement(
@@ -100,7 +100,7 @@ def ledger_month_restatement(
     target: str | None = None,
     stored_on: date = date(2025, 6, 11),
 ) -> DataFrame:
-    """Store a monthly summary, update it with later postings, and show which closed cells changed."""
+    """Store a monthly summary, update it with later postings, and show what was restated."""
     model = open_model(spark, source)
     store = open_store(spark, target, MONTHLY_SUMMARY)
     first_load, update = deliveries(model.source("postings"), [stored_on])
@@ -110,11 +110,12 @@ def ledger_month_restatement(
     was_rewritten = F.col("delivery") == str(update[0])
     new_rows = F.when(was_rewritten, F.col("new_rows")).otherwise(0)
     was_closed = F.col("month_start") <= last_closed_day(stored_on, model.calendar.closing_day)
+    before = F.when(was_rewritten, F.col("actual_before")).otherwise(F.col("actual"))
     return store.read(MONTHLY_SUMMARY).select(
         *_SUMMARY_KEY,
         "row_count",
         "actual",
-        F.when(was_rewritten, F.col("actual_before")).otherwise(F.col("actual")).alias("actual_before"),
+        before.alias("actual_before"),
         new_rows.alias("new_rows"),
         ((new_rows > 0) & was_closed).eqNullSafe(True).alias("is_restated"),
     )

@@ -16,7 +16,7 @@ from tallyhouse.model.dimensions import DIMENSIONS, DimensionTable
 from tallyhouse.model.ledger import LEDGER_COLUMNS
 from tallyhouse.model.tables import TABLES
 from tallyhouse.operators.summaries import latest_snapshot
-from tallyhouse.sources.schemas import SOURCES
+from tallyhouse.sources.schemas import DIMENSION_KEYS
 from tallyhouse.sources.shaping import append_by_name
 from tallyhouse.sources.store import Update, open_store, publish
 
@@ -59,9 +59,10 @@ def model_refresh(
         for name in TABLES:
             if name != "ledger":
                 update.replace(name, model.table(name))
-    no_rows = spark.range(1).select(F.explode(F.lit(list(TABLES))).alias("table_name"))
+    every_table = spark.range(1).select(F.explode(F.lit(list(TABLES))).alias("table_name"))
     rows = (store.read(name).selectExpr(f"'{name}' AS table_name", "1 AS row") for name in TABLES)
-    return append_by_name(no_rows, *rows).groupBy("table_name").agg(F.count("row").alias("row_count"))
+    written = append_by_name(every_table, *rows)
+    return written.groupBy("table_name").agg(F.count("row").alias("row_count"))
 
 
 def ledger_refresh(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -73,9 +74,9 @@ def ledger_refresh(spark: SparkSession, source: Source, target: str | None = Non
 
 
 def _write_ledger(update: Update, model: Model) -> None:
-    """Folders by scenario and reporting year let a report skip the rows it does not need."""
+    """Folders by reporting year and scenario let a report skip the rows it does not need."""
     rows = model.star().rows(*LEDGER_COLUMNS, "year")
-    update.replace("ledger", rows, partition_by=["scenario", "year"])
+    update.replace("ledger", rows, partition_by=["year", "scenario"])
 
 
 def budget_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -125,7 +126,8 @@ def dimension_refresh(spark: SparkSession, source: Source, target: str | None =
             update.replace(name, model.table(name))
     if ambiguous := store.read(AMBIGUOUS_LINKS).count():
         log.warning("%d link texts name several members; see %s", ambiguous, AMBIGUOUS_LINKS)
-    return append_by_name(*(_members(table, store.read(name)) for name, table in DIMENSIONS.items()))
+    members = (_members(table, store.read(name)) for name, table in DIMENSIONS.items())
+    return append_by_name(*members)
 
 
 def _members(table: DimensionTable, rows: DataFrame) -> DataFrame:
@@ -142,11 +144,10 @@ def _members(table: DimensionTable, rows: DataFrame) -> DataFrame:
 
 def check_dimension_keys(model: Model) -> None:
     """Fail unless the key of every dimension source is filled and unique."""
-    sources = dict.fromkeys(table.source for table in DIMENSIONS.values())
     keys = append_by_name(
         *(
-            model.source(name).selectExpr(f"'{name}' AS source", f"{next(iter(SOURCES[name]))} AS key")
-            for name in sources
+            model.source(name).selectExpr(f"'{name}' AS source", f"{key} AS key")
+            for name, key in DIMENSION_KEYS.items()
         )
     )
     fault = keys.groupBy("source", "key").count().where("key IS NULL OR count > 1").first()

@@ -12,11 +12,13 @@ from tallyhouse.operators.bridge import matching_rows, narrow_to_keys, sums_acro
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import spread_join
 from tallyhouse.operators.layout import items_as_rows
-from tallyhouse.operators.scopes import Condition
+from tallyhouse.operators.scopes import Condition, equals
 from tallyhouse.operators.summaries import latest_snapshot
 from tallyhouse.sources.folders import materialise
 from tallyhouse.sources.shaping import append_by_name
 
+CANCELLED = equals("order_status", "cancelled")
+
 
 def _with_case_key(rows: DataFrame, text: str) -> DataFrame:
     return rows.dropna(subset=text).withColumn("case_key", F.lower(text))
@@ -42,7 +44,9 @@ def actuals_by_order_status(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def orders_behind_postings(spark: SparkSession, source: Source, where: Condition = LTH) -> DataFrame:
+def orders_behind_postings(
+    spark: SparkSession, source: Source, where: Condition = LTH
+) -> DataFrame:
     """The order rows, of any freeze, that the postings passing a ledger filter refer to."""
     model = open_model(spark, source)
     postings = model.star(ACTUALS).rows("voucher_text", where=where)
@@ -59,8 +63,20 @@ def orders_behind_postings(spark: SparkSession, source: Source, where: Condition
     return matching_rows(orders, "case_no", postings, "voucher_text")
 
 
+def postings_behind_orders(
+    spark: SparkSession, source: Source, where: Condition = CANCELLED
+) -> DataFrame:
+    """The postings on cases that pass an order filter; by default, those with a cancelled line."""
+    model = open_model(spark, source)
+    orders = model.star_of(model.table("order_list")).rows("case_no", where=where)
+    postings = model.ledger(ACTUALS).select(
+        "voucher_no", "time_sk", "account_sk", "supplier_sk", "actual", "voucher_text"
+    )
+    return matching_rows(postings, "voucher_text", orders, "case_no")
+
+
 def open_order_commitments(spark: SparkSession, source: Source) -> DataFrame:
-    """Each open case against both systems' matched amounts and the ledger, and what is committed."""
+    """Each open case against its matched amounts and the ledger, and what is still committed."""
     model = open_model(spark, source)
     orders = _with_case_key(latest_snapshot(model.table("order_list"), "frozen_on"), "case_no")
     cases = orders.groupBy("case_key").agg(
@@ -89,13 +105,16 @@ def order_snapshot_changes(spark: SparkSession, source: Source) -> DataFrame:
         .selectExpr("frozen_on", "get(days, place - 1) AS earlier", "get(days, place + 1) AS later")
     )
     # Each row takes part in two comparisons: with the freeze before it and with the one after.
-    own, amount = F.col("frozen_on"), or_zero("amount_orig")
+    amount = "coalesce(amount_orig, 0)"
+    columns = ("frozen_on", "previous_frozen_on", "before", "after")
     sides = [
-        {"frozen_on": own, "previous_frozen_on": F.col("earlier"), "before": None, "after": amount},
-        {"frozen_on": F.col("later"), "previous_frozen_on": own, "before": amount, "after": None},
+        dict(zip(columns, ("frozen_on", "earlier", "NULL", amount))),
+        dict(zip(columns, ("later", "frozen_on", amount, "NULL"))),
     ]
     before, after = F.sum("before"), F.sum("after")
-    kind = F.when(before.isNull(), "new").when(after.isNull(), "gone").when(before != after, "changed")
+    kind = (
+        F.when(before.isNull(), "new").when(after.isNull(), "gone").when(before != after, "changed")
+    )
     return (
         items_as_rows(orders.join(F.broadcast(freezes), "frozen_on"), ["case_key"], sides)
         .dropna(subset=["frozen_on", "previous_frozen_on"])
@@ -106,7 +125,7 @@ def order_snapshot_changes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def case_voucher_clusters(spark: SparkSession, source: Source) -> DataFrame:
-    """Cases that collective invoices tie together, so that each group can be reconciled as a whole."""
+    """Cases that collective invoices tie together, and that must be reconciled as a group."""
     model = open_model(spark, source)
     cases = _with_case_key(model.table("order_list"), "case_no").select("case_key").distinct()
     bookings = materialise(

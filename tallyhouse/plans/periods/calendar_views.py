@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.blanks import or_zero
 from tallyhouse.functions.dates import period_start
+from tallyhouse.functions.money import total
+from tallyhouse.functions.sql import Sql, literal, named
 from tallyhouse.model import Source, open_model
 from tallyhouse.model.ledger import ACTUALS
 from tallyhouse.model.measures import ACTUAL, DEBIT, RESULT_ACCOUNTS, ROWS, measures_named
-from tallyhouse.functions.money import total
 from tallyhouse.operators.layout import items_as_rows
 from tallyhouse.operators.report import evaluate
 from tallyhouse.operators.scopes import Condition, between
@@ -31,13 +32,14 @@ def period_bounds(
     days: Condition = WEEKDAYS,
     grains: Sequence[str] = ("week", "month", "quarter", "tertial", "year"),
 ) -> DataFrame:
-    """Each period's first and last day under a calendar filter, beside the days that have postings."""
+    """Each period's first and last day under a calendar filter, beside the days with postings."""
     model = open_model(spark, source)
     calendar = model.calendar.days(spark, {"calendar_date", *days.attributes})
     posted = evaluate(model.star(ACTUALS), {"rows": ROWS}, ["calendar_date"])
-    daily = calendar.where(days.on_columns()).join(posted, "calendar_date", "left")
+    daily = calendar.where(days.sql()).join(posted, "calendar_date", "left")
     periods = (
-        {"grain": grain, "period_start": period_start("calendar_date", grain)} for grain in grains
+        {"grain": literal(grain), "period_start": period_start("calendar_date", grain)}
+        for grain in grains
     )
     day_if_posted = F.when(F.isnotnull("rows"), F.col("calendar_date"))
     return (
@@ -58,10 +60,9 @@ def relative_periods(spark: SparkSession, source: Source, today: date | None = N
     """Each posting day's distance from today in days up to years, for rolling report filters."""
     model = open_model(spark, source, today)
     measures = {"posting_rows": ROWS, "debit": DEBIT}
-    day = F.col("calendar_date")
-    distances = [model.calendar.attribute(name, day).alias(name) for name in _RELATIVE_ATTRIBUTES]
+    distances = {name: model.calendar.attributes()[name] for name in _RELATIVE_ATTRIBUTES}
     daily = evaluate(model.star(ACTUALS), measures, ["calendar_date"], DATED)
-    return daily.select(day, *distances, *measures)
+    return daily.selectExpr("calendar_date", *named(distances), *measures)
 
 
 def closed_month_actuals(
@@ -75,9 +76,9 @@ def closed_month_actuals(
     monthly = evaluate(model.star(ACTUALS), measures, ["account_sk", "month_start"])
     views = (
         {
-            "as_of": calendar.today,
-            "month_state": calendar.attribute("month_state", F.col("month_start")),
-            "last_closed_day": calendar.last_closed_day,
+            "as_of": literal(calendar.today),
+            "month_state": calendar.attributes("month_start")["month_state"],
+            "last_closed_day": literal(calendar.last_closed_day),
         }
         for calendar in (replace(model.calendar, today=day) for day in as_of)
     )
@@ -96,16 +97,16 @@ def default_period_labels(
 ) -> DataFrame:
     """The month and year that reports open on, for audiences with different closing days."""
     model = open_model(spark, source, today)
-    monthly = evaluate(model.star(ACTUALS), {"result": ACTUAL}, where=RESULT_ACCOUNTS, grains=["month"])
-    month = F.col("period_start")
+    star = model.star(ACTUALS)
+    monthly = evaluate(star, {"result": ACTUAL}, where=RESULT_ACCOUNTS, grains=["month"])
 
-    def audience(closing_day: int) -> dict[str, object]:
-        calendar = replace(model.calendar, closing_day=closing_day)
+    def audience(closing_day: int) -> dict[str, Sql]:
+        attributes = replace(model.calendar, closing_day=closing_day).attributes("period_start")
         return {
-            "cutoff_day": closing_day,
-            "month_start": month,
-            **{name: calendar.attribute(name, month) for name in _DEFAULT_PERIOD_ATTRIBUTES},
-            "result_actual": F.col("result"),
+            "cutoff_day": literal(closing_day),
+            "month_start": "period_start",
+            **{name: attributes[name] for name in _DEFAULT_PERIOD_ATTRIBUTES},
+            "result_actual": "result",
         }
 
     return items_as_rows(monthly, [], map(audience, closing_days))

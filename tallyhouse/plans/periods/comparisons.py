@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import Model, Source, open_model
-from tallyhouse.model.measures import ACTUAL, AVERAGE_DEBIT
+from tallyhouse.model.measures import ACTUAL, AVERAGE_DEBIT, DEBIT, RESULT_ACCOUNTS
+from tallyhouse.operators.calendar import CLOSED_MONTH
 from tallyhouse.operators.measures import Measure
 from tallyhouse.operators.report import Figure, evaluate
-from tallyhouse.operators.scopes import EVERYTHING, Condition, above
+from tallyhouse.operators.scopes import EVERYTHING, Condition, Scope, above, equals
 from tallyhouse.operators.time_items import TIME_ITEMS
 
 
@@ -46,6 +47,27 @@ def time_items_daily(spark: SparkSession, source: Source, today: date | None = N
     return cells.withColumnsRenamed({"period_start": "calendar_date", "value": "day_value"})
 
 
+def time_items_weekly(spark: SparkSession, source: Source) -> DataFrame:
+    """Each company's weekly costs against the same dates a month and a year earlier."""
+    items = ["value", "prev_month", "prev_year", "yoy_pct", "ytd", "prev_ytd"]
+    model = open_model(spark, source)
+    cells = _compare(model, DEBIT, ["company_sk"], ["week"], items, RESULT_ACCOUNTS)
+    return cells.withColumnsRenamed({"period_start": "week_start", "value": "week_value"})
+
+
+def closed_months_year_on_year(
+    spark: SparkSession, source: Source, today: date | None = None
+) -> DataFrame:
+    """Each year's closed months against the same months of the year before, per statement line."""
+    closed = Scope(RESULT_ACCOUNTS, equals("month_state", CLOSED_MONTH))
+    comparisons = ["prev_year", "yoy_diff", "yoy_pct"]
+    model = open_model(spark, source, today)
+    cells = _compare(model, ACTUAL, ["line_name"], ["year"], ["value", *comparisons], closed)
+    return cells.selectExpr(
+        "line_name", "year(period_start) AS year", "value AS closed_actual", *comparisons
+    )
+
+
 def time_items_long_periods(
     spark: SparkSession, source: Source, today: date | None = None
 ) -> DataFrame:
@@ -66,7 +88,9 @@ def time_items_ratio_measure(
     return cells.withColumnsRenamed({"period_start": "month_start", "value": "month_value"})
 
 
-def trailing_year_weekly(spark: SparkSession, source: Source, today: date | None = None) -> DataFrame:
+def trailing_year_weekly(
+    spark: SparkSession, source: Source, today: date | None = None
+) -> DataFrame:
     """The trailing year's total and its monthly and daily averages at each week's end."""
     model = open_model(spark, source, today)
     items = ["ltm", "ltm_avg", "r12"]

@@ -1,24 +1,27 @@
 """The ledger per property and district, and against floor area."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.blanks import ratio
+from tallyhouse.functions.money import sparse_sum
 from tallyhouse.model import Model, Source, open_model
 from tallyhouse.model.ledger import ACTUALS
 from tallyhouse.model.measures import ACTUAL, FLOOR_AREA, ROWS, measures_named
-from tallyhouse.model.segments import MAINTENANCE_ROW, OPERATIONS_ROW
+from tallyhouse.model.segments import LTH, MAINTENANCE_ROW, OPERATIONS_ROW
 from tallyhouse.operators.joins import drill_across
 from tallyhouse.operators.report import evaluate
-from tallyhouse.operators.scopes import Scope, equals
+from tallyhouse.operators.scopes import Scope, equals, known
 from tallyhouse.operators.star import DATED
-from tallyhouse.operators.summaries import last_reading
+from tallyhouse.operators.statements import over_members
+from tallyhouse.operators.summaries import beside_mean, last_reading
 
 
 def property_statement_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Yearly actuals per property and statement line, reached through cost centre and account."""
     by = ["property_sk", "line_sk", "year", "property_no", "district", "line_name", "row_index"]
-    return evaluate(open_model(spark, source).star(ACTUALS), measures_named("row_count", "actual"), by)
+    star = open_model(spark, source).star(ACTUALS)
+    return evaluate(star, measures_named("row_count", "actual"), by)
 
 
 def _latest_areas(model: Model, by: list[str]) -> DataFrame:
@@ -56,8 +59,34 @@ def cost_per_floor_area(spark: SparkSession, source: Source) -> DataFrame:
 def average_per_district(spark: SparkSession, source: Source) -> DataFrame:
     """Each district's actuals beside the mean over districts, per account group and year."""
     star = open_model(spark, source).star(ACTUALS)
-    districts = Window.partitionBy("level1_id", "year")
-    count = F.count("actual").over(districts)
-    return evaluate(star, {"actual": ACTUAL}, ["level1_id", "year", "district"], DATED).withColumns(
-        {"district_count": count, "district_avg": ratio(F.sum("actual").over(districts), count)}
+    by = ["level1_id", "year"]
+    cells = evaluate(star, {"actual": ACTUAL}, [*by, "district"], DATED)
+    return beside_mean(cells, "actual", by, count="district_count", mean="district_avg")
+
+
+def average_per_cost_centre(spark: SparkSession, source: Source) -> DataFrame:
+    """What the typical cost centre of a district books on each statement line in a year."""
+    star = open_model(spark, source).star(ACTUALS)
+    booked = Scope(known("cost_centre_member"), known("line_sk"), DATED)
+    cells = over_members(star, ACTUAL, "cost_centre_sk", ["district", "line_name", "year"], booked)
+    return cells.withColumnsRenamed(
+        {"member_count": "cost_centres", "member_sum": "actual", "member_avg": "cost_centre_avg"}
+    )
+
+
+def dwelling_register(spark: SparkSession, source: Source) -> DataFrame:
+    """The dwellings that the ledger knows, for report filters, with their upkeep (LTH) so far."""
+    postings = open_model(spark, source).star(ACTUALS)
+    columns = ["flat_code", "calendar_date", "actual", *LTH.attributes]
+    last_upkeep = F.max(F.when(F.expr(LTH.sql()), F.col("calendar_date")))
+    return (
+        postings.rows(*columns, where=known("flat_code"))
+        .groupBy("flat_code")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("calendar_date").alias("first_posted"),
+            F.max("calendar_date").alias("last_posted"),
+            sparse_sum("actual", "upkeep_actual", LTH.sql()),
+            last_upkeep.alias("last_upkeep"),
+        )
     )

@@ -16,7 +16,7 @@ from tallyhouse.operators.star import DATED
 
 
 def unbalanced_vouchers(spark: SparkSession, source: Source) -> DataFrame:
-    """Vouchers that do not sum to zero, with the likely causes: missing amounts and repeated lines."""
+    """Vouchers that do not sum to zero, with likely causes: missing amounts and repeated lines."""
     postings = open_model(spark, source).source("postings")
     return (
         postings.dropna(subset="voucher_no")
@@ -44,15 +44,14 @@ def opening_balance_rollforward(
     rows = model.star(ACTUALS, OPENING).rows(
         *keys, "year", "opening_balance", "actual", where=Scope(BALANCE_ACCOUNTS, DATED)
     )
-    year = F.col("year")
     claims = [
-        {"year": year + 1, "expected": F.coalesce("opening_balance", "actual"), "reported": None},
-        {"year": year, "expected": None, "reported": F.col("opening_balance")},
+        {"year": "year + 1", "expected": "coalesce(opening_balance, actual)", "reported": "NULL"},
+        {"year": "year", "expected": "NULL", "reported": "opening_balance"},
     ]
     return (
         items_as_rows(rows, keys, claims)
         .dropna(how="all", subset=["expected", "reported"])
-        .where(year.between(model.calendar.first.year + 1, model.calendar.today.year))
+        .where(F.col("year").between(model.calendar.first.year + 1, model.calendar.today.year))
         .groupBy(*keys, "year")
         .agg(*(or_zero(F.sum(side)).alias(side) for side in ("expected", "reported")))
         .withColumn("difference", money(F.col("reported") - F.col("expected")))
@@ -73,7 +72,7 @@ def late_postings_after_close(spark: SparkSession, source: Source) -> DataFrame:
         rows.withColumns(
             {
                 "days_late": F.when(days_late >= 0, days_late),
-                "result": F.when(RESULT_ACCOUNTS.on_columns(), F.col("actual")),
+                "result": F.when(F.expr(RESULT_ACCOUNTS.sql()), F.col("actual")),
             }
         )
         .groupBy("company_sk", "month_start")

@@ -34,16 +34,18 @@ def approx_ledger_cardinalities(spark: SparkSession, source: Source) -> DataFram
     return (
         yearly.groupingSets([["account_sk", "year"], ["account_sk"]], "account_sk", "year")
         .agg(F.sum("row_count").alias("row_count"), *estimates)
-        .selectExpr("account_sk", "year IS NULL AS all_years", "year", "row_count", *_DISTINCT_COUNTS)
+        .selectExpr("account_sk", "year IS NULL AS all_years", "* EXCEPT (account_sk)")
     )
 
 
 def approx_amount_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Typical and unusually large posting sizes per account, as thresholds for review.
 
-    Each estimate is one of the account's amounts, at most 0.05 % of its postings from the true rank.
+    Each estimate is one of the account's amounts, at most 0.05 % of its postings from the true
+    rank.
     """
-    sizes = open_model(spark, source).ledger(ACTUALS).selectExpr("account_sk", "abs(actual) AS size")
+    postings = open_model(spark, source).ledger(ACTUALS)
+    sizes = postings.selectExpr("account_sk", "abs(actual) AS size")
     quantiles = F.percentile_approx("size", list(_QUANTILES.values()), accuracy=2_000)
     return (
         sizes.dropna(subset="size")
@@ -66,4 +68,5 @@ def audit_sample(spark: SparkSession, source: Source, points: int = 25) -> DataF
         "company_sk", "year", "voucher_no", "sequence_no", "account_sk", "actual", where=DATED
     )
     order = ["voucher_no", "sequence_no", "actual", "account_sk"]
-    return narrow_totals(monetary_unit_sample(debits, ["company_sk", "year"], order, "actual", points))
+    sample = monetary_unit_sample(debits, ["company_sk", "year"], order, "actual", points)
+    return narrow_totals(sample)

@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.blanks import or_zero
 from tallyhouse.functions.parsing import date_from_key, integer_from_text
+from tallyhouse.functions.sql import literal
 from tallyhouse.model import Model, Source, open_model
 from tallyhouse.model.dimensions import DIMENSIONS, LEDGER_DIMENSIONS, DimensionTable
 from tallyhouse.model.ledger import ACTUALS
@@ -17,6 +18,7 @@ from tallyhouse.sources.store import publish
 
 _IMPORTED_SOURCES = ("postings", "budget_lines")
 _DATED_SOURCES = (*_IMPORTED_SOURCES, "opening_balances", "order_list", "floor_areas")
+_FAULT_COLUMNS = ("table_name", "column_name", "raw_value", "problem")
 _COUNTED_DIMENSIONS = ("account", "customer", "project")
 
 
@@ -27,33 +29,38 @@ def load_error_audit(spark: SparkSession, source: Source, target: str | None = N
     """
     model = open_model(spark, source)
     days = F.broadcast(model.calendar.days(spark, ()).toDF("raw_value"))
-    problem = F.when(date_from_key("raw_value").isNull(), "unreadable").otherwise("outside_calendar")
-
-    def cells(table: str, column: str) -> DataFrame:
-        rows = model.source(table).dropna(subset=column)
-        return rows.selectExpr("*", f"CAST({column} AS string) AS raw_value")
-
-    def faults(rows: DataFrame, table: str, column: str, problem: Column) -> DataFrame:
-        return rows.withColumn("problem", problem).selectExpr(
-            f"'{table}' AS table_name",
-            f"'{column}' AS column_name",
-            "raw_value",
-            "problem",
-            f"to_json(struct({', '.join(model.source(table).columns)})) AS source_row",
-        )
-
+    is_date = F.isnotnull(date_from_key("raw_value"))
+    day_problem = F.when(is_date, "outside_calendar").otherwise("unreadable")
     undated = [
-        faults(cells(table, "time_sk").join(days, "raw_value", "left_anti"), table, "time_sk", problem)
+        _cells(model.source(table), table, "time_sk")
+        .join(days, "raw_value", "left_anti")
+        .withColumn("problem", day_problem)
         for table in _DATED_SOURCES
     ]
-    counterparties = cells("code_lists", "code").where(DIMENSIONS["counterparty"].row_filter)
-    unnumbered = counterparties.where(integer_from_text("code").isNull())
-    errors = append_by_name(*undated, faults(unnumbered, "code_lists", "code", F.lit("unreadable")))
-    return (
-        publish(errors, "load_errors", target)
-        .groupBy("table_name", "column_name", "raw_value", "problem")
-        .agg(F.count("*").alias("row_count"))
+    counterparties = model.source("code_lists").where(DIMENSIONS["counterparty"].row_filter)
+    unnumbered = (
+        _cells(counterparties, "code_lists", "code")
+        .where(F.isnull(integer_from_text("raw_value")))
+        .withColumn("problem", F.lit("unreadable"))
     )
+    errors = append_by_name(*map(_with_row_as_json, [*undated, unnumbered]))
+    stored = publish(errors, "load_errors", target)
+    return stored.groupBy(*_FAULT_COLUMNS).agg(F.count("*").alias("row_count"))
+
+
+def _cells(rows: DataFrame, table: str, column: str) -> DataFrame:
+    """The rows that have a value in the column, with that value as text."""
+    return rows.dropna(subset=column).selectExpr(
+        f"{literal(table)} AS table_name",
+        f"{literal(column)} AS column_name",
+        f"string({column}) AS raw_value",
+        "*",
+    )
+
+
+def _with_row_as_json(faults: DataFrame) -> DataFrame:
+    source_columns = ", ".join(name for name in faults.columns if name not in _FAULT_COLUMNS)
+    return faults.selectExpr(*_FAULT_COLUMNS, f"to_json(struct({source_columns})) AS source_row")
 
 
 def data_freshness(spark: SparkSession, source: Source, today: date | None = None) -> DataFrame:
@@ -67,11 +74,10 @@ def data_freshness(spark: SparkSession, source: Source, today: date | None = Non
         append_by_name(*imports)
         .groupBy("source_name", "company_sk")
         .agg(F.count("*").alias("row_count"), F.max("created").alias("latest_import"))
-        .withColumns(
-            {
-                "source_latest_import": F.max("latest_import").over(Window.partitionBy("source_name")),
-                "age_days": F.datediff(F.lit(model.calendar.today), "latest_import"),
-            }
+        .selectExpr(
+            "*",
+            "max(latest_import) OVER (PARTITION BY source_name) AS source_latest_import",
+            f"datediff({literal(model.calendar.today)}, latest_import) AS age_days",
         )
     )
 
@@ -145,18 +151,19 @@ def dimension_row_counts(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("link", "key")
         .agg(
             F.max("is_member").alias("is_member"),
-            *(F.max(F.col("year") == year).alias(str(year)) for year in years),
+            *(F.max(F.col("year") == year).alias(f"used_{year}") for year in years),
         )
         .where("is_member")
     )
     every_link = spark.range(len(tables), numPartitions=1).selectExpr("int(id) AS link")
+    flags = ["is_member", *(f"used_{year}" for year in years)]
     counts = (
         append_by_name(members, every_link)
         .groupBy(F.get(F.lit(list(_COUNTED_DIMENSIONS)), "link").alias("dimension"))
-        .agg(*(F.nullifzero(F.count_if(name)).alias(name) for name in ["is_member", *map(str, years)]))
+        .agg(*(F.nullifzero(F.count_if(name)).alias(name) for name in flags))
     )
     rows = (
-        {"year": year, "member_count": F.col("is_member"), "used_count": F.col(str(year))}
+        {"year": str(year), "member_count": "is_member", "used_count": f"used_{year}"}
         for year in years
     )
     return items_as_rows(counts, ["dimension"], rows)
@@ -167,6 +174,7 @@ def account_level_counts(spark: SparkSession, source: Source) -> DataFrame:
     accounts = open_model(spark, source).table("account")
     groups = [F.lower(name).alias(name) for name in ("account_type", "pnl_group")]
     placed = [
-        F.nullifzero(F.count(f"level{level}_id")).alias(f"level{level}_count") for level in range(1, 6)
+        F.nullifzero(F.count(f"level{level}_id")).alias(f"level{level}_count")
+        for level in range(1, 6)
     ]
     return accounts.groupBy(*groups).agg(F.count("*").alias("account_count"), *placed)

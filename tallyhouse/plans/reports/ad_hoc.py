@@ -1,11 +1,13 @@
 """Reports whose measures, filters and axes the user chooses."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.sql import Value
 from tallyhouse.model import Source, open_model
 from tallyhouse.model.investments import ABANDONED_DESIGN, INVESTMENT_LINES, RESULT_LINES, SPENDING
 from tallyhouse.model.measures import ACTUAL, choose, measures_named
@@ -17,6 +19,8 @@ from tallyhouse.operators.scopes import (
     EVERYTHING,
     Condition,
     Scope,
+    above,
+    below,
     between,
     equals,
     is_not,
@@ -26,13 +30,15 @@ from tallyhouse.operators.star import DATED
 from tallyhouse.operators.statements import cross_tab, stacked_report
 from tallyhouse.operators.time_items import TIME_ITEMS
 
+_TESTS = {test.__name__: test for test in (equals, is_not, below, above, between, starts_with)}
+
 
 @dataclass(frozen=True)
 class Report:
     """A report, with measures and items named as in the model's catalogues.
 
-    The items apply in the order of the fields from ``positive``, outermost, to ``scale``. Each list of
-    items that is not empty becomes an axis.
+    The items apply in the order of the fields from ``positive``, outermost, to ``scale``. Each list
+    of items that is not empty becomes an axis.
     """
 
     measures: Sequence[str]
@@ -47,6 +53,24 @@ class Report:
     time_items: Sequence[str] = ()
     scale: str = "units"
 
+    @classmethod
+    def from_settings(cls, settings: Mapping) -> "Report":
+        """A report from plain values, as in a JSON file.
+
+        ``where`` is a list of tests like ``["account_no", "between", 4000, 4999]``. A text in the
+        form 2025-09-15 is a date.
+        """
+        conditions = []
+        for attribute, test, *values in settings.get("where", ()):
+            build = choose(_TESTS, [test], "test")[test]
+            conditions.append(build(attribute, *map(_typed, values)))
+        return cls(**{**settings, "where": Scope(*conditions)})
+
+
+def _typed(value: Value) -> Value:
+    is_date = isinstance(value, str) and re.fullmatch(r"\d{4}-\d\d-\d\d", value)
+    return date.fromisoformat(value) if is_date else value
+
 
 TERTIAL_REVIEW = Report(
     measures=("actual", "budget", "over_budget", "opening_balance", "ordered"),
@@ -110,10 +134,11 @@ def scoped_measure_override(
     by: Sequence[str] = ("cost_centre_sk", "account_no"),
     where: Condition = PROPERTY_COSTS,
 ) -> DataFrame:
-    """Measures with scopes of their own, which replace the report's filters and axes where they meet.
+    """Measures whose own scopes replace the report's filters and axes on the same attributes.
 
-    By default: property costs per cost centre and account, beside the cost centre's abandoned design
-    work. That scope names accounts, so it reaches beyond the filter and repeats on every account.
+    By default: property costs per cost centre and account, beside the cost centre's abandoned
+    design work. That scope names accounts, so it reaches beyond the filter and repeats on every
+    account.
     """
     return evaluate(open_model(spark, source).star_for(*measures.values()), measures, by, where)
 
@@ -134,7 +159,7 @@ def selectable_pivot(
     column: str = "tertial",
     values: Sequence[int | str] = (1, 2, 3),
 ) -> DataFrame:
-    """A cross-tab of chosen measures, rows and columns; by default actuals and budget by tertial."""
+    """A cross-tab of chosen measures, rows and columns, such as actuals and budget by tertial."""
     chosen = measures_named(*measures)
     star = open_model(spark, source).star_for(*chosen.values())
     return cross_tab(star, chosen, rows, column, values, DATED)

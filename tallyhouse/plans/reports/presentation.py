@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import formats
-from tallyhouse.functions.blanks import subtract
+from tallyhouse.functions.blanks import add_sql
+from tallyhouse.functions.sql import literal
 from tallyhouse.model import Source, measures, open_model
 from tallyhouse.model.ledger import ACTUALS, BUDGET
 from tallyhouse.model.measures import ACTUAL, ACTUAL_PER_POSTING, OVER_BUDGET, RESULT_ACCOUNTS
@@ -26,9 +27,9 @@ def scaled_measures(spark: SparkSession, source: Source) -> DataFrame:
     )
     star = open_model(spark, source).star(ACTUALS, BUDGET)
     rows = (
-        {"measure_name": measure.name}
+        {"measure_name": literal(measure.name)}
         | {
-            f"in_{unit}": scaled(F.col(column).cast("double"), measure.name, scale)
+            f"in_{unit}": scaled(f"double({column})", measure.name, scale)
             for unit, scale in SCALES.items()
         }
         for column, measure in shown.items()
@@ -49,27 +50,24 @@ def positive_sign_totals(spark: SparkSession, source: Source) -> DataFrame:
         "per_posting": ACTUAL_PER_POSTING,
     }
     star = open_model(spark, source).star(ACTUALS, BUDGET)
-    cells = (
-        evaluate(star, figures, where=RESULT_ACCOUNTS, rollup=["level1_id"], grains=["year"])
-        .dropna(subset="row_count")
-        .withColumns({"year": F.year("period_start"), "is_total": F.col("depth") == 0})
-    )
+    cells = evaluate(star, figures, where=RESULT_ACCOUNTS, rollup=["level1_id"], grains=["year"])
     values = {
-        ACTUAL.name: F.col("actual"),
-        "Fg år-1": F.col("previous"),
-        "Diff year": subtract("actual", "previous"),
-        OVER_BUDGET.name: F.col("over_budget"),
-        ACTUAL_PER_POSTING.name: F.col("per_posting"),
+        ACTUAL.name: "actual",
+        "Fg år-1": "previous",
+        "Diff year": add_sql("actual", "-previous"),
+        OVER_BUDGET.name: "over_budget",
+        ACTUAL_PER_POSTING.name: "per_posting",
     }
     rows = (
         {
-            "measure_name": name,
-            "signed_value": value.cast("double"),
-            "shown_value": positive_sign(value.cast("double"), name),
+            "measure_name": literal(name),
+            "signed_value": f"double({value})",
+            "shown_value": positive_sign(f"double({value})", name),
         }
         for name, value in values.items()
     )
-    return items_as_rows(cells, ["year", "is_total", "level1_id"], rows)
+    keys = ["year(period_start) AS year", "depth = 0 AS is_total", "level1_id"]
+    return items_as_rows(cells.dropna(subset="row_count"), keys, rows)
 
 
 def formatted_report(spark: SparkSession, source: Source, today: date | None = None) -> DataFrame:

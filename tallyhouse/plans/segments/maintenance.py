@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.blanks import add, ratio, subtract
+from tallyhouse.functions.blanks import add, ratio
 from tallyhouse.functions.money import money
 from tallyhouse.model import Source, maintenance, open_model
 from tallyhouse.model.ledger import ACTUALS, BUDGET, ORDERS
@@ -31,9 +31,8 @@ def maintenance_segment_report(
         measures_named("actual", "budget", "ordered", "uninvoiced"),
         by,
         Scope(maintenance.MAINTENANCE, DATED),
-    )
-    budget_left = money(subtract("budget", add("actual", "uninvoiced")))
-    return rows.withColumnRenamed("line_name", "segment_name").withColumn("budget_left", budget_left)
+    ).withColumnRenamed("line_name", "segment_name")
+    return rows.withColumn("budget_left", money(add("budget", "-actual", "-uninvoiced")))
 
 
 def maintenance_development_report(
@@ -48,5 +47,5 @@ def maintenance_development_report(
         Scope(maintenance.MAINTENANCE, maintenance.DEVELOPMENT_PROJECTS, DATED),
     )
     return rows.withColumns(
-        {"budget_left": money(subtract("budget", "actual")), "used_share": ratio("actual", "budget")}
+        {"budget_left": money(add("budget", "-actual")), "used_share": ratio("actual", "budget")}
     )

@@ -1,19 +1,20 @@
 """The part of each month in which an employee had both a work schedule and an employment.
 
 Three payroll rules apply here. An overlap of a single day does not count. An employment without a
-hire date makes the period start on the first of the month, even if the schedule starts later. And a
-month's rate is the highest among its schedules.
+hire date makes the period start on the first of the month, even if the schedule starts later. And
+a month's rate is the highest among its schedules.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import day_sets
 from tallyhouse.functions.blanks import or_zero
+from tallyhouse.functions.day_sets import day_range, earliest, latest
+from tallyhouse.functions.sql import Sql, when
 from tallyhouse.model import Model, Source, open_model
-from tallyhouse.operators.intervals import Months, clip_to_month, days_in_month
+from tallyhouse.operators.intervals import Months, clip_to_month, day_numbers
 from tallyhouse.operators.joins import spread_join
 from tallyhouse.sources.shaping import append_by_name
 
@@ -40,10 +41,10 @@ def monthly_employments(model: Model, months: Months) -> DataFrame:
     return months.cut(employments, "hire_date", "leave_date")
 
 
-def _days_with_sequel(start: str, end: str) -> Column:
-    """The interval's days but the last. Intervals share one of these if they overlap by two days."""
-    days = days_in_month(start, end)
-    return days.bitwiseAND(F.shiftright(days, 1))
+def _all_but_last_day(start: Sql, end: Sql) -> Sql:
+    """Two intervals share one of these days exactly if they overlap by at least two days."""
+    first, last = day_numbers(start, end)
+    return day_range(first, f"{last} - 1")
 
 
 def monthly_periods(model: Model, months: Months) -> DataFrame:
@@ -52,41 +53,35 @@ def monthly_periods(model: Model, months: Months) -> DataFrame:
     Schedules and employments are each merged into sets of days, so an employee with a thousand of
     both costs two thousand rows, not a million pairs.
     """
-    scheduled = monthly_schedules(model, months).select(
+    scheduled = monthly_schedules(model, months).selectExpr(
         *EMPLOYEE_MONTH,
         "employment_rate",
-        _days_with_sequel("valid_from", "valid_to").alias("scheduled"),
-        _days_with_sequel("month_start", "valid_to").alias("scheduled_from_first"),
+        f"{_all_but_last_day('valid_from', 'valid_to')} AS scheduled",
+        f"{_all_but_last_day('month_start', 'valid_to')} AS scheduled_from_first",
     )
-    days, has_hire_date = _days_with_sequel("hire_date", "leave_date"), F.isnotnull("hire_date")
-    employed = monthly_employments(model, months).select(
+    days = _all_but_last_day("hire_date", "leave_date")
+    employed = monthly_employments(model, months).selectExpr(
         *EMPLOYEE_MONTH,
-        F.when(has_hire_date, days).alias("employed"),
-        F.when(~has_hire_date, days).alias("employed_from_first"),
+        f"{when('hire_date IS NOT NULL', days)} AS employed",
+        f"{when('hire_date IS NULL', days)} AS employed_from_first",
     )
     sets = ("scheduled", "scheduled_from_first", "employed", "employed_from_first")
-    by_rate = (
+    any_rate = "OVER (PARTITION BY employee_no, month_start)"
+    overlap = f"""coalesce(scheduled & bit_or(employed) {any_rate}, 0)
+        | coalesce(scheduled_from_first & bit_or(employed_from_first) {any_rate}, 0)"""
+    return (
         append_by_name(scheduled, employed)
         .groupBy(*EMPLOYEE_MONTH, "employment_rate")
         .agg(*(F.bit_or(name).alias(name) for name in sets))
-    )
-
-    def shared(schedule: str, employment: str) -> Column:
-        whole_month = F.bit_or(employment).over(Window.partitionBy(*EMPLOYEE_MONTH))
-        return or_zero(F.col(schedule).bitwiseAND(whole_month))
-
-    overlap = shared("scheduled", "employed").bitwiseOR(
-        shared("scheduled_from_first", "employed_from_first")
-    )
-    all_overlaps = F.bit_or("overlap")
-    return (
-        by_rate.withColumn("overlap", overlap)
+        .selectExpr("*", f"{overlap} AS overlap")
         .where("overlap <> 0")
         .groupBy(*EMPLOYEE_MONTH)
-        .agg(
-            F.date_add("month_start", day_sets.earliest(all_overlaps) - 1).alias("period_start"),
-            F.date_add("month_start", day_sets.latest(all_overlaps)).alias("period_end"),
-            F.max("employment_rate").alias("employment_rate"),
+        .agg(F.bit_or("overlap").alias("days"), F.max("employment_rate").alias("employment_rate"))
+        .selectExpr(
+            *EMPLOYEE_MONTH,
+            f"month_start + ({earliest('days')} - 1) AS period_start",
+            f"month_start + {latest('days')} AS period_end",
+            "employment_rate",
         )
     )
 
@@ -99,7 +94,7 @@ def fte_with_periods(
     # Spark's size estimate misses the rows that cutting into months adds, so rule out a broadcast.
     periods = monthly_periods(model, reporting_months(model, first_month)).hint("merge")
     facts = model.source("fte_facts").withColumn("month_start", F.trunc("fte_date", "month"))
-    return spread_join(facts, periods, EMPLOYEE_MONTH).select(*_FTE_COLUMNS)
+    return spread_join(facts, periods, EMPLOYEE_MONTH).selectExpr(*_FTE_COLUMNS)
 
 
 def employee_month_periods(
@@ -112,8 +107,8 @@ def employee_month_periods(
         .groupBy("employee_no", F.trunc("fte_date", "month").alias("month_start"))
         .agg(F.count("*").alias("fte_rows"), F.sum("fte").alias("fte"))
     )
-    periods = monthly_periods(model, reporting_months(model))
-    return periods.join(reported, EMPLOYEE_MONTH, "left").withColumn("fte_rows", or_zero("fte_rows"))
+    periods = monthly_periods(model, reporting_months(model)).join(reported, EMPLOYEE_MONTH, "left")
+    return periods.withColumn("fte_rows", or_zero("fte_rows"))
 
 
 def schedule_month_slices(
@@ -127,12 +122,14 @@ def schedule_month_slices(
     model = open_model(spark, source, today)
     months = reporting_months(model)
     start, end = clip_to_month(
-        F.when(F.isnotnull("hire_date"), F.greatest("valid_from", "hire_date")),
-        F.least("valid_to", "leave_date"),
+        when("hire_date IS NOT NULL", "greatest(valid_from, hire_date)"),
+        "least(valid_to, leave_date)",
     )
     return (
         monthly_schedules(model, months)
-        .join(monthly_employments(model, months).hint("merge"), EMPLOYEE_MONTH)
-        .select(*EMPLOYEE_MONTH, start.alias("period_start"), end.alias("period_end"), "employment_rate")
+        .join(monthly_employments(model, months).drop("month_end").hint("merge"), EMPLOYEE_MONTH)
+        .selectExpr(
+            *EMPLOYEE_MONTH, f"{start} AS period_start", f"{end} AS period_end", "employment_rate"
+        )
         .where("period_start < period_end")
     )

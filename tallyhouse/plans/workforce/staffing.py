@@ -2,16 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.blanks import or_zero, ratio
-from tallyhouse.functions.day_sets import day_range, without
+from tallyhouse.functions.day_sets import day_range, run_ends, run_starts, without
+from tallyhouse.functions.sql import ALL_ROWS, BEFORE, over
 from tallyhouse.model import Source, open_model
 from tallyhouse.model.investments import STAFF_ACCOUNTS
 from tallyhouse.model.ledger import ACTUALS
 from tallyhouse.model.measures import ACTUAL
-from tallyhouse.operators.intervals import days_in_month
+from tallyhouse.operators.intervals import MONTH_LENGTH, day_numbers
 from tallyhouse.operators.joins import drill_across
 from tallyhouse.operators.report import evaluate
 from tallyhouse.operators.scopes import Scope
@@ -25,10 +26,6 @@ from tallyhouse.plans.workforce.contract_periods import (
 from tallyhouse.sources.shaping import append_by_name
 
 
-def _month_length() -> Column:
-    return F.dayofmonth(F.last_day("month_start"))
-
-
 def time_weighted_rate(spark: SparkSession, source: Source, today: date | None = None) -> DataFrame:
     """Day-weighted full-time equivalents, which show where a month's highest rate overstates them.
 
@@ -36,32 +33,27 @@ def time_weighted_rate(spark: SparkSession, source: Source, today: date | None =
     """
     model = open_model(spark, source, today)
     months = reporting_months(model)
-    scheduled = monthly_schedules(model, months).select(
+    scheduled = monthly_schedules(model, months).selectExpr(
         *EMPLOYEE_MONTH,
-        or_zero("employment_rate").cast("decimal(5,2)").alias("rate"),
-        days_in_month("valid_from", "valid_to").alias("scheduled"),
+        "coalesce(employment_rate, 0.00) AS rate",
+        f"{day_range(*day_numbers('valid_from', 'valid_to'))} AS scheduled",
     )
-    employed = monthly_employments(model, months).select(
-        *EMPLOYEE_MONTH, days_in_month("hire_date", "leave_date").alias("employed")
+    employed = monthly_employments(model, months).selectExpr(
+        *EMPLOYEE_MONTH, f"{day_range(*day_numbers('hire_date', 'leave_date'))} AS employed"
     )
-    by_rate = (
+    covered = f"scheduled & bit_or(employed) {over(EMPLOYEE_MONTH, 'rate DESC', ALL_ROWS)}"
+    at_higher_rate = f"coalesce(bit_or(scheduled) {over(EMPLOYEE_MONTH, 'rate DESC', BEFORE)}, 0)"
+    return (
         append_by_name(scheduled, employed)
         .groupBy(*EMPLOYEE_MONTH, "rate")
         .agg(*(F.bit_or(name).alias(name) for name in ("scheduled", "employed")))
-    )
-    falling = Window.partitionBy(*EMPLOYEE_MONTH).orderBy(F.desc("rate"))
-    all_rates = falling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    higher_rates = falling.rowsBetween(Window.unboundedPreceding, -1)
-    covered = F.col("scheduled").bitwiseAND(F.bit_or("employed").over(all_rates))
-    taken = or_zero(F.bit_or("scheduled").over(higher_rates))
-    return (
-        by_rate.withColumn("days", F.bit_count(without(covered, taken)))
+        .selectExpr("*", f"bit_count({without(covered, at_higher_rate)}) AS days")
         .where("days > 0")
         .groupBy(*EMPLOYEE_MONTH)
         .agg(
             F.sum("days").cast("int").alias("covered_days"),
             F.max("rate").alias("max_rate"),
-            ratio(F.sum(F.col("days") * F.col("rate")), _month_length() * 100).alias("weighted_fte"),
+            ratio("sum(days * rate)", "100 * day(last_day(month_start))").alias("weighted_fte"),
         )
     )
 
@@ -74,30 +66,25 @@ def monthly_headcount(spark: SparkSession, source: Source, today: date | None =
         "employee_no IS NOT NULL AND (hire_date > leave_date) IS NOT TRUE"
     )
     # One day on either side of the month tells whether a stay goes on beyond it.
+    days = day_range(*day_numbers("hire_date", "leave_date", margin=1))
     stays = (
-        months.cut(employments, F.date_sub("hire_date", 1), F.date_add("leave_date", 1))
-        .groupBy(*EMPLOYEE_MONTH)
-        .agg(F.bit_or(days_in_month("hire_date", "leave_date", margin=1)).alias("days"))
-    )
-    days, last = F.col("days"), _month_length()
-
-    def employees_with(some_days: Column, first: Column = F.lit(1)) -> Column:
-        return F.count_if(some_days.bitwiseAND(day_range(first, last)) != 0)
-
-    return (
-        append_by_name(stays, months.spine(spark))
-        .groupBy("month_start")
-        .agg(
-            employees_with(days).alias("employed_any_day"),
-            employees_with(days, first=last).alias("employed_last_day"),
-            employees_with(without(days, F.shiftleft(days, 1))).alias("joiners"),
-            employees_with(without(days, F.shiftright(days, 1))).alias("leavers"),
-        )
+        months.cut(employments, "hire_date - 1", "leave_date + 1")
+        .groupBy(*EMPLOYEE_MONTH, "month_end")
+        .agg(F.expr(f"bit_or({days}) AS days"))
     )
+    in_month = day_range("1", MONTH_LENGTH)
+    counted_days = {
+        "employed_any_day": f"days & {in_month}",
+        "employed_last_day": f"days & {day_range(MONTH_LENGTH, MONTH_LENGTH)}",
+        "joiners": f"{run_starts('days')} & {in_month}",
+        "leavers": f"{run_ends('days')} & {in_month}",
+    }
+    counts = (F.expr(f"count_if(({some}) <> 0) AS {name}") for name, some in counted_days.items())
+    return append_by_name(stays, months.spine(spark)).groupBy("month_start").agg(*counts)
 
 
 def staff_cost_per_fte(spark: SparkSession, source: Source) -> DataFrame:
-    """Staff cost from the ledger per full-time equivalent from payroll, by cost centre and month."""
+    """The ledger's staff cost per full-time equivalent in payroll, by cost centre and month."""
     model = open_model(spark, source)
     by = ["cost_centre_no", "month_start"]
     costs = evaluate(model.star(ACTUALS), {"staff_cost": ACTUAL}, by, Scope(STAFF_ACCOUNTS, DATED))

@@ -28,6 +28,14 @@ POSTING_AMOUNTS = columns_of(
 )
 BUDGET_AMOUNTS = columns_of(AMOUNT, "budget_t0 budget_t1 budget_t2")
 
+# The only columns that must be filled and unique.
+DIMENSION_KEYS = {
+    "accounts": "account_sk",
+    "cost_centres": "cost_centre_sk",
+    "projects": "project_sk",
+    "code_lists": "code_sk",
+}
+
 SOURCES: Mapping[str, Schema] = {
     "postings": {
         **columns_of("bigint", "voucher_no sequence_no"),

@@ -4,8 +4,9 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.parsing import integer_from_float, integer_from_text
 from tallyhouse.sources.schemas import Schema
@@ -70,6 +71,11 @@ def conform(frame: DataFrame, schema: Schema, table: str = "the table") -> DataF
     return typed if typed.columns == list(schema) else typed.selectExpr(*schema)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table."""
+    return spark.range(0).select().to(schema)
+
+
 def append_by_name(*frames: DataFrame) -> DataFrame:
     """Stack tables, keeping repeated rows. A column that a table lacks is null on its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

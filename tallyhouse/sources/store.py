@@ -7,16 +7,18 @@ that leaves the earlier version in force, and nothing is ever deleted from under
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.sql import Sql
 from tallyhouse.sources.folders import Folder, work_folder
+from tallyhouse.sources.shaping import no_rows
 
 _PART = "stored_part"
 _WHOLE = "all"
@@ -61,6 +63,10 @@ class Store:
         """Whether the delivery is already part of the stored tables."""
         return self._content["deliveries"].get(delivery.name, -1) >= delivery.number
 
+    def part_rule(self, table: str) -> Sql | None:
+        """The expression by which ``replace_parts`` has divided the table."""
+        return self._content["tables"][table]["part"]
+
     def folders(self, table: str, parts: Collection[int] | None = None) -> list[str]:
         """The folders that hold a table or some of its parts. Unlisted folders are superseded."""
         folders = self._content["tables"][table]["folders"]
@@ -74,7 +80,7 @@ class Store:
         schema = StructType.fromJson(self._content["tables"][table]["schema"])
         folders = self.folders(table, parts)
         if not folders:
-            return self.spark.range(0).select().to(schema)
+            return no_rows(self.spark, schema)
         stored = self.spark.read.schema(schema).parquet(*folders)
         return stored if stored.columns == schema.names else stored.to(schema)
 
@@ -93,8 +99,7 @@ class Store:
         tables = dict(self._content["tables"])
         for write in update.writes:
             kept = tables.get(write.table, {}).get("folders", {}) if write.keeps_rest else {}
-            folders = kept | write.folders.result()
-            tables[write.table] = {"schema": write.schema.jsonValue(), "folders": folders}
+            tables[write.table] = write.description | {"folders": kept | write.folders.result()}
         deliveries = self._content["deliveries"] | dict([delivery] if delivery else [])
         content = {"tables": tables, "deliveries": deliveries}
         self._versions.add_text(f"{self.version + 1}.json", json.dumps(content))
@@ -104,7 +109,7 @@ class Store:
 
 class _Write(NamedTuple):
     table: str
-    schema: StructType
+    description: dict
     keeps_rest: bool
     folders: Future
 
@@ -119,37 +124,50 @@ class Update:
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Let the rows be the whole table."""
-        self._start(table, rows, False, self._write_whole, rows, _WHOLE, partition_by)
+
+        def write(path: str) -> dict[str, str]:
+            rows.write.parquet(path, partitionBy=list(partition_by) or None)
+            return {_WHOLE: ""}
+
+        self._start(table, rows, write, keeps_rest=False)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add the rows to the table."""
-        self._start(table, rows, True, self._write_whole, rows, uuid.uuid4().hex, ())
 
-    def replace_parts(self, table: str, rows: DataFrame, part: Column) -> None:
+        def write(path: str) -> dict[str, str]:
+            rows.write.parquet(path)
+            return {uuid.uuid4().hex: ""}
+
+        self._start(table, rows, write, keeps_rest=True)
+
+    def replace_parts(self, table: str, rows: DataFrame, part: Sql) -> None:
         """Replace the numbered parts that occur among the rows, and keep all other parts."""
-        self._start(table, rows, True, self._write_parts, rows.withColumn(_PART, part))
 
-    def _start(self, table: str, rows: DataFrame, keeps_rest: bool, write, *arguments) -> None:
+        def write(path: str) -> dict[str, str]:
+            rows.selectExpr("*", f"{part} AS {_PART}").write.parquet(path, partitionBy=_PART)
+            names = Folder(self._store.spark, path).names()
+            return {name.split("=")[1]: name for name in names if name.startswith(_PART)}
+
+        self._start(table, rows, write, keeps_rest=True, part=part)
+
+    def _start(
+        self,
+        table: str,
+        rows: DataFrame,
+        write: Callable[[str], dict[str, str]],
+        keeps_rest: bool,
+        part: Sql | None = None,
+    ) -> None:
+        """``write`` fills a new folder, and returns the subfolder of each part that it wrote."""
         folder = f"data/{table}-{uuid.uuid4().hex}"
-        in_callers_job_group = inheritable_thread_target(self._store.spark)(write)
-        folders = self._pool.submit(in_callers_job_group, folder, *arguments)
-        self.writes.append(_Write(table, rows.schema.toNullable(), keeps_rest, folders))
-
-    def _write_whole(
-        self, folder: str, rows: DataFrame, label: str, partition_by: Sequence[str]
-    ) -> dict[str, str]:
-        rows.write.parquet(f"{self._store.root}/{folder}", partitionBy=list(partition_by) or None)
-        return {label: folder}
-
-    def _write_parts(self, folder: str, rows: DataFrame) -> dict[str, str]:
-        path = f"{self._store.root}/{folder}"
-        rows.write.parquet(path, partitionBy=_PART)
-        prefix = f"{_PART}="
-        return {
-            name.removeprefix(prefix): f"{folder}/{name}"
-            for name in Folder(self._store.spark, path).names()
-            if name.startswith(prefix)
-        }
+
+        @inheritable_thread_target(self._store.spark)
+        def run() -> dict[str, str]:
+            written = write(f"{self._store.root}/{folder}")
+            return {label: f"{folder}/{name}".rstrip("/") for label, name in written.items()}
+
+        description = {"schema": rows.schema.toNullable().jsonValue(), "part": part}
+        self.writes.append(_Write(table, description, keeps_rest, self._pool.submit(run)))
 
 
 def open_store(spark: SparkSession, target: str | None, purpose: str) -> Store:

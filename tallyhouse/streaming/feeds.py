@@ -20,11 +20,12 @@ from tallyhouse.model.ledger import from_postings
 from tallyhouse.model.segments import OPERATING_RESULT
 from tallyhouse.operators.upserts import (
     merge_delivery,
-    part_by_serial,
-    part_by_year,
+    parts_by_serial,
+    parts_by_year,
     split_on_key,
 )
 from tallyhouse.sources.folders import work_folder
+from tallyhouse.sources.shaping import no_rows
 from tallyhouse.sources.store import Delivery, Store
 
 OPERATING_RESULTS = "operating_result"
@@ -58,7 +59,7 @@ def _keep_current(
     _run(stream.writeStream.foreachBatch(merge_batch), f"{root}/progress/{table}", every)
     store = Store(spark, root)
     if table not in store.tables:
-        merge(store, Delivery(f"{table} before any file"), spark.range(0).select().to(stream.schema))
+        merge(store, Delivery(f"{table} before any file"), no_rows(spark, stream.schema))
     return store.read(table)
 
 
@@ -100,9 +101,13 @@ def stream_operating_result(
     def merge(store: Store, delivery: Delivery, postings: DataFrame) -> None:
         in_scope = model.star_of(postings).rows(*cell, "actual", "created", where=OPERATING_RESULT)
         rows = in_scope.selectExpr(*cell, "1L AS row_count", "actual", "created AS latest_import")
-        merge_delivery(store, OPERATING_RESULTS, delivery, rows, add_up, part_by_year("month_start"))
+        parts = parts_by_year("month_start")
+        merge_delivery(store, OPERATING_RESULTS, delivery, rows, add_up, parts)
 
-    postings = model.warehouse.stream("postings", files_per_batch)
+    # Spark cannot prune columns across the boundary to a batch function.
+    postings = model.warehouse.stream("postings", files_per_batch).select(
+        "time_sk", "account_sk", "cost_centre_sk", "actual", "created"
+    )
     return _keep_current(postings, OPERATING_RESULTS, merge, target, every)
 
 
@@ -132,9 +137,8 @@ def merge_order_lines(store: Store, delivery: Delivery, orders: DataFrame) -> No
             .select(*lines.columns)
         )
 
-    serial = F.regexp_extract("case_key", "[0-9]{1,18}", 0)
-    part = part_by_serial(F.nullif(serial, F.lit("")).cast("bigint"))
-    merge_delivery(store, ORDER_LINES, delivery, lines, last_state, part, rejected)
+    parts = parts_by_serial("bigint(regexp_substr(case_key, '[0-9]{1,18}'))")
+    merge_delivery(store, ORDER_LINES, delivery, lines, last_state, parts, rejected)
 
 
 def stream_order_status(
