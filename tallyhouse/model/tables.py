@@ -111,13 +111,12 @@ class Model:
         is_small = fits_broadcast(rows, 0 if table.grows else _FIXED_LIST_BYTES)
         if f"{table.name}_member" in wanted:
             rows = rows.withColumn(f"{table.name}_member", F.col(table.key))
-        if table.link and set(wanted) & set(DIMENSIONS[table.link.dimension].columns):
-            further = DIMENSIONS[table.link.dimension]
-            linked = self._members(further, ())
-            rows = link_by_text(
-                rows, table.link.attribute, linked.rows, table.link.target, further.key
-            )
-            is_small = is_small and linked.is_small
+        further = table.link and DIMENSIONS[table.link.dimension]
+        if further and (reached := [name for name in wanted if name in further.columns]):
+            link, _, text = table.link
+            linked = self.table(further.name).selectExpr(*sorted({further.key, text, *reached}))
+            rows = link_by_text(rows, link, linked, text, further.key, _FIXED_LIST_BYTES)
+            is_small = is_small and fits_broadcast(linked, _FIXED_LIST_BYTES)
         return Members(rows, is_small)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +42,11 @@ class Calendar:
         """The end of the last month whose books are closed today."""
         return last_closed_day(self.today, self.closing_day)
 
+    @property
+    def has_whole_months(self) -> bool:
+        """Whether it runs from the first day of a month to the last day of one."""
+        return self.first.day == (self.last + timedelta(days=1)).day == 1
+
     def days(self, spark: SparkSession, attributes: Iterable[str] | None = None) -> DataFrame:
         """One row per day, with its key ``time_sk`` and the chosen attributes, by default all."""
         day = f"date_add({literal(self.first)}, int(id))"

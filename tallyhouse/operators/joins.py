@@ -82,22 +82,29 @@ def lookup(
     how: str = "left",
     *,
     census: DataFrame | None = None,
+    allowance: int = 0,
 ) -> DataFrame:
     """Join by broadcast if the table measures small enough, and by ``spread_join`` if not."""
-    if fits_broadcast(table):
+    if fits_broadcast(table, allowance):
         return rows.join(F.broadcast(table), list(keys), how)
     return spread_join(rows, table, keys, how, census=census)
 
 
-def link_by_text(rows: DataFrame, link: str, table: DataFrame, text: str, key: str) -> DataFrame:
+def link_by_text(
+    rows: DataFrame, link: str, table: DataFrame, text: str, key: str, allowance: int = 0
+) -> DataFrame:
     """Add the columns of the table's row whose ``text`` equals ``link``, ignoring case.
 
     If several rows match, the one with the lowest ``key`` is meant, so no row is multiplied.
     """
-    member = F.struct(key, *(name for name in table.columns if name != key))
-    members = table.groupBy(F.lower(text).alias("_link")).agg(F.min(member).alias("member"))
-    linked = rows.withColumn("_link", F.lower(link))
-    return lookup(linked, members.select("_link", "member.*"), ["_link"]).drop("_link")
+    members = (
+        table.selectExpr(f"lower({text}) AS _link", f"struct({key}, * EXCEPT ({key})) AS member")
+        .groupBy("_link")
+        .agg(F.expr("min(member) AS member"))
+        .selectExpr("_link", "member.*")
+    )
+    linked = rows.selectExpr("*", f"lower({link}) AS _link")
+    return lookup(linked, members, ["_link"], allowance=allowance).drop("_link")
 
 
 def repeat_across(cells: DataFrame, coarser: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -136,8 +136,11 @@ class Timeline:
 
     @property
     def _cuts_months(self) -> bool:
-        by_day = not self.selection.attributes.isdisjoint(self.calendar.day_attributes())
-        return by_day or any(grain in DAYS_PER_PERIOD for grain in self.grains)
+        return (
+            any(grain in DAYS_PER_PERIOD for grain in self.grains)
+            or not self.selection.attributes.isdisjoint(self.calendar.day_attributes())
+            or not self.calendar.has_whole_months
+        )
 
     def resolution(self, items: Iterable[TimeItem]) -> str:
         """The calendar attribute that the fact has to be summed by."""

@@ -28,8 +28,9 @@ def assign_peer_groups(rows: DataFrame, features: Sequence[str], groups: int) ->
     if rows.isEmpty():
         return rows.withColumn("peer_group", F.lit(0))
     points = rows.withColumn("features", array_to_vector(F.array(*features)))
-    k_means = KMeans(k=groups, seed=1, maxIter=100, tol=1e-3, predictionCol="peer_group")
-    return k_means.fit(points).transform(points).drop("features")
+    # The default solver fails if there are fewer distinct points than groups.
+    centres = KMeans(k=groups, seed=1, maxIter=100, tol=1e-3, solver="row").fit(points)
+    return centres.setPredictionCol("peer_group").transform(points).drop("features")
 
 
 def cost_centre_peer_groups(spark: SparkSession, source: Source, groups: int = 5) -> DataFrame:

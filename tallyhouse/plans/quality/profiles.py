@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import narrow_totals
+from tallyhouse.functions.sql import named
 from tallyhouse.model import Source, open_model
 from tallyhouse.model.ledger import ACTUALS
 from tallyhouse.operators.ranking import monetary_unit_sample
 from tallyhouse.operators.star import DATED
+from tallyhouse.sources.schemas import AMOUNT
 
 _DISTINCT_COUNTS = {"vouchers": "voucher_no", "suppliers": "supplier_sk", "flats": "flat_code"}
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -41,21 +43,21 @@ def approx_ledger_cardinalities(spark: SparkSession, source: Source) -> DataFram
 def approx_amount_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Typical and unusually large posting sizes per account, as thresholds for review.
 
-    Each estimate is one of the account's amounts, at most 0.05 % of its postings from the true
-    rank.
+    Each estimate is one of the account's amounts, typically within 0.02 % of its true rank. The
+    sketch holds whole cents, because ``percentile_approx`` would pass large amounts through
+    doubles.
     """
-    postings = open_model(spark, source).ledger(ACTUALS)
-    sizes = postings.selectExpr("account_sk", "abs(actual) AS size")
-    quantiles = F.percentile_approx("size", list(_QUANTILES.values()), accuracy=2_000)
-    return (
-        sizes.dropna(subset="size")
-        .groupBy("account_sk")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.max("size").alias("max_amount"),
-            *(quantiles[position].alias(name) for position, name in enumerate(_QUANTILES)),
-        )
+    postings = open_model(spark, source).ledger(ACTUALS).dropna(subset="actual")
+    sketches = postings.groupBy("account_sk").agg(
+        F.count("*").alias("value_count"),
+        F.max(F.abs("actual")).alias("max_amount"),
+        F.kll_sketch_agg_bigint((F.abs("actual") * 100).cast("bigint"), 16_384).alias("cents"),
     )
+    quantiles = {
+        name: f"CAST(kll_sketch_get_quantile_bigint(cents, {share}D) * 0.01 AS {AMOUNT})"
+        for name, share in _QUANTILES.items()
+    }
+    return sketches.selectExpr("* EXCEPT (cents)", *named(quantiles))
 
 
 def audit_sample(spark: SparkSession, source: Source, points: int = 25) -> DataFrame:

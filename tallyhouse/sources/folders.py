@@ -52,7 +52,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach, below ``spark.checkpoint.dir``."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
         shared = spark.sparkContext.getCheckpointDir()

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 
-from tallyhouse.plans.specification import sql_for
 from tallyhouse.sources.schemas import SOURCES
 
 
@@ -41,8 +40,18 @@ def assert_same_rows(found, expected):
         assert row == wanted or all(map(_same, row, wanted)), f"{row} should be {wanted}"
 
 
-def assert_matches_sql(spark, job, folder):
-    """The job returns what its SQL says. Gives back the result."""
-    result = job(spark, str(folder)).toArrow()
-    assert_same_rows(result, run_sql(sql_for(job), folder))
-    return result
+def as_dict(frame, keys=1):
+    """The rows by their first ``keys`` columns. A single key or value is not wrapped in a tuple."""
+
+    def plain(values):
+        return values[0] if len(values) == 1 else tuple(values)
+
+    rows = frame.collect()
+    found = {plain(row[:keys]): plain(row[keys:]) for row in rows}
+    assert len(found) == len(rows), "a key occurs twice"
+    return found
+
+
+def plan_of(frame):
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()

@@ -3,7 +3,13 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.model import open_model
+from tallyhouse.operators.joins import SPREAD_SETTING
 from tallyhouse.session import build_session
+from tests.extracts import write_extracts
+
+# Makes every growing table count as too large to broadcast, and as worth splitting.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", SPREAD_SETTING: "0"}
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny plans, which the optimising compiler only slows down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )
@@ -43,10 +51,13 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_huge(configure):
-    """Make every growing table count as too large to broadcast, and as worth splitting."""
-    configure(
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.tallyhouse.spreadJoinBytes": "0"}
-    )
+    configure(AS_IF_HUGE)
+
+
+@pytest.fixture
+def model_of(spark, tmp_path_factory):
+    """Build a model from rows given by source name."""
+    return lambda **rows: open_model(spark, write_extracts(tmp_path_factory.mktemp("in"), **rows))
 
 
 @pytest.fixture(scope="session")
