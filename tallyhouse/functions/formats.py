@@ -12,6 +12,11 @@ def number_text(value: ColumnOrName, decimals: int = 0) -> Column:
     return F.format_number(F.round(value, decimals), decimals)
 
 
+def key_text(value: ColumnOrName) -> Column:
+    """A whole number without separators, as keys and voucher numbers are shown: ``10005416``."""
+    return as_column(value).cast("decimal(38,0)").cast("string")
+
+
 def percent_text(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole`` as a percentage with one decimal: ``-3.5 %``. Blank if ``whole`` is 0."""
     # The rounding in a decimal division can tip a value over the half. Cutting the quotient one

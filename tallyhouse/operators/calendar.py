@@ -14,6 +14,10 @@ from tallyhouse.functions.dates import (
     tertial,
 )
 from tallyhouse.functions.sql import Sql, literal, named
+from tallyhouse.operators.scopes import Scope, known
+
+# A row is dated if its time_sk is exactly the key of a day in the calendar.
+DATED = known("calendar_date")
 
 # The labels of a month whose books are closed, and of every later month.
 CLOSED_MONTH = "Stängd månad"
@@ -23,6 +27,10 @@ FUTURE_MONTH = "Framtida månad"
 DEFAULT_MONTH = "Last closed month"
 DEFAULT_YEAR = "Year of last closed month"
 
+# These take the same values again every year, so a filter on them cannot shorten a scan.
+_RECURRING = """day_no weekday_no weekday_name iso_week is_first_day is_last_day quarter tertial
+    month_no month_name month_short_name""".split()
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -56,6 +64,26 @@ class Calendar:
         numbers = spark.range((self.last - self.first).days + 1, numPartitions=1)
         return numbers.selectExpr(f"date_format({day}, 'yyyyMMdd') AS time_sk", *named(columns))
 
+    def span(self, spark: SparkSession, where: Scope) -> tuple[date, date] | None:
+        """Two days between which all rows that pass a filter lie, if it sets such limits."""
+        others = where.attributes - self.attributes().keys()
+        limits = (where - Scope(DATED)).ignoring([*others, *_RECURRING])
+        if not limits:
+            return None
+        days = f"sequence({literal(self.first)}, {literal(self.last)})"
+        undated, first, last = (
+            spark.sql(f"SELECT explode(array_append({days}, NULL)) AS calendar_date")
+            .where(self.passes(limits))
+            .selectExpr("any(calendar_date IS NULL)", "min(calendar_date)", "max(calendar_date)")
+            .first()
+        )
+        return None if undated or first is None else (first, last)
+
+    def passes(self, scope: Scope, day: Sql = "calendar_date") -> Sql:
+        """Whether a date meets conditions on the calendar's attributes."""
+        attributes = self.attributes(day)
+        return scope.sql(lambda test: test.holds_for(attributes[test.attribute]))
+
     def attributes(self, day: Sql = "calendar_date") -> dict[str, Sql]:
         """All that the calendar knows about a date."""
         return self.day_attributes(day) | self._month_attributes(day)
@@ -70,7 +98,7 @@ class Calendar:
             "week_start": period_start(day, "week"),
             "iso_year": f"extract(YEAROFWEEK FROM {day})",
             "iso_week": f"weekofyear({day})",
-            "year_week": f"printf('%d-W%02d', extract(YEAROFWEEK FROM {day}), weekofyear({day}))",
+            "year_week": f"extract(YEAROFWEEK FROM {day}) || printf('-W%02d', weekofyear({day}))",
             "is_first_day": f"day({day}) = 1",
             "is_last_day": is_month_end(day),
             "rel_day": periods_since(self.today, day, "day"),

@@ -11,6 +11,9 @@ from tallyhouse.sources.shaping import append_by_name
 # Up to this many bytes of join keys, one task copes with any key, so busy keys are not looked for.
 SPREAD_SETTING = "spark.tallyhouse.spreadJoinBytes"
 
+# An aggregate of these types can come out differently when its input arrives in another order.
+_ORDER_DEPENDENT_TYPES = ("float", "double", "array", "map", "struct")
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's estimate of a table's size, from the files or statistics behind it.
@@ -41,38 +44,37 @@ def spread_join(
 ) -> DataFrame:
     """Join ``rows`` to a table of any size, splitting each busy key over several tasks.
 
-    A key is busy if it has more rows than one shuffle partition's fair share, so there are fewer
-    busy keys than partitions, and their list can be broadcast. Their rows are dealt into pieces by
-    input partition, which separates even exact copies and comes out the same if a task is run
-    again. The table's rows for those keys are repeated for each piece.
+    A key is busy if it has more rows than one shuffle partition's fair share. So there are fewer
+    busy keys than partitions, and their list can be broadcast. A busy key's rows are dealt into
+    pieces, and the table's rows for it are repeated for each piece.
 
-    ``census`` is a cheaper table with the same distribution of keys, if there is one. ``how`` is
-    ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``census`` is a cheaper table to count the keys in, if there is one. ``how`` is ``left``,
+    ``inner``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
-    census = (rows if census is None else census).select(*keys)
+    census = (rows if census is None else census).selectExpr(*keys)
     settings = rows.sparkSession.conf
-    if estimated_bytes(census) <= _as_bytes(settings.get(SPREAD_SETTING, "16m")):
+    if estimated_bytes(census) <= _as_bytes(settings.get(SPREAD_SETTING, "1m")):
         return rows.join(table, keys, how)
 
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    counts = census.dropna().groupBy(*keys).count()
+    has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    counts = census.where(has_key).groupBy(*keys).count()
     fair_share = counts.select(F.sum("count") / partitions).scalar()
-    busy = F.broadcast(
-        counts.select(*keys, F.ceil(F.col("count") / fair_share).cast("int").alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-    )
+    shares = counts.select(*keys, F.ceil(F.col("count") / fair_share).alias("_pieces"))
+    busy = F.broadcast(shares.where("_pieces > 1"))
+
     # A row with a null key matches nothing, so it may go to any task.
-    has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    pieces = F.when(has_null_key, partitions).otherwise(F.coalesce("_pieces", F.lit(1)))
-    dealt = rows.join(busy, keys, "left").withColumn("_piece", F.spark_partition_id() % pieces)
-    repeated = (
-        table.dropna(subset=keys)
-        .join(busy, keys, "left")
-        .withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        .drop("_pieces")
-    )
-    return dealt.join(repeated.hint("merge"), [*keys, "_piece"], how).drop("_piece", "_pieces")
+    pieces = f"if({has_key}, coalesce(_pieces, 1), {partitions})"
+    # The input partition tells exact copies apart. Unlike a random number, it and a row's exact
+    # values are the same when a lost task is run again.
+    content = [name for name, kind in rows.dtypes if not kind.startswith(_ORDER_DEPENDENT_TYPES)]
+    piece = f"pmod(xxhash64(spark_partition_id(), {', '.join(content)}), {pieces}) AS _piece"
+    every_piece = f"explode(sequence(0, {pieces} - 1)) AS _piece"
+    dealt = rows.join(busy, keys, "left").selectExpr("* EXCEPT (_pieces)", piece)
+    repeated = table.where(has_key).join(busy, keys, "left")
+    repeated = repeated.selectExpr("* EXCEPT (_pieces)", every_piece).hint("merge")
+    return dealt.join(repeated, [*keys, "_piece"], how).drop("_piece")
 
 
 def lookup(

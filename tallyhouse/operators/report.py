@@ -14,11 +14,12 @@ from tallyhouse.functions.blanks import add_sql
 from tallyhouse.functions.dates import previous_month_end
 from tallyhouse.functions.money import narrow_totals
 from tallyhouse.functions.sql import Sql, literal, named
+from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.display import UNITS, positive_sign, scaled
 from tallyhouse.operators.joins import repeat_across
 from tallyhouse.operators.measures import Line, Measure, Parts
-from tallyhouse.operators.scopes import EVERYTHING, Condition, Scope, shared_by
-from tallyhouse.operators.star import DATED, Star, Sum
+from tallyhouse.operators.scopes import EVERYTHING, Condition, Scope, between, shared_by
+from tallyhouse.operators.star import Star, Sum
 from tallyhouse.operators.summaries import roll_up
 from tallyhouse.operators.time_items import VALUE, TimeItem, Timeline
 from tallyhouse.sources.shaping import append_by_name
@@ -123,7 +124,8 @@ class _Grid:
     by: Sequence[str]
     rollup: Sequence[str]
     where: Scope
-    timeline: Timeline | None
+    timeline: Timeline | None = None
+    in_reach: Scope = EVERYTHING
 
     @classmethod
     def of(
@@ -135,7 +137,7 @@ class _Grid:
         grains: Sequence[str],
     ) -> "_Grid":
         if not grains:
-            return cls(star, by, rollup, where, None)
+            return cls(star, by, rollup, where)
         of_calendar = star.calendar.attributes().keys()
         timeless = where.ignoring(of_calendar)
         selection = where - timeless - Scope(DATED)
@@ -143,7 +145,11 @@ class _Grid:
             raise ValueError(f"with a grain, no condition may mix the calendar with {mixed}")
         if dated_axes := [axis for axis in (*by, *rollup) if axis in of_calendar]:
             raise ValueError(f"with a grain, the periods take the place of the axes {dated_axes}")
-        return cls(star, by, rollup, timeless, Timeline(star.calendar, grains, selection))
+        # No time item looks further back than to 1 January of the year before.
+        span = star.calendar.span(star.fact.sparkSession, selection)
+        in_reach = between("year", span[0].year - 1, span[1].year) if span else DATED
+        timeline = Timeline(star.calendar, grains, selection)
+        return cls(star, by, rollup, timeless, timeline, Scope(in_reach))
 
     def keys(self, replaced: frozenset[str]) -> list[str]:
         """The columns that identify a cell, when some axes are left out."""
@@ -186,7 +192,7 @@ class _Grid:
         reads_beyond_report = lists_members and bool(self.where - scanned or not sums)
         if reads_beyond_report:
             sums = sums | {_REPORTED_ROWS: Sum("1", self.where)}
-        rows = self.star.sums(sums, axes + step, Scope(scanned, DATED) if step else scanned)
+        rows = self.star.sums(sums, axes + step, Scope(scanned, self.in_reach))
         if self.rollup:
             rows = roll_up(rows, self.rollup, by + step)
         return self._only_reported(rows) if reads_beyond_report else rows

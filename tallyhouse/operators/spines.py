@@ -107,8 +107,7 @@ class Spine(ABC):
         numbered = sums.selectExpr("* EXCEPT (period_start)", f"{step} AS _step")
         rows = fill_gaps(numbered, self._series_keys, "_step", "0", self._step_of(last))
         rows = rows.selectExpr("*", f"least({self._last_day_of('_step')}, {last}) AS {self.day}")
-        attributes = self.calendar.attributes(self.day)
-        selected = self._selection.sql(lambda test: test.holds_for(attributes[test.attribute]))
+        selected = self.calendar.passes(self._selection, self.day)
         position = {
             "_year": f"year({self.day})",
             "_month": month_index(self.day, self._origin),

@@ -12,13 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import sparse_sum
-from tallyhouse.functions.sql import Sql
+from tallyhouse.functions.sql import Sql, named
 from tallyhouse.operators.calendar import Calendar
 from tallyhouse.operators.joins import fits_broadcast, spread_join
-from tallyhouse.operators.scopes import EVERYTHING, Comparison, Condition, Scope, known
-
-# A row is dated if its time_sk is exactly the key of a day in the calendar.
-DATED = known("calendar_date")
+from tallyhouse.operators.scopes import EVERYTHING, Comparison, Condition, Scope
 
 
 class UnknownAttributeError(ValueError):
@@ -66,83 +63,102 @@ class Star:
 
     def rows(self, *columns: str, where: Condition = EVERYTHING) -> DataFrame:
         """The fact rows that pass ``where``, with the chosen fact columns and attributes."""
-        joined = _Joined(self, columns, Scope(where))
-        rows = joined.rows
-        for key, members in joined.large:
-            rows = spread_join(rows, members, [key], census=self.fact)
-        return joined.keep(rows, joined.undecided).selectExpr(*columns)
+        lookups = _Lookups(self, columns, Scope(where))
+        rows = lookups.join_small()
+        if lookups.has_large:
+            rows = lookups.join_large(rows.selectExpr(*lookups.still_needed(rows)))
+        return rows.selectExpr(*columns)
 
     def sums(
         self, sums: Mapping[str, Sum], by: Sequence[str], where: Condition = EVERYTHING
     ) -> DataFrame:
-        """All the sums in one scan, for each group that has rows passing ``where``.
+        """All the sums together, for each group that has rows passing ``where``.
 
-        If a dimension is too large to broadcast, the fact is first summed by its key. Only
-        subtotals are then shuffled, however many rows a busy key has.
+        If a dimension is too large to broadcast, the fact is first summed by its key, so that only
+        subtotals are shuffled to meet it.
         """
         where = Scope(where)
-        scopes = {name: entry.scope - where for name, entry in sums.items()}
-        joined = _Joined(self, by, where, Scope(*scopes.values()))
-        rows = joined.rows
-        amounts = {entry.amount: entry.amount for entry in sums.values()}
-        if joined.large:
-            tests = Scope(joined.undecided, *scopes.values()).comparisons
-            needed = {*by, *map(joined.column_for, tests), *(key for key, _ in joined.large)}
-            amounts = {amount: f"_subtotal{index}" for index, amount in enumerate(amounts)}
-            rows = rows.groupBy(*(name for name in rows.columns if name in needed)).agg(
-                *(sparse_sum(amount, name) for amount, name in amounts.items())
-            )
-            for key, members in joined.large:
-                rows = rows.join(members, key, "left")
-            rows = joined.keep(rows, joined.undecided)
-        return rows.groupBy(*by).agg(
-            *(
-                sparse_sum(amounts[entry.amount], name, scopes[name].sql(joined.outcome))
-                for name, entry in sums.items()
+        sums = {name: Sum(amount, scope - where) for name, (amount, scope) in sums.items()}
+        lookups = _Lookups(self, by, where, Scope(*(entry.scope for entry in sums.values())))
+
+        def add_up(rows: DataFrame, keys: Sequence[str], entries: Mapping[str, Sum]) -> DataFrame:
+            return rows.groupBy(*keys).agg(
+                *(
+                    sparse_sum(amount, name, scope.sql(lookups.outcome))
+                    for name, (amount, scope) in entries.items()
+                )
             )
-        )
+
+        rows = lookups.join_small()
+        if lookups.has_large:
+            early = {
+                name: Sum(amount, lookups.early(scope)) for name, (amount, scope) in sums.items()
+            }
+            rows = lookups.join_large(add_up(rows, lookups.still_needed(rows), early))
+            sums = {name: Sum(name, lookups.late(entry.scope)) for name, entry in sums.items()}
+        return add_up(rows, by, sums)
 
 
-class _Joined:
-    """A fact joined to its small dimensions and filtered as far as they allow.
+class _Lookups:
+    """The joins that bring a fact the attributes to be shown and the outcomes of conditions.
 
-    Comparisons are evaluated once per member rather than once per fact row, and reach the fact as
-    boolean columns.
+    A comparison is evaluated once per member rather than once per fact row, and reaches the fact as
+    a boolean column. Small dimensions come first, so that their conditions thin out the rows before
+    any shuffle.
     """
 
-    def __init__(self, star: Star, shown: Sequence[str], where: Scope, later: Scope = EVERYTHING):
-        tests = Scope(where, later).comparisons
+    def __init__(self, star: Star, shown: Sequence[str], where: Scope, scopes: Scope = EVERYTHING):
+        self._fact, self._shown, self._where = _within_span(star, where), shown, where
+        self._all_conditions = Scope(where, scopes)
         own = set(star.fact.columns)
-        self._flags = {
-            test: f"_test{index}" for index, test in enumerate(tests) if test.attribute not in own
-        }
-        self.large: list[tuple[str, DataFrame]] = []
+        tests = [test for test in self._all_conditions.comparisons if test.attribute not in own]
+        self._flags = {test: f"_test{index}" for index, test in enumerate(tests)}
+        self._small: list[tuple[str, DataFrame]] = []
+        self._large: list[tuple[str, DataFrame]] = []
+        self._late_attributes: set[str] = set()
 
-        rows, out_of_reach = star.fact, set()
         wanted = dict.fromkeys([*(test.attribute for test in tests), *shown])
         for dimension, attributes in _owners(star, [name for name in wanted if name not in own]):
             members, is_small = dimension.members(attributes)
-            members = members.selectExpr(
-                dimension.key,
-                *(name for name in attributes if name in shown),
-                *(
-                    f"{test.sql()} AS {flag}"
-                    for test, flag in self._flags.items()
-                    if test.attribute in attributes
-                ),
-            )
-            if is_small:
-                rows = rows.join(F.broadcast(members), dimension.key, "left")
-            else:
-                self.large.append((dimension.key, members))
-                out_of_reach.update(attributes)
-        decided = where.ignoring(out_of_reach)
-        self.rows = self.keep(rows, decided)
-        self.undecided = where - decided
-
-    def column_for(self, test: Comparison) -> str:
-        """The name of the column that the comparison's outcome is read from."""
-        return self._flags.get(test, test.attribute)
+            columns = [dimension.key, *(name for name in attributes if name in shown)]
+            columns += named({self._flags[t]: t.sql() for t in tests if t.attribute in attributes})
+            group = self._small if is_small else self._large
+            group.append((dimension.key, members.selectExpr(*columns)))
+            if not is_small:
+                self._late_attributes.update(attributes)
+
+    @property
+    def has_large(self) -> bool:
+        """Whether any dimension in use is too large to broadcast."""
+        return bool(self._large)
+
+    def join_small(self) -> DataFrame:
+        """The fact with its small dimensions, filtered as far as they allow."""
+        rows = self._fact
+        for key, members in self._small:
+            rows = rows.join(F.broadcast(members), key, "left")
+        return self._keep(rows, self.early(self._where))
+
+    def join_large(self, rows: DataFrame) -> DataFrame:
+        """Fact rows or subtotals with the large dimensions, filtered by what those decide."""
+        for key, members in self._large:
+            rows = spread_join(rows, members, [key], census=self._fact)
+        return self._keep(rows, self.late(self._where))
+
+    def early(self, scope: Scope) -> Scope:
+        """The conditions that can be decided without the large dimensions."""
+        return scope.ignoring(self._late_attributes)
+
+    def late(self, scope: Scope) -> Scope:
+        """The conditions that have to wait for the large dimensions."""
+        return scope - self.early(scope)
+
+    def still_needed(self, rows: DataFrame) -> list[str]:
+        """The columns that must be carried through the joins to the large dimensions."""
+        tests = self.late(self._all_conditions).comparisons
+        needed = {self._flags.get(test, test.attribute) for test in tests}
+        needed.update(self._shown, (key for key, _ in self._large))
+        return [name for name in rows.columns if name in needed]
 
     def outcome(self, test: Comparison) -> Sql:
         """Whether a joined row passes the comparison."""
@@ -150,11 +166,18 @@ class _Joined:
             return f"coalesce({self._flags[test]}, {test.holds_for('NULL')})"
         return test.sql()
 
-    def keep(self, rows: DataFrame, scope: Scope) -> DataFrame:
-        """The joined rows that are in the scope."""
+    def _keep(self, rows: DataFrame, scope: Scope) -> DataFrame:
         return rows.where(scope.sql(self.outcome)) if scope else rows
 
 
+def _within_span(star: Star, where: Scope) -> DataFrame:
+    """A filter on the calendar cannot reach the scan through a join, but a range of keys can."""
+    span = "time_sk" in star.fact.columns and star.calendar.span(star.fact.sparkSession, where)
+    if not span:
+        return star.fact
+    return star.fact.where(f"time_sk >= '{span[0]:%Y%m%d}' AND time_sk <= '{span[1]:%Y%m%d}'")
+
+
 def _owners(star: Star, attributes: Sequence[str]) -> list[tuple[Dimension, list[str]]]:
     """The dimensions that hold the attributes, in order of first use."""
     spark, calendar = star.fact.sparkSession, star.calendar

@@ -1,13 +1,13 @@
-"""Second-stage aggregations, which work on cells that have already been summed once."""
+"""Aggregations in two stages, the second of which works on cells that are already summed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.blanks import ratio_sql
-from tallyhouse.functions.money import summed_again
-from tallyhouse.functions.sql import named, when
+from tallyhouse.functions.money import narrow_totals, sparse_sum, summed_again
+from tallyhouse.functions.sql import Sql, named, when
 
 
 def roll_up(sums: DataFrame, levels: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -26,6 +26,35 @@ def roll_up(sums: DataFrame, levels: Sequence[str], by: Sequence[str] = ()) -> D
     return at_each_depth.groupBy(*by, "depth", *path).agg(*summed_again(values))
 
 
+def sums_with_distinct(
+    rows: DataFrame,
+    by: Sequence[str],
+    number: str,
+    sums: Mapping[str, Sql],
+    maxima: Sequence[str] = (),
+) -> DataFrame:
+    """Sums and maxima per group, beside the exact ``distinct_count`` of a serial number.
+
+    ``count(DISTINCT)`` would shuffle a row, with all the sums, for each number. Here 64
+    neighbouring numbers share a row, as the bits of one bigint.
+    """
+    greatest = [F.max(name).alias(name) for name in maxima]
+    return narrow_totals(
+        rows.groupBy(*by, F.shiftright(number, 6))
+        .agg(
+            F.expr(f"bit_or(shiftleft(1L, int({number} & 63))) AS _seen"),
+            *(sparse_sum(amount, name) for name, amount in sums.items()),
+            *greatest,
+        )
+        .groupBy(*by)
+        .agg(
+            F.expr("coalesce(sum(bit_count(_seen)), 0) AS distinct_count"),
+            *summed_again(sums),
+            *greatest,
+        )
+    )
+
+
 def beside_mean(
     cells: DataFrame, value: str, by: Sequence[str], count: str, mean: str
 ) -> DataFrame:

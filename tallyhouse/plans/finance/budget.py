@@ -11,10 +11,10 @@ from tallyhouse.functions.money import narrow_totals
 from tallyhouse.model import Source, open_model
 from tallyhouse.model.ledger import ACTUALS, BUDGET
 from tallyhouse.model.measures import RESULT_ACCOUNTS, measures_named
+from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.report import evaluate
 from tallyhouse.operators.scopes import Scope
 from tallyhouse.operators.spines import twelve_months
-from tallyhouse.operators.star import DATED
 from tallyhouse.operators.statements import variances
 
 STANDARD_PAIRS = (

@@ -7,10 +7,10 @@ from tallyhouse.functions.blanks import ratio
 from tallyhouse.model import Source, open_model
 from tallyhouse.model.ledger import ACTUALS
 from tallyhouse.model.measures import ACTUAL, RESULT_ACCOUNTS, ROWS
+from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.ranking import largest
 from tallyhouse.operators.report import evaluate
 from tallyhouse.operators.scopes import Scope, known
-from tallyhouse.operators.star import DATED
 
 
 def customer_actuals(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,12 +11,13 @@ from tallyhouse.model import Source, open_model
 from tallyhouse.model.ledger import ACTUALS, BUDGET, LEDGER_AMOUNTS, OPENING
 from tallyhouse.model.measures import ACTUAL, BALANCE_ACCOUNTS, ROWS, measures_named
 from tallyhouse.model.segments import OPERATING_RESULT
+from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.display import THOUSANDS
 from tallyhouse.operators.report import Figure, evaluate
 from tallyhouse.operators.scopes import Scope, equals, is_not, known
 from tallyhouse.operators.spines import twelve_months
-from tallyhouse.operators.star import DATED
 from tallyhouse.operators.statements import layout_statement
+from tallyhouse.operators.summaries import sums_with_distinct
 from tallyhouse.operators.time_items import YTD
 
 RESULT_HIERARCHY = ("level1_id", "level2_id", "level3_id", "level4_id", "level5_id")
@@ -70,15 +71,12 @@ def trial_balance(spark: SparkSession, source: Source) -> DataFrame:
     """Opening balance, debits, credits and closing balance per company, year and account."""
     model = open_model(spark, source)
     keys = ["company_sk", "year", "account_sk"]
-    amounts = measures_named("opening_balance", "debit", "credit")
+    measures = measures_named("opening_balance", "debit", "credit")
+    amounts = {name: measure.amount for name, measure in measures.items()}
+    rows = model.star(ACTUALS, OPENING).rows(*keys, "voucher_no", "opening_balance", "actual")
     sums = (
-        model.star(ACTUALS, OPENING)
-        .rows(*keys, "voucher_no", "opening_balance", "actual")
-        .groupBy(*keys)
-        .agg(
-            *(F.sum(F.expr(measure.amount)).alias(name) for name, measure in amounts.items()),
-            F.count_distinct("voucher_no").alias("voucher_count"),
-        )
+        sums_with_distinct(rows, keys, "voucher_no", amounts)
+        .withColumnRenamed("distinct_count", "voucher_count")
         .withColumn("closing_balance", money(or_zero(add(*amounts))))
     )
     return model.star_of(sums).rows(

@@ -9,9 +9,9 @@ from tallyhouse.model.investments import INVESTMENT_LINES, RESULT_LINES
 from tallyhouse.model.ledger import ACTUALS, BUDGET
 from tallyhouse.model.measures import ACTUAL, BUDGETED
 from tallyhouse.model.segments import SEGMENTS
+from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.display import THOUSANDS
 from tallyhouse.operators.report import Figure, evaluate
-from tallyhouse.operators.star import DATED
 from tallyhouse.operators.statements import statement
 from tallyhouse.operators.time_items import LTM_AVG
 

@@ -11,11 +11,11 @@ from tallyhouse.model import Source, open_model
 from tallyhouse.model.investments import SPENDING
 from tallyhouse.model.ledger import ACTUALS
 from tallyhouse.model.measures import ACTUAL, measures_named
+from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.graphs import subtree_totals
 from tallyhouse.operators.joins import link_by_text
 from tallyhouse.operators.report import evaluate
 from tallyhouse.operators.scopes import Scope, known
-from tallyhouse.operators.star import DATED
 from tallyhouse.operators.statements import variances
 
 ESTIMATE_PAIRS = (
@@ -39,7 +39,7 @@ def project_spend_vs_approved(spark: SparkSession, source: Source) -> DataFrame:
     """Each project's spending against its approved amount, and the month it first overran."""
     model = open_model(spark, source)
     columns = ["project_sk", "project_no", "approved_amount"]
-    projects = model.table("project").select(*columns).dropna(subset="approved_amount")
+    projects = model.table("project").select(*columns).where("approved_amount IS NOT NULL")
     spending = Scope(SPENDING, DATED, known("actual"))
     by = ["project_sk", "month_start"]
     monthly = evaluate(model.star(ACTUALS), {"actual": ACTUAL}, by, spending)
@@ -97,7 +97,7 @@ def project_warranties(spark: SparkSession, source: Source, today: date | None =
     the final inspection.
     """
     model = open_model(spark, source, today)
-    projects = model.table("project").dropna(subset="final_inspection")
+    projects = model.table("project").where("final_inspection IS NOT NULL")
     warranties = projects.selectExpr(
         "project_sk",
         "project_no",

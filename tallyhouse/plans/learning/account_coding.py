@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql import literal, named
 from tallyhouse.model import Source, open_model
 from tallyhouse.model.measures import RESULT_ACCOUNTS
+from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.scopes import Scope, below, known
-from tallyhouse.operators.star import DATED
 from tallyhouse.sources.folders import materialise
 from tallyhouse.sources.store import publish
 

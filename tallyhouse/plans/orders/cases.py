@@ -10,7 +10,7 @@ from tallyhouse.model.ledger import ACTUALS
 from tallyhouse.model.segments import LTH
 from tallyhouse.operators.bridge import matching_rows, narrow_to_keys, sums_across_bridge
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.joins import spread_join
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.layout import items_as_rows
 from tallyhouse.operators.scopes import Condition, equals
 from tallyhouse.operators.summaries import latest_snapshot
@@ -21,7 +21,7 @@ CANCELLED = equals("order_status", "cancelled")
 
 
 def _with_case_key(rows: DataFrame, text: str) -> DataFrame:
-    return rows.dropna(subset=text).withColumn("case_key", F.lower(text))
+    return rows.where(f"{text} IS NOT NULL").withColumn("case_key", F.lower(text))
 
 
 def _postings_for(model: Model, orders: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def open_order_commitments(spark: SparkSession, source: Source) -> DataFrame:
 
 def order_snapshot_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The cases that appeared, vanished or changed in amount from one freeze to the next."""
-    orders = open_model(spark, source).table("order_list").dropna(subset="frozen_on")
+    orders = open_model(spark, source).table("order_list").where("frozen_on IS NOT NULL")
     orders = _with_case_key(orders, "case_no")
     # At most one row per day, however long the list is.
     freezes = (
@@ -117,10 +117,10 @@ def order_snapshot_changes(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         items_as_rows(orders.join(F.broadcast(freezes), "frozen_on"), ["case_key"], sides)
-        .dropna(subset=["frozen_on", "previous_frozen_on"])
+        .where("frozen_on IS NOT NULL AND previous_frozen_on IS NOT NULL")
         .groupBy("frozen_on", "case_key", "previous_frozen_on")
         .agg(kind.alias("change_kind"), before.alias("amount_before"), after.alias("amount_after"))
-        .dropna(subset="change_kind")
+        .where("change_kind IS NOT NULL")
     )
 
 
@@ -128,12 +128,10 @@ def case_voucher_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Cases that collective invoices tie together, and that must be reconciled as a group."""
     model = open_model(spark, source)
     cases = _with_case_key(model.table("order_list"), "case_no").select("case_key").distinct()
+    postings = _postings_for(model, cases)
+    per_voucher = postings.groupBy("case_key", "voucher_no").agg(F.sum("actual").alias("actual"))
     bookings = materialise(
-        _postings_for(model, cases)
-        .groupBy("case_key", "voucher_no")
-        .agg(F.sum("actual").alias("actual"))
-        .join(cases, "case_key", "left_semi"),
-        "case-bookings",
+        lookup(per_voucher, cases, ["case_key"], "left_semi", census=postings), "case-bookings"
     )
     # Tying each case to its voucher's first case connects as much as tying every pair would.
     collective = (
@@ -141,7 +139,7 @@ def case_voucher_clusters(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min("case_key").alias("first_case"), F.count("*").alias("cases"))
         .where("cases > 1")
     )
-    links = spread_join(bookings, collective, ["voucher_no"], "inner")
+    links = lookup(bookings, collective, ["voucher_no"], "inner")
     components = connected_components(links.selectExpr("case_key AS a", "first_case AS b"))
 
     members = materialise(
@@ -157,4 +155,4 @@ def case_voucher_clusters(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("cluster_cases"),
         total("actual").alias("cluster_actual"),
     )
-    return spread_join(members, clusters, ["component"]).drop("component", "actual")
+    return lookup(members, clusters, ["component"]).drop("component", "actual")

@@ -14,10 +14,10 @@ from tallyhouse.functions.sql import Sql, literal, named
 from tallyhouse.model import Source, open_model
 from tallyhouse.model.ledger import ACTUALS
 from tallyhouse.model.measures import ACTUAL, DEBIT, RESULT_ACCOUNTS, ROWS, measures_named
+from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.layout import items_as_rows
 from tallyhouse.operators.report import evaluate
 from tallyhouse.operators.scopes import Condition, between
-from tallyhouse.operators.star import DATED
 
 WEEKDAYS = between("weekday_no", 1, 5)
 

@@ -9,10 +9,10 @@ from tallyhouse.model import Model, Source, open_model
 from tallyhouse.model.ledger import ACTUALS
 from tallyhouse.model.measures import ACTUAL, FLOOR_AREA, ROWS, measures_named
 from tallyhouse.model.segments import LTH, MAINTENANCE_ROW, OPERATIONS_ROW
+from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.joins import drill_across
 from tallyhouse.operators.report import evaluate
 from tallyhouse.operators.scopes import Scope, equals, known
-from tallyhouse.operators.star import DATED
 from tallyhouse.operators.statements import over_members
 from tallyhouse.operators.summaries import beside_mean, last_reading
 

@@ -10,25 +10,29 @@ from tallyhouse.functions.money import money, total
 from tallyhouse.model import Source, open_model
 from tallyhouse.model.ledger import ACTUALS, OPENING
 from tallyhouse.model.measures import BALANCE_ACCOUNTS, RESULT_ACCOUNTS
+from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.layout import items_as_rows
 from tallyhouse.operators.scopes import Scope
-from tallyhouse.operators.star import DATED
+from tallyhouse.operators.summaries import sums_with_distinct
 
 
 def unbalanced_vouchers(spark: SparkSession, source: Source) -> DataFrame:
     """Vouchers that do not sum to zero, with likely causes: missing amounts and repeated lines."""
-    postings = open_model(spark, source).source("postings")
-    return (
-        postings.dropna(subset="voucher_no")
-        .groupBy("voucher_no")
-        .agg(
-            F.sum("actual").alias("imbalance"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count("actual")).alias("null_amounts"),
-            (F.count("sequence_no") - F.count_distinct("sequence_no")).alias("extra_rows"),
-            F.max("created").alias("last_created"),
-        )
-        .where("imbalance <> 0")
+    postings = open_model(spark, source).source("postings").where("voucher_no IS NOT NULL")
+    sums = {
+        "imbalance": "actual",
+        "row_count": "1",
+        "null_amounts": "int(actual IS NULL)",
+        "numbered_rows": "int(sequence_no IS NOT NULL)",
+    }
+    vouchers = sums_with_distinct(postings, ["voucher_no"], "sequence_no", sums, ["created"])
+    return vouchers.where("imbalance <> 0").selectExpr(
+        "voucher_no",
+        "imbalance",
+        "row_count",
+        "null_amounts",
+        "numbered_rows - distinct_count AS extra_rows",
+        "created AS last_created",
     )
 
 
@@ -50,7 +54,7 @@ def opening_balance_rollforward(
     ]
     return (
         items_as_rows(rows, keys, claims)
-        .dropna(how="all", subset=["expected", "reported"])
+        .where("coalesce(expected, reported) IS NOT NULL")
         .where(F.col("year").between(model.calendar.first.year + 1, model.calendar.today.year))
         .groupBy(*keys, "year")
         .agg(*(or_zero(F.sum(side)).alias(side) for side in ("expected", "reported")))

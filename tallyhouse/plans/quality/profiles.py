@@ -7,8 +7,8 @@ from tallyhouse.functions.money import narrow_totals
 from tallyhouse.functions.sql import named
 from tallyhouse.model import Source, open_model
 from tallyhouse.model.ledger import ACTUALS
+from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.ranking import monetary_unit_sample
-from tallyhouse.operators.star import DATED
 from tallyhouse.sources.schemas import AMOUNT
 
 _DISTINCT_COUNTS = {"vouchers": "voucher_no", "suppliers": "supplier_sk", "flats": "flat_code"}
@@ -47,7 +47,7 @@ def approx_amount_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     sketch holds whole cents, because ``percentile_approx`` would pass large amounts through
     doubles.
     """
-    postings = open_model(spark, source).ledger(ACTUALS).dropna(subset="actual")
+    postings = open_model(spark, source).ledger(ACTUALS).where("actual IS NOT NULL")
     sketches = postings.groupBy("account_sk").agg(
         F.count("*").alias("value_count"),
         F.max(F.abs("actual")).alias("max_amount"),

@@ -11,8 +11,8 @@ from tallyhouse.functions.sql import literal
 from tallyhouse.model import Model, Source, open_model
 from tallyhouse.model.dimensions import DIMENSIONS, LEDGER_DIMENSIONS, DimensionTable
 from tallyhouse.model.ledger import ACTUALS
+from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.layout import items_as_rows
-from tallyhouse.operators.star import DATED
 from tallyhouse.sources.shaping import append_by_name
 from tallyhouse.sources.store import publish
 
@@ -50,7 +50,7 @@ def load_error_audit(spark: SparkSession, source: Source, target: str | None = N
 
 def _cells(rows: DataFrame, table: str, column: str) -> DataFrame:
     """The rows that have a value in the column, with that value as text."""
-    return rows.dropna(subset=column).selectExpr(
+    return rows.where(f"{column} IS NOT NULL").selectExpr(
         f"{literal(table)} AS table_name",
         f"{literal(column)} AS column_name",
         f"string({column}) AS raw_value",

@@ -12,6 +12,7 @@ from tallyhouse.model import Source, open_model
 from tallyhouse.model.investments import ABANDONED_DESIGN, INVESTMENT_LINES, RESULT_LINES, SPENDING
 from tallyhouse.model.measures import ACTUAL, choose, measures_named
 from tallyhouse.model.segments import OPERATING_RESULT, ORDINARY_FOLLOW_UP, SEGMENTS
+from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.display import SCALES
 from tallyhouse.operators.measures import Measure
 from tallyhouse.operators.report import evaluate
@@ -26,7 +27,6 @@ from tallyhouse.operators.scopes import (
     is_not,
     starts_with,
 )
-from tallyhouse.operators.star import DATED
 from tallyhouse.operators.statements import cross_tab, stacked_report
 from tallyhouse.operators.time_items import TIME_ITEMS
 

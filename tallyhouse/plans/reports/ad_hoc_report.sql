@@ -4,7 +4,7 @@ WITH booked AS (
            sum(budget_t0) AS budget, sum(opening_balance) AS opening, sum(amount_orig) AS ordered
     FROM flagged
     LEFT JOIN code_lists company ON company.code_sk = company_sk AND list_name = 'company'
-    WHERE year IS NOT NULL GROUP BY ALL
+    WHERE year BETWEEN 2023 AND 2025 GROUP BY ALL
 ),
 seen AS (
     SELECT *, if(depth = 1, line_name, NULL) AS shown_line,

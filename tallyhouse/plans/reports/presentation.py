@@ -11,11 +11,11 @@ from tallyhouse.functions.sql import literal
 from tallyhouse.model import Source, measures, open_model
 from tallyhouse.model.ledger import ACTUALS, BUDGET
 from tallyhouse.model.measures import ACTUAL, ACTUAL_PER_POSTING, OVER_BUDGET, RESULT_ACCOUNTS
+from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.display import SCALES, positive_sign, scaled
 from tallyhouse.operators.layout import items_as_rows, sort_position
 from tallyhouse.operators.report import Figure, evaluate
 from tallyhouse.operators.scopes import Scope
-from tallyhouse.operators.star import DATED
 from tallyhouse.operators.time_items import PREV_YEAR
 
 
@@ -67,7 +67,7 @@ def positive_sign_totals(spark: SparkSession, source: Source) -> DataFrame:
         for name, value in values.items()
     )
     keys = ["year(period_start) AS year", "depth = 0 AS is_total", "level1_id"]
-    return items_as_rows(cells.dropna(subset="row_count"), keys, rows)
+    return items_as_rows(cells.where("row_count IS NOT NULL"), keys, rows)
 
 
 def formatted_report(spark: SparkSession, source: Source, today: date | None = None) -> DataFrame:

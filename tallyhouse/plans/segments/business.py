@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.model import Source, open_model, segments
 from tallyhouse.model.ledger import ACTUALS, BUDGET
 from tallyhouse.model.measures import ACTUAL, measures_named
+from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.display import THOUSANDS
 from tallyhouse.operators.measures import Measure
 from tallyhouse.operators.report import Figure, evaluate
 from tallyhouse.operators.scopes import Scope, equals
-from tallyhouse.operators.star import DATED
 from tallyhouse.operators.statements import statement
 from tallyhouse.operators.time_items import YTD
 

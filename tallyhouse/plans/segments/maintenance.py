@@ -9,9 +9,9 @@ from tallyhouse.functions.money import money
 from tallyhouse.model import Source, maintenance, open_model
 from tallyhouse.model.ledger import ACTUALS, BUDGET, ORDERS
 from tallyhouse.model.measures import measures_named
+from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.measures import Line
 from tallyhouse.operators.scopes import Scope
-from tallyhouse.operators.star import DATED
 from tallyhouse.operators.statements import statement
 
 

@@ -31,13 +31,13 @@ def reporting_months(model: Model, first_month: date | None = None) -> Months:
 
 def monthly_schedules(model: Model, months: Months) -> DataFrame:
     """Each work schedule that has an employee and a start, once for every month it reaches."""
-    schedules = model.source("work_schedules").dropna(subset=["employee_no", "valid_from"])
-    return months.cut(schedules, "valid_from", "valid_to")
+    is_usable = "employee_no IS NOT NULL AND valid_from IS NOT NULL"
+    return months.cut(model.source("work_schedules").where(is_usable), "valid_from", "valid_to")
 
 
 def monthly_employments(model: Model, months: Months) -> DataFrame:
     """Each employment that has an employee, once for every month it reaches."""
-    employments = model.source("employments").dropna(subset="employee_no")
+    employments = model.source("employments").where("employee_no IS NOT NULL")
     return months.cut(employments, "hire_date", "leave_date")
 
 

@@ -12,11 +12,11 @@ from tallyhouse.model import Source, open_model
 from tallyhouse.model.investments import STAFF_ACCOUNTS
 from tallyhouse.model.ledger import ACTUALS
 from tallyhouse.model.measures import ACTUAL
+from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.intervals import MONTH_LENGTH, day_numbers
 from tallyhouse.operators.joins import drill_across
 from tallyhouse.operators.report import evaluate
 from tallyhouse.operators.scopes import Scope
-from tallyhouse.operators.star import DATED
 from tallyhouse.plans.workforce.contract_periods import (
     EMPLOYEE_MONTH,
     monthly_employments,

@@ -63,6 +63,7 @@ def test_numbers_are_shown_with_halves_going_away_from_zero(values):
     texts = {"-1234567.50": "-1,234,568", "2.50": "3", "0.50": "1", "-0.49": "0", "int(NULL)": None}
     assert values(formats.number_text(F.expr(number)) for number in texts) == list(texts.values())
     assert values([formats.number_text(F.lit(1204), decimals=2)]) == ["1,204.00"]
+    assert values([formats.key_text(F.lit(10005415.5))]) == ["10005416"]
 
 
 def test_percentages_are_exact_at_the_half(values):

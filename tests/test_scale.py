@@ -8,8 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.catalogue import jobs
+from tallyhouse.model import open_model
+from tallyhouse.model.ledger import ACTUALS
+from tallyhouse.model.measures import ACTUAL
 from tallyhouse.operators.joins import fits_broadcast, lookup, spread_join
 from tallyhouse.operators.ranking import largest, monetary_unit_sample
+from tallyhouse.operators.report import evaluate
+from tallyhouse.operators.scopes import equals
+from tallyhouse.operators.summaries import sums_with_distinct
 from tests.comparison import plan_of
 
 
@@ -48,10 +54,24 @@ def test_only_the_columns_in_use_are_read(spark, tables):
     assert posting_scans(plan) == [{"time_sk", "cost_centre_sk", "actual"}]
 
 
+def test_calendar_filters_reach_the_scan_with_room_for_looking_back(spark, tables, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    star, may = open_model(spark, tables / "sf0.001").star(ACTUALS), equals("period_code", "202405")
+
+    def pushed_keys(**axes):
+        plan = plan_of(evaluate(star, {"actual": ACTUAL}, where=may, **axes))
+        return re.findall(r"ThanOrEqual\(time_sk,(\d+)\)", plan)
+
+    assert pushed_keys() == ["20240501", "20240531"]
+    assert pushed_keys(grains=["month"]) == ["20230101", "20241231"]
+
+
 def test_large_dimensions_are_joined_to_subtotals(spark, tables, as_if_huge):
     plan = plan_of(jobs()["segment_management"](spark, str(tables / "sf0.001")))
     assert set(re.findall(r"SortMergeJoin \[(\w+)#", plan)) == {"cost_centre_sk", "project_sk"}
-    assert plan.rindex("SortMergeJoin") < plan.rindex("partial_sum") < plan.index("FileScan")
+    down_to_postings = plan[: plan.index("FileScan")]
+    assert down_to_postings.count("SortMergeJoin") == 2
+    assert down_to_postings.rindex("SortMergeJoin") < down_to_postings.index("partial_sum(actual")
 
 
 def test_a_broadcast_depends_on_the_measured_size(spark, configure):
@@ -83,6 +103,13 @@ def test_busy_and_null_keys_are_spread_over_tasks(spark, skewed, as_if_huge, con
     assert busiest < 24_000 / 8
 
 
+def test_distinct_numbers_are_counted_exactly(spark):
+    numbers = [None, 0, 0, -1, -64, -65, 63, 64, 31, 32, 2**63 - 1, -(2**63), *range(100, 400, 3)]
+    rows = spark.range(2).select(F.explode(F.lit(numbers)).alias("number"))
+    counts = sums_with_distinct(rows, [], "number", {"all_rows": "1"}).first()
+    assert tuple(counts) == (len(set(numbers) - {None}), 2 * len(numbers))
+
+
 def test_the_largest_members_and_the_total_of_all(spark):
     rows = spark.range(30_000).selectExpr("nullif(id % 2, 0) AS side", "id", "id % 997 AS amount")
     found = largest(rows, ["side"], "id", "amount", 20).collect()

@@ -7,6 +7,7 @@ import pytest
 from tallyhouse.model import CALENDAR, open_model
 from tallyhouse.model.ledger import ACTUALS
 from tallyhouse.model.measures import ACTUAL, ROWS
+from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.measures import Measure
 from tallyhouse.operators.report import evaluate
 from tallyhouse.operators.scopes import (
@@ -19,7 +20,7 @@ from tallyhouse.operators.scopes import (
     known,
     starts_with,
 )
-from tallyhouse.operators.star import DATED, Dimension, Star, UnknownAttributeError
+from tallyhouse.operators.star import Dimension, Star, UnknownAttributeError
 from tallyhouse.plans.reports.ad_hoc import OVERHEAD_CELL
 from tests.comparison import as_dict, plan_of
 from tests.extracts import awkward_tables, codes, posting, write_extracts
@@ -55,6 +56,8 @@ def star(spark, tmp_path_factory):
         (equals("account_no", 2) | equals("function_code", "ost"), {1, 2}),
         (~Scope(known("account_member"), above("actual", 1)), {1, 3, 4}),
         (DATED, {1, 2}),
+        (below("year", 2024), {3, 4}),
+        (equals("year", 1999), set()),
         (equals("is_last_day", True), {1}),
         (between("calendar_date", date(2024, 3, 1), date(2024, 3, 31)), {2}),
     ],
