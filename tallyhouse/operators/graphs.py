@@ -3,8 +3,6 @@
 Each pass is written to the shared folder, so a lost executor costs at most that pass.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -76,30 +74,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     pass (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Each hash is
     used twice running, which folds up a hub with any number of spokes in two passes.
     """
+    links, _ = _store_links(links)
     passes = []
-    for number in count():
-        links, remaining = _store_pass(_distinct_links(links), F.lit(True), "links")
-        if passes and not remaining:
+    while True:
+        passes.append(_leaders(links, seed=len(passes) // 2))
+        links, remaining = _store_links(_between_leaders(links, passes[-1]))
+        if not remaining:
             break
-        leaders = _leaders(links, seed=number // 2)
-        passes.append(leaders)
-        stored = links
-        for end in ("a", "b"):
-            leader = leaders.toDF(end, f"{end}_leader")
-            links = lookup(links, leader, [end], "inner", census=stored)
-        links = links.selectExpr("a_leader AS a", "b_leader AS b")
 
     labels = passes.pop()
     for leaders in reversed(passes):
-        labels = spread_join(leaders, labels.toDF("component", "final"), ["component"]).select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        followed = spread_join(leaders, labels.toDF("component", "final"), ["component"])
+        labels = followed.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 
-def _distinct_links(links: DataFrame) -> DataFrame:
+def _store_links(links: DataFrame) -> tuple[DataFrame, int]:
     ordered = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return ordered.distinct()
+    return _store_pass(ordered.distinct(), F.lit(True), "links")
+
+
+def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    led = links
+    for end in ("a", "b"):
+        led = lookup(led, leaders.toDF(end, f"{end}_leader"), [end], "inner", census=links)
+    return led.selectExpr("a_leader AS a", "b_leader AS b")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:

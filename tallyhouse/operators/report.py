@@ -1,35 +1,24 @@
 """Figures by axes and periods: the one aggregation behind nearly every report."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 from math import prod
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyhouse.functions.blanks import add_sql
-from tallyhouse.functions.dates import previous_month_end
 from tallyhouse.functions.money import narrow_totals
-from tallyhouse.functions.sql import Sql, literal, named
+from tallyhouse.functions.sql import Sql, named
 from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.display import UNITS, positive_sign, scaled
+from tallyhouse.operators.grid import Grid, Reading
 from tallyhouse.operators.joins import repeat_across
-from tallyhouse.operators.measures import Line, Measure, Parts
-from tallyhouse.operators.scopes import EVERYTHING, Condition, Scope, between, shared_by
-from tallyhouse.operators.star import Star, Sum
-from tallyhouse.operators.summaries import roll_up
+from tallyhouse.operators.measures import Line, Measure
+from tallyhouse.operators.scopes import EVERYTHING, Condition, Scope
+from tallyhouse.operators.star import Star
 from tallyhouse.operators.time_items import VALUE, TimeItem, Timeline
-from tallyhouse.sources.shaping import append_by_name
-
-_REPORTED_ROWS = "_reported_rows"
-
-
-class _Reading(NamedTuple):
-    measure: Measure
-    time: TimeItem
 
 
 @dataclass(frozen=True)
@@ -47,21 +36,22 @@ class Figure:
     scale: int = UNITS
     positive: bool = False
 
-    def _weights(self) -> Counter[_Reading]:
+    def weights(self) -> Counter[Reading]:
         """How often each reading counts. One that cancels out stays, as it turns blank into 0."""
-        weights: Counter[_Reading] = Counter()
+        weights: Counter[Reading] = Counter()
         for terms in product(*(line.terms for line in self.lines)):
             inside_out = terms[::-1]
             measure = next((term.measure for term in inside_out if term.measure), self.measure)
             for term in inside_out:
                 measure = measure.within(term.scope)
-            weights[_Reading(measure, self.time)] += prod(term.sign for term in terms)
+            weights[Reading(measure, self.time)] += prod(term.sign for term in terms)
         return weights
 
-    def _value(self, columns: Mapping[_Reading, str]) -> Sql:
+    def value(self, columns: Mapping[Reading, str]) -> Sql:
+        """The figure, given the column that holds each of its readings."""
         scale = UNITS if self.time.is_share else self.scale
         terms = []
-        for reading, weight in self._weights().items():
+        for reading, weight in self.weights().items():
             term = scaled(columns[reading], reading.measure.name, scale)
             terms.append({1: term, -1: f"-{term}"}.get(weight, f"{weight} * {term}"))
         value = add_sql(*terms)
@@ -92,7 +82,7 @@ def evaluate(
 
     ``grains`` gives each cell a row for every ``grain`` and ``period_start`` of the calendar, and
     leaves out undated rows. Conditions on the calendar then choose the periods and their days, but
-    a time item still reads the days before them.
+    a time item still reads the days before them, back to the start of the previous year.
     """
     figures = {
         name: Figure(figure) if isinstance(figure, Measure) else figure
@@ -100,112 +90,33 @@ def evaluate(
     }
     if not grains and any(figure.time != VALUE for figure in figures.values()):
         raise ValueError("a time item needs a grain")
-    grid = _Grid.of(star, by, Scope(where), rollup, grains)
+    grid = _grid(star, by, Scope(where), rollup, grains)
 
-    readings = dict.fromkeys(each for figure in figures.values() for each in figure._weights())
+    readings = dict.fromkeys(each for figure in figures.values() for each in figure.weights())
     columns = {reading: f"_reading{index}" for index, reading in enumerate(readings)}
-    by_replaced_axes: dict[frozenset[str], dict[str, _Reading]] = {frozenset(): {}}
+    by_replaced_axes: dict[frozenset[str], dict[str, Reading]] = defaultdict(dict)
     for reading, column in columns.items():
-        replaced = reading.measure.scope.attributes & {*by, *rollup}
-        by_replaced_axes.setdefault(replaced, {})[column] = reading
-
-    cells = grid.cells(by_replaced_axes.pop(frozenset()), frozenset())
-    for replaced, subset in by_replaced_axes.items():
-        cells = repeat_across(cells, grid.cells(subset, replaced), grid.keys(replaced))
-    values = {name: figure._value(columns) for name, figure in figures.items()}
-    return narrow_totals(cells.selectExpr(*grid.keys(frozenset()), *named(values)))
-
-
-@dataclass(frozen=True)
-class _Grid:
-    """The axes, filters and periods that all figures of a report share."""
-
-    star: Star
-    by: Sequence[str]
-    rollup: Sequence[str]
-    where: Scope
-    timeline: Timeline | None = None
-    in_reach: Scope = EVERYTHING
-
-    @classmethod
-    def of(
-        cls,
-        star: Star,
-        by: Sequence[str],
-        where: Scope,
-        rollup: Sequence[str],
-        grains: Sequence[str],
-    ) -> "_Grid":
-        if not grains:
-            return cls(star, by, rollup, where)
-        of_calendar = star.calendar.attributes().keys()
-        timeless = where.ignoring(of_calendar)
-        selection = where - timeless - Scope(DATED)
-        if mixed := sorted(selection.attributes - of_calendar):
-            raise ValueError(f"with a grain, no condition may mix the calendar with {mixed}")
-        if dated_axes := [axis for axis in (*by, *rollup) if axis in of_calendar]:
-            raise ValueError(f"with a grain, the periods take the place of the axes {dated_axes}")
-        # No time item looks further back than to 1 January of the year before.
-        span = star.calendar.span(star.fact.sparkSession, selection)
-        in_reach = between("year", span[0].year - 1, span[1].year) if span else DATED
-        timeline = Timeline(star.calendar, grains, selection)
-        return cls(star, by, rollup, timeless, timeline, Scope(in_reach))
-
-    def keys(self, replaced: frozenset[str]) -> list[str]:
-        """The columns that identify a cell, when some axes are left out."""
-        return self._series(replaced) + (["grain", "period_start"] if self.timeline else [])
-
-    def _series(self, replaced: frozenset[str]) -> list[str]:
-        axes = [*self.by, *(["depth"] if self.rollup else []), *self.rollup]
-        return [axis for axis in axes if axis not in replaced]
-
-    def cells(self, readings: Mapping[str, _Reading], replaced: frozenset[str]) -> DataFrame:
-        """The readings by all axes but the replaced ones."""
-        names: dict[Sum, str] = {}
-
-        def parts_of(measure: Measure) -> Parts:
-            scope = measure.within(self.where).scope
-            sums = [Sum(amount, scope) for amount in (measure.amount, measure.per) if amount]
-            return Parts(*(names.setdefault(entry, f"_sum{len(names)}") for entry in sums))
-
-        parts = {column: (parts_of(each.measure), each.time) for column, each in readings.items()}
-        sums = {name: entry for entry, name in names.items()}
-        series = self._series(replaced)
-        if self.timeline is None:
-            values = {column: each.value() for column, (each, _) in parts.items()}
-            return self._sums(sums, replaced, []).selectExpr(*series, *named(values))
-
-        step = self.timeline.resolution(item for _, item in parts.values())
-        steps = self._sums(sums, replaced, [step])
-        if not self.by:
-            steps = append_by_name(steps, self._empty_grand_total(step))
-        return self.timeline.read(steps, series, parts)
-
-    def _sums(self, sums: dict[str, Sum], replaced: frozenset[str], step: list[str]) -> DataFrame:
-        by = [axis for axis in self.by if axis not in replaced]
-        axes = by + [level for level in self.rollup if level not in replaced]
-        scopes = [entry.scope for entry in sums.values()]
-        lists_members = bool(axes) and not replaced
-        scanned = shared_by([self.where, *scopes] if lists_members else scopes)
-
-        # A scope that overrides a filter reads rows outside it, which must not add cells.
-        reads_beyond_report = lists_members and bool(self.where - scanned or not sums)
-        if reads_beyond_report:
-            sums = sums | {_REPORTED_ROWS: Sum("1", self.where)}
-        rows = self.star.sums(sums, axes + step, Scope(scanned, self.in_reach))
-        if self.rollup:
-            rows = roll_up(rows, self.rollup, by + step)
-        return self._only_reported(rows) if reads_beyond_report else rows
-
-    def _only_reported(self, sums: DataFrame) -> DataFrame:
-        if self.timeline:
-            series = Window.partitionBy(*self._series(frozenset()))
-            sums = sums.withColumn(_REPORTED_ROWS, F.max(_REPORTED_ROWS).over(series))
-        is_grand_total = "depth = 0" if self.rollup and not self.by else "false"
-        return sums.where(f"{_REPORTED_ROWS} IS NOT NULL OR {is_grand_total}").drop(_REPORTED_ROWS)
-
-    def _empty_grand_total(self, step: str) -> DataFrame:
-        """A blank row before the calendar, which gives the grand total its periods in any case."""
-        before = f"{literal(previous_month_end(self.star.calendar.first))} AS {step}"
-        depth = ["0 AS depth"] if self.rollup else []
-        return self.star.fact.sparkSession.range(1, numPartitions=1).selectExpr(before, *depth)
+        by_replaced_axes[reading.measure.scope.attributes & {*by, *rollup}][column] = reading
+
+    cells = grid.cells(by_replaced_axes.pop(frozenset(), {}))
+    for axes, subset in by_replaced_axes.items():
+        coarser = replace(grid, left_out=axes)
+        cells = repeat_across(cells, coarser.cells(subset), coarser.keys)
+    values = {name: figure.value(columns) for name, figure in figures.items()}
+    return narrow_totals(cells.selectExpr(*grid.keys, *named(values)))
+
+
+def _grid(
+    star: Star, by: Sequence[str], where: Scope, rollup: Sequence[str], grains: Sequence[str]
+) -> Grid:
+    """With a grain, the conditions on the calendar move from the filter to the timeline."""
+    if not grains:
+        return Grid(star, by, rollup, where)
+    of_calendar = star.calendar.attributes().keys()
+    timeless = where.ignoring(of_calendar)
+    selection = where - timeless - Scope(DATED)
+    if mixed := sorted(selection.attributes - of_calendar):
+        raise ValueError(f"with a grain, no condition may mix the calendar with {mixed}")
+    if dated_axes := [axis for axis in (*by, *rollup) if axis in of_calendar]:
+        raise ValueError(f"with a grain, the periods take the place of the axes {dated_axes}")
+    return Grid(star, by, rollup, timeless, Timeline(star.calendar, grains, selection))

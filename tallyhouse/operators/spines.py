@@ -29,41 +29,49 @@ from tallyhouse.operators.measures import Parts
 from tallyhouse.operators.scopes import Scope
 
 
-def fill_gaps(sums: DataFrame, keys: Sequence[str], step: str, first: Sql, last: Sql) -> DataFrame:
-    """Give each series a row for every step from ``first`` to ``last``, with null sums in the gaps.
+def _stretched(sums: DataFrame, keys: Sequence[str], step: str, first: Sql, last: Sql) -> DataFrame:
+    """Each row repeated for its own step and the gap after it; ``_filled`` says for which step.
 
-    Each row fills the gap that follows it, so neither a join nor a second scan is needed. A row
-    before ``first`` only makes sure that its series exists.
+    A series' first row also covers the steps before it, so the series gets every step from
+    ``first`` to ``last``. Unlike a join to the calendar, this needs no list of the series.
     """
     along = over(keys, step)
     start = f"if(lag({step}) {along} IS NULL, least({step}, {first}), {step})"
     end = f"coalesce(lead({step}) {along} - 1, {last})"
-    values = [name for name in sums.columns if name not in (*keys, step)]
-    own_values = {name: when(f"_filled = {step}", name) for name in values}
     return (
         sums.selectExpr("*", f"{start} AS _start", f"{end} AS _end")
         .selectExpr("*", "explode(sequence(_start, _end)) AS _filled")
         .where(f"_filled >= {first}")
-        .selectExpr(*keys, f"_filled AS {step}", *named(own_values))
     )
 
 
+def fill_gaps(sums: DataFrame, keys: Sequence[str], step: str, first: Sql, last: Sql) -> DataFrame:
+    """Give each series a row for every step from ``first`` to ``last``, with null sums in the gaps.
+
+    A row before ``first`` only makes sure that its series exists.
+    """
+    values = [name for name in sums.columns if name not in (*keys, step)]
+    own = {name: when(f"_filled = {step}", name) for name in values}
+    rows = _stretched(sums, keys, step, first, last)
+    return rows.selectExpr(*keys, f"_filled AS {step}", *named(own))
+
+
 def twelve_months(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """From sums by ``year`` and ``month_no``, all months of each year in which a series occurs.
+    """From sums by ``year`` and ``month_no``, each ``month_start`` of a series' years.
 
-    Adds ``month_start``, and each sum's ``ytd_`` and ``full_year_`` counterparts.
+    Each sum gets ``ytd_`` and ``full_year_`` counterparts.
     """
-    keys = [*keys, "year"]
-    return fill_gaps(sums, keys, "month_no", "1", "12").selectExpr(
-        "*",
-        "make_date(year, month_no, 1) AS month_start",
-        *(
-            f"sum({name}) {over(keys, 'month_no', frame)} AS {prefix}_{name}"
-            for prefix, frame in (("ytd", SO_FAR), ("full_year", ALL_ROWS))
-            for name in sums.columns
-            if name not in (*keys, "month_no")
-        ),
-    )
+    series = [*keys, "year"]
+    windows, columns = {}, {"month_start": "make_date(year, _filled, 1)"}
+    for name in sums.drop(*series, "month_no").columns:
+        to_date, full_year = f"ytd_{name}", f"full_year_{name}"
+        windows[to_date] = f"sum({name}) {over(series, 'month_no', SO_FAR)}"
+        windows[full_year] = f"sum({name}) {over(series, 'month_no', ALL_ROWS)}"
+        columns[name] = when("_filled = month_no", name)
+        columns[to_date] = when("_filled >= month_no", to_date)
+        columns[full_year] = full_year
+    months = _stretched(sums.selectExpr("*", *named(windows)), series, "month_no", "1", "12")
+    return months.selectExpr(*keys, *named(columns))
 
 
 class Spine(ABC):

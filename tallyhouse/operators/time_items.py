@@ -3,16 +3,16 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.blanks import ratio_sql
 from tallyhouse.functions.dates import DAYS_PER_PERIOD, previous_month_end, year_before
 from tallyhouse.functions.money import summed_again
 from tallyhouse.functions.sql import Sql, literal, named, when
-from tallyhouse.operators.calendar import Calendar
+from tallyhouse.operators.calendar import DATED, Calendar
 from tallyhouse.operators.measures import Parts
-from tallyhouse.operators.scopes import EVERYTHING, Scope
+from tallyhouse.operators.scopes import EVERYTHING, Condition, Scope, between
 from tallyhouse.operators.spines import DaySpine, MonthSpine, Spine
 
 
@@ -142,6 +142,11 @@ class Timeline:
             or not self.calendar.has_whole_months
         )
 
+    def reach(self, spark: SparkSession) -> Condition:
+        """The rows that can matter. No item looks back beyond 1 January of the year before."""
+        span = self.calendar.span(spark, self.selection)
+        return between("year", span[0].year - 1, span[1].year) if span else DATED
+
     def resolution(self, items: Iterable[TimeItem]) -> str:
         """The calendar attribute that the fact has to be summed by."""
         needs_days = self._cuts_months or any(item.needs_days for item in items)

@@ -57,6 +57,9 @@ def suggest_accounts(lines: DataFrame, votes: DataFrame) -> DataFrame:
     """The lines with a ``suggested_account_sk``. Each distinct phrase is scored only once."""
     described = lines.selectExpr("*", *named(_PHRASES))
     phrases = described.select(F.explode(F.array(*_PHRASES)).alias("phrase")).distinct()
+    # A phrase grows into hundreds of votes, which Spark cannot foresee when it sizes the tasks.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    phrases = phrases.repartition(tasks, "phrase")
     # A phrase has at most one tally for each account in the chart.
     tallies = materialise(
         lookup(_clues(phrases), votes, ["clue"], "inner")

@@ -13,7 +13,8 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql import Sql
@@ -135,8 +136,9 @@ class Update:
         """Add the rows to the table."""
 
         def write(path: str) -> dict[str, str]:
-            rows.write.parquet(path)
-            return {uuid.uuid4().hex: ""}
+            written = Observation()
+            rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+            return {uuid.uuid4().hex: ""} if written.get["rows"] else {}
 
         self._start(table, rows, write, keeps_rest=True)
 

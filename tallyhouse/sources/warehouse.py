@@ -9,8 +9,9 @@ from collections.abc import Mapping
 from dataclasses import KW_ONLY, dataclass, field, replace
 from typing import Self
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.schemas import SOURCES, ddl
@@ -18,7 +19,7 @@ from tallyhouse.sources.shaping import conform
 
 
 class UnknownSourceError(LookupError):
-    """The warehouse holds no source at that address."""
+    """The warehouse holds no source at that address that can be read."""
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ class Warehouse(ABC):
         return [part for part in (self.database, self.schema, name) if part]
 
     def _unknown(self, name: str, place: str) -> UnknownSourceError:
-        return UnknownSourceError(f"there is no source {'.'.join(self._address(name))} in {place}")
+        return UnknownSourceError(f"no readable source {'.'.join(self._address(name))} in {place}")
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,7 @@ class FileWarehouse(Warehouse):
     def _path(self, name: str) -> str:
         return "/".join([str(self.root).rstrip("/"), *self._address(name)]) + f".{self.format}"
 
-    def _open(self, reader, name: str) -> DataFrame:
+    def _open(self, reader: DataFrameReader, name: str) -> DataFrame:
         try:
             return reader.load(self._path(name), self.format, **self.options)
         except AnalysisException as error:
@@ -128,10 +129,9 @@ class JdbcWarehouse(Warehouse):
         table = ".".join(_quoted(part, '"') for part in self._address(name))
         try:
             return self._fetch(dbtable=table, **self._ranges(table, self.split_on.get(name)))
-        except AnalysisException as error:
-            if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
-                raise self._unknown(name, "the database") from error
-            raise
+        except (Py4JJavaError, PySparkException) as error:
+            # Databases share no error code for a missing table, so theirs is attached as the cause.
+            raise self._unknown(name, "the database") from error
 
     def _ranges(self, table: str, column: str | None) -> dict[str, str]:
         if column is None:

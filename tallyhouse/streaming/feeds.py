@@ -26,7 +26,7 @@ from tallyhouse.operators.upserts import (
 )
 from tallyhouse.sources.folders import work_folder
 from tallyhouse.sources.shaping import no_rows
-from tallyhouse.sources.store import Delivery, Store
+from tallyhouse.sources.store import Delivery, Store, open_store
 
 OPERATING_RESULTS = "operating_result"
 ORDER_LINES = "order_lines"
@@ -51,13 +51,12 @@ def _keep_current(
 ) -> DataFrame:
     """Merge each batch into a stored table. A batch that is replayed after a stop is skipped."""
     spark = stream.sparkSession
-    root = target or work_folder(spark, table)
+    store = open_store(spark, target, table)
 
     def merge_batch(batch: DataFrame, number: int) -> None:
-        merge(Store(spark, root), Delivery(table, number), batch)
+        merge(store, Delivery(table, number), batch)
 
-    _run(stream.writeStream.foreachBatch(merge_batch), f"{root}/progress/{table}", every)
-    store = Store(spark, root)
+    _run(stream.writeStream.foreachBatch(merge_batch), f"{store.root}/progress/{table}", every)
     if table not in store.tables:
         merge(store, Delivery(f"{table} before any file"), no_rows(spark, stream.schema))
     return store.read(table)

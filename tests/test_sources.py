@@ -5,6 +5,7 @@ from decimal import Decimal
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tallyhouse.plans.loads.extracts import source_extract
 from tallyhouse.sources.folders import work_folder
@@ -75,7 +76,9 @@ def test_the_kind_of_source_does_not_change_an_extract(spark, tmp_path):
 def test_an_unknown_source_is_named_in_the_error(spark, tmp_path):
     files = FileWarehouse(spark, str(tmp_path), schema="nowhere")
     catalog = CatalogWarehouse(spark, schema="nowhere")
-    for read in (files.read, files.load, files.stream, catalog.read):
+    database = JdbcWarehouse(MagicMock(), "jdbc:example", schema="nowhere")
+    database.spark.read.load.side_effect = PySparkException("invalid object name")
+    for read in (files.read, files.load, files.stream, catalog.read, database.read):
         with pytest.raises(UnknownSourceError, match="nowhere.postings"):
             read("postings")
 
