@@ -67,8 +67,8 @@ class Calendar:
     def span(self, spark: SparkSession, where: Scope) -> tuple[date, date] | None:
         """Two days between which all rows that pass a filter lie, if it sets such limits."""
         others = where.attributes - self.attributes().keys()
-        limits = (where - Scope(DATED)).ignoring([*others, *_RECURRING])
-        if not limits:
+        limits = where.ignoring([*others, *_RECURRING])
+        if not limits - Scope(DATED):
             return None
         days = f"sequence({literal(self.first)}, {literal(self.last)})"
         undated, first, last = (

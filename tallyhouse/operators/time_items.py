@@ -144,7 +144,7 @@ class Timeline:
 
     def reach(self, spark: SparkSession) -> Condition:
         """The rows that can matter. No item looks back beyond 1 January of the year before."""
-        span = self.calendar.span(spark, self.selection)
+        span = self.calendar.span(spark, Scope(self.selection, DATED))
         return between("year", span[0].year - 1, span[1].year) if span else DATED
 
     def resolution(self, items: Iterable[TimeItem]) -> str:

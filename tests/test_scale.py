@@ -11,10 +11,11 @@ from tallyhouse.catalogue import jobs
 from tallyhouse.model import open_model
 from tallyhouse.model.ledger import ACTUALS
 from tallyhouse.model.measures import ACTUAL
+from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.joins import fits_broadcast, lookup, spread_join
 from tallyhouse.operators.ranking import largest, monetary_unit_sample
 from tallyhouse.operators.report import evaluate
-from tallyhouse.operators.scopes import equals
+from tallyhouse.operators.scopes import Scope, equals
 from tallyhouse.operators.summaries import sums_with_distinct
 from tests.comparison import plan_of
 
@@ -56,14 +57,20 @@ def test_only_the_columns_in_use_are_read(spark, tables):
 
 def test_calendar_filters_reach_the_scan_with_room_for_looking_back(spark, tables, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    star, may = open_model(spark, tables / "sf0.001").star(ACTUALS), equals("period_code", "202405")
+    star = open_model(spark, tables / "sf0.001").star(ACTUALS)
 
-    def pushed_keys(**axes):
-        plan = plan_of(evaluate(star, {"actual": ACTUAL}, where=may, **axes))
+    def pushed_keys(where, **axes):
+        plan = plan_of(evaluate(star, {"actual": ACTUAL}, where=where, **axes))
         return re.findall(r"ThanOrEqual\(time_sk,(\d+)\)", plan)
 
-    assert pushed_keys() == ["20240501", "20240531"]
-    assert pushed_keys(grains=["month"]) == ["20230101", "20241231"]
+    may = equals("period_code", "202405")
+    assert pushed_keys(may) == ["20240501", "20240531"]
+    assert pushed_keys(may, grains=["month"]) == ["20230101", "20241231"]
+    # A missing number compares as 0, so undated rows pass this filter unless they are left out.
+    this_year = equals("rel_year", 0)
+    assert pushed_keys(this_year) == []
+    assert pushed_keys(Scope(this_year, DATED)) == ["20250101", "20251231"]
+    assert pushed_keys(this_year, grains=["month"]) == ["20240101", "20251231"]
 
 
 def test_large_dimensions_are_joined_to_subtotals(spark, tables, as_if_huge):
