@@ -31,7 +31,10 @@ _FIXED_LIST_BYTES = 4 << 20
 
 
 class Model:
-    """The model as a set of lazy views over a warehouse. Only what a job uses is ever read."""
+    """The model as a set of lazy views over a warehouse. Only what a job uses is ever read.
+
+    A source's files are listed when it is first used; open a new model to see later deliveries.
+    """
 
     def __init__(self, warehouse: Warehouse, calendar: Calendar = CALENDAR):
         self.spark = warehouse.spark
@@ -89,7 +92,7 @@ class Model:
 
     def star_for(self, *measures: Measure) -> Star:
         """The star over those scenarios that the measures take their amounts from."""
-        amounts = (f"{measure.amount} {measure.per or ''}" for measure in measures)
+        amounts = (part for measure in measures for part in (measure.amount, measure.per) if part)
         return self.star(*ledger.scenarios_behind(amounts))
 
     def star_of(self, fact: DataFrame) -> Star:

@@ -64,5 +64,5 @@ def narrow_to_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     Where the keys are too many to broadcast, all rows stay, to be summed by key before that join.
     """
     if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), key, "left_semi")
+        return rows.join(F.broadcast(keys.distinct()), key, "left_semi")
     return rows

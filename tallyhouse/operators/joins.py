@@ -61,8 +61,9 @@ def spread_join(
     has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     counts = census.where(has_key).groupBy(*keys).count()
     fair_share = counts.select(F.sum("count") / partitions).scalar()
-    shares = counts.select(*keys, F.ceil(F.col("count") / fair_share).alias("_pieces"))
-    busy = F.broadcast(shares.where("_pieces > 1"))
+    shares = counts.withColumn("shares", F.col("count") / fair_share).where("shares > 1")
+    # Pieces well below a fair share keep the tasks even where a few land in the same one.
+    busy = F.broadcast(shares.selectExpr(*keys, "ceil(4 * shares) AS _pieces"))
 
     # A row with a null key matches nothing, so it may go to any task.
     pieces = f"if({has_key}, coalesce(_pieces, 1), {partitions})"

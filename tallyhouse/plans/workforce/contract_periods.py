@@ -41,6 +41,11 @@ def monthly_employments(model: Model, months: Months) -> DataFrame:
     return months.cut(employments, "hire_date", "leave_date")
 
 
+def _join_by_month(rows: DataFrame, monthly: DataFrame, how: str) -> DataFrame:
+    """Spark's size estimate misses the rows that cutting adds, so a broadcast is ruled out."""
+    return spread_join(rows, monthly.hint("merge"), EMPLOYEE_MONTH, how)
+
+
 def _all_but_last_day(start: Sql, end: Sql) -> Sql:
     """Two intervals share one of these days exactly if they overlap by at least two days."""
     first, last = day_numbers(start, end)
@@ -91,10 +96,9 @@ def fte_with_periods(
 ) -> DataFrame:
     """Give each full-time-equivalent row that month's contract start, end and employment rate."""
     model = open_model(spark, source, today).checked()
-    # Spark's size estimate misses the rows that cutting into months adds, so rule out a broadcast.
-    periods = monthly_periods(model, reporting_months(model, first_month)).hint("merge")
+    periods = monthly_periods(model, reporting_months(model, first_month))
     facts = model.source("fte_facts").withColumn("month_start", F.trunc("fte_date", "month"))
-    return spread_join(facts, periods, EMPLOYEE_MONTH).selectExpr(*_FTE_COLUMNS)
+    return _join_by_month(facts, periods, "left").selectExpr(*_FTE_COLUMNS)
 
 
 def employee_month_periods(
@@ -107,8 +111,10 @@ def employee_month_periods(
         .groupBy("employee_no", F.trunc("fte_date", "month").alias("month_start"))
         .agg(F.count("*").alias("fte_rows"), F.sum("fte").alias("fte"))
     )
-    periods = monthly_periods(model, reporting_months(model)).join(reported, EMPLOYEE_MONTH, "left")
-    return periods.withColumn("fte_rows", or_zero("fte_rows"))
+    periods = monthly_periods(model, reporting_months(model))
+    # Both sides are partitioned by the key already, and their files understate how large they are.
+    joined = periods.join(reported.hint("merge"), EMPLOYEE_MONTH, "left")
+    return joined.withColumn("fte_rows", or_zero("fte_rows"))
 
 
 def schedule_month_slices(
@@ -116,8 +122,7 @@ def schedule_month_slices(
 ) -> DataFrame:
     """Every overlap of a schedule with an employment, by month: the detail behind the periods.
 
-    Both sides are cut into months first. That spreads a busy employee over many tasks, and only
-    rows of the same month ever meet.
+    Both sides are cut into months first, so that only rows of the same month ever meet.
     """
     model = open_model(spark, source, today)
     months = reporting_months(model)
@@ -125,9 +130,9 @@ def schedule_month_slices(
         when("hire_date IS NOT NULL", "greatest(valid_from, hire_date)"),
         "least(valid_to, leave_date)",
     )
+    employments = monthly_employments(model, months).drop("month_end")
     return (
-        monthly_schedules(model, months)
-        .join(monthly_employments(model, months).drop("month_end").hint("merge"), EMPLOYEE_MONTH)
+        _join_by_month(monthly_schedules(model, months), employments, "inner")
         .selectExpr(
             *EMPLOYEE_MONTH, f"{start} AS period_start", f"{end} AS period_end", "employment_rate"
         )

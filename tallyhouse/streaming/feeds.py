@@ -8,7 +8,7 @@ There is no watermark: in accounting, no posting is too late to count. State liv
 table rather than in executor memory, where it would grow without end.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,11 +66,14 @@ def stream_ledger_ingest(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    columns: tuple[str, ...] = _INGESTED_COLUMNS,
+    columns: Iterable[str] = _INGESTED_COLUMNS,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Append arriving postings to a ledger table, each exactly once."""
+    """Append arriving postings to a ledger table, each exactly once.
+
+    By default it has the columns most asked for; ``columns`` may name any or all of the ledger's.
+    """
     postings = open_model(spark, source).warehouse.stream("postings", files_per_batch)
     rows = from_postings(postings).select(*columns)
     root = target or work_folder(spark, "ledger-feed")
