@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import literal, named
+from tallyhouse.functions.sql import literal, named, when
 from tallyhouse.model import Source, open_model
 from tallyhouse.model.measures import RESULT_ACCOUNTS
 from tallyhouse.operators.calendar import DATED
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, spread_join
 from tallyhouse.operators.scopes import Scope, below, known
 from tallyhouse.sources.folders import materialise
 from tallyhouse.sources.store import publish
@@ -22,8 +22,8 @@ from tallyhouse.sources.store import publish
 # A line is described by two phrases. Digits are left out of the wording, since a case or invoice
 # number says nothing about the next one.
 _PHRASES = {
-    "wording": r"trim(regexp_replace(lower(voucher_text), r'\P{L}+', ' '))",
-    "supplier": "concat('#', supplier_sk)",
+    "wording": r"trim(regexp_replace(lower(coalesce(voucher_text, '')), r'\P{L}+', ' '))",
+    "supplier": "concat_ws('', '#', supplier_sk)",
 }
 # Every line has this clue. Its best account is suggested when no other clue is known.
 _ANY_LINE = literal("#any")
@@ -53,37 +53,55 @@ def learn_votes(lines: DataFrame) -> DataFrame:
     return seen.select("clue", "account_sk", F.ceil(F.pow(share, 3) * _FULL_VOTE).alias("vote"))
 
 
-def suggest_accounts(lines: DataFrame, votes: DataFrame) -> DataFrame:
-    """The lines with a ``suggested_account_sk``. Each distinct phrase is scored only once."""
-    described = lines.selectExpr("*", *named(_PHRASES))
-    phrases = described.select(F.explode(F.array(*_PHRASES)).alias("phrase")).distinct()
-    # A phrase grows into hundreds of votes, which Spark cannot foresee when it sizes the tasks.
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    phrases = phrases.repartition(tasks, "phrase")
-    # A phrase has at most one tally for each account in the chart.
-    tallies = materialise(
+def _over_all_tasks(rows: DataFrame) -> DataFrame:
+    """Distinct rows, in many tasks even if few: Spark cannot foresee how much work each one is."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.distinct().repartition(tasks, *rows.columns)
+
+
+def _tallies(phrases: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per phrase: its ``votes`` by account, the ``best`` of them, and that one's ``lead``."""
+    runner_up = "coalesce(get(sort_array(map_values(votes), false), 1), 0)"
+    return (
         lookup(_clues(phrases), votes, ["clue"], "inner")
         .groupBy("phrase", "account_sk")
         .agg(F.sum("vote").alias("vote"))
+        # A phrase now has at most one row for each account in the chart.
         .groupBy("phrase")
         .agg(
             F.expr("map_from_entries(collect_list(struct(account_sk, vote))) AS votes"),
             F.expr("max(struct(vote, account_sk)) AS best"),
-        ),
-        "phrase-tallies",
+        )
+        .selectExpr("*", f"best.vote - {runner_up} AS lead")
     )
-    scored = described
+
+
+def _winners(descriptions: DataFrame, votes: DataFrame) -> DataFrame:
+    """The account with the most votes for each combination of wording and supplier."""
+    phrases = _over_all_tasks(descriptions.select(F.explode(F.array(*_PHRASES)).alias("phrase")))
+    tallies = materialise(_tallies(phrases, votes), "phrase-tallies")
+    scored = _over_all_tasks(descriptions)
     for kind in _PHRASES:
-        own_tallies = tallies.toDF(kind, f"{kind}_votes", f"{kind}_best")
-        scored = lookup(scored, own_tallies, [kind], census=described)
+        own_tallies = tallies.toDF(kind, f"{kind}_votes", f"{kind}_best", f"{kind}_lead")
+        scored = lookup(scored, own_tallies, [kind], census=descriptions)
+    # The wording's favourite can lose only to an account that the supplier votes for, and only if
+    # the supplier's best vote could make up its lead.
+    challenger = when(
+        "coalesce(wording_lead, 0) <= supplier_best.vote",
+        """array_max(transform(map_entries(supplier_votes), each -> struct(
+            each.value + coalesce(wording_votes[each.key], 0) AS vote, each.key AS account_sk)))""",
+    )
+    winner = f"greatest(wording_best, {challenger}).account_sk AS winner"
+    return scored.selectExpr(*_PHRASES, winner)
 
-    # The winner is either an account that the supplier votes for, or the wording's own favourite.
-    joint_best = """array_max(transform(map_entries(supplier_votes), each -> struct(
-        each.value + coalesce(wording_votes[each.key], 0) AS vote, each.key AS account_sk)))"""
-    winner = F.expr(f"greatest(wording_best, {joint_best}).account_sk")
+
+def suggest_accounts(lines: DataFrame, votes: DataFrame) -> DataFrame:
+    """The lines with a ``suggested_account_sk``. Lines that read the same are scored only once."""
+    described = materialise(lines.selectExpr("*", *named(_PHRASES)), "described-lines")
+    winners = _winners(described.select(*_PHRASES), votes)
     commonest = votes.where(f"clue = {_ANY_LINE}").selectExpr("max((vote, account_sk)).account_sk")
-    suggestion = F.coalesce(winner, commonest.scalar()).alias("suggested_account_sk")
-    return scored.select(*lines.columns, suggestion)
+    suggestion = F.coalesce("winner", commonest.scalar()).alias("suggested_account_sk")
+    return spread_join(described, winners, list(_PHRASES)).select(*lines.columns, suggestion)
 
 
 def account_suggestion(
