@@ -78,8 +78,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in sorted(jobs().items()):
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs().items()}
+        print("".join(f"{name:32}{purposes[name]}\n" for name in sorted(purposes)), end="")
         return
 
     job = jobs()[options.job]

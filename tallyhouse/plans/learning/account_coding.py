@@ -53,12 +53,6 @@ def learn_votes(lines: DataFrame) -> DataFrame:
     return seen.select("clue", "account_sk", F.ceil(F.pow(share, 3) * _FULL_VOTE).alias("vote"))
 
 
-def _over_all_tasks(rows: DataFrame) -> DataFrame:
-    """Distinct rows, in many tasks even if few: Spark cannot foresee how much work each one is."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.distinct().repartition(tasks, *rows.columns)
-
-
 def _tallies(phrases: DataFrame, votes: DataFrame) -> DataFrame:
     """Per phrase: its ``votes`` by account, the ``best`` of them, and that one's ``lead``."""
     runner_up = "coalesce(get(sort_array(map_values(votes), false), 1), 0)"
@@ -78,9 +72,9 @@ def _tallies(phrases: DataFrame, votes: DataFrame) -> DataFrame:
 
 def _winners(descriptions: DataFrame, votes: DataFrame) -> DataFrame:
     """The account with the most votes for each combination of wording and supplier."""
-    phrases = _over_all_tasks(descriptions.select(F.explode(F.array(*_PHRASES)).alias("phrase")))
+    phrases = descriptions.select(F.explode(F.array(*_PHRASES)).alias("phrase")).distinct()
     tallies = materialise(_tallies(phrases, votes), "phrase-tallies")
-    scored = _over_all_tasks(descriptions)
+    scored = descriptions.distinct()
     for kind in _PHRASES:
         own_tallies = tallies.toDF(kind, f"{kind}_votes", f"{kind}_best", f"{kind}_lead")
         scored = lookup(scored, own_tallies, [kind], census=descriptions)
