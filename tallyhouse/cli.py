@@ -1,9 +1,9 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: see what is on offer, or run a job."""
 
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.catalogue import jobs
 from tallyhouse.model import Model, PublishedModel
-from tallyhouse.plans.reports.ad_hoc import Report
+from tallyhouse.plans.reports.ad_hoc import Report, report_vocabulary
 from tallyhouse.session import build_session
 from tallyhouse.sources.warehouse import CatalogWarehouse, FileWarehouse, JdbcWarehouse, Warehouse
 
@@ -34,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show all jobs")
+    commands.add_parser("names", help="show the measures, items and attributes of ad hoc reports")
     run = commands.add_parser("run", help="run a job, and show or save its result")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--output", help="new folder for the result; without it, rows are shown")
@@ -77,11 +78,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out a command."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command == "list":
-        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs().items()}
-        print("".join(f"{name:32}{purposes[name]}\n" for name in sorted(purposes)), end="")
-        return
+    match options.command:
+        case "list":
+            offered = sorted(jobs().items())
+            _show({name: inspect.getdoc(job).splitlines()[0] for name, job in offered})
+        case "names":
+            _show({kind: " ".join(names) for kind, names in report_vocabulary().items()})
+        case "run":
+            _run(parser, options)
 
+
+def _show(entries: Mapping[str, str]) -> None:
+    print("".join(f"{name:32}{text}\n" for name, text in entries.items()), end="")
+
+
+def _run(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
     job = jobs()[options.job]
     job_options = _given(options, _JOB_OPTIONS)
     if unwanted := sorted(job_options.keys() - inspect.signature(job).parameters.keys()):

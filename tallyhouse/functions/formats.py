@@ -21,8 +21,9 @@ def percent_text(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole`` as a percentage with one decimal: ``-3.5 %``. Blank if ``whole`` is 0."""
     # The rounding in a decimal division can tip a value over the half. Cutting the quotient one
     # digit past the last one shown cannot.
-    hundredths = F.call_function("div", as_column(part) * 10_000, F.nullifzero(whole))
-    percent = F.round(hundredths.cast("decimal(19,0)") / 100, 1)
+    scaled, divisor = as_column(part) * 10_000, F.nullifzero(whole)
+    hundredths = ((scaled - scaled % divisor) / divisor).cast("decimal(32,0)")
+    percent = F.round(hundredths / 100, 1)
     return F.concat(percent.cast("string"), F.lit(" %"))
 
 

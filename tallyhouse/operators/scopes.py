@@ -119,7 +119,9 @@ class Scope(Condition):
 
     def overridden_by(self, inner: "Scope") -> "Scope":
         """Both scopes at once, except that ``inner`` alone decides on the attributes it names."""
-        return Scope(self.ignoring(inner.attributes), inner)
+        both = Scope(self.ignoring(inner.attributes), inner)
+        # When "a or b" gives way to a condition on a, it has still replaced any outer one on b.
+        return Scope(both, *map(whatever, sorted(self.attributes - both.attributes)))
 
     def __sub__(self, other: "Scope") -> "Scope":
         return Scope(*(test for test in self.conditions if test not in other.conditions))
@@ -169,3 +171,8 @@ def starts_with(attribute: str, start: str) -> Comparison:
 def known(attribute: str) -> Comparison:
     """The attribute has a value."""
     return Comparison(attribute, "isnotnull({value})")
+
+
+def whatever(attribute: str) -> Comparison:
+    """Any value will do. In a scope, this lifts the report's filter and axis on the attribute."""
+    return Comparison(attribute, "true")

@@ -1,6 +1,7 @@
 """Reports whose rows or columns are lines, items or chosen values rather than members."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -180,11 +181,13 @@ def cross_tab(
     """A column ``<measure>_<value>`` for each measure and chosen value, with or without data."""
     if column in rows:
         raise ValueError(f"{column!r} cannot be both a row and the column")
-    # Repeating the filters on the column keeps each value from overriding them.
-    column_filters = Scope(where) - Scope(where).ignoring([column])
+    # Conditions on the column are applied beforehand, or each value would override them.
+    others = Scope(where).ignoring([column])
+    if on_column := Scope(where) - others:
+        star = replace(star, fact=star.rows(*star.fact.columns, where=on_column))
     figures = {
-        f"{name}_{value}": measure.within(column_filters, equals(column, value))
+        f"{name}_{value}": measure.within(equals(column, value))
         for name, measure in measures.items()
         for value in values
     }
-    return evaluate(star, figures, rows, where)
+    return evaluate(star, figures, rows, others)

@@ -7,10 +7,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.dates import GRAINS
 from tallyhouse.functions.sql import Value
-from tallyhouse.model import Source, open_model
+from tallyhouse.model import CALENDAR, Source, open_model
+from tallyhouse.model.dimensions import DIMENSIONS
 from tallyhouse.model.investments import ABANDONED_DESIGN, INVESTMENT_LINES, RESULT_LINES, SPENDING
-from tallyhouse.model.measures import ACTUAL, choose, measures_named
+from tallyhouse.model.ledger import LEDGER_COLUMNS
+from tallyhouse.model.measures import ACTUAL, MEASURES, choose, measures_named
 from tallyhouse.model.segments import OPERATING_RESULT, ORDINARY_FOLLOW_UP, SEGMENTS
 from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.display import SCALES
@@ -67,6 +70,24 @@ class Report:
         return cls(**{**settings, "where": Scope(*conditions)})
 
 
+def report_vocabulary() -> dict[str, list[str]]:
+    """The names that a report may use: by field of ``Report``, then the attributes by table."""
+    choices = {
+        "measures": MEASURES,
+        "grains": GRAINS,
+        "segments": SEGMENTS,
+        "result_lines": RESULT_LINES,
+        "investment_lines": INVESTMENT_LINES,
+        "time_items": TIME_ITEMS,
+        "scale": SCALES,
+        "tests in where": _TESTS,
+        "attributes of ledger": LEDGER_COLUMNS,
+        "attributes of calendar": CALENDAR.attributes(),
+        **{f"attributes of {name}": table.columns for name, table in DIMENSIONS.items()},
+    }
+    return {kind: list(names) for kind, names in choices.items()}
+
+
 def _typed(value: Value) -> Value:
     is_date = isinstance(value, str) and re.fullmatch(r"\d{4}-\d\d-\d\d", value)
     return date.fromisoformat(value) if is_date else value

@@ -17,6 +17,14 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for _, purpose in lines)
 
 
+def test_every_attribute_on_offer_can_be_shown(capsys, model_of):
+    main(["names"])
+    lines = [line.split() for line in capsys.readouterr().out.splitlines()]
+    offered = sorted({name for words in lines if words[0] == "attributes" for name in words[3:]})
+    assert "district" in offered
+    assert model_of().star().rows(*offered).columns == offered
+
+
 def test_a_report_file_is_run_for_the_given_day(spark, tmp_path):
     postings = [posting("2022-01-31", 5), posting("2022-02-28", 7), posting("2022-03-01", 100)]
     source = write_extracts(tmp_path / "in", postings=postings)

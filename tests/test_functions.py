@@ -72,6 +72,7 @@ def test_percentages_are_exact_at_the_half(values):
         ("344999999999.99", "10000000000000.00"): "3.4 %",
         ("-0.04", "100.00"): "0.0 %",
         ("5000.00", "1.00"): "500000.0 %",
+        ("9999999999999999.99", "0.01"): "99999999999999999900.0 %",
         ("1.00", "0.00"): None,
     }
     shown = (formats.percent_text(F.expr(part), F.expr(whole)) for part, whole in texts)

@@ -8,7 +8,7 @@ from tallyhouse.model.measures import ACTUAL, AVERAGE_DEBIT, BUDGETED
 from tallyhouse.model.segments import SEGMENTS
 from tallyhouse.operators.display import THOUSANDS
 from tallyhouse.operators.report import Figure, evaluate
-from tallyhouse.operators.scopes import Scope, equals
+from tallyhouse.operators.scopes import Scope, equals, whatever
 from tallyhouse.operators.statements import cross_tab, over_members
 from tallyhouse.operators.time_items import LTM_AVG, YOY_DIFF, YOY_PCT, YTD
 from tallyhouse.plans.reports.ad_hoc import Report, ad_hoc_report, selectable_pivot
@@ -57,6 +57,11 @@ def test_a_scope_that_names_an_axis_repeats_along_it(star):
     assert as_dict(alone, keys=2) == {(0, None): 104, (1, 3011): 104, (1, 3871): 104}
 
 
+def test_a_scope_can_lift_an_axis_without_filtering_on_it(star):
+    figures = {"own": ACTUAL, "all": ACTUAL.within(whatever("account_no"))}
+    assert as_dict(evaluate(star, figures, ["account_no"], RENT)) == {3011: (-20, 84)}
+
+
 def test_overrides_hold_in_time_series(star):
     figures = {name: Figure(measure, time=YTD) for name, measure in BOTH.items()}
     march = Scope(RENT, equals("period_code", "202403"))
@@ -83,6 +88,9 @@ def test_a_cross_tab_has_every_column_and_obeys_filters_on_it(star):
     not_summer = equals("tertial", 1, 3)
     table = cross_tab(star, {"sum": ACTUAL}, ["year"], "tertial", [1, 2, 3], not_summer)
     assert table.first().asDict() == {"year": 2024, "sum_1": -16, "sum_2": None, "sum_3": None}
+    either = RENT | equals("tertial", 2)
+    table = cross_tab(star, {"sum": ACTUAL}, ["account_no"], "tertial", [1, 2], either)
+    assert as_dict(table) == {3011: (-20, None), 3871: (None, 100)}
 
 
 def test_reports_that_make_no_sense_are_refused(spark, star, model_of):
