@@ -1,4 +1,5 @@
 """Ready-made jobs. Each takes a session and a source, and returns a DataFrame.
 
-A ``.sql`` file of the same name beside a job states its result in plain SQL; see ``specification``.
+Where a result can be stated exactly, a ``.sql`` file of the job's name does so; see
+``specification``.
 """

@@ -1,4 +1,10 @@
-"""Stored tables that are brought up to date from new postings, without a full load."""
+"""Stored tables that are brought up to date from new postings, without a full load.
+
+A delivery is known by its name and takes effect once per store. The two jobs here replay an extract
+as deliveries named after their import dates, so running one again changes nothing. To keep a store
+current afterwards, pass each new delivery, under a new name, to ``merge_voucher_lines`` or
+``update_monthly_summary``.
+"""
 
 from collections.abc import Iterator, Sequence
 from datetime import date
