@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.shaping import append_by_name
@@ -14,6 +14,9 @@ SPREAD_SETTING = "spark.tallyhouse.spreadJoinBytes"
 # An aggregate of these types can come out differently when its input arrives in another order.
 _ORDER_DEPENDENT_TYPES = ("float", "double", "array", "map", "struct")
 
+# The 64-bit words of a sieve: 4 MB of bits, which stay selective up to some ten million keys.
+_SIEVE_WORDS = 1 << 19
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's estimate of a table's size, from the files or statistics behind it.
@@ -34,6 +37,29 @@ def fits_broadcast(frame: DataFrame, allowance: int = 0) -> bool:
     return estimated_bytes(frame) <= max(threshold, allowance)
 
 
+def sieve(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, most rows whose ``key`` is not in the one-column table ``keys``.
+
+    No matching row is dropped, so an exact join can follow. The sieve is a Bloom filter of fixed
+    size, which is broadcast however many keys there are; more keys only let more rows through.
+    Both sides must have the same type.
+    """
+
+    def place(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        first, second, third = (
+            F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))
+            for bit in (F.shiftright(hashed, shift) for shift in (40, 46, 52))
+        )
+        return F.pmod(hashed, F.lit(_SIEVE_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+
+    word, bits = place(keys[0])
+    words = keys.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bits).alias("_sieve_bits"))
+    word, bits = place(key)
+    passes = (word == words["_sieve_word"]) & (bits.bitwiseAND(words["_sieve_bits"]) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def spread_join(
     rows: DataFrame,
     table: DataFrame,
@@ -41,6 +67,7 @@ def spread_join(
     how: str = "left",
     *,
     census: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table of any size, splitting each busy key over several tasks.
 
@@ -48,8 +75,9 @@ def spread_join(
     busy keys than partitions, and their list can be broadcast. A busy key's rows are dealt into
     pieces, and the table's rows for it are repeated for each piece.
 
-    ``census`` is a cheaper table to count the keys in, if there is one. ``how`` is ``left``,
-    ``inner``, ``left_semi`` or ``left_anti``.
+    ``census`` is a cheaper table to count the keys in, if there is one; ``counts`` has the keys
+    with their ``count``, if that is known already. ``how`` is ``left``, ``inner``, ``left_semi`` or
+    ``left_anti``.
     """
     keys = list(keys)
     census = (rows if census is None else census).selectExpr(*keys)
@@ -59,7 +87,8 @@ def spread_join(
 
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    counts = census.where(has_key).groupBy(*keys).count()
+    if counts is None:
+        counts = census.where(has_key).groupBy(*keys).count()
     fair_share = counts.select(F.sum("count") / partitions).scalar()
     shares = counts.withColumn("shares", F.col("count") / fair_share).where("shares > 1")
     # Pieces well below a fair share keep the tasks even where a few land in the same one.
@@ -85,12 +114,13 @@ def lookup(
     how: str = "left",
     *,
     census: DataFrame | None = None,
+    counts: DataFrame | None = None,
     allowance: int = 0,
 ) -> DataFrame:
     """Join by broadcast if the table measures small enough, and by ``spread_join`` if not."""
     if fits_broadcast(table, allowance):
         return rows.join(F.broadcast(table), list(keys), how)
-    return spread_join(rows, table, keys, how, census=census)
+    return spread_join(rows, table, keys, how, census=census, counts=counts)
 
 
 def link_by_text(
