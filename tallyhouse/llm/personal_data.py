@@ -12,7 +12,7 @@ ordinary words, so they enter the field as context rather than as nodes.
 import random
 import re
 from collections.abc import Iterable, Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,14 @@ _ADDRESS_SIGN = re.compile(r"@|[(\[]at[)\]]")
 _OPENING, _CLOSING = "\"'([<«“¿¡", "\"')]>»”.,;:!?"
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) if text else 0
+
+
+def _feature(template: int, first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    return reduce(extend_hash, others, extend_hash(first, template))
+
+
 @lru_cache(maxsize=1 << 16)
 def _describe(token: str) -> tuple[int, int, int, int, bool]:
     """Hashes of a token's class, shape, word and key, and whether punctuation closes it.
@@ -58,8 +66,7 @@ def _describe(token: str) -> tuple[int, int, int, int, bool]:
     else:
         is_plain = re.sub("['’-]", "", core).isalpha()
         group, shape = "word", f"word {is_plain} {core.isupper()}"
-    hashes = (text and xxhash.xxh3_64_intdigest(text.encode()) for text in (group, shape, core, key))
-    return *(value or 0 for value in hashes), token[-1] in ".,;:!?"
+    return *map(_hash, (group, shape, core, key)), token[-1] in ".,;:!?"
 
 
 class _Tokens:
@@ -88,23 +95,26 @@ class _Tokens:
         _, firsts, subject = np.unique(subjects, return_index=True, return_inverse=True)
         skips = np.stack([keyed[firsts][subject], keyed])
         skips = skips[:, skips[0] != skips[1]]
-        is_repeated = np.zeros(len(key), bool)
-        is_repeated[skips[1]] = True
+        continues, is_repeated = np.zeros((2, len(key)), bool)
+        continues[chain[1]] = is_repeated[skips[1]] = True
 
         hashes = hash_words(self._words.distinct)
-        ends_sentence = pc.ends_with(self._words.distinct, ".").to_numpy(False) + np.uint64(1)
-        before = extend_hash(group, self._beside(hashes, -1))
-        templates = (
-            shape,
-            word,
-            extend_hash(group, self.labels(evidence)),
-            extend_hash(group, is_repeated),
-            before,
-            extend_hash(before, self._beside(hashes, -2)),
-            extend_hash(group, self._beside(ends_sentence, -1)),
+        before, two_before = self._beside(hashes, -1), self._beside(hashes, -2)
+        goes_on = self._beside(~pc.ends_with(self._words.distinct, ".").to_numpy(False), -1)
+        matched = self.labels(evidence)
+        cues = (
+            _feature(1, shape) * (group != _hash("word")),
+            _feature(2, group, matched) * (matched > 0),
+            _feature(3, group, before),
+            _feature(4, group, before, two_before),
+            _feature(5, group, two_before) * continues,
+        )
+        doubts = (
+            _feature(6, shape),
+            _feature(7, word),
+            _feature(8, group, is_repeated, continues, goes_on),
         )
-        features = [extend_hash(values, number) for number, values in enumerate(templates)]
-        return Graph(np.stack(features), chain, skips)
+        return Graph(np.stack(cues), np.stack(doubts), chain, skips)
 
     def labels(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
         """For each node, the label of a span that overlaps it."""

@@ -74,6 +74,10 @@ def _topic(draw: random.Random) -> list[_Mention]:
     return [(draw.choice(_PLAIN_CUES), title, None) for _ in range(draw.choice([1, 1, 2, 4, 12]))]
 
 
+def _refrain(draw: random.Random) -> list[_Mention]:
+    return [("", " ".join([_word(draw).title()] * draw.choice([1, 1, 1, 3, 20])), None)]
+
+
 def _figure(draw: random.Random) -> list[_Mention]:
     number = _number(draw, draw.choice(_NUMBER_FORMS))
     return [(draw.choice(_PLAIN_CUES), number, None) for _ in range(draw.choice([1, 1, 1, 3]))]
@@ -81,7 +85,7 @@ def _figure(draw: random.Random) -> list[_Mention]:
 
 _SUBJECTS: tuple[Callable[[random.Random], list[_Mention]], ...] = (
     *(_person, _person, _correspondent, _caller, _payer),
-    *(_topic, _topic, _figure, _figure, _figure),
+    *(_topic, _topic, _refrain, _figure, _figure, _figure),
 )
 
 

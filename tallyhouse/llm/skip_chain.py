@@ -2,6 +2,9 @@
 
 Besides the edges between neighbouring tokens, skip edges join tokens that are alike, however far
 apart. They close loops, so the marginals come from loopy belief propagation.
+
+Label 0 is the background. Edges and most features can only count against other labels, so every
+entity rests on a cue somewhere. Otherwise a word could become one just by being repeated often.
 """
 
 from dataclasses import dataclass
@@ -14,12 +17,22 @@ SWEEPS = 6
 
 @dataclass(frozen=True)
 class Graph:
-    """Hashed ``features``, a row per template and a column per node, and edges as rows of ends."""
+    """Nodes with hashed features, and edges as two rows of ends.
+
+    Features have a row per template and a column per node; 0 is no feature. ``cues`` may speak for
+    or against a label, ``doubts`` only against.
+    """
 
-    features: np.ndarray
+    cues: np.ndarray
+    doubts: np.ndarray
     chain: np.ndarray
     skips: np.ndarray
 
+    @property
+    def features(self) -> np.ndarray:
+        """Cues and doubts together."""
+        return np.vstack([self.cues, self.doubts])
+
 
 @dataclass(frozen=True)
 class Field:
@@ -37,8 +50,9 @@ class Field:
 
 def _columns(known: np.ndarray, graph: Graph) -> np.ndarray:
     """Where the features' weights are. Unknown features share a last column, which stays zero."""
-    places = known.searchsorted(graph.features)
-    return np.where(np.append(known, np.uint64(0))[places] == graph.features, places, len(known))
+    features = graph.features
+    places = known.searchsorted(features)
+    return np.where(np.append(known, np.uint64(0))[places] == features, places, len(known))
 
 
 def _chances(scores: np.ndarray) -> np.ndarray:
@@ -84,17 +98,18 @@ def fit_field(
     n_labels: int,
     *,
     min_count: int = 5,
-    penalty: float = 0.05,
+    penalty: float = 0.02,
     steps: int = 80,
-    step_size: float = 0.3,
+    step_size: float = 0.5,
 ) -> Field:
     """Fit the potentials to labelled nodes, by Adam on the likelihood with an L2 ``penalty``.
 
     The gradient is the observed counts less those that belief propagation expects. Features seen
-    fewer than ``min_count`` times are left out.
+    fewer than ``min_count`` times are left out. Positive weights also bear an L1 penalty of one
+    count, so that no word becomes a cue by standing before a single entity.
     """
     features, counts = np.unique(graph.features, return_counts=True)
-    known = features[counts >= min_count]
+    known = features[(counts >= min_count) & (features != 0)]
     columns = _columns(known, graph)
     truth = np.eye(n_labels)[:, labels]
     observed = [truth[:, a] @ truth[:, b].T for a, b in (graph.chain, graph.skips)]
@@ -102,16 +117,18 @@ def fit_field(
     shapes = [(n_labels, len(known) + 1), (n_labels, n_labels), (n_labels, n_labels)]
     values, means, squares = ([np.zeros(shape) for shape in shapes] for _ in range(3))
     field = Field(known, *values)
+    ceilings = np.append(np.where(np.isin(known, graph.doubts), 0, np.inf), 0), 0, 0
     for step in range(1, steps + 1):
         marginals, expected = _propagate(field, graph, columns)
         local = sum(_gather(truth - marginals, template, len(known) + 1) for template in columns)
-        local[:, -1] = 0
         chain, skips = observed[0] - expected[0], observed[1] - expected[1]
+        local[0] = local[:, -1] = chain[0, 0] = skips[0, 0] = 0
         gradients = local, chain, (skips + skips.T) / 2
-        for value, mean, square, gradient in zip(values, means, squares, gradients):
-            gradient = gradient - penalty * value
+        for value, mean, square, gradient, top in zip(values, means, squares, gradients, ceilings):
+            gradient = gradient - penalty * value - (value > 0)
             mean += 0.2 * (gradient - mean)
             square += 0.1 * (gradient**2 - square)
             scale = np.sqrt(square / (1 - 0.9**step)) + 1e-3
             value += step_size * (1 - step / (steps + 1)) * mean / (1 - 0.8**step) / scale
+            np.minimum(value, top, out=value)
     return field

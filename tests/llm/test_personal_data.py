@@ -77,7 +77,8 @@ def test_long_runs_are_passed_over_once():
 def test_message_passing_is_exact_on_a_tree_and_close_with_loops(skips, error):
     weights, chain, skip = np.split(np.random.default_rng(2).normal(0, 0.6, (3, 13)), [7, 10], 1)
     nodes = np.arange(6, dtype=np.uint64)
-    graph = Graph(nodes[None], np.array([[0, 1, 3, 4], [1, 2, 4, 5]]), np.array(skips))
+    neighbours = np.array([[0, 1, 3, 4], [1, 2, 4, 5]])
+    graph = Graph(nodes[None], np.empty((0, 6), np.uint64), neighbours, np.array(skips))
     exact = np.zeros((3, 6))
     for labels in map(np.array, product(range(3), repeat=6)):
         edges = chain[*labels[graph.chain]].sum() + skip[*labels[graph.skips]].sum()
