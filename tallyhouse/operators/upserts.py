@@ -1,19 +1,26 @@
-"""Keeping a stored table current, by rewriting only the parts that a delivery touches."""
+"""Keeping a stored table current, by rewriting only the parts that a delivery touches.
 
+A table is divided into ranges of a *locator*: a number that follows from a row's key, and is close
+for keys that tend to arrive together. A part is named after the lowest locator that it covers. One
+that outgrows its size is cut again, so a part stays bounded however the table grows.
+"""
+
+import json
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import Sql, literal
+from tallyhouse.sources.folders import materialise
 from tallyhouse.sources.store import Delivery, Store
 
 QUARANTINE = "quarantine"
 
-# Given a table's first load, the expression that assigns each key to one of a bounded set of parts.
-PartRule = Callable[[DataFrame], Sql]
-
-_MAX_PARTS = 4096
-_MIN_NUMBERS_PER_PART = 20_000
+_REJECTED = "_rejected"
+_LOWEST = -(2**63)
+_MIN_PART_ROWS = 10_000
+_MAX_PART_ROWS = 4_000_000
 
 
 def merge_delivery(
@@ -22,49 +29,77 @@ def merge_delivery(
     delivery: Delivery,
     rows: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
-    parts: PartRule,
-    rejected: DataFrame | None = None,
+    locator: Sql,
+    *,
+    afresh: bool = False,
 ) -> None:
     """Fold a delivery into a stored table, unless that has been done already.
 
-    ``rows`` have the table's columns, and ``combine`` reduces new and stored rows to one per key.
-    The table, the ``rejected`` rows and the record of the delivery are published together, so a
-    stopped run can simply be started again.
+    ``rows`` have the table's columns, and are read once. ``combine`` reduces rows to one per key,
+    also where some are its own earlier results. With ``afresh``, the delivery replaces the table.
+    The table, the quarantine and the record of the delivery are published together, so a stopped
+    run can simply be started again.
     """
     if store.has_applied(delivery):
         return
+    has_quarantine = _REJECTED in rows.columns
+    rows = materialise(rows if has_quarantine else combine(rows), "delivery")
     with store.update(delivery) as update:
-        if rejected is not None:
+        if has_quarantine:
             origin = f"{literal(str(delivery))} AS delivery"
-            update.append(QUARANTINE, rejected.selectExpr("*", origin))
-        if table in store.tables:
-            part = store.part_rule(table)
-            touched = rows.selectExpr(f"collect_set({part})").first()[0]
+            rejected = rows.where(f"{_REJECTED} IS NOT NULL").selectExpr(f"{_REJECTED}.*", origin)
+            update.append(QUARANTINE, rejected)
+            rows = rows.where(f"{_REJECTED} IS NULL").drop(_REJECTED)
+        starts = touched = {_LOWEST}
+        if table in store.tables and not afresh:
+            starts = {_LOWEST, *store.parts(table)}
+            touched = {*rows.selectExpr(f"collect_set({_part_of(locator, starts)})").first()[0]}
             rows = rows.unionByName(store.read(table, touched))
-        else:
-            part = parts(rows)
-        update.replace_parts(table, combine(rows), part)
+        cuts = _further_cuts(rows.selectExpr(f"{locator} AS locator"), touched, len(starts))
+        part = _part_of(locator, {_LOWEST, *touched, *cuts})
+        update.replace_parts(table, combine(rows), part, keeps_rest=not afresh)
 
 
-def split_on_key(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows that have a value in every key column, and the rest."""
-    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in key)
-    return rows.where(is_complete), rows.where(f"NOT ({is_complete})")
+def _part_of(locator: Sql, starts: set[int]) -> Sql:
+    """The greatest start that is not above the locator, by a binary search."""
+    ordered = f"from_json('{json.dumps(sorted(starts))}', 'array<bigint>')"
+    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(starts).bit_length())))
+    step = f"(at, stride) -> if(get({ordered}, at + stride) <= {locator}, at + stride, at)"
+    return f"get({ordered}, aggregate(array({strides}), 0, {step}))"
 
 
-def parts_by_serial(number: Sql) -> PartRule:
-    """Runs of numbers that are issued in sequence, so that recent keys share a few parts.
+def _further_cuts(locators: DataFrame, touched: set[int], table_parts: int) -> list[int]:
+    """Where to cut those of the touched parts that have more than twice their size.
 
-    The runs grow with the first load, which fills up to about a hundred parts whatever its size.
+    Up to a fixed limit, the size grows with the square root of the table's rows. That weighs the
+    cost of rewriting a part against the cost of listing them all.
     """
+    sizes = locators.selectExpr(f"{_part_of('locator', {_LOWEST, *touched})} AS part", "locator")
+    counts = dict(sizes.groupBy("part").count().take(len(touched)))
+    size = max(8 * math.isqrt(sum(counts.values())), 64 * table_parts)
+    size = min(max(size, _MIN_PART_ROWS), _MAX_PART_ROWS)
+    oversized = {part: count for part, count in counts.items() if count > 2 * size}
+    if not oversized:
+        return []
+    pieces = sum(oversized.values()) // size
+    # Unlike the plain quantile functions, the sketch returns exactly a value that it was given.
+    sketch = f"kll_sketch_agg_bigint(locator, {min(max(8 * pieces, 200), 65_535)})"
+    shares = json.dumps([piece / pieces for piece in range(1, pieces)])
+    cuts = f"kll_sketch_get_quantile_bigint({sketch}, from_json('{shares}', 'array<double>'))"
+    return sizes.where(sizes.part.isin(*oversized)).selectExpr(cuts).first()[0]
+
+
+def keyed_or_rejected(rows: DataFrame, key: Sequence[str], *columns: Sql) -> DataFrame:
+    """The columns for ``merge_delivery``. Rows with a null in the key go whole to quarantine."""
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in key)
+    return rows.selectExpr(*columns, f"if({is_complete}, NULL, struct(*)) AS {_REJECTED}")
 
-    def rule(first_load: DataFrame) -> Sql:
-        run = max(first_load.count() // 100, _MIN_NUMBERS_PER_PART)
-        return f"pmod(coalesce({number}, 0) div {run}, {_MAX_PARTS})"
 
-    return rule
+def month_locator(month: Sql, *others: Sql) -> Sql:
+    """Keeps a month's cells together, and lets a large month be cut by the rest of the key."""
+    return f"shiftleft(bigint(nvl(unix_date({month}), 0)), 32) + hash({', '.join(others)})"
 
 
-def parts_by_year(day: Sql) -> PartRule:
-    """One part for each year of the calendar, and one for undated rows."""
-    return lambda _: f"coalesce(year({day}), 0)"
+def serial_locator(text: Sql) -> Sql:
+    """The serial number within a text. Texts without one are spread by their hash."""
+    return f"nvl(bigint(regexp_substr({text}, '[0-9]{{1,18}}')), xxhash64({text}))"

@@ -1,11 +1,13 @@
 """Copies for use outside the model."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.blanks import or_zero
 from tallyhouse.model import Source, open_model
-from tallyhouse.model.measures import CREDIT, DEBIT
+from tallyhouse.sources.shaping import require_columns
 from tallyhouse.sources.store import publish
 
 _EXPORT_COLUMNS = """voucher_no sequence_no calendar_date account_no cost_centre_no project_no
@@ -13,6 +15,23 @@ _EXPORT_COLUMNS = """voucher_no sequence_no calendar_date account_no cost_centre
     voucher_type_code kind_code vat_code vat_system_code customer_code supplier_sk actual""".split()
 
 
+class Controls(NamedTuple):
+    """The columns of a source that its control totals are taken from; None where it has none."""
+
+    period: str | None = "posting_period"
+    amount: str | None = "actual"
+    number: str | None = "voucher_no"
+    text: str | None = "voucher_text"
+
+
+CONTROLS = {
+    "budget_lines": Controls("time_sk", "budget_t0"),
+    "opening_balances": Controls("time_sk", "opening_balance", None, None),
+    "order_list": Controls("frozen_on", "amount_orig", None, "description"),
+    "floor_areas": Controls("time_sk", "area_m2", None, None),
+}
+
+
 def source_extract(
     spark: SparkSession,
     source: Source,
@@ -20,22 +39,29 @@ def source_extract(
     database: str | None = None,
     schema: str | None = None,
     name: str = "postings",
+    controls: Controls | None = None,
 ) -> DataFrame:
-    """Land an unchanged copy of the postings; returns control totals per period from that copy."""
-    warehouse = open_model(spark, source).warehouse.within(database, schema)
-    landed = publish(warehouse.scan(name), name, target)
-    return landed.groupBy("posting_period").agg(
+    """Land an unchanged copy of a source; returns control totals per period from that copy.
+
+    A source that lacks one of the control columns is refused before anything is written.
+    """
+    controls = controls or CONTROLS.get(name, Controls())
+    original = open_model(spark, source).warehouse.within(database, schema).scan(name)
+    require_columns(original, filter(None, controls), name)
+    period, amount, number, text = (F.col(column) if column else F.lit(None) for column in controls)
+    by_period = publish(original, name, target).groupBy(period.alias(controls.period or "period"))
+    return by_period.agg(
         F.count("*").alias("row_count"),
-        F.sum(F.expr(DEBIT.amount)).alias("debit"),
-        F.sum(F.expr(CREDIT.amount)).alias("credit"),
-        F.min("voucher_no").alias("first_voucher_no"),
-        F.max("voucher_no").alias("last_voucher_no"),
-        or_zero(F.sum(F.length("voucher_text"))).alias("text_chars"),
+        F.sum(F.when(amount > 0, amount)).alias("debit"),
+        F.sum(F.when(amount < 0, amount)).alias("credit"),
+        F.min(number).cast("bigint").alias("first_voucher_no"),
+        F.max(number).cast("bigint").alias("last_voucher_no"),
+        or_zero(F.sum(F.length(text))).alias("text_chars"),
     )
 
 
 def ledger_star_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Export every posting with the business codes of its dimensions, for analysts and auditors."""
-    model = open_model(spark, source)
+    model = open_model(spark, source).checked()
     wide = model.star_of(model.source("postings")).rows(*_EXPORT_COLUMNS)
     return publish(wide, "ledger_export", target)

@@ -1,9 +1,9 @@
 """Stored tables that are brought up to date from new postings, without a full load.
 
-A delivery is known by its name and takes effect once per store. The two jobs here replay an extract
-as deliveries named after their import dates, so running one again changes nothing. To keep a store
-current afterwards, pass each new delivery, under a new name, to ``merge_voucher_lines`` or
-``update_monthly_summary``.
+A job records the source files that it has taken in. Running it again into the same target applies
+the files that have arrived since, whatever their rows' import times, and otherwise changes nothing.
+To feed a store by other means, pass each delivery under a name of its own to
+``merge_voucher_lines`` or ``update_monthly_summary``; it takes effect once.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,12 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import last_closed_day
 from tallyhouse.functions.money import total
 from tallyhouse.model import Model, Source, open_model
-from tallyhouse.operators.upserts import (
-    merge_delivery,
-    parts_by_serial,
-    parts_by_year,
-    split_on_key,
-)
+from tallyhouse.operators.upserts import keyed_or_rejected, merge_delivery, month_locator
+from tallyhouse.sources.arrivals import arrivals
 from tallyhouse.sources.store import Delivery, Store, open_store
 
 VOUCHER_LINES = "voucher_lines"
@@ -32,13 +28,14 @@ _LINE_VALUES = ("created", "actual", "account_sk", "cost_centre_sk", "time_sk")
 _SUMMARY_KEY = ("month_start", "account_sk", "cost_centre_sk")
 
 
-def deliveries(postings: DataFrame, cuts: Sequence[date]) -> Iterator[tuple[Delivery, DataFrame]]:
-    """The postings, split at the given days by import time. Those without one come first."""
-    imported = F.col("created").cast("date")
+def deliveries(
+    postings: DataFrame, cuts: Sequence[date], table: str = VOUCHER_LINES, number: int = 0
+) -> Iterator[tuple[Delivery, DataFrame]]:
+    """An arrival's postings, split at the given days by import time. Those without one go first."""
     for start, end in zip([None, *cuts], [*cuts, None]):
-        rows = postings.where(imported >= start) if start else postings
-        rows = rows.where(imported.isNull() | (imported < end)) if end else rows
-        yield Delivery(f"imported {start or ''}..{end or ''}"), rows
+        rows = postings.where(f"created >= TIMESTAMP_NTZ '{start}'") if start else postings
+        rows = rows.where(f"created IS NULL OR created < TIMESTAMP_NTZ '{end}'") if end else rows
+        yield Delivery(f"{table} imported {start or ''}..{end or ''}", number), rows
 
 
 def merge_voucher_lines(store: Store, delivery: Delivery, postings: DataFrame) -> None:
@@ -46,15 +43,13 @@ def merge_voucher_lines(store: Store, delivery: Delivery, postings: DataFrame) -
 
     Rows without a voucher or sequence number go to the quarantine.
     """
-    lines, rejected = split_on_key(postings, _LINE_KEY)
 
     def latest_copy(copies: DataFrame) -> DataFrame:
         latest = F.max(F.struct(*_LINE_VALUES)).alias("latest")
         return copies.groupBy(*_LINE_KEY).agg(latest).select(*_LINE_KEY, "latest.*")
 
-    lines = lines.select(*_LINE_KEY, *_LINE_VALUES)
-    parts = parts_by_serial("voucher_no")
-    merge_delivery(store, VOUCHER_LINES, delivery, lines, latest_copy, parts, rejected)
+    lines = keyed_or_rejected(postings, _LINE_KEY, *_LINE_KEY, *_LINE_VALUES)
+    merge_delivery(store, VOUCHER_LINES, delivery, lines, latest_copy, "voucher_no")
 
 
 def ledger_incremental_merge(
@@ -63,41 +58,48 @@ def ledger_incremental_merge(
     target: str | None = None,
     cuts: Sequence[date] = (date(2025, 7, 1), date(2025, 8, 1), date(2025, 9, 1)),
 ) -> DataFrame:
-    """Build the table of current voucher lines from a first load and the deliveries after it."""
+    """Bring the table of current voucher lines up to date, delivery by delivery."""
     store = open_store(spark, target, VOUCHER_LINES)
-    for delivery, postings in deliveries(open_model(spark, source).source("postings"), cuts):
-        merge_voucher_lines(store, delivery, postings)
+    warehouse = open_model(spark, source).warehouse
+    for arrival in arrivals(store, VOUCHER_LINES, warehouse, "postings", may_repeat=True):
+        for delivery, postings in deliveries(arrival.rows, cuts, VOUCHER_LINES, arrival.number):
+            merge_voucher_lines(store, delivery, postings)
     return store.read(VOUCHER_LINES)
 
 
 def update_monthly_summary(
-    store: Store, delivery: Delivery, postings: DataFrame, model: Model
+    store: Store,
+    delivery: Delivery,
+    postings: DataFrame,
+    model: Model,
+    *,
+    is_update: bool = True,
+    afresh: bool = False,
 ) -> None:
     """Add new postings to the stored summary, however far back they are dated.
 
-    A rewritten cell records the delivery, how many rows it added, and the sum before it.
+    Beside its totals, a cell keeps ``actual_before`` any update, and the ``new_rows`` that updates
+    have added. With ``afresh``, the postings replace the summary.
     """
     rows = model.star_of(postings).rows(*_SUMMARY_KEY, "actual")
     new = rows.select(
         *_SUMMARY_KEY,
-        F.lit(1).cast("bigint").alias("row_count"),
+        F.lit(1).alias("row_count"),
         "actual",
-        F.lit(None).alias("actual_before"),
-        F.lit(None).alias("new_rows"),
-        F.lit(str(delivery)).alias("delivery"),
+        F.when(F.lit(not is_update), F.col("actual")).alias("actual_before"),
+        F.lit(int(is_update)).alias("new_rows"),
     )
 
     def add_up(cells: DataFrame) -> DataFrame:
-        is_new = F.col("delivery") == str(delivery)
         return cells.groupBy(*_SUMMARY_KEY).agg(
             F.sum("row_count").alias("row_count"),
             total("actual").alias("actual"),
-            total(F.when(~is_new, F.col("actual"))).alias("actual_before"),
-            F.count_if(is_new).alias("new_rows"),
-            F.lit(str(delivery)).alias("delivery"),
+            total("actual_before").alias("actual_before"),
+            F.sum("new_rows").alias("new_rows"),
         )
 
-    merge_delivery(store, MONTHLY_SUMMARY, delivery, new, add_up, parts_by_year("month_start"))
+    locator = month_locator(*_SUMMARY_KEY)
+    merge_delivery(store, MONTHLY_SUMMARY, delivery, new, add_up, locator, afresh=afresh)
 
 
 def ledger_month_restatement(
@@ -109,19 +111,11 @@ def ledger_month_restatement(
     """Store a monthly summary, update it with later postings, and show what was restated."""
     model = open_model(spark, source)
     store = open_store(spark, target, MONTHLY_SUMMARY)
-    first_load, update = deliveries(model.source("postings"), [stored_on])
-    for delivery, postings in (first_load, update):
-        update_monthly_summary(store, delivery, postings, model)
+    for arrival in arrivals(store, MONTHLY_SUMMARY, model.warehouse, "postings", may_repeat=False):
+        earlier, later = deliveries(arrival.rows, [stored_on], MONTHLY_SUMMARY, arrival.number)
+        update_monthly_summary(store, *earlier, model, is_update=False, afresh=arrival.is_whole)
+        update_monthly_summary(store, *later, model)
 
-    was_rewritten = F.col("delivery") == str(update[0])
-    new_rows = F.when(was_rewritten, F.col("new_rows")).otherwise(0)
     was_closed = F.col("month_start") <= last_closed_day(stored_on, model.calendar.closing_day)
-    before = F.when(was_rewritten, F.col("actual_before")).otherwise(F.col("actual"))
-    return store.read(MONTHLY_SUMMARY).select(
-        *_SUMMARY_KEY,
-        "row_count",
-        "actual",
-        before.alias("actual_before"),
-        new_rows.alias("new_rows"),
-        ((new_rows > 0) & was_closed).eqNullSafe(True).alias("is_restated"),
-    )
+    is_restated = ((F.col("new_rows") > 0) & was_closed).eqNullSafe(True)
+    return store.read(MONTHLY_SUMMARY).withColumn("is_restated", is_restated)

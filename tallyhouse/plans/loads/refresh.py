@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tallyhouse.model import Model, Source, open_model
 from tallyhouse.model.dimensions import DIMENSIONS, DimensionTable
 from tallyhouse.model.ledger import LEDGER_COLUMNS
-from tallyhouse.model.tables import TABLES
+from tallyhouse.model.tables import LEDGER_FILES, TABLES
 from tallyhouse.operators.summaries import latest_snapshot
 from tallyhouse.sources.schemas import DIMENSION_KEYS
-from tallyhouse.sources.shaping import append_by_name
+from tallyhouse.sources.shaping import append_by_name, few_rows
 from tallyhouse.sources.store import Update, open_store, publish
+from tallyhouse.sources.warehouse import FileWarehouse
 
 log = logging.getLogger(__name__)
 
@@ -65,18 +66,36 @@ def model_refresh(
     return written.groupBy("table_name").agg(F.count("row").alias("row_count"))
 
 
-def ledger_refresh(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Stack actuals, budget, opening balances and the latest order list into the stored ledger."""
+def ledger_refresh(
+    spark: SparkSession, source: Source, target: str | None = None, rebalance: bool = False
+) -> DataFrame:
+    """Stack actuals, budget, opening balances and the latest order list into the stored ledger.
+
+    ``rebalance`` spends a shuffle to get fewer files, each of few months.
+    """
     store = open_store(spark, target, "ledger")
     with store.update() as update:
-        _write_ledger(update, open_model(spark, source).checked())
+        _write_ledger(update, open_model(spark, source).checked(), rebalance)
     return store.read("ledger").selectExpr(*LEDGER_COLUMNS)
 
 
-def _write_ledger(update: Update, model: Model) -> None:
-    """Folders by reporting year and scenario let a report skip the rows it does not need."""
-    rows = model.star().rows(*LEDGER_COLUMNS, "year")
-    update.replace("ledger", rows, partition_by=["year", "scenario"])
+def _write_ledger(update: Update, model: Model, rebalance: bool = False) -> None:
+    """Folders by year and scenario, with rows in date order, let a report skip what it can.
+
+    The posting files that went in are recorded, so that the stream does not add them again.
+    """
+    folders = ["year", "scenario"]
+    rows = model.star().rows(*LEDGER_COLUMNS, "year", "month_no")
+    if rebalance:
+        rows = rows.hint("rebalance", *folders, "month_no")
+    in_order = rows.drop("month_no").sortWithinPartitions(*folders, "time_sk")
+    update.replace("ledger", in_order, partition_by=folders)
+
+    addresses = ([address] for address in model.source("postings").inputFiles())
+    files = few_rows(model.spark, addresses, {"source_file": "string"})
+    if isinstance(model.warehouse, FileWarehouse):
+        files = files.select(model.warehouse.file_name("postings", files[0]).alias("source_file"))
+    update.replace(LEDGER_FILES, files)
 
 
 def budget_load(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -1,17 +1,31 @@
 """Folders on whichever file system the Spark session can reach: local, HDFS or an object store."""
 
+import os
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class File(NamedTuple):
+    """A data file. ``name`` is what follows its folder's path; ``modified`` is in milliseconds."""
+
+    name: str
+    size: int
+    modified: int
+
+
 class Folder:
     """The few file operations that Spark's readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -33,6 +47,34 @@ class Folder:
         """The names of the folder's entries."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def files(self) -> Iterator[File]:
+        """The files at or below this path, except the hidden ones that Spark's readers skip."""
+        start = len(self.uri)
+        pending = [self._files.listStatusIterator(self._path)]
+        while pending:
+            if not pending[-1].hasNext():
+                pending.pop()
+                continue
+            entry = pending[-1].next()
+            name = entry.getPath().toString()[start:]
+            if name.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                pending.append(self._files.listStatusIterator(entry.getPath()))
+            else:
+                yield File(name, entry.getLen(), entry.getModificationTime())
+
+    def parquet_columns(self, name: str) -> set[str]:
+        """The column names in a file's footer. This takes no Spark job, unlike asking a reader."""
+        as_input = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
+        file = as_input(self._to_path(self.uri + name), self._files.getConf())
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
+        try:
+            fields = reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+        return set(re.findall(r"^  \w+ \S+ (\w+)(?= [({=]|;)", fields, re.MULTILINE))
+
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""
         stream = self._files.open(self._to_path(self._path, name))
@@ -49,7 +91,12 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._to_path(self._path, name)):
+        final = self._to_path(self._path, name)
+        if self._files.getScheme() == "file":
+            # A local rename would replace the file of a writer that came first; a link cannot.
+            os.link(*(self._files.makeQualified(path).toUri().getPath() for path in (draft, final)))
+            self._files.delete(draft, False)
+        elif self.has(name) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self._path.toString()}/{name} already exists")
 
 
@@ -59,11 +106,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        shared = spark.sparkContext.getCheckpointDir()
+        shared = _single_machine_folder()
     return f"{shared.rstrip('/')}/tallyhouse/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _single_machine_folder() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="tallyhouse-")
+
+
 def materialise(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, into the shared folder, and read them from there.
 

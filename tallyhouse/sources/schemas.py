@@ -36,6 +36,22 @@ DIMENSION_KEYS = {
     "code_lists": "code_sk",
 }
 
+# For each source that grows, a column whose ranges divide it fairly evenly.
+SPLIT_COLUMNS = {
+    "postings": "voucher_no",
+    "budget_lines": "cost_centre_sk",
+    "opening_balances": "cost_centre_sk",
+    "order_list": "posting_date",
+    "floor_areas": "cost_centre_sk",
+    "cost_centres": "cost_centre_sk",
+    "projects": "project_sk",
+    "project_details": "project_sk",
+    "suppliers": "supplier_sk",
+    "employments": "employee_no",
+    "work_schedules": "employee_no",
+    "fte_facts": "employee_no",
+}
+
 SOURCES: Mapping[str, Schema] = {
     "postings": {
         **columns_of("bigint", "voucher_no sequence_no"),
@@ -101,6 +117,16 @@ SOURCES: Mapping[str, Schema] = {
         "final_inspection": "date",
         **columns_of("bigint", "flag_mgmt flag_ext"),
     },
+    "project_details": {
+        **columns_of("bigint", "project_sk phase_order contractor_sk"),
+        **columns_of("string", "manager project_type phase"),
+        **columns_of("date", "planned_start planned_end"),
+    },
+    "suppliers": {"supplier_sk": "bigint", **columns_of("string", "supplier_no supplier_name")},
+    "maintenance_rules": {
+        **columns_of("bigint", "rule_sk line_no account_from account_to"),
+        **columns_of("string", "report line_name unit_code follow_up_code"),
+    },
     "code_lists": {
         "code_sk": "bigint",
         **columns_of("string", "list_name code name group_code group_name"),

@@ -1,6 +1,7 @@
 """Steps that shape a source into a model table. A column that is named must exist."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.parsing import integer_from_float, integer_from_text
-from tallyhouse.sources.schemas import Schema
+from tallyhouse.sources.schemas import Schema, ddl
 
 
 class MissingColumnError(ValueError):
@@ -73,7 +74,14 @@ def conform(frame: DataFrame, schema: Schema, table: str = "the table") -> DataF
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table."""
-    return spark.range(0).select().to(schema)
+    return spark.range(0).select().to(schema.toNullable())
+
+
+def few_rows(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
+    """A table of plain values at hand, in one partition and without a Python worker."""
+    as_json = json.dumps([dict(zip(schema, row)) for row in rows])
+    parsed = F.from_json(F.lit(as_json), f"array<struct<{ddl(schema)}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def append_by_name(*frames: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql import Sql
 from tallyhouse.sources.folders import Folder, work_folder
-from tallyhouse.sources.shaping import no_rows
+from tallyhouse.sources.shaping import append_by_name, no_rows
 
 _PART = "stored_part"
 _WHOLE = "all"
@@ -64,11 +64,11 @@ class Store:
         """Whether the delivery is already part of the stored tables."""
         return self._content["deliveries"].get(delivery.name, -1) >= delivery.number
 
-    def part_rule(self, table: str) -> Sql | None:
-        """The expression by which ``replace_parts`` has divided the table."""
-        return self._content["tables"][table]["part"]
+    def parts(self, table: str) -> list[int]:
+        """The numbers of the parts into which ``replace_parts`` has divided the table."""
+        return sorted(map(int, self._content["tables"][table]["folders"]))
 
-    def folders(self, table: str, parts: Collection[int] | None = None) -> list[str]:
+    def folders(self, table: str, parts: Collection[int | str] | None = None) -> list[str]:
         """The folders that hold a table or some of its parts. Unlisted folders are superseded."""
         folders = self._content["tables"][table]["folders"]
         chosen = folders if parts is None else folders.keys() & set(map(str, parts))
@@ -79,11 +79,12 @@ class Store:
         if table not in self.tables:
             raise LookupError(f"no table {table!r} has been published in {self.root}")
         schema = StructType.fromJson(self._content["tables"][table]["schema"])
-        folders = self.folders(table, parts)
-        if not folders:
-            return no_rows(self.spark, schema)
-        stored = self.spark.read.schema(schema).parquet(*folders)
-        return stored if stored.columns == schema.names else stored.to(schema)
+        whole = [] if parts is not None else self.folders(table, [_WHOLE])
+        # A table written whole may have subfolders, which Spark cannot read beside plain folders.
+        groups = whole, [folder for folder in self.folders(table, parts) if folder not in whole]
+        stored = [self.spark.read.schema(schema).parquet(*group) for group in groups if group]
+        rows = append_by_name(*stored) if stored else no_rows(self.spark, schema)
+        return rows if rows.columns == schema.names else rows.to(schema)
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace whole tables in one new version."""
@@ -91,6 +92,11 @@ class Store:
             for table, rows in tables.items():
                 update.replace(table, rows)
 
+    def note(self, delivery: Delivery) -> None:
+        """Record a delivery as applied, without changing a table."""
+        with self.update(delivery):
+            pass
+
     @contextmanager
     def update(self, delivery: Delivery | None = None) -> Iterator["Update"]:
         """Run the block's writes side by side, and publish them together if all succeed."""
@@ -142,23 +148,22 @@ class Update:
 
         self._start(table, rows, write, keeps_rest=True)
 
-    def replace_parts(self, table: str, rows: DataFrame, part: Sql) -> None:
-        """Replace the numbered parts that occur among the rows, and keep all other parts."""
+    def replace_parts(
+        self, table: str, rows: DataFrame, part: Sql, keeps_rest: bool = True
+    ) -> None:
+        """Replace the numbered parts that occur among the rows, and keep or drop all others."""
 
         def write(path: str) -> dict[str, str]:
-            rows.selectExpr("*", f"{part} AS {_PART}").write.parquet(path, partitionBy=_PART)
+            # Without this every task would write a file into every part.
+            by_part = rows.selectExpr("*", f"{part} AS {_PART}").hint("rebalance", _PART)
+            by_part.write.parquet(path, partitionBy=_PART)
             names = Folder(self._store.spark, path).names()
             return {name.split("=")[1]: name for name in names if name.startswith(_PART)}
 
-        self._start(table, rows, write, keeps_rest=True, part=part)
+        self._start(table, rows, write, keeps_rest)
 
     def _start(
-        self,
-        table: str,
-        rows: DataFrame,
-        write: Callable[[str], dict[str, str]],
-        keeps_rest: bool,
-        part: Sql | None = None,
+        self, table: str, rows: DataFrame, write: Callable[[str], dict[str, str]], keeps_rest: bool
     ) -> None:
         """``write`` fills a new folder, and returns the subfolder of each part that it wrote."""
         folder = f"data/{table}-{uuid.uuid4().hex}"
@@ -168,7 +173,7 @@ class Update:
             written = write(f"{self._store.root}/{folder}")
             return {label: f"{folder}/{name}".rstrip("/") for label, name in written.items()}
 
-        description = {"schema": rows.schema.toNullable().jsonValue(), "part": part}
+        description = {"schema": rows.schema.toNullable().jsonValue()}
         self.writes.append(_Write(table, description, keeps_rest, self._pool.submit(run)))
 
 

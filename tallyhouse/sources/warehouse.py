@@ -4,18 +4,32 @@ A source is addressed by database, schema and name. The first two belong to the
 may be left out where the place has no such levels.
 """
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import KW_ONLY, dataclass, field, replace
+from itertools import islice
 from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.schemas import SOURCES, ddl
-from tallyhouse.sources.shaping import conform
+from tallyhouse.sources.folders import File, Folder
+from tallyhouse.sources.schemas import SOURCES, SPLIT_COLUMNS, ddl
+from tallyhouse.sources.shaping import MissingColumnError, conform, no_rows
+
+_FOOTERS_AT_ONCE = 16
+
+# Databases share no error code for a missing table, only these wordings.
+_NO_SUCH_TABLE = re.compile(
+    r"invalid object name|no such table|unknown table|undefined name"
+    r"|\b(table|view|relation|object)\b.*(not exist|n't exist|not found|not be found)",
+    re.IGNORECASE,
+)
 
 
 class UnknownSourceError(LookupError):
@@ -46,10 +60,6 @@ class Warehouse(ABC):
         """The source in its declared schema, by the cheapest way that the place offers."""
         return self.load(name)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The source as a stream of the files that arrive, in its declared schema."""
-        raise NotImplementedError(f"{name} can be streamed only from files")
-
     def within(self, database: str | None, schema: str | None) -> Self:
         """The same warehouse, looking in another database or schema."""
         return replace(self, database=database or self.database, schema=schema or self.schema)
@@ -73,12 +83,56 @@ class FileWarehouse(Warehouse):
         return self._open(self.spark.read, name)
 
     def read(self, name: str) -> DataFrame:
-        """Parquet is taken to have the declared schema, which saves a job that inspects it."""
+        """Parquet is taken to have the declared types, which saves a job that inspects it.
+
+        A wrong type then stops the reader, but a missing column would read as null. So the names
+        are checked first, in the leading files.
+        """
         if self.format != "parquet":
             return self.load(name)
+        self.check_files(name, [file.name for file in islice(self.files(name), _FOOTERS_AT_ONCE)])
         return self._open(self.spark.read.schema(ddl(SOURCES[name])), name)
 
+    def files(self, name: str) -> Iterator[File]:
+        """The files that the source consists of just now."""
+        folder = Folder(self.spark, self._path(name))
+        if not folder.exists():
+            raise self._unknown(name, self.root)
+        return folder.files()
+
+    def file_name(self, name: str, address: Column) -> Column:
+        """What follows the source's folder in a file's address, wherever the warehouse lies."""
+        return F.substring_index(address, f"/{name}.{self.format}", -1)
+
+    def check_files(self, name: str, files: Iterable[str]) -> None:
+        """Fail if one of the source's files lacks a declared column."""
+        folder = Folder(self.spark, self._path(name))
+
+        def check(file: str) -> None:
+            if self.format == "parquet":
+                present = folder.parquet_columns(file)
+            else:
+                rows = self.spark.read.load(folder.uri + file, self.format, **self.options)
+                present = rows.columns
+            absent = (column for column in SOURCES[name] if column not in present)
+            if missing := [column for column in absent if f"/{column}=" not in file]:
+                raise MissingColumnError(f"{name}{file} has no column {', '.join(missing)}")
+
+        with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+            list(pool.map(check, files))
+
+    def load_files(self, name: str, files: Sequence[str]) -> DataFrame:
+        """Some of the source's files, each checked, as ``load`` would give them."""
+        if not files:
+            return no_rows(self.spark, StructType.fromDDL(ddl(SOURCES[name])))
+        self.check_files(name, files)
+        path = self._path(name)
+        options = {**self.options, "basePath": path} if any(files) else self.options
+        rows = self.spark.read.load([path + file for file in files], self.format, **options)
+        return conform(rows, SOURCES[name], name)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """The source as a stream of the files that arrive, in its declared schema."""
         path = self._path(name)
         if not Folder(self.spark, path).exists():
             raise self._unknown(name, self.root)
@@ -116,8 +170,9 @@ class CatalogWarehouse(Warehouse):
 class JdbcWarehouse(Warehouse):
     """Tables and views of a relational database.
 
-    ``split_on`` names a numeric or date column for each large source, which is then fetched in
-    ``connections`` parallel ranges. Rows where that column is null come with the first range.
+    Every source that grows is fetched in ``connections`` parallel ranges of a numeric or date
+    column; rows where it is null come with the first range. ``split_on`` names that column for
+    further sources, or another than the usual one.
     """
 
     url: str = field(repr=False)
@@ -127,11 +182,13 @@ class JdbcWarehouse(Warehouse):
 
     def scan(self, name: str) -> DataFrame:
         table = ".".join(_quoted(part, '"') for part in self._address(name))
+        column = self.split_on.get(name, SPLIT_COLUMNS.get(name))
         try:
-            return self._fetch(dbtable=table, **self._ranges(table, self.split_on.get(name)))
+            return self._fetch(dbtable=table, **self._ranges(table, column))
         except (Py4JJavaError, PySparkException) as error:
-            # Databases share no error code for a missing table, so theirs is attached as the cause.
-            raise self._unknown(name, "the database") from error
+            if _NO_SUCH_TABLE.search(str(error)):
+                raise self._unknown(name, "the database") from error
+            raise
 
     def _ranges(self, table: str, column: str | None) -> dict[str, str]:
         if column is None:

@@ -8,78 +8,110 @@ There is no watermark: in accounting, no posting is too late to count. State liv
 table rather than in executor memory, where it would grow without end.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.money import total
 from tallyhouse.model import Source, open_model
-from tallyhouse.model.ledger import from_postings
+from tallyhouse.model.ledger import ACTUALS, LEDGER_COLUMNS, from_postings
 from tallyhouse.model.segments import OPERATING_RESULT
+from tallyhouse.model.tables import LEDGER_FILES
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.upserts import (
+    keyed_or_rejected,
     merge_delivery,
-    parts_by_serial,
-    parts_by_year,
-    split_on_key,
+    month_locator,
+    serial_locator,
 )
-from tallyhouse.sources.folders import work_folder
 from tallyhouse.sources.shaping import no_rows
 from tallyhouse.sources.store import Delivery, Store, open_store
+from tallyhouse.sources.warehouse import FileWarehouse, Warehouse
 
 OPERATING_RESULTS = "operating_result"
 ORDER_LINES = "order_lines"
 
-_INGESTED_COLUMNS = tuple(
+_SHOWN_COLUMNS = tuple(
     """scenario voucher_no time_sk posting_date company_sk account_sk cost_centre_sk project_sk
     actual voucher_text""".split()
 )
 
 
-def _run(writer: DataStreamWriter, progress: str, every: str | None) -> None:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.option("checkpointLocation", progress).trigger(**trigger).start().awaitTermination()
-
-
-def _keep_current(
-    stream: DataFrame,
-    table: str,
-    merge: Callable[[Store, Delivery, DataFrame], None],
-    target: str | None,
-    every: str | None,
-) -> DataFrame:
-    """Merge each batch into a stored table. A batch that is replayed after a stop is skipped."""
-    spark = stream.sparkSession
-    store = open_store(spark, target, table)
-
-    def merge_batch(batch: DataFrame, number: int) -> None:
-        merge(store, Delivery(table, number), batch)
-
-    _run(stream.writeStream.foreachBatch(merge_batch), f"{store.root}/progress/{table}", every)
-    if table not in store.tables:
-        merge(store, Delivery(f"{table} before any file"), no_rows(spark, stream.schema))
-    return store.read(table)
+class _Feed:
+    """A source's files as a stream. Each file is checked for its columns before it takes effect."""
+
+    def __init__(self, warehouse: Warehouse, source: str, files_per_batch: int | None):
+        if not isinstance(warehouse, FileWarehouse):
+            raise ValueError(f"{source} can be streamed only from files")
+        self._warehouse, self._source = warehouse, source
+        self._stream = warehouse.stream(source, files_per_batch)
+        self._checked: set[str] = set()
+        self._check_new_files()
+        self.file_name = warehouse.file_name(source, F.col("_metadata.file_path"))
+
+    def _check_new_files(self) -> None:
+        names = {file.name for file in self._warehouse.files(self._source)}
+        self._warehouse.check_files(self._source, names - self._checked)
+        self._checked = names
+
+    def keep_current(
+        self,
+        table: str,
+        merge: Callable[[Store, Delivery, DataFrame], None],
+        target: str | None,
+        every: str | None,
+        columns: Sequence[Column | str] = ("*",),
+    ) -> DataFrame:
+        """Merge each batch into a stored table. A batch that is replayed after a stop is skipped.
+
+        Name the ``columns`` in use: Spark cannot prune them across the boundary to ``merge``.
+        """
+        stream = self._stream.select(*columns)
+        spark = stream.sparkSession
+        root = open_store(spark, target, table).root
+
+        def merge_batch(batch: DataFrame, number: int) -> None:
+            self._check_new_files()
+            merge(Store(spark, root), Delivery(table, number), batch)
+
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(merge_batch).trigger(**trigger)
+        writer.option("checkpointLocation", f"{root}/progress/{table}").start().awaitTermination()
+        store = Store(spark, root)
+        if table not in store.tables:
+            merge(store, Delivery(f"{table} before any file"), no_rows(spark, stream.schema))
+        return store.read(table)
 
 
 def stream_ledger_ingest(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    columns: Iterable[str] = _INGESTED_COLUMNS,
+    columns: Iterable[str] = _SHOWN_COLUMNS,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Append arriving postings to a ledger table, each exactly once.
+    """Append arriving postings to the ledger in a store, each exactly once.
 
-    By default it has the columns most asked for; ``columns`` may name any or all of the ledger's.
+    They get all the ledger's columns, so reports on the published model see them at once. Files
+    that a full refresh has loaded are passed over. Returns ``columns`` of the ledger's actuals.
     """
-    postings = open_model(spark, source).warehouse.stream("postings", files_per_batch)
-    rows = from_postings(postings).select(*columns)
-    root = target or work_folder(spark, "ledger-feed")
-    table = f"{root}/ledger"
-    _run(rows.writeStream.format("parquet").option("path", table), f"{root}/progress/ledger", every)
-    return spark.read.schema(rows.schema).parquet(table)
+    model = open_model(spark, source)
+    feed = _Feed(model.warehouse, "postings", files_per_batch)
+
+    def append(store: Store, delivery: Delivery, postings: DataFrame) -> None:
+        if store.has_applied(delivery):
+            return
+        if LEDGER_FILES in store.tables:
+            postings = lookup(postings, store.read(LEDGER_FILES), ["source_file"], "left_anti")
+        rows = model.star_of(from_postings(postings)).rows(*LEDGER_COLUMNS, "year")
+        with store.update(delivery) as update:
+            update.append("ledger", rows)
+
+    with_file = ["*", feed.file_name.alias("source_file")]
+    ledger = feed.keep_current("ledger", append, target, every, with_file)
+    return ledger.where(F.col("scenario") == ACTUALS).select(*columns)
 
 
 def stream_operating_result(
@@ -103,14 +135,12 @@ def stream_operating_result(
     def merge(store: Store, delivery: Delivery, postings: DataFrame) -> None:
         in_scope = model.star_of(postings).rows(*cell, "actual", "created", where=OPERATING_RESULT)
         rows = in_scope.selectExpr(*cell, "1L AS row_count", "actual", "created AS latest_import")
-        parts = parts_by_year("month_start")
-        merge_delivery(store, OPERATING_RESULTS, delivery, rows, add_up, parts)
+        locator = month_locator("month_start", "cost_centre_sk")
+        merge_delivery(store, OPERATING_RESULTS, delivery, rows, add_up, locator)
 
-    # Spark cannot prune columns across the boundary to a batch function.
-    postings = model.warehouse.stream("postings", files_per_batch).select(
-        "time_sk", "account_sk", "cost_centre_sk", "actual", "created"
-    )
-    return _keep_current(postings, OPERATING_RESULTS, merge, target, every)
+    columns = ["time_sk", "account_sk", "cost_centre_sk", "actual", "created"]
+    feed = _Feed(model.warehouse, "postings", files_per_batch)
+    return feed.keep_current(OPERATING_RESULTS, merge, target, every, columns)
 
 
 def merge_order_lines(store: Store, delivery: Delivery, orders: DataFrame) -> None:
@@ -118,8 +148,9 @@ def merge_order_lines(store: Store, delivery: Delivery, orders: DataFrame) -> No
 
     Rows without a case, a line or a freeze go to the quarantine.
     """
-    complete, rejected = split_on_key(orders, ["case_no", "line_no", "frozen_on"])
-    lines = complete.selectExpr(
+    lines = keyed_or_rejected(
+        orders,
+        ["case_no", "line_no", "frozen_on"],
         "lower(case_no) AS case_key",
         "line_no",
         "frozen_on AS first_frozen_on",
@@ -135,12 +166,11 @@ def merge_order_lines(store: Store, delivery: Delivery, orders: DataFrame) -> No
                 F.min("first_frozen_on").alias("first_frozen_on"),
                 F.max(F.struct("last_frozen_on", "amount_orig", "order_status")).alias("last"),
             )
-            .select("*", "last.*")
-            .select(*lines.columns)
+            .select("*", "last.last_frozen_on", "last.order_status", "last.amount_orig")
+            .drop("last")
         )
 
-    parts = parts_by_serial("bigint(regexp_substr(case_key, '[0-9]{1,18}'))")
-    merge_delivery(store, ORDER_LINES, delivery, lines, last_state, parts, rejected)
+    merge_delivery(store, ORDER_LINES, delivery, lines, last_state, serial_locator("case_key"))
 
 
 def stream_order_status(
@@ -151,5 +181,5 @@ def stream_order_status(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the last known state of every order line, also of closed cases, while freezes arrive."""
-    orders = open_model(spark, source).warehouse.stream("order_list", files_per_batch)
-    return _keep_current(orders, ORDER_LINES, merge_order_lines, target, every)
+    feed = _Feed(open_model(spark, source).warehouse, "order_list", files_per_batch)
+    return feed.keep_current(ORDER_LINES, merge_order_lines, target, every)

@@ -1,11 +1,15 @@
 """Holding a job's result against its SQL statement."""
 
 import math
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
+from pyspark import Accumulator
 
 from tallyhouse.sources.schemas import SOURCES
+from tallyhouse.sources.warehouse import FileWarehouse
 
 
 def run_sql(sql, folder):
@@ -55,3 +59,30 @@ def as_dict(frame, keys=1):
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def counting(frame, counter):
+    """The same rows, added to an accumulator each time that any job reads them."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema)
+
+
+@dataclass(frozen=True)
+class CountingWarehouse(FileWarehouse):
+    """Counts the postings that are read, also by jobs that the final plan does not show."""
+
+    counter: Accumulator | None = None
+
+    def _open(self, reader, name):
+        rows = super()._open(reader, name)
+        return counting(rows, self.counter) if name == "postings" else rows
+
+
+def rows_written(folder):
+    """The rows of each Parquet file below a folder."""
+    return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet")}

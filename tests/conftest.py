@@ -63,4 +63,6 @@ def model_of(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def tables():
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample extracts")
     return Path(os.environ["TEST_DATA_DIR"])

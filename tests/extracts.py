@@ -245,4 +245,28 @@ def awkward_tables(seed):
         "employments": make.facts("employments", 60, pools),
         "work_schedules": make.facts("work_schedules", 150, pools),
         "fte_facts": make.facts("fte_facts", 400, pools),
+        "suppliers": make.members("supplier_sk", 30, supplier_no=["S1", "s1", "", " S2", "S3"]),
+        "project_details": make.members(
+            "project_sk",
+            18,
+            manager=["Vacant", "vacant", "Kim"],
+            phase=["Design", "Build"],
+            phase_order=[1, 2, -1],
+            contractor_sk=[-2, 1, 99],
+            planned_end=["2020-02-29", "2025-09-14", "2025-09-15", date.max],
+        )[2:],
+        "maintenance_rules": [
+            rule | {"report": ("segment", "development")[key % 2], "line_no": key % 5}
+            for key, rule in enumerate(
+                make.members(
+                    "rule_sk",
+                    16,
+                    line_name=["Repairs", "Tenant's choice"],
+                    account_from=[None, 0, 4513, 7000],
+                    account_to=[None, 4513, 4921],
+                    unit_code=[None, "ny", "OM", "NY ", ""],
+                    follow_up_code=[None, "907", "900"],
+                )
+            )
+        ],
     }

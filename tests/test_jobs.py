@@ -1,5 +1,6 @@
 """Every job against its SQL statement: on sample, awkward and empty extracts."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -15,7 +16,7 @@ FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "InP
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, tables, tmp_path_factory):
+def outcomes(request, spark, tmp_path_factory):
     """The selected jobs' results. They run side by side, to keep all cores busy."""
     # The awkward extracts take the paths meant for large data, in a zone with daylight saving.
     strained = spark.newSession()
@@ -23,10 +24,11 @@ def outcomes(request, spark, tables, tmp_path_factory):
         strained.conf.set(name, value)
     scratch = tmp_path_factory.mktemp("extracts")
     inputs = {
-        "sample": (spark, str(tables / "sf0.01")),
         "awkward": (strained, write_extracts(scratch / "awkward", **awkward_tables(seed=1))),
         "empty": (spark, write_extracts(scratch / "empty")),
     }
+    if "TEST_DATA_DIR" in os.environ:
+        inputs["sample"] = spark, str(request.getfixturevalue("tables") / "sf0.01")
 
     def run(name, extracts):
         session, folder = inputs[extracts]
@@ -39,13 +41,15 @@ def outcomes(request, spark, tables, tmp_path_factory):
         if item.module is request.module
     ]
     pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, *case) for case in selected}
+    yield {case: pool.submit(run, *case) for case in selected if case[1] in inputs}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("extracts", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job(outcomes, name, extracts):
+def test_job(request, outcomes, name, extracts):
+    if extracts == "sample":
+        request.getfixturevalue("tables")
     plan, result, expected = outcomes[name, extracts].result()
     assert not [step for step in FORBIDDEN_STEPS if step in plan]
     assert result.num_rows or extracts == "empty"

@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date
+from inspect import signature
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,14 +10,16 @@ from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.catalogue import jobs
 from tallyhouse.model import PublishedModel
-from tallyhouse.operators.upserts import QUARANTINE
+from tallyhouse.operators.upserts import QUARANTINE, merge_delivery, month_locator, serial_locator
 from tallyhouse.plans.loads import increments, refresh
 from tallyhouse.plans.quality.source_checks import load_error_audit
 from tallyhouse.plans.specification import sql_for
+from tallyhouse.sources.arrivals import VanishedFileError
+from tallyhouse.sources.schemas import SOURCES
 from tallyhouse.sources.shaping import MissingColumnError
 from tallyhouse.sources.store import Delivery, Store
-from tallyhouse.sources.warehouse import FileWarehouse
-from tests.comparison import as_dict, assert_same_rows, plan_of, run_sql
+from tallyhouse.sources.warehouse import CatalogWarehouse, FileWarehouse
+from tests.comparison import as_dict, assert_same_rows, counting, plan_of, rows_written, run_sql
 from tests.extracts import arrow_table, awkward_tables, codes, posting, write_extracts
 
 
@@ -86,6 +89,21 @@ def test_a_missing_column_stops_the_load_even_if_it_would_be_dropped(spark, tmp_
     assert Store(spark, tmp_path / "out").tables == []
 
 
+@pytest.mark.parametrize(
+    "name",
+    """ledger_star_export ledger_incremental_merge ledger_month_restatement stream_ledger_ingest
+    stream_operating_result month_end_report_pack unbalanced_vouchers segment_report""".split(),
+)
+def test_postings_without_amounts_stop_every_job_before_it_writes(spark, tmp_path, name):
+    source, job = write_extracts(tmp_path / "in"), jobs()[name]
+    damaged = arrow_table("postings", [posting("2025-01-01", 5)]).drop_columns("actual")
+    pq.write_table(damaged, f"{source}/postings.parquet")
+    target = {"target": str(tmp_path / "out")} if "target" in signature(job).parameters else {}
+    with pytest.raises(MissingColumnError, match="postings has no column actual"):
+        job(spark, source, **target)
+    assert not (tmp_path / "out").exists()
+
+
 def test_the_ledger_loads_unreadable_cells_as_null(spark, tmp_path):
     source = write_extracts(tmp_path)
     postings = arrow_table("postings", [{"voucher_no": 1}, {"voucher_no": 2}])
@@ -146,12 +164,30 @@ def test_deliveries_may_come_in_any_order_and_twice(spark, tmp_path, voucher_lin
     assert set(store.deliveries) == {delivery for delivery, _ in voucher_lines}
 
 
-def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path, voucher_lines):
-    store = Store(spark, tmp_path)
-    increments.merge_voucher_lines(store, *voucher_lines[0])
-    before = set(store.folders(increments.VOUCHER_LINES))
-    increments.merge_voucher_lines(store, *voucher_lines[1])
-    assert (len(before), len(before & set(store.folders(increments.VOUCHER_LINES)))) == (2, 1)
+@pytest.mark.parametrize(
+    "locator",
+    [
+        "id",
+        month_locator("DATE '2025-05-01'", "id"),
+        serial_locator("translate(string(id), '0123456789', 'abcdefghij')"),
+    ],
+)
+def test_a_merge_costs_what_its_delivery_costs(spark, tmp_path, locator):
+    store, counter = Store(spark, tmp_path), spark.sparkContext.accumulator(0)
+
+    def merge(name, rows):
+        before = rows_written(tmp_path)
+        counted = counting(rows, counter)
+        merge_delivery(store, "keys", Delivery(name), counted, type(rows).distinct, locator)
+        return [count for file, count in rows_written(tmp_path).items() if file not in before]
+
+    assert merge("small start", spark.range(10)) == [10]
+    grown = merge("growth", spark.range(120_000, numPartitions=16))
+    assert len(grown) == len(store.parts("keys")) == 12
+    (rewritten,) = merge("one row", spark.range(60_000, 60_001))
+    assert max(*grown, rewritten) <= 20_000
+    assert counter.value == 10 + 120_000 + 1
+    assert store.read("keys").count() == store.read("keys").distinct().count() == 120_000
 
 
 def test_a_summary_is_updated_from_new_postings_alone_and_only_once(spark, model_of, tmp_path):
@@ -162,3 +198,74 @@ def test_a_summary_is_updated_from_new_postings_alone_and_only_once(spark, model
         increments.update_monthly_summary(store, Delivery(name), model.source("postings"), model)
     summary = store.read(increments.MONTHLY_SUMMARY).select("month_start", "row_count", "actual")
     assert as_dict(summary) == {date(2024, 5, 1): (1, 10), date(2025, 5, 1): (2, 23), None: (1, 4)}
+
+
+MERGES = [increments.ledger_incremental_merge, increments.ledger_month_restatement]
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    """A source whose postings are a folder, and a function that puts a file of them there."""
+    source, rows = tmp_path / "in", awkward_tables(seed=6)["postings"]
+    (source / "postings.parquet").mkdir(parents=True)
+    for name in SOURCES.keys() - {"postings"}:
+        pq.write_table(arrow_table(name, []), source / f"{name}.parquet")
+
+    def deliver(name, part):
+        pq.write_table(arrow_table("postings", rows[part]), source / "postings.parquet" / name)
+
+    return source, deliver
+
+
+@pytest.mark.parametrize("job", MERGES)
+def test_a_rerun_takes_in_new_and_changed_files_and_nothing_twice(spark, tmp_path, inbox, job):
+    source, deliver = inbox
+
+    def run():
+        result = job(spark, str(source), str(tmp_path / "out"))
+        assert_same_rows(result.toArrow(), run_sql(sql_for(job), source))
+        return Store(spark, tmp_path / "out").version
+
+    deliver("first.parquet", slice(500))
+    run()
+    # Its rows have every import time that the first file's have, and null ones.
+    deliver("second.parquet", slice(500, 900))
+    assert run() == run()
+    deliver("second.parquet", slice(500, 1200))
+    run()
+
+
+def test_a_file_that_arrives_after_a_stop_does_not_double_the_others(
+    spark, tmp_path, inbox, monkeypatch
+):
+    source, deliver = inbox
+    job, update = increments.ledger_month_restatement, increments.update_monthly_summary
+
+    def stop_at_the_update(*arguments, is_update=True, **options):
+        if is_update:
+            raise InterruptedError
+        update(*arguments, is_update=False, **options)
+
+    deliver("first.parquet", slice(500))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(increments, "update_monthly_summary", stop_at_the_update)
+        job(spark, str(source), str(tmp_path / "out"))
+    deliver("second.parquet", slice(500, 900))
+    result = job(spark, str(source), str(tmp_path / "out"))
+    assert_same_rows(result.toArrow(), run_sql(sql_for(job), source))
+
+    elsewhere = tmp_path / "compacted" / "postings.parquet"
+    spark.read.parquet(f"{source}/postings.parquet").write.parquet(str(elsewhere))
+    with pytest.raises(VanishedFileError, match="first.parquet"):
+        job(spark, str(elsewhere.parent), str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("job", MERGES)
+def test_a_source_without_files_is_taken_in_whole_on_every_run(spark, tmp_path, inbox, job):
+    source, deliver = inbox
+    session = spark.newSession()
+    for name, part in (("first.parquet", slice(200)), ("second.parquet", slice(200, 300))):
+        deliver(name, part)
+        session.read.parquet(f"{source}/postings.parquet").createOrReplaceTempView("postings")
+        result = job(session, CatalogWarehouse(session), str(tmp_path / "out"))
+    assert_same_rows(result.toArrow(), run_sql(sql_for(job), source))

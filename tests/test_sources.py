@@ -103,6 +103,48 @@ def test_a_database_view_is_fetched_in_parallel_ranges(bounds, ranges):
     assert request.get("partitionColumn") == ("voucher_no" if ranges else None)
 
 
+def test_a_growing_source_is_split_by_default_and_a_fixed_one_is_not():
+    session = MagicMock()
+    session.read.load.return_value.first.return_value = (5, 900)
+    expected = {"postings": "voucher_no", "fte_facts": "employee_no", "accounts": None}
+    for name, column in expected.items():
+        JdbcWarehouse(session, "jdbc:example").scan(name)
+        assert session.read.load.call_args.kwargs.get("partitionColumn") == column
+
+
+@pytest.mark.parametrize("problem", ["Login failed for user", "No suitable driver"])
+def test_other_database_errors_are_not_taken_for_an_unknown_source(problem):
+    database = JdbcWarehouse(MagicMock(), "jdbc:example")
+    database.spark.read.load.side_effect = PySparkException(problem)
+    with pytest.raises(PySparkException, match=problem):
+        database.scan("postings")
+
+
+def test_another_source_is_extracted_or_refused_before_anything_is_written(spark, tmp_path):
+    budget = [{"time_sk": 20250101, "budget_t0": amount, "voucher_no": 4} for amount in (5, -2)]
+    areas = [{"time_sk": "20250131", "area_m2": 70}]
+    source = write_extracts(tmp_path / "in", budget_lines=budget, floor_areas=areas)
+
+    def extract(name):
+        return source_extract(spark, source, str(tmp_path / "out"), name=name).collect()
+
+    assert extract("budget_lines") == [(20250101, 2, 5, -2, 4, 4, 0)]
+    assert extract("floor_areas") == [("20250131", 1, 70, None, None, None, 0)]
+    with pytest.raises(MissingColumnError, match="accounts has no column posting_period"):
+        extract("accounts")
+    assert Store(spark, tmp_path / "out").tables == ["budget_lines", "floor_areas"]
+
+
+def test_columns_that_are_folder_names_count_as_present(spark, tmp_path):
+    rows = FileWarehouse(spark, write_extracts(tmp_path / "in", employments=[{"employee_no": 7}]))
+    by_employee = rows.scan("employments").write.partitionBy("employee_no")
+    by_employee.parquet(f"{tmp_path}/a b/employments.parquet")
+    warehouse = FileWarehouse(spark, f"{tmp_path}/a b")
+    files = [file.name for file in warehouse.files("employments")]
+    for found in (warehouse.read("employments"), warehouse.load_files("employments", files)):
+        assert [row.employee_no for row in found.collect()] == [7]
+
+
 def test_work_folders_lie_in_the_shared_folder_and_a_cluster_must_name_one():
     session = MagicMock()
     session.conf.get.return_value = "hdfs:///shared/"

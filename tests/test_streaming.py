@@ -5,12 +5,17 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.model import PublishedModel
+from tallyhouse.model.ledger import LEDGER_COLUMNS
 from tallyhouse.operators.upserts import QUARANTINE
+from tallyhouse.plans.loads.refresh import model_refresh
+from tallyhouse.plans.segments.business import segment_report
 from tallyhouse.plans.specification import sql_for
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.warehouse import FileWarehouse
 from tallyhouse.streaming import feeds
 from tests.comparison import assert_same_rows, run_sql
-from tests.extracts import arrow_table, awkward_tables
+from tests.extracts import arrow_table, awkward_tables, posting
 
 FEEDS = [
     (feeds.stream_ledger_ingest, "postings"),
@@ -55,3 +60,34 @@ def test_a_stream_resumes_after_a_stop_in_mid_batch(spark, tmp_path, job, stream
     if streamed == "order_list":
         keys = [(row["case_no"], row["line_no"], row["frozen_on"]) for row in rows]
         assert Store(spark, target).read(QUARANTINE).count() == sum(None in key for key in keys)
+
+
+def test_reports_see_a_streamed_posting_once_across_restarts_and_refreshes(spark, tmp_path):
+    source, target = tmp_path / "in", str(tmp_path / "out")
+    open_inbox(source, "postings")
+
+    def deliver(amount):
+        row = posting("2025-03-01", amount, web_url="https://example.org/invoice")
+        file = source / "postings.parquet" / f"month end å {amount}.parquet"
+        pq.write_table(arrow_table("postings", [row]), file)
+
+    def stream():
+        return feeds.stream_ledger_ingest(spark, str(source), target, LEDGER_COLUMNS)
+
+    def reported():
+        report = segment_report(spark, PublishedModel(FileWarehouse(spark, str(source)), target))
+        return report.where("ordinal = 0").first().amount
+
+    deliver(1)
+    model_refresh(spark, str(source), target)
+    deliver(20)
+    assert [row.web_url for row in stream().collect()] == ["https://example.org/invoice"] * 2
+    stream()
+    assert reported() == 21
+
+    deliver(300)
+    model_refresh(spark, str(source), target)
+    assert reported() == 321
+    deliver(4000)
+    stream()
+    assert reported() == 4321
