@@ -18,9 +18,6 @@ from tallyhouse.model.measures import RESULT_ACCOUNTS, measures_named
 from tallyhouse.operators.report import evaluate
 from tallyhouse.sources.folders import materialise
 
-# A ledger that grows or shrinks faster than this in a year is being built up or wound down.
-_YEARLY_GROWTH_LIMITS = (0.8, 1.25)
-
 
 def forecast_months(series: DataFrame, key: str, history: int) -> DataFrame:
     """Add a ``forecast`` to gap-free series of ``actual`` by ``month``, which counts from 0.
@@ -33,9 +30,9 @@ def forecast_months(series: DataFrame, key: str, history: int) -> DataFrame:
     years = max(history // 24, 1)
     later = F.sum(F.when(month >= 12 * years, F.abs(known)))
     earlier = F.sum(F.when(month < history - 12 * years, F.abs(known)))
-    lowest, highest = map(F.lit, _YEARLY_GROWTH_LIMITS)
-    yearly_growth = F.coalesce(F.pow(F.try_divide(later, earlier), 1 / years), F.lit(1.0))
-    growth = series.select(F.greatest(lowest, F.least(highest, yearly_growth))).scalar()
+    # Where either stretch has nothing booked, there is no rate to be seen.
+    factor = F.coalesce(F.try_divide(F.nullifzero(later).cast("double"), earlier), F.lit(1.0))
+    growth = series.select(F.pow(factor, 1 / years)).scalar()
 
     # A fixed order of summation makes the floating-point results repeatable.
     every_row = (Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,5 +1,6 @@
 """Cost centres with a similar mix of costs."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -15,6 +16,8 @@ from tallyhouse.operators.report import evaluate
 from tallyhouse.operators.scopes import Scope, above, equals, known
 from tallyhouse.sources.folders import materialise
 
+log = logging.getLogger(__name__)
+
 COST_LINES = {
     "operations_share": segments.OPERATIONS_ROW,
     "maintenance_share": segments.MAINTENANCE_ROW,
@@ -23,17 +26,23 @@ COST_LINES = {
 }
 
 
-def assign_peer_groups(rows: DataFrame, features: Sequence[str], groups: int) -> DataFrame:
-    """Add a ``peer_group``, from 0, found by k-means on the feature columns."""
+def assign_peer_groups(
+    rows: DataFrame, features: Sequence[str], groups: int, max_passes: int = 100
+) -> DataFrame:
+    """Add a ``peer_group``, from 0, by k-means on the features. Warns if they have not settled."""
     if rows.isEmpty():
         return rows.withColumn("peer_group", F.lit(0))
     points = rows.withColumn("features", array_to_vector(F.array(*features)))
     # The default solver fails if there are fewer distinct points than groups.
-    centres = KMeans(k=groups, seed=1, maxIter=100, tol=1e-3, solver="row").fit(points)
+    centres = KMeans(k=groups, seed=1, maxIter=max_passes, tol=1e-3, solver="row").fit(points)
+    if centres.summary.numIter >= max_passes:
+        log.warning("the peer groups may not have settled after %d passes", max_passes)
     return centres.setPredictionCol("peer_group").transform(points).drop("features")
 
 
-def cost_centre_peer_groups(spark: SparkSession, source: Source, groups: int = 5) -> DataFrame:
+def cost_centre_peer_groups(
+    spark: SparkSession, source: Source, groups: int = 5, max_passes: int = 100
+) -> DataFrame:
     """Group cost centres by their cost mix, giving peers to compare with besides their district."""
     figures = {name: ACTUAL.within(equals("row_index", row)) for name, row in COST_LINES.items()}
     on_cost_lines = equals("row_index", *COST_LINES.values())
@@ -45,4 +54,4 @@ def cost_centre_peer_groups(spark: SparkSession, source: Source, groups: int = 5
     )
     shares = [ratio(f"coalesce({name}, 0)", "all_costs").alias(name) for name in COST_LINES]
     mixes = materialise(costs.select("cost_centre_sk", *shares), "cost-mixes")
-    return assign_peer_groups(mixes, list(COST_LINES), groups)
+    return assign_peer_groups(mixes, list(COST_LINES), groups, max_passes)

@@ -112,9 +112,10 @@ def test_forecasts_beat_last_years_figures(spark, tables):
     assert of_forecast < 0.8 * float(of_last_year)
 
 
-def test_forecasts_follow_season_and_growth_and_never_see_the_future(spark, model_of):
+@pytest.mark.parametrize("growth", [1.05, 1.5, 0.7])
+def test_forecasts_follow_season_and_growth_and_never_see_the_future(spark, model_of, growth):
     def heating(year, month):
-        return int((3000 if month < 4 else 1000) * 1.05 ** (year - 2020 + month / 12))
+        return int((3000 if month < 4 else 1000) * growth ** (year - 2020 + month / 12))
 
     months = [(year, month) for year in range(2020, 2025) for month in range(1, 13)][:56]
     history = [posting(f"{y}-{m:02}-15", heating(y, m), account_sk=1) for y, m in months]
