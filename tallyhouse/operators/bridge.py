@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import narrow_totals
-from tallyhouse.operators.joins import fits_broadcast, spread_join
+from tallyhouse.operators.joins import fits_broadcast, sieve, spread_join
+from tallyhouse.sources.folders import materialise
+
+# Distinct keys are broadcast up to this size even if the session's threshold is lower, since the
+# only other way is to shuffle the rows that they select.
+_KEY_LIST_BYTES = 4 << 20
 
 
 def sums_across_bridge(
@@ -53,16 +58,19 @@ def sums_across_bridge(
 
 def matching_rows(rows: DataFrame, text: str, other: DataFrame, other_text: str) -> DataFrame:
     """The rows that at least one row of the other side refers to. Works in either direction."""
-    referred_to = other.select(F.lower(other_text).alias("_link")).distinct()
+    referred_to = materialise(other.select(F.lower(other_text).alias("_link")).distinct(), "links")
     linked = rows.withColumn("_link", F.lower(text))
-    return spread_join(linked, referred_to, ["_link"], "left_semi").drop("_link")
+    if fits_broadcast(referred_to, _KEY_LIST_BYTES):
+        return linked.join(F.broadcast(referred_to), "_link", "left_semi").drop("_link")
+    likely = materialise(sieve(linked, F.col("_link"), referred_to), "linked-rows")
+    return spread_join(likely, referred_to, ["_link"], "left_semi").drop("_link")
 
 
 def narrow_to_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Shed rows that a later join to ``keys`` would not match, if that takes no shuffle.
+    """Shed, without a shuffle, rows that a later join to ``keys`` would not match.
 
-    Where the keys are too many to broadcast, all rows stay, to be summed by key before that join.
+    Where the keys are too many to broadcast, a sieve stands in and lets a few such rows through.
     """
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys.distinct()), key, "left_semi")
-    return rows
+    return sieve(rows, F.col(key), keys)

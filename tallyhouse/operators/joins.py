@@ -37,6 +37,11 @@ def fits_broadcast(frame: DataFrame, allowance: int = 0) -> bool:
     return estimated_bytes(frame) <= max(threshold, allowance)
 
 
+def is_worth_spreading(keys: DataFrame) -> bool:
+    """Whether a table of join keys is large enough for one of them to overload a task."""
+    return estimated_bytes(keys) > _as_bytes(keys.sparkSession.conf.get(SPREAD_SETTING, "1m"))
+
+
 def sieve(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """Drop, without a shuffle, most rows whose ``key`` is not in the one-column table ``keys``.
 
@@ -81,11 +86,10 @@ def spread_join(
     """
     keys = list(keys)
     census = (rows if census is None else census).selectExpr(*keys)
-    settings = rows.sparkSession.conf
-    if estimated_bytes(census) <= _as_bytes(settings.get(SPREAD_SETTING, "1m")):
+    if not is_worth_spreading(census):
         return rows.join(table, keys, how)
 
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     if counts is None:
         counts = census.where(has_key).groupBy(*keys).count()

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import narrow_totals
 from tallyhouse.functions.sql import ALL_ROWS, SO_FAR, Sql, over
-from tallyhouse.operators.joins import repeat_across
+from tallyhouse.operators.joins import lookup, repeat_across
 from tallyhouse.sources.folders import materialise
 
 _HEATS = 1024
 _MAX_BLOCKS = 500_000
 _MIN_BLOCK_ROWS = 128
+_HIT_RANGES_BYTES = 4 << 20
 
 
 def largest(rows: DataFrame, by: Sequence[str], member: str, amount: str, count: int) -> DataFrame:
@@ -34,15 +36,44 @@ def largest(rows: DataFrame, by: Sequence[str], member: str, amount: str, count:
 
 
 def monetary_unit_sample(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], amount: str, points: int
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    amount: str,
+    points: int,
+    range_bits: int = 4,
 ) -> DataFrame:
     """The rows hit by evenly spaced points along each group's running total of a positive amount.
 
     Point ``k`` lies at ``(k - 0.5) / points`` of the total. Adds ``hits`` and ``population_total``.
 
-    The rows are sorted across all tasks and cut into blocks of even size, whatever the groups. The
-    blocks' totals tell where each starts, and only blocks that hold a point are looked into.
+    The population is not sorted. It is summed by ranges of ``2 ** range_bits`` values of the first
+    ``order`` column, a serial number, and only the ranges that hold a point are put in order.
+    """
+    number = F.shiftright(order[0], range_bits).alias("_number")
+    ranged = rows.withColumn("_range", F.struct(*by, number))
+    totals = narrow_totals(ranged.groupBy("_range").agg(F.sum(amount).alias("_total")))
+    hit = _at_points(totals.select("*", "_range.*"), by, ["_number"], "_total", points)
+    hit = hit.selectExpr("_range", "_running - _total AS _start", "population_total")
+    hit = materialise(narrow_totals(hit), "hit-ranges")
+    within = lookup(ranged, hit, ["_range"], "inner", allowance=_HIT_RANGES_BYTES).drop("_range")
+    stretch = [*by, "_start", "population_total"]
+    sample = _at_points(materialise(within, "hit-rows"), stretch, order, amount, points)
+    return sample.select(*rows.columns, "hits", "population_total")
+
+
+def _at_points(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], amount: str, points: int
+) -> DataFrame:
+    """The rows that points hit, with their ``hits``, ``_running`` total and ``population_total``.
+
+    A group that is only a stretch of its population has its ``_start`` and ``population_total``
+    among ``by``. The rows are sorted across all tasks and cut into blocks of even size, whatever
+    the groups. The blocks' totals tell where each starts, and only blocks with a point are read.
     """
+    start = "_start" if "_start" in by else "0"
+    whole = f"sum(_size) {over(by, '_block', ALL_ROWS)} AS population_total"
+    total = [] if "_start" in by else [whole]
     # The input partition breaks ties, so that even a run of identical rows is split.
     in_order = rows.withColumn("_row", F.spark_partition_id()).orderBy(*by, *order, "_row")
     numbered = materialise(in_order.withColumn("_row", F.monotonically_increasing_id()), "sorted")
@@ -60,11 +91,8 @@ def monetary_unit_sample(
     blocks_hit = (
         numbered.groupBy(*block)
         .agg(F.sum(amount).alias("_size"))
-        .selectExpr(
-            "*",
-            f"sum(_size) {over(by, '_block', SO_FAR)} AS _end",
-            f"sum(_size) {over(by, '_block', ALL_ROWS)} AS population_total",
-        )
+        .selectExpr("*", f"{start} + sum(_size) {over(by, '_block', SO_FAR)} AS _end", *total)
+        .transform(narrow_totals)
         .where(f"{hits('_end', '_size')} > 0")
     )
     candidates = numbered.join(
@@ -74,6 +102,7 @@ def monetary_unit_sample(
     return (
         repeat_across(candidates, blocks_hit, block)
         .selectExpr("*", running)
-        .selectExpr(*rows.columns, f"{hits('_running', amount)} AS hits", "population_total")
+        .transform(narrow_totals)
+        .selectExpr("*", f"{hits('_running', amount)} AS hits")
         .where("hits > 0")
     )

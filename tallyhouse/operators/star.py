@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import sparse_sum
 from tallyhouse.functions.sql import Sql, named
 from tallyhouse.operators.calendar import Calendar
-from tallyhouse.operators.joins import fits_broadcast, spread_join
+from tallyhouse.operators.joins import fits_broadcast, is_worth_spreading, spread_join
 from tallyhouse.operators.scopes import EVERYTHING, Comparison, Condition, Scope
+from tallyhouse.sources.folders import materialise
 
 
 class UnknownAttributeError(ValueError):
@@ -66,16 +67,23 @@ class Star:
         lookups = _Lookups(self, columns, Scope(where))
         rows = lookups.join_small()
         if lookups.has_large:
-            rows = lookups.join_large(rows.selectExpr(*lookups.still_needed(rows)))
+            rows = lookups.join_large(rows.selectExpr(*lookups.still_needed(rows)), lookups.fact)
         return rows.selectExpr(*columns)
 
+    @property
+    def attributes(self) -> set[str]:
+        """All that a report on this fact can name."""
+        own = set(self.fact.columns)
+        linked = (dimension.attributes for dimension in self.dimensions if dimension.key in own)
+        return own.union(*linked, self.calendar.attributes() if "time_sk" in own else ())
+
     def sums(
         self, sums: Mapping[str, Sum], by: Sequence[str], where: Condition = EVERYTHING
     ) -> DataFrame:
         """All the sums together, for each group that has rows passing ``where``.
 
-        If a dimension is too large to broadcast, the fact is first summed by its key, so that only
-        subtotals are shuffled to meet it.
+        If a dimension is too large to broadcast, the fact is first summed by its key. It is still
+        read once, and only the subtotals are searched for busy keys and shuffled to meet it.
         """
         where = Scope(where)
         sums = {name: Sum(amount, scope - where) for name, (amount, scope) in sums.items()}
@@ -94,7 +102,8 @@ class Star:
             early = {
                 name: Sum(amount, lookups.early(scope)) for name, (amount, scope) in sums.items()
             }
-            rows = lookups.join_large(add_up(rows, lookups.still_needed(rows), early))
+            subtotals = materialise(add_up(rows, lookups.still_needed(rows), early), "subtotals")
+            rows = lookups.join_large(subtotals, subtotals)
             sums = {name: Sum(name, lookups.late(entry.scope)) for name, entry in sums.items()}
         return add_up(rows, by, sums)
 
@@ -108,9 +117,10 @@ class _Lookups:
     """
 
     def __init__(self, star: Star, shown: Sequence[str], where: Scope, scopes: Scope = EVERYTHING):
-        self._fact, self._shown, self._where = _within_span(star, where), shown, where
+        self.fact, self._shown, self._where = _within_span(star, where), shown, where
         self._all_conditions = Scope(where, scopes)
-        own = set(star.fact.columns)
+        self._types = dict(star.fact.dtypes)
+        own = set(self._types)
         tests = [test for test in self._all_conditions.comparisons if test.attribute not in own]
         self._flags = {test: f"_test{index}" for index, test in enumerate(tests)}
         self._small: list[tuple[str, DataFrame]] = []
@@ -121,7 +131,9 @@ class _Lookups:
         for dimension, attributes in _owners(star, [name for name in wanted if name not in own]):
             members, is_small = dimension.members(attributes)
             columns = [dimension.key, *(name for name in attributes if name in shown)]
-            columns += named({self._flags[t]: t.sql() for t in tests if t.attribute in attributes})
+            if decided := [test for test in tests if test.attribute in attributes]:
+                self._types = dict(members.dtypes) | self._types
+                columns += named({self._flags[t]: self._holds(t, t.attribute) for t in decided})
             group = self._small if is_small else self._large
             group.append((dimension.key, members.selectExpr(*columns)))
             if not is_small:
@@ -134,15 +146,24 @@ class _Lookups:
 
     def join_small(self) -> DataFrame:
         """The fact with its small dimensions, filtered as far as they allow."""
-        rows = self._fact
+        rows = self.fact
         for key, members in self._small:
             rows = rows.join(F.broadcast(members), key, "left")
         return self._keep(rows, self.early(self._where))
 
-    def join_large(self, rows: DataFrame) -> DataFrame:
-        """Fact rows or subtotals with the large dimensions, filtered by what those decide."""
+    def join_large(self, rows: DataFrame, census: DataFrame) -> DataFrame:
+        """Fact rows or subtotals with the large dimensions, filtered by what those decide.
+
+        One pass over ``census`` counts the keys of all the dimensions.
+        """
+        keys = list(dict.fromkeys(key for key, _ in self._large))
+        census, counts = census.select(*keys), {}
+        if is_worth_spreading(census):
+            by_each_key = census.groupingSets([[key] for key in keys], *keys)
+            counted = materialise(by_each_key.count(), "keys")
+            counts = {key: counted.dropna(subset=key) for key in keys}
         for key, members in self._large:
-            rows = spread_join(rows, members, [key], census=self._fact)
+            rows = spread_join(rows, members, [key], census=census, counts=counts.get(key))
         return self._keep(rows, self.late(self._where))
 
     def early(self, scope: Scope) -> Scope:
@@ -163,8 +184,11 @@ class _Lookups:
     def outcome(self, test: Comparison) -> Sql:
         """Whether a joined row passes the comparison."""
         if test in self._flags:
-            return f"coalesce({self._flags[test]}, {test.holds_for('NULL')})"
-        return test.sql()
+            return f"coalesce({self._flags[test]}, {self._holds(test, 'NULL')})"
+        return self._holds(test, test.attribute)
+
+    def _holds(self, test: Comparison, value: Sql) -> Sql:
+        return test.holds_for(value, self._types[test.attribute])
 
     def _keep(self, rows: DataFrame, scope: Scope) -> DataFrame:
         return rows.where(scope.sql(self.outcome)) if scope else rows

@@ -8,6 +8,7 @@ from tallyhouse.functions.sql import named
 from tallyhouse.model import Source, open_model
 from tallyhouse.model.ledger import ACTUALS
 from tallyhouse.operators.calendar import DATED
+from tallyhouse.operators.joins import estimated_bytes
 from tallyhouse.operators.ranking import monetary_unit_sample
 from tallyhouse.sources.schemas import AMOUNT
 
@@ -70,5 +71,7 @@ def audit_sample(spark: SparkSession, source: Source, points: int = 25) -> DataF
         "company_sk", "year", "voucher_no", "sequence_no", "account_sk", "actual", where=DATED
     )
     order = ["voucher_no", "sequence_no", "actual", "account_sk"]
-    sample = monetary_unit_sample(debits, ["company_sk", "year"], order, "actual", points)
+    # Ranges that widen with the root of the ledger's size keep both steps of the search small.
+    bits = min(max(estimated_bytes(model.source("postings")).bit_length() // 2 - 7, 3), 16)
+    sample = monetary_unit_sample(debits, ["company_sk", "year"], order, "actual", points, bits)
     return narrow_totals(sample)

@@ -1,6 +1,7 @@
 """Properties of the plans that matter once the tables are large or skewed."""
 
 import re
+import uuid
 from fractions import Fraction
 from itertools import accumulate
 
@@ -11,13 +12,15 @@ from tallyhouse.catalogue import jobs
 from tallyhouse.model import open_model
 from tallyhouse.model.ledger import ACTUALS
 from tallyhouse.model.measures import ACTUAL
+from tallyhouse.operators import bridge
 from tallyhouse.operators.calendar import DATED
-from tallyhouse.operators.joins import fits_broadcast, lookup, spread_join
+from tallyhouse.operators.joins import fits_broadcast, lookup, sieve, spread_join
 from tallyhouse.operators.ranking import largest, monetary_unit_sample
 from tallyhouse.operators.report import evaluate
 from tallyhouse.operators.scopes import Scope, equals
 from tallyhouse.operators.summaries import sums_with_distinct
-from tests.comparison import plan_of
+from tallyhouse.sources import folders
+from tests.comparison import CountingWarehouse, plan_of, rows_written
 
 
 def posting_scans(plan):
@@ -73,12 +76,68 @@ def test_calendar_filters_reach_the_scan_with_room_for_looking_back(spark, table
     assert pushed_keys(this_year, grains=["month"]) == ["20240101", "20251231"]
 
 
-def test_large_dimensions_are_joined_to_subtotals(spark, tables, as_if_huge):
-    plan = plan_of(jobs()["segment_management"](spark, str(tables / "sf0.001")))
+@pytest.fixture
+def passes_of(spark, tables):
+    """Run a job; returns its final plan and how many times all its jobs read the postings."""
+
+    def run(name):
+        folder, counter = tables / "sf0.001", spark.sparkContext.accumulator(0)
+        result = jobs()[name](spark, CountingWarehouse(spark, str(folder), counter=counter))
+        plan = plan_of(result)
+        result.collect()
+        return plan, counter.value / spark.read.parquet(f"{folder}/postings.parquet").count()
+
+    return run
+
+
+@pytest.fixture
+def scratch(tmp_path, monkeypatch):
+    """The folder that receives this test's intermediate tables."""
+    monkeypatch.setattr(folders, "work_folder", lambda *_: str(tmp_path / uuid.uuid4().hex))
+    return tmp_path
+
+
+@pytest.mark.parametrize("name", ["segment_report", "segment_management", "management_ytd_report"])
+def test_with_large_dimensions_a_report_still_reads_the_postings_once(passes_of, as_if_huge, name):
+    plan, passes = passes_of(name)
     assert set(re.findall(r"SortMergeJoin \[(\w+)#", plan)) == {"cost_centre_sk", "project_sk"}
-    down_to_postings = plan[: plan.index("FileScan")]
-    assert down_to_postings.count("SortMergeJoin") == 2
-    assert down_to_postings.rindex("SortMergeJoin") < down_to_postings.index("partial_sum(actual")
+    assert passes == 1
+
+
+def test_large_dimensions_are_joined_to_subtotals(spark, tables, as_if_huge, scratch):
+    star = open_model(spark, tables / "sf0.001").star(ACTUALS)
+    report = evaluate(star, {"actual": ACTUAL}, ["cost_centre_no", "unit_code"])
+    plan = plan_of(report)
+    assert plan.count("SortMergeJoin") == 2 and not posting_scans(plan)
+    pairs = star.fact.select("cost_centre_sk", "project_sk").distinct().count()
+    assert max(rows_written(scratch).values()) == pairs
+
+
+def test_one_census_serves_all_large_dimensions_of_an_export(passes_of, as_if_huge):
+    assert passes_of("ledger_star_export")[1] == 2
+
+
+def test_a_selective_drill_through_shuffles_no_postings(passes_of, as_if_huge):
+    plan, passes = passes_of("postings_behind_orders")
+    assert passes == 1 and "Exchange hashpartitioning" not in plan
+
+
+def test_too_many_keys_to_broadcast_still_thin_out_the_rows(spark, as_if_huge, monkeypatch):
+    rows = spark.range(100_000).selectExpr("nullif(concat('WO-', id), 'WO-7') AS text")
+    keys = spark.range(0, 100_000, 20).selectExpr("concat('WO-', id) AS text")
+    narrowed = bridge.narrow_to_keys(rows, keys, "text")
+    assert narrowed.intersect(keys).count() == 5000 and narrowed.count() < 5050
+    assert sieve(rows, F.col("text"), keys.limit(0)).count() == 0
+    monkeypatch.setattr(bridge, "_KEY_LIST_BYTES", 0)
+    matching = bridge.matching_rows(rows, "text", keys, "text")
+    assert sorted(matching.collect()) == sorted(keys.collect())
+
+
+def test_the_sample_does_not_write_its_population(spark, scratch):
+    rows = spark.range(1_000_000).selectExpr("id div 4 AS voucher", "id % 89 + 1 AS amount")
+    sample = monetary_unit_sample(rows, [], ["voucher", "amount"], "amount", 25, range_bits=6)
+    assert sample.selectExpr("sum(hits)").first()[0] == 25
+    assert sum(rows_written(scratch).values()) < 20_000
 
 
 def test_a_broadcast_depends_on_the_measured_size(spark, configure):
