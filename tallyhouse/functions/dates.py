@@ -49,10 +49,15 @@ def is_month_end(day: Sql) -> Sql:
     return f"({day} = last_day({day}))"
 
 
+def months_before(day: Sql, months: int) -> Sql:
+    """The same date some months earlier. A month end stays a month end."""
+    earlier = f"add_months({day}, -{months})"
+    return f"if({is_month_end(day)}, last_day({earlier}), {earlier})"
+
+
 def year_before(day: Sql) -> Sql:
     """The same date a year earlier. A month end stays a month end, so no leap day is lost."""
-    earlier = f"add_months({day}, -12)"
-    return f"if({is_month_end(day)}, last_day({earlier}), {earlier})"
+    return months_before(day, 12)
 
 
 def previous_month_end(day: date) -> date:

@@ -1,5 +1,7 @@
 """Display texts for report cells. Numbers round half away from zero; a blank stays blank."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,27 @@ def percent_text(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.concat(percent.cast("string"), F.lit(" %"))
 
 
+class Format(NamedTuple):
+    """How a figure is written: as a number with so many decimals, or as a percentage."""
+
+    decimals: int = 0
+    is_percentage: bool = False
+
+    def text(self, value: ColumnOrName, per: ColumnOrName | None = None) -> Column:
+        """The text of a value, or of the exact quotient of two decimals."""
+        if per is None:
+            # Ten decimals hold every cent in millions, but not the noise in a double's last bits.
+            value, per = as_column(value).try_cast("decimal(30,10)"), F.lit(1)
+        if self.is_percentage:
+            return percent_text(value, per)
+        return number_text(F.try_divide(value, per), self.decimals)
+
+
+WHOLE = Format()
+TWO_DECIMALS = Format(decimals=2)
+PERCENTAGE = Format(is_percentage=True)
+
+
 def day_text(day: ColumnOrName) -> Column:
     """``2025-09-15``."""
     return F.date_format(day, "yyyy-MM-dd")

@@ -114,6 +114,30 @@ DIMENSIONS = {
     )
 }
 
+# Registers that are kept outside the model and always read from their sources.
+REGISTERS = {
+    "supplier": DimensionTable("supplier", "suppliers", "supplier_sk", {}, grows=True),
+    "project_detail": DimensionTable(
+        "project_detail", "project_details", "project_sk", {}, grows=True
+    ),
+}
+
+# Labels that are put in order by a companion attribute.
+SORT_KEYS = {
+    "line_name": "row_index",
+    "account_name": "account_no",
+    **{f"level{level}_name": f"level{level}_id" for level in range(1, 6)},
+    "segment_name": "segment_code",
+    "kind_name": "kind_code",
+    "counterparty_name": "counterparty_no",
+    "main_activity_name": "main_activity",
+    "district": "district_code",
+    "phase": "phase_order",
+    "weekday_name": "weekday_no",
+    **dict.fromkeys(("month_name", "month_short_name", "month_label"), "month_no"),
+    "year_label": "year",
+}
+
 _SECOND_STEPS = {table.link.dimension for table in DIMENSIONS.values() if table.link}
 
 # The dimensions that a key of the ledger points straight to.

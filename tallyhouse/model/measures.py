@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping
 from typing import TypeVar
 
+from tallyhouse.functions.formats import PERCENTAGE, TWO_DECIMALS
 from tallyhouse.model.ledger import ACTUALS, LEDGER_AMOUNTS
 from tallyhouse.operators.measures import Measure
 from tallyhouse.operators.scopes import equals
@@ -11,14 +12,16 @@ Item = TypeVar("Item")
 
 RESULT_ACCOUNTS = equals("account_type", "result")
 BALANCE_ACCOUNTS = equals("account_type", "balance")
+CANCELLED = equals("order_status", "cancelled")
 
-ROWS = Measure("Rows", "1")
+ROWS = Measure("Rows", "1", format=TWO_DECIMALS)
 POSTINGS = Measure("Postings", f"CASE WHEN scenario = '{ACTUALS}' THEN 1 END")
 ACTUAL = Measure("Actual", "actual")
 DEBIT = Measure("Debit", "CASE WHEN actual > 0 THEN actual END")
 CREDIT = Measure("Credit", "CASE WHEN actual < 0 THEN actual END")
 BUDGETED = Measure("Budget", "budget_t0")
 ORDERED = Measure("Ordered", "amount_orig")
+# The ledger has no order status, so this needs rows from which cancelled orders have been taken.
 UNINVOICED = Measure("Uninvoiced", "amount_orig - least(amount_orig, coalesce(match_erp, 0))")
 FLOOR_AREA = Measure("Floor area", "area_m2")
 
@@ -27,10 +30,12 @@ FLOOR_AREA = Measure("Floor area", "area_m2")
 OVER_BUDGET = Measure("Actual-Budget", "coalesce(actual, -budget_t0)")
 BALANCE = Measure("Balance", "coalesce(opening_balance, actual)")
 
-BUDGET_SHARE = Measure("Budget share %", BUDGETED.amount, per=ACTUAL.amount)
-BUDGET_USED = Measure("Förbrukningsgrad", ACTUAL.amount, per=BUDGETED.amount)
-ACTUAL_PER_POSTING = Measure("Actual/posting", ACTUAL.amount, per=POSTINGS.amount)
-AVERAGE_DEBIT = Measure("Debit/posting", DEBIT.amount, per="CASE WHEN actual > 0 THEN 1 END")
+BUDGET_SHARE = Measure("Budget share %", BUDGETED.amount, per=ACTUAL.amount, format=PERCENTAGE)
+BUDGET_USED = Measure("Förbrukningsgrad", ACTUAL.amount, per=BUDGETED.amount, format=PERCENTAGE)
+ACTUAL_PER_POSTING = Measure("Actual/posting", ACTUAL.amount, POSTINGS.amount, format=TWO_DECIMALS)
+AVERAGE_DEBIT = Measure(
+    "Debit/posting", DEBIT.amount, per="CASE WHEN actual > 0 THEN 1 END", format=TWO_DECIMALS
+)
 
 # What a user can choose by name: the sum of each amount column, and the measures above.
 MEASURES = {column: Measure(column, column) for column in LEDGER_AMOUNTS} | {
@@ -41,7 +46,6 @@ MEASURES = {column: Measure(column, column) for column in LEDGER_AMOUNTS} | {
     "credit": CREDIT,
     "budget": BUDGETED,
     "ordered": ORDERED,
-    "uninvoiced": UNINVOICED,
     "over_budget": OVER_BUDGET,
     "closing_balance": BALANCE,
     "budget_share": BUDGET_SHARE,

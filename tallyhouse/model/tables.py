@@ -11,11 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model import ledger
-from tallyhouse.model.dimensions import DIMENSIONS, LEDGER_DIMENSIONS, DimensionTable
+from tallyhouse.model.dimensions import (
+    DIMENSIONS,
+    LEDGER_DIMENSIONS,
+    REGISTERS,
+    SORT_KEYS,
+    DimensionTable,
+)
 from tallyhouse.operators.calendar import Calendar
 from tallyhouse.operators.joins import fits_broadcast, link_by_text
 from tallyhouse.operators.measures import Measure
 from tallyhouse.operators.star import Dimension, Members, Star
+from tallyhouse.operators.stocks import Stock
+from tallyhouse.sources.folders import materialise
 from tallyhouse.sources.shaping import append_by_name
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.warehouse import FileWarehouse, Warehouse
@@ -26,6 +34,9 @@ CALENDAR = Calendar(first=date(2020, 1, 1), last=date(2026, 12, 31), today=date(
 
 TABLES = ("ledger", "budget", "order_list", "floor_area", "calendar", *DIMENSIONS)
 
+# Beside a stored ledger: the posting files that its last full refresh has loaded.
+LEDGER_FILES = "ledger_files"
+
 # A list that does not grow is broadcast up to this size even if the session's threshold is lower.
 _FIXED_LIST_BYTES = 4 << 20
 
@@ -55,6 +66,18 @@ class Model:
         model._read = self.warehouse.load
         return model
 
+    def pinned(self) -> Self:
+        """A model on which several reports see the same rows, although the sources change.
+
+        Files are listed once in any case. Other sources are copied when they are first used.
+        """
+        if isinstance(self.warehouse, FileWarehouse):
+            return self
+        model = copy(self)
+        model._sources = {}
+        model._read = lambda name: materialise(self.source(name), name)
+        return model
+
     def source(self, name: str) -> DataFrame:
         """A source table, with the columns that the model's own tables leave out."""
         if name not in self._sources:
@@ -62,7 +85,7 @@ class Model:
         return self._sources[name]
 
     def table(self, name: str) -> DataFrame:
-        """One of ``TABLES``."""
+        """One of ``TABLES`` or ``REGISTERS``."""
         match name:
             case "ledger":
                 return self.ledger(*ledger.SCENARIOS)
@@ -74,7 +97,15 @@ class Model:
                 return self.source("floor_areas")
             case "calendar":
                 return self.calendar.days(self.spark)
-        return DIMENSIONS[name].load(self.source(DIMENSIONS[name].source))
+        dimension = (DIMENSIONS | REGISTERS)[name]
+        return dimension.load(self.source(dimension.source))
+
+    def labels(self, label: str) -> DataFrame:
+        """One of ``SORT_KEYS`` and its sort key, for each member of the table that has them."""
+        for table in (DIMENSIONS | REGISTERS).values():
+            if label in table.columns:
+                return self.table(table.name).select(label, SORT_KEYS[label])
+        return self.calendar.days(self.spark).select(label, SORT_KEYS[label])
 
     def ledger(self, *scenarios: str) -> DataFrame:
         """The ledger's rows of the given scenarios."""
@@ -95,6 +126,11 @@ class Model:
         amounts = (part for measure in measures for part in (measure.amount, measure.per) if part)
         return self.star(*ledger.scenarios_behind(amounts))
 
+    def floor_area(self) -> Stock:
+        """The lettable area, which is measured per cost centre and letting segment."""
+        readings = self.star_of(self.table("floor_area"))
+        return Stock(readings, ("cost_centre_sk", "segment_sk"), "area_m2")
+
     def star_of(self, fact: DataFrame) -> Star:
         """Any table that has ledger keys, with the model's dimensions.
 
@@ -102,7 +138,7 @@ class Model:
         member, and null where the row falls to the blank member.
         """
         dimensions = []
-        for table in LEDGER_DIMENSIONS:
+        for table in (*LEDGER_DIMENSIONS, *REGISTERS.values()):
             attributes = {*table.columns, f"{table.name}_member"} - {table.key}
             if table.link:
                 attributes.update(DIMENSIONS[table.link.dimension].columns)
@@ -112,6 +148,9 @@ class Model:
     def _members(self, table: DimensionTable, wanted: Collection[str]) -> Members:
         rows = self.table(table.name)
         is_small = fits_broadcast(rows, 0 if table.grows else _FIXED_LIST_BYTES)
+        if not is_small:
+            in_use = {table.key, *wanted, table.link and table.link.attribute}
+            is_small = fits_broadcast(rows.selectExpr(*in_use.intersection(table.columns)))
         if f"{table.name}_member" in wanted:
             rows = rows.withColumn(f"{table.name}_member", F.col(table.key))
         further = table.link and DIMENSIONS[table.link.dimension]
@@ -126,7 +165,7 @@ class Model:
 class PublishedModel(Model):
     """The snapshot that a model refresh has published. All its tables are of the same refresh.
 
-    The warehouse is read only by jobs that need source columns, such as the import time.
+    The warehouse is read only for registers and for source columns, such as the import time.
     """
 
     def __init__(self, warehouse: Warehouse, path: str):
@@ -139,7 +178,7 @@ class PublishedModel(Model):
         super().__init__(warehouse, Calendar(*days.first()))
 
     def table(self, name: str) -> DataFrame:
-        return self._store.read(name)
+        return super().table(name) if name in REGISTERS else self._store.read(name)
 
     def ledger(self, *scenarios: str) -> DataFrame:
         return self.table("ledger").where(F.col("scenario").isin(*scenarios))

@@ -14,7 +14,7 @@ from tallyhouse.functions.dates import (
     tertial,
 )
 from tallyhouse.functions.sql import Sql, literal, named
-from tallyhouse.operators.scopes import Scope, known
+from tallyhouse.operators.scopes import Scope, equals, known
 
 # A row is dated if its time_sk is exactly the key of a day in the calendar.
 DATED = known("calendar_date")
@@ -22,6 +22,7 @@ DATED = known("calendar_date")
 # The labels of a month whose books are closed, and of every later month.
 CLOSED_MONTH = "Stängd månad"
 FUTURE_MONTH = "Framtida månad"
+CLOSED = equals("month_state", CLOSED_MONTH)
 
 # A saved report that filters on one of these labels moves on by itself when a month closes.
 DEFAULT_MONTH = "Last closed month"
@@ -32,6 +33,16 @@ _RECURRING = """day_no weekday_no weekday_name iso_week is_first_day is_last_day
     month_no month_name month_short_name""".split()
 
 
+def _type_of(attribute: str) -> str:
+    """A calendar attribute's Spark type, which its name tells."""
+    if attribute.startswith("is_"):
+        return "boolean"
+    if attribute.endswith(("_date", "_start")):
+        return "date"
+    is_text = "year_" in attribute or attribute.endswith(("name", "label", "state", "code"))
+    return "string" if is_text else "int"
+
+
 @dataclass(frozen=True)
 class Calendar:
     """The days that can be reported on. A month's books close on ``closing_day`` of the next."""
@@ -82,7 +93,9 @@ class Calendar:
     def passes(self, scope: Scope, day: Sql = "calendar_date") -> Sql:
         """Whether a date meets conditions on the calendar's attributes."""
         attributes = self.attributes(day)
-        return scope.sql(lambda test: test.holds_for(attributes[test.attribute]))
+        return scope.sql(
+            lambda test: test.holds_for(attributes[test.attribute], _type_of(test.attribute))
+        )
 
     def attributes(self, day: Sql = "calendar_date") -> dict[str, Sql]:
         """All that the calendar knows about a date."""

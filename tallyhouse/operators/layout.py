@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import Sql, named
+from tallyhouse.operators.joins import repeat_across
 
 
 def items_as_rows(
@@ -22,3 +23,15 @@ def sort_position(within: Sequence[str], sort_keys: Sequence[str]) -> Column:
     Missing keys come first, texts sort by code point, and equal keys share a place.
     """
     return F.dense_rank().over(Window.partitionBy(*within).orderBy(*sort_keys))
+
+
+def with_label_position(cells: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``<label>_position``, given the label and the sort key of a list's members.
+
+    A label that several members share sorts by their least key. No label comes first, as 0.
+    """
+    label, key = members.columns
+    position = f"{label}_position"
+    least = members.dropna(subset=label).groupBy(label).agg(F.min(key).alias(key))
+    places = least.select(label, sort_position([], [key]).alias(position))
+    return repeat_across(cells, places, [label]).fillna({position: 0})

@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from tallyhouse.functions.blanks import ratio_sql
+from tallyhouse.functions.formats import WHOLE, Format
 from tallyhouse.functions.sql import Sql
 from tallyhouse.operators.scopes import EVERYTHING, Condition, Scope
 
@@ -22,6 +23,7 @@ class Measure:
     amount: Sql
     per: Sql | None = None
     scope: Scope = EVERYTHING
+    format: Format = WHOLE
 
     def within(self, *outer: Condition) -> "Measure":
         """The measure under further conditions. Its own scope wins on the attributes it names."""

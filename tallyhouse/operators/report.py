@@ -9,9 +9,10 @@ from math import prod
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.blanks import add_sql
+from tallyhouse.functions.formats import Format
 from tallyhouse.functions.money import narrow_totals
 from tallyhouse.functions.sql import Sql, named
-from tallyhouse.operators.calendar import DATED
+from tallyhouse.operators.calendar import DATED, Calendar
 from tallyhouse.operators.display import UNITS, positive_sign, scaled
 from tallyhouse.operators.grid import Grid, Reading
 from tallyhouse.operators.joins import repeat_across
@@ -36,6 +37,11 @@ class Figure:
     scale: int = UNITS
     positive: bool = False
 
+    @property
+    def format(self) -> Format:
+        """How it is written. An item's format overrides the measure's."""
+        return self.time.format or self.measure.format
+
     def weights(self) -> Counter[Reading]:
         """How often each reading counts. One that cancels out stays, as it turns blank into 0."""
         weights: Counter[Reading] = Counter()
@@ -68,6 +74,7 @@ def evaluate(
     *,
     rollup: Sequence[str] = (),
     grains: Sequence[str] = (),
+    every_series: bool = False,
 ) -> DataFrame:
     """One row per cell, with a column for each figure.
 
@@ -82,7 +89,8 @@ def evaluate(
 
     ``grains`` gives each cell a row for every ``grain`` and ``period_start`` of the calendar, and
     leaves out undated rows. Conditions on the calendar then choose the periods and their days, but
-    a time item still reads the days before them, back to the start of the previous year.
+    a time item still reads the days before them, back to the start of the previous year. Rows of
+    other years are not read, unless ``every_series`` asks for their cells too.
     """
     figures = {
         name: Figure(figure) if isinstance(figure, Measure) else figure
@@ -90,13 +98,13 @@ def evaluate(
     }
     if not grains and any(figure.time != VALUE for figure in figures.values()):
         raise ValueError("a time item needs a grain")
-    grid = _grid(star, by, Scope(where), rollup, grains)
+    grid = _grid(star, by, Scope(where), rollup, grains, every_series)
 
     readings = dict.fromkeys(each for figure in figures.values() for each in figure.weights())
     columns = {reading: f"_reading{index}" for index, reading in enumerate(readings)}
     by_replaced_axes: dict[frozenset[str], dict[str, Reading]] = defaultdict(dict)
     for reading, column in columns.items():
-        by_replaced_axes[reading.measure.scope.attributes & {*by, *rollup}][column] = reading
+        by_replaced_axes[reading.measure.scope.overrides & {*by, *rollup}][column] = reading
 
     cells = grid.cells(by_replaced_axes.pop(frozenset(), {}))
     for axes, subset in by_replaced_axes.items():
@@ -106,17 +114,28 @@ def evaluate(
     return narrow_totals(cells.selectExpr(*grid.keys, *named(values)))
 
 
+def timeline_of(calendar: Calendar, where: Condition, grains: Sequence[str]) -> Timeline:
+    """The periods that a filter's conditions on the calendar choose."""
+    of_calendar = calendar.attributes().keys()
+    selection = Scope(where) - Scope(where).ignoring(of_calendar) - Scope(DATED)
+    if mixed := sorted(selection.attributes - of_calendar):
+        raise ValueError(f"with a grain, no condition may mix the calendar with {mixed}")
+    return Timeline(calendar, grains, selection)
+
+
 def _grid(
-    star: Star, by: Sequence[str], where: Scope, rollup: Sequence[str], grains: Sequence[str]
+    star: Star,
+    by: Sequence[str],
+    where: Scope,
+    rollup: Sequence[str],
+    grains: Sequence[str],
+    every_series: bool,
 ) -> Grid:
     """With a grain, the conditions on the calendar move from the filter to the timeline."""
     if not grains:
         return Grid(star, by, rollup, where)
+    timeline = replace(timeline_of(star.calendar, where, grains), every_series=every_series)
     of_calendar = star.calendar.attributes().keys()
-    timeless = where.ignoring(of_calendar)
-    selection = where - timeless - Scope(DATED)
-    if mixed := sorted(selection.attributes - of_calendar):
-        raise ValueError(f"with a grain, no condition may mix the calendar with {mixed}")
     if dated_axes := [axis for axis in (*by, *rollup) if axis in of_calendar]:
         raise ValueError(f"with a grain, the periods take the place of the axes {dated_axes}")
-    return Grid(star, by, rollup, timeless, Timeline(star.calendar, grains, selection))
+    return Grid(star, by, rollup, where.ignoring(of_calendar), timeline)

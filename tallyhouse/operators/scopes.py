@@ -6,13 +6,15 @@ the report's own filters the scope replaces.
 
 No condition is ever null. A missing number compares as 0 and a missing text as empty, so a row
 without a member passes "not 2" and "below 7", and fails "equals 1". Texts compare without regard to
-case; accents and spaces count.
+case; accents and spaces count. A constant is read as a value of its attribute's type.
 """
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 from functools import reduce
 
 from tallyhouse.functions.sql import Sql, Value, literal
@@ -41,6 +43,11 @@ class Condition(ABC):
         """The attributes that it names."""
         return frozenset(comparison.attribute for comparison in self.comparisons)
 
+    @property
+    def overrides(self) -> frozenset[str]:
+        """The attributes on which, in a figure's scope, it replaces a report's filter and axis."""
+        return self.attributes
+
     def __or__(self, other: "Condition") -> "Condition":
         return ~Scope(~self, ~other)
 
@@ -63,12 +70,13 @@ class Comparison(Condition):
     def sql(self, outcome: Outcomes = _on_own_column) -> Sql:
         return outcome(self)
 
-    def holds_for(self, value: Sql) -> Sql:
-        """Whether a value of the attribute passes."""
-        constants = [literal(each) for each in self.values]
-        match self.values:
+    def holds_for(self, value: Sql, kind: str | None = None) -> Sql:
+        """Whether a value of the attribute passes. ``kind`` is the attribute's Spark type."""
+        values = [self._read_as(kind, each) for each in self.values] if kind else self.values
+        constants = [literal(each) for each in values]
+        match values:
             case [str(), *_]:
-                value = f"lower(coalesce({value}, ''))"
+                value = f"lower(coalesce(string({value}), ''))"
                 constants = [f"lower({each})" for each in constants]
             case [date(), *_]:
                 value = f"coalesce({value}, {literal(date.min)})"
@@ -78,6 +86,24 @@ class Comparison(Condition):
                 value = f"coalesce({value}, 0)"
         return f"({self.template.format(*constants, value=value, all=', '.join(constants))})"
 
+    def _read_as(self, kind: str, constant: Value) -> Value:
+        """The constant as a value of the attribute's type, if there is no doubt about it."""
+        text = str(constant)
+        is_ordering = "<" in self.template or ">" in self.template
+        if kind == "string" or self.template.startswith("startswith"):
+            # As texts, 9 would come after 10.
+            if isinstance(constant, str | date) or not is_ordering:
+                return text
+        elif kind == "boolean":
+            if text.lower() in ("true", "false"):
+                return text.lower() == "true"
+        elif kind.startswith(("date", "timestamp")):
+            if re.fullmatch(r"\d{4}-\d\d-\d\d", text):
+                return date.fromisoformat(text)
+        elif re.fullmatch(r"[+-]?\d+(\.\d+)?([eE][+-]?\d+)?", text):
+            return Decimal(text)
+        raise ValueError(f"{self.attribute} is of type {kind}, which {constant!r} does not fit")
+
 
 @dataclass(frozen=True)
 class _Opposite(Condition):
@@ -91,6 +117,22 @@ class _Opposite(Condition):
         return f"(NOT {self.condition.sql(outcome)})"
 
 
+@dataclass(frozen=True)
+class _Narrowing(Condition):
+    condition: Condition
+
+    @property
+    def comparisons(self) -> tuple[Comparison, ...]:
+        return self.condition.comparisons
+
+    @property
+    def overrides(self) -> frozenset[str]:
+        return frozenset()
+
+    def sql(self, outcome: Outcomes = _on_own_column) -> Sql:
+        return self.condition.sql(outcome)
+
+
 @dataclass(frozen=True, init=False)
 class Scope(Condition):
     """Conditions that must all hold."""
@@ -113,15 +155,19 @@ class Scope(Condition):
     def sql(self, outcome: Outcomes = _on_own_column) -> Sql:
         return f"({' AND '.join(each.sql(outcome) for each in self.conditions) or 'true'})"
 
+    @property
+    def overrides(self) -> frozenset[str]:
+        return frozenset().union(*(condition.overrides for condition in self.conditions))
+
     def ignoring(self, attributes: Collection[str]) -> "Scope":
         """The conditions that name none of the attributes."""
         return Scope(*(test for test in self.conditions if test.attributes.isdisjoint(attributes)))
 
     def overridden_by(self, inner: "Scope") -> "Scope":
         """Both scopes at once, except that ``inner`` alone decides on the attributes it names."""
-        both = Scope(self.ignoring(inner.attributes), inner)
+        both = Scope(self.ignoring(inner.overrides), inner)
         # When "a or b" gives way to a condition on a, it has still replaced any outer one on b.
-        return Scope(both, *map(whatever, sorted(self.attributes - both.attributes)))
+        return Scope(both, *map(whatever, sorted(self.overrides - both.overrides)))
 
     def __sub__(self, other: "Scope") -> "Scope":
         return Scope(*(test for test in self.conditions if test not in other.conditions))
@@ -138,6 +184,16 @@ def shared_by(scopes: Iterable[Scope]) -> Scope:
     return reduce(lambda shared, scope: shared - (shared - scope), scopes)
 
 
+def also(*conditions: Condition) -> Condition:
+    """Conditions that, in a scope, narrow a report's filter and axes instead of replacing them."""
+    return _Narrowing(Scope(*conditions))
+
+
+def any_of(*conditions: Condition) -> Condition:
+    """At least one of the conditions holds; never, if there are none."""
+    return ~Scope(*(~condition for condition in conditions))
+
+
 def equals(attribute: str, value: Value, *others: Value) -> Comparison:
     """The attribute is one of the values."""
     return Comparison(attribute, "{value} IN ({all})", (value, *others))

@@ -139,6 +139,10 @@ class Spine(ABC):
         """The sum from 1 January through this step."""
         return self._column(f"sum({part}) {self._over_year(SO_FAR)}")
 
+    def whole_year(self, part: str) -> str:
+        """The sum over all of this step's year."""
+        return self._column(f"sum({part}) {self._over_year(ALL_ROWS)}")
+
     @abstractmethod
     def month_to_date(self, part: str) -> str:
         """The sum from the first of the month through this step."""

@@ -4,10 +4,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.blanks import add, ratio
+from tallyhouse.functions.formats import Format
 from tallyhouse.functions.money import narrow_totals
 from tallyhouse.functions.sql import Sql, Value, literal, named, over, when
 from tallyhouse.operators.display import UNITS
@@ -103,6 +104,22 @@ def stacked_report(
     return _figures_as_rows(star, rows, by, where, rollup=rollup, grains=grains)
 
 
+def with_texts(
+    cells: DataFrame, formats: Mapping[str, Format], time_items: Sequence[TimeItem] = ()
+) -> DataFrame:
+    """Add ``<column>_text`` to a ``stacked_report``. A row's time item may override the format."""
+
+    def text(name: str) -> Column:
+        shown = formats[name].text(name)
+        for ordinal, item in enumerate(time_items):
+            if item.format:
+                has_item = F.col("time_item_ordinal") == ordinal
+                shown = F.when(has_item, item.format.text(name)).otherwise(shown)
+        return shown
+
+    return cells.withColumns({f"{name}_text": text(name) for name in formats})
+
+
 def layout_statement(sums: DataFrame, layout: DataFrame, by: Sequence[str]) -> DataFrame:
     """Sums per ``line_sk`` set into a statement layout, with every line present in every cell.
 

@@ -55,6 +55,37 @@ def sums_with_distinct(
     )
 
 
+def subtotals_with_distinct(
+    rows: DataFrame,
+    by: Sequence[str],
+    levels: Sequence[str],
+    column: str,
+    number: str,
+    sums: Mapping[str, Sql],
+) -> DataFrame:
+    """``sums_with_distinct`` at each ``row_depth``, for each ``column`` value and over all of them.
+
+    The rows are read and summed once. Subtotals merge the finest cells' bits, so a number that
+    occurs in several of them still counts once.
+    """
+    finest = rows.groupBy(*by, *levels, column, F.shiftright(number, 6).alias("_word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({number} & 63))) AS _seen"),
+        *(sparse_sum(amount, name) for name, amount in sums.items()),
+    )
+    shown = {level: when(f"row_depth > {index}", level) for index, level in enumerate(levels)}
+    shown[column] = when("NOT is_column_total", column)
+    cell = [*by, "row_depth", *levels, "is_column_total", column]
+    return narrow_totals(
+        finest.selectExpr("*", f"explode(sequence(0, {len(levels)})) AS row_depth")
+        .selectExpr("*", "explode(array(false, true)) AS is_column_total")
+        .withColumns({name: F.expr(value) for name, value in shown.items()})
+        .groupBy(*cell, "_word")
+        .agg(F.bit_or("_seen").alias("_seen"), *summed_again(sums))
+        .groupBy(*cell)
+        .agg(*summed_again(sums), F.expr("coalesce(sum(bit_count(_seen)), 0) AS distinct_count"))
+    )
+
+
 def beside_mean(
     cells: DataFrame, value: str, by: Sequence[str], count: str, mean: str
 ) -> DataFrame:

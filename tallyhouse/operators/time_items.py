@@ -1,4 +1,4 @@
-"""The twelve ways of reading a measure in time: to date, against earlier periods, and trailing."""
+"""The ways of reading a measure in time: to date, against earlier periods, and trailing."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -7,10 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.blanks import ratio_sql
-from tallyhouse.functions.dates import DAYS_PER_PERIOD, previous_month_end, year_before
+from tallyhouse.functions.dates import (
+    DAYS_PER_PERIOD,
+    months_before,
+    period_start,
+    previous_month_end,
+    year_before,
+)
+from tallyhouse.functions.formats import PERCENTAGE, Format
 from tallyhouse.functions.money import summed_again
 from tallyhouse.functions.sql import Sql, literal, named, when
 from tallyhouse.operators.calendar import DATED, Calendar
+from tallyhouse.operators.layout import items_as_rows
 from tallyhouse.operators.measures import Parts
 from tallyhouse.operators.scopes import EVERYTHING, Condition, Scope, between
 from tallyhouse.operators.spines import DaySpine, MonthSpine, Spine
@@ -18,12 +26,18 @@ from tallyhouse.operators.spines import DaySpine, MonthSpine, Spine
 
 @dataclass(frozen=True)
 class TimeItem:
-    """A period comparison. One that ``is_share`` gives a fraction, which no scale changes."""
+    """A period comparison. One that ``is_share`` gives a fraction, which no scale changes.
+
+    ``dates`` are the ends of the range that an amount is of, from the period's ``first_day`` and
+    ``last_day``. A ``format`` overrides the measure's.
+    """
 
     name: str
     read: Callable[[Spine, Parts], Sql]
+    dates: tuple[Sql, Sql] | None = None
     is_share: bool = False
     needs_days: bool = False
+    format: Format | None = None
 
 
 def _value(spine: Spine, parts: Parts) -> Sql:
@@ -40,6 +54,11 @@ def _year_to_date(spine: Spine, parts: Parts) -> Sql:
     return parts.value(spine.year_to_date)
 
 
+def _full_year(spine: Spine, parts: Parts) -> Sql:
+    """Covers the whole year in which the period ends, whichever days are selected."""
+    return parts.value(spine.whole_year)
+
+
 def _previous_month(spine: Spine, parts: Parts) -> Sql:
     return parts.value(lambda part: spine.moved_back(part, 1))
 
@@ -97,18 +116,31 @@ def _day_mean_parts(parts: Parts) -> Parts:
     return Parts(daily_values, f"{daily_values}_days")
 
 
-VALUE = TimeItem("Value", _value)
-MTD = TimeItem("Month to date", _month_to_date)
-YTD = TimeItem("Year to date", _year_to_date)
-PREV_MONTH = TimeItem("Previous month", _previous_month)
-PREV_YEAR = TimeItem("Previous year", _previous_year)
-YOY_DIFF = TimeItem("Change on previous year", _change)
-YOY_PCT = TimeItem("Change on previous year %", _change_share, is_share=True)
-PREV_YTD = TimeItem("Previous year to date", _previous_year_to_date)
-YTD_YOY_PCT = TimeItem("Change to date %", _year_to_date_change_share, is_share=True)
-R12 = TimeItem("Trailing daily average", _trailing_daily_mean, needs_days=True)
-LTM = TimeItem("Trailing total", _trailing_total)
-LTM_AVG = TimeItem("Trailing monthly average", _trailing_monthly_mean)
+_PERIOD = "first_day", "last_day"
+_MONTH_SO_FAR = "trunc(last_day, 'month')", "last_day"
+_YEAR_SO_FAR = "trunc(last_day, 'year')", "last_day"
+_WHOLE_YEAR = "trunc(last_day, 'year')", "make_date(year(last_day), 12, 31)"
+_TRAILING_YEAR = f"{year_before('last_day')} + 1", "last_day"
+_SHARE = {"is_share": True, "format": PERCENTAGE}
+
+
+def _moved(dates: tuple[Sql, Sql], months: int) -> tuple[Sql, Sql]:
+    return f"add_months({dates[0]}, -{months})", months_before(dates[1], months)
+
+
+VALUE = TimeItem("Value", _value, _PERIOD)
+MTD = TimeItem("Month to date", _month_to_date, _MONTH_SO_FAR)
+YTD = TimeItem("Year to date", _year_to_date, _YEAR_SO_FAR)
+PREV_MONTH = TimeItem("Previous month", _previous_month, _moved(_PERIOD, 1))
+PREV_YEAR = TimeItem("Previous year", _previous_year, _moved(_PERIOD, 12))
+YOY_DIFF = TimeItem("Change on previous year", _change, _PERIOD)
+YOY_PCT = TimeItem("Change on previous year %", _change_share, **_SHARE)
+PREV_YTD = TimeItem("Previous year to date", _previous_year_to_date, _moved(_YEAR_SO_FAR, 12))
+YTD_YOY_PCT = TimeItem("Change to date %", _year_to_date_change_share, **_SHARE)
+R12 = TimeItem("Trailing daily average", _trailing_daily_mean, _TRAILING_YEAR, needs_days=True)
+LTM = TimeItem("Trailing total", _trailing_total, _TRAILING_YEAR)
+LTM_AVG = TimeItem("Trailing monthly average", _trailing_monthly_mean, _TRAILING_YEAR)
+FULL_YEAR = TimeItem("Full year", _full_year, _WHOLE_YEAR)
 
 TIME_ITEMS = {
     "value": VALUE,
@@ -125,14 +157,21 @@ TIME_ITEMS = {
     "ltm_avg": LTM_AVG,
 }
 
+# What a report can choose from: the twelve comparisons, and the full year to hold them against.
+REPORT_TIME_ITEMS = TIME_ITEMS | {"full_year": FULL_YEAR}
+
 
 @dataclass(frozen=True)
 class Timeline:
-    """The periods of a report: those of each grain that hold a day passing ``selection``."""
+    """The periods of a report: those of each grain that hold a day passing ``selection``.
+
+    With ``every_series``, a series is shown even if all its rows are far from these periods.
+    """
 
     calendar: Calendar
     grains: Sequence[str]
     selection: Scope = EVERYTHING
+    every_series: bool = False
 
     @property
     def _cuts_months(self) -> bool:
@@ -144,9 +183,20 @@ class Timeline:
 
     def reach(self, spark: SparkSession) -> Condition:
         """The rows that can matter. No item looks back beyond 1 January of the year before."""
-        span = self.calendar.span(spark, Scope(self.selection, DATED))
+        span = not self.every_series and self.calendar.span(spark, Scope(self.selection, DATED))
         return between("year", span[0].year - 1, span[1].year) if span else DATED
 
+    def periods(self, spark: SparkSession) -> DataFrame:
+        """Each ``grain`` and ``period_start``, with its selected ``first_day`` and ``last_day``."""
+        day = "calendar_date"
+        days = self.calendar.days(spark, [day]).where(self.calendar.passes(self.selection))
+        starts = ({"grain": literal(g), "period_start": period_start(day, g)} for g in self.grains)
+        return (
+            items_as_rows(days, [day], starts)
+            .groupBy("grain", "period_start")
+            .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+        )
+
     def resolution(self, items: Iterable[TimeItem]) -> str:
         """The calendar attribute that the fact has to be summed by."""
         needs_days = self._cuts_months or any(item.needs_days for item in items)

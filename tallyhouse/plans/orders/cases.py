@@ -7,18 +7,17 @@ from tallyhouse.functions.blanks import or_zero
 from tallyhouse.functions.money import money, total
 from tallyhouse.model import Model, Source, open_model
 from tallyhouse.model.ledger import ACTUALS
+from tallyhouse.model.measures import CANCELLED
 from tallyhouse.model.segments import LTH
 from tallyhouse.operators.bridge import matching_rows, narrow_to_keys, sums_across_bridge
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.layout import items_as_rows
-from tallyhouse.operators.scopes import Condition, equals
+from tallyhouse.operators.scopes import Condition
 from tallyhouse.operators.summaries import latest_snapshot
 from tallyhouse.sources.folders import materialise
 from tallyhouse.sources.shaping import append_by_name
 
-CANCELLED = equals("order_status", "cancelled")
-
 
 def _with_case_key(rows: DataFrame, text: str) -> DataFrame:
     return rows.where(f"{text} IS NOT NULL").withColumn("case_key", F.lower(text))

@@ -1,22 +1,25 @@
 """Reports whose measures, filters and axes the user chooses."""
 
-import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.blanks import ratio
 from tallyhouse.functions.dates import GRAINS
-from tallyhouse.functions.sql import Value
-from tallyhouse.model import CALENDAR, Source, open_model
-from tallyhouse.model.dimensions import DIMENSIONS
+from tallyhouse.functions.formats import TWO_DECIMALS
+from tallyhouse.model import CALENDAR, Model, Source, open_model
+from tallyhouse.model.dimensions import DIMENSIONS, REGISTERS, SORT_KEYS
 from tallyhouse.model.investments import ABANDONED_DESIGN, INVESTMENT_LINES, RESULT_LINES, SPENDING
 from tallyhouse.model.ledger import LEDGER_COLUMNS
 from tallyhouse.model.measures import ACTUAL, MEASURES, choose, measures_named
 from tallyhouse.model.segments import OPERATING_RESULT, ORDINARY_FOLLOW_UP, SEGMENTS
 from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.display import SCALES
+from tallyhouse.operators.joins import repeat_across
+from tallyhouse.operators.layout import with_label_position
 from tallyhouse.operators.measures import Measure
 from tallyhouse.operators.report import evaluate
 from tallyhouse.operators.scopes import (
@@ -30,8 +33,9 @@ from tallyhouse.operators.scopes import (
     is_not,
     starts_with,
 )
-from tallyhouse.operators.statements import cross_tab, stacked_report
-from tallyhouse.operators.time_items import TIME_ITEMS
+from tallyhouse.operators.statements import cross_tab, stacked_report, with_texts
+from tallyhouse.operators.time_items import REPORT_TIME_ITEMS
+from tallyhouse.sources.folders import materialise
 
 _TESTS = {test.__name__: test for test in (equals, is_not, below, above, between, starts_with)}
 
@@ -41,7 +45,10 @@ class Report:
     """A report, with measures and items named as in the model's catalogues.
 
     The items apply in the order of the fields from ``positive``, outermost, to ``scale``. Each list
-    of items that is not empty becomes an axis.
+    of items that is not empty becomes an axis. A label with a sort key gets ``<label>_position``.
+
+    The last three fields add columns: ``per_area`` each measure per square metre, ``district_mean``
+    each figure's plain mean over the districts, and ``formatted`` each figure as display text.
     """
 
     measures: Sequence[str]
@@ -55,18 +62,21 @@ class Report:
     investment_lines: Sequence[str] = ()
     time_items: Sequence[str] = ()
     scale: str = "units"
+    per_area: bool = False
+    district_mean: bool = False
+    formatted: bool = False
 
     @classmethod
     def from_settings(cls, settings: Mapping) -> "Report":
         """A report from plain values, as in a JSON file.
 
-        ``where`` is a list of tests like ``["account_no", "between", 4000, 4999]``. A text in the
-        form 2025-09-15 is a date.
+        ``where`` is a list of tests like ``["account_no", "between", 4000, 4999]``. Dates are
+        written as 2025-09-15.
         """
         conditions = []
         for attribute, test, *values in settings.get("where", ()):
             build = choose(_TESTS, [test], "test")[test]
-            conditions.append(build(attribute, *map(_typed, values)))
+            conditions.append(build(attribute, *values))
         return cls(**{**settings, "where": Scope(*conditions)})
 
 
@@ -78,21 +88,17 @@ def report_vocabulary() -> dict[str, list[str]]:
         "segments": SEGMENTS,
         "result_lines": RESULT_LINES,
         "investment_lines": INVESTMENT_LINES,
-        "time_items": TIME_ITEMS,
+        "time_items": REPORT_TIME_ITEMS,
         "scale": SCALES,
         "tests in where": _TESTS,
         "attributes of ledger": LEDGER_COLUMNS,
         "attributes of calendar": CALENDAR.attributes(),
         **{f"attributes of {name}": table.columns for name, table in DIMENSIONS.items()},
+        **{f"attributes of {name}": table.columns for name, table in REGISTERS.items()},
     }
     return {kind: list(names) for kind, names in choices.items()}
 
 
-def _typed(value: Value) -> Value:
-    is_date = isinstance(value, str) and re.fullmatch(r"\d{4}-\d\d-\d\d", value)
-    return date.fromisoformat(value) if is_date else value
-
-
 TERTIAL_REVIEW = Report(
     measures=("actual", "budget", "over_budget", "opening_balance", "ordered"),
     by=("company_code",),
@@ -126,26 +132,70 @@ def ad_hoc_report(
     spark: SparkSession, source: Source, report: Report = TERTIAL_REVIEW, today: date | None = None
 ) -> DataFrame:
     """Any report over the ledger; by default this and last year's tertials per company and line."""
-
-    def items(offered: Mapping, names: Sequence[str], kind: str) -> list:
-        return list(choose(offered, names, kind).values())
-
-    return stacked_report(
-        open_model(spark, source, today).star(),
-        measures_named(*report.measures),
-        report.by,
-        report.where,
-        rollup=report.rollup,
-        grains=report.grains,
+    model = open_model(spark, source, today)
+    formats = {name: measure.format for name, measure in measures_named(*report.measures).items()}
+    if report.per_area:
+        formats |= {f"{name}_per_m2": TWO_DECIMALS for name in report.measures}
+    cells = _cells(model, report)
+    if report.district_mean:
+        cells = _with_district_means(model, report, cells, list(formats))
+        formats |= {f"{name}_district_avg": shown for name, shown in formats.items()}
+    for label in (*report.by, *report.rollup):
+        if label in SORT_KEYS:
+            cells = with_label_position(cells, model.labels(label))
+    if report.formatted:
+        time_items = _items(REPORT_TIME_ITEMS, report.time_items, "time item")
+        cells = with_texts(cells, formats, time_items)
+    return cells
+
+
+def _items(offered: Mapping, names: Sequence[str], kind: str) -> list:
+    return list(choose(offered, names, kind).values())
+
+
+def _cells(model: Model, report: Report) -> DataFrame:
+    """The report's figures, from only those scenarios that they take their amounts from."""
+    measures = measures_named(*report.measures)
+    segments = {"business_segment": _items(SEGMENTS, report.segments, "segment")}
+    statements = {
+        "result_line": _items(RESULT_LINES, report.result_lines, "result line"),
+        "investment_line": _items(INVESTMENT_LINES, report.investment_lines, "investment line"),
+    }
+    terms = (term for lines in statements.values() for line in lines for term in line.terms)
+    layout = {
+        "by": report.by,
+        "where": report.where,
+        "rollup": report.rollup,
+        "grains": report.grains,
+        "time_items": _items(REPORT_TIME_ITEMS, report.time_items, "time item"),
+    }
+    cells = stacked_report(
+        model.star_for(*measures.values(), *(term.measure for term in terms if term.measure)),
+        measures,
         positive=report.positive,
-        line_groups={
-            "business_segment": items(SEGMENTS, report.segments, "segment"),
-            "result_line": items(RESULT_LINES, report.result_lines, "result line"),
-            "investment_line": items(INVESTMENT_LINES, report.investment_lines, "investment line"),
-        },
-        time_items=items(TIME_ITEMS, report.time_items, "time item"),
-        scale=items(SCALES, [report.scale], "scale")[0],
+        line_groups=segments | statements,
+        scale=_items(SCALES, [report.scale], "scale")[0],
+        **layout,
     )
+    if not report.per_area:
+        return cells
+    cells = model.floor_area().beside(cells, line_groups=segments, **layout)
+    return cells.withColumns({f"{name}_per_m2": ratio(name, "area_m2") for name in measures})
+
+
+def _with_district_means(
+    model: Model, report: Report, cells: DataFrame, figures: Sequence[str]
+) -> DataFrame:
+    """Districts without a value do not count. Rows without a district count as one."""
+    if "district" in report.rollup:
+        raise ValueError("for a mean per district, put district in by rather than in rollup")
+    if "district" in report.by:
+        cells = districts = materialise(cells, "cells")
+    else:
+        districts = _cells(model, replace(report, by=[*report.by, "district"]))
+    cell = cells.drop("district", "area_m2", *figures).columns
+    means = (F.avg(F.col(name).cast("double")).alias(f"{name}_district_avg") for name in figures)
+    return repeat_across(cells, districts.groupBy(*cell).agg(*means), cell)
 
 
 def scoped_measure_override(

@@ -6,6 +6,10 @@ WITH booked AS (
     LEFT JOIN code_lists company ON company.code_sk = company_sk AND list_name = 'company'
     WHERE year BETWEEN 2023 AND 2025 GROUP BY ALL
 ),
+places AS (
+    SELECT name AS shown_line, dense_rank() OVER (ORDER BY min(row_index) NULLS FIRST) AS place
+    FROM code_lists WHERE list_name = 'statement_line' AND name IS NOT NULL GROUP BY name
+),
 seen AS (
     SELECT *, if(depth = 1, line_name, NULL) AS shown_line,
            if(business_segment_ordinal = 0, in_result, in_management)
@@ -26,5 +30,6 @@ SELECT company_code, depth, shown_line AS line_name, 'tertial' AS grain,
        abs(sum(seen.budget) FILTER (counts)) / 1000 AS budget,
        sum(list_sum([seen.actual, -seen.budget])) FILTER (counts) / 1000 AS over_budget,
        abs(sum(opening) FILTER (counts)) / 1000 AS opening_balance,
-       abs(sum(seen.ordered) FILTER (counts)) / 1000 AS ordered
-FROM seen GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9
+       abs(sum(seen.ordered) FILTER (counts)) / 1000 AS ordered,
+       coalesce(max(place), 0) AS line_name_position
+FROM seen LEFT JOIN places USING (shown_line) GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9
