@@ -8,7 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import literal
+from tallyhouse.functions.sql import Sql, literal
 from tallyhouse.operators.summaries import latest_snapshot
 from tallyhouse.sources.schemas import (
     AMOUNT,
@@ -92,9 +92,9 @@ def from_opening_balances(opening_balances: DataFrame) -> DataFrame:
     return _as_ledger(opening_balances, OPENING)
 
 
-def from_order_list(order_list: DataFrame) -> DataFrame:
-    """The latest freeze of the prepared order list as ledger rows."""
-    return _as_ledger(latest_snapshot(order_list, "frozen_on"), ORDERS)
+def from_order_list(order_list: DataFrame, where: Sql = "true") -> DataFrame:
+    """The latest freeze of the prepared order list, or some lines of it, as ledger rows."""
+    return _as_ledger(latest_snapshot(order_list, "frozen_on").where(where), ORDERS)
 
 
 def _as_ledger(rows: DataFrame, scenario: str) -> DataFrame:

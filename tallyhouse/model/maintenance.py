@@ -1,48 +1,64 @@
-"""A default split of maintenance spending. A company with other rules passes its own lines.
+"""The lines of the maintenance reports, from the rules that the controllers keep.
 
-Unlike the business segments, the lines of each split exclude each other and add up to its total.
+Rules overlap, but money must count once: a ledger row belongs to the first line that it matches. So
+the lines add up to their total along any axis.
 """
 
-from tallyhouse.model.segments import LTH, MAINTENANCE_ROW, ORDINARY_FOLLOW_UP
+from collections.abc import Iterable
+from itertools import groupby
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from tallyhouse.model.segments import MAINTENANCE_ROW
 from tallyhouse.operators.measures import Line, Term
-from tallyhouse.operators.scopes import EVERYTHING, Condition, between, equals
+from tallyhouse.operators.scopes import (
+    EVERYTHING,
+    Condition,
+    Scope,
+    above,
+    also,
+    any_of,
+    below,
+    equals,
+    known,
+)
 
 MAINTENANCE = equals("row_index", MAINTENANCE_ROW)
 
-# Project units: NY builds new, OM rebuilds, UH runs planned maintenance.
+# Project units: NY builds new and OM rebuilds.
 DEVELOPMENT_PROJECTS = equals("unit_code", "NY", "OM")
-PLANNED_PROJECTS = equals("unit_code", "UH")
 
+_MAX_RULES = 1000
 
-def first_match(rules: dict[str, Condition], rest: str, total: str) -> list[Line]:
+
+def first_match(rules: Iterable[tuple[str, Condition]], rest: str, total: str) -> list[Line]:
     """Lines that give each row to the first rule it meets, then one for the rest and a total."""
     lines, unmet = [], []
-    for name, condition in rules.items():
-        lines.append(Line.of(name, *unmet, condition))
+    for name, condition in rules:
+        lines.append(Line.of(name, also(*unmet, condition)))
         unmet.append(~condition)
-    return [*lines, Line.of(rest, *unmet), Line(total, (Term(EVERYTHING),), is_total=True)]
-
-
-MAINTENANCE_SEGMENTS = first_match(
-    {
-        "Outside ordinary follow-up": ~ORDINARY_FOLLOW_UP,
-        "Property development": DEVELOPMENT_PROJECTS,
-        "Planned maintenance": PLANNED_PROJECTS,
-        "Upkeep of dwellings (LTH)": LTH,
-        "Shared cost centres": equals("cost_centre_no", "2990", "2998"),
-    },
-    rest="Running maintenance",
-    total="Total maintenance",
-)
+    return [*lines, Line.of(rest, also(*unmet)), Line(total, (Term(EVERYTHING),), is_total=True)]
 
-DEVELOPMENT_LINES = first_match(
-    {
-        "Abandoned design": equals("follow_up_code", "907"),
-        "Repairs": between("account_no", 4200, 4299),
-        "Renewals": between("account_no", 4300, 4399),
-        "Painting": between("account_no", 4500, 4599),
-        "Design": between("account_no", 4900, 4999),
-    },
-    rest="Other maintenance",
-    total="Total maintenance",
-)
+
+def report_lines(rules: DataFrame, report: str) -> list[Line]:
+    """The lines of the ``segment`` or ``development`` report, each named by its first rule."""
+    in_order = rules.where(F.lower("report") == report).orderBy("line_no", "rule_sk")
+    own = in_order.take(_MAX_RULES + 1)
+    if len(own) > _MAX_RULES:
+        raise ValueError(f"the {report} report has more than {_MAX_RULES} maintenance rules")
+    by_line = (list(group) for _, group in groupby(own, lambda rule: rule.line_no))
+    lines = ((group[0].line_name, any_of(*map(_matches, group))) for group in by_line)
+    return first_match(lines, rest="Other maintenance", total="Total maintenance")
+
+
+def _matches(rule: Row) -> Scope:
+    """An empty field of the rule tests nothing, and a missing attribute fails its test."""
+    tests = (
+        (rule.account_from, "account_no", lambda *limit: ~below(*limit)),
+        (rule.account_to, "account_no", lambda *limit: ~above(*limit)),
+        (rule.unit_code, "unit_code", equals),
+        (rule.follow_up_code, "follow_up_code", equals),
+    )
+    stated = (entry for entry in tests if entry[0] is not None)
+    return Scope(*(Scope(known(name), test(name, value)) for value, name, test in stated))

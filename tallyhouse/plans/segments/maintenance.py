@@ -7,28 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.blanks import add, ratio
 from tallyhouse.functions.money import money
 from tallyhouse.model import Source, maintenance, open_model
-from tallyhouse.model.ledger import ACTUALS, BUDGET, ORDERS
-from tallyhouse.model.measures import measures_named
+from tallyhouse.model.ledger import ACTUALS, BUDGET, from_order_list
+from tallyhouse.model.measures import CANCELLED, UNINVOICED, measures_named
 from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.measures import Line
 from tallyhouse.operators.scopes import Scope
 from tallyhouse.operators.statements import statement
+from tallyhouse.sources.shaping import append_by_name
 
 
 def maintenance_segment_report(
     spark: SparkSession,
     source: Source,
     by: Sequence[str] = ("district", "year"),
-    lines: Sequence[Line] = maintenance.MAINTENANCE_SEGMENTS,
+    lines: Sequence[Line] = (),
 ) -> DataFrame:
     """Maintenance actuals, budget and orders per maintenance segment.
 
     ``budget_left`` is the budget less what is booked and what is ordered but not yet invoiced.
+    Cancelled order lines do not count. Without ``lines``, the controllers' rules apply.
     """
+    model = open_model(spark, source)
+    orders = from_order_list(model.table("order_list"), (~CANCELLED).sql())
     rows = statement(
-        open_model(spark, source).star(ACTUALS, BUDGET, ORDERS),
-        lines,
-        measures_named("actual", "budget", "ordered", "uninvoiced"),
+        model.star_of(append_by_name(model.ledger(ACTUALS, BUDGET).select(orders.columns), orders)),
+        lines or maintenance.report_lines(model.source("maintenance_rules"), "segment"),
+        measures_named("actual", "budget", "ordered") | {"uninvoiced": UNINVOICED},
         by,
         Scope(maintenance.MAINTENANCE, DATED),
     ).withColumnRenamed("line_name", "segment_name")
@@ -36,12 +40,13 @@ def maintenance_segment_report(
 
 
 def maintenance_development_report(
-    spark: SparkSession, source: Source, lines: Sequence[Line] = maintenance.DEVELOPMENT_LINES
+    spark: SparkSession, source: Source, lines: Sequence[Line] = ()
 ) -> DataFrame:
     """Maintenance booked on property development projects, per project, year and kind of work."""
+    model = open_model(spark, source)
     rows = statement(
-        open_model(spark, source).star(ACTUALS, BUDGET),
-        lines,
+        model.star(ACTUALS, BUDGET),
+        lines or maintenance.report_lines(model.source("maintenance_rules"), "development"),
         measures_named("actual", "budget"),
         ["project_sk", "project_no", "project_name", "unit_code", "year"],
         Scope(maintenance.MAINTENANCE, maintenance.DEVELOPMENT_PROJECTS, DATED),

@@ -1,20 +1,14 @@
 WITH placed AS (
     SELECT project_sk, project.project_no, project.project_name, project.unit_code, year, actual,
-           budget_t0,
-           CASE WHEN follow_up.code = '907' THEN 0
-                ELSE coalesce(list_position([42, 43, 45, 49], account.account_no // 100), 5) END
-               AS place,
-           unnest(range(7))::INT AS ordinal
-    FROM actuals_and_budget
-    WHERE line_row = 3 AND year IS NOT NULL AND upper(project.unit_code) IN ('NY', 'OM')
+           budget_t0, ordinal, line_name, is_total,
+           is_total = 1 OR booked.line_no IS NOT DISTINCT FROM shown.line_no AS counts
+    FROM maintenance_rows booked JOIN maintenance_lines shown USING (report)
+    WHERE report = 'development' AND upper(project.unit_code) IN ('NY', 'OM')
+      AND scenario IN ('Utfall', 'Budget')
 ),
 sums AS (
-    SELECT project_sk, project_no, project_name, unit_code, year, ordinal,
-           ['Abandoned design', 'Repairs', 'Renewals', 'Painting', 'Design', 'Other maintenance',
-            'Total maintenance'][ordinal + 1] AS line_name,
-           sum(actual) FILTER (ordinal IN (place, 6)) AS actual,
-           sum(budget_t0) FILTER (ordinal IN (place, 6)) AS budget,
-           CASE WHEN ordinal = 6 THEN 1 END AS is_total
+    SELECT project_sk, project_no, project_name, unit_code, year, ordinal, line_name,
+           sum(actual) FILTER (counts) AS actual, sum(budget_t0) FILTER (counts) AS budget, is_total
     FROM placed GROUP BY ALL
 )
 SELECT *, list_sum([budget, -actual]) AS budget_left, actual / nullif(budget, 0) AS used_share

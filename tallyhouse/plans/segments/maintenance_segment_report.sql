@@ -1,23 +1,20 @@
-WITH placed AS (
-    SELECT property.group_name AS district, year, actual, budget_t0, amount_orig,
+WITH booked AS (
+    SELECT property.group_name AS district, year, actual, budget_t0, amount_orig, line_no,
            CASE WHEN amount_orig IS NOT NULL
-                THEN greatest(amount_orig - coalesce(match_erp, 0), 0) END AS open_amount,
-           CASE WHEN NOT is_ordinary THEN 0 WHEN upper(project.unit_code) IN ('NY', 'OM') THEN 1
-                WHEN upper(project.unit_code) = 'UH' THEN 2 WHEN in_lth THEN 3
-                WHEN centre.cost_centre_no IN ('2990', '2998') THEN 4 ELSE 5 END AS place,
-           unnest(range(7))::INT AS ordinal
-    FROM flagged WHERE line_row = 3 AND year IS NOT NULL AND scenario <> 'Opening'
+                THEN greatest(amount_orig - coalesce(match_erp, 0), 0) END AS open_amount
+    FROM maintenance_rows
+    WHERE report = 'segment' AND scenario <> 'Opening'
+      AND lower(order_status) IS DISTINCT FROM 'cancelled'
+),
+placed AS (
+    SELECT *, is_total = 1 OR booked.line_no IS NOT DISTINCT FROM shown.line_no AS counts
+    FROM booked, maintenance_lines shown WHERE report = 'segment'
 ),
 sums AS (
-    SELECT district, year, ordinal,
-           ['Outside ordinary follow-up', 'Property development', 'Planned maintenance',
-            'Upkeep of dwellings (LTH)', 'Shared cost centres', 'Running maintenance',
-            'Total maintenance'][ordinal + 1] AS segment_name,
-           sum(actual) FILTER (ordinal IN (place, 6)) AS actual,
-           sum(budget_t0) FILTER (ordinal IN (place, 6)) AS budget,
-           sum(amount_orig) FILTER (ordinal IN (place, 6)) AS ordered,
-           sum(open_amount) FILTER (ordinal IN (place, 6)) AS uninvoiced,
-           CASE WHEN ordinal = 6 THEN 1 END AS is_total
-    FROM placed GROUP BY district, year, ordinal
+    SELECT district, year, ordinal, line_name AS segment_name,
+           sum(actual) FILTER (counts) AS actual, sum(budget_t0) FILTER (counts) AS budget,
+           sum(amount_orig) FILTER (counts) AS ordered,
+           sum(open_amount) FILTER (counts) AS uninvoiced, is_total
+    FROM placed GROUP BY ALL
 )
 SELECT *, list_sum([budget, -actual, -uninvoiced]) AS budget_left FROM sums
