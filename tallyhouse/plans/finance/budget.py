@@ -1,6 +1,6 @@
 """Actuals against the budget and the forecasts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +10,14 @@ from tallyhouse.functions.blanks import add, ratio
 from tallyhouse.functions.money import narrow_totals
 from tallyhouse.model import Source, open_model
 from tallyhouse.model.ledger import ACTUALS, BUDGET
-from tallyhouse.model.measures import RESULT_ACCOUNTS, measures_named
-from tallyhouse.operators.calendar import DATED
-from tallyhouse.operators.report import evaluate
-from tallyhouse.operators.scopes import Scope
+from tallyhouse.model.measures import ACTUAL, BUDGETED, MEASURES, RESULT_ACCOUNTS, measures_named
+from tallyhouse.operators.calendar import CLOSED, DATED
+from tallyhouse.operators.measures import Measure
+from tallyhouse.operators.report import Figure, evaluate, timeline_of
+from tallyhouse.operators.scopes import Condition, Scope
 from tallyhouse.operators.spines import twelve_months
 from tallyhouse.operators.statements import variances
+from tallyhouse.operators.time_items import FULL_YEAR, PREV_MONTH, PREV_YEAR, YTD
 
 STANDARD_PAIRS = (
     ("actual", "budget_t0"),
@@ -23,6 +25,7 @@ STANDARD_PAIRS = (
     ("actual", "budget_t2"),
     ("budget_t2", "budget_t0"),
 )
+STANDARD_PLANS = {"budget": BUDGETED, "forecast": MEASURES["budget_t2"]}
 
 
 def budget_follow_up_closed_month(
@@ -52,6 +55,38 @@ def budget_follow_up_closed_month(
     )
 
 
+def result_follow_up(
+    spark: SparkSession,
+    source: Source,
+    measure: Measure = ACTUAL,
+    plans: Mapping[str, Measure] = STANDARD_PLANS,
+    by: Sequence[str] = ("account_sk",),
+    segment: Condition = RESULT_ACCOUNTS,
+    grains: Sequence[str] = ("week", "quarter", "year"),
+    days: Condition = CLOSED,
+    today: date | None = None,
+) -> DataFrame:
+    """The result per period, against earlier periods and to date, beside the whole year's plans.
+
+    A period consists of its ``days``, by default the closed ones. So a year in progress is compared
+    with the same part of the year before.
+    """
+    model = open_model(spark, source, today)
+    figures = {
+        "actual": Figure(measure),
+        "prev_month": Figure(measure, time=PREV_MONTH),
+        "prev_year": Figure(measure, time=PREV_YEAR),
+        "ytd_actual": Figure(measure, time=YTD),
+        **{f"full_year_{name}": Figure(plan, time=FULL_YEAR) for name, plan in plans.items()},
+    }
+    star, where = model.star_for(measure, *plans.values()), Scope(segment, days)
+    cells = evaluate(star, figures, by, where, grains=grains, every_series=True)
+    periods = F.broadcast(timeline_of(model.calendar, where, grains).periods(spark))
+    return cells.join(periods, ["grain", "period_start"]).select(
+        *by, "grain", "first_day", "last_day", *figures
+    )
+
+
 def compare_measures(
     spark: SparkSession,
     source: Source,

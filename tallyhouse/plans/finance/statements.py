@@ -14,10 +14,10 @@ from tallyhouse.model.segments import OPERATING_RESULT
 from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.display import THOUSANDS
 from tallyhouse.operators.report import Figure, evaluate
-from tallyhouse.operators.scopes import Scope, equals, is_not, known
+from tallyhouse.operators.scopes import EVERYTHING, Condition, Scope, equals, is_not, known
 from tallyhouse.operators.spines import twelve_months
 from tallyhouse.operators.statements import layout_statement
-from tallyhouse.operators.summaries import sums_with_distinct
+from tallyhouse.operators.summaries import subtotals_with_distinct, sums_with_distinct
 from tallyhouse.operators.time_items import YTD
 
 RESULT_HIERARCHY = ("level1_id", "level2_id", "level3_id", "level4_id", "level5_id")
@@ -84,6 +84,32 @@ def trial_balance(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def auditor_report(
+    spark: SparkSession,
+    source: Source,
+    rows: Sequence[str] = ("company_code", "account_no", "supplier_no"),
+    column: str = "voucher_type_code",
+    where: Condition = EVERYTHING,
+) -> DataFrame:
+    """Yearly balances, movements and vouchers by rows and a column of the auditors' own choice.
+
+    Any attribute can be an axis. Every subtotal is computed anew, so it counts each voucher once.
+    """
+    axes = ["year", *rows, column]
+    if len(set(axes)) < len(axes):
+        raise ValueError(f"an attribute can be on one axis only, but the axes are {axes}")
+    measures = measures_named("opening_balance", "debit", "credit")
+    amounts = {name: measure.amount for name, measure in measures.items()}
+    needed = dict.fromkeys([*axes, "voucher_no", "opening_balance", "actual"])
+    booked = open_model(spark, source).star(ACTUALS, OPENING).rows(*needed, where=where)
+    cells = subtotals_with_distinct(booked, ["year"], rows, column, "voucher_no", amounts)
+    return cells.select(
+        *cells.columns[:-1],
+        money(or_zero(add(*amounts))).alias("closing_balance"),
+        F.col("distinct_count").alias("voucher_count"),
+    )
+
+
 def ledger_amount_sums(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger's row count and the sums of all its amount columns, per account and year."""
     measures = measures_named("row_count", *LEDGER_AMOUNTS)

@@ -1,12 +1,14 @@
 """What projects cost: by activity, against their approval, and with their sub-projects."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.blanks import or_zero, ratio
-from tallyhouse.functions.money import money, narrow_totals, sparse_sum, total
+from tallyhouse.functions.money import money, narrow_totals, sparse_sum, summed_again, total
+from tallyhouse.functions.sql import literal
 from tallyhouse.model import Source, open_model
 from tallyhouse.model.investments import SPENDING
 from tallyhouse.model.ledger import ACTUALS
@@ -17,6 +19,8 @@ from tallyhouse.operators.joins import link_by_text
 from tallyhouse.operators.report import evaluate
 from tallyhouse.operators.scopes import Scope, known
 from tallyhouse.operators.statements import variances
+from tallyhouse.sources.folders import materialise
+from tallyhouse.sources.shaping import require_columns
 
 ESTIMATE_PAIRS = (
     ("amount_t1", "amount_t0"),
@@ -120,3 +124,44 @@ def project_warranties(spark: SparkSession, source: Source, today: date | None =
         )
         .withColumn("is_under_warranty", is_valid)
     )
+
+
+def project_portfolio_follow_up(
+    spark: SparkSession,
+    source: Source,
+    by: Sequence[str] = ("manager", "phase"),
+    today: date | None = None,
+) -> DataFrame:
+    """The investment portfolio's delays, approved and spent amounts, and the contractors' share.
+
+    ``by`` are attributes of projects. One without a final inspection is late by the days to today.
+    """
+    model = open_model(spark, source, today)
+    portfolio = model.table("project").join(model.table("project_detail"), "project_sk")
+    require_columns(portfolio, by, "the portfolio")
+    delay = f"datediff(coalesce(final_inspection, {literal(model.calendar.today)}), planned_end)"
+
+    pair = ["project_sk", "supplier_sk"]
+    paid = evaluate(model.star(ACTUALS), {"actual": ACTUAL}, pair, Scope(SPENDING, DATED))
+    paid = model.star_of(materialise(paid, "paid")).rows(*pair, "actual", "contractor_sk")
+    spending = {
+        "spent": "true",
+        "contractor_spent": "supplier_sk = contractor_sk",
+        "other_supplier_spent": "supplier_sk IS NOT NULL AND NOT supplier_sk <=> contractor_sk",
+    }
+    per_project = paid.groupBy("project_sk").agg(
+        *(sparse_sum("actual", name, condition) for name, condition in spending.items())
+    )
+    sort_key = [F.min("phase_order").alias("phase_order")] * ("phase_order" not in by)
+    return narrow_totals(
+        portfolio.join(per_project, "project_sk", "left")
+        .groupBy(*by)
+        .agg(
+            *sort_key,
+            F.count("*").alias("project_count"),
+            F.expr(f"count_if({delay} > 0) AS late_count"),
+            F.expr(f"avg({delay}) FILTER (WHERE {delay} > 0) AS mean_delay_days"),
+            F.sum("approved_amount").alias("approved"),
+            *summed_again(spending),
+        )
+    )

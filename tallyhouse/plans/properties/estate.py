@@ -1,20 +1,25 @@
 """The ledger per property and district, and against floor area."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.blanks import ratio
 from tallyhouse.functions.money import sparse_sum
+from tallyhouse.functions.sql import ALL_ROWS, over
 from tallyhouse.model import Model, Source, open_model
 from tallyhouse.model.ledger import ACTUALS
-from tallyhouse.model.measures import ACTUAL, FLOOR_AREA, ROWS, measures_named
-from tallyhouse.model.segments import LTH, MAINTENANCE_ROW, OPERATIONS_ROW
-from tallyhouse.operators.calendar import DATED
+from tallyhouse.model.measures import ACTUAL, FLOOR_AREA, ROWS, choose, measures_named
+from tallyhouse.model.segments import LTH, MAINTENANCE_ROW, OPERATIONS, OPERATIONS_ROW
+from tallyhouse.operators.calendar import CLOSED, DATED
 from tallyhouse.operators.joins import drill_across
-from tallyhouse.operators.report import evaluate
+from tallyhouse.operators.measures import Measure
+from tallyhouse.operators.report import Figure, evaluate, timeline_of
 from tallyhouse.operators.scopes import Scope, equals, known
 from tallyhouse.operators.statements import over_members
 from tallyhouse.operators.summaries import beside_mean, last_reading
+from tallyhouse.operators.time_items import REPORT_TIME_ITEMS
 
 
 def property_statement_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -64,6 +69,46 @@ def average_per_district(spark: SparkSession, source: Source) -> DataFrame:
     return beside_mean(cells, "actual", by, count="district_count", mean="district_avg")
 
 
+def district_area_benchmark(
+    spark: SparkSession,
+    source: Source,
+    measure: Measure = ACTUAL,
+    segment: Scope = OPERATIONS,
+    time_item: str = "ltm",
+    grain: str = "month",
+    today: date | None = None,
+) -> DataFrame:
+    """Each district's figure per square metre in every closed period, against all districts.
+
+    ``district_avg`` weighs the districts equally, and ``overall_per_m2`` by their area. Only those
+    conditions of the segment that concern cost centres or letting segments narrow the area.
+    """
+    model = open_model(spark, source, today)
+    item = choose(REPORT_TIME_ITEMS, [time_item], "time item")[time_item]
+    area, series = model.floor_area(), {"grains": [grain], "every_series": True}
+    measured = segment.ignoring(segment.attributes - area.star.attributes)
+    in_force = area.in_force(timeline_of(model.calendar, CLOSED, [grain]), [item])
+    figure = {time_item: Figure(measure, time=item)}
+    cell = ["district", "period_start"]
+    cells = drill_across(
+        cell,
+        evaluate(model.star_for(measure), figure, ["district"], Scope(segment, CLOSED), **series),
+        evaluate(model.star_of(in_force), {"area_m2": FLOOR_AREA}, cell, measured),
+        # A district that has only areas gets every period too.
+        evaluate(area.star, {"readings": ROWS}, ["district"], Scope(measured, CLOSED), **series),
+    ).withColumn("per_m2", ratio(time_item, "area_m2"))
+    districts = over(["period_start"], "district", ALL_ROWS)
+    return cells.select(
+        "district",
+        F.col("period_start").alias(f"{grain}_start"),
+        time_item,
+        "area_m2",
+        "per_m2",
+        F.expr(f"avg(per_m2) {districts} AS district_avg"),
+        ratio(f"sum({time_item}) {districts}", f"sum(area_m2) {districts}").alias("overall_per_m2"),
+    )
+
+
 def average_per_cost_centre(spark: SparkSession, source: Source) -> DataFrame:
     """What the typical cost centre of a district books on each statement line in a year."""
     star = open_model(spark, source).star(ACTUALS)
