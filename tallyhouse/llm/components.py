@@ -20,7 +20,7 @@ from tallyhouse.sources.folders import materialise
 
 
 def local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For nodes ``0 .. size - 1`` and links between ``a`` and ``b``, the least node each reaches."""
+    """For nodes ``0 .. size - 1`` and links from ``a`` to ``b``, the least node each reaches."""
     roots = np.arange(size)
     while (apart := roots[a] != roots[b]).any():
         a, b = roots[a[apart]], roots[b[apart]]

@@ -146,7 +146,8 @@ def _preceding(rows: DataFrame, by: Sequence[str], order: str, amount: str, name
     """
     stretch = [*by, "stretch"]
     totals = rows.groupBy(*stretch).agg(F.expr(f"sum({amount}) AS total"))
-    starts = totals.selectExpr(*stretch, f"sum(total) {over(by, 'stretch', SO_FAR)} - total AS base")
+    base = f"sum(total) {over(by, 'stretch', SO_FAR)} - total AS base"
+    starts = totals.selectExpr(*stretch, base)
     within = f"sum({amount}) {over(stretch, order, SO_FAR)} - {amount}"
     joined = rows.join(starts.hint("shuffle_hash"), stretch)
     return joined.selectExpr("* EXCEPT (stretch, base)", f"base + {within} AS {name}")

@@ -1,6 +1,6 @@
 """Personal data, found by patterns and by a skip-chain conditional random field.
 
-The patterns' spans always stand, and are evidence to the field. It adds what they cannot see: names,
+The patterns' spans always stand, and are evidence to the field. It adds what they miss: names,
 local phone numbers, masked cards and disguised addresses. Its skip edges tie together all tokens of
 a text with the same name or the same last digits, so a mention that is recognised once is
 recognised everywhere, also where nothing nearby gives it away.

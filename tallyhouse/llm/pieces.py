@@ -32,6 +32,9 @@ MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIRS = 1 << 17
 
+# A prefix's forward score, the last piece of its best path, and its end that may begin a piece.
+_Node = tuple[float, str, str]
+
 
 class Lattice:
     """The best way to cut words into pieces with these scores; with ``merges``, as BPE ranks."""
@@ -53,7 +56,7 @@ class Lattice:
 
         A character that no piece covers is returned as a piece of its own.
         """
-        # Per prefix: its best score, the last piece of that path, and its end that may start a piece.
+        # One node for each prefix of the word at hand, starting with the empty one.
         path = [(0.0, "", "")]
         previous = ""
         for word in words:
@@ -71,7 +74,7 @@ class Lattice:
                 end -= len(pieces[-1])
             yield pieces[::-1]
 
-    def _advance(self, path: list[tuple[float, str, str]], character: str) -> tuple[float, str, str]:
+    def _advance(self, path: list[_Node], character: str) -> _Node:
         tail = path[-1][2] + character
         while (edges := self._endings.get(tail)) is None:
             tail = tail[1:]

@@ -80,7 +80,7 @@ class SecretLedger:
 
     Its methods take ``versions``: one row per version of a file, with its text and the ``keys``
     that name it, such as path and revision. A null text is an empty one, and texts are scanned
-    whole. Keys may be null or repeat. Other columns are ignored, and an empty table changes nothing.
+    whole. Keys may be null or repeat. Other columns are ignored; an empty table changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Sequence[Rule] = RULES):
@@ -91,12 +91,14 @@ class SecretLedger:
         self._rules = {rule.version: rule for rule in rules}
 
     def entries(self) -> DataFrame:
-        """Each scan of a ``blob``: the versions of the ``rules`` that ran, and their ``findings``."""
+        """Each scan of a ``blob``: the versions of the ``rules`` run, and their ``findings``."""
         if not Folder(self._spark, self._path).exists():
             return self._spark.range(0).selectExpr(f"inline(array(CAST(NULL AS struct<{_ENTRY}>)))")
         return self._spark.read.schema(_ENTRY).parquet(self._path)
 
-    def scan(self, versions: DataFrame, keys: Sequence[str], text_column: str = "text") -> DataFrame:
+    def scan(
+        self, versions: DataFrame, keys: Sequence[str], text_column: str = "text"
+    ) -> DataFrame:
         """Bring the ledger up to date, and return each row's ``keys`` and its ``secrets``.
 
         Secrets have ``kind``, ``start`` and ``end``, and come by start, then in the rules' order.

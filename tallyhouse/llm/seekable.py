@@ -67,7 +67,8 @@ class FrameReader:
         footer = file.read_at(_FOOTER.size, max(table_end, 0)).rjust(_FOOTER.size)
         frames, descriptor, magic = _FOOTER.unpack(footer)
         table_start = table_end - frames * _ENTRY.size
-        if (descriptor, magic) != (_HAS_CHECKSUMS, _FOOTER_MAGIC) or not 0 < table_start < table_end:
+        is_footer = (descriptor, magic) == (_HAS_CHECKSUMS, _FOOTER_MAGIC)
+        if not is_footer or not 0 < table_start < table_end:
             raise ValueError("the file does not end in a seek table")
         entries = np.frombuffer(file.read_at(table_end - table_start, table_start), "<u4")
         stored, inflated, self._checksums = entries.reshape(frames, 3).T

@@ -36,7 +36,7 @@ class Graph:
 
 @dataclass(frozen=True)
 class Field:
-    """Log potentials. Column ``i`` of ``weights`` is for feature ``known[i]``, a row for a label."""
+    """Log potentials. ``weights`` has a row per label, and column ``i`` is for ``known[i]``."""
 
     known: np.ndarray
     weights: np.ndarray

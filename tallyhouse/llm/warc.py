@@ -194,7 +194,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def read_archives(
     spark: SparkSession, folder: str, where: Column | str = "true", *, range_bytes: int = 32 << 20
 ) -> DataFrame:
-    """The records of normalised archives whose index entries meet ``where``; no others are inflated.
+    """The records of normalised archives whose index entries meet ``where``. No others are read.
 
     ``payload`` is a record's block without any HTTP head. ``payload_bytes`` and ``payload_digest``
     (SHA-1) are computed from it, or for a revisit are what it states of the original. Archives are

@@ -1,4 +1,4 @@
-"""The WARC 1.1 record format (ISO 28500): named fields, an empty line, a block and two line ends."""
+"""The WARC 1.1 record (ISO 28500): named fields, an empty line, a block and two line ends."""
 
 import base64
 import re

@@ -46,7 +46,8 @@ def test_every_source_gets_its_reshared_target(spark, source_of, as_if_huge):
     assert len(result) == len(rows)
     assert taken == pytest.approx(targets, abs=0.5)
     for row in result.values():
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
 
 
 def test_slots_hold_equal_blocks_and_every_stretch_has_the_target_shares(frame_of):
@@ -82,7 +83,8 @@ def test_the_mix_ignores_partitioning_and_repeated_rows_and_uses_no_python(frame
 def test_applying_a_mix_repeats_and_drops_whole_rows(frame_of):
     rows = [(n, prose(10, n), "x", "abc"[n % 3]) for n in range(90)]
     docs = frame_of(documents=rows)
-    mixed = plan_mix(docs, fixed_weights({"a": 2, "b": 1}), max_epochs=2, block_words=10).apply(docs)
+    mix = plan_mix(docs, fixed_weights({"a": 2, "b": 1}), max_epochs=2, block_words=10)
+    mixed = mix.apply(docs)
     assert mixed.columns == docs.columns
     result = mixed.collect()
     assert Counter(row.doc_id for row in result) == Counter({n: 2 - n % 3 for n in range(90)})

@@ -32,13 +32,14 @@ def plain_spans(text):
         return [int(digit) for digit in found if digit.isdigit()]
 
     def luhn(found):
-        values = (d if n % 2 == 0 else 2 * d - 9 * (d > 4) for n, d in enumerate(digits(found)[::-1]))
+        from_the_right = enumerate(digits(found)[::-1])
+        values = (d if n % 2 == 0 else 2 * d - 9 * (d > 4) for n, d in from_the_right)
         return sum(values) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda found: 13 <= len(digits(found)) <= 19 and luhn(found)),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda card: 13 <= len(digits(card)) <= 19 and luhn(card)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     }
     return [
@@ -63,7 +64,7 @@ def added(text, field):
     return [(kind, text[start:end]) for kind, start, end in spans]
 
 
-@given(st.lists(st.sampled_from([*"@.+- (_aé0", "1.2", "255.", "256", "a@b.c", "4111111111111111"])))
+@given(st.lists(st.sampled_from([*"@.+- (_aé0", "1.2", "255.", "256", "a@b.c", "4" + "1" * 15])))
 def test_the_patterns_equal_their_plain_form(parts):
     assert pattern_spans("".join(parts)) == plain_spans("".join(parts))
 
@@ -96,7 +97,8 @@ def test_a_cue_carries_to_distant_mentions_in_its_own_text_only(field):
 
 
 def test_similar_tokens_follow_a_pattern_match(field):
-    text = f"🙂 +1 (988) 555-2485{FAR}or 555-2485{FAR}but 555-9911 ann@x.example{FAR}ann(at)x.example."
+    text = f"🙂 +1 (988) 555-2485{FAR}or 555-2485{FAR}but 555-9911"
+    text += f" ann@x.example{FAR}ann(at)x.example."
     assert added(text, field) == [("phone", "555-2485"), ("email", "ann(at)x.example")]
 
 
