@@ -77,7 +77,7 @@ class _Tokens:
         self._words = words = Words.split(texts)
         is_node = pc.match_substring_regex(words.distinct, _MAY_BE_PERSONAL).to_numpy(False)
         self._place = np.flatnonzero(is_node[words.codes])
-        self._text = words.bounds.searchsorted(self._place, "right") - 1
+        self.text_of = words.bounds.searchsorted(self._place, "right") - 1
         self._first_node = self._place.searchsorted(words.bounds)
         self._extents: dict[int, np.ndarray] = {}
 
@@ -87,11 +87,11 @@ class _Tokens:
         described = [_describe(token) for token in self._words.distinct.take(codes).to_pylist()]
         group, shape, word, key, is_closed = np.array(described, "u8").reshape(-1, 5)[inverse].T
 
-        follows = (np.diff(self._place) == 1) & (np.diff(self._text) == 0) & (is_closed[:-1] == 0)
-        chain = np.flatnonzero(follows) + np.array([[0], [1]])
+        follows = (np.diff(self._place) == 1) & (np.diff(self.text_of) == 0)
+        chain = np.flatnonzero(follows & (is_closed[:-1] == 0)) + np.array([[0], [1]])
         # Each repetition is tied to the first mention: few edges, and no two mentions far apart.
         keyed = np.flatnonzero(key)
-        subjects = extend_hash(key[keyed], self._text[keyed])
+        subjects = extend_hash(key[keyed], self.text_of[keyed])
         _, firsts, subject = np.unique(subjects, return_index=True, return_inverse=True)
         skips = np.stack([keyed[firsts][subject], keyed])
         skips = skips[:, skips[0] != skips[1]]
@@ -134,7 +134,7 @@ class _Tokens:
         lasts = np.flatnonzero((labels > 0) & ~continues[1:])
         spans = [[] for _ in range(len(self._texts))]
         for first, last in zip(firsts, lasts):
-            text = self._text[first]
+            text = self.text_of[first]
             starts, ends = self._extents_in(text)[:, [first, last] - self._first_node[text]]
             opening, closing = (self._token(node) for node in (first, last))
             start = ends[0] - len(opening.lstrip(_OPENING) if ")" not in opening else opening)
@@ -148,7 +148,7 @@ class _Tokens:
     def _beside(self, per_word: np.ndarray, distance: int) -> np.ndarray:
         """A value of the token so far before each node, or 0 where the text has none."""
         place = self._place + distance
-        is_inside = place >= self._words.bounds[self._text]
+        is_inside = place >= self._words.bounds[self.text_of]
         return per_word[self._words.codes[np.maximum(place, 0)]] * is_inside
 
     def _extents_in(self, text: int) -> np.ndarray:
@@ -172,7 +172,7 @@ def fit_annotated(examples: Iterable[tuple[str, Sequence[Span]]]) -> Field:
     texts = pa.array([text for text, _ in examples], pa.string())
     tokens = _Tokens(texts)
     labels = tokens.labels([spans for _, spans in examples])
-    return fit_field(tokens.graph(_by_patterns(texts)), labels, len(KINDS) + 1)
+    return fit_field(tokens.graph(_by_patterns(texts)), labels, len(KINDS) + 1, tokens.text_of)
 
 
 def fit_corpus(

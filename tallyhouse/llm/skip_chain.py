@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tallyhouse.llm.words import extend_hash
+
 # Fixed, so that a text's labels do not depend on which other texts are in its batch.
 SWEEPS = 6
 
@@ -96,20 +98,21 @@ def fit_field(
     graph: Graph,
     labels: np.ndarray,
     n_labels: int,
+    texts: np.ndarray,
     *,
-    min_count: int = 5,
+    min_texts: int = 5,
     penalty: float = 0.02,
     steps: int = 80,
     step_size: float = 0.5,
 ) -> Field:
     """Fit the potentials to labelled nodes, by Adam on the likelihood with an L2 ``penalty``.
 
-    The gradient is the observed counts less those that belief propagation expects. Features seen
-    fewer than ``min_count`` times are left out. Positive weights also bear an L1 penalty of one
-    count, so that no word becomes a cue by standing before a single entity.
+    The gradient is the observed counts less those that belief propagation expects. ``texts`` says
+    which text each node is from. A feature must occur in ``min_texts`` of them to be used.
     """
-    features, counts = np.unique(graph.features, return_counts=True)
-    known = features[(counts >= min_count) & (features != 0)]
+    _, once_per_text = np.unique(extend_hash(graph.features, texts), return_index=True)
+    features, counts = np.unique(graph.features.ravel()[once_per_text], return_counts=True)
+    known = features[(counts >= min_texts) & (features != 0)]
     columns = _columns(known, graph)
     truth = np.eye(n_labels)[:, labels]
     observed = [truth[:, a] @ truth[:, b].T for a, b in (graph.chain, graph.skips)]
@@ -125,7 +128,7 @@ def fit_field(
         local[0] = local[:, -1] = chain[0, 0] = skips[0, 0] = 0
         gradients = local, chain, (skips + skips.T) / 2
         for value, mean, square, gradient, top in zip(values, means, squares, gradients, ceilings):
-            gradient = gradient - penalty * value - (value > 0)
+            gradient = gradient - penalty * value
             mean += 0.2 * (gradient - mean)
             square += 0.1 * (gradient**2 - square)
             scale = np.sqrt(square / (1 - 0.9**step)) + 1e-3
