@@ -14,6 +14,9 @@ SPREAD_SETTING = "spark.tallyhouse.spreadJoinBytes"
 # An aggregate of these types can come out differently when its input arrives in another order.
 _ORDER_DEPENDENT_TYPES = ("float", "double", "array", "map", "struct")
 
+# Enough that the other keys of a busy bucket add little to what has to be repeated.
+_BUCKETS_PER_PARTITION = 64
+
 # The 64-bit words of a sieve: 4 MB of bits, which stay selective up to some ten million keys.
 _SIEVE_WORDS = 1 << 19
 
@@ -76,9 +79,10 @@ def spread_join(
 ) -> DataFrame:
     """Join ``rows`` to a table of any size, splitting each busy key over several tasks.
 
-    A key is busy if it has more rows than one shuffle partition's fair share. So there are fewer
-    busy keys than partitions, and their list can be broadcast. A busy key's rows are dealt into
-    pieces, and the table's rows for it are repeated for each piece.
+    Keys are counted by hash bucket, so the census shuffles next to nothing even if they are all
+    different. A bucket is busy if it has more rows than one shuffle partition's fair share. So
+    there are fewer busy buckets than partitions, and their list can be broadcast. A busy bucket's
+    rows are dealt into pieces, and the table's rows for it are repeated for each piece.
 
     ``census`` is a cheaper table to count the keys in, if there is one; ``counts`` has the keys
     with their ``count``, if that is known already. ``how`` is ``left``, ``inner``, ``left_semi`` or
@@ -91,12 +95,16 @@ def spread_join(
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    if counts is None:
-        counts = census.where(has_key).groupBy(*keys).count()
+    # Equal keys hash alike only if they have the same type.
+    kinds, found = dict(rows.dtypes), dict(table.dtypes)
+    typed = (k if found[k] == kinds[k] else f"try_cast({k} AS {kinds[k]})" for k in keys)
+    bucket = f"pmod(xxhash64({', '.join(typed)}), {_BUCKETS_PER_PARTITION * partitions}) AS _bucket"
+    counts = census.selectExpr("*", "1 AS count") if counts is None else counts
+    counts = counts.where(has_key).groupBy(F.expr(bucket)).agg(F.sum("count").alias("count"))
     fair_share = counts.select(F.sum("count") / partitions).scalar()
     shares = counts.withColumn("shares", F.col("count") / fair_share).where("shares > 1")
     # Pieces well below a fair share keep the tasks even where a few land in the same one.
-    busy = F.broadcast(shares.selectExpr(*keys, "ceil(4 * shares) AS _pieces"))
+    busy = F.broadcast(shares.selectExpr("_bucket", "ceil(4 * shares) AS _pieces"))
 
     # A row with a null key matches nothing, so it may go to any task.
     pieces = f"if({has_key}, coalesce(_pieces, 1), {partitions})"
@@ -105,10 +113,13 @@ def spread_join(
     content = [name for name, kind in rows.dtypes if not kind.startswith(_ORDER_DEPENDENT_TYPES)]
     piece = f"pmod(xxhash64(spark_partition_id(), {', '.join(content)}), {pieces}) AS _piece"
     every_piece = f"explode(sequence(0, {pieces} - 1)) AS _piece"
-    dealt = rows.join(busy, keys, "left").selectExpr("* EXCEPT (_pieces)", piece)
-    repeated = table.where(has_key).join(busy, keys, "left")
-    repeated = repeated.selectExpr("* EXCEPT (_pieces)", every_piece).hint("merge")
-    return dealt.join(repeated, [*keys, "_piece"], how).drop("_piece")
+    dealt, repeated = (
+        side.selectExpr("*", bucket)
+        .join(busy, "_bucket", "left")
+        .selectExpr("* EXCEPT (_bucket, _pieces)", share)
+        for side, share in ((rows, piece), (table.where(has_key), every_piece))
+    )
+    return dealt.join(repeated.hint("merge"), [*keys, "_piece"], how).drop("_piece")
 
 
 def lookup(

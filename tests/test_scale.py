@@ -157,7 +157,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_spreading_a_join_does_not_change_its_result(spark, skewed, as_if_huge, how):
-    table = spark.range(10_000).selectExpr("nullif(id div 2, 1) AS key", "id AS value")
+    table = spark.range(10_000).selectExpr("int(nullif(id div 2, 1)) AS key", "id AS value")
     spread, plain = spread_join(skewed, table, ["key"], how), skewed.join(table, "key", how)
     assert sorted(map(str, spread.collect())) == sorted(map(str, plain.collect()))
 
