@@ -46,7 +46,8 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` in the order of the mix, once for each epoch that takes them.
 
-        Texts stay whole: the document at a source's cut is taken if at least half of it is.
+        Texts stay whole: the document at a source's cut is taken if at least half of it is. Rows
+        that repeat a document count as one.
         """
         turns = (
             self.pieces.groupBy("document", "epoch", "size")
@@ -54,7 +55,8 @@ class Mix:
             .where("2 * taken >= size")
         )
         rows = docs.selectExpr(f"{_DOCUMENT} AS document", "struct(*) AS row")
-        return rows.join(turns.hint("shuffle_hash"), "document").orderBy("turn").select("row.*")
+        taken = rows.join(turns.hint("shuffle_hash"), "document")
+        return taken.dropDuplicates(["document", "turn"]).orderBy("turn").select("row.*")
 
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Column:
@@ -82,7 +84,8 @@ def plan_mix(
 
     ``weight`` is an expression over ``source`` and ``source_size``. No source is read more than
     ``max_epochs`` times; what it cannot supply is shared among the others by weight. Every source
-    gets its target to the nearest word, whatever the partitioning of the input.
+    gets its target to the nearest word, whatever the partitioning of the input. No task holds a
+    whole source; only the list of sources, a row each, is put in order by one task.
 
     A null source is a source of its own, and a null id an id like any other. A null or blank text
     has size 0 and is never taken, nor is a source whose weight is null or not positive. Rows that

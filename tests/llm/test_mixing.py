@@ -84,7 +84,7 @@ def test_applying_a_mix_repeats_and_drops_whole_rows(frame_of):
     rows = [(n, prose(10, n), "x", "abc"[n % 3]) for n in range(90)]
     docs = frame_of(documents=rows)
     mix = plan_mix(docs, fixed_weights({"a": 2, "b": 1}), max_epochs=2, block_words=10)
-    mixed = mix.apply(docs)
+    mixed = mix.apply(docs.union(docs))
     assert mixed.columns == docs.columns
     result = mixed.collect()
     assert Counter(row.doc_id for row in result) == Counter({n: 2 - n % 3 for n in range(90)})
