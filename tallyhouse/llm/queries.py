@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.embedding_dedup import embedding_duplicates
+from tallyhouse.llm.encoders import Encoder
 from tallyhouse.llm.language_id import identify_languages, learn_languages
 from tallyhouse.llm.mixing import Mix, plan_mix, repeating_weights
 from tallyhouse.llm.neighbours import nearest_neighbours
@@ -15,7 +16,7 @@ from tallyhouse.llm.personal_patterns import PATTERN_KINDS
 from tallyhouse.llm.pieces import encode_pieces
 from tallyhouse.llm.secret_ledger import BASE_RULES, SecretLedger
 from tallyhouse.llm.text_dedup import Similarity, text_duplicates
-from tallyhouse.llm.token_files import Encoder, read_token_files, write_token_files
+from tallyhouse.llm.token_files import read_token_files, write_token_files
 from tallyhouse.llm.warc import normalise_archives, page_id_of, read_archives, write_archives
 from tallyhouse.sources.folders import work_folder
 
@@ -71,7 +72,7 @@ def document_pieces(spark: SparkSession, source: str, tokenizers: str | None = N
 
 
 def document_secrets(spark: SparkSession, source: str, ledger: str | None = None) -> DataFrame:
-    """The secrets in every document. With a lasting ``ledger``, later runs scan only what is new."""
+    """The secrets in every document. With a lasting ``ledger``, a rerun scans only what is new."""
     book = SecretLedger(spark, ledger or work_folder(spark, "secret-ledger"))
     found = book.scan(read_table(spark, source, "documents"), ["doc_id"])
     kinds = [rule.kind for rule in BASE_RULES]
@@ -106,7 +107,7 @@ def document_tokens(
 ) -> DataFrame:
     """Write the documents as token files, and report each as it is read back."""
     target = target or work_folder(spark, "token-files")
-    encoder = Encoder(tokenizer_file(WORD_TOKENIZER, tokenizers), drops_white_space=True)
+    encoder = Encoder(tokenizer_file(WORD_TOKENIZER, tokenizers), by_word=True)
     write_token_files(read_table(spark, source, "documents"), target, encoder, end_id=2)
     return read_token_files(spark, target, packed=True).selectExpr(
         "doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"

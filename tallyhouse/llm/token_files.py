@@ -7,79 +7,27 @@ id, and the ids of the rest, all as 64-bit integers.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import cached_property, partial
+from functools import partial
 from itertools import chain, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tallyhouse.functions.sql import SO_FAR, over
+from tallyhouse.llm.encoders import Encoder
 from tallyhouse.llm.files import LISTING, keep_listing, new_file, open_file, unused_folder
 from tallyhouse.llm.seekable import FrameReader, FrameWriter
 from tallyhouse.llm.tasks import SLICE_BYTES, map_batches, one_per_task, slices
-from tallyhouse.llm.words import NUMBERS, WordMemo, Words, bounds_of
+from tallyhouse.llm.words import bounds_of
 from tallyhouse.sources.folders import Folder, materialise
 
 _SHARD = "shard string, first_id long, last_id long, documents long, tokens long"
 _SHARD_COUNTS = ("first_id", "last_id", "documents", "tokens")
 _SHARD_ARROW = pa.schema({"shard": pa.string()} | dict.fromkeys(_SHARD_COUNTS, pa.int64()))
 _MAX_SHARD_DOCUMENTS = 1_000_000
-_WORDS_AT_ONCE = 4096
-_PROBE = "It's  one\ttest,\n\nof 12 words. \u0301 Été "
-
-
-class Encoder:
-    """A tokenizer of the ``tokenizers`` library, from a file where the job is started.
-
-    Say ``drops_white_space`` if no token holds or depends on white space. Each distinct word is
-    then encoded once, which gives the same ids many times faster.
-    """
-
-    def __init__(self, tokenizer_file: str, drops_white_space: bool = False):
-        self._definition = Path(tokenizer_file).read_text("utf-8")
-        self._drops_white_space = drops_white_space
-        tokenizer = self._load()
-        self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
-        encode = partial(tokenizer.encode, add_special_tokens=False)
-        whole, by_word = encode(_PROBE), encode(_PROBE.split(), is_pretokenized=True)
-        if drops_white_space and whole.ids != by_word.ids:
-            raise ValueError(f"the tokens of {tokenizer_file} depend on white space")
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each whole text, without special tokens around them; none for null."""
-        if self._drops_white_space:
-            words = Words.split(texts)
-            return words.joined(self._memo(words.distinct))
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        return pa.array([encode(text or "").ids for text in texts.to_pylist()], NUMBERS)
-
-    def _load(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return self._load()
-
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_words)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        parts = []
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[start : start + _WORDS_AT_ONCE].to_pylist()
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(found.word_ids, np.arange(len(some) + 1))
-            parts.append(pa.ListArray.from_arrays(bounds, pa.array(found.ids, pa.int32())))
-        return pa.concat_arrays(parts)
 
 
 def write_token_files(
@@ -207,4 +155,5 @@ def _read_documents(
         else:
             token_ids = pa.ListArray.from_arrays(bounds, tokens)
         starts = start + frames.bounds[numbers] // width
-        yield pa.record_batch({"doc_id": ids.take(numbers), "start": starts, "token_ids": token_ids})
+        columns = {"doc_id": ids.take(numbers), "start": starts, "token_ids": token_ids}
+        yield pa.record_batch(columns)

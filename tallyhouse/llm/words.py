@@ -42,38 +42,55 @@ class Words:
 
     def joined(self, per_word: pa.ListArray) -> pa.ListArray:
         """For each text, the lists of its words end to end."""
-        lists = per_word.take(self.codes)
-        return pa.ListArray.from_arrays(lists.offsets.take(self.bounds), lists.values)
+        offsets = per_word.offsets.to_numpy()
+        lengths = np.diff(offsets)[self.codes]
+        ends = bounds_of(lengths)
+        places = np.repeat(offsets[self.codes] - ends[:-1], lengths) + np.arange(ends[-1])
+        return pa.ListArray.from_arrays(ends[self.bounds], per_word.values.to_numpy()[places])
 
 
 class WordMemo:
-    """Remembers a list of numbers per word from batch to batch, and starts afresh when full."""
+    """Remembers a list of numbers per word from batch to batch.
 
-    def __init__(self, compute: Callable[[pa.Array], pa.ListArray], max_bytes: int = 24 << 20):
+    When it is full it keeps the half that it met first, where the frequent words are.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.ListArray], max_bytes: int = 48 << 20):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._forget()
-
-    def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._lists = pa.array([], NUMBERS)
+        # The words' hashes in ascending order, and where each word is.
+        self._hashes = np.empty(0, np.uint64)
+        self._places = np.empty(0, np.int32)
 
     def __call__(self, words: pa.Array) -> pa.ListArray:
         """The lists of some distinct words."""
         if self._words.nbytes + self._lists.nbytes > self._max_bytes:
-            self._forget()
-        # Probing with the remembered words keeps the hash table as small as the batch.
-        asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        unseen = np.flatnonzero(places < 0)
-        if len(unseen):
+            self._keep_first(len(self._words) // 2)
+        hashes = hash_words(words)
+        order = np.argsort(hashes)
+        slots = np.empty(len(words), np.int64)
+        slots[order] = self._hashes.searchsorted(hashes[order])
+        places, is_known = np.zeros(len(words), np.int32), np.zeros(len(words), bool)
+        if len(self._words):
+            places = self._places.take(slots, mode="clip")
+            is_known = pc.equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+
+        if len(unseen := order[~is_known[order]]):
             places[unseen] = len(self._words) + np.arange(len(unseen))
             new_words = words.take(unseen)
             self._lists = pa.concat_arrays([self._lists, self._compute(new_words)])
             self._words = pa.concat_arrays([self._words, new_words])
+            self._hashes = np.insert(self._hashes, slots[unseen], hashes[unseen])
+            self._places = np.insert(self._places, slots[unseen], places[unseen])
         return self._lists.take(places)
 
+    def _keep_first(self, count: int) -> None:
+        self._words, self._lists = self._words[:count], self._lists[:count]
+        stays = self._places < count
+        self._hashes, self._places = self._hashes[stays], self._places[stays]
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last one ends."""

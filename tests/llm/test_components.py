@@ -37,7 +37,7 @@ def test_words_are_split_at_ascii_white_space_only():
     ]
 
 
-@pytest.mark.parametrize("max_bytes, computed", [(1000, "a bb ccc"), (0, "a bb ccc a")])
+@pytest.mark.parametrize("max_bytes, computed", [(1000, "a bb ccc"), (0, "a a bb ccc")])
 def test_a_word_is_computed_once_until_the_memo_is_full(max_bytes, computed):
     asked = []
 
@@ -46,9 +46,9 @@ def test_a_word_is_computed_once_until_the_memo_is_full(max_bytes, computed):
         return pa.array([[len(word)] for word in words.to_pylist()], NUMBERS)
 
     memo = WordMemo(lengths, max_bytes)
-    assert memo(pa.array(["a", "bb"])).to_pylist() == [[1], [2]]
-    assert memo(pa.array(["ccc", "a"])).to_pylist() == [[3], [1]]
-    assert asked == computed.split()
+    assert memo(pa.array(["a"])).to_pylist() == [[1]]
+    assert memo(pa.array(["ccc", "a", "bb"])).to_pylist() == [[3], [1], [2]]
+    assert sorted(asked) == computed.split()
 
 
 def test_thresholds_follow_from_the_accepted_miss():

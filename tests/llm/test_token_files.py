@@ -3,15 +3,17 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tallyhouse.llm.encoders import Encoder
 from tallyhouse.llm.queries import WORD_TOKENIZER, document_tokens, tokenizer_file
 from tallyhouse.llm.seekable import FrameReader, FrameWriter
-from tallyhouse.llm.token_files import Encoder, read_token_files, write_token_files
+from tallyhouse.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, prose
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -29,18 +31,23 @@ def plain():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return Encoder(tokenizer_file(WORD_TOKENIZER), drops_white_space=True)
+    return Encoder(tokenizer_file(WORD_TOKENIZER), by_word=True)
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text(" \n\x1f'sΣé́ 1.")))
+@given(st.lists(st.text() | st.text(st.characters(codec="latin-1")) | st.text(" \n\x1f'sΣé́ 1.")))
 def test_encoding_word_by_word_equals_encoding_the_text(encoder, plain, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == list(map(plain, texts))
 
 
+def test_the_sample_is_encoded_as_by_the_library(encoder, plain, tables):
+    texts = pq.read_table(tables / "sf0.01" / "documents.parquet")["text"].combine_chunks()
+    assert encoder.encode(texts).to_pylist() == list(map(plain, texts.to_pylist()))
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_run_word_by_word():
     with pytest.raises(ValueError, match="white space"):
-        Encoder(tokenizer_file(BYTE_TOKENIZER), drops_white_space=True)
+        Encoder(tokenizer_file(BYTE_TOKENIZER), by_word=True)
 
 
 def test_documents_come_back_in_id_order(spark, source_of, plain):
