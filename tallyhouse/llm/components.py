@@ -62,8 +62,7 @@ def smallest_reachable(links: DataFrame, task_links: int = 500_000) -> DataFrame
         disputed = levels[-1].where("size(views) > 1")
         if disputed.isEmpty():
             break
-        links = disputed.selectExpr("root AS a", "explode(views.root) AS b", "least")
-        links = materialise(links.groupBy("a", "b").agg(F.min("least").alias("least")), "links")
+        links = materialise(_between_roots(disputed), "links")
 
     labels = links.selectExpr("a AS id", "a AS component_id").limit(0)
     for depth, level in enumerate(reversed(levels)):
@@ -73,6 +72,17 @@ def smallest_reachable(links: DataFrame, task_links: int = 500_000) -> DataFrame
     return labels
 
 
+def _between_roots(nodes: DataFrame) -> DataFrame:
+    """Links among the roots that each node got, sorted so that those of one root stay together.
+
+    Where portions agree on the root but not on the least id, a loop carries that id onwards.
+    """
+    others = "array_except(views.root, array(root))"
+    ends = f"explode(if(size({others}) > 0, {others}, array(root))) AS b"
+    links = nodes.selectExpr("root AS a", ends, "least")
+    return links.groupBy("a", "b").agg(F.min("least").alias("least")).orderBy("a", "b")
+
+
 def _contract(
     batches: Iterator[pa.RecordBatch], task_links: int, seed: int
 ) -> Iterator[pa.RecordBatch]:

@@ -1,11 +1,12 @@
 from collections import Counter
 
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 from corpus_pipeline import STAGES, keep_known_languages, run
 from tallyhouse.llm.queries import PIECE_MODEL, tokenizer_file
 from tallyhouse.sources.folders import materialise
-from tests.llm.corpus import prose
+from tests.llm.corpus import ODD_TEXTS, prose
 
 
 def test_every_stage_takes_effect(spark, frame_of):
@@ -40,6 +41,25 @@ def test_every_stage_takes_effect(spark, frame_of):
     )
 
 
+@pytest.mark.parametrize(
+    "stage, rows_by_id",
+    [
+        ("language_id", [0, 0, 0, 2, 1, 1]),
+        ("near_dedup", [1, 1, 1, 1, 1, 1]),
+        ("personal_data", [1, 1, 1, 2, 1, 1]),
+        ("source_mix", [0, 0, 0, 2, 1, 2]),
+        ("sentencepiece", [1, 1, 1, 2, 1, 1]),
+    ],
+)
+def test_each_stage_on_odd_rows_of_its_own(spark, frame_of, stage, rows_by_id):
+    """Null, empty and blank texts, a repeated row, a very long text, and a null id."""
+    repeated = (3, prose(30, 3), "north", "a", 0)
+    rows = [*enumerate(ODD_TEXTS[:3]), repeated, repeated, (4, prose(150_000, 4), "north")]
+    docs = frame_of(documents=[*rows, (None, prose(30, 5), None, "a")])
+    counts = Counter(row.doc_id for row in dict(STAGES)[stage](spark, docs, "unused").collect())
+    assert [counts[doc_id] for doc_id in (0, 1, 2, 3, 4, None)] == rows_by_id
+
+
 def test_without_labels_only_texts_without_letters_are_rejected(spark, frame_of):
     docs = frame_of(documents=[(1, "words"), (2, "123"), (3, None)])
     assert [row.doc_id for row in keep_known_languages(spark, docs, "unused").collect()] == [1]
