@@ -175,12 +175,12 @@ def _link_tile(search: _Search, tile: pa.Table) -> pa.Table:
     projected = vectors @ lines / np.sqrt(squares)[:, None]
     queries, points = np.flatnonzero(block == low), np.flatnonzero(block == high)
     index = SortedProjections(projected[points])
+    collides = index.colliding(projected[queries], search.reach, search.needed)
 
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for start in range(0, len(queries), _QUERY_ROWS):
-        asking = queries[start : start + _QUERY_ROWS]
-        a, b = index.colliding(projected[asking], search.reach, search.needed)
-        a, b = asking[a], points[b]
+        a, b = np.nonzero(collides[start : start + _QUERY_ROWS])
+        a, b = queries[start + a], points[b]
         # A pair is counted once: in one direction, and in the first deal that brings it together.
         is_new = (a < b) | (low != high)
         for cells in earlier_cells:

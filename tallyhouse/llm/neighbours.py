@@ -7,6 +7,7 @@ query's k-th best (Huang et al., "Query-aware locality-sensitive hashing", 2015)
 coordinate puts vectors of similar length on a sphere, where the largest product is the nearest.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -37,8 +38,10 @@ _FIRST_RADIUS = 0.25
 _GROWTH = 1.5
 _DIAMETER = 2.0
 
+# Shells start small, so that queries find a first radius cheaply and tighten it as they go.
+_FIRST_SHELL_ROWS = 128
 _SHELL_ROWS = 2048
-_QUERY_ROWS = 512
+_QUERY_ROWS = 4096
 _FOUND = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
 
 
@@ -126,8 +129,12 @@ class _Vectors:
     def __getitem__(self, rows: slice | np.ndarray) -> "_Vectors":
         return _Vectors(self.ids[rows], self.values[rows], self.lengths[rows])
 
-    def parts(self, size: int) -> list["_Vectors"]:
-        return [self[start : start + size] for start in range(0, len(self.ids), size)]
+    def parts(self, first: int, largest: int) -> Iterator["_Vectors"]:
+        start = 0
+        while start < len(self.ids):
+            size = min(max(start, first), largest)
+            yield self[start : start + size]
+            start += size
 
 
 class _Shortlists:
@@ -148,10 +155,9 @@ class _Shortlists:
         asking = np.arange(len(radius))
         while len(asking):
             reach = np.where(radius < _DIAMETER, _WINDOW * radius, np.inf)[asking]
-            query, point = index.colliding(self._centres[asking], reach, self._search.needed)
+            collides = index.colliding(self._centres[asking], reach, self._search.needed)
+            query, point = np.nonzero(collides & ~verified[asking])
             query = asking[query]
-            is_new = ~verified[query, point]
-            query, point = query[is_new], point[is_new]
             verified[query, point] = True
             scores = inner_products(self._queries.values, shell.values, query, point)
             self._admit(query, shell.ids[point], scores)
@@ -197,8 +203,10 @@ def _search_tile(search: _Search, tile: pa.Table) -> pa.Table:
     if not len(asking) or not len(indexed):
         return _FOUND.empty_table()
     lines = directions(tile["dimension"][0].as_py() + 1, search.projections, search.seed)
-    lists = [_Shortlists(part, lines, search) for part in _Vectors.of(asking).parts(_QUERY_ROWS)]
-    for shell in _contenders(_Vectors.of(indexed), search.k).parts(_SHELL_ROWS):
+    batches = _Vectors.of(asking).parts(_QUERY_ROWS, _QUERY_ROWS)
+    lists = [_Shortlists(queries, lines, search) for queries in batches]
+    points = _contenders(_Vectors.of(indexed), search.k)
+    for shell in points.parts(_FIRST_SHELL_ROWS, _SHELL_ROWS):
         longest = shell.lengths.max()
         lift = np.sqrt(1 - (shell.lengths / longest) ** 2)
         index = SortedProjections(np.column_stack([shell.values / longest, lift]) @ lines)

@@ -1,7 +1,8 @@
 """What both vector searches share: usable vectors, and collisions on sorted projections."""
 
 import math
-from functools import lru_cache
+from collections.abc import Iterable
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,7 @@ def inner_products(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.nda
     step = max(_PRODUCT_VALUES // left.shape[1], 1)
     for start in range(0, len(i), step):
         part = slice(start, start + step)
-        products[part] = (left[i[part]] * right[j[part]]).sum(axis=1)
+        products[part] = np.einsum("ij,ij->i", left.take(i[part], 0), right.take(j[part], 0))
     return products
 
 
@@ -68,8 +69,6 @@ def collisions_needed(projections: int, window: float, miss: float) -> int:
 
     ``window`` is how far a window reaches to either side, as a multiple of their distance.
     """
-    if not 0 < projections < 256:
-        raise ValueError("collisions are counted in bytes, so use 1 to 255 projections")
     return assured_count(projections, math.erf(window / math.sqrt(2)), miss)
 
 
@@ -77,29 +76,50 @@ class SortedProjections:
     """A block of points, sorted along each of their one-dimensional projections."""
 
     def __init__(self, projected: np.ndarray):
-        order = np.argsort(projected.T, axis=1)
-        self._sorted = np.take_along_axis(projected.T, order, axis=1)
-        self._places = np.empty(order.shape, np.min_scalar_type(len(projected)))
-        np.put_along_axis(self._places, order, np.arange(len(projected)), axis=1)
+        self._size = len(projected)
+        self._order = np.argsort(projected.T, axis=1)
+        self._sorted = np.take_along_axis(projected.T, self._order, axis=1)
 
-    def colliding(
-        self, centres: np.ndarray, reach: np.ndarray | float, needed: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query and a point that lies in at least ``needed`` of the query's windows.
+    def colliding(self, centres: np.ndarray, reach: np.ndarray | float, needed: int) -> np.ndarray:
+        """For each query and point, whether the point lies in ``needed`` of the query's windows.
 
         ``centres`` are the queries' projections. A window extends by ``reach`` to either side.
         """
-        starts, ends = np.empty((2, *centres.shape, 1), self._places.dtype)
-        for line, values in enumerate(self._sorted):
-            starts[:, line, 0] = values.searchsorted(centres[:, line] - reach, "left")
-            ends[:, line, 0] = values.searchsorted(centres[:, line] + reach, "right")
-        offsets = np.empty_like(self._places)
-        inside = np.empty(offsets.shape, bool)
-        points = []
-        for start, length in zip(starts, ends - starts):
-            # Places before a window wrap around to large numbers, so one comparison suffices.
-            np.less(np.subtract(self._places, start, out=offsets), length, out=inside)
-            counts = inside.view(np.uint8).sum(axis=0, dtype=np.uint8)
-            points.append(np.flatnonzero(counts >= needed))
-        queries = np.repeat(np.arange(len(centres)), [len(found) for found in points])
-        return queries, np.concatenate(points)
+        windows = (self._window(line, centre, reach) for line, centre in enumerate(centres.T))
+        frequent = _at_least(needed, windows, len(self._sorted)).view(np.uint8)
+        return np.unpackbits(frequent, axis=1, count=self._size, bitorder="little").view(bool)
+
+    def _window(self, line: int, centres: np.ndarray, reach: np.ndarray | float) -> np.ndarray:
+        """Each window's points as a bit set: those before its end, less those before its start."""
+        points, values = self._order[line], self._sorted[line]
+        before = np.zeros((self._size + 1, -(-self._size // 64)), np.uint64)
+        before.view(np.uint8)[np.arange(1, self._size + 1), points >> 3] = 1 << (points & 7)
+        np.bitwise_or.accumulate(before, out=before)
+        inside = before.take(values.searchsorted(centres + reach, "right"), 0)
+        inside ^= before.take(values.searchsorted(centres - reach, "left"), 0)
+        return inside
+
+
+def _at_least(needed: int, bit_sets: Iterable[np.ndarray], count: int) -> np.ndarray:
+    """The bits that are set in at least ``needed`` of ``count`` sets, by carry-save addition.
+
+    Each bit's counter starts ``needed`` short of a power of two, so the answer is the last carry.
+    """
+    digits: list[list[np.ndarray]] = [[] for _ in range(count.bit_length() + 1)]
+
+    def add(bits: np.ndarray, place: int) -> None:
+        digits[place].append(bits)
+        if len(digits[place]) == 3:
+            a, b, c = digits[place]
+            odd = a ^ b
+            digits[place] = [odd ^ c]
+            add(a & b | odd & c, place + 1)
+
+    for bits in bit_sets:
+        add(bits, 0)
+    none = np.zeros_like(bits)
+    for place in range(count.bit_length()):
+        add(~none if -needed >> place & 1 else none, place)
+        if len(digits[place]) == 2:
+            add(none, place)
+    return reduce(np.bitwise_or, digits[-1], none) if needed else ~none

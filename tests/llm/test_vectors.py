@@ -29,11 +29,13 @@ def brute_force_groups(vectors, labels, threshold):
     return [(n, linked[n].sum() - 1, groups[n], groups[n] == n) for n in range(len(units))]
 
 
-def test_collisions_are_counted_in_windows_around_the_query():
-    points, centres = np.random.default_rng(0).standard_normal((2, 300, 20))
+@pytest.mark.parametrize("projections", [1, 16, 21])
+def test_collisions_are_counted_in_windows_around_the_query(projections):
+    points, centres = np.random.default_rng(0).standard_normal((2, 300, projections))
     counts = (abs(centres[:, None] - points) <= 1.1).sum(axis=2)
-    found = SortedProjections(points).colliding(centres, 1.1, 14)
-    assert np.array_equal(found, np.nonzero(counts >= 14))
+    for needed in range(projections + 1):
+        found = SortedProjections(points).colliding(centres, 1.1, needed)
+        assert np.array_equal(found, counts >= needed)
 
 
 @pytest.mark.parametrize("block_rows", [12, 2048])
