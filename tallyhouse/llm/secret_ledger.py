@@ -110,7 +110,9 @@ class SecretLedger:
         blobs = addresses.groupBy("blob").agg(
             F.min(F.xxhash64("key")).alias("holder"), F.count("*").alias("count")
         )
-        self._record(materialise(self._unseen(blobs), "unseen-blobs"), located)
+        unseen = materialise(self._unseen(blobs), "unseen-blobs")
+        if count := unseen.count():
+            self._record(unseen, located, are_few=2 * count < addresses.count())
 
         found = materialise(self._secrets(), "secrets")
         secrets = F.coalesce("secrets", F.array()).alias("secrets")
@@ -123,13 +125,12 @@ class SecretLedger:
         pairs = blobs.join(seen, "blob", "left").select("blob", "holder", missing.alias("rules"))
         return pairs.where("size(rules) > 0")
 
-    def _record(self, unseen: DataFrame, located: DataFrame) -> None:
-        """Scan one holder of each unseen blob. Other texts are sieved out before the shuffle."""
-        if unseen.isEmpty():
-            return
+    def _record(self, unseen: DataFrame, located: DataFrame, are_few: bool) -> None:
+        """Scan one holder of each unseen blob. If they are few, other texts are not shuffled."""
         holders = located.select("blob", F.xxhash64("key").alias("holder"), "text")
-        pair = F.xxhash64("blob", "holder")
-        holders = sieve(holders, pair, unseen.select(pair))
+        if are_few:
+            pair = F.xxhash64("blob", "holder")
+            holders = sieve(holders, pair, unseen.select(pair))
         texts = holders.join(unseen.hint("shuffle_hash"), ["blob", "holder"]).drop("holder")
         scanned = map_batches(texts, partial(_scan_blobs, self._rules), _ENTRY)
         scanned.write.mode("append").parquet(self._path)
