@@ -1,7 +1,7 @@
 """The ways of reading a measure in time: to date, against earlier periods, and trailing."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from tallyhouse.operators.layout import items_as_rows
 from tallyhouse.operators.measures import Parts
 from tallyhouse.operators.scopes import EVERYTHING, Condition, Scope, between
 from tallyhouse.operators.spines import DaySpine, MonthSpine, Spine
+from tallyhouse.sources.shaping import append_by_name
 
 
 @dataclass(frozen=True)
@@ -212,7 +213,23 @@ class Timeline:
             values, days = _day_mean_parts(parts)
             has_value = f"int({parts.value()} IS NOT NULL)"
             sums = sums.withColumns({values: F.expr(parts.value()), days: F.expr(has_value)})
-        if resolution == "calendar_date" and not self._cuts_months:
+        short = [grain for grain in self.grains if grain in DAYS_PER_PERIOD]
+        long = replace(self, grains=[grain for grain in self.grains if grain not in short])
+        # Beside days or weeks, periods of whole months still need only a step per month.
+        is_mixed = short and long.grains and not long._cuts_months
+        timelines = [replace(self, grains=short), long] if is_mixed else [self]
+        are_daily = resolution == "calendar_date"
+        periods = (timeline._on_spine(sums, keys, readings, are_daily) for timeline in timelines)
+        return append_by_name(*periods)
+
+    def _on_spine(
+        self,
+        sums: DataFrame,
+        keys: Sequence[str],
+        readings: Mapping[str, tuple[Parts, TimeItem]],
+        are_daily: bool,
+    ) -> DataFrame:
+        if are_daily and not self._cuts_months:
             sums = _days_to_months(sums, keys)
         kind = DaySpine if self._cuts_months else MonthSpine
         spine = kind(keys, self.calendar, self.grains, self.selection)
