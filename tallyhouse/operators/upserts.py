@@ -54,6 +54,8 @@ def merge_delivery(
         if table in store.tables and not afresh:
             starts = {_LOWEST, *store.parts(table)}
             touched = {*rows.selectExpr(f"collect_set({_part_of(locator, starts)})").first()[0]}
+            if not touched:
+                return
             rows = rows.unionByName(store.read(table, touched))
         cuts = _further_cuts(rows.selectExpr(f"{locator} AS locator"), touched, len(starts))
         part = _part_of(locator, {_LOWEST, *touched, *cuts})

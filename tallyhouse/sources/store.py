@@ -66,7 +66,10 @@ class Store:
 
     def parts(self, table: str) -> list[int]:
         """The numbers of the parts into which ``replace_parts`` has divided the table."""
-        return sorted(map(int, self._content["tables"][table]["folders"]))
+        entry = self._content["tables"][table]
+        if entry.get("part"):
+            raise ValueError(f"{table} has an earlier release's layout; load it into a new store")
+        return sorted(map(int, entry["folders"]))
 
     def folders(self, table: str, parts: Collection[int | str] | None = None) -> list[str]:
         """The folders that hold a table or some of its parts. Unlisted folders are superseded."""

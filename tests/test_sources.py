@@ -112,7 +112,7 @@ def test_a_growing_source_is_split_by_default_and_a_fixed_one_is_not():
         assert session.read.load.call_args.kwargs.get("partitionColumn") == column
 
 
-@pytest.mark.parametrize("problem", ["Login failed for user", "ClassNotFoundException: org.example"])
+@pytest.mark.parametrize("problem", ["Login failed for user", "ClassNotFoundException"])
 def test_other_database_errors_are_not_taken_for_an_unknown_source(problem):
     database = JdbcWarehouse(MagicMock(), "jdbc:example")
     database.spark.read.load.side_effect = PySparkException(problem)
