@@ -54,7 +54,9 @@ class Mix:
             .agg(F.expr("min(struct(slot, slot_offset)) AS turn"), F.expr("sum(n_words) AS taken"))
             .where("2 * taken >= size")
         )
-        rows = docs.selectExpr(f"{_DOCUMENT} AS document", "struct(*) AS row")
+        # With keys of the very same type, the join's shuffle also serves to drop repeated rows.
+        document = F.expr(_DOCUMENT).cast(turns.schema["document"].dataType)
+        rows = docs.select(document.alias("document"), F.struct("*").alias("row"))
         taken = rows.join(turns.hint("shuffle_hash"), "document")
         return taken.dropDuplicates(["document", "turn"]).orderBy("turn").select("row.*")
 
