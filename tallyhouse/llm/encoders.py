@@ -25,6 +25,7 @@ class Encoder:
     def __init__(self, tokenizer_file: str, by_word: bool = False):
         self._definition = Path(tokenizer_file).read_text("utf-8")
         self._by_word = by_word
+        self._memo = WordMemo()
         tokenizer = self._load()
         self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
         if by_word and not _WordEncoder(tokenizer).is_faithful():
@@ -34,7 +35,7 @@ class Encoder:
         """The ids of each whole text, without special tokens around them; none for null."""
         if self._by_word:
             words = Words.split(texts)
-            return words.joined(self._memo(words.distinct))
+            return words.joined(self._memo.lists(words.distinct, self._word_encoder.encode_all))
         return pa.array([_ids(self._tokenizer, text or "") for text in texts.to_pylist()], NUMBERS)
 
     def _load(self) -> Tokenizer:
@@ -48,9 +49,8 @@ class Encoder:
         return self._load()
 
     @cached_property
-    def _memo(self) -> WordMemo:
-        encode = _WordEncoder(self._tokenizer).encode
-        return WordMemo(lambda words: pa.array([*map(encode, words.to_pylist())], NUMBERS))
+    def _word_encoder(self) -> "_WordEncoder":
+        return _WordEncoder(self._tokenizer)
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
@@ -70,6 +70,9 @@ class _WordEncoder:
         self._spelling = {ord(letter): self._spelt(letter) for letter in _LATIN_LETTERS}
         self._punctuation = lru_cache(4096)(lambda marks: _ids(tokenizer, marks))
 
+    def encode_all(self, words: pa.Array) -> pa.ListArray:
+        return pa.array([self.encode(word) for word in words.to_pylist()], NUMBERS)
+
     def encode(self, word: str) -> list[int]:
         if plain := _PLAIN_WORD.fullmatch(word):
             tokens = self._tokenize(plain[1].translate(self._spelling))

@@ -24,6 +24,7 @@ MAX_LANGUAGES = 512
 
 _LONGEST_NGRAM = 5
 _PROBES = 3
+_MEMO_BYTES = 16 << 20
 _BLANK = ord(" ")
 
 
@@ -81,7 +82,7 @@ class LanguageFilters:
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """The ``lang_pred`` and ``score`` of each text."""
         words = Words.split(texts)
-        tallies = self._tallies(words.distinct).flatten().to_numpy()
+        tallies = self._tallies.lists(words.distinct, self._tally).flatten().to_numpy()
         ngrams, *hits = map(words.sums, tallies.reshape(-1, len(self.languages) + 1).T)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(False)
 
@@ -96,7 +97,7 @@ class LanguageFilters:
 
     @cached_property
     def _tallies(self) -> WordMemo:
-        return WordMemo(self._tally)
+        return WordMemo(_MEMO_BYTES)
 
     def _tally(self, words: pa.Array) -> pa.ListArray:
         """Per word, the number of its n-grams and then of the set bits of each language."""

@@ -11,7 +11,7 @@ tokenization", 2023). So the ids are those that a model trained with the vocabul
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -42,7 +42,8 @@ class Lattice:
     def __init__(self, scores: dict[str, float], merges: bool):
         self._scores = scores
         self._unknown = min(scores.values()) - _UNKNOWN_PENALTY
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart) if merges else None
+        stay_apart = lru_cache(_REMEMBERED_PAIRS)(partial(_stay_apart, scores))
+        self._may_follow = stay_apart if merges else None
         # For every beginning of a piece, the pieces that it ends with, longest first.
         edges = {piece: (piece, len(piece), score) for piece, score in scores.items()}
         beginnings = {piece[:end] for piece in scores for end in range(len(piece) + 1)}
@@ -90,16 +91,17 @@ class Lattice:
                 return total + score, piece, tail
         return best
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces gives just these two again."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            scores = [self._scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
-            if (best := max(scores)) == -math.inf:
-                break
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
+
+def _stay_apart(ranks: dict[str, float], left: str, right: str) -> bool:
+    """Whether merging the characters of two pieces gives just these two again."""
+    parts = list(left + right)
+    while len(parts) > 1:
+        scores = [ranks.get(a + b, -math.inf) for a, b in pairwise(parts)]
+        if (best := max(scores)) == -math.inf:
+            break
+        at = scores.index(best)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts == ([left, right] if left else [right])
 
 
 class PieceModel:
@@ -107,11 +109,12 @@ class PieceModel:
 
     def __init__(self, serialised: bytes):
         self._serialised = serialised
+        self._memo = WordMemo()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; null for null."""
         words = self._marked_words(texts)
-        ids = words.joined(self._memo(words.distinct))
+        ids = words.joined(self._memo.lists(words.distinct, self._encode_sorted))
         return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -142,11 +145,9 @@ class PieceModel:
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return Words.of(words, cuts.searchsorted(bounds))
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        order = pc.sort_indices(words)
-        marked = pc.replace_substring(words.take(order), " ", MARK).to_pylist()
-        ids = pa.array(map(self._ids_of, self._lattice.segment(marked)), NUMBERS, size=len(marked))
-        return ids.take(pc.sort_indices(order))
+    def _encode_sorted(self, words: pa.Array) -> pa.ListArray:
+        marked = pc.replace_substring(words, " ", MARK).to_pylist()
+        return pa.array([self._ids_of(pieces) for pieces in self._lattice.segment(marked)], NUMBERS)
 
     def _ids_of(self, pieces: list[str]) -> list[int]:
         ids = []
@@ -163,10 +164,6 @@ class PieceModel:
     def _model(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._serialised)
 
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_words)
-
     @cached_property
     def _ids(self) -> dict[str, int]:
         model = self._model

@@ -13,12 +13,22 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
 _IMPORT_ROOT = str(Path(__file__).resolve().parents[2])
 
 
-def _let_workers_import(rows: DataFrame) -> None:
-    """Let workers on this machine find the package, even if it is neither installed nor shipped."""
-    environment = rows.sparkSession.sparkContext.environment
+def _prepare_workers(rows: DataFrame) -> None:
+    """Keep the Python workers small, unless the session has settings of its own for that.
+
+    Also lets workers on this machine find the package if it is neither installed nor shipped.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    environment = spark.sparkContext.environment
+    # Arrow's own allocator holds on to freed memory, which numpy then cannot use.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if _IMPORT_ROOT not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, _IMPORT_ROOT])
@@ -44,8 +54,9 @@ def with_fields(
         for batch in batches:
             for part in slices(batch):
                 yield work(batch[part])
+        pa.default_memory_pool().release_unused()
 
-    _let_workers_import(rows)
+    _prepare_workers(rows)
     # Declared nondeterministic so that a filter on a field does not make Spark run it twice.
     derive = F.arrow_udf(run, f"struct<{fields}>").asNondeterministic()
     scratch = "_" + max(rows.columns, key=len)
@@ -59,15 +70,20 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """Stream each partition through ``work``."""
-    _let_workers_import(rows)
-    return rows.mapInArrow(work, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    _prepare_workers(rows)
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Hand each group to ``work`` as one table. The caller keeps the groups small."""
-    _let_workers_import(rows)
+    _prepare_workers(rows)
     return rows.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
 
 

@@ -13,6 +13,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 NUMBERS = pa.list_(pa.int32())
 
+_WORDS_AT_ONCE = 8192
+
 
 @dataclass(frozen=True)
 class Words:
@@ -55,8 +57,7 @@ class WordMemo:
     When it is full it keeps the half that it met first, where the frequent words are.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.ListArray], max_bytes: int = 48 << 20):
-        self._compute = compute
+    def __init__(self, max_bytes: int = 48 << 20):
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())
         self._lists = pa.array([], NUMBERS)
@@ -64,8 +65,8 @@ class WordMemo:
         self._hashes = np.empty(0, np.uint64)
         self._places = np.empty(0, np.int32)
 
-    def __call__(self, words: pa.Array) -> pa.ListArray:
-        """The lists of some distinct words."""
+    def lists(self, words: pa.Array, compute: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The lists of some distinct words. ``compute`` gets the new ones, sorted, in portions."""
         if self._words.nbytes + self._lists.nbytes > self._max_bytes:
             self._keep_first(len(self._words) // 2)
         hashes = hash_words(words)
@@ -78,10 +79,12 @@ class WordMemo:
             is_known = pc.equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
 
         if len(unseen := order[~is_known[order]]):
-            places[unseen] = len(self._words) + np.arange(len(unseen))
-            new_words = words.take(unseen)
-            self._lists = pa.concat_arrays([self._lists, self._compute(new_words)])
-            self._words = pa.concat_arrays([self._words, new_words])
+            in_order = unseen[pc.sort_indices(words.take(unseen)).to_numpy()]
+            places[in_order] = len(self._words) + np.arange(len(unseen))
+            new = words.take(in_order)
+            portions = (new[at : at + _WORDS_AT_ONCE] for at in range(0, len(new), _WORDS_AT_ONCE))
+            self._lists = pa.concat_arrays([self._lists, *map(compute, portions)])
+            self._words = pa.concat_arrays([self._words, new])
             self._hashes = np.insert(self._hashes, slots[unseen], hashes[unseen])
             self._places = np.insert(self._places, slots[unseen], places[unseen])
         return self._lists.take(places)

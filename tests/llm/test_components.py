@@ -45,9 +45,9 @@ def test_a_word_is_computed_once_until_the_memo_is_full(max_bytes, computed):
         asked.extend(words.to_pylist())
         return pa.array([[len(word)] for word in words.to_pylist()], NUMBERS)
 
-    memo = WordMemo(lengths, max_bytes)
-    assert memo(pa.array(["a"])).to_pylist() == [[1]]
-    assert memo(pa.array(["ccc", "a", "bb"])).to_pylist() == [[3], [1], [2]]
+    memo = WordMemo(max_bytes)
+    assert memo.lists(pa.array(["a"]), lengths).to_pylist() == [[1]]
+    assert memo.lists(pa.array(["ccc", "a", "bb"]), lengths).to_pylist() == [[3], [1], [2]]
     assert sorted(asked) == computed.split()
 
 
