@@ -49,7 +49,6 @@ def _feature(template: int, first: np.ndarray, *others: np.ndarray) -> np.ndarra
     return reduce(extend_hash, others, extend_hash(first, template))
 
 
-@lru_cache(maxsize=1 << 16)
 def _describe(token: str) -> tuple[int, int, int, int, bool]:
     """Hashes of a token's class, shape, word and key, and whether punctuation closes it.
 
@@ -69,6 +68,10 @@ def _describe(token: str) -> tuple[int, int, int, int, bool]:
     return *map(_hash, (group, shape, core, key)), token[-1] in ".,;:!?"
 
 
+# For short tokens only, which bounds the memory that it holds.
+_describe_again = lru_cache(maxsize=1 << 16)(_describe)
+
+
 class _Tokens:
     """The tokens of some texts that may be personal: the nodes of their graph."""
 
@@ -84,7 +87,8 @@ class _Tokens:
     def graph(self, evidence: Sequence[Sequence[Span]]) -> Graph:
         """The nodes' features and edges, given what the patterns found in each text."""
         codes, inverse = np.unique(self._words.codes[self._place], return_inverse=True)
-        described = [_describe(token) for token in self._words.distinct.take(codes).to_pylist()]
+        tokens = self._words.distinct.take(codes).to_pylist()
+        described = [(_describe_again if len(token) < 64 else _describe)(token) for token in tokens]
         group, shape, word, key, is_closed = np.array(described, "u8").reshape(-1, 5)[inverse].T
 
         follows = (np.diff(self._place) == 1) & (np.diff(self.text_of) == 0)

@@ -62,7 +62,7 @@ class Lattice:
         previous = ""
         for word in words:
             shared = min(len(word), len(previous))
-            if shared > 64 or not word.startswith(previous[:shared]):
+            if not word.startswith(previous[:shared]):
                 shared = next((at for at in range(shared) if word[at] != previous[at]), shared)
             del path[shared + 1 :]
             for character in word[shared:]:
