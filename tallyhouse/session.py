@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The usual 100 classes hold the code of only a few reports, so a repeated one compiles again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each expression doubles the time it takes to set up a report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

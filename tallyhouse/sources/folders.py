@@ -28,7 +28,8 @@ class Folder:
         self._jvm = spark._jvm
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._files = self._path.getFileSystem(self._settings)
 
     @property
     def uri(self) -> str:
@@ -66,9 +67,13 @@ class Folder:
 
     def parquet_columns(self, name: str) -> set[str]:
         """The column names in a file's footer. This takes no Spark job, unlike asking a reader."""
-        as_input = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
-        file = as_input(self._to_path(self.uri + name), self._files.getConf())
-        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
+        input_file, read_options, file_reader = (
+            getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile"),
+            getattr(self._jvm, "org.apache.parquet.HadoopReadOptions"),
+            getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader"),
+        )
+        file = input_file.fromPath(self._to_path(self.uri + name), self._settings)
+        reader = file_reader.open(file, read_options.builder(self._settings).build())
         try:
             fields = reader.getFileMetaData().getSchema().toString()
         finally:

@@ -6,7 +6,7 @@ may be left out where the place has no such levels.
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import KW_ONLY, dataclass, field, replace
 from itertools import islice
@@ -104,7 +104,7 @@ class FileWarehouse(Warehouse):
         """What follows the source's folder in a file's address, wherever the warehouse lies."""
         return F.substring_index(address, f"/{name}.{self.format}", -1)
 
-    def check_files(self, name: str, files: Iterable[str]) -> None:
+    def check_files(self, name: str, files: Collection[str]) -> None:
         """Fail if one of the source's files lacks a declared column."""
         folder = Folder(self.spark, self._path(name))
 
@@ -119,7 +119,7 @@ class FileWarehouse(Warehouse):
                 raise MissingColumnError(f"{name}{file} has no column {', '.join(missing)}")
 
         with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
-            list(pool.map(check, files))
+            list((pool.map if len(files) > 1 else map)(check, files))
 
     def load_files(self, name: str, files: Sequence[str]) -> DataFrame:
         """Some of the source's files, each checked, as ``load`` would give them."""
