@@ -4,10 +4,13 @@ Besides the edges between neighbouring tokens, skip edges join tokens that are a
 apart. They close loops, so the marginals come from loopy belief propagation.
 
 Label 0 is the background. Edges and most features can only count against other labels, so every
-entity rests on a cue somewhere. Otherwise a word could become one just by being repeated often.
+entity rests on a cue somewhere. Repetitions that look the same to the field are one piece of
+evidence, and share one message. Otherwise a word could become an entity, or cease to be one, just
+by being repeated often.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
@@ -66,6 +69,14 @@ def _gather(values: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(places, row, size) for row in values])
 
 
+def _shares(graph: Graph, columns: np.ndarray) -> np.ndarray:
+    """Per skip edge, its share among the edges from its first end to nodes of equal features."""
+    first, second = graph.skips
+    looks = reduce(extend_hash, columns[:, second], first.astype(np.uint64))
+    _, look, counts = np.unique(looks, return_inverse=True, return_counts=True)
+    return 1 / counts[look]
+
+
 def _propagate(field: Field, graph: Graph, columns: np.ndarray) -> tuple[np.ndarray, list]:
     """Node marginals, and for each kind of edge the expected count of every pair of labels."""
     local = sum(field.weights.take(template, axis=1) for template in columns)
@@ -76,15 +87,16 @@ def _propagate(field: Field, graph: Graph, columns: np.ndarray) -> tuple[np.ndar
         for way in ((a, b, np.exp(potential).T), (b, a, np.exp(potential)))
     ]
     messages = [np.zeros((len(local), len(senders))) for senders, _, _ in ways]
-    belief = local
+    receivers = np.concatenate([receivers for _, receivers, _ in ways])
+    belief, shares = local, _shares(graph, columns)
 
     def without_reply(way: int) -> np.ndarray:
         return _chances(belief.take(ways[way][0], axis=1) - messages[way ^ 1])
 
     for _ in range(SWEEPS):
         messages = [np.log(factor @ without_reply(way)) for way, (*_, factor) in enumerate(ways)]
-        receivers = np.concatenate([receivers for _, receivers, _ in ways])
-        belief = local + _gather(np.hstack(messages), receivers, local.shape[1])
+        heard = np.hstack([*messages[:-1], shares * messages[-1]])
+        belief = local + _gather(heard, receivers, local.shape[1])
 
     pair_counts = []
     for way in (0, 2):

@@ -96,6 +96,24 @@ def test_a_cue_carries_to_distant_mentions_in_its_own_text_only(field):
     assert personal_spans(pa.array([cued, bare]), field)[1] == ([], [])
 
 
+def test_a_weak_cue_does_not_grow_by_repetition():
+    weights, agree = np.array([[0, 0], [0.2, 0]]), np.array([[0.0, -4], [-4, 0]])
+    field = Field(np.ones(1, np.uint64), weights, agree, agree)
+
+    def chances(mentions):
+        cues = np.ones((1, mentions), np.uint64)
+        skips = np.stack([np.zeros(mentions - 1, int), np.arange(1, mentions)])
+        return field.marginals(Graph(cues, cues[:0], skips[:, :0], skips))[1]
+
+    assert chances(500) == pytest.approx(chances(2)[0])
+    assert chances(500).max() < 0.6
+
+
+@pytest.mark.parametrize("again", ["then Quillon went", "met Dr. Quillon there"])
+def test_a_name_is_not_lost_by_frequent_mention(field, again):
+    assert added("met Dr. Quillon" + f" and {again}" * 200, field) == [("name", "Quillon")] * 201
+
+
 def test_similar_tokens_follow_a_pattern_match(field):
     text = f"🙂 +1 (988) 555-2485{FAR}or 555-2485{FAR}but 555-9911"
     text += f" ann@x.example{FAR}ann(at)x.example."
