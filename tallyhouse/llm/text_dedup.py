@@ -8,6 +8,8 @@
 4. A task confirms the links within a circle and reports only who is connected, never the pairs.
 5. A circle too large for a task is dealt into blocks, each with the leader. Members that connect to
    the leader need not meet each other. The others then meet all members, tile by tile.
+6. Where those others are many, a count of the circle's shingles first sets aside every text that
+   provably has no link in it. So a crowd that shares only a template is not compared pair by pair.
 """
 
 from collections.abc import Iterator
@@ -26,13 +28,19 @@ from tallyhouse.functions.sql import over
 from tallyhouse.llm.calibration import assured_count
 from tallyhouse.llm.components import in_tiles, local_roots, smallest_reachable
 from tallyhouse.llm.shingles import band_keys, min_max_signatures, overlaps, shingle_sets
-from tallyhouse.llm.tasks import map_batches, map_groups, slices
+from tallyhouse.llm.tasks import map_batches, map_groups, slices, with_fields
 from tallyhouse.llm.words import bounds_of
 from tallyhouse.operators.joins import lookup, sieve
 from tallyhouse.sources.folders import materialise
 
 _CONFIRMED = "leader long, id long, n_shingles long, root long, is_led boolean, text string"
 
+# The search names a text by this key, since one id may stand for any number of them.
+_MEMBER = "xxhash64(id, text)"
+
+# Up to this many blocks of unconnected members, their tiles cost less than counting shingles.
+_FEW_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -58,6 +66,11 @@ class Similarity:
         if not self.bands_needed:
             raise ValueError("too many links would be missed; use smaller bands or more of them")
 
+    @property
+    def least(self) -> Fraction:
+        """The threshold as the ratio that was meant, so that a pair right at it counts."""
+        return Fraction(self.threshold).limit_denominator(10_000)
+
     @property
     def bands_needed(self) -> int:
         """How many bands near duplicates can be relied on to share."""
@@ -83,10 +96,12 @@ def text_duplicates(
     all its texts, and each gets a row. Other columns are ignored; an empty table gives no rows.
     """
     texts = docs.select(F.col(id_column).cast("long"), text_column).toDF("id", "text")
-    schema = "id long, n_shingles long, digest binary, bands array<long>"
+    texts = texts.withColumn("member", F.expr(_MEMBER))
+    schema = "id long, member long, n_shingles long, digest binary, bands array<long>"
     sketches = materialise(map_batches(texts, partial(_sketch, similarity), schema), "sketches")
     sets = sketches.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("id").alias("id"),
+        F.min_by("member", "id").alias("member"),
         F.count("*").alias("count"),
         F.first("n_shingles").alias("n_shingles"),
         F.first("bands").alias("bands"),
@@ -100,7 +115,7 @@ def text_duplicates(
         .selectExpr("digest", "nvl(component_id, id) AS smallest")
     )
     groups = materialise(groups, "text-groups")
-    return lookup(sketches.drop("bands"), groups, ["digest"], counts=sets).select(
+    return lookup(sketches.drop("member", "bands"), groups, ["digest"], counts=sets).select(
         F.col("id").alias(id_column),
         "n_shingles",
         F.expr("nvl(smallest, id) AS component_id"),
@@ -139,6 +154,7 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
         columns = {
             "id": rows["id"],
+            "member": rows["member"],
             "n_shingles": sizes,
             "digest": pa.array(digests, pa.binary(), mask=~takes_part),
             "bands": pa.ListArray.from_arrays(bounds_of(takes_part * keys.shape[1]), keys.ravel()),
@@ -147,23 +163,23 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _circles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each candidate ``id`` with the ``leader`` of every bucket that it is in."""
-    entries = sets.selectExpr("id", "n_shingles", "explode(bands) AS bucket")
+    """Each candidate ``member`` with the ``leader`` of every bucket that it is in."""
+    entries = sets.selectExpr("member", "n_shingles", "explode(bands) AS bucket")
     sizes = materialise(entries.groupBy("bucket").count().where("count > 1"), "buckets")
     # The text whose buckets are fullest is nearest to what a group of variants has in common.
     candidates = (
         lookup(entries, sizes, ["bucket"], "inner", counts=sizes)
-        .withColumn("shared", F.count("*").over(Window.partitionBy("id")))
-        .withColumn("peers", F.sum("count").over(Window.partitionBy("id")))
+        .withColumn("shared", F.count("*").over(Window.partitionBy("member")))
+        .withColumn("peers", F.sum("count").over(Window.partitionBy("member")))
         .where(f"shared >= {similarity.bands_needed}")
     )
-    candidates = materialise(candidates.select("bucket", "id", "n_shingles", "peers"), "candidates")
+    candidates = materialise(candidates.drop("count", "shared"), "candidates")
     leaders = candidates.groupBy("bucket").agg(
-        F.expr("min(struct(-peers, id)).id AS leader"), F.count("*").alias("count")
+        F.expr("min(struct(-peers, member)).member AS leader"), F.count("*").alias("count")
     )
     leaders = leaders.where("count > 1")
     members = lookup(candidates, leaders, ["bucket"], "inner", counts=leaders)
-    return materialise(members.select("leader", "id", "n_shingles").distinct(), "circles")
+    return materialise(members.select("leader", "member", "n_shingles").distinct(), "circles")
 
 
 def _blocks(similarity: Similarity, members: str) -> str:
@@ -177,26 +193,67 @@ def _confirmed_links(circles: DataFrame, texts: DataFrame, similarity: Similarit
     """Links ``a`` to ``b`` that connect the same texts as all links within the circles do."""
     crowded = circles.groupBy("leader").agg(F.expr(f"{_blocks(similarity, 'true')} AS blocks"))
     crowded = materialise(crowded.where("blocks > 1"), "crowded-circles")
-    blocks = "if(id = leader, sequence(0L, blocks - 1), array(pmod(xxhash64(id), blocks)))"
+    blocks = "if(member = leader, sequence(0L, blocks - 1), array(pmod(member, blocks)))"
     members = (
         lookup(circles, crowded, ["leader"])
         .fillna({"blocks": 1})
-        .selectExpr("leader", "id", "blocks > 1 AS is_crowded", f"explode({blocks}) AS block")
+        .selectExpr("leader", "member", "blocks > 1 AS is_crowded", f"explode({blocks}) AS block")
     )
-    wanted = sieve(texts, F.col("id"), circles.select("id"))
-    members = wanted.join(members.hint("shuffle_hash"), "id")
+    wanted = sieve(texts, F.col("member"), circles.select("member")).dropDuplicates(["member"])
+    members = wanted.join(members.hint("shuffle_hash"), "member")
     confirm = partial(_confirm, similarity)
     first = materialise(map_groups(members, ["leader", "block"], confirm, _CONFIRMED), "links")
     links = first.selectExpr("id AS a", "root AS b")
     if crowded.isEmpty():
         return links
 
-    tiles = _remaining_tiles(first.where("text IS NOT NULL AND id <> leader"), similarity)
+    others = first.where("text IS NOT NULL").withColumn("member", F.expr(_MEMBER))
+    others = _without_isolated(others.where("member <> leader"), similarity)
+    tiles = _remaining_tiles(others, similarity)
     rest = map_groups(tiles, ["leader", "low", "high"], confirm, _CONFIRMED)
     rest = rest.where("id <> root").selectExpr("id AS a", "root AS b")
     return links.union(materialise(rest, "links"))
 
 
+def _without_isolated(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out, where that pays, the members that can have no link within their circle.
+
+    A shingle that only one member holds is in no intersection. So a member's best conceivable
+    partner has all its other shingles, and is no larger than that or the circle's smallest set.
+    """
+    costly = members.groupBy("leader").agg(
+        F.expr(f"{_blocks(similarity, 'NOT is_led')} AS loose"),
+        F.min("n_shingles").alias("smallest"),
+    )
+    costly = materialise(costly.where(f"loose > {_FEW_BLOCKS}").drop("loose"), "costly-circles")
+    if costly.isEmpty():
+        return members
+
+    members = lookup(members, costly, ["leader"])
+    listing = partial(_list_shingles, similarity.shingle_words)
+    counted = members.where("smallest IS NOT NULL")
+    alone = (
+        with_fields(counted, F.col("text"), listing, "shingles array<long>")
+        .selectExpr("leader", "member", "explode(shingles) AS shingle")
+        .groupBy("leader", "shingle")
+        .agg(F.min("member").alias("member"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("leader", "member")
+        .agg(F.count("*").alias("alone"))
+    )
+    best = "(n_shingles - alone) / greatest(n_shingles, smallest + alone)"
+    possible = members.join(alone.hint("shuffle_hash"), ["leader", "member"], "left")
+    possible = possible.where(f"alone IS NULL OR {best} >= {float(similarity.least)}D")
+    return materialise(possible.drop("smallest", "alone"), "possible-members")
+
+
+def _list_shingles(width: int, texts: pa.Array) -> pa.StructArray:
+    sets = shingle_sets(texts, width)
+    bounds = bounds_of([len(shingles) for shingles in sets])
+    lists = pa.ListArray.from_arrays(bounds, np.concatenate(sets).view(np.int64))
+    return pa.StructArray.from_arrays([lists], ["shingles"])
+
+
 def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles in which the members that are not connected to their leader meet all the others."""
     blocks = members.groupBy("leader").agg(
@@ -206,9 +263,9 @@ def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     blocks = materialise(blocks.where("loose > 0"), "loose-blocks")
     return in_tiles(
         lookup(members, blocks, ["leader"], "inner"),
-        block="if(is_led, loose + pmod(xxhash64(id), led), pmod(xxhash64(id), loose))",
+        block="if(is_led, loose + pmod(member, led), pmod(member, loose))",
         partners="if(is_led, loose, loose + led)",
-    ).selectExpr("leader", "low", "high", "id", "text", "false AS is_crowded")
+    ).selectExpr("leader", "low", "high", "member", "id", "text", "false AS is_crowded")
 
 
 def _confirm(similarity: Similarity, members: pa.Table) -> pa.Table:
@@ -219,8 +276,7 @@ def _confirm(similarity: Similarity, members: pa.Table) -> pa.Table:
     sizes = np.array([len(shingles) for shingles in sets])
     shared = overlaps(sets)
     a, b = np.nonzero(shared)
-    least = Fraction(similarity.threshold).limit_denominator(10_000)
-    both = shared[a, b]
+    both, least = shared[a, b], similarity.least
     is_link = both * least.denominator >= (sizes[a] + sizes[b] - both) * least.numerator
     roots = local_roots(len(ids), a[is_link], b[is_link])
     columns = {
@@ -228,7 +284,7 @@ def _confirm(similarity: Similarity, members: pa.Table) -> pa.Table:
         "id": ids,
         "n_shingles": sizes,
         "root": ids[roots],
-        "is_led": np.isin(roots, roots[ids == members["leader"][0].as_py()]),
+        "is_led": np.isin(roots, roots[pc.equal(members["member"], members["leader"]).to_numpy()]),
         "text": pc.if_else(members["is_crowded"], texts, None),
     }
     return pa.table(columns)

@@ -7,8 +7,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.llm import text_dedup
 from tallyhouse.llm.queries import duplicate_documents
 from tallyhouse.llm.shingles import min_max_signatures, overlaps
+from tallyhouse.llm.tasks import map_groups
 from tallyhouse.llm.text_dedup import Similarity, drop_near_duplicates, text_duplicates
 from tests.llm.corpus import ODD_TEXTS, prose, smallest_ids, words_of
 
@@ -35,6 +37,19 @@ def edited(text, edits, draw):
     return " ".join(words)
 
 
+@pytest.fixture
+def task_sizes(monkeypatch):
+    """For each pass that confirms links, the numbers of texts that its tasks compare at once."""
+    passes = []
+
+    def counting(rows, keys, work, schema):
+        passes.append([row["count"] for row in rows.groupBy(*keys).count().collect()])
+        return map_groups(rows, keys, work, schema)
+
+    monkeypatch.setattr(text_dedup, "map_groups", counting)
+    return passes
+
+
 def test_signatures_estimate_similarity_without_bias_and_with_less_variance():
     random = np.random.default_rng(0)
     estimates = []
@@ -86,6 +101,28 @@ def test_crowded_circles_lose_no_link(frame_of, as_if_huge):
     assert sorted(result.collect()) == brute_force(rows, 5)
 
 
+def test_a_crowd_that_shares_a_template_is_not_compared_pair_by_pair(frame_of, task_sizes):
+    template = prose(104, 0)
+    texts = [f"{template} {prose(16 + n % 9, n)}" for n in range(1, 600)]
+    texts += [f"{text} and more" for text in texts[:10]]
+    # Sets of 120 and 150 shingles, right at the threshold, and of 120 and 151, just below it.
+    texts += [f"{texts[3]} {prose(30, 700)}", f"{texts[12]} {prose(31, 701)}"]
+    rows = list(enumerate(texts))
+    result = text_duplicates(frame_of(documents=rows), Similarity(block_texts=8))
+    assert sorted(result.collect()) == brute_force(rows, 5)
+    in_blocks, in_tiles = map(sum, task_sizes)
+    assert in_tiles < 2 * in_blocks
+
+
+def test_an_id_on_many_rows_does_not_fill_a_task(frame_of, task_sizes):
+    text = prose(100, 0)
+    rows = [(5, text)] * 400 + [(5, prose(100, n)) for n in range(1, 400)]
+    rows += [(3, f"{text} more"), (9, f"{prose(100, 7)} more"), (8, prose(100, 500))]
+    groups = Counter(row[::2] for row in text_duplicates(frame_of(documents=rows)).collect())
+    assert groups == {(5, 3): 799, (3, 3): 1, (9, 3): 1, (8, 8): 1}
+    assert task_sizes == [[2, 2]]
+
+
 def test_one_row_of_each_group_stays(frame_of):
     text, other = prose(100, 0), prose(100, 1)
     rows = [(2, text), (2, text), (3, f"{text} more"), (4, None), (5, None)]
