@@ -120,7 +120,7 @@ def _single_machine_folder() -> str:
     return "file:" + tempfile.mkdtemp(prefix="tallyhouse-")
 
 
-def materialise(frame: DataFrame, purpose: str) -> DataFrame:
+def materialise(frame: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute the rows once, into the shared folder, and read them from there.
 
     The copy outlives any executor. Unlike a checkpoint it is compressed, can be read column by
@@ -128,5 +128,5 @@ def materialise(frame: DataFrame, purpose: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = work_folder(spark, purpose)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
