@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import quality
+from tallyhouse.llm.alignment import align_tokens
 from tallyhouse.llm.embedding_dedup import embedding_duplicates
 from tallyhouse.llm.encoders import Encoder
 from tallyhouse.llm.language_id import identify_languages, learn_languages
@@ -17,9 +19,11 @@ from tallyhouse.llm.pieces import encode_pieces
 from tallyhouse.llm.secret_ledger import BASE_RULES, SecretLedger
 from tallyhouse.llm.text_dedup import Similarity, text_duplicates
 from tallyhouse.llm.token_files import read_token_files, write_token_files
+from tallyhouse.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary
 from tallyhouse.llm.warc import normalise_archives, page_id_of, read_archives, write_archives
 from tallyhouse.sources.folders import work_folder
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -119,6 +123,24 @@ def duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
     return text_duplicates(read_table(spark, source, "documents"), Similarity(shingle_words=4))
 
 
+def token_alignment(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens."""
+    a = ByteLevelVocabulary(tokenizer_file(BYTE_TOKENIZER, tokenizers))
+    b = PieceVocabulary(tokenizer_file(PIECE_MODEL, tokenizers))
+    return align_tokens(read_table(spark, source, "documents"), a, b).report()
+
+
+def document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's main counts, whether it fails a basic rule, and whether it passes all."""
+    base_rules = F.lit([rule.name for rule in quality.BASE_RULES])
+    return quality.assess_quality(read_table(spark, source, "documents")).select(
+        "doc_id",
+        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        F.arrays_overlap("failed_rules", base_rules).alias("base_failed"),
+        "kept",
+    )
+
+
 def _span_summary(spans: Column, base: Column, kinds: Sequence[str]) -> list[Column]:
     """The ``base`` spans' counts by kind and their digest, and all ``spans`` as text."""
 

@@ -9,7 +9,12 @@ from tests.comparison import assert_same_rows
 
 
 @pytest.mark.parametrize(
-    "query, table", [(queries.archived_pages, "pages"), (queries.duplicate_documents, "documents")]
+    "query, table",
+    [
+        (queries.archived_pages, "pages"),
+        (queries.duplicate_documents, "documents"),
+        (queries.document_quality, "documents"),
+    ],
 )
 def test_a_query_gives_what_its_sql_states(spark, tables, query, table):
     with duckdb.connect() as connection:
