@@ -107,6 +107,24 @@ class Star:
             sums = {name: Sum(name, lookups.late(entry.scope)) for name, entry in sums.items()}
         return add_up(rows, by, sums)
 
+    def summaries(
+        self,
+        summarise: Callable[[DataFrame, Sequence[str]], DataFrame],
+        by: Sequence[str],
+        where: Condition = EVERYTHING,
+    ) -> DataFrame:
+        """Like ``sums`` for any summary that can be merged; a group may be left with several.
+
+        ``summarise`` reduces fact rows by the keys that it is given, before any large dimension is
+        joined.
+        """
+        lookups = _Lookups(self, by, Scope(where))
+        rows = lookups.join_small()
+        if not lookups.has_large:
+            return summarise(rows, by)
+        subtotals = materialise(summarise(rows, lookups.still_needed(rows)), "subtotals")
+        return lookups.join_large(subtotals, subtotals)
+
 
 class _Lookups:
     """The joins that bring a fact the attributes to be shown and the outcomes of conditions.

@@ -1,6 +1,6 @@
 """Aggregations in two stages, the second of which works on cells that are already summed."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,23 +55,24 @@ def sums_with_distinct(
     )
 
 
+def sums_with_bits(
+    rows: DataFrame, by: Sequence[str], number: str, sums: Mapping[str, Sql]
+) -> DataFrame:
+    """Sums per group and per 64 neighbouring serial numbers, with a bit for each that occurs."""
+    return rows.groupBy(*by, F.shiftright(number, 6).alias("_word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({number} & 63))) AS _seen"),
+        *(sparse_sum(amount, name) for name, amount in sums.items()),
+    )
+
+
 def subtotals_with_distinct(
-    rows: DataFrame,
-    by: Sequence[str],
-    levels: Sequence[str],
-    column: str,
-    number: str,
-    sums: Mapping[str, Sql],
+    finest: DataFrame, by: Sequence[str], levels: Sequence[str], column: str, sums: Collection[str]
 ) -> DataFrame:
     """``sums_with_distinct`` at each ``row_depth``, for each ``column`` value and over all of them.
 
-    The rows are read and summed once. Subtotals merge the finest cells' bits, so a number that
-    occurs in several of them still counts once.
+    ``finest`` comes from ``sums_with_bits``. Subtotals merge its bits, so a number that occurs in
+    several of its cells still counts once.
     """
-    finest = rows.groupBy(*by, *levels, column, F.shiftright(number, 6).alias("_word")).agg(
-        F.expr(f"bit_or(shiftleft(1L, int({number} & 63))) AS _seen"),
-        *(sparse_sum(amount, name) for name, amount in sums.items()),
-    )
     shown = {level: when(f"row_depth > {index}", level) for index, level in enumerate(levels)}
     shown[column] = when("NOT is_column_total", column)
     cell = [*by, "row_depth", *levels, "is_column_total", column]

@@ -1,6 +1,7 @@
 """The financial statements and the summaries that support them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,11 @@ from tallyhouse.operators.report import Figure, evaluate
 from tallyhouse.operators.scopes import EVERYTHING, Condition, Scope, equals, is_not, known
 from tallyhouse.operators.spines import twelve_months
 from tallyhouse.operators.statements import layout_statement
-from tallyhouse.operators.summaries import subtotals_with_distinct, sums_with_distinct
+from tallyhouse.operators.summaries import (
+    subtotals_with_distinct,
+    sums_with_bits,
+    sums_with_distinct,
+)
 from tallyhouse.operators.time_items import YTD
 
 RESULT_HIERARCHY = ("level1_id", "level2_id", "level3_id", "level4_id", "level5_id")
@@ -100,9 +105,9 @@ def auditor_report(
         raise ValueError(f"an attribute can be on one axis only, but the axes are {axes}")
     measures = measures_named("opening_balance", "debit", "credit")
     amounts = {name: measure.amount for name, measure in measures.items()}
-    needed = dict.fromkeys([*axes, "voucher_no", "opening_balance", "actual"])
-    booked = open_model(spark, source).star(ACTUALS, OPENING).rows(*needed, where=where)
-    cells = subtotals_with_distinct(booked, ["year"], rows, column, "voucher_no", amounts)
+    summarise = partial(sums_with_bits, number="voucher_no", sums=amounts)
+    finest = open_model(spark, source).star(ACTUALS, OPENING).summaries(summarise, axes, where)
+    cells = subtotals_with_distinct(finest, ["year"], rows, column, amounts)
     return cells.select(
         *cells.columns[:-1],
         money(or_zero(add(*amounts))).alias("closing_balance"),
