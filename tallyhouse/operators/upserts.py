@@ -10,8 +10,10 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import Sql, literal
+from tallyhouse.functions.sql import Sql
+from tallyhouse.operators.joins import sieve
 from tallyhouse.sources.folders import materialise
 from tallyhouse.sources.store import Delivery, Store
 
@@ -32,11 +34,14 @@ def merge_delivery(
     locator: Sql,
     *,
     afresh: bool = False,
+    may_repeat: bool = False,
 ) -> None:
     """Fold a delivery into a stored table, unless that has been done already.
 
     ``rows`` have the table's columns, and are read once. ``combine`` reduces rows to one per key,
     also where some are its own earlier results. With ``afresh``, the delivery replaces the table.
+    If it ``may_repeat`` earlier ones, rejected rows that the quarantine already has are not added.
+
     The table, the quarantine and the record of the delivery are published together, so a stopped
     run can simply be started again.
     """
@@ -46,9 +51,10 @@ def merge_delivery(
     rows = materialise(rows if has_quarantine else combine(rows), "delivery")
     with store.update(delivery) as update:
         if has_quarantine:
-            origin = f"{literal(str(delivery))} AS delivery"
-            rejected = rows.where(f"{_REJECTED} IS NOT NULL").selectExpr(f"{_REJECTED}.*", origin)
-            update.append(QUARANTINE, rejected)
+            rejected = rows.where(f"{_REJECTED} IS NOT NULL").select(f"{_REJECTED}.*")
+            if may_repeat and QUARANTINE in store.tables and not rejected.isEmpty():
+                rejected = _beyond(rejected, store.read(QUARANTINE).select(*rejected.columns))
+            update.append(QUARANTINE, rejected.withColumn("delivery", F.lit(str(delivery))))
             rows = rows.where(f"{_REJECTED} IS NULL").drop(_REJECTED)
         starts = touched = {_LOWEST}
         if table in store.tables and not afresh:
@@ -62,6 +68,12 @@ def merge_delivery(
         update.replace_parts(table, combine(rows), part, keeps_rest=not afresh)
 
 
+def _beyond(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """The copies of each row beyond those that are held. Few other held rows are shuffled."""
+    content = F.xxhash64(*rows.columns)
+    return rows.exceptAll(sieve(held, content, rows.select(content)))
+
+
 def _part_of(locator: Sql, starts: set[int]) -> Sql:
     """The greatest start that is not above the locator, by a binary search."""
     ordered = f"from_json('{json.dumps(sorted(starts))}', 'array<bigint>')"

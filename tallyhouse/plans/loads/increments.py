@@ -41,7 +41,7 @@ def deliveries(
 def merge_voucher_lines(store: Store, delivery: Delivery, postings: DataFrame) -> None:
     """Insert new voucher lines and replace those sent again, in whatever order deliveries come.
 
-    Rows without a voucher or sequence number go to the quarantine.
+    Rows without a voucher or sequence number go to the quarantine, but not again if resent.
     """
 
     def latest_copy(copies: DataFrame) -> DataFrame:
@@ -49,7 +49,9 @@ def merge_voucher_lines(store: Store, delivery: Delivery, postings: DataFrame) -
         return copies.groupBy(*_LINE_KEY).agg(latest).select(*_LINE_KEY, "latest.*")
 
     lines = keyed_or_rejected(postings, _LINE_KEY, *_LINE_KEY, *_LINE_VALUES)
-    merge_delivery(store, VOUCHER_LINES, delivery, lines, latest_copy, "voucher_no")
+    merge_delivery(
+        store, VOUCHER_LINES, delivery, lines, latest_copy, "voucher_no", may_repeat=True
+    )
 
 
 def ledger_incremental_merge(
