@@ -48,6 +48,11 @@ class DimensionTable:
             rows = rows.withColumns({name: build() for name, build in self.derived.items()})
         return rows
 
+    def as_source(self, members: DataFrame) -> DataFrame:
+        """Loaded members with the columns of their source again."""
+        columns = SOURCES[self.source]
+        return members.select(*(self.renames.get(name, name) for name in columns)).toDF(*columns)
+
 
 def _own_table(name: str, source: str, shared_names: str, **details) -> DimensionTable:
     """A dimension whose columns keep their names, except those that other tables have too."""
@@ -114,7 +119,7 @@ DIMENSIONS = {
     )
 }
 
-# Registers that are kept outside the model and always read from their sources.
+# Further attributes for two of the ledger's keys. Only a refresh of the whole model stores them.
 REGISTERS = {
     "supplier": DimensionTable("supplier", "suppliers", "supplier_sk", {}, grows=True),
     "project_detail": DimensionTable(

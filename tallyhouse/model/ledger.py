@@ -8,7 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import Sql, literal
+from tallyhouse.functions.sql import literal
 from tallyhouse.operators.summaries import latest_snapshot
 from tallyhouse.sources.schemas import (
     AMOUNT,
@@ -44,6 +44,14 @@ LEDGER_COLUMNS = {
     **columns_of("string", "voucher_text flat_code web_url follow_up_text"),
 }
 
+# A stored ledger keeps these beside its own columns, so that it holds the whole of each posting.
+TRACE_COLUMNS = {
+    "sequence_no": "bigint",
+    "transaction_date": "date",
+    **columns_of("timestamp_ntz", "posting_ts created"),
+}
+STORED_COLUMNS = LEDGER_COLUMNS | TRACE_COLUMNS
+
 # Source columns that describe the delivery rather than the booking.
 _DELIVERY_COLUMNS = ("sequence_no", "transaction_date", "created")
 # Budget amounts that are not reported.
@@ -79,7 +87,7 @@ def prepare_order_list(order_list: DataFrame) -> DataFrame:
 
 def from_postings(postings: DataFrame) -> DataFrame:
     """Postings, in a batch or a stream, as ledger rows."""
-    return _as_ledger(drop_columns(postings, *_DELIVERY_COLUMNS), ACTUALS)
+    return _as_ledger(postings, ACTUALS)
 
 
 def from_budget(budget: DataFrame) -> DataFrame:
@@ -92,18 +100,18 @@ def from_opening_balances(opening_balances: DataFrame) -> DataFrame:
     return _as_ledger(opening_balances, OPENING)
 
 
-def from_order_list(order_list: DataFrame, where: Sql = "true") -> DataFrame:
-    """The latest freeze of the prepared order list, or some lines of it, as ledger rows."""
-    return _as_ledger(latest_snapshot(order_list, "frozen_on").where(where), ORDERS)
+def from_order_list(order_list: DataFrame) -> DataFrame:
+    """The latest freeze of the prepared order list as ledger rows."""
+    return _as_ledger(latest_snapshot(order_list, "frozen_on"), ORDERS)
 
 
 def _as_ledger(rows: DataFrame, scenario: str) -> DataFrame:
-    """Exactly the ledger's columns, taken by name; null where the rows have no such column."""
+    """Exactly the stored columns, taken by name; null where the rows have no such column."""
     origins = {name: name for name in rows.columns} | {"scenario": literal(scenario)}
     origins.setdefault("posting_date", "posting_ts")
     return rows.selectExpr(
         *(
             f"CAST({origins.get(name, 'NULL')} AS {kind}) AS {name}"
-            for name, kind in LEDGER_COLUMNS.items()
+            for name, kind in STORED_COLUMNS.items()
         )
     )

@@ -24,7 +24,8 @@ from tallyhouse.operators.measures import Measure
 from tallyhouse.operators.star import Dimension, Members, Star
 from tallyhouse.operators.stocks import Stock
 from tallyhouse.sources.folders import materialise
-from tallyhouse.sources.shaping import append_by_name
+from tallyhouse.sources.schemas import SOURCES
+from tallyhouse.sources.shaping import append_by_name, conform
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.warehouse import FileWarehouse, Warehouse
 
@@ -32,7 +33,14 @@ from tallyhouse.sources.warehouse import FileWarehouse, Warehouse
 # clock's date, so that a report can be run again with the same result.
 CALENDAR = Calendar(first=date(2020, 1, 1), last=date(2026, 12, 31), today=date(2025, 9, 15))
 
-TABLES = ("ledger", "budget", "order_list", "floor_area", "calendar", *DIMENSIONS)
+TABLES = (
+    *("ledger", "budget", "order_list", "floor_area", "maintenance_rule", "calendar"),
+    *DIMENSIONS,
+    *REGISTERS,
+)
+
+# Published whole beside the tables, since those leave out some of their rows or columns.
+KEPT_SOURCES = ("budget_lines", "code_lists")
 
 # Beside a stored ledger: the posting files that its last full refresh has loaded.
 LEDGER_FILES = "ledger_files"
@@ -51,7 +59,7 @@ class Model:
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.calendar = calendar
-        self._read = warehouse.read
+        self._read = warehouse.load
         self._sources: dict[str, DataFrame] = {}
 
     def on(self, calendar: Calendar) -> Self:
@@ -62,9 +70,7 @@ class Model:
 
     def checked(self) -> "Model":
         """The model straight from its sources, each checked against its declared schema."""
-        model = Model(self.warehouse, self.calendar)
-        model._read = self.warehouse.load
-        return model
+        return Model(self.warehouse, self.calendar)
 
     def pinned(self) -> Self:
         """A model on which several reports see the same rows, although the sources change.
@@ -85,7 +91,7 @@ class Model:
         return self._sources[name]
 
     def table(self, name: str) -> DataFrame:
-        """One of ``TABLES`` or ``REGISTERS``."""
+        """One of ``TABLES``."""
         match name:
             case "ledger":
                 return self.ledger(*ledger.SCENARIOS)
@@ -95,6 +101,8 @@ class Model:
                 return ledger.prepare_order_list(self.source("order_list"))
             case "floor_area":
                 return self.source("floor_areas")
+            case "maintenance_rule":
+                return self.source("maintenance_rules")
             case "calendar":
                 return self.calendar.days(self.spark)
         dimension = (DIMENSIONS | REGISTERS)[name]
@@ -165,7 +173,8 @@ class Model:
 class PublishedModel(Model):
     """The snapshot that a model refresh has published. All its tables are of the same refresh.
 
-    The warehouse is read only for registers and for source columns, such as the import time.
+    Reports that ask for a source get it from the snapshot too, so none of them changes with the
+    warehouse. Only the payroll tables, which are no part of the model, are read from there.
     """
 
     def __init__(self, warehouse: Warehouse, path: str):
@@ -177,8 +186,24 @@ class PublishedModel(Model):
         )
         super().__init__(warehouse, Calendar(*days.first()))
 
+    def source(self, name: str) -> DataFrame:
+        match name:
+            case "postings":
+                rows = self.ledger(ledger.ACTUALS)
+            case "opening_balances":
+                rows = self.ledger(ledger.OPENING)
+            case "floor_areas" | "maintenance_rules":
+                rows = self.table(name.removesuffix("s"))
+            case _ if name in ("order_list", *KEPT_SOURCES):
+                rows = self._store.read(name)
+            case _ if table := (DIMENSIONS | REGISTERS).get(name.removesuffix("s")):
+                rows = table.as_source(self.table(table.name))
+            case _:
+                return super().source(name)
+        return conform(rows, SOURCES[name], f"the published {name}")
+
     def table(self, name: str) -> DataFrame:
-        return super().table(name) if name in REGISTERS else self._store.read(name)
+        return self._store.read(name)
 
     def ledger(self, *scenarios: str) -> DataFrame:
         return self.table("ledger").where(F.col("scenario").isin(*scenarios))

@@ -1,5 +1,6 @@
 """Copies for use outside the model."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.blanks import or_zero
 from tallyhouse.model import Source, open_model
+from tallyhouse.sources.schemas import Schema
 from tallyhouse.sources.shaping import require_columns
 from tallyhouse.sources.store import publish
 
+log = logging.getLogger(__name__)
+
+UNREADABLE_CELLS = "unreadable_cells"
+
 _EXPORT_COLUMNS = """voucher_no sequence_no calendar_date account_no cost_centre_no project_no
     company_code segment_code counterparty_no follow_up_code activity_code function_code
     voucher_type_code kind_code vat_code vat_system_code customer_code supplier_sk actual""".split()
@@ -60,6 +66,26 @@ def source_extract(
     )
 
 
+def mixed_schema_load(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    name: str = "postings",
+    columns: Schema | None = None,
+) -> DataFrame:
+    """Store a source whose files differ in column types and order as one table of declared types.
+
+    Columns are bound by name, and undeclared ones are left out. If any file lacks one of the
+    ``columns``, nothing is written. No row is dropped: a value that cannot be read becomes null and
+    counts among its row's ``unreadable_cells``, whose total is logged.
+    """
+    rows = open_model(spark, source).warehouse.load(name, columns, UNREADABLE_CELLS)
+    written = publish(rows, name, target)
+    if lost := written.agg(F.sum(UNREADABLE_CELLS)).first()[0]:
+        log.warning("%d cells of %s could not be read; see %s", lost, name, UNREADABLE_CELLS)
+    return written
+
+
 def ledger_star_export(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Export every posting with the business codes of its dimensions, for analysts and auditors."""
     model = open_model(spark, source).checked()

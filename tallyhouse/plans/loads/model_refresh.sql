@@ -5,6 +5,9 @@ UNION ALL SELECT 'floor_area', count(*) FROM floor_areas
 UNION ALL SELECT 'account', count(*) FROM accounts
 UNION ALL SELECT 'cost_centre', count(*) FROM cost_centres
 UNION ALL SELECT 'project', count(*) FROM projects
+UNION ALL SELECT 'project_detail', count(*) FROM project_details
+UNION ALL SELECT 'supplier', count(*) FROM suppliers
+UNION ALL SELECT 'maintenance_rule', count(*) FROM maintenance_rules
 UNION ALL SELECT 'calendar', count(*) FROM calendar
 UNION ALL
 SELECT list_name, count(code_sk)

@@ -5,6 +5,7 @@ in the cluster's shared folder, which serves as a trial run.
 """
 
 import logging
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
 
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import Model, Source, open_model
 from tallyhouse.model.dimensions import DIMENSIONS, DimensionTable
-from tallyhouse.model.ledger import LEDGER_COLUMNS
-from tallyhouse.model.tables import LEDGER_FILES, TABLES
+from tallyhouse.model.ledger import LEDGER_COLUMNS, STORED_COLUMNS
+from tallyhouse.model.tables import KEPT_SOURCES, LEDGER_FILES, TABLES
 from tallyhouse.operators.summaries import latest_snapshot
 from tallyhouse.sources.schemas import DIMENSION_KEYS
-from tallyhouse.sources.shaping import append_by_name, few_rows
+from tallyhouse.sources.shaping import append_by_name
 from tallyhouse.sources.store import Update, open_store, publish
 from tallyhouse.sources.warehouse import FileWarehouse
 
@@ -50,16 +51,18 @@ def model_refresh(
 ) -> DataFrame:
     """Load the whole model and publish it as one snapshot; returns each table's row count.
 
-    Readers see the earlier snapshot until every table has been written.
+    Every file of every source is checked before anything is written, and readers see the earlier
+    snapshot until every table has been.
     """
     model = open_model(spark, source, today).checked()
+    tables = {name: model.table(name) for name in TABLES if name != "ledger"}
+    tables |= {name: model.source(name) for name in KEPT_SOURCES}
+    check_dimension_keys(model, DIMENSION_KEYS)
     store = open_store(spark, target, "model")
-    check_dimension_keys(model)
     with store.update() as update:
         _write_ledger(update, model)
-        for name in TABLES:
-            if name != "ledger":
-                update.replace(name, model.table(name))
+        for name, rows in tables.items():
+            update.replace(name, rows)
     every_table = spark.range(1).select(F.explode(F.lit(list(TABLES))).alias("table_name"))
     rows = (store.read(name).selectExpr(f"'{name}' AS table_name", "1 AS row") for name in TABLES)
     written = append_by_name(every_table, *rows)
@@ -85,16 +88,15 @@ def _write_ledger(update: Update, model: Model, rebalance: bool = False) -> None
     The posting files that went in are recorded, so that the stream does not add them again.
     """
     folders = ["year", "scenario"]
-    rows = model.star().rows(*LEDGER_COLUMNS, "year", "month_no")
+    rows = model.star().rows(*STORED_COLUMNS, "year", "month_no")
     if rebalance:
         rows = rows.hint("rebalance", *folders, "month_no")
     in_order = rows.drop("month_no").sortWithinPartitions(*folders, "time_sk")
     update.replace("ledger", in_order, partition_by=folders)
 
-    addresses = ([address] for address in model.source("postings").inputFiles())
-    files = few_rows(model.spark, addresses, {"source_file": "string"})
+    files = model.spark.range(0).selectExpr("string(id) AS name")
     if isinstance(model.warehouse, FileWarehouse):
-        files = files.select(model.warehouse.file_name("postings", files[0]).alias("source_file"))
+        files = model.warehouse.files_behind("postings", model.source("postings"))
     update.replace(LEDGER_FILES, files)
 
 
@@ -138,7 +140,7 @@ def dimension_refresh(spark: SparkSession, source: Source, target: str | None =
     """
     model = open_model(spark, source).checked()
     store = open_store(spark, target, "dimensions")
-    check_dimension_keys(model)
+    check_dimension_keys(model, {table.source for table in DIMENSIONS.values()})
     with store.update() as update:
         update.replace(AMBIGUOUS_LINKS, ambiguous_links(model))
         for name in DIMENSIONS:
@@ -161,12 +163,12 @@ def _members(table: DimensionTable, rows: DataFrame) -> DataFrame:
     )
 
 
-def check_dimension_keys(model: Model) -> None:
-    """Fail unless the key of every dimension source is filled and unique."""
+def check_dimension_keys(model: Model, sources: Iterable[str]) -> None:
+    """Fail unless the key of each of these dimension sources is filled and unique."""
     keys = append_by_name(
         *(
-            model.source(name).selectExpr(f"'{name}' AS source", f"{key} AS key")
-            for name, key in DIMENSION_KEYS.items()
+            model.source(name).selectExpr(f"'{name}' AS source", f"{DIMENSION_KEYS[name]} AS key")
+            for name in sources
         )
     )
     fault = keys.groupBy("source", "key").count().where("key IS NULL OR count > 1").first()

@@ -1,18 +1,19 @@
-"""Which files of a source a job has taken in, so that its next run reads only the new ones."""
+"""Which files of a source a job has taken in, so that its next run reads only the new ones.
+
+The source's listing and the job's record are both tables, and a join tells them apart. Only the
+names of the files that are about to be loaded are fetched from it.
+"""
 
 from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.sources.folders import File
-from tallyhouse.sources.schemas import columns_of
-from tallyhouse.sources.shaping import few_rows
+from tallyhouse.sources.folders import materialise
 from tallyhouse.sources.store import Delivery, Store
 from tallyhouse.sources.warehouse import FileWarehouse, Warehouse
 
-_RECORD = {"name": "string", **columns_of("bigint", "size modified number"), "is_whole": "boolean"}
-
 
 class VanishedFileError(RuntimeError):
     """A file whose rows were added up is gone, so they may come again under another name."""
@@ -40,34 +41,49 @@ def arrivals(
     """
     record, finished = f"{job}_files", f"{job} finished"
     if not isinstance(warehouse, FileWarehouse):
-        number = dict(store.deliveries).get(record, -1) + 1
+        number, rows = dict(store.deliveries).get(record, -1) + 1, warehouse.load(source)
         store.note(Delivery(record, number))
-        yield Arrival(number, warehouse.load(source), is_whole=True)
+        yield Arrival(number, rows, is_whole=True)
         return
 
     number = dict(store.deliveries).get(finished, -1) + 1
-    # One row per file, as in the listing that Spark itself keeps of any source.
-    taken = store.read(record).collect() if record in store.tables else []
     if store.has_applied(Delivery(record, number)):
-        unfinished = [row for row in taken if row.number == number]
-        rows = warehouse.load_files(source, [row.name for row in unfinished])
-        yield Arrival(number, rows, any(row.is_whole for row in unfinished))
+        unfinished = store.read(record).where(F.col("number") == number)
+        is_whole = not unfinished.where("is_whole").isEmpty()
+        yield Arrival(number, warehouse.load_files(source, unfinished), is_whole)
         store.note(Delivery(finished, number))
         number += 1
 
-    present = set(warehouse.files(source))
-    known = {row.name: File(*row[:3]) for row in sorted(taken, key=lambda row: row.number)}
-    new = present - set(known.values())
-    if not may_repeat:
-        if gone := known.keys() - {file.name for file in present}:
-            raise VanishedFileError(f"{source} has lost {min(gone)}; load it into a new target")
-        if any(file.name in known for file in new):
-            new = present
-    if number and not new:
+    files = materialise(_beside_record(warehouse.files(source), store, record), "files")
+    gone, n_present, n_new, n_changed = files.selectExpr(
+        "min(name) FILTER (WHERE size IS NULL)",
+        "count(size)",
+        "count_if(is_new)",
+        "count_if(is_new AND was_taken)",
+    ).first()
+    if gone is not None and not may_repeat:
+        raise VanishedFileError(f"{source} has lost {gone}; load it into a new target")
+    if number and not n_new:
         return
-    rows = warehouse.load_files(source, [file.name for file in new])
-    entries = [(*file, number, new == present) for file in new]
+    is_whole = n_new == n_present or (n_changed > 0 and not may_repeat)
+    entries = files.where("size IS NOT NULL" if is_whole else "is_new").selectExpr(
+        "name", "size", "modified", f"{number}L AS number", f"{is_whole} AS is_whole"
+    )
+    rows = warehouse.load_files(source, entries)
     with store.update(Delivery(record, number)) as update:
-        update.append(record, few_rows(store.spark, entries, _RECORD))
-    yield Arrival(number, rows, new == present)
+        update.append(record, entries.coalesce(1))
+    yield Arrival(number, rows, is_whole)
     store.note(Delivery(finished, number))
+
+
+def _beside_record(present: DataFrame, store: Store, record: str) -> DataFrame:
+    """Every file that is there or ``was_taken``, and whether it ``is_new`` in its present state."""
+    if record not in store.tables:
+        return present.selectExpr("*", "false AS was_taken", "true AS is_new")
+    last_state = F.max_by(F.struct("size", "modified"), "number").alias("taken")
+    known = store.read(record).groupBy("name").agg(last_state)
+    return present.join(known, "name", "full").selectExpr(
+        "* EXCEPT (taken)",
+        "taken IS NOT NULL AS was_taken",
+        "size IS NOT NULL AND taken IS DISTINCT FROM struct(size, modified) AS is_new",
+    )

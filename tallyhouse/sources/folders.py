@@ -5,20 +5,15 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-
-class File(NamedTuple):
-    """A data file. ``name`` is what follows its folder's path; ``modified`` is in milliseconds."""
-
-    name: str
-    size: int
-    modified: int
+_work_area: ContextVar[str | None] = ContextVar("work_area", default=None)
 
 
 class Folder:
@@ -48,38 +43,6 @@ class Folder:
         """The names of the folder's entries."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
-    def files(self) -> Iterator[File]:
-        """The files at or below this path, except the hidden ones that Spark's readers skip."""
-        start = len(self.uri)
-        pending = [self._files.listStatusIterator(self._path)]
-        while pending:
-            if not pending[-1].hasNext():
-                pending.pop()
-                continue
-            entry = pending[-1].next()
-            name = entry.getPath().toString()[start:]
-            if name.rpartition("/")[2].startswith(("_", ".")):
-                continue
-            if entry.isDirectory():
-                pending.append(self._files.listStatusIterator(entry.getPath()))
-            else:
-                yield File(name, entry.getLen(), entry.getModificationTime())
-
-    def parquet_columns(self, name: str) -> set[str]:
-        """The column names in a file's footer. This takes no Spark job, unlike asking a reader."""
-        input_file, read_options, file_reader = (
-            getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile"),
-            getattr(self._jvm, "org.apache.parquet.HadoopReadOptions"),
-            getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader"),
-        )
-        file = input_file.fromPath(self._to_path(self.uri + name), self._settings)
-        reader = file_reader.open(file, read_options.builder(self._settings).build())
-        try:
-            fields = reader.getFileMetaData().getSchema().toString()
-        finally:
-            reader.close()
-        return set(re.findall(r"^  \w+ \S+ (\w+)(?= [({=]|;)", fields, re.MULTILINE))
-
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""
         stream = self._files.open(self._to_path(self._path, name))
@@ -105,8 +68,25 @@ class Folder:
             raise FileExistsError(f"{self._path.toString()}/{name} already exists")
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``address`` of each file behind a table, from the listing that Spark already holds."""
+    spark = rows.sparkSession
+    as_sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+    addresses = as_sequence(rows._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listing = spark._jsparkSession.createDataset(addresses, as_text).toDF()
+    return DataFrame(listing, spark).toDF("address")
+
+
+def literal_path(path: str) -> str:
+    """The path as a pattern that matches only itself, since Spark's readers take patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach, below ``spark.checkpoint.dir``."""
+    if area := _work_area.get():
+        return f"{area}/{purpose}-{uuid.uuid4().hex}"
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
@@ -115,6 +95,16 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/tallyhouse/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def work_area(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Put all the block's work folders below one new folder, so they can be retired together."""
+    earlier = _work_area.set(work_folder(spark, purpose))
+    try:
+        yield _work_area.get()
+    finally:
+        _work_area.reset(earlier)
+
+
 @cache
 def _single_machine_folder() -> str:
     return "file:" + tempfile.mkdtemp(prefix="tallyhouse-")

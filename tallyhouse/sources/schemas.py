@@ -34,6 +34,9 @@ DIMENSION_KEYS = {
     "cost_centres": "cost_centre_sk",
     "projects": "project_sk",
     "code_lists": "code_sk",
+    "suppliers": "supplier_sk",
+    "project_details": "project_sk",
+    "maintenance_rules": "rule_sk",
 }
 
 # For each source that grows, a column whose ranges divide it fairly evenly.

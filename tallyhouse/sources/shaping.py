@@ -1,7 +1,6 @@
 """Steps that shape a source into a model table. A column that is named must exist."""
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.parsing import integer_from_float, integer_from_text
-from tallyhouse.sources.schemas import Schema, ddl
+from tallyhouse.sources.schemas import Schema
 
 
 class MissingColumnError(ValueError):
@@ -36,8 +35,11 @@ def rename_columns(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
     return frame.toDF(*(names.get(name, name) for name in frame.columns))
 
 
-def cast_columns(frame: DataFrame, types: Schema) -> DataFrame:
-    """Change the types of columns. A cell that does not fit becomes null and its row stays."""
+def cast_columns(frame: DataFrame, types: Schema, count_as: str | None = None) -> DataFrame:
+    """Change the types of columns. A cell that does not fit becomes null and its row stays.
+
+    ``count_as`` names a further column, with the number of values that each row has lost that way.
+    """
     require_columns(frame, types)
     found = dict(frame.dtypes)
     casts = {
@@ -45,6 +47,9 @@ def cast_columns(frame: DataFrame, types: Schema) -> DataFrame:
         for name, wanted in types.items()
         if found[name] != wanted
     }
+    if count_as:
+        lost = [(F.isnotnull(name) & value.isNull()).cast("int") for name, value in casts.items()]
+        casts[count_as] = sum(lost, F.lit(0))
     return frame.withColumns(casts) if casts else frame
 
 
@@ -58,6 +63,9 @@ def _read_as(frame: DataFrame, name: str, found: str, wanted: str) -> Column:
             return integer_from_float(column)
         if found.startswith("decimal"):
             return F.when(column % 1 == 0, column.try_cast(wanted))
+    if wanted == "string" and found in ("float", "double"):
+        # A plain cast would spell the day key 20250131 as 2.0250131E7.
+        return F.coalesce(integer_from_float(column).cast(wanted), column.cast(wanted))
     try:
         frame.select(column.try_cast(wanted))
     except AnalysisException:
@@ -65,11 +73,16 @@ def _read_as(frame: DataFrame, name: str, found: str, wanted: str) -> Column:
     return column.try_cast(wanted)
 
 
-def conform(frame: DataFrame, schema: Schema, table: str = "the table") -> DataFrame:
-    """Exactly the declared columns, in the declared order and with the declared types."""
+def conform(
+    frame: DataFrame, schema: Schema, table: str = "the table", count_as: str | None = None
+) -> DataFrame:
+    """Exactly the declared columns, in the declared order and with the declared types.
+
+    With ``count_as``, a last column of that name counts each row's values that could not be read.
+    """
     require_columns(frame, schema, table)
-    typed = cast_columns(frame, schema)
-    return typed if typed.columns == list(schema) else typed.selectExpr(*schema)
+    typed, wanted = cast_columns(frame, schema, count_as), [*schema, *filter(None, [count_as])]
+    return typed if typed.columns == wanted else typed.select(*wanted)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -77,13 +90,6 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select().to(schema.toNullable())
 
 
-def few_rows(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
-    """A table of plain values at hand, in one partition and without a Python worker."""
-    as_json = json.dumps([dict(zip(schema, row)) for row in rows])
-    parsed = F.from_json(F.lit(as_json), f"array<struct<{ddl(schema)}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
-
-
 def append_by_name(*frames: DataFrame) -> DataFrame:
     """Stack tables, keeping repeated rows. A column that a table lacks is null on its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

@@ -6,23 +6,28 @@ may be left out where the place has no such levels.
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field, replace
-from itertools import islice
 from typing import Self
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyhouse.sources.folders import File, Folder
-from tallyhouse.sources.schemas import SOURCES, SPLIT_COLUMNS, ddl
-from tallyhouse.sources.shaping import MissingColumnError, conform, no_rows
+from tallyhouse.sources.folders import Folder, input_files, literal_path
+from tallyhouse.sources.layouts import Layout, layouts_of
+from tallyhouse.sources.schemas import SOURCES, SPLIT_COLUMNS, Schema, ddl
+from tallyhouse.sources.shaping import MissingColumnError, append_by_name, conform
 
-_FOOTERS_AT_ONCE = 16
+# Readers of these formats find a column by its name, wherever it stands in a file.
+_BOUND_BY_NAME = ("parquet", "orc")
+
+# What Spark's binaryFile source knows of a file. It opens the file only for the content.
+_FILE_ENTRY = "path string, modificationTime timestamp, length long, content binary"
+_SCHEME_AND_HOST = "^[^:/]+:(?://[^/]*)?"
 
 # Databases share no error code for a missing table, only these wordings.
 _NO_SUCH_TABLE = re.compile(
@@ -36,6 +41,10 @@ class UnknownSourceError(LookupError):
     """The warehouse holds no source at that address that can be read."""
 
 
+class MixedTypesError(ValueError):
+    """The files of a source differ in a column's type, so no one table holds them unchanged."""
+
+
 @dataclass(frozen=True)
 class Warehouse(ABC):
     """A place that holds source tables."""
@@ -49,16 +58,15 @@ class Warehouse(ABC):
     def scan(self, name: str) -> DataFrame:
         """The source exactly as it is stored."""
 
-    def load(self, name: str) -> DataFrame:
-        """The source, checked against its declared schema.
+    def load(
+        self, name: str, columns: Schema | None = None, count_as: str | None = None
+    ) -> DataFrame:
+        """The source with its declared ``columns``, by default those that ``SOURCES`` lists.
 
-        A missing column is an error. A cell that does not fit its declared type becomes null.
+        A missing column is an error. A cell that does not fit its declared type becomes null; with
+        ``count_as``, a column of that name says how many of a row's cells did.
         """
-        return conform(self.scan(name), SOURCES[name], name)
-
-    def read(self, name: str) -> DataFrame:
-        """The source in its declared schema, by the cheapest way that the place offers."""
-        return self.load(name)
+        return conform(self.scan(name), columns or SOURCES[name], name, count_as)
 
     def within(self, database: str | None, schema: str | None) -> Self:
         """The same warehouse, looking in another database or schema."""
@@ -73,84 +81,133 @@ class Warehouse(ABC):
 
 @dataclass(frozen=True)
 class FileWarehouse(Warehouse):
-    """Extracts at ``root/[database/][schema/]name.format``, each a file or a folder of files."""
+    """Extracts at ``root/[database/][schema/]name.format``, each a file or a folder of files.
+
+    Every file is checked before any is read, and a column that one of them lacks is an error. A
+    file is known by its ``name``: what follows the source's own path, wherever the warehouse lies.
+    """
 
     root: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
     def scan(self, name: str) -> DataFrame:
-        return self._open(self.spark.read, name)
-
-    def read(self, name: str) -> DataFrame:
-        """Parquet is taken to have the declared types, which saves a job that inspects it.
-
-        A wrong type then stops the reader, but a missing column would read as null. So the names
-        are checked first, in the leading files.
-        """
-        if self.format != "parquet":
-            return self.load(name)
-        self.check_files(name, [file.name for file in islice(self.files(name), _FOOTERS_AT_ONCE)])
-        return self._open(self.spark.read.schema(ddl(SOURCES[name])), name)
-
-    def files(self, name: str) -> Iterator[File]:
-        """The files that the source consists of just now."""
-        folder = Folder(self.spark, self._path(name))
-        if not folder.exists():
-            raise self._unknown(name, self.root)
-        return folder.files()
-
-    def file_name(self, name: str, address: Column) -> Column:
-        """What follows the source's folder in a file's address, wherever the warehouse lies."""
-        return F.substring_index(address, f"/{name}.{self.format}", -1)
-
-    def check_files(self, name: str, files: Collection[str]) -> None:
-        """Fail if one of the source's files lacks a declared column."""
-        folder = Folder(self.spark, self._path(name))
-
-        def check(file: str) -> None:
-            if self.format == "parquet":
-                present = folder.parquet_columns(file)
-            else:
-                rows = self.spark.read.load(folder.uri + file, self.format, **self.options)
-                present = rows.columns
-            absent = (column for column in SOURCES[name] if column not in present)
-            if missing := [column for column in absent if f"/{column}=" not in file]:
-                raise MissingColumnError(f"{name}{file} has no column {', '.join(missing)}")
-
-        with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
-            list((pool.map if len(files) > 1 else map)(check, files))
-
-    def load_files(self, name: str, files: Sequence[str]) -> DataFrame:
-        """Some of the source's files, each checked, as ``load`` would give them."""
-        if not files:
-            return no_rows(self.spark, StructType.fromDDL(ddl(SOURCES[name])))
-        self.check_files(name, files)
-        path = self._path(name)
-        options = {**self.options, "basePath": path} if any(files) else self.options
-        rows = self.spark.read.load([path + file for file in files], self.format, **options)
-        return conform(rows, SOURCES[name], name)
-
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The source as a stream of the files that arrive, in its declared schema."""
-        path = self._path(name)
-        if not Folder(self.spark, path).exists():
-            raise self._unknown(name, self.root)
-        reader = self.spark.readStream.schema(ddl(SOURCES[name])).options(**self.options)
+        rows = self._open(name)
+        layouts = layouts_of(rows, self.format, self.options)
+        first = {column: layout for layout in reversed(layouts) for column in layout.types}
+        self._require(name, layouts, first)
+        for layout in layouts:
+            for column, kind in layout.types.items():
+                if kind != (usual := first[column].types[column]):
+                    one, other = self._names(name, [first[column].example, layout.example])
+                    raise MixedTypesError(
+                        f"{column} is {usual} in {name}{one} but {kind} in {name}{other}"
+                    )
+        if self.format in _BOUND_BY_NAME or not layouts:
+            return rows
+        return append_by_name(*self._by_types(name, [(each.types, each) for each in layouts]))
+
+    def load(
+        self, name: str, columns: Schema | None = None, count_as: str | None = None
+    ) -> DataFrame:
+        return self._load(name, None, columns or SOURCES[name], count_as)
+
+    def load_files(self, name: str, files: DataFrame) -> DataFrame:
+        """The files that a table lists by ``name``, as ``load`` would give them."""
+        return self._load(name, [row.name for row in files.select("name").collect()], SOURCES[name])
+
+    def files(self, name: str) -> DataFrame:
+        """The ``name``, ``size`` and ``modified`` time, in milliseconds, of the source's files."""
+        entries = self.spark.read.load(self._existing(name), "binaryFile", recursiveFileLookup=True)
+        # Spark plans tasks by the files' sizes, although none is read.
+        entries = entries.coalesce(self.spark.sparkContext.defaultParallelism)
+        details = "length AS size", "unix_millis(modificationTime) AS modified"
+        return self._named(name, entries.selectExpr("path", *details))
+
+    def arriving_files(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """A stream with the ``name`` of each file that appears in the source."""
+        reader = self.spark.readStream.schema(_FILE_ENTRY).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark passes over a file that is dated a week before the newest one.
+        reader = reader.option("maxFileAge", "100000d")
         # A stream refuses the path of a single file, but takes a pattern that matches only it.
-        parent, _, entry = path.rpartition("/")
-        return reader.load(f"{parent}/{{{entry}}}", self.format)
+        parent, _, entry = self._existing(name).rpartition("/")
+        return self._named(name, reader.load(f"{parent}/{{{entry}}}", "binaryFile").select("path"))
+
+    def files_behind(self, name: str, rows: DataFrame) -> DataFrame:
+        """The ``name`` of each file that a loaded source reads."""
+        path = F.url_decode(F.replace("address", F.lit("+"), F.lit("%2B")))
+        return self._named(name, input_files(rows).select(path.alias("path")))
+
+    def _load(
+        self, name: str, files: Sequence[str] | None, columns: Schema, count_as: str | None = None
+    ) -> DataFrame:
+        """Files with the same types are read together, and each such group is cast by itself."""
+        listed = self._open(name, files, columns)
+        layouts = layouts_of(listed, self.format, self.options)
+        self._require(name, layouts, columns)
+
+        def stored(layout: Layout) -> Schema:
+            if self.format not in _BOUND_BY_NAME:
+                return layout.types
+            return {column: layout.types.get(column, kind) for column, kind in columns.items()}
+
+        typed = [(stored(layout), layout) for layout in layouts]
+        is_as_declared = all(ddl(types) == ddl(columns) for types, _ in typed)
+        groups = [listed] if is_as_declared else self._by_types(name, typed)
+        return append_by_name(*(conform(rows, columns, name, count_as) for rows in groups))
+
+    def _by_types(self, name: str, typed: Iterable[tuple[Schema, Layout]]) -> list[DataFrame]:
+        groups = defaultdict(list)
+        for types, layout in typed:
+            groups[tuple(types.items())] += layout.addresses()
+        return [
+            self._open(name, self._names(name, addresses), dict(types))
+            for types, addresses in groups.items()
+        ]
+
+    def _require(self, name: str, layouts: Iterable[Layout], columns: Iterable[str]) -> None:
+        """A column may also be in the name of a folder, as in ``year=2025``."""
+        for layout in layouts:
+            if absent := [column for column in columns if column not in layout.types]:
+                (file,) = self._names(name, [layout.example])
+                folders = file.rpartition("/")[0]
+                if missing := [column for column in absent if f"/{column}=" not in folders]:
+                    raise MissingColumnError(f"{name}{file} has no column {', '.join(missing)}")
 
     def _path(self, name: str) -> str:
         return "/".join([str(self.root).rstrip("/"), *self._address(name)]) + f".{self.format}"
 
-    def _open(self, reader: DataFrameReader, name: str) -> DataFrame:
+    def _existing(self, name: str) -> str:
+        if not Folder(self.spark, self._path(name)).exists():
+            raise self._unknown(name, self.root)
+        return literal_path(self._path(name))
+
+    def _before_names(self, name: str) -> str:
+        """A pattern for the source's own part of a file's full path, however that is spelt."""
+        own = re.sub(_SCHEME_AND_HOST, "", Folder(self.spark, self._path(name)).uri)
+        return f"{_SCHEME_AND_HOST}(?:/[^/]+){{{own.count('/')}}}"
+
+    def _names(self, name: str, addresses: Iterable[str]) -> list[str]:
+        before = re.compile(self._before_names(name))
+        return [before.sub("", unquote(address)) for address in addresses]
+
+    def _named(self, name: str, entries: DataFrame) -> DataFrame:
+        file_name = F.regexp_replace("path", self._before_names(name), "")
+        return entries.select(file_name.alias("name"), *entries.columns[1:])
+
+    def _open(
+        self, name: str, files: Sequence[str] | None = None, types: Schema | None = None
+    ) -> DataFrame:
+        path, options = self._path(name), dict(self.options)
+        if files and any(files):
+            options["basePath"] = path
+        paths = [literal_path(path + file) for file in ([""] if files is None else files)]
         try:
-            return reader.load(self._path(name), self.format, **self.options)
+            return self.spark.read.load(paths, self.format, types and ddl(types), **options)
         except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
+            if error.getCondition() == "PATH_NOT_FOUND" and files is None:
                 raise self._unknown(name, self.root) from error
             raise
 

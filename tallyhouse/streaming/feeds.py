@@ -4,28 +4,33 @@ A job keeps its progress beside its table in ``target``, so running it again tak
 that have arrived since. It returns the table once it has caught up. With ``every``, such as
 ``"1 minute"``, it keeps running instead.
 
+The stream itself follows which files appear. Each batch checks its own files, and no others, and
+loads them in the declared schema, whatever types each of them is stored in.
+
 There is no watermark: in accounting, no posting is too late to count. State lives in the stored
 table rather than in executor memory, where it would grow without end.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.model import Source, open_model
-from tallyhouse.model.ledger import ACTUALS, LEDGER_COLUMNS, from_postings
+from tallyhouse.model.ledger import ACTUALS, STORED_COLUMNS, from_postings
 from tallyhouse.model.segments import OPERATING_RESULT
 from tallyhouse.model.tables import LEDGER_FILES
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.upserts import (
     keyed_or_rejected,
     merge_delivery,
     month_locator,
     serial_locator,
 )
-from tallyhouse.sources.shaping import no_rows
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.layouts import UnreadableFileError
+from tallyhouse.sources.shaping import MissingColumnError, no_rows
 from tallyhouse.sources.store import Delivery, Store, open_store
 from tallyhouse.sources.warehouse import FileWarehouse, Warehouse
 
@@ -45,15 +50,7 @@ class _Feed:
         if not isinstance(warehouse, FileWarehouse):
             raise ValueError(f"{source} can be streamed only from files")
         self._warehouse, self._source = warehouse, source
-        self._stream = warehouse.stream(source, files_per_batch)
-        self._checked: set[str] = set()
-        self._check_new_files()
-        self.file_name = warehouse.file_name(source, F.col("_metadata.file_path"))
-
-    def _check_new_files(self) -> None:
-        names = {file.name for file in self._warehouse.files(self._source)}
-        self._warehouse.check_files(self._source, names - self._checked)
-        self._checked = names
+        self._files = warehouse.arriving_files(source, files_per_batch)
 
     def keep_current(
         self,
@@ -61,27 +58,45 @@ class _Feed:
         merge: Callable[[Store, Delivery, DataFrame], None],
         target: str | None,
         every: str | None,
-        columns: Sequence[Column | str] = ("*",),
+        loaded: str | None = None,
     ) -> DataFrame:
         """Merge each batch into a stored table. A batch that is replayed after a stop is skipped.
 
-        Name the ``columns`` in use: Spark cannot prune them across the boundary to ``merge``.
+        So are the files that the store's table ``loaded`` lists. A faulty file stops the stream
+        before its batch takes effect; start it again once the file is mended or withdrawn.
         """
-        stream = self._stream.select(*columns)
-        spark = stream.sparkSession
+        spark = self._files.sparkSession
         root = open_store(spark, target, table).root
-
-        def merge_batch(batch: DataFrame, number: int) -> None:
-            self._check_new_files()
-            merge(Store(spark, root), Delivery(table, number), batch)
-
+        progress, faults = f"{root}/progress/{table}", []
+        if not Folder(spark, progress).exists():
+            # A source that is faulty from the start leaves no trace in the target.
+            self._warehouse.load(self._source)
+
+        def merge_files(files: DataFrame, delivery: Delivery) -> None:
+            store = Store(spark, root)
+            if store.has_applied(delivery):
+                return
+            if loaded in store.tables:
+                files = files.join(store.read(loaded), "name", "left_anti")
+            try:
+                rows = self._warehouse.load_files(self._source, files)
+            except (MissingColumnError, UnreadableFileError) as fault:
+                faults.append(fault)
+                raise
+            merge(store, delivery, rows)
+
+        writer = self._files.writeStream.option("checkpointLocation", progress)
+        writer = writer.foreachBatch(lambda files, n: merge_files(files, Delivery(table, n)))
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(merge_batch).trigger(**trigger)
-        writer.option("checkpointLocation", f"{root}/progress/{table}").start().awaitTermination()
-        store = Store(spark, root)
-        if table not in store.tables:
-            merge(store, Delivery(f"{table} before any file"), no_rows(spark, stream.schema))
-        return store.read(table)
+        try:
+            writer.trigger(**trigger).start().awaitTermination()
+        except StreamingQueryException as stop:
+            if faults:
+                raise faults[0] from stop
+            raise
+        if table not in Store(spark, root).tables:
+            merge_files(no_rows(spark, self._files.schema), Delivery(f"{table} before any file"))
+        return Store(spark, root).read(table)
 
 
 def stream_ledger_ingest(
@@ -101,16 +116,11 @@ def stream_ledger_ingest(
     feed = _Feed(model.warehouse, "postings", files_per_batch)
 
     def append(store: Store, delivery: Delivery, postings: DataFrame) -> None:
-        if store.has_applied(delivery):
-            return
-        if LEDGER_FILES in store.tables:
-            postings = lookup(postings, store.read(LEDGER_FILES), ["source_file"], "left_anti")
-        rows = model.star_of(from_postings(postings)).rows(*LEDGER_COLUMNS, "year")
+        rows = model.star_of(from_postings(postings)).rows(*STORED_COLUMNS, "year")
         with store.update(delivery) as update:
             update.append("ledger", rows)
 
-    with_file = ["*", feed.file_name.alias("source_file")]
-    ledger = feed.keep_current("ledger", append, target, every, with_file)
+    ledger = feed.keep_current("ledger", append, target, every, loaded=LEDGER_FILES)
     return ledger.where(F.col("scenario") == ACTUALS).select(*columns)
 
 
@@ -138,9 +148,8 @@ def stream_operating_result(
         locator = month_locator("month_start", "cost_centre_sk")
         merge_delivery(store, OPERATING_RESULTS, delivery, rows, add_up, locator)
 
-    columns = ["time_sk", "account_sk", "cost_centre_sk", "actual", "created"]
     feed = _Feed(model.warehouse, "postings", files_per_batch)
-    return feed.keep_current(OPERATING_RESULTS, merge, target, every, columns)
+    return feed.keep_current(OPERATING_RESULTS, merge, target, every)
 
 
 def merge_order_lines(store: Store, delivery: Delivery, orders: DataFrame) -> None:

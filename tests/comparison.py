@@ -78,11 +78,28 @@ class CountingWarehouse(FileWarehouse):
 
     counter: Accumulator | None = None
 
-    def _open(self, reader, name):
-        rows = super()._open(reader, name)
+    def load(self, name):
+        rows = super().load(name)
         return counting(rows, self.counter) if name == "postings" else rows
 
 
 def rows_written(folder):
     """The rows of each Parquet file below a folder."""
     return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet")}
+
+
+def shuffled_bytes(frame):
+    """Run a table's own plan, and return how many bytes its shuffles have written."""
+    frame.collect()
+
+    def written(step):
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(step.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(step.plan())
+        below = sum(written(step.children().apply(n)) for n in range(step.children().size()))
+        is_shuffle = kind == "ShuffleExchangeExec"
+        return below + (step.metrics().apply("dataSize").value() if is_shuffle else 0)
+
+    return written(frame._jdf.queryExecution().executedPlan())

@@ -6,6 +6,7 @@ import pytest
 from tallyhouse.model import open_model
 from tallyhouse.operators.joins import SPREAD_SETTING
 from tallyhouse.session import build_session
+from tallyhouse.sources import layouts
 from tests.extracts import write_extracts
 
 # Makes every growing table count as too large to broadcast, and as worth splitting.
@@ -60,6 +61,19 @@ def model_of(spark, tmp_path_factory):
     return lambda **rows: open_model(spark, write_extracts(tmp_path_factory.mktemp("in"), **rows))
 
 
+@pytest.fixture
+def inspected(monkeypatch):
+    """The names of the files that are inspected one by one, outside the tasks."""
+    names, schema_of = [], layouts._schema_of
+
+    def record(spark, path, *details):
+        names.append(Path(path).name)
+        return schema_of(spark, path, *details)
+
+    monkeypatch.setattr(layouts, "_schema_of", record)
+    return names
+
+
 @pytest.fixture(scope="session")
 def tables():
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""

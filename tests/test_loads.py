@@ -3,6 +3,7 @@
 import shutil
 from datetime import date
 from inspect import signature
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from tallyhouse.plans.loads import increments, refresh
 from tallyhouse.plans.quality.source_checks import load_error_audit
 from tallyhouse.plans.specification import sql_for
 from tallyhouse.sources.arrivals import VanishedFileError
-from tallyhouse.sources.schemas import SOURCES
+from tallyhouse.sources.schemas import DIMENSION_KEYS, SOURCES
 from tallyhouse.sources.shaping import MissingColumnError
 from tallyhouse.sources.store import Delivery, Store
 from tallyhouse.sources.warehouse import CatalogWarehouse, FileWarehouse
@@ -55,7 +56,11 @@ def published(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name", ["ledger_amount_sums", "segment_report", "cost_per_floor_area", "time_items_monthly"]
+    "name",
+    """ledger_amount_sums segment_report cost_per_floor_area time_items_monthly auditor_report
+    project_portfolio_follow_up maintenance_segment_report maintenance_development_report
+    unbalanced_vouchers late_postings_after_close budget_version_overlap data_freshness
+    load_error_audit orphan_key_audit blank_aware_drillthrough formatted_report""".split(),
 )
 def test_reports_run_on_the_published_model_alone(spark, published, name):
     source, model = published
@@ -63,6 +68,23 @@ def test_reports_run_on_the_published_model_alone(spark, published, name):
     assert_same_rows(job(spark, model).toArrow(), run_sql(sql_for(job), source))
 
 
+def test_changed_sources_do_not_reach_the_published_model(spark, published, tmp_path):
+    source, model = published
+    later = FileWarehouse(spark, write_extracts(tmp_path, **awkward_tables(seed=5)))
+    reopened = PublishedModel(later, str(Path(source).with_name("out")))
+    for name in SOURCES.keys() - {"employments", "work_schedules", "fte_facts"}:
+        # The order list is published with its floating-point keys read as integers.
+        exact = [column for column, kind in SOURCES[name].items() if kind != "double"]
+        as_loaded = pq.read_table(f"{source}/{name}.parquet", columns=exact)
+        assert_same_rows(reopened.source(name).select(*exact).toArrow(), as_loaded)
+
+
+@pytest.mark.parametrize("name", ["suppliers", "project_details", "maintenance_rules"])
+def test_a_repeated_key_in_a_register_stops_the_refresh(spark, model_of, name):
+    with pytest.raises(refresh.DimensionKeyError, match=f"{name} has key 1 2 times"):
+        refresh.model_refresh(spark, model_of(**{name: [{DIMENSION_KEYS[name]: 1}] * 2}))
+
+
 def test_the_published_ledger_is_pruned_by_year_and_scenario(published):
     rows = published[1].ledger("Budget").where("year = 2024")
     assert "Filter " not in plan_of(rows)
@@ -235,6 +257,26 @@ def test_a_rerun_takes_in_new_and_changed_files_and_nothing_twice(spark, tmp_pat
     run()
 
 
+def test_rejected_rows_that_are_sent_again_are_not_quarantined_again(spark, tmp_path, inbox):
+    source, deliver = inbox
+    session = spark.newSession()
+
+    def quarantined(warehouse):
+        increments.ledger_incremental_merge(session, warehouse, str(tmp_path / "out"), cuts=())
+        return Store(spark, tmp_path / "out").read(QUARANTINE).drop("delivery").toArrow()
+
+    deliver("first.parquet", slice(None))
+    rejected = "SELECT * FROM postings WHERE voucher_no IS NULL OR sequence_no IS NULL"
+    expected = run_sql(rejected, source)
+    deliver("first.parquet", slice(900))
+    assert 0 < quarantined(str(source)).num_rows < expected.num_rows
+    for name in ("first.parquet", "copy.parquet"):
+        deliver(name, slice(None))
+        assert_same_rows(quarantined(str(source)), expected)
+    session.read.parquet(f"{source}/postings.parquet/copy.parquet").createTempView("postings")
+    assert_same_rows(quarantined(CatalogWarehouse(session)), expected)
+
+
 def test_a_file_that_arrives_after_a_stop_does_not_double_the_others(
     spark, tmp_path, inbox, monkeypatch
 ):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.plans.loads.extracts import source_extract
-from tallyhouse.sources.folders import work_folder
+from tallyhouse.sources.folders import work_area, work_folder
 from tallyhouse.sources.shaping import MissingColumnError, conform, drop_columns, rename_columns
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.warehouse import (
@@ -51,7 +51,7 @@ def test_text_files_are_read_against_the_declared_schema(spark, tmp_path):
     lines = ["leave_date;employee_no;hire_date", ";7;2020-01-31", "soon;eight;2021-02-01"]
     (tmp_path / "employments.csv").write_text("\n".join(lines))
     warehouse = FileWarehouse(spark, str(tmp_path), "csv", {"header": "true", "sep": ";"})
-    assert list(map(tuple, warehouse.read("employments").collect())) == [
+    assert list(map(tuple, warehouse.load("employments").collect())) == [
         (7, date(2020, 1, 31), None),
         (None, date(2021, 2, 1), None),
     ]
@@ -78,7 +78,7 @@ def test_an_unknown_source_is_named_in_the_error(spark, tmp_path):
     catalog = CatalogWarehouse(spark, schema="nowhere")
     database = JdbcWarehouse(MagicMock(), "jdbc:example", schema="nowhere")
     database.spark.read.load.side_effect = PySparkException("invalid object name")
-    for read in (files.read, files.load, files.stream, catalog.read, database.read):
+    for read in (files.scan, files.load, files.arriving_files, catalog.load, database.load):
         with pytest.raises(UnknownSourceError, match="nowhere.postings"):
             read("postings")
 
@@ -140,8 +140,8 @@ def test_columns_that_are_folder_names_count_as_present(spark, tmp_path):
     by_employee = rows.scan("employments").write.partitionBy("employee_no")
     by_employee.parquet(f"{tmp_path}/a b/employments.parquet")
     warehouse = FileWarehouse(spark, f"{tmp_path}/a b")
-    files = [file.name for file in warehouse.files("employments")]
-    for found in (warehouse.read("employments"), warehouse.load_files("employments", files)):
+    files = warehouse.files("employments")
+    for found in (warehouse.load("employments"), warehouse.load_files("employments", files)):
         assert [row.employee_no for row in found.collect()] == [7]
 
 
@@ -151,6 +151,10 @@ def test_work_folders_lie_in_the_shared_folder_and_a_cluster_must_name_one():
     assert work_folder(session, "pass").startswith("hdfs:///shared/tallyhouse/pass-")
     assert work_folder(session, "pass") != work_folder(session, "pass")
 
+    with work_area(session, "run") as area:
+        assert work_folder(session, "pass").startswith(f"{area}/pass-")
+    assert area.startswith("hdfs:///shared/") and area not in work_folder(session, "pass")
+
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
     for master in ("yarn", "local-cluster[2,1,1024]"):
         session.sparkContext.master = master

@@ -1,5 +1,6 @@
 """Streams give the result of the whole table, whatever the batches, their order and the stops."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -8,9 +9,11 @@ import pytest
 from tallyhouse.model import PublishedModel
 from tallyhouse.model.ledger import LEDGER_COLUMNS
 from tallyhouse.operators.upserts import QUARANTINE
+from tallyhouse.plans.loads.increments import ledger_month_restatement
 from tallyhouse.plans.loads.refresh import model_refresh
 from tallyhouse.plans.segments.business import segment_report
 from tallyhouse.plans.specification import sql_for
+from tallyhouse.sources.shaping import MissingColumnError
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.warehouse import FileWarehouse
 from tallyhouse.streaming import feeds
@@ -91,3 +94,29 @@ def test_reports_see_a_streamed_posting_once_across_restarts_and_refreshes(spark
     deliver(4000)
     stream()
     assert reported() == 4321
+
+
+@pytest.mark.parametrize("job", [feeds.stream_operating_result, ledger_month_restatement])
+def test_a_run_looks_at_its_new_files_only_and_goes_on_once_they_are_mended(
+    spark, tmp_path, inspected, job
+):
+    source, inbox = tmp_path / "in", tmp_path / "in" / "postings.parquet"
+    open_inbox(source, "postings")
+    table = arrow_table("postings", [posting("2025-03-01", 1)])
+
+    def total():
+        inspected.clear()
+        return job(spark, str(source), str(tmp_path / "out")).first().actual
+
+    for number in range(3):
+        pq.write_table(table, inbox / f"delivery {number}")
+    assert total() == 3
+    pq.write_table(table.drop_columns("actual"), inbox / "delivery [3]")
+    with pytest.raises(MissingColumnError, match=r"delivery \[3\] has no column actual"):
+        total()
+    pq.write_table(table, inbox / "delivery [3]")
+    pq.write_table(table, inbox / "delivery from an archive")
+    os.utime(inbox / "delivery from an archive", (10**9, 10**9))
+    assert total() == 5
+    deliveries = sorted(name for name in inspected if name.startswith("delivery"))
+    assert deliveries == ["delivery [3]", "delivery from an archive"]
