@@ -1,64 +1,54 @@
 """The lines of the maintenance reports, from the rules that the controllers keep.
 
-Rules overlap, but money must count once: a ledger row belongs to the first line that it matches. So
-the lines add up to their total along any axis.
+A rule tests a range of account numbers, a project unit and a follow-up code. An empty field tests
+nothing, and a missing attribute fails its test. The ledger is first summed by these three
+attributes, so rules are joined to subtotals only, and there may be any number of them.
 """
 
-from collections.abc import Iterable
-from itertools import groupby
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.model.segments import MAINTENANCE_ROW
-from tallyhouse.operators.measures import Line, Term
-from tallyhouse.operators.scopes import (
-    EVERYTHING,
-    Condition,
-    Scope,
-    above,
-    also,
-    any_of,
-    below,
-    equals,
-    known,
-)
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.scopes import equals
 
 MAINTENANCE = equals("row_index", MAINTENANCE_ROW)
 
 # Project units: NY builds new and OM rebuilds.
 DEVELOPMENT_PROJECTS = equals("unit_code", "NY", "OM")
 
-_MAX_RULES = 1000
+RULE_ATTRIBUTES = ("account_no", "unit_code", "follow_up_code")
+OTHER_LINE = "Other maintenance"
 
 
-def first_match(rules: Iterable[tuple[str, Condition]], rest: str, total: str) -> list[Line]:
-    """Lines that give each row to the first rule it meets, then one for the rest and a total."""
-    lines, unmet = [], []
-    for name, condition in rules:
-        lines.append(Line.of(name, also(*unmet, condition)))
-        unmet.append(~condition)
-    return [*lines, Line.of(rest, also(*unmet)), Line(total, (Term(EVERYTHING),), is_total=True)]
+def with_matching_rules(
+    subtotals: DataFrame, keys: Sequence[str], rules: DataFrame, report: str
+) -> DataFrame:
+    """Add ``matches``: the ``rule_sk`` and ``line`` of each of the report's rules that fits.
 
-
-def report_lines(rules: DataFrame, report: str) -> list[Line]:
-    """The lines of the ``segment`` or ``development`` report, each named by its first rule."""
-    in_order = rules.where(F.lower("report") == report).orderBy("line_no", "rule_sk")
-    own = in_order.take(_MAX_RULES + 1)
-    if len(own) > _MAX_RULES:
-        raise ValueError(f"the {report} report has more than {_MAX_RULES} maintenance rules")
-    by_line = (list(group) for _, group in groupby(own, lambda rule: rule.line_no))
-    lines = ((group[0].line_name, any_of(*map(_matches, group))) for group in by_line)
-    return first_match(lines, rest="Other maintenance", total="Total maintenance")
-
-
-def _matches(rule: Row) -> Scope:
-    """An empty field of the rule tests nothing, and a missing attribute fails its test."""
-    tests = (
-        (rule.account_from, "account_no", lambda *limit: ~below(*limit)),
-        (rule.account_to, "account_no", lambda *limit: ~above(*limit)),
-        (rule.unit_code, "unit_code", equals),
-        (rule.follow_up_code, "follow_up_code", equals),
+    The subtotals have one row per ``keys``, which include the ``RULE_ATTRIBUTES``. The matches are
+    in the order of their keys. A line has its ``line_no`` and the ``line_name`` of its first rule.
+    """
+    name = "min_by(line_name, rule_sk) OVER (PARTITION BY line_no)"
+    own = rules.where(F.lower("report") == report).selectExpr(
+        "struct(lower(unit_code) AS unit, lower(follow_up_code) AS follow_up) AS _codes",
+        "account_from",
+        "account_to",
+        f"struct(rule_sk, struct(line_no, {name} AS line_name) AS line) AS _rule",
+    )
+    # A row also goes by its codes with either or both left empty, which makes this an equi-join.
+    spellings = ", ".join(
+        f"struct({unit} AS unit, {follow_up} AS follow_up)"
+        for unit in ("lower(unit_code)", "string(NULL)")
+        for follow_up in ("lower(follow_up_code)", "string(NULL)")
+    )
+    in_range = (
+        "(account_from IS NULL OR account_no >= account_from)"
+        " AND (account_to IS NULL OR account_no <= account_to)"
     )
-    stated = (entry for entry in tests if entry[0] is not None)
-    return Scope(*(Scope(known(name), test(name, value)) for value, name, test in stated))
+    matches = F.expr(f"sort_array(collect_set(_rule) FILTER (WHERE {in_range})) AS matches")
+    sums = [F.first(name).alias(name) for name in subtotals.columns if name not in keys]
+    spelt = subtotals.selectExpr("*", f"explode(array({spellings})) AS _codes")
+    return lookup(spelt, own, ["_codes"]).groupBy(*keys).agg(matches, *sums)

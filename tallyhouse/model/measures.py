@@ -21,8 +21,6 @@ DEBIT = Measure("Debit", "CASE WHEN actual > 0 THEN actual END")
 CREDIT = Measure("Credit", "CASE WHEN actual < 0 THEN actual END")
 BUDGETED = Measure("Budget", "budget_t0")
 ORDERED = Measure("Ordered", "amount_orig")
-# The ledger has no order status, so this needs rows from which cancelled orders have been taken.
-UNINVOICED = Measure("Uninvoiced", "amount_orig - least(amount_orig, coalesce(match_erp, 0))")
 FLOOR_AREA = Measure("Floor area", "area_m2")
 
 # A ledger row has the amounts of one scenario only, so these two can be summed row by row. The

@@ -189,11 +189,6 @@ def also(*conditions: Condition) -> Condition:
     return _Narrowing(Scope(*conditions))
 
 
-def any_of(*conditions: Condition) -> Condition:
-    """At least one of the conditions holds; never, if there are none."""
-    return ~Scope(*(~condition for condition in conditions))
-
-
 def equals(attribute: str, value: Value, *others: Value) -> Comparison:
     """The attribute is one of the values."""
     return Comparison(attribute, "{value} IN ({all})", (value, *others))

@@ -93,28 +93,21 @@ actuals AS NOT MATERIALIZED (SELECT * FROM flagged WHERE scenario = 'Utfall'),
 actuals_and_budget AS NOT MATERIALIZED (SELECT * FROM flagged WHERE scenario IN ('Utfall', 'Budget')),
 dated_postings AS NOT MATERIALIZED (SELECT * FROM postings JOIN calendar USING (time_sk)),
 maintenance_reports(report) AS (VALUES ('segment'), ('development')),
--- Dated maintenance, once for each report, with the first line that has a rule for it.
+-- Maintenance, once for each report, with the line of each rule that it matches.
 maintenance_rows AS NOT MATERIALIZED (
     SELECT * EXCLUDE (line_no), (
-        SELECT min(r.line_no) FROM maintenance_rules r
+        SELECT list(r.line_no ORDER BY r.rule_sk) FROM maintenance_rules r
         WHERE lower(r.report) = maintenance_reports.report
           AND (r.account_from IS NULL OR account.account_no >= r.account_from)
           AND (r.account_to IS NULL OR account.account_no <= r.account_to)
           AND (r.unit_code IS NULL OR lower(project.unit_code) = lower(r.unit_code))
           AND (r.follow_up_code IS NULL OR lower(follow_up.code) = lower(r.follow_up_code))
-    ) AS line_no
-    FROM flagged, maintenance_reports WHERE line_row = 3 AND year IS NOT NULL
+    ) AS matching_lines
+    FROM flagged, maintenance_reports WHERE line_row = 3
 ),
 maintenance_lines AS (
-    SELECT *, row_number() OVER (PARTITION BY report ORDER BY line_no, is_total NULLS FIRST) - 1
-                  AS ordinal
-    FROM (
-        SELECT lower(report) AS report, line_no, first(line_name ORDER BY rule_sk) AS line_name,
-               NULL AS is_total
-        FROM maintenance_rules GROUP BY 1, 2
-        UNION ALL SELECT report, NULL, 'Other maintenance', NULL FROM maintenance_reports
-        UNION ALL SELECT report, NULL, 'Total maintenance', 1 FROM maintenance_reports
-    )
+    SELECT lower(report) AS report, line_no, first(line_name ORDER BY rule_sk) AS line_name
+    FROM maintenance_rules GROUP BY 1, 2
 ),
 schedule_slices AS (
     SELECT employee_no, month_start,

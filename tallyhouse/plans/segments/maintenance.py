@@ -1,56 +1,100 @@
-"""Where the maintenance money goes, and how much of its budget is left."""
+"""Where the maintenance money goes, by the lines that the controllers' rules define."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.blanks import add, ratio
-from tallyhouse.functions.money import money
-from tallyhouse.model import Source, maintenance, open_model
-from tallyhouse.model.ledger import ACTUALS, BUDGET, from_order_list
-from tallyhouse.model.measures import CANCELLED, UNINVOICED, measures_named
-from tallyhouse.operators.calendar import DATED
-from tallyhouse.operators.measures import Line
-from tallyhouse.operators.scopes import Scope
-from tallyhouse.operators.statements import statement
-from tallyhouse.sources.shaping import append_by_name
+from tallyhouse.functions.money import narrow_totals, summed_again
+from tallyhouse.functions.sql import literal, named
+from tallyhouse.model import Model, Source, open_model
+from tallyhouse.model.ledger import ACTUALS, BUDGET, ORDERS
+from tallyhouse.model.maintenance import (
+    DEVELOPMENT_PROJECTS,
+    MAINTENANCE,
+    OTHER_LINE,
+    RULE_ATTRIBUTES,
+    with_matching_rules,
+)
+from tallyhouse.model.measures import measures_named
+from tallyhouse.operators.measures import Measure, Parts
+from tallyhouse.operators.scopes import Condition, Scope
+from tallyhouse.operators.star import Star, Sum
+from tallyhouse.sources.schemas import SOURCES
+from tallyhouse.sources.shaping import conform
+
+_OTHER = f"struct(bigint(NULL) AS line_no, {literal(OTHER_LINE)} AS line_name)"
 
 
 def maintenance_segment_report(
     spark: SparkSession,
     source: Source,
-    by: Sequence[str] = ("district", "year"),
-    lines: Sequence[Line] = (),
+    by: Sequence[str] = ("property_sk", "year"),
+    measures: Sequence[str] = ("row_count", "actual", "budget_t0", "ordered"),
+    rules: DataFrame | None = None,
 ) -> DataFrame:
     """Maintenance actuals, budget and orders per maintenance segment.
 
-    ``budget_left`` is the budget less what is booked and what is ordered but not yet invoiced.
-    Cancelled order lines do not count. Without ``lines``, the controllers' rules apply.
+    A row goes to the line of the first rule that it matches, or else to "Other maintenance", so the
+    lines add up to all maintenance along any axis. Without ``rules``, the model's own apply.
     """
-    model = open_model(spark, source)
-    orders = from_order_list(model.table("order_list"), (~CANCELLED).sql())
-    rows = statement(
-        model.star_of(append_by_name(model.ledger(ACTUALS, BUDGET).select(orders.columns), orders)),
-        lines or maintenance.report_lines(model.source("maintenance_rules"), "segment"),
-        measures_named("actual", "budget", "ordered") | {"uninvoiced": UNINVOICED},
-        by,
-        Scope(maintenance.MAINTENANCE, DATED),
-    ).withColumnRenamed("line_name", "segment_name")
-    return rows.withColumn("budget_left", money(add("budget", "-actual", "-uninvoiced")))
+    model, chosen = open_model(spark, source), measures_named(*measures)
+    star = model.star(ACTUALS, BUDGET, ORDERS)
+    matched = _matched_sums(star, chosen, by, MAINTENANCE, _rules(model, rules), "segment")
+    placed = matched.selectExpr("*", f"nvl(get(matches.line, 0), {_OTHER}) AS line")
+    return _figures(placed, [*by, "line.line_no", "line.line_name"], chosen)
 
 
 def maintenance_development_report(
-    spark: SparkSession, source: Source, lines: Sequence[Line] = ()
+    spark: SparkSession,
+    source: Source,
+    by: Sequence[str] = ("project_sk", "year"),
+    measures: Sequence[str] = ("row_count", "actual", "budget_t0"),
+    rules: DataFrame | None = None,
+) -> DataFrame:
+    """Maintenance booked on property development projects, by kind of work and in total.
+
+    The lines overlap: a row counts once in each that has a rule for it, or else in "Other
+    maintenance". The line that ``is_total`` counts every row once, whatever the ``rules``.
+    """
+    model, chosen = open_model(spark, source), measures_named(*measures)
+    star, where = model.star(ACTUALS, BUDGET), Scope(MAINTENANCE, DEVELOPMENT_PROJECTS)
+    matched = _matched_sums(star, chosen, by, where, _rules(model, rules), "development")
+    lines = f"if(size(matches) > 0, array_distinct(matches.line), array({_OTHER}))"
+    placed = matched.selectExpr("*", f"explode(concat({lines}, array(NULL))) AS line")
+    placed = placed.selectExpr("*", "line IS NULL AS is_total")
+    return _figures(placed, [*by, "is_total", "line.line_no", "line.line_name"], chosen)
+
+
+def _rules(model: Model, given: DataFrame | None) -> DataFrame:
+    if given is None:
+        return model.table("maintenance_rule")
+    return conform(given, SOURCES["maintenance_rules"], "the table of rules")
+
+
+def _parts(measures: Mapping[str, Measure]) -> dict[str, Parts]:
+    return {name: Parts(f"_{name}", each.per and f"_{name}_per") for name, each in measures.items()}
+
+
+def _matched_sums(
+    star: Star,
+    measures: Mapping[str, Measure],
+    by: Sequence[str],
+    where: Condition,
+    rules: DataFrame,
+    report: str,
 ) -> DataFrame:
-    """Maintenance booked on property development projects, per project, year and kind of work."""
-    model = open_model(spark, source)
-    rows = statement(
-        model.star(ACTUALS, BUDGET),
-        lines or maintenance.report_lines(model.source("maintenance_rules"), "development"),
-        measures_named("actual", "budget"),
-        ["project_sk", "project_no", "project_name", "unit_code", "year"],
-        Scope(maintenance.MAINTENANCE, maintenance.DEVELOPMENT_PROJECTS, DATED),
-    )
-    return rows.withColumns(
-        {"budget_left": money(add("budget", "-actual")), "used_share": ratio("actual", "budget")}
-    )
+    sums = {
+        part: Sum(amount)
+        for parts, measure in zip(_parts(measures).values(), measures.values())
+        for part, amount in zip(parts, (measure.amount, measure.per))
+        if part
+    }
+    keys = list(dict.fromkeys([*by, *RULE_ATTRIBUTES]))
+    return with_matching_rules(star.sums(sums, keys, where), keys, rules, report)
+
+
+def _figures(placed: DataFrame, cell: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    parts = _parts(measures)
+    sums = placed.groupBy(*cell).agg(*summed_again(filter(None, sum(parts.values(), ()))))
+    values = named({name: each.value() for name, each in parts.items()})
+    return narrow_totals(sums.selectExpr(*sums.columns[: len(cell)], *values))

@@ -1,15 +1,15 @@
-WITH placed AS (
-    SELECT project_sk, project.project_no, project.project_name, project.unit_code, year, actual,
-           budget_t0, ordinal, line_name, is_total,
-           is_total = 1 OR booked.line_no IS NOT DISTINCT FROM shown.line_no AS counts
-    FROM maintenance_rows booked JOIN maintenance_lines shown USING (report)
+WITH taken AS (
+    SELECT project_sk, year, actual, budget_t0, report, matching_lines
+    FROM maintenance_rows
     WHERE report = 'development' AND upper(project.unit_code) IN ('NY', 'OM')
       AND scenario IN ('Utfall', 'Budget')
 ),
-sums AS (
-    SELECT project_sk, project_no, project_name, unit_code, year, ordinal, line_name,
-           sum(actual) FILTER (counts) AS actual, sum(budget_t0) FILTER (counts) AS budget, is_total
-    FROM placed GROUP BY ALL
+placed AS (
+    SELECT taken.*, false AS is_total, line_no, line_name
+    FROM taken JOIN maintenance_lines USING (report) WHERE line_no IN matching_lines
+    UNION ALL SELECT *, false, NULL, 'Other maintenance' FROM taken WHERE matching_lines IS NULL
+    UNION ALL SELECT *, true, NULL, NULL FROM taken
 )
-SELECT *, list_sum([budget, -actual]) AS budget_left, actual / nullif(budget, 0) AS used_share
-FROM sums
+SELECT project_sk, year, is_total, line_no, line_name, count(*) AS row_count,
+       sum(actual) AS actual, sum(budget_t0) AS budget_t0
+FROM placed GROUP BY ALL

@@ -1,20 +1,11 @@
-WITH booked AS (
-    SELECT property.group_name AS district, year, actual, budget_t0, amount_orig, line_no,
-           CASE WHEN amount_orig IS NOT NULL
-                THEN greatest(amount_orig - coalesce(match_erp, 0), 0) END AS open_amount
-    FROM maintenance_rows
-    WHERE report = 'segment' AND scenario <> 'Opening'
-      AND lower(order_status) IS DISTINCT FROM 'cancelled'
-),
-placed AS (
-    SELECT *, is_total = 1 OR booked.line_no IS NOT DISTINCT FROM shown.line_no AS counts
-    FROM booked, maintenance_lines shown WHERE report = 'segment'
-),
-sums AS (
-    SELECT district, year, ordinal, line_name AS segment_name,
-           sum(actual) FILTER (counts) AS actual, sum(budget_t0) FILTER (counts) AS budget,
-           sum(amount_orig) FILTER (counts) AS ordered,
-           sum(open_amount) FILTER (counts) AS uninvoiced, is_total
-    FROM placed GROUP BY ALL
+WITH placed AS (
+    SELECT property.code_sk AS property_sk, year, actual, budget_t0, amount_orig, report,
+           matching_lines[1] AS line_no
+    FROM maintenance_rows WHERE report = 'segment' AND scenario <> 'Opening'
 )
-SELECT *, list_sum([budget, -actual, -uninvoiced]) AS budget_left FROM sums
+SELECT property_sk, year, line_no,
+       CASE WHEN line_no IS NULL THEN 'Other maintenance' ELSE line_name END AS line_name,
+       count(*) AS row_count, sum(actual) AS actual, sum(budget_t0) AS budget_t0,
+       sum(amount_orig) AS ordered
+FROM placed LEFT JOIN maintenance_lines USING (report, line_no)
+GROUP BY ALL

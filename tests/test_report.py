@@ -8,7 +8,7 @@ from tallyhouse.model.measures import ACTUAL, AVERAGE_DEBIT, BUDGETED
 from tallyhouse.model.segments import SEGMENTS
 from tallyhouse.operators.display import THOUSANDS
 from tallyhouse.operators.report import Figure, evaluate
-from tallyhouse.operators.scopes import Scope, equals, whatever
+from tallyhouse.operators.scopes import Scope, also, equals, whatever
 from tallyhouse.operators.statements import cross_tab, over_members
 from tallyhouse.operators.time_items import LTM_AVG, YOY_DIFF, YOY_PCT, YTD
 from tallyhouse.plans.reports.ad_hoc import Report, ad_hoc_report, selectable_pivot
@@ -57,6 +57,11 @@ def test_a_scope_that_names_an_axis_repeats_along_it(star):
     assert as_dict(alone, keys=2) == {(0, None): 104, (1, 3011): 104, (1, 3871): 104}
 
 
+def test_a_narrowing_condition_leaves_the_axis_in_force(star):
+    figures = {"plain": ACTUAL, "capitalised": ACTUAL.within(also(CAPITALISED))}
+    assert as_dict(evaluate(star, figures, ["account_no"])) == {3011: (-20, None), 3871: (104, 104)}
+
+
 def test_a_scope_can_lift_an_axis_without_filtering_on_it(star):
     figures = {"own": ACTUAL, "all": ACTUAL.within(whatever("account_no"))}
     assert as_dict(evaluate(star, figures, ["account_no"], RENT)) == {3011: (-20, 84)}

@@ -138,10 +138,13 @@ def upkeep(model_of):
             ],
             projects=[{"project_sk": 1, "unit_code": "FV"}, {"project_sk": 2, "unit_code": "OM"}],
             maintenance_rules=[
-                rule(1, "segment", 1, "Repairs", account_to=4299),
+                rule(1, "segment", 20, "Repairs", account_to=4299),
                 rule(2, "segment", 10, "Rebuilding", unit_code="om"),
                 rule(3, "segment", 10, "Another name", account_from=4999, account_to=4200),
                 rule(4, "development", 1, "Painting", account_from=4500, unit_code="OM"),
+                rule(5, "Development", 1, "Paint", account_from=4510, account_to=4510),
+                rule(6, "development", 2, None, account_from=4400),
+                rule(7, "development", 3, "Damage", follow_up_code="902"),
             ],
             postings=[
                 *(booked(1, 1, 1), booked(20, 1, 2), booked(300, 2, 2), booked(4000, 3, 1)),
@@ -159,30 +162,45 @@ def upkeep(model_of):
     [("district", "North", None), ("cost_centre_no", "2100", "2998"), ("unit_code", "FV", "OM")],
 )
 def test_maintenance_lines_add_up_along_any_axis(spark, upkeep, axis, first, second):
-    rows = maintenance.maintenance_segment_report(spark, upkeep(), by=[axis])
-    assert as_dict(rows.where("actual IS NOT NULL").select(axis, "segment_name", "actual"), 2) == {
-        (first, "Repairs"): 1,
-        (first, "Other maintenance"): 4000,
-        (first, "Total maintenance"): 4001,
-        (second, "Repairs"): 20,
-        (second, "Rebuilding"): 300,
-        (second, "Total maintenance"): 320,
+    rows = maintenance.maintenance_segment_report(spark, upkeep(), [axis], ["actual"])
+    assert as_dict(rows, keys=3) == {
+        (first, 20, "Repairs"): 1,
+        (first, None, "Other maintenance"): 4000,
+        (second, 20, "Repairs"): 20,
+        (second, 10, "Rebuilding"): 300,
     }
 
 
-def test_a_cancelled_order_leaves_the_budget_alone(spark, upkeep):
-    started = {"amount_orig": 100, "match_erp": 30, "order_status": "started"}
-    cancelled = {"amount_orig": 9999, "order_status": "Cancelled"}
-    for orders in ([started], [started, cancelled]):
-        rows = maintenance.maintenance_segment_report(spark, upkeep(*orders), by=["year"])
-        repairs = rows.where("ordinal = 0").select("ordered", "uninvoiced", "budget_left")
-        assert repairs.collect() == [(100, 70, 409)]
+def test_orders_of_the_latest_freeze_count_whatever_their_status_and_date(spark, upkeep):
+    orders = [
+        {"amount_orig": 100, "order_status": "started"},
+        {"amount_orig": 9000, "order_status": "Cancelled"},
+        {"amount_orig": 5, "time_sk": None},
+        {"amount_orig": 777, "frozen_on": "2025-07-31"},
+    ]
+    rows = maintenance.maintenance_segment_report(spark, upkeep(*orders))
+    assert as_dict(rows.where("property_sk = 2"), keys=4) == {
+        (2, 2025, 20, "Repairs"): (4, 1, 500, 9100),
+        (2, None, 20, "Repairs"): (1, None, None, 5),
+        (2, 2025, None, "Other maintenance"): (1, 4000, None, None),
+    }
 
 
-def test_development_lines_cover_development_projects_only(spark, upkeep):
+def test_development_lines_overlap_but_their_total_counts_each_row_once(spark, upkeep):
     rows = maintenance.maintenance_development_report(spark, upkeep())
-    assert as_dict(rows.select("project_sk", "line_name", "actual"), keys=2) == {
-        (2, "Painting"): 300,
-        (2, "Other maintenance"): 20,
-        (2, "Total maintenance"): 320,
+    assert as_dict(rows, keys=5) == {
+        (2, 2025, False, 1, "Painting"): (1, 300, None),
+        (2, 2025, False, 2, None): (1, 300, None),
+        (2, 2025, False, None, "Other maintenance"): (1, 20, None),
+        (2, 2025, True, None, None): (2, 320, None),
     }
+
+
+def test_any_number_of_rules_and_any_measure_may_be_given(spark, upkeep, as_if_huge):
+    rules = spark.range(20_000).selectExpr(
+        *(f"id AS {name}" for name in ("rule_sk", "line_no", "account_from", "account_to")),
+        *(f"string(NULL) AS {name}" for name in ("line_name", "unit_code", "follow_up_code")),
+        "'segment' AS report",
+    )
+    rows = maintenance.maintenance_segment_report(spark, upkeep(), [], ["budget_used"], rules)
+    assert as_dict(rows.drop("line_name")) == {4210: 21 / 500, 4510: None, None: None}
