@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.folders import materialise
 from tallyhouse.sources.shaping import append_by_name
 
 # Up to this many bytes of join keys, one task copes with any key, so busy keys are not looked for.
@@ -17,8 +18,8 @@ _ORDER_DEPENDENT_TYPES = ("float", "double", "array", "map", "struct")
 # Enough that the other keys of a busy bucket add little to what has to be repeated.
 _BUCKETS_PER_PARTITION = 64
 
-# The 64-bit words of a sieve: 4 MB of bits, which stay selective up to some ten million keys.
-_SIEVE_WORDS = 1 << 19
+# The size of a sieve's bits. The default stays selective up to some ten million keys.
+SIEVE_SETTING = "spark.tallyhouse.sieveBytes"
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -45,13 +46,14 @@ def is_worth_spreading(keys: DataFrame) -> bool:
     return estimated_bytes(keys) > _as_bytes(keys.sparkSession.conf.get(SPREAD_SETTING, "1m"))
 
 
-def sieve(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+def sieve(rows: DataFrame, key: Column, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """Drop, without a shuffle, most rows whose ``key`` is not in the one-column table ``keys``.
 
-    No matching row is dropped, so an exact join can follow. The sieve is a Bloom filter of fixed
-    size, which is broadcast however many keys there are; more keys only let more rows through.
-    Both sides must have the same type.
+    No matching row is dropped, so an exact join can follow; ``left_anti`` gives the dropped rows
+    instead. The sieve is a Bloom filter of a set size, which is broadcast however many keys there
+    are; more keys only let more rows through. Both sides must have the same type.
     """
+    size = _as_bytes(rows.sparkSession.conf.get(SIEVE_SETTING, "4m")) // 8
 
     def place(value: Column) -> tuple[Column, Column]:
         hashed = F.xxhash64(value)
@@ -59,13 +61,34 @@ def sieve(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
             F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))
             for bit in (F.shiftright(hashed, shift) for shift in (40, 46, 52))
         )
-        return F.pmod(hashed, F.lit(_SIEVE_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+        return F.pmod(hashed, F.lit(size)), first.bitwiseOR(second).bitwiseOR(third)
 
     word, bits = place(keys[0])
     words = keys.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bits).alias("_sieve_bits"))
     word, bits = place(key)
     passes = (word == words["_sieve_word"]) & (bits.bitwiseAND(words["_sieve_bits"]) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(F.broadcast(words), passes, how)
+
+
+def keep_rows(rows: DataFrame, key: Column, kept: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is among the ``kept``, for rows that are too wide to be shuffled.
+
+    Every row's key must be in just one of the two one-column tables, and not null. A row that the
+    sieve of the dropped keys stops is certainly kept. The few kept keys that pass it make a second
+    sieve, and a row that this one stops is certainly dropped. Only the rest go through a join.
+    """
+    dropped = materialise(dropped.toDF("_key"), "dropped-keys")
+    keyed = rows.select(key.alias("_key"), F.struct("*").alias("_row"))
+    key = F.col("_key")
+    if fits_broadcast(dropped):
+        return keyed.join(F.broadcast(dropped), "_key", "left_anti").select("_row.*")
+    mistaken = materialise(sieve(kept.toDF("_key"), key, dropped).distinct(), "mistaken-keys")
+    staying = sieve(keyed, key, dropped, "left_anti")
+    if not mistaken.isEmpty():
+        doubtful = sieve(sieve(keyed, key, dropped), key, mistaken)
+        census = kept.toDF("_key").union(dropped)
+        staying = staying.union(lookup(doubtful, mistaken, ["_key"], "left_semi", census=census))
+    return staying.select("_row.*")
 
 
 def spread_join(
@@ -111,7 +134,7 @@ def spread_join(
     # The input partition tells exact copies apart. Unlike a random number, it and a row's exact
     # values are the same when a lost task is run again.
     content = [name for name, kind in rows.dtypes if not kind.startswith(_ORDER_DEPENDENT_TYPES)]
-    piece = f"pmod(xxhash64(spark_partition_id(), {', '.join(content)}), {pieces}) AS _piece"
+    piece = f"pmod(xxhash64({', '.join(['spark_partition_id()', *content])}), {pieces}) AS _piece"
     every_piece = f"explode(sequence(0, {pieces} - 1)) AS _piece"
     dealt, repeated = (
         side.selectExpr("*", bucket)

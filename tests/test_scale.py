@@ -14,13 +14,20 @@ from tallyhouse.model.ledger import ACTUALS
 from tallyhouse.model.measures import ACTUAL
 from tallyhouse.operators import bridge
 from tallyhouse.operators.calendar import DATED
-from tallyhouse.operators.joins import fits_broadcast, lookup, sieve, spread_join
+from tallyhouse.operators.joins import (
+    SIEVE_SETTING,
+    fits_broadcast,
+    keep_rows,
+    lookup,
+    sieve,
+    spread_join,
+)
 from tallyhouse.operators.ranking import largest, monetary_unit_sample
 from tallyhouse.operators.report import evaluate
 from tallyhouse.operators.scopes import Scope, equals
 from tallyhouse.operators.summaries import sums_with_distinct
 from tallyhouse.sources import folders
-from tests.comparison import CountingWarehouse, plan_of, rows_written
+from tests.comparison import CountingWarehouse, plan_of, rows_written, shuffled_bytes
 
 
 def posting_scans(plan):
@@ -113,6 +120,11 @@ def test_large_dimensions_are_joined_to_subtotals(spark, tables, as_if_huge, scr
     assert max(rows_written(scratch).values()) == pairs
 
 
+def test_the_auditors_report_joins_a_large_register_to_subtotals(passes_of, as_if_huge):
+    plan, passes = passes_of("auditor_report")
+    assert passes == 1 and "SortMergeJoin [supplier_sk" in plan and not posting_scans(plan)
+
+
 def test_one_census_serves_all_large_dimensions_of_an_export(passes_of, as_if_huge):
     assert passes_of("ledger_star_export")[1] == 2
 
@@ -133,6 +145,18 @@ def test_too_many_keys_to_broadcast_still_thin_out_the_rows(spark, as_if_huge, m
     assert sorted(matching.collect()) == sorted(keys.collect())
 
 
+@pytest.mark.parametrize("sieve_bytes, share", [("4m", 0.01), ("2k", 0.05), ("8", 1.1)])
+def test_wide_rows_are_dropped_exactly_and_few_are_shuffled(
+    spark, as_if_huge, configure, sieve_bytes, share
+):
+    configure({SIEVE_SETTING: sieve_bytes})
+    keys = spark.range(6000)
+    rows = keys.selectExpr("id", "repeat('x', 3000) AS _key")
+    kept = keep_rows(rows, F.col("id"), keys.where("id % 3 > 0"), keys.where("id % 3 = 0"))
+    assert shuffled_bytes(kept) < share * 6000 * 3000
+    assert sorted(kept.collect()) == [(n, "x" * 3000) for n in range(6000) if n % 3]
+
+
 def test_the_sample_does_not_write_its_population(spark, scratch):
     rows = spark.range(1_000_000).selectExpr("id div 4 AS voucher", "id % 89 + 1 AS amount")
     sample = monetary_unit_sample(rows, [], ["voucher", "amount"], "amount", 25, range_bits=6)
