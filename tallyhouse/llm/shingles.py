@@ -60,6 +60,20 @@ def band_keys(signatures: np.ndarray, band_size: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parities(sets: list[np.ndarray], bits: int) -> np.ndarray:
+    """Per set, packed bits that say whether an odd number of its shingles hashes to each.
+
+    Shingles that two sets share cancel out, so the sets differ in at least as many shingles as
+    their parities differ in bits (Sandes et al., "Bitmap filter", 2020).
+    """
+    counts = np.zeros((len(sets), bits), np.uint8)
+    if counts.size:
+        places = (np.concatenate(sets) >> np.uint64(32)).astype(np.int64) % bits
+        places += np.repeat(np.arange(len(sets)) * bits, [len(shingles) for shingles in sets])
+        np.add.at(counts.ravel(), places, np.uint8(1))
+    return np.packbits(counts & 1, axis=1)
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """The size of the intersection of sets ``i < j`` at ``[i, j]``, and zero elsewhere."""
     count = len(sets)

@@ -1,45 +1,42 @@
 """Near-duplicate texts: min-max hashing finds the candidates, their full sets confirm the links.
 
 1. One pass sketches every text. Texts with the same set of shingles are searched once.
-2. Texts that agree in a band of their signatures share a bucket. A text with a near duplicate
-   shares a calibrated number of its bands, which most texts that only share boilerplate do not.
-3. Every bucket is led by its most typical text. The buckets of one leader form a circle, so a text
-   travels once per circle and not once per band.
-4. A task confirms the links within a circle and reports only who is connected, never the pairs.
-5. A circle too large for a task is dealt into blocks, each with the leader. Members that connect to
-   the leader need not meet each other. The others then meet all members, tile by tile.
-6. Where those others are many, a count of the circle's shingles first sets aside every text that
-   provably has no link in it. So a crowd that shares only a template is not compared pair by pair.
+2. Texts that agree in a band of their signatures share a bucket. Near duplicates share a calibrated
+   number of bands, so each text can leave its fullest buckets, all but one of that number.
+3. Every bucket is led by its most typical text, and the buckets of one leader form a circle.
+4. Pairs within a circle are screened by their *outlines*, which have a small, fixed size. The pairs
+   that pass connect texts into clusters. No text has moved so far.
+5. The texts of a cluster come together once, and their full sets confirm the links. A cluster that
+   is large and sparse, like a long chain of revisions, is confirmed circle by circle instead.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import over
+from tallyhouse.functions.sql import ALL_ROWS, Sql, over
 from tallyhouse.llm.calibration import assured_count
-from tallyhouse.llm.components import in_tiles, local_roots, smallest_reachable
-from tallyhouse.llm.shingles import band_keys, min_max_signatures, overlaps, shingle_sets
-from tallyhouse.llm.tasks import map_batches, map_groups, slices, with_fields
+from tallyhouse.llm.circles import Comparison, connect
+from tallyhouse.llm.components import local_roots, smallest_reachable
+from tallyhouse.llm.shingles import band_keys, min_max_signatures, overlaps, parities, shingle_sets
+from tallyhouse.llm.tasks import map_batches, slices, with_fields
 from tallyhouse.llm.words import bounds_of
-from tallyhouse.operators.joins import lookup, sieve
+from tallyhouse.operators.joins import keep_rows, lookup, sieve
 from tallyhouse.sources.folders import materialise
 
-_CONFIRMED = "leader long, id long, n_shingles long, root long, is_led boolean, text string"
-
 # The search names a text by this key, since one id may stand for any number of them.
 _MEMBER = "xxhash64(id, text)"
 
 # Up to this many blocks of unconnected members, their tiles cost less than counting shingles.
 _FEW_BLOCKS = 4
+_SCREENED_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -48,7 +45,8 @@ class Similarity:
 
     They are if their sets of ``shingle_words`` consecutive words have a Jaccard similarity of at
     least ``threshold``. A pair right at the threshold is overlooked with a chance of at most
-    ``miss``. A block holds about ``block_texts`` texts or ``block_shingles`` shingles.
+    ``miss``. A block holds about ``block_outlines`` outlines, or else ``block_texts`` texts or
+    ``block_shingles`` shingles.
     """
 
     shingle_words: int = 5
@@ -56,6 +54,8 @@ class Similarity:
     permutations: int = 96
     band_size: int = 4
     miss: float = 1e-5
+    parity_bits: int = 2048
+    block_outlines: int = 2048
     block_texts: int = 512
     block_shingles: int = 500_000
     seed: int = 0
@@ -66,16 +66,25 @@ class Similarity:
         if not self.bands_needed:
             raise ValueError("too many links would be missed; use smaller bands or more of them")
 
-    @property
+    @cached_property
     def least(self) -> Fraction:
         """The threshold as the ratio that was meant, so that a pair right at it counts."""
         return Fraction(self.threshold).limit_denominator(10_000)
 
-    @property
+    @cached_property
     def bands_needed(self) -> int:
         """How many bands near duplicates can be relied on to share."""
         bands = 2 * self.permutations // self.band_size
-        return assured_count(bands, self.threshold**self.band_size, self.miss)
+        return assured_count(bands, self.threshold**self.band_size, self.miss / 2)
+
+    @cached_property
+    def values_needed(self) -> int:
+        """In how many minima and maxima near duplicates can be relied on to agree."""
+        return assured_count(2 * self.permutations, self.threshold, self.miss / 2)
+
+    def is_reached(self, total: np.ndarray, apart: np.ndarray) -> np.ndarray:
+        """Whether two sets link that have ``total`` shingles, ``apart`` of them in only one."""
+        return (total - apart) * self.least.denominator >= (total + apart) * self.least.numerator
 
 
 def text_duplicates(
@@ -97,27 +106,24 @@ def text_duplicates(
     """
     texts = docs.select(F.col(id_column).cast("long"), text_column).toDF("id", "text")
     texts = texts.withColumn("member", F.expr(_MEMBER))
-    schema = "id long, member long, n_shingles long, digest binary, bands array<long>"
+    schema = "id long, member long, size long, digest binary, bands array<long>, outline binary"
     sketches = materialise(map_batches(texts, partial(_sketch, similarity), schema), "sketches")
     sets = sketches.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("id").alias("id"),
         F.min_by("member", "id").alias("member"),
         F.count("*").alias("count"),
-        F.first("n_shingles").alias("n_shingles"),
-        F.first("bands").alias("bands"),
+        *(F.first(name).alias(name) for name in ("size", "bands", "outline")),
     )
     sets = materialise(sets, "distinct-sets")
 
-    links = _confirmed_links(_circles(sets, similarity), texts, similarity)
-    groups = (
-        sets.join(smallest_reachable(links), "id", "left")
-        .where("count > 1 OR component_id < id")
-        .selectExpr("digest", "nvl(component_id, id) AS smallest")
-    )
-    groups = materialise(groups, "text-groups")
-    return lookup(sketches.drop("member", "bands"), groups, ["digest"], counts=sets).select(
+    circles, confirmation = _circles(sets, similarity), _Confirmation(similarity)
+    outlines = sets.selectExpr("member", "member AS id", "outline AS content")
+    clusters = smallest_reachable(connect(circles, outlines, _Screening(similarity)))
+    contents = texts.selectExpr("member", "id", "binary(text) AS content")
+    links = connect(_regrouped(circles, clusters, confirmation), contents, confirmation)
+    return _labelled(sketches.select("id", "size", "digest"), sets, links).select(
         F.col("id").alias(id_column),
-        "n_shingles",
+        F.col("size").alias("n_shingles"),
         F.expr("nvl(smallest, id) AS component_id"),
         F.expr("nvl(smallest = id, true) AS kept"),
     )
@@ -133,14 +139,22 @@ def drop_near_duplicates(
     """The row with the smallest id of each group of near duplicates, with all its columns.
 
     Of rows that repeat an id, the first by text stays. A row with a null id takes part under the
-    hash of its text. Null and blank texts are no one's duplicates.
+    hash of its text. Null and blank texts are no one's duplicates. The rows are sieved where they
+    are read; as a rule only those that repeat an id are shuffled.
     """
     ids = F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text_column))
     rows = docs.select(ids, text_column, F.struct("*")).toDF("id", "text", "row")
-    dropped = text_duplicates(rows, similarity, id_column="id").where("NOT kept").select("id")
-    rows = rows.drop("text").join(dropped.hint("shuffle_hash"), "id", "left_anti")
-    turn = f"row_number() {over(['id'], f'row.{text_column} NULLS LAST')} AS turn"
-    return rows.selectExpr("row", turn).where("turn = 1").select("row.*")
+    verdicts = text_duplicates(rows, similarity, id_column="id").groupBy("id", "kept").count()
+    verdicts, is_plain = materialise(verdicts, "verdicts"), F.expr("kept AND count = 1")
+    plain, others = (verdicts.where(side).select("id") for side in (is_plain, ~is_plain))
+    staying = keep_rows(rows.drop("text"), F.col("id"), plain, others)
+
+    repeated = verdicts.where("kept AND count > 1").select("id")
+    if not repeated.isEmpty():
+        first = F.min_by("row", F.struct(F.isnull("text"), "text")).alias("row")
+        one_each = sieve(rows, F.col("id"), repeated).groupBy("id").agg(first)
+        staying = staying.union(one_each.join(repeated, "id", "left_semi"))
+    return staying.select("row.*")
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,99 +166,171 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         signatures = min_max_signatures(searched, similarity.permutations, similarity.seed)
         keys = band_keys(signatures, similarity.band_size)
         digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
+        outlines = np.hstack([signatures.astype("u1"), parities(searched, similarity.parity_bits)])
+        outlines = pa.array([outline.tobytes() for outline in outlines], pa.binary())
         columns = {
             "id": rows["id"],
             "member": rows["member"],
-            "n_shingles": sizes,
+            "size": sizes,
             "digest": pa.array(digests, pa.binary(), mask=~takes_part),
             "bands": pa.ListArray.from_arrays(bounds_of(takes_part * keys.shape[1]), keys.ravel()),
+            "outline": outlines.take(pa.array(np.cumsum(takes_part) - 1, mask=~takes_part)),
         }
         yield pa.record_batch(columns)
 
 
 def _circles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each candidate ``member`` with the ``leader`` of every bucket that it is in."""
-    entries = sets.selectExpr("member", "n_shingles", "explode(bands) AS bucket")
-    sizes = materialise(entries.groupBy("bucket").count().where("count > 1"), "buckets")
+    """Each candidate ``member`` with the ``leader`` of every bucket that it stays in.
+
+    The emptiest bucket that two near duplicates share is one that both stay in. A member's circles
+    are numbered by ``turn``, from 0.
+    """
+    entries = sets.selectExpr("member", "size", "explode(bands) AS bucket")
+    counts = materialise(entries.groupBy("bucket").count().where("count > 1"), "buckets")
+    own, order = ["member"], "count DESC, bucket"
     # The text whose buckets are fullest is nearest to what a group of variants has in common.
+    claim = f"struct(-sum(count) {over(own, order, ALL_ROWS)} AS peers, member) AS claim"
     candidates = (
-        lookup(entries, sizes, ["bucket"], "inner", counts=sizes)
-        .withColumn("shared", F.count("*").over(Window.partitionBy("member")))
-        .withColumn("peers", F.sum("count").over(Window.partitionBy("member")))
-        .where(f"shared >= {similarity.bands_needed}")
+        lookup(entries, counts, ["bucket"], "inner", counts=counts)
+        .selectExpr("bucket", "size", claim, f"row_number() {over(own, order)} AS rank")
+        .where(f"rank >= {similarity.bands_needed}")
     )
-    candidates = materialise(candidates.drop("count", "shared"), "candidates")
+    candidates = materialise(candidates.drop("rank"), "candidates")
     leaders = candidates.groupBy("bucket").agg(
-        F.expr("min(struct(-peers, member)).member AS leader"), F.count("*").alias("count")
+        F.expr("min(claim).member AS leader"), F.count("*").alias("count")
     )
     leaders = leaders.where("count > 1")
     members = lookup(candidates, leaders, ["bucket"], "inner", counts=leaders)
-    return materialise(members.select("leader", "member", "n_shingles").distinct(), "circles")
+    members = members.groupBy("claim", "size").agg(F.collect_set("leader").alias("leaders"))
+    each_circle = "posexplode(leaders) AS (turn, leader)"
+    return materialise(members.selectExpr("claim", "claim.member", "size", each_circle), "circles")
 
 
-def _blocks(similarity: Similarity, members: str) -> str:
-    """An aggregate: the blocks needed for those of a circle's rows where ``members`` holds."""
-    by_texts = f"count_if({members}) / {similarity.block_texts}"
-    by_shingles = f"sum(if({members}, n_shingles, 0)) / {similarity.block_shingles}"
-    return f"ceil(greatest({by_texts}, {by_shingles}))"
+def _regrouped(circles: DataFrame, clusters: DataFrame, comparison: Comparison) -> DataFrame:
+    """Each cluster as one circle, or as its parts of the earlier ones if that copies less."""
+    placed = materialise(circles.join(clusters.toDF("member", "cluster"), "member"), "clusters")
+    parts = placed.groupBy("cluster", "leader").agg(
+        F.min("claim").alias("claim"),
+        F.count("*").alias("count"),
+        F.expr(f"count(*) * {comparison.blocks_where('true')} AS copies"),
+        F.expr("count_if(turn = 0) AS texts"),
+        F.expr("sum(if(turn = 0, size, 0)) AS shingles"),
+    )
+    parts = materialise(parts, "cluster-parts")
+    as_one = f"sum(texts) * {comparison.blocks('sum(texts)', 'sum(shingles)')} <= sum(copies)"
+    whole = parts.groupBy("cluster").agg(F.expr(f"if({as_one}, min(claim).member, NULL) AS head"))
+    heads = (
+        lookup(parts, whole, ["cluster"], "inner")
+        .where("head IS NOT NULL OR count > 1")
+        .selectExpr("cluster", "leader", "nvl(head, claim.member) AS head")
+    )
+    led = lookup(placed, heads, ["cluster", "leader"], "inner", counts=parts)
+    return materialise(led.selectExpr("head AS leader", "member", "size").distinct(), "circles")
+
 
+def _labelled(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the ``smallest`` id that each row reaches, or null if that is its own."""
+    repeated = rows.groupBy("id").count().where("count > 1 AND id IS NOT NULL")
+    repeated = materialise(repeated, "repeated-ids")
+    if has_repeats := not repeated.isEmpty():
+        # The search knows a set by its smallest id, but a repeated id leads on to other sets.
+        held = lookup(rows.select("id", "digest").distinct(), repeated, ["id"], "left_semi")
+        held = lookup(held, sets.selectExpr("digest", "id AS b"), ["digest"], "inner")
+        links = links.union(materialise(held.selectExpr("id AS a", "b"), "links"))
 
-def _confirmed_links(circles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``a`` to ``b`` that connect the same texts as all links within the circles do."""
-    crowded = circles.groupBy("leader").agg(F.expr(f"{_blocks(similarity, 'true')} AS blocks"))
-    crowded = materialise(crowded.where("blocks > 1"), "crowded-circles")
-    blocks = "if(member = leader, sequence(0L, blocks - 1), array(pmod(member, blocks)))"
-    members = (
-        lookup(circles, crowded, ["leader"])
-        .fillna({"blocks": 1})
-        .selectExpr("leader", "member", "blocks > 1 AS is_crowded", f"explode({blocks}) AS block")
+    reached = smallest_reachable(links)
+    groups = (
+        sets.join(reached, "id", "left")
+        .where("count > 1 OR component_id < id")
+        .selectExpr("digest", "nvl(component_id, id) AS smallest")
     )
-    wanted = sieve(texts, F.col("member"), circles.select("member")).dropDuplicates(["member"])
-    members = wanted.join(members.hint("shuffle_hash"), "member")
-    confirm = partial(_confirm, similarity)
-    first = materialise(map_groups(members, ["leader", "block"], confirm, _CONFIRMED), "links")
-    links = first.selectExpr("id AS a", "root AS b")
-    if crowded.isEmpty():
-        return links
-
-    others = first.where("text IS NOT NULL").withColumn("member", F.expr(_MEMBER))
-    others = _without_isolated(others.where("member <> leader"), similarity)
-    tiles = _remaining_tiles(others, similarity)
-    rest = map_groups(tiles, ["leader", "low", "high"], confirm, _CONFIRMED)
-    rest = rest.where("id <> root").selectExpr("id AS a", "root AS b")
-    return links.union(materialise(rest, "links"))
-
-
-def _without_isolated(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out, where that pays, the members that can have no link within their circle.
-
-    A shingle that only one member holds is in no intersection. So a member's best conceivable
-    partner has all its other shingles, and is no larger than that or the circle's smallest set.
+    labelled = lookup(rows, materialise(groups, "text-groups"), ["digest"], counts=sets)
+    if not has_repeats:
+        return labelled
+    by_id = lookup(labelled, reached.join(repeated, "id", "left_semi"), ["id"], census=rows)
+    return by_id.withColumn("smallest", F.coalesce("smallest", "component_id"))
+
+
+@dataclass(frozen=True)
+class _Screening(Comparison):
+    """Compares outlines: a byte of each minimum and maximum, and the set's parities.
+
+    A pair passes with the calibrated numbers of equal bands and equal values, unless its parities
+    prove that its sets are too far apart.
     """
-    costly = members.groupBy("leader").agg(
-        F.expr(f"{_blocks(similarity, 'NOT is_led')} AS loose"),
-        F.min("n_shingles").alias("smallest"),
-    )
-    costly = materialise(costly.where(f"loose > {_FEW_BLOCKS}").drop("loose"), "costly-circles")
-    if costly.isEmpty():
-        return members
-
-    members = lookup(members, costly, ["leader"])
-    listing = partial(_list_shingles, similarity.shingle_words)
-    counted = members.where("smallest IS NOT NULL")
-    alone = (
-        with_fields(counted, F.col("text"), listing, "shingles array<long>")
-        .selectExpr("leader", "member", "explode(shingles) AS shingle")
-        .groupBy("leader", "shingle")
-        .agg(F.min("member").alias("member"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("leader", "member")
-        .agg(F.count("*").alias("alone"))
-    )
-    best = "(n_shingles - alone) / greatest(n_shingles, smallest + alone)"
-    possible = members.join(alone.hint("shuffle_hash"), ["leader", "member"], "left")
-    possible = possible.where(f"alone IS NULL OR {best} >= {float(similarity.least)}D")
-    return materialise(possible.drop("smallest", "alone"), "possible-members")
+
+    similarity: Similarity
+
+    def blocks(self, rows: Sql, size: Sql) -> Sql:
+        return f"ceil({rows} / {self.similarity.block_outlines})"
+
+    def roots(self, contents: pa.Array, sizes: np.ndarray, split: int) -> np.ndarray:
+        similarity, count = self.similarity, len(sizes)
+        outlines = np.frombuffer(b"".join(contents.to_pylist()), np.uint8).reshape(count, -1)
+        values, parity = np.hsplit(outlines, [2 * similarity.permutations])
+        bands = band_keys(values, similarity.band_size).T.astype(np.uint16, order="C")
+        roots = np.arange(count)
+        for start in range(0, split, _SCREENED_AT_ONCE):
+            left = slice(start, min(start + _SCREENED_AT_ONCE, split))
+            right = slice(split if split < count else start + 1, count)
+            shared = (bands[:, left, None] == bands[:, None, right]).sum(axis=0, dtype=np.uint16)
+            is_open = (shared >= similarity.bands_needed) & (roots[left, None] != roots[right])
+            a, b = np.nonzero(is_open) + np.array([[left.start], [right.start]])
+            passes = (values[a] == values[b]).sum(axis=1) >= similarity.values_needed
+            a, b = a[passes], b[passes]
+            apart = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
+            passes = similarity.is_reached(sizes[a] + sizes[b], apart)
+            roots = local_roots(count, roots[a[passes]], roots[b[passes]])[roots]
+        return roots
+
+
+@dataclass(frozen=True)
+class _Confirmation(Comparison):
+    """Compares texts by their full sets of shingles."""
+
+    similarity: Similarity
+
+    def blocks(self, rows: Sql, size: Sql) -> Sql:
+        texts, shingles = self.similarity.block_texts, self.similarity.block_shingles
+        return f"ceil(greatest({rows} / {texts}, {size} / {shingles}))"
+
+    def roots(self, contents: pa.Array, sizes: np.ndarray, split: int) -> np.ndarray:
+        texts, width = contents.view(pa.string()), self.similarity.shingle_words
+        shared = overlaps([each for at in slices(texts) for each in shingle_sets(texts[at], width)])
+        a, b = np.nonzero(shared)
+        total = sizes[a] + sizes[b]
+        is_link = self.similarity.is_reached(total, total - 2 * shared[a, b])
+        return local_roots(len(sizes), a[is_link], b[is_link])
+
+    def possible(self, members: DataFrame) -> DataFrame:
+        """Leave out, where that pays, the members that can have no link within their circle.
+
+        A shingle that only one member holds is in no intersection. So a member's best conceivable
+        partner has all its other shingles, and is no larger than that or the circle's smallest set.
+        """
+        costly = members.groupBy("leader").agg(
+            F.expr(self.blocks_where("NOT is_led")).alias("loose"), F.min("size").alias("smallest")
+        )
+        costly = materialise(costly.where(f"loose > {_FEW_BLOCKS}").drop("loose"), "costly-circles")
+        if costly.isEmpty():
+            return members
+
+        members = lookup(members, costly, ["leader"])
+        listing = partial(_list_shingles, self.similarity.shingle_words)
+        counted = members.where("smallest IS NOT NULL")
+        alone = (
+            with_fields(counted, F.col("content").cast("string"), listing, "shingles array<long>")
+            .selectExpr("leader", "member", "explode(shingles) AS shingle")
+            .groupBy("leader", "shingle")
+            .agg(F.min("member").alias("member"), F.count("*").alias("holders"))
+            .where("holders = 1")
+            .groupBy("leader", "member")
+            .agg(F.count("*").alias("alone"))
+        )
+        best = "(size - alone) / greatest(size, smallest + alone)"
+        possible = members.join(alone.hint("shuffle_hash"), ["leader", "member"], "left")
+        possible = possible.where(f"alone IS NULL OR {best} >= {float(self.similarity.least)}D")
+        return materialise(possible.drop("smallest", "alone"), "possible-members")
 
 
 def _list_shingles(width: int, texts: pa.Array) -> pa.StructArray:
@@ -252,39 +338,3 @@ def _list_shingles(width: int, texts: pa.Array) -> pa.StructArray:
     bounds = bounds_of([len(shingles) for shingles in sets])
     lists = pa.ListArray.from_arrays(bounds, np.concatenate(sets).view(np.int64))
     return pa.StructArray.from_arrays([lists], ["shingles"])
-
-
-def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which the members that are not connected to their leader meet all the others."""
-    blocks = members.groupBy("leader").agg(
-        F.expr(f"{_blocks(similarity, 'NOT is_led')} AS loose"),
-        F.expr(f"{_blocks(similarity, 'is_led')} AS led"),
-    )
-    blocks = materialise(blocks.where("loose > 0"), "loose-blocks")
-    return in_tiles(
-        lookup(members, blocks, ["leader"], "inner"),
-        block="if(is_led, loose + pmod(member, led), pmod(member, loose))",
-        partners="if(is_led, loose, loose + led)",
-    ).selectExpr("leader", "low", "high", "member", "id", "text", "false AS is_crowded")
-
-
-def _confirm(similarity: Similarity, members: pa.Table) -> pa.Table:
-    """Connect the members by their full sets. Those of a crowded circle keep their text."""
-    ids, texts = members["id"].to_numpy(), members["text"].combine_chunks()
-    width = similarity.shingle_words
-    sets = [shingles for part in slices(texts) for shingles in shingle_sets(texts[part], width)]
-    sizes = np.array([len(shingles) for shingles in sets])
-    shared = overlaps(sets)
-    a, b = np.nonzero(shared)
-    both, least = shared[a, b], similarity.least
-    is_link = both * least.denominator >= (sizes[a] + sizes[b] - both) * least.numerator
-    roots = local_roots(len(ids), a[is_link], b[is_link])
-    columns = {
-        "leader": members["leader"],
-        "id": ids,
-        "n_shingles": sizes,
-        "root": ids[roots],
-        "is_led": np.isin(roots, roots[pc.equal(members["member"], members["leader"]).to_numpy()]),
-        "text": pc.if_else(members["is_crowded"], texts, None),
-    }
-    return pa.table(columns)

@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.llm import text_dedup
+from tallyhouse.llm import circles, text_dedup
 from tallyhouse.llm.queries import duplicate_documents
-from tallyhouse.llm.shingles import min_max_signatures, overlaps
+from tallyhouse.llm.shingles import min_max_signatures, overlaps, parities
 from tallyhouse.llm.tasks import map_groups
 from tallyhouse.llm.text_dedup import Similarity, drop_near_duplicates, text_duplicates
+from tests.comparison import shuffled_bytes
 from tests.llm.corpus import ODD_TEXTS, prose, smallest_ids, words_of
 
 
@@ -43,10 +44,11 @@ def task_sizes(monkeypatch):
     passes = []
 
     def counting(rows, keys, work, schema):
-        passes.append([row["count"] for row in rows.groupBy(*keys).count().collect()])
+        if isinstance(work.args[0], text_dedup._Confirmation):
+            passes.append([row["count"] for row in rows.groupBy(*keys).count().collect()])
         return map_groups(rows, keys, work, schema)
 
-    monkeypatch.setattr(text_dedup, "map_groups", counting)
+    monkeypatch.setattr(circles, "map_groups", counting)
     return passes
 
 
@@ -68,6 +70,13 @@ def test_overlaps_count_rare_and_common_shingles_alike():
     assert np.array_equal(overlaps(sets), np.triu(expected, 1))
 
 
+def test_parities_never_overstate_how_far_two_sets_are_apart():
+    values = np.random.default_rng(2).integers(1 << 63, size=3000, dtype=np.uint64)
+    for apart in (0, 2, 60, 1000):
+        first, second = parities([values[apart // 2 :], values[: 3000 - apart // 2]], 2048)
+        assert 0.55 * apart <= np.bitwise_count(first ^ second).sum() <= apart
+
+
 def test_the_sample_equals_brute_force(spark, tables):
     table = pq.read_table(tables / "sf0.01" / "documents.parquet").to_pydict()
     result = sorted(duplicate_documents(spark, str(tables / "sf0.01")).collect())
@@ -97,7 +106,8 @@ def test_crowded_circles_lose_no_link(frame_of, as_if_huge):
         texts.append(edited(texts[-1], 2, draw))
     draw.shuffle(texts)
     rows = list(enumerate(texts))
-    result = text_duplicates(frame_of(documents=rows), Similarity(block_texts=16))
+    similarity = Similarity(block_outlines=24, block_texts=16)
+    result = text_duplicates(frame_of(documents=rows), similarity)
     assert sorted(result.collect()) == brute_force(rows, 5)
 
 
@@ -108,12 +118,47 @@ def test_a_crowd_that_shares_a_template_is_not_compared_pair_by_pair(frame_of, t
     # Sets of 120 and 150 shingles, right at the threshold, and of 120 and 151, just below it.
     texts += [f"{texts[3]} {prose(30, 700)}", f"{texts[12]} {prose(31, 701)}"]
     rows = list(enumerate(texts))
-    result = text_duplicates(frame_of(documents=rows), Similarity(block_texts=8))
+    # Without parities, these short texts get as far as very long ones would.
+    result = text_duplicates(frame_of(documents=rows), Similarity(block_texts=8, parity_bits=0))
     assert sorted(result.collect()) == brute_force(rows, 5)
     in_blocks, in_tiles = map(sum, task_sizes)
     assert in_tiles < 2 * in_blocks
 
 
+def test_in_a_crowd_of_shared_passages_only_likely_duplicates_move_and_once(frame_of, task_sizes):
+    draw, passages = random.Random(3), [prose(12, n) for n in range(1, 61)]
+    texts = [" ".join([prose(100, 0), *draw.sample(passages, 5)]) for _ in range(1500)]
+    rows = list(enumerate(texts + [edited(text, 2, draw) for text in texts[:50]]))
+    result = text_duplicates(frame_of(documents=rows), Similarity(block_outlines=256))
+    assert sorted(result.collect()) == brute_force(rows, 5)
+    assert 100 <= sum(map(sum, task_sizes)) < 150
+
+
+def test_a_long_chain_of_revisions_is_confirmed_in_small_circles(frame_of, task_sizes):
+    words = prose(8000, 0).split()
+    rows = [(n, " ".join(words[8 * n : 8 * n + 104])) for n in range(900)]
+    result = text_duplicates(frame_of(documents=rows), Similarity(block_texts=32))
+    assert {row.component_id for row in result.collect()} == {0}
+    (in_blocks,) = task_sizes
+    assert sum(in_blocks) < 8 * len(rows)
+
+
+def test_a_repeated_id_ties_the_groups_of_all_its_texts_together(frame_of):
+    rows = [(3, prose(50, 0)), (5, prose(50, 0)), (5, prose(50, 1)), (5, None), (9, prose(50, 1))]
+    result = text_duplicates(frame_of(documents=[*rows, (7, None), (7, None)])).drop("n_shingles")
+    assert sorted(result.collect()) == [
+        *((3, 3, True), *[(5, 3, False)] * 3),
+        *(*[(7, 7, True)] * 2, (9, 3, False)),
+    ]
+
+
+def test_dropping_duplicates_shuffles_no_texts(frame_of, as_if_huge):
+    rows = [(n, prose(300, n % 150)) for n in range(200)]
+    kept = drop_near_duplicates(frame_of(documents=rows))
+    assert shuffled_bytes(kept) < 3 * len(rows[0][1])
+    assert sorted(row[:2] for row in kept.collect()) == rows[:150]
+
+
 def test_an_id_on_many_rows_does_not_fill_a_task(frame_of, task_sizes):
     text = prose(100, 0)
     rows = [(5, text)] * 400 + [(5, prose(100, n)) for n in range(1, 400)]
