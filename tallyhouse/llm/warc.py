@@ -25,8 +25,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.llm import warc_records
 from tallyhouse.llm.files import ReadAhead, keep_listing, new_file, open_file, unused_folder
 from tallyhouse.llm.tasks import SLICE_BYTES, map_batches, one_per_task, slices
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import keep_rows, lookup
 from tallyhouse.sources.folders import Folder, materialise
+from tallyhouse.sources.shaping import append_by_name
 
 _PAGE_URN = "urn:page:"
 _INDEX_SUFFIX = ".idx"
@@ -66,23 +67,7 @@ def write_archives(
     other columns are ignored, and an empty table gives no archive.
     """
     folder = unused_folder(pages.sparkSession, target)
-    rows = pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(nvl(html, '')) AS payload")
-    may_repeat = f"page_id IS NOT NULL AND length(payload) >= {min_revisit_bytes}"
-    rows = rows.selectExpr("*", f"if({may_repeat}, unhex(sha2(payload, 256)), NULL) AS content")
-    repeated = (
-        rows.groupBy("content")
-        .agg(F.max("page_id").alias("original"), F.count("*").alias("count"))
-        .where("count > 1 AND content IS NOT NULL")
-    )
-    repeated = materialise(repeated, "repeated-payloads")
-    planned = lookup(rows, repeated, ["content"], counts=repeated).selectExpr(
-        "page_id",
-        "url",
-        "sha1(payload) AS digest",
-        "length(payload) AS size",
-        "if(page_id < original, original, NULL) AS refers_to",
-        "if(page_id < original, binary(''), payload) AS payload",
-    )
+    planned = plan_records(pages, min_revisit_bytes)
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,6 +83,34 @@ def write_archives(
     return keep_listing(map_batches(planned, write, "path string"), folder)
 
 
+def plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Each page's record as a row; a revisit has an empty ``payload`` and ``refers_to`` a page.
+
+    Repeats are found, and revisits are made, from digests alone. The responses are then sieved out
+    of the pages where they are read, so payloads are not shuffled.
+    """
+    rows = pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(nvl(html, '')) AS payload")
+    may_repeat = f"page_id IS NOT NULL AND length(payload) >= {min_revisit_bytes}"
+    rows = rows.selectExpr("*", f"if({may_repeat}, unhex(sha2(payload, 256)), NULL) AS content")
+    described = "page_id", "url", "sha1(payload) AS digest", "length(payload) AS size"
+    digests = materialise(rows.selectExpr(*described, "content"), "page-digests")
+    repeated = (
+        digests.groupBy("content")
+        .agg(F.max("page_id").alias("refers_to"), F.count("*").alias("count"))
+        .where("count > 1 AND content IS NOT NULL")
+    )
+    repeated = materialise(repeated, "repeated-payloads")
+    judged = materialise(lookup(digests, repeated, ["content"], counts=repeated), "page-records")
+
+    is_revisit, key = F.expr("(page_id < refers_to) IS TRUE"), F.struct("page_id", "content")
+    revisits, responses = judged.where(is_revisit), judged.where(~is_revisit)
+    whole = keep_rows(rows, key, responses.select(key), revisits.select(key))
+    return append_by_name(
+        whole.selectExpr(*described, "payload"),
+        revisits.selectExpr("* EXCEPT (content, count)", "binary('') AS payload"),
+    )
+
+
 def page_id_of(record_id: str) -> Column:
     """The page that a record id of ``write_archives`` stands for; null for any other id."""
     return F.regexp_extract(record_id, rf"^<{_PAGE_URN}(-?\d+):", 1).try_cast("long")
@@ -129,7 +142,9 @@ def _up_to(limit: int, records: Iterator[bytes]) -> Iterator[bytes]:
             return
 
 
-def normalise_archives(archives: DataFrame, target: str, *, level: int = 6) -> DataFrame:
+def normalise_archives(
+    archives: DataFrame, target: str, *, level: int = 6, head_bytes: int = warc_records.HEAD_BYTES
+) -> DataFrame:
     """Rewrite the gzip archives at ``path`` with one member per record, and index each.
 
     Records keep their bytes and their order. The index has a line of JSON for each: ``archive``,
@@ -137,7 +152,8 @@ def normalise_archives(archives: DataFrame, target: str, *, level: int = 6) -> D
     its ``source``, new ``path``, ``records`` and ``bytes``. ``target`` must be unused.
 
     Each archive is streamed by one task in constant memory, however its members were cut. Null and
-    repeated paths are skipped, and other columns ignored. A damaged archive stops the job.
+    repeated paths are skipped, and other columns ignored. A damaged archive stops the job, and so
+    does a record whose head is longer than ``head_bytes``.
     """
     folder = unused_folder(archives.sparkSession, target)
     paths = materialise(archives.select("path").dropna().distinct(), "archives")
@@ -145,7 +161,7 @@ def normalise_archives(archives: DataFrame, target: str, *, level: int = 6) -> D
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for source in (path for batch in batches for path in batch["path"].to_pylist()):
             try:
-                yield pa.RecordBatch.from_pylist([_normalise(source, folder, level)])
+                yield pa.RecordBatch.from_pylist([_normalise(source, folder, level, head_bytes)])
             except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
                 raise ValueError(f"{source} is damaged: {damage}") from damage
 
@@ -153,7 +169,7 @@ def normalise_archives(archives: DataFrame, target: str, *, level: int = 6) -> D
     return keep_listing(map_batches(one_per_task(paths, "path"), rewrite, schema), folder)
 
 
-def _normalise(source: str, folder: str, level: int) -> dict:
+def _normalise(source: str, folder: str, level: int, head_bytes: int) -> dict:
     # The name follows from the source alone, so a task that runs again replaces its own files.
     name = f"{hashlib.sha256(source.encode()).hexdigest()[:16]}-{posixpath.basename(source)}"
     path = f"{folder}/archives/{name}"
@@ -164,7 +180,7 @@ def _normalise(source: str, folder: str, level: int) -> dict:
         new_file(path + _INDEX_SUFFIX) as index,
         new_file(path) as archive,
     ):
-        for fields, chunks in warc_records.split_records(stream):
+        for fields, chunks in warc_records.split_records(stream, head_bytes):
             length = warc_records.write_member(archive, chunks, level)
             entry = {"archive": name, "offset": offset, "length": length} | _identity(fields)
             index.write(json.dumps(entry).encode() + b"\n")

@@ -10,9 +10,9 @@ from urllib.parse import quote
 RECORD_END = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 GZIP = zlib.MAX_WBITS | 16
+HEAD_BYTES = 1 << 24
 
 _CHUNK_BYTES = 1 << 20
-_MAX_HEAD_BYTES = 1 << 24
 _HEAD_END = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
@@ -51,20 +51,22 @@ def split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     return fields, b"".join(rest)
 
 
-def split_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], Iterator[bytes]]]:
+def split_records(
+    stream: BinaryIO, head_bytes: int = HEAD_BYTES
+) -> Iterator[tuple[dict[str, str], Iterator[bytes]]]:
     """Each record's fields and its bytes in chunks, which must be read before the next record.
 
     Records are told apart by their lengths, so a block may hold anything and be of any size.
     """
-    while line := stream.readline(_MAX_HEAD_BYTES):
+    while line := stream.readline(head_bytes):
         if line.isspace():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"expected a WARC record but found {line[:40]!r}")
         head = bytearray(line)
         while line not in (b"\r\n", b"\n"):
-            if not (line := stream.readline(_MAX_HEAD_BYTES - len(head))):
-                raise ValueError("a record's head does not end")
+            if not (line := stream.readline(head_bytes - len(head))):
+                raise ValueError(f"a record's head does not end within {head_bytes} bytes")
             head += line
         fields, _ = split_head(head)
         if not fields.get("content-length", "").isdecimal():

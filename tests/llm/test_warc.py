@@ -8,8 +8,16 @@ from collections import Counter
 import pytest
 
 from tallyhouse.llm.queries import archived_pages
-from tallyhouse.llm.warc import normalise_archives, page_id_of, read_archives, write_archives
+from tallyhouse.llm.warc import (
+    normalise_archives,
+    page_id_of,
+    plan_records,
+    read_archives,
+    write_archives,
+)
 from tallyhouse.llm.warc_records import format_record, split_records
+from tallyhouse.operators.joins import SIEVE_SETTING
+from tests.comparison import shuffled_bytes
 from tests.llm.corpus import ODD_TEXTS, prose
 
 # Page content that imitates the archive's own structure, made up for the test.
@@ -36,6 +44,19 @@ def test_pages_come_back_as_responses_and_revisits(spark, source_of, as_if_huge)
     assert sorted(archived_pages(spark, source_of(pages=rows)).collect()) == expected
 
 
+@pytest.mark.parametrize("sieve_bytes, pages_shuffled", [("4m", 1), ("64", 30)])
+def test_payloads_are_not_shuffled_although_nothing_fits_a_broadcast(
+    frame_of, as_if_huge, configure, sieve_bytes, pages_shuffled
+):
+    configure({SIEVE_SETTING: sieve_bytes})
+    rows = [(n, None, f"{max(n, 100)} " * 10_000) for n in range(300)]
+    records = plan_records(frame_of(pages=[*rows, (7, None, "other"), rows[9], rows[200]]), 1000)
+    assert shuffled_bytes(records) < pages_shuffled * 40_000
+    found = Counter((row.page_id, row.refers_to, len(row.payload)) for row in records.collect())
+    expected = [(n, 100, 0) if n < 100 else (n, None, 40_000) for n in [*range(300), 9, 200]]
+    assert found == Counter([*expected, (7, None, 5)])
+
+
 def test_one_stream_becomes_a_member_per_record(spark, frame_of, tmp_path):
     rows = [(n, f"http://example.org/{n}", prose(50, n)) for n in range(40)]
     rows += [(None, None, None), (7, "a b\r\nWARC-Type: revisit", LOOKALIKE)] + [rows[0]]
@@ -84,5 +105,12 @@ def test_damage_is_refused(damaged):
         [list(chunks) for _, chunks in split_records(io.BytesIO(damaged))]
 
 
+def test_the_longest_head_is_a_choice():
+    record = format_record({"X-Long": "x" * 500}, b"")
+    assert next(split_records(io.BytesIO(record), head_bytes=600))[0]["x-long"] == "x" * 500
+    with pytest.raises(ValueError, match="within 400 bytes"):
+        next(split_records(io.BytesIO(record), head_bytes=400))
+
+
 def test_an_empty_table_gives_no_rows(spark, source_of):
     assert archived_pages(spark, source_of(pages=[])).collect() == []
