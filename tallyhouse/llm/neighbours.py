@@ -5,6 +5,10 @@ itself on each, and verifies the vectors that lie in enough of them. Widening th
 for hashing anew at a larger radius ("virtual rehashing"), and goes on until the radius covers the
 query's k-th best (Huang et al., "Query-aware locality-sensitive hashing", 2015). One more
 coordinate puts vectors of similar length on a sphere, where the largest product is the nearest.
+
+The index is cut into shards by length, and searched in waves from the longest vectors down. Each
+wave starts from the k-th scores of those before it, so its windows are narrow from the start, and a
+shard whose vectors are too short to beat a query's score never sees that query.
 """
 
 from collections.abc import Iterator
@@ -13,12 +17,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import over
-from tallyhouse.llm.tasks import map_groups
+from tallyhouse.llm.shards import sweep
 from tallyhouse.llm.vectors import (
     IS_USABLE,
     SortedProjections,
@@ -38,10 +42,14 @@ _FIRST_RADIUS = 0.25
 _GROWTH = 1.5
 _DIAMETER = 2.0
 
-# Shells start small, so that queries find a first radius cheaply and tighten it as they go.
+# No inner product exceeds the product of the two lengths by more than this factor.
+_ROUNDING_MARGIN = 1.000001
+
+# The first shard's shells start small, so that queries find a first radius cheaply.
 _FIRST_SHELL_ROWS = 128
 _SHELL_ROWS = 2048
 _QUERY_ROWS = 4096
+_WAVE_GROWTH = 8
 _FOUND = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
 
 
@@ -51,6 +59,7 @@ class _Search:
     projections: int
     needed: int
     seed: int
+    verified: Accumulator | None
 
 
 def nearest_neighbours(
@@ -62,8 +71,9 @@ def nearest_neighbours(
     vector_column: str = "embedding",
     projections: int = 192,
     miss: float = 0.05,
-    tile_rows: int = 16_384,
+    shard_values: int = 1 << 24,
     seed: int = 0,
+    verified: Accumulator | None = None,
 ) -> DataFrame:
     """Each query's ``k`` embeddings with the largest inner product, other than that with its id.
 
@@ -71,8 +81,10 @@ def nearest_neighbours(
     precision. Ties go to the smaller id, and a query with fewer than ``k`` candidates gets them
     all. A true neighbour is overlooked with a chance of at most ``miss``.
 
-    Every embedding is indexed. Both sides are dealt into blocks of about ``tile_rows``, and a task
-    searches one block of the index for one block of queries.
+    Every embedding is indexed, in shards of about ``shard_values`` components and projections. A
+    task builds a shard once and streams the queries past it; only cores that would otherwise idle
+    build it too. Unless lengths rule shards out, counting collisions takes time by queries times
+    rows. The number of products that were computed is added to ``verified``.
 
     Rows with a null id, and vectors that are null, empty or zero or hold a null or non-finite
     component, take no part. Vectors of different lengths are not compared. Rows that repeat an id
@@ -80,37 +92,62 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    search = _Search(k, projections, collisions_needed(projections, _WINDOW, miss), seed)
-    indexed, asking = (
-        one_per_id(side, id_column, vector=vector_column)
-        .where(IS_USABLE)
-        .selectExpr("*", "size(vector) AS dimension", f"{is_query} AS is_query")
-        for side, is_query in ((embeddings, False), (queries, True))
-    )
-    rows = materialise(indexed.union(asking), "vectors")
-    grid = rows.groupBy("dimension").agg(
-        F.expr(f"ceil(count_if(NOT is_query) / {tile_rows}) AS shards"),
-        F.expr(f"ceil(count_if(is_query) / {tile_rows}) AS batches"),
-    )
-    grid = materialise(grid.where("shards > 0 AND batches > 0"), "search-grid")
-    tiles = (
-        lookup(rows, grid, ["dimension"], "inner")
-        .selectExpr("*", "explode(sequence(0L, if(is_query, shards, batches) - 1)) AS other")
-        .selectExpr(
-            *rows.columns,
-            "if(is_query, other, pmod(xxhash64(id), shards)) AS shard",
-            "if(is_query, pmod(xxhash64(id), batches), other) AS batch",
+    search = _Search(k, projections, collisions_needed(projections, _WINDOW, miss), seed, verified)
+    indexed, asking = (_usable(side, id_column, vector_column) for side in (embeddings, queries))
+    cores = embeddings.sparkSession.sparkContext.defaultParallelism
+    indexed, shards = _by_length(indexed, projections, shard_values, cores)
+    turns, n_queries = shards.selectExpr("nvl(max(turn), 0) + 1").first()[0], asking.count()
+
+    rank = f"row_number() {over(['query_id'], 'score DESC, id')} AS rank"
+    best = asking.selectExpr("id AS query_id", "0 AS rank", "id", "0D AS score").limit(0)
+    start = 0
+    while start < turns:
+        end = min(start * _WAVE_GROWTH + 1, turns)
+        wave = shards.where(F.col("turn").between(start, end - 1))
+        lanes = max(min(cores // (end - start), n_queries // _SHELL_ROWS), 1)
+        to_beat = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS to_beat")
+        found = _search_wave(indexed, asking.join(to_beat, "id", "left"), wave, lanes, search)
+        ranked = best.drop("rank").union(found).selectExpr("query_id", rank, "id", "score")
+        best, start = materialise(ranked.where(F.col("rank") <= k), "neighbours"), end
+    return best.withColumnRenamed("id", id_column)
+
+
+def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    length = "aggregate(vector, 0D, (total, x) -> hypot(total, x)) AS length"
+    usable = one_per_id(rows, id_column, vector=vector_column).where(IS_USABLE)
+    return materialise(usable.selectExpr("*", "size(vector) AS dimension", length), "vectors")
+
+
+def _by_length(
+    rows: DataFrame, projections: int, shard_values: int, cores: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``part``, and each shard's ``turn`` in its dimension and ``longest``."""
+    count, values = rows.selectExpr("count(*)", f"nvl(sum(dimension + {projections}), 0)").first()
+    parts = max(-(-values // shard_values), min(count // (2 * _SHELL_ROWS), cores + 1), 1)
+    ranges = rows.repartitionByRange(parts, "dimension", F.desc("length"), "id")
+    rows = materialise(ranges.withColumn("part", F.spark_partition_id()), "index")
+    shards = rows.groupBy("dimension", "part").agg(F.max("length").alias("longest"))
+    turn = f"row_number() {over(['dimension'], 'part')} - 1 AS turn"
+    return rows, materialise(shards.selectExpr("*", turn), "shards")
+
+
+def _search_wave(
+    indexed: DataFrame, queries: DataFrame, shards: DataFrame, lanes: int, search: _Search
+) -> DataFrame:
+    """What these shards hold for the queries, which are dealt into so many ``lanes``."""
+    rows = lookup(indexed, shards, ["dimension", "part"], "inner")
+    may_win = f"to_beat IS NULL OR length * longest * {_ROUNDING_MARGIN}D >= to_beat"
+    asking = lookup(queries, shards, ["dimension"], "inner").where(may_win)
+    sides = (
+        side.selectExpr("*", f"{lane} AS lane").selectExpr(
+            "id", "vector", detail, "xxhash64(dimension, part, lane) AS shard"
+        )
+        for side, lane, detail in (
+            (rows, f"explode(sequence(0L, {lanes - 1}L))", "turn"),
+            (asking, f"pmod(xxhash64(id), {lanes})", "to_beat"),
         )
     )
-    found = map_groups(
-        tiles,
-        ["dimension", "shard", "batch"],
-        partial(_search_tile, search),
-        "query_id long, id long, score double",
-    )
-    rank = F.expr(f"row_number() {over(['query_id'], 'score DESC, id')} AS rank")
-    ranked = found.select("query_id", rank, F.col("id").alias(id_column), "score")
-    return ranked.where(F.col("rank") <= k)
+    return sweep(*sides, partial(_Shard, search), "query_id long, id long, score double")
 
 
 @dataclass(frozen=True)
@@ -120,7 +157,7 @@ class _Vectors:
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table) -> "_Vectors":
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> "_Vectors":
         values = as_matrix(rows["vector"])
         scaled, exponents = rescaled(values)
         lengths = np.ldexp(np.linalg.norm(scaled, axis=1), exponents)
@@ -140,11 +177,11 @@ class _Vectors:
 class _Shortlists:
     """Some queries and the best ``k`` vectors that each has verified so far."""
 
-    def __init__(self, queries: _Vectors, lines: np.ndarray, search: _Search):
-        self._queries = queries
+    def __init__(self, rows: pa.RecordBatch, lines: np.ndarray, search: _Search):
+        self._queries = queries = _Vectors.of(rows)
         self._search = search
         self._centres = queries.values / queries.lengths[:, None] @ lines[:-1]
-        self._to_beat = np.full(len(queries.ids), -np.inf)
+        self._to_beat = rows["to_beat"].fill_null(-np.inf).to_numpy().copy()
         self._best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
 
     def search(self, shell: _Vectors, index: SortedProjections) -> None:
@@ -152,7 +189,8 @@ class _Shortlists:
         verified = shell.ids == self._queries.ids[:, None]
         # A query with a full list knows the radius it needs; the others feel their way outwards.
         radius = np.where(self._to_beat > -np.inf, self._radius_needed(shell), _FIRST_RADIUS)
-        asking = np.arange(len(radius))
+        highest = self._queries.lengths * shell.lengths.max() * _ROUNDING_MARGIN
+        asking = np.flatnonzero(highest >= self._to_beat)
         while len(asking):
             reach = np.where(radius < _DIAMETER, _WINDOW * radius, np.inf)[asking]
             collides = index.colliding(self._centres[asking], reach, self._search.needed)
@@ -160,6 +198,8 @@ class _Shortlists:
             query = asking[query]
             verified[query, point] = True
             scores = inner_products(self._queries.values, shell.values, query, point)
+            if self._search.verified is not None:
+                self._search.verified.add(len(scores))
             self._admit(query, shell.ids[point], scores)
             needed = self._radius_needed(shell)
             asking = asking[radius[asking] < needed[asking]]
@@ -181,9 +221,9 @@ class _Shortlists:
         self._to_beat[query[last]] = scores[last]
         self._best = query[best], ids[best], scores[best]
 
-    def table(self) -> pa.Table:
+    def found(self) -> pa.RecordBatch:
         query, ids, scores = self._best
-        return pa.table([self._queries.ids[query], ids, scores], schema=_FOUND)
+        return pa.record_batch([self._queries.ids[query], ids, scores], schema=_FOUND)
 
 
 def _places_in_runs(ascending: np.ndarray) -> np.ndarray:
@@ -198,18 +238,23 @@ def _contenders(points: _Vectors, k: int) -> _Vectors:
     return points[np.lexsort((points.ids, -points.lengths))]
 
 
-def _search_tile(search: _Search, tile: pa.Table) -> pa.Table:
-    asking, indexed = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
-    if not len(asking) or not len(indexed):
-        return _FOUND.empty_table()
-    lines = directions(tile["dimension"][0].as_py() + 1, search.projections, search.seed)
-    batches = _Vectors.of(asking).parts(_QUERY_ROWS, _QUERY_ROWS)
-    lists = [_Shortlists(queries, lines, search) for queries in batches]
-    points = _contenders(_Vectors.of(indexed), search.k)
-    for shell in points.parts(_FIRST_SHELL_ROWS, _SHELL_ROWS):
-        longest = shell.lengths.max()
-        lift = np.sqrt(1 - (shell.lengths / longest) ** 2)
-        index = SortedProjections(np.column_stack([shell.values / longest, lift]) @ lines)
-        for shortlists in lists:
-            shortlists.search(shell, index)
-    return pa.concat_tables(shortlists.table() for shortlists in lists)
+class _Shard:
+    """The index of some vectors: shells of similar length, each with its sorted projections."""
+
+    def __init__(self, search: _Search, rows: pa.Table):
+        self._search, self._shells = search, []
+        points = _contenders(_Vectors.of(rows), search.k)
+        self._lines = directions(points.values.shape[1] + 1, search.projections, search.seed)
+        first = _SHELL_ROWS if rows["turn"][0].as_py() else _FIRST_SHELL_ROWS
+        for shell in points.parts(first, _SHELL_ROWS):
+            longest = shell.lengths.max()
+            lift = np.sqrt(1 - (shell.lengths / longest) ** 2)
+            on_sphere = np.column_stack([shell.values / longest, lift])
+            self._shells.append((shell, SortedProjections(on_sphere @ self._lines)))
+
+    def __call__(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(queries), _QUERY_ROWS):
+            lists = _Shortlists(queries[start : start + _QUERY_ROWS], self._lines, self._search)
+            for shell, index in self._shells:
+                lists.search(shell, index)
+            yield lists.found()

@@ -6,6 +6,7 @@ from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +29,9 @@ def one_per_id(rows: DataFrame, id_column: str, **columns: str) -> DataFrame:
     return rows.groupBy(ids).agg(F.max(values).alias("row")).select("id", "row.*")
 
 
-def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as the rows of a matrix of doubles."""
-    values = vectors.combine_chunks().flatten().to_numpy()
+    values = pc.list_flatten(vectors).to_numpy()
     return values.astype(np.float64).reshape(len(vectors), -1)
 
 
@@ -77,7 +78,7 @@ class SortedProjections:
 
     def __init__(self, projected: np.ndarray):
         self._size = len(projected)
-        self._order = np.argsort(projected.T, axis=1)
+        self._order = np.argsort(projected.T, axis=1).astype(np.min_scalar_type(self._size))
         self._sorted = np.take_along_axis(projected.T, self._order, axis=1)
 
     def colliding(self, centres: np.ndarray, reach: np.ndarray | float, needed: int) -> np.ndarray:
