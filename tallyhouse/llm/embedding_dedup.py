@@ -6,10 +6,12 @@ projections tells near pairs from the rest. Only pairs that reach the calibrated
 
 Counting is done in tiles of bounded size. To keep the tiles from growing with the square of a
 group, a large group is first dealt into cells by the signs of further projections, as many times
-over as the accepted chance of a miss demands.
+over as the accepted chance of a miss demands. Tiles get only ids and projections of one byte each. A
+vector itself is fetched just to those tiles in which it has a candidate.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,7 +33,7 @@ from tallyhouse.llm.vectors import (
     one_per_id,
     rescaled,
 )
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, sieve
 from tallyhouse.sources.folders import materialise
 
 # A window reaches this many times the distance of a pair at the threshold.
@@ -39,6 +41,11 @@ _WINDOW = 1.75
 _MAX_SIGNS = 30
 _QUERY_ROWS = 256
 
+# A projection is kept in steps of this size. Rounding and clipping never undo a collision.
+_STEP = 1 / 32
+
+_TILE = ("scope", "deal", "cell", "low", "high")
+
 
 @dataclass(frozen=True)
 class _Search:
@@ -48,8 +55,8 @@ class _Search:
     seed: int
 
     @property
-    def reach(self) -> float:
-        return _WINDOW * math.sqrt(2 - 2 * self.threshold) + 1e-7
+    def reach(self) -> int:
+        return math.floor(_WINDOW * math.sqrt(2 - 2 * self.threshold) / _STEP) + 1
 
 
 def embedding_duplicates(
@@ -95,9 +102,12 @@ def embedding_duplicates(
     distinct = materialise(distinct, "distinct-vectors")
 
     layout = _layout(F.count("*"), threshold, miss / 2, block_rows)
-    tiles = _tiles(_in_cells(distinct.drop("content"), layout, seed), block_rows)
-    tile = ["scope", "deal", "cell", "low", "high"]
-    found = map_groups(tiles, tile, partial(_link_tile, search), "id long, links long, root long")
+    tiles = _tiles(_sketches(distinct, layout, search), block_rows)
+    wanted = map_groups(tiles, _TILE, partial(_with_candidates, search), tiles.schema.toDDL())
+    wanted = materialise(wanted, "candidates")
+    vectors = sieve(distinct.select("id", "count", "vector"), F.col("id"), wanted.select("id"))
+    fetched, link = wanted.join(vectors, "id"), partial(_link_tile, search)
+    found = map_groups(fetched, _TILE, link, "id long, links long, root long")
     found = materialise(found, "vector-links")
 
     degrees = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -131,61 +141,84 @@ def _layout(rows: Column, threshold: float, miss: float, block_rows: int) -> Col
     return F.least(*choices)
 
 
-def _in_cells(vectors: DataFrame, layout: Column, seed: int) -> DataFrame:
-    """Add ``cells``: the vector's cell in each deal of its group."""
+def _sketches(vectors: DataFrame, layout: Column, search: _Search) -> DataFrame:
+    """Each ``id`` with its ``scope`` as a number, its ``projections``, and a cell for each deal."""
     layouts = vectors.groupBy("scope").agg(layout.alias("layout"), F.count("*").alias("count"))
-    layouts = materialise(layouts.where("count > 1"), "layouts")
-    plans = layouts.select("scope", "layout.signs", "layout.deals")
-    planned = lookup(vectors, plans, ["scope"], "inner", counts=layouts)
+    layouts = layouts.where("count > 1").withColumn("number", F.monotonically_increasing_id())
+    layouts = materialise(layouts, "layouts")
+    planned = lookup(vectors, layouts.drop("count"), ["scope"], "inner", counts=layouts).selectExpr(
+        "id", "number AS scope", "vector", "array(size(vector), layout.signs, layout.deals) AS plan"
+    )
+    schema = "id long, scope long, projections array<byte>, cells array<int>"
+    return materialise(map_batches(planned, partial(_sketch, search), schema), "sketches")
 
-    def cells(vector: pa.ListScalar, signs: int, deals: int) -> np.ndarray:
-        if not signs:
-            return np.zeros(1, np.int32)
-        sides = vector.values.to_numpy() @ directions(len(vector), signs * deals, seed + 1) > 0
-        return sides.reshape(deals, signs) @ (1 << np.arange(signs, dtype=np.int32))
 
-    def add_cells(batches):
-        for batch in batches:
-            plan = batch["signs"].to_pylist(), batch["deals"].to_pylist()
-            found = pa.array(map(cells, batch["vector"], *plan), pa.list_(pa.int32()))
-            yield batch.append_column("cells", found)
+def _sketch(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        plans, plan = np.unique(as_matrix(batch["plan"]).astype(int), axis=0, return_inverse=True)
+        for number, (dimension, signs, deals) in enumerate(plans.tolist()):
+            rows = batch.filter(plan == number)
+            vectors, _ = rescaled(as_matrix(rows["vector"]))
+            units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+            projected = units @ directions(dimension, search.projections, search.seed)
+            steps = np.floor(projected / _STEP).clip(-128, 127).astype(np.int8)
+            cells = np.zeros((len(rows), deals), np.int32)
+            if signs:
+                sides = units @ directions(dimension, signs * deals, search.seed + 1) > 0
+                cells = sides.reshape(-1, deals, signs) @ (1 << np.arange(signs, dtype=np.int32))
+            lists = {"projections": _as_lists(steps), "cells": _as_lists(cells)}
+            yield pa.record_batch({"id": rows["id"], "scope": rows["scope"], **lists})
 
-    dealt = map_batches(planned, add_cells, f"{planned.schema.toDDL()}, cells array<int>")
-    return materialise(dealt.drop("signs", "deals"), "cells")
 
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
-def _tiles(vectors: DataFrame, block_rows: int) -> DataFrame:
+
+def _tiles(sketches: DataFrame, block_rows: int) -> DataFrame:
     """Split each cell into blocks, so that even a cell full of near copies is shared out."""
     cell = ["scope", "deal", "cell"]
-    members = vectors.selectExpr("*", "posexplode(cells) AS (deal, cell)")
+    members = sketches.selectExpr("*", "posexplode(cells) AS (deal, cell)")
+    members = members.selectExpr("* EXCEPT (cells)", "slice(cells, 1, deal) AS earlier_cells")
     sizes = materialise(members.groupBy(*cell).count().where("count > 1"), "cell-sizes")
     blocks = sizes.selectExpr(*cell, f"ceil(count / {block_rows}) AS blocks")
     members = lookup(members, blocks, cell, "inner", counts=sizes)
-    return in_tiles(members, "pmod(xxhash64(id), blocks)", "blocks")
+    return in_tiles(members, "pmod(xxhash64(id), blocks)", "blocks").drop("blocks")
 
 
-def _link_tile(search: _Search, tile: pa.Table) -> pa.Table:
-    """Count and contract the links between a tile's blocks; the pairs never leave the task."""
-    ids, copies, block = (tile[name].to_numpy() for name in ("id", "count", "block"))
-    deal, low, high = (tile[name][0].as_py() for name in ("deal", "low", "high"))
-    earlier_cells = as_matrix(tile["cells"])[:, :deal].T
-    vectors, _ = rescaled(as_matrix(tile["vector"]))
-    squares = (vectors * vectors).sum(axis=1)
-    lines = directions(vectors.shape[1], search.projections, search.seed)
-    projected = vectors @ lines / np.sqrt(squares)[:, None]
+def _candidates(search: _Search, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs between a tile's blocks that collide often enough, in portions.
+
+    A pair comes once: in one direction, and in the first deal that brings it together.
+    """
+    block, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
+    projected = as_matrix(tile["projections"]).astype(np.int16)
+    earlier_cells = as_matrix(tile["earlier_cells"]).T
     queries, points = np.flatnonzero(block == low), np.flatnonzero(block == high)
     index = SortedProjections(projected[points])
     collides = index.colliding(projected[queries], search.reach, search.needed)
-
-    links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for start in range(0, len(queries), _QUERY_ROWS):
         a, b = np.nonzero(collides[start : start + _QUERY_ROWS])
-        a, b = queries[start + a], points[b]
-        # A pair is counted once: in one direction, and in the first deal that brings it together.
-        is_new = (a < b) | (low != high)
+        pairs = np.stack([queries[start + a], points[b]])
+        pairs = pairs[:, (pairs[0] < pairs[1]) | (low != high)]
         for cells in earlier_cells:
-            is_new &= cells[a] != cells[b]
-        a, b = a[is_new], b[is_new]
+            pairs = pairs[:, cells[pairs[0]] != cells[pairs[1]]]
+        yield pairs[0], pairs[1]
+
+
+def _with_candidates(search: _Search, tile: pa.Table) -> pa.Table:
+    has_candidate = np.zeros(len(tile), bool)
+    for a, b in _candidates(search, tile):
+        has_candidate[a] = has_candidate[b] = True
+    return tile.filter(has_candidate)
+
+
+def _link_tile(search: _Search, tile: pa.Table) -> pa.Table:
+    """Verify, count and contract a tile's links. The pairs are found again, as none may leave."""
+    ids, copies = tile["id"].to_numpy(), tile["count"].to_numpy()
+    vectors, _ = rescaled(as_matrix(tile["vector"]))
+    squares = (vectors * vectors).sum(axis=1)
+    links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for a, b in _candidates(search, tile):
         cosines = inner_products(vectors, vectors, a, b) / np.sqrt(squares[a] * squares[b])
         a, b = a[cosines >= search.threshold], b[cosines >= search.threshold]
         np.add.at(links, a, copies[b])
