@@ -1,5 +1,6 @@
 """How fresh, readable and well linked the sources are."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,8 @@ from tallyhouse.model.dimensions import DIMENSIONS, LEDGER_DIMENSIONS, Dimension
 from tallyhouse.model.ledger import ACTUALS
 from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.layout import items_as_rows
-from tallyhouse.sources.shaping import append_by_name
+from tallyhouse.sources.schemas import SOURCES
+from tallyhouse.sources.shaping import append_by_name, casts_to
 from tallyhouse.sources.store import publish
 
 _IMPORTED_SOURCES = ("postings", "budget_lines")
@@ -63,6 +65,48 @@ def _with_row_as_json(faults: DataFrame) -> DataFrame:
     return faults.selectExpr(*_FAULT_COLUMNS, f"to_json(struct({source_columns})) AS source_row")
 
 
+def source_type_audit(
+    spark: SparkSession, source: Source, names: Sequence[str] = _DATED_SOURCES
+) -> DataFrame:
+    """Show in which types each column is delivered, and how many values a load would lose.
+
+    A column has a row for each type that some files store it in. ``null_cells`` are empty at the
+    source; ``unreadable_cells`` hold a value, such as ``example_value``, that loads as null.
+    """
+    warehouse = open_model(spark, source).warehouse
+    parts = ((name, rows) for name in names for rows in warehouse.parts(name, SOURCES[name]))
+    counts = [F.sum(name).alias(name) for name in ("row_count", "null_cells", "unreadable_cells")]
+    return (
+        append_by_name(*(_cell_counts(name, rows) for name, rows in parts))
+        .groupBy("source_name", "column_name", "declared_type", "stored_type")
+        .agg(*counts, F.min("example_value").alias("example_value"))
+    )
+
+
+def _cell_counts(source: str, rows: DataFrame) -> DataFrame:
+    """One scan of files that have the same types, summed up into a row per column."""
+    stored, sums, items = dict(rows.dtypes), [F.count("*").alias("_rows")], []
+    casts = casts_to(rows, SOURCES[source])
+    for name, declared in SOURCES[source].items():
+        sums.append(F.count(name).alias(f"_filled_{name}"))
+        if name in casts:
+            lost = F.when(casts[name].isNull(), F.col(name).cast("string"))
+            sums += [F.count(lost).alias(f"_lost_{name}"), F.min(lost).alias(f"_example_{name}")]
+        items.append(
+            {
+                "source_name": literal(source),
+                "column_name": literal(name),
+                "declared_type": literal(declared),
+                "stored_type": literal(stored[name]),
+                "row_count": "_rows",
+                "null_cells": f"_rows - _filled_{name}",
+                "unreadable_cells": f"_lost_{name}" if name in casts else "0L",
+                "example_value": f"_example_{name}" if name in casts else "string(NULL)",
+            }
+        )
+    return items_as_rows(rows.agg(*sums), [], items)
+
+
 def data_freshness(spark: SparkSession, source: Source, today: date | None = None) -> DataFrame:
     """When actuals and budgets were last imported, overall and per company."""
     model = open_model(spark, source, today)

@@ -40,17 +40,22 @@ def cast_columns(frame: DataFrame, types: Schema, count_as: str | None = None) -
 
     ``count_as`` names a further column, with the number of values that each row has lost that way.
     """
+    casts = casts_to(frame, types)
+    if count_as:
+        lost = [(F.isnotnull(name) & value.isNull()).cast("int") for name, value in casts.items()]
+        casts[count_as] = sum(lost, F.lit(0))
+    return frame.withColumns(casts) if casts else frame
+
+
+def casts_to(frame: DataFrame, types: Schema) -> dict[str, Column]:
+    """How each column is read that is not yet of its type; null where a cell does not fit."""
     require_columns(frame, types)
     found = dict(frame.dtypes)
-    casts = {
+    return {
         name: _read_as(frame, name, found[name], wanted)
         for name, wanted in types.items()
         if found[name] != wanted
     }
-    if count_as:
-        lost = [(F.isnotnull(name) & value.isNull()).cast("int") for name, value in casts.items()]
-        casts[count_as] = sum(lost, F.lit(0))
-    return frame.withColumns(casts) if casts else frame
 
 
 def _read_as(frame: DataFrame, name: str, found: str, wanted: str) -> Column:

@@ -4,6 +4,7 @@ A source is addressed by database, schema and name. The first two belong to the
 may be left out where the place has no such levels.
 """
 
+import logging
 import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
@@ -22,6 +23,8 @@ from tallyhouse.sources.layouts import Layout, layouts_of
 from tallyhouse.sources.schemas import SOURCES, SPLIT_COLUMNS, Schema, ddl
 from tallyhouse.sources.shaping import MissingColumnError, append_by_name, conform
 
+log = logging.getLogger(__name__)
+
 # Readers of these formats find a column by its name, wherever it stands in a file.
 _BOUND_BY_NAME = ("parquet", "orc")
 
@@ -66,7 +69,13 @@ class Warehouse(ABC):
         A missing column is an error. A cell that does not fit its declared type becomes null; with
         ``count_as``, a column of that name says how many of a row's cells did.
         """
-        return conform(self.scan(name), columns or SOURCES[name], name, count_as)
+        columns = columns or SOURCES[name]
+        parts = self.parts(name, columns)
+        return append_by_name(*(conform(rows, columns, name, count_as) for rows in parts))
+
+    def parts(self, name: str, columns: Schema) -> list[DataFrame]:
+        """The source as one table for each set of types that it stores the ``columns`` in."""
+        return [self.scan(name)]
 
     def within(self, database: str | None, schema: str | None) -> Self:
         """The same warehouse, looking in another database or schema."""
@@ -107,14 +116,29 @@ class FileWarehouse(Warehouse):
             return rows
         return append_by_name(*self._by_types(name, [(each.types, each) for each in layouts]))
 
-    def load(
-        self, name: str, columns: Schema | None = None, count_as: str | None = None
-    ) -> DataFrame:
-        return self._load(name, None, columns or SOURCES[name], count_as)
+    def parts(
+        self, name: str, columns: Schema, files: Sequence[str] | None = None
+    ) -> list[DataFrame]:
+        listed = self._open(name, files, columns)
+        layouts = layouts_of(listed, self.format, self.options)
+        self._require(name, layouts, columns)
+        if self.format not in _BOUND_BY_NAME:
+            return self._by_types(name, [(each.types, each) for each in layouts]) or [listed]
+
+        typed = [
+            ({column: each.types.get(column, kind) for column, kind in columns.items()}, each)
+            for each in layouts
+        ]
+        if deviant := next((each for types, each in typed if types != columns), None):
+            (file,) = self._names(name, [deviant.example])
+            log.warning("%s%s has other types than declared; misfits load as null", name, file)
+        return self._by_types(name, typed) if deviant else [listed]
 
     def load_files(self, name: str, files: DataFrame) -> DataFrame:
         """The files that a table lists by ``name``, as ``load`` would give them."""
-        return self._load(name, [row.name for row in files.select("name").collect()], SOURCES[name])
+        names = [row.name for row in files.select("name").collect()]
+        parts = self.parts(name, SOURCES[name], names)
+        return append_by_name(*(conform(rows, SOURCES[name], name) for rows in parts))
 
     def files(self, name: str) -> DataFrame:
         """The ``name``, ``size`` and ``modified`` time, in milliseconds, of the source's files."""
@@ -140,24 +164,6 @@ class FileWarehouse(Warehouse):
         path = F.url_decode(F.replace("address", F.lit("+"), F.lit("%2B")))
         return self._named(name, input_files(rows).select(path.alias("path")))
 
-    def _load(
-        self, name: str, files: Sequence[str] | None, columns: Schema, count_as: str | None = None
-    ) -> DataFrame:
-        """Files with the same types are read together, and each such group is cast by itself."""
-        listed = self._open(name, files, columns)
-        layouts = layouts_of(listed, self.format, self.options)
-        self._require(name, layouts, columns)
-
-        def stored(layout: Layout) -> Schema:
-            if self.format not in _BOUND_BY_NAME:
-                return layout.types
-            return {column: layout.types.get(column, kind) for column, kind in columns.items()}
-
-        typed = [(stored(layout), layout) for layout in layouts]
-        is_as_declared = all(ddl(types) == ddl(columns) for types, _ in typed)
-        groups = [listed] if is_as_declared else self._by_types(name, typed)
-        return append_by_name(*(conform(rows, columns, name, count_as) for rows in groups))
-
     def _by_types(self, name: str, typed: Iterable[tuple[Schema, Layout]]) -> list[DataFrame]:
         groups = defaultdict(list)
         for types, layout in typed:

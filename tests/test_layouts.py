@@ -12,6 +12,7 @@ from pyarrow import orc
 
 from tallyhouse.catalogue import jobs
 from tallyhouse.plans.loads.extracts import mixed_schema_load, source_extract
+from tallyhouse.plans.quality.source_checks import source_type_audit
 from tallyhouse.sources.layouts import UnreadableFileError
 from tallyhouse.sources.schemas import SOURCES
 from tallyhouse.sources.shaping import MissingColumnError
@@ -114,6 +115,19 @@ def test_no_job_loses_money_to_mixed_types(spark, mixed, name):
     assert jobs()[name](spark, source).selectExpr("sum(actual)").first()[0] == sum(range(count))
 
 
+@pytest.mark.parametrize("mixed", [2], indirect=True)
+def test_the_audit_shows_what_each_stored_type_loses(spark, mixed, caplog):
+    audit = source_type_audit(spark, mixed[0], ["postings"]).drop("source_name", "declared_type")
+    assert as_dict(audit.where("column_name IN ('account_sk', 'posting_ts')"), keys=2) == {
+        ("account_sk", "bigint"): (6, 0, 0, None),
+        ("account_sk", "string"): (2, 0, 2, "n/a"),
+        ("account_sk", "double"): (2, 0, 2, "7.5"),
+        ("posting_ts", "timestamp_ntz"): (8, 8, 0, None),
+        ("posting_ts", "date"): (2, 0, 0, None),
+    }
+    assert "postings/01.parquet has other types than declared" in caplog.text
+
+
 def test_an_unchanged_copy_of_mixed_types_is_refused_with_the_files_names(spark, tmp_path):
     source = write_postings(tmp_path, [line(0), changed(line(1), actual=["1.00"])])
     problem = r"actual is decimal\(18,2\) in postings/00.parquet but string in postings/01.parquet"

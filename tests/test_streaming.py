@@ -2,6 +2,7 @@
 
 import os
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from tallyhouse.plans.loads.increments import ledger_month_restatement
 from tallyhouse.plans.loads.refresh import model_refresh
 from tallyhouse.plans.segments.business import segment_report
 from tallyhouse.plans.specification import sql_for
+from tallyhouse.sources.layouts import UnreadableFileError
 from tallyhouse.sources.shaping import MissingColumnError
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.warehouse import FileWarehouse
@@ -120,3 +122,16 @@ def test_a_run_looks_at_its_new_files_only_and_goes_on_once_they_are_mended(
     assert total() == 5
     deliveries = sorted(name for name in inspected if name.startswith("delivery"))
     assert deliveries == ["delivery [3]", "delivery from an archive"]
+
+
+def test_a_stream_goes_on_once_a_faulty_file_is_withdrawn(spark, tmp_path):
+    source, inbox = tmp_path / "in", tmp_path / "in" / "postings.parquet"
+    open_inbox(source, "postings")
+    ingest = partial(feeds.stream_ledger_ingest, spark, str(source), str(tmp_path / "out"))
+    ingest()
+    pq.write_table(arrow_table("postings", [posting("2025-03-01", 7)]), inbox / "whole")
+    (inbox / "torn").write_text("cut short on purpose")
+    with pytest.raises(UnreadableFileError, match="torn"):
+        ingest()
+    (inbox / "torn").unlink()
+    assert [row.actual for row in ingest().collect()] == [7]
