@@ -10,8 +10,9 @@ tokenization", 2023). So the ids are those that a model trained with the vocabul
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache, partial
+from array import array
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm.tasks import with_fields
-from tallyhouse.llm.words import NUMBERS, WordMemo, Words, bounds_of
+from tallyhouse.llm.words import WordMemo, Words, bounds_of
 
 MARK = "▁"
 
@@ -32,67 +33,91 @@ MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIRS = 1 << 17
 
-# A prefix's forward score, the last piece of its best path, and its end that may begin a piece.
-_Node = tuple[float, str, str]
+# Stands for the piece before a word.
+_START = -(1 << 31)
 
 
 class Lattice:
-    """The best way to cut words into pieces with these scores; with ``merges``, as BPE ranks."""
+    """The best way to cut words into pieces with these scores; with ``merges``, as BPE ranks.
 
-    def __init__(self, scores: dict[str, float], merges: bool):
+    The search keeps three flat arrays with an entry for each prefix of the word at hand: its
+    forward score, the last piece of its best path, and its longest ending that begins a piece. That
+    makes 16 bytes a character, however long the word is.
+    """
+
+    def __init__(
+        self, scores: Mapping[str, float], merges: bool, ids: Mapping[str, int] | None = None
+    ):
         self._scores = scores
         self._unknown = min(scores.values()) - _UNKNOWN_PENALTY
-        stay_apart = lru_cache(_REMEMBERED_PAIRS)(partial(_stay_apart, scores))
-        self._may_follow = stay_apart if merges else None
+        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart) if merges else None
+        ids = ids or {piece: id_ for id_, piece in enumerate(scores)}
+        self._pieces = {id_: piece for piece, id_ in ids.items()} | {_START: ""}
         # For every beginning of a piece, the pieces that it ends with, longest first.
-        edges = {piece: (piece, len(piece), score) for piece, score in scores.items()}
-        beginnings = {piece[:end] for piece in scores for end in range(len(piece) + 1)}
+        edges = {piece: (ids[piece], len(piece), score) for piece, score in scores.items()}
+        self._beginnings = sorted({text[:end] for text in scores for end in range(len(text) + 1)})
         self._endings = {
-            text: tuple(edges[text[at:]] for at in range(len(text)) if text[at:] in edges)
-            for text in beginnings
+            text: (number, tuple(edges[text[at:]] for at in range(len(text)) if text[at:] in edges))
+            for number, text in enumerate(self._beginnings)
         }
 
-    def segment(self, words: Iterable[str]) -> Iterator[list[str]]:
-        """The pieces of each word. Sorted words share the most work.
+    def paths(self, words: Iterable[str]) -> Iterator[array]:
+        """The ids of each word's pieces. Sorted words share the most work.
 
-        A character that no piece covers is returned as a piece of its own.
+        A character that no piece covers gets the complement of its code point, which is negative.
         """
-        # One node for each prefix of the word at hand, starting with the empty one.
-        path = [(0.0, "", "")]
+        stacks = totals, lasts, tails = array("d", [0]), array("i", [_START]), array("i", [0])
         previous = ""
         for word in words:
             shared = min(len(word), len(previous))
             if not word.startswith(previous[:shared]):
                 shared = next((at for at in range(shared) if word[at] != previous[at]), shared)
-            del path[shared + 1 :]
-            for character in word[shared:]:
-                path.append(self._advance(path, character))
+            del totals[shared + 1 :], lasts[shared + 1 :], tails[shared + 1 :]
+            self._advance(stacks, word[shared:])
             previous = word
 
-            pieces, end = [], len(word)
+            path, end = array("i"), len(word)
             while end:
-                pieces.append(path[end][1])
-                end -= len(pieces[-1])
-            yield pieces[::-1]
-
-    def _advance(self, path: list[_Node], character: str) -> _Node:
-        tail = path[-1][2] + character
-        while (edges := self._endings.get(tail)) is None:
-            tail = tail[1:]
-        if character not in self._scores:
-            edges += ((character, 1, self._unknown),)
-        best = (-math.inf, character, tail)
-        for piece, length, score in edges:
-            total, before, _ = path[-length]
-            if self._may_follow is None:
-                if total + score > best[0]:
-                    best = (total + score, piece, tail)
-            elif self._may_follow(before, piece):
-                return total + score, piece, tail
-        return best
-
-
-def _stay_apart(ranks: dict[str, float], left: str, right: str) -> bool:
+                path.append(id_ := lasts[end])
+                end -= len(self._pieces[id_]) if id_ >= 0 else 1
+            path.reverse()
+            yield path
+
+    def segment(self, words: Iterable[str]) -> Iterator[list[str]]:
+        """The pieces of each word, spelt out."""
+        return (list(map(self._spelt, path)) for path in self.paths(words))
+
+    def _advance(self, stacks: tuple[array, array, array], characters: str) -> None:
+        totals, lasts, tails = stacks
+        endings, scores, may_follow = self._endings, self._scores, self._may_follow
+        tail = self._beginnings[tails[-1]]
+        for character in characters:
+            tail += character
+            while (found := endings.get(tail)) is None:
+                tail = tail[1:]
+            number, edges = found
+            if character not in scores:
+                edges += ((~ord(character), 1, self._unknown),)
+            best, last = -math.inf, edges[-1][0]
+            for id_, length, score in edges:
+                if may_follow is None:
+                    if (total := totals[-length] + score) > best:
+                        best, last = total, id_
+                elif may_follow(lasts[-length], id_):
+                    best, last = totals[-length] + score, id_
+                    break
+            totals.append(best)
+            lasts.append(last)
+            tails.append(number)
+
+    def _spelt(self, id_: int) -> str:
+        return self._pieces[id_] if id_ in self._pieces else chr(~id_)
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        return _stay_apart(self._scores, self._spelt(left), self._spelt(right))
+
+
+def _stay_apart(ranks: Mapping[str, float], left: str, right: str) -> bool:
     """Whether merging the characters of two pieces gives just these two again."""
     parts = list(left + right)
     while len(parts) > 1:
@@ -112,10 +137,12 @@ class PieceModel:
         self._memo = WordMemo()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text; null for null."""
-        words = self._marked_words(texts)
-        ids = words.joined(self._memo.lists(words.distinct, self._encode_sorted))
-        return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+        """The ids of each text; null for null. A text that comes several times is encoded once."""
+        repeats = texts.dictionary_encode()
+        words = self._marked_words(repeats.dictionary)
+        by_word = self._memo.lists(words.distinct, self._encode_sorted).take(words.codes)
+        by_text = pa.ListArray.from_arrays(by_word.offsets.take(words.bounds), by_word.values)
+        return by_text.take(repeats.indices)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids; null for null."""
@@ -147,16 +174,20 @@ class PieceModel:
 
     def _encode_sorted(self, words: pa.Array) -> pa.ListArray:
         marked = pc.replace_substring(words, " ", MARK).to_pylist()
-        return pa.array([self._ids_of(pieces) for pieces in self._lattice.segment(marked)], NUMBERS)
-
-    def _ids_of(self, pieces: list[str]) -> list[int]:
-        ids = []
-        for piece in pieces:
-            if (known := self._ids.get(piece)) is not None:
-                ids.append(known)
+        ids, lengths = array("i"), []
+        for path in self._lattice.paths(marked):
+            ids += (known := self._with_known_ids(path) if min(path, default=0) < 0 else path)
+            lengths.append(len(known))
+        return pa.ListArray.from_arrays(bounds_of(lengths), np.frombuffer(ids, np.int32))
+
+    def _with_known_ids(self, path: array) -> array:
+        ids = array("i")
+        for id_ in path:
+            if id_ >= 0:
+                ids.append(id_)
             elif self._byte_ids:
-                ids += [self._byte_ids[byte] for byte in piece.encode()]
-            elif ids[-1:] != [self._model.unk_id()]:
+                ids.extend(self._byte_ids[byte] for byte in chr(~id_).encode())
+            elif not ids or ids[-1] != self._model.unk_id():
                 ids.append(self._model.unk_id())
         return ids
 
@@ -190,7 +221,7 @@ class PieceModel:
         except RuntimeError:
             merges = True
         scores = {piece: self._model.get_score(id_) for piece, id_ in self._ids.items()}
-        return Lattice(scores, merges)
+        return Lattice(scores, merges, self._ids)
 
     @cached_property
     def _surfaces(self) -> pa.Array:
@@ -218,7 +249,8 @@ def encode_pieces(
 
     A null text gives null ids and an empty text none. Every row, repeated or not, keeps its other
     columns; columns named like the new ones are replaced. Of equally good paths, that with the
-    longest last piece wins. An empty table gives no rows.
+    longest last piece wins. An empty table gives no rows. A text of any length is encoded whole; 10
+    MB without a single blank take a worker under 500 MB.
     """
     model = _share(docs, model_file)
 

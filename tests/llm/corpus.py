@@ -3,6 +3,9 @@
 import hashlib
 import random
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 import pyarrow as pa
 
@@ -71,3 +74,13 @@ def span_summary(spans, kinds) -> tuple:
     spelt = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
     counts = (sum(span[0] == kind for span in spans) for kind in kinds)
     return *counts, hashlib.sha256(spelt.encode()).hexdigest()
+
+
+def peak_megabytes(*statements: str) -> float:
+    """The most memory that a new Python process holds while it runs these statements."""
+    # Unlike the process's resource usage, this figure does not start from that of its parent.
+    script = "\n".join([*statements, "print(open('/proc/self/status').read())"])
+    root = Path(__file__).parents[2]
+    said = subprocess.run([sys.executable, "-c", script], cwd=root, capture_output=True, text=True)
+    assert not said.returncode, said.stderr
+    return int(re.search(r"VmHWM:\s*(\d+)", said.stdout)[1]) / 1024

@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm.pieces import Lattice, PieceModel, decode_pieces, encode_pieces
 from tallyhouse.llm.queries import PIECE_MODEL, document_pieces, tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, prose
+from tests.llm.corpus import ODD_TEXTS, peak_megabytes, prose
 
 # Appended to a serialised model, these bytes set its kind to unigram.
 AS_UNIGRAM = b"\x12\x02\x18\x01"
@@ -92,6 +93,31 @@ def test_odd_rows_come_back_from_their_ids(frame_of, library):
         assert row["size"] == "extra"
 
 
+def test_ten_megabytes_without_a_blank_take_little_memory(tmp_path, library):
+    # No piece reaches across a digit, so the library can give the ids of the whole from one part.
+    part = prose(2000, 5).replace(" ", "")[:9999] + "7"
+    first, both = library.encode(part), library.encode(part * 2)
+    (tmp_path / "text").write_text(part * 1000)
+    peak = peak_megabytes(
+        "import pandas, pathlib, pyarrow",
+        "from tallyhouse.llm.pieces import PieceModel",
+        f"model = PieceModel(pathlib.Path({tokenizer_file(PIECE_MODEL)!r}).read_bytes())",
+        f"texts = pyarrow.array([pathlib.Path('{tmp_path}/text').read_text()])",
+        "ids = model.encode(texts)",
+        "assert model.decode(ids) == texts",
+        f"ids.flatten().to_numpy().tofile('{tmp_path}/ids')",
+    )
+    assert np.fromfile(tmp_path / "ids", np.int32).tolist() == first + both[len(first) :] * 999
+    assert peak < 500
+
+
+def test_a_repeated_text_is_encoded_once(model, monkeypatch):
+    seen, marked_words = [], model._marked_words
+    monkeypatch.setattr(model, "_marked_words", lambda t: seen.append(t) or marked_words(t))
+    first, second, third = model.encode(pa.array(["twice", "twice", "once"])).to_pylist()
+    assert first == second != third and seen[0].to_pylist() == ["twice", "once"]
+
+
 def test_ids_that_stand_for_no_text(model, library):
     ids = pa.array([[1, *library.encode("hi"), 2], [None, -1, 10**6], [3 + 0xFF], []])
     assert model.decode(ids).to_pylist() == ["hi", library.decode([0, 0, 0]), "�", ""]
