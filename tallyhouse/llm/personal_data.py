@@ -4,31 +4,25 @@ The patterns' spans always stand, and are evidence to the field. It adds what th
 local phone numbers, masked cards and disguised addresses. Its skip edges tie together all tokens of
 a text with the same name or the same last digits, so a mention that is recognised once is
 recognised everywhere, also where nothing nearby gives it away.
-
-Every token of a text is looked at. Those with no capital, digit or address sign can only be
-ordinary words, so they enter the field as context rather than as nodes.
 """
 
+import logging
 import random
-import re
 from collections.abc import Iterable, Sequence
-from functools import lru_cache, reduce
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.personal_examples import planted_example
-from tallyhouse.llm.personal_patterns import KINDS, Span, pattern_spans
-from tallyhouse.llm.skip_chain import Field, Graph, fit_field
+from tallyhouse.llm.personal_patterns import Span, pattern_spans
+from tallyhouse.llm.personal_tokens import LABELS, Tokens
+from tallyhouse.llm.skip_chain import Field, fit_field
 from tallyhouse.llm.tasks import quoted, with_fields
-from tallyhouse.llm.words import WORD, Words, extend_hash, hash_words
 
-# Label 0 is ordinary text.
-_LABELS = {kind: label for label, kind in enumerate(KINDS, start=1)}
+log = logging.getLogger(__name__)
+
 _SPANS = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 _SPANS_ARROW = pa.list_(
     pa.struct(
@@ -36,134 +30,6 @@ _SPANS_ARROW = pa.list_(
     )
 )
 
-_MAY_BE_PERSONAL = r"^[^\pL]*\p{Lu}|[0-9@]|[(\[]at[)\]]"
-_ADDRESS_SIGN = re.compile(r"@|[(\[]at[)\]]")
-_OPENING, _CLOSING = "\"'([<«“¿¡", "\"')]>»”.,;:!?"
-
-
-def _hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode()) if text else 0
-
-
-def _feature(template: int, first: np.ndarray, *others: np.ndarray) -> np.ndarray:
-    return reduce(extend_hash, others, extend_hash(first, template))
-
-
-def _describe(token: str) -> tuple[int, int, int, int, bool]:
-    """Hashes of a token's class, shape, word and key, and whether punctuation closes it.
-
-    Tokens with equal keys get a skip edge; 0 is no key.
-    """
-    core = token.lstrip(_OPENING).rstrip(_CLOSING)
-    letters, digits = re.search(r"[^\W\d_]+", core), re.sub("[^0-9]", "", core)
-    key = letters[0].casefold() if letters and len(letters[0]) > 1 else ""
-    if _ADDRESS_SIGN.search(core):
-        group, shape = "address", f"address {'.' in _ADDRESS_SIGN.split(core)[-1]}"
-    elif digits:
-        group, key = "number", digits[-4:] if len(digits) >= 4 else ""
-        shape = re.sub("[0-9]", "9", re.sub(r"[^\W\d_]+", "x", core))
-    else:
-        is_plain = re.sub("['’-]", "", core).isalpha()
-        group, shape = "word", f"word {is_plain} {core.isupper()}"
-    return *map(_hash, (group, shape, core, key)), token[-1] in ".,;:!?"
-
-
-# For short tokens only, which bounds the memory that it holds.
-_describe_again = lru_cache(maxsize=1 << 16)(_describe)
-
-
-class _Tokens:
-    """The tokens of some texts that may be personal: the nodes of their graph."""
-
-    def __init__(self, texts: pa.Array):
-        self._texts = texts
-        self._words = words = Words.split(texts)
-        is_node = pc.match_substring_regex(words.distinct, _MAY_BE_PERSONAL).to_numpy(False)
-        self._place = np.flatnonzero(is_node[words.codes])
-        self.text_of = words.bounds.searchsorted(self._place, "right") - 1
-        self._first_node = self._place.searchsorted(words.bounds)
-        self._extents: dict[int, np.ndarray] = {}
-
-    def graph(self, evidence: Sequence[Sequence[Span]]) -> Graph:
-        """The nodes' features and edges, given what the patterns found in each text."""
-        codes, inverse = np.unique(self._words.codes[self._place], return_inverse=True)
-        tokens = self._words.distinct.take(codes).to_pylist()
-        described = [(_describe_again if len(token) < 64 else _describe)(token) for token in tokens]
-        group, shape, word, key, is_closed = np.array(described, "u8").reshape(-1, 5)[inverse].T
-
-        follows = (np.diff(self._place) == 1) & (np.diff(self.text_of) == 0)
-        chain = np.flatnonzero(follows & (is_closed[:-1] == 0)) + np.array([[0], [1]])
-        # Each repetition is tied to the first mention: few edges, and no two mentions far apart.
-        keyed = np.flatnonzero(key)
-        subjects = extend_hash(key[keyed], self.text_of[keyed])
-        _, firsts, subject = np.unique(subjects, return_index=True, return_inverse=True)
-        skips = np.stack([keyed[firsts][subject], keyed])
-        skips = skips[:, skips[0] != skips[1]]
-        continues, is_repeated = np.zeros((2, len(key)), bool)
-        continues[chain[1]] = is_repeated[skips[1]] = True
-
-        hashes = hash_words(self._words.distinct)
-        before, two_before = self._beside(hashes, -1), self._beside(hashes, -2)
-        goes_on = self._beside(~pc.ends_with(self._words.distinct, ".").to_numpy(False), -1)
-        matched = self.labels(evidence)
-        cues = (
-            _feature(1, shape) * (group != _hash("word")),
-            _feature(2, group, matched) * (matched > 0),
-            _feature(3, group, before),
-            _feature(4, group, before, two_before),
-            _feature(5, group, two_before) * continues,
-        )
-        doubts = (
-            _feature(6, shape),
-            _feature(7, word),
-            _feature(8, group, is_repeated, continues, goes_on),
-        )
-        return Graph(np.stack(cues), np.stack(doubts), chain, skips)
-
-    def labels(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
-        """For each node, the label of a span that overlaps it."""
-        labels = np.zeros(len(self._place), np.int64)
-        for text, found in enumerate(spans):
-            for kind, start, end in found:
-                starts, ends = self._extents_in(text)
-                own = labels[self._first_node[text] : self._first_node[text + 1]]
-                own[ends.searchsorted(start, "right") : starts.searchsorted(end)] = _LABELS[kind]
-        return labels
-
-    def spans(self, labels: np.ndarray, chain: np.ndarray) -> list[list[Span]]:
-        """For each text, its runs of neighbouring nodes with one label, less punctuation."""
-        continues = np.zeros(len(labels) + 1, bool)
-        continues[chain[1]] = labels[chain[0]] == labels[chain[1]]
-        firsts = np.flatnonzero((labels > 0) & ~continues[:-1])
-        lasts = np.flatnonzero((labels > 0) & ~continues[1:])
-        spans = [[] for _ in range(len(self._texts))]
-        for first, last in zip(firsts, lasts):
-            text = self.text_of[first]
-            starts, ends = self._extents_in(text)[:, [first, last] - self._first_node[text]]
-            opening, closing = (self._token(node) for node in (first, last))
-            start = ends[0] - len(opening.lstrip(_OPENING) if ")" not in opening else opening)
-            end = starts[1] + len(closing.rstrip(_CLOSING) if "(" not in closing[:1] else closing)
-            spans[text].append(Span(KINDS[labels[first] - 1], int(start), int(end)))
-        return spans
-
-    def _token(self, node: int) -> str:
-        return self._words.distinct[self._words.codes[self._place[node]]].as_py()
-
-    def _beside(self, per_word: np.ndarray, distance: int) -> np.ndarray:
-        """A value of the token so far before each node, or 0 where the text has none."""
-        place = self._place + distance
-        is_inside = place >= self._words.bounds[self.text_of]
-        return per_word[self._words.codes[np.maximum(place, 0)]] * is_inside
-
-    def _extents_in(self, text: int) -> np.ndarray:
-        """The starts and the ends of one text's nodes."""
-        if text not in self._extents:
-            words = [found.span() for found in re.finditer(WORD, self._texts[text].as_py() or "")]
-            places = self._place[self._first_node[text] : self._first_node[text + 1]]
-            extents = np.array(words, np.int64).reshape(-1, 2)[places - self._words.bounds[text]]
-            self._extents[text] = extents.T.copy()
-        return self._extents[text]
-
 
 def _by_patterns(texts: pa.Array) -> list[list[Span]]:
     may_match = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
@@ -174,9 +40,9 @@ def fit_annotated(examples: Iterable[tuple[str, Sequence[Span]]]) -> Field:
     """Train the field on texts with all their personal data marked."""
     examples = list(examples)
     texts = pa.array([text for text, _ in examples], pa.string())
-    tokens = _Tokens(texts)
-    labels = tokens.labels([spans for _, spans in examples])
-    return fit_field(tokens.graph(_by_patterns(texts)), labels, len(KINDS) + 1, tokens.text_of)
+    tokens = Tokens(texts)
+    (graph,) = tokens.portions(tokens.labels(_by_patterns(texts)), len(tokens) + 1)
+    return fit_field(graph, tokens.labels([spans for _, spans in examples]), len(LABELS) + 1)
 
 
 def fit_corpus(
@@ -189,31 +55,39 @@ def fit_corpus(
 ) -> Field:
     """Train the field without annotations, on examples made from a sample of the corpus.
 
-    The sample has at most ``sample_texts`` distinct texts of at most ``max_sample_length``
-    characters, picked by their hash. A smaller one, even an empty one, is used several times over.
+    The sample has at most ``sample_texts`` distinct texts, picked by their hash. One that is longer
+    than ``max_sample_length`` characters gives a passage of that length, from anywhere in it. A
+    smaller sample is used several times over; an empty one is logged.
     """
     texts = docs.select(F.col(text_column).alias("text"))
     draw = F.xxhash64("text", F.lit(seed))
-    is_drawn = F.pmod(draw, F.lit(max(texts.count(), 1))) < 3 * sample_texts
-    drawn = texts.where(is_drawn & (F.length("text") <= max_sample_length)).distinct()
-    sample = [row.text for row in drawn.orderBy(draw).take(sample_texts)] or [""]
+    start = F.pmod(draw, F.greatest(F.length("text") - max_sample_length, F.lit(0)) + 1) + 1
+    passage = F.substring("text", start.cast("int"), F.lit(max_sample_length))
+    # The hashes are drawn first, so that copies of one text cannot crowd the others out.
+    draws = texts.where("text <> ''").select(draw.alias("draw")).distinct().orderBy("draw")
+    drawn = texts.where(draw.isin([row.draw for row in draws.take(sample_texts)]))
+    sample = [text for _, text in sorted(drawn.select(draw, passage).distinct().collect())]
+    if not sample:
+        log.warning("the corpus has no text, so the field learns from made-up mentions alone")
+        sample = [""]
     chance = random.Random(seed)
     turns = range(sample_texts)
     return fit_annotated(planted_example(sample[turn % len(sample)], chance) for turn in turns)
 
 
 def personal_spans(
-    texts: pa.Array, field: Field, confidence: float = 0.8
+    texts: pa.Array, field: Field, confidence: float = 0.8, portion_nodes: int = 50_000
 ) -> list[tuple[list[Span], list[Span]]]:
     """For each text, the spans of the patterns and those that the field adds.
 
-    It adds the tokens that it gives one kind with a chance of at least ``confidence``.
+    It adds the tokens that it gives one kind with a chance of at least ``confidence``. They are
+    worked through ``portion_nodes`` at a time, which does not change the result.
     """
-    tokens, matched = _Tokens(texts), _by_patterns(texts)
-    graph = tokens.graph(matched)
-    chances = field.marginals(graph)
-    is_added = (chances.max(axis=0) >= confidence) & (tokens.labels(matched) == 0)
-    return list(zip(matched, tokens.spans(chances.argmax(axis=0) * is_added, graph.chain)))
+    matched = _by_patterns(texts)
+    tokens = Tokens(texts)
+    evidence = tokens.labels(matched)
+    labels = field.labels(tokens.portions(evidence, portion_nodes), confidence)
+    return list(zip(matched, tokens.spans(labels * (evidence == 0))))
 
 
 def find_personal_data(
@@ -223,7 +97,9 @@ def find_personal_data(
 
     A span has ``kind``, ``start`` and ``end`` in code points, and says whether it was found
     ``by_pattern``. Spans of different patterns may overlap. A null or empty text has none. Every
-    row, repeated or not, keeps its other columns; a column of the new name is replaced.
+    row, repeated or not, keeps its other columns; a column of the new name is replaced. An empty
+    table gives no rows. A very long text is one graph, worked through in portions: 10 MB of nothing
+    but numbers take a worker under 500 MB.
     """
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
@@ -231,7 +107,7 @@ def find_personal_data(
         lists = [
             sorted(
                 [*((*span, True) for span in matched), *((*span, False) for span in added)],
-                key=lambda span: (_LABELS[span[0]], span[1]),
+                key=lambda span: (LABELS[span[0]], span[1]),
             )
             for matched, added in personal_spans(texts, shared.value, confidence)
         ]
@@ -246,7 +122,8 @@ def redact_personal_data(
     """Replace each span in the texts by its kind, such as ``<EMAIL>``.
 
     Overlapping spans become one, named after the first. Null texts, texts without personal data and
-    all other columns stay as they are.
+    all other columns stay as they are. Very long texts, repeated rows and empty tables are treated
+    as by ``find_personal_data``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(field)
 

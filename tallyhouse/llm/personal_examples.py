@@ -7,26 +7,59 @@ model learns the corpus's own ordinary words, the cues, and how far to trust a r
 
 import random
 import re
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Sequence
 
 from tallyhouse.llm.personal_patterns import Span, passes_luhn, pattern_spans
+from tallyhouse.llm.personal_words import (
+    ABBREVIATIONS,
+    SURNAME_PREFIXES,
+    SURNAME_SUFFIXES,
+    WORD_CLASSES,
+)
 
-# Words that introduce a person, a phone number, or something harmless.
-_NAME_CUES = (
-    *("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Dear", "Herr", "Frau", "Mme", "Monsieur"),
-    *("Señor", "Señora", "name is", "signed by", "Name:", "regards,"),
+# In a frame, _ is the mention, * a made-up word, and any other word stands for one of its class.
+_NAME_FRAMES = (
+    *("title _", "title _", "title title _", "greeting title _", "greeting _", "small greeting _"),
+    *("role _", "possessive role _", "role is _", "role naming _", "naming _", "being_called _"),
+    *("possessive naming is _", "meeting _", "calling _", "talking to _", "greeting to _"),
+    *("authoring by _", "saying _", "_ saying", "_ is saying", "_ possessive role"),
+    *("_ meeting", "i am _"),
+)
+_PLAIN_FRAMES = (
+    *("_", "_", "_", "_", "_", "preposition _", "to _", "by _", "is _"),
+    *("* am _", "* particle _"),
+)
+_THING_FRAMES = (
+    *("article _", "article _ saying", "thing _", "thing naming _", "thing naming is _"),
+    *("thing is calling _", "thing calling _", "article _ thing"),
+)
+_PHONE_FRAMES = (
+    *("phone _", "phone _", "phone number _", "possessive phone is _", "phone number is _"),
+    *("possessive number is _", "calling _", "calling preposition _", "phone to _"),
+    *("calling small preposition _", "calling * * preposition _", "phone * * _", "calling * * _"),
+)
+_REFERENCE_FRAMES = ("reference _", "reference number _", "reference number is _", "reference * _")
+# What may stand around any frame without telling anything.
+_LEAD_INS = ("", "", "", "", "small ", "small ", "and ", "small small ")
+_LEAD_OUTS = (
+    *("", "", "", "", "", "", " is", " and", " small", " preposition", " article", " to"),
+    *(" authoring", " calling", " talking"),
 )
-_PHONE_CUES = ("tel", "Tel.", "Tel:", "phone", "Phone:", "call", "mobile", "fax", "Telefon")
-_PLAIN_CUES = ("", "", "in", "the", "of", "order", "invoice", "version", "page", "under", "no.")
 
 # Each 9 stands for a digit.
-_PHONE_FORMS = ("999-9999", "999-999-9999", "(999) 999-9999", "999.999.9999", "099 9999999")
+_PHONE_FORMS = (
+    *("999-9999", "999-999-9999", "(999) 999-9999", "999.999.9999", "099 9999999", "09999999999"),
+    *("099 9999 9999", "09999 999999", "09 99 99 99 99", "999 999 999", "0999/999999", "999 9999"),
+    *("1-999-999-9999", "099-999 99 99"),
+)
 _NUMBER_FORMS = (
-    *("9999", "9999", "99", "999", "9.9", "9.9.9", "9999-99-99", "99.99", "9999999", "9999-9999"),
-    *("999-9999", "9999999999", "9999999999999999", "999.999.999.999"),
+    *("9999", "9999", "99", "999", "9.9", "9.9.9", "9999-99-99", "99.99", "99:99", "9,999,999"),
+    *("99/99/9999", "9am", "$999"),
 )
+_REFERENCE_FORMS = ("9999999", "9999-9999", "999-9999", "9" * 10, "9" * 16, "999.999.999.999")
 
-# A mention is a cue, a value, and the value's kind if it is personal.
+# A mention is a frame, a value, and the value's kind if it is personal.
 _Mention = tuple[str, str, str | None]
 
 
@@ -35,73 +68,161 @@ def _word(draw: random.Random) -> str:
     return "".join(draw.choice("bdfghklmnprstvz") + draw.choice("aeiou") for _ in syllables)
 
 
-def _number(draw: random.Random, form: str) -> str:
-    return re.sub("9", lambda _: str(draw.randrange(10)), form)
+def _one_of(draw: random.Random, *classes: str) -> str:
+    return draw.choice(WORD_CLASSES[draw.choice(classes)])
+
+
+def _number(draw: random.Random, forms: Sequence[str]) -> str:
+    return re.sub("9", lambda _: str(draw.randrange(10)), draw.choice(forms))
+
+
+def _affixed(draw: random.Random, chance: float) -> str:
+    stem = _word(draw)
+    affixed = draw.choice(SURNAME_PREFIXES) + stem, stem + draw.choice(SURNAME_SUFFIXES)
+    return draw.choice(affixed) if draw.random() < chance else stem
+
+
+def _surname(draw: random.Random) -> str:
+    return _one_of(draw, "surname") if draw.random() < 0.2 else _affixed(draw, 0.25)
+
+
+def _named(draw: random.Random, frames: Sequence[str], *names: str) -> list[_Mention]:
+    whole = " ".join(names)
+    parts = [name for name in names if not name.endswith(".")]
+    again = [draw.choice([*parts, whole]) for _ in range(draw.choice([0, 0, 1, 3, 5, 8]))]
+    mentions = [(draw.choice(frames), whole), *((draw.choice(_PLAIN_FRAMES), n) for n in again)]
+    return [(frame, name.title(), "name") for frame, name in mentions]
 
 
-def _person(draw: random.Random) -> list[_Mention]:
-    names = [_word(draw).title() for _ in range(draw.randint(1, 2))]
-    again = [draw.choice([*names, " ".join(names)]) for _ in range(draw.randint(0, 5))]
-    mentions = [(draw.choice(_NAME_CUES), " ".join(names)), *(("", name) for name in again)]
-    return [(cue, name, "name") for cue, name in mentions]
+def _stranger(draw: random.Random) -> list[_Mention]:
+    """Someone whom only the words around the name give away."""
+    first, initial = _word(draw), draw.choice(string.ascii_uppercase) + "."
+    before = draw.choice([[], [], [first], [first], [first], [initial], [first, initial]])
+    return _named(draw, _NAME_FRAMES, *before, _surname(draw))
+
+
+def _acquaintance(draw: random.Random) -> list[_Mention]:
+    """Someone whose name is plain as such."""
+    given, surname, initial = _one_of(draw, "given"), _surname(draw), _word(draw)[0] + "."
+    names = draw.choice(
+        [
+            *([given, surname], [given, surname], [given], [given, initial, surname]),
+            [given, _one_of(draw, "given", "surname"), surname],
+            [_word(draw), _one_of(draw, "surname")],
+            [initial, _one_of(draw, "surname")],
+        ]
+    )
+    return _named(draw, _PLAIN_FRAMES * 2 + _NAME_FRAMES, *names)
+
+
+def _friend(draw: random.Random) -> list[_Mention]:
+    return [(draw.choice(_PLAIN_FRAMES), _one_of(draw, "given").title(), "name")]
+
+
+def _noble(draw: random.Random) -> list[_Mention]:
+    name = f"{_one_of(draw, 'given').title()} {_one_of(draw, 'particle')} {_surname(draw).title()}"
+    return [(draw.choice(_PLAIN_FRAMES), name, "name")] * (draw.random() < 0.3)
 
 
 def _correspondent(draw: random.Random) -> list[_Mention]:
     name = _word(draw)
     address = f"{name}{draw.choice(['', '.' + _word(draw), '.42'])}@{_word(draw)}.example"
     hidden = address.replace("@", draw.choice(["(at)", "[at]"]))
-    again = [("", name.title(), "name")] * draw.randint(0, 2)
-    return [("", address, "email"), *again, *[("", hidden, "email")] * draw.randint(0, 1)]
+    again = [("_", name.title(), "name")] * draw.randint(0, 2)
+    return [("_", address, "email"), *again, *[("_", hidden, "email")] * draw.randint(0, 1)]
 
 
 def _caller(draw: random.Random) -> list[_Mention]:
-    number = _number(draw, draw.choice(_PHONE_FORMS))
-    first = draw.choice([(draw.choice(_PHONE_CUES), number), ("", f"+44 {number}")])
-    again = [("", draw.choice([number, number.split()[-1]])) for _ in range(draw.randint(0, 2))]
-    return [(cue, value, "phone") for cue, value in (first, *again)]
+    number = _number(draw, _PHONE_FORMS)
+    first = draw.choice([*[(draw.choice(_PHONE_FRAMES), number)] * 3, ("_", f"+44 {number}")])
+    # Only a token with four digits is tied to its repetitions.
+    again = [number, number.split()[-1]] * (sum(map(str.isdigit, number.split()[-1])) >= 4)
+    again = [("_", value) for value in again if draw.random() < 0.5]
+    return [(frame, value, "phone") for frame, value in (first, *again)]
 
 
 def _payer(draw: random.Random) -> list[_Mention]:
-    start = "4" + _number(draw, "9" * 14)
-    number = next(start + last for last in "0123456789" if passes_luhn(start + last))
+    start = _number(draw, ["4" + "9" * 14])
+    number = next(start + last for last in string.digits if passes_luhn(start + last))
     spelt = draw.choice(["", " ", "-"]).join(re.findall("....", number))
-    masked = draw.choice([("ending", ""), ("", "****"), ("", "xxxx-xxxx-xxxx-")])
-    return [("", spelt, "card"), (masked[0], masked[1] + number[-4:], "card")]
+    frame, mask = draw.choice([("card _", ""), ("_", "****"), ("_", "xxxx-xxxx-xxxx-")])
+    return [("_", spelt, "card"), (frame, mask + number[-4:], "card")]
 
 
 def _topic(draw: random.Random) -> list[_Mention]:
-    title = " ".join(_word(draw).title() for _ in range(draw.choice([1, 1, 2, 3])))
-    return [(draw.choice(_PLAIN_CUES), title, None) for _ in range(draw.choice([1, 1, 2, 4, 12]))]
+    title = " ".join(_affixed(draw, 0.1).title() for _ in range(draw.choice([1, 1, 2, 2, 3])))
+    frames = draw.choices(_PLAIN_FRAMES + _THING_FRAMES, k=draw.choice([1, 1, 1, 2, 4, 12]))
+    return [(frame, title, None) for frame in frames]
+
+
+def _no_one(draw: random.Random) -> list[_Mention]:
+    """A capitalised word or an institution where a person might stand."""
+    patron = draw.choice([_word(draw), _surname(draw), _one_of(draw, "given", "role", "body")])
+    patron = draw.choice([patron, patron, f"{_one_of(draw, 'given')} {_surname(draw)}"])
+    institution = f"{patron} {_one_of(draw, 'body', 'place', 'thing')}"
+    post = f"{_word(draw)} {_one_of(draw, 'role', 'addressee')}"
+    word = _one_of(draw, "addressee", "title", "role", "date", "body", "small", "article", "i")
+    frame = draw.choice([*_NAME_FRAMES[4:], *_PLAIN_FRAMES[:6], "greeting _", "greeting _"])
+    return [(frame, draw.choice([institution, institution, post, word, word]).title(), None)]
 
 
 def _refrain(draw: random.Random) -> list[_Mention]:
-    return [("", " ".join([_word(draw).title()] * draw.choice([1, 1, 1, 3, 20])), None)]
+    letters = [f"{_word(draw)[0]}."] * draw.choice([0, 0, 1, 2])
+    return [("_", " ".join(letters + [_word(draw)] * draw.choice([1, 1, 1, 3, 20])).title(), None)]
 
 
 def _figure(draw: random.Random) -> list[_Mention]:
-    number = _number(draw, draw.choice(_NUMBER_FORMS))
-    return [(draw.choice(_PLAIN_CUES), number, None) for _ in range(draw.choice([1, 1, 1, 3]))]
+    forms, frames = draw.choice(
+        [
+            (_NUMBER_FORMS, _PLAIN_FRAMES + _PHONE_FRAMES + _REFERENCE_FRAMES),
+            (_NUMBER_FORMS + _REFERENCE_FORMS, _PLAIN_FRAMES),
+            (_REFERENCE_FORMS + _PHONE_FORMS, _REFERENCE_FRAMES),
+            (_REFERENCE_FORMS + ("999 999 999", "99 99 99 99 99"), _PLAIN_FRAMES),
+        ]
+    )
+    number = _number(draw, forms)
+    return [(frame, number, None) for frame in draw.choices(frames, k=draw.choice([1, 1, 1, 3]))]
+
+
+def _table(draw: random.Random) -> list[_Mention]:
+    forms, count = draw.sample(_NUMBER_FORMS[:5], draw.randint(1, 2)), draw.choice([2, 3, 4, 6, 20])
+    return [("_", " ".join(_number(draw, forms) for _ in range(count)), None)]
 
 
 _SUBJECTS: tuple[Callable[[random.Random], list[_Mention]], ...] = (
-    *(_person, _person, _correspondent, _caller, _payer),
-    *(_topic, _topic, _refrain, _figure, _figure, _figure),
+    *(_stranger, _stranger, _stranger, _acquaintance, _friend, _noble, _correspondent),
+    *(_caller, _caller, _payer, _topic, _topic, _topic, _refrain),
+    *(_no_one, _no_one, _no_one, _figure, _figure, _figure, _figure, _table),
 )
 
 
+def _filled(frame: str, draw: random.Random) -> str:
+    """Words for a part of a frame, in varying case and punctuation."""
+
+    def fill(slot: re.Match) -> str:
+        word = _word(draw) if slot[0] == "*" else _one_of(draw, slot[0])
+        word += draw.choice(["", "."]) if word in ABBREVIATIONS else ""
+        is_capital = draw.random() < (0.8 if slot[0] == "title" else 0.4 * (slot.start() == 0))
+        return word.capitalize() if is_capital else word
+
+    return re.sub(r"\S+", fill, frame)
+
+
 def planted_example(text: str, draw: random.Random) -> tuple[str, list[Span]]:
     """The text with made-up mentions between its words, and all personal data that it then has."""
     gaps = [0, *(found.end() for found in re.finditer(r"(?<![0-9)])[ \n]", text))]
     mentions = [mention for subject in _SUBJECTS for mention in subject(draw)]
     draw.shuffle(mentions)
     written, spans, used = "", [], 0
-    for gap, (cue, value, kind) in zip(sorted(draw.choices(gaps, k=len(mentions))), mentions):
-        # A filler keeps two mentions in one gap from reading as one.
-        written += (text[used:gap] or f"{_word(draw)} ") + (cue and f"{cue} ")
+    for gap, (frame, value, kind) in zip(sorted(draw.choices(gaps, k=len(mentions))), mentions):
+        frame = draw.choice(_LEAD_INS) + frame + draw.choice(_LEAD_OUTS)
+        before, after = (_filled(part, draw) for part in re.split(r"\b_\b", frame))
+        # A filler keeps a mention from reading as one with whatever stands before it.
+        written += text[used:gap] + _word(draw) + draw.choice([" ", " ", ". "]) + before
         if kind:
             spans.append(Span(kind, len(written), len(written) + len(value)))
-        starts_sentence = text[gap : gap + 1].isupper()
-        written += value + (". " if starts_sentence else draw.choice([" ", " ", " ", ", "]))
+        ending = ". " if text[gap : gap + 1].isupper() else draw.choice([" ", " ", ", ", ". "])
+        written += value + after + ending
         used = gap
     written += text[used:]
     return written, spans + pattern_spans(written)

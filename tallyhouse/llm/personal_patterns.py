@@ -21,6 +21,7 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?
 _IP = re.compile(r"[0-9]++((?:\.[0-9]++){3})?")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_WITHOUT_SEPARATORS = str.maketrans("", "", "+ ().-")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -30,7 +31,7 @@ def passes_luhn(digits: str) -> bool:
 
 
 def _digits(found: re.Match) -> str:
-    return re.sub("[^0-9]", "", found[0])
+    return found[0].translate(_WITHOUT_SEPARATORS)
 
 
 def _is_ip(found: re.Match) -> bool:

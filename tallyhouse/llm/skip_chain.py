@@ -1,37 +1,42 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004), for many texts at once.
 
 Besides the edges between neighbouring tokens, skip edges join tokens that are alike, however far
-apart. They close loops, so the marginals come from loopy belief propagation.
+apart. They close loops, so the marginals come from loopy belief propagation. A sweep solves every
+chain exactly and then renews the messages on the skip edges. Only those are kept between sweeps, so
+a text of any length can be worked through in portions, with the same result as in one piece.
 
-Label 0 is the background. Edges and most features can only count against other labels, so every
+Label 0 is the background. Edges and some features can only count against other labels, so every
 entity rests on a cue somewhere. Repetitions that look the same to the field are one piece of
 evidence, and share one message. Otherwise a word could become an entity, or cease to be one, just
 by being repeated often.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 
 from tallyhouse.llm.words import extend_hash
 
-# Fixed, so that a text's labels do not depend on which other texts are in its batch.
-SWEEPS = 6
-
 
 @dataclass(frozen=True)
 class Graph:
     """Nodes with hashed features, and edges as two rows of ends.
 
     Features have a row per template and a column per node; 0 is no feature. ``cues`` may speak for
-    or against a label, ``doubts`` only against.
+    or against a label, ``doubts`` only against. ``texts`` numbers the text that each node is from.
+
+    A chain edge leads to the next node, and no node is the second end of two skip edges. If the
+    graph is one of several portions, a negative first end counts back into those before it.
     """
 
     cues: np.ndarray
     doubts: np.ndarray
     chain: np.ndarray
     skips: np.ndarray
+    texts: np.ndarray | int = 0
 
     @property
     def features(self) -> np.ndarray:
@@ -41,23 +46,155 @@ class Graph:
 
 @dataclass(frozen=True)
 class Field:
-    """Log potentials. ``weights`` has a row per label, and column ``i`` is for ``known[i]``."""
+    """Log potentials. ``weights`` has a row per label, and column ``i`` is for ``known[i]``.
+
+    Each text is swept until its messages move by less than ``tolerance``, whatever other texts are
+    beside it. Loopy messages can circle for ever, so those of sweep ``max_sweeps`` are final.
+    """
 
     known: np.ndarray
     weights: np.ndarray
     chain: np.ndarray
     skips: np.ndarray
+    tolerance: float = 0.01
+    max_sweeps: int = 100
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The chance of each label (row) at each node (column)."""
-        return _propagate(self, graph, _columns(self.known, graph))[0]
+        chances = np.empty((len(self.weights), graph.cues.shape[1]))
+        for found in _Messages(self, [graph]).settle():
+            chances[:, found.nodes] = found.chances
+        return chances
+
+    def labels(self, portions: Iterable[Graph], confidence: float) -> np.ndarray:
+        """Each node's label where one has a chance of at least ``confidence``, and otherwise 0."""
+        messages = _Messages(self, portions)
+        labels = np.zeros(messages.size, np.uint8)
+        for nodes, chances, *_ in messages.settle():
+            labels[nodes] = chances.argmax(axis=0) * (chances.max(axis=0) >= confidence)
+        return labels
+
+
+class _Beliefs(NamedTuple):
+    """The ``chances`` at some nodes, and at both ends of their edges as if the edge were cut."""
+
+    nodes: np.ndarray
+    chances: np.ndarray
+    chain_ends: tuple[np.ndarray, np.ndarray]
+    skip_ends: tuple[np.ndarray, np.ndarray]
+
+
+class _Portion:
+    """A graph as it waits for the next sweep. Nodes with equal known features share a ``look``."""
+
+    def __init__(self, field: Field, graph: Graph, start: int):
+        columns = _columns(field.known, graph)
+        looks = reduce(extend_hash, columns, np.zeros(columns.shape[1], np.uint64))
+        self._looks, examples, look = np.unique(looks, return_index=True, return_inverse=True)
+        self.start, self.columns, self.look = start, columns[:, examples], look.astype(np.int32)
+        self.texts = np.broadcast_to(graph.texts, look.shape)
+        self.follows = np.zeros(len(look), bool)
+        self.follows[graph.chain[1]] = True
+        self.heads, self.mentions = (graph.skips + np.array([[start], [0]])).astype(np.int32)
+        self.sent = np.zeros((len(field.weights), len(self.heads)), field.weights.dtype)
+
+    def evidence(self) -> np.ndarray:
+        """A hash that is equal for skip edges from one node to others of one look."""
+        return extend_hash(self._looks[self.look[self.mentions]], self.heads)
+
+
+class _Messages:
+    """What passes between portions: all that the *heads*, the first ends of skip edges, know."""
+
+    def __init__(self, field: Field, graphs: Iterable[Graph]):
+        self._field, self.portions, self.size = field, [], 0
+        for graph in graphs:
+            self.portions.append(_Portion(field, graph, self.size))
+            self.size += graph.cues.shape[1]
+        self._shares = list(self._shares_among_alike())
+        self._heads = np.unique(np.concatenate([np.unique(part.heads) for part in self.portions]))
+        self._head_texts = np.concatenate(
+            [part.texts[self._heads[self._heads_in(part)] - part.start] for part in self.portions]
+        )
+        self.n_texts = max(part.texts.max(initial=0) for part in self.portions) + 1
+        shape = 2, len(field.weights), len(self._heads)
+        self._heard, self._belief = np.zeros(shape, field.weights.dtype)
+
+    def settle(self) -> Iterator[_Beliefs]:
+        """The beliefs of every sweep. The last ones for a node are final."""
+        is_open = np.ones(self.n_texts, bool)
+        for _ in range(self._field.max_sweeps):
+            before = self._belief
+            yield from self.sweep(is_open)
+            has_moved = np.ptp(self._belief - before, axis=0) > self._field.tolerance
+            if not has_moved.any():
+                return
+            is_open = np.bincount(self._head_texts[has_moved], minlength=self.n_texts) > 0
+
+    def sweep(self, is_open: np.ndarray) -> Iterator[_Beliefs]:
+        """Renew the messages of the open texts, from those that the last sweep left."""
+        chain, skip = np.exp(self._field.chain), np.exp(self._field.skips)
+        is_renewed = is_open[self._head_texts]
+        heard, unaided = self._heard * ~is_renewed, np.zeros_like(self._heard)
+        for part, shares in zip(self.portions, self._shares):
+            is_due = is_open[part.texts]
+            nodes, place = np.flatnonzero(is_due), np.cumsum(is_due) - 1
+            edges = np.flatnonzero(is_due[part.mentions])
+            head, mention = self._heads.searchsorted(part.heads[edges]), place[part.mentions[edges]]
+            own = self._heads_in(part)[is_renewed[self._heads_in(part)]]
+            first = place[self._heads[own] - part.start]
+
+            by_look = sum(self._field.weights.take(template, axis=1) for template in part.columns)
+            scores = by_look.take(part.look[nodes], axis=1)
+            at_head = _chances(self._belief.take(head, axis=1) - part.sent.take(edges, axis=1))
+            told = np.log(skip.T @ at_head)
+            scores[:, mention] += told
+            scores[:, first] += self._heard[:, own]
+            belief, chain_ends = _along_chains(scores, part.follows[nodes], chain)
+
+            at_mention = _chances(belief.take(mention, axis=1) - told)
+            part.sent[:, edges] = sent = np.log(skip @ at_mention)
+            for total, row in zip(heard, sent):
+                np.add.at(total, head, row * shares[edges])
+            unaided[:, own] = belief[:, first] - self._heard[:, own]
+            yield _Beliefs(part.start + nodes, _chances(belief), chain_ends, (at_head, at_mention))
+        self._heard, self._belief = heard, np.where(is_renewed, unaided + heard, self._belief)
+
+    def _heads_in(self, part: _Portion) -> np.ndarray:
+        return np.arange(*self._heads.searchsorted([part.start, part.start + len(part.look)]))
+
+    def _shares_among_alike(self) -> Iterator[np.ndarray]:
+        everywhere = np.concatenate([part.evidence() for part in self.portions])
+        everywhere.sort()
+        for own in map(_Portion.evidence, self.portions):
+            alike = everywhere.searchsorted(own, "right") - everywhere.searchsorted(own)
+            yield 1 / alike.astype(self._field.weights.dtype)
+
+
+def _along_chains(
+    scores: np.ndarray, follows: np.ndarray, factor: np.ndarray
+) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """Forwards and backwards through all chains at once: log beliefs, and each edge's two ends."""
+    forward, backward = scores.copy(), scores.copy()
+    goes_on, seconds = np.append(follows[1:], False), np.flatnonzero(follows)
+    steps, at = [], np.flatnonzero(~follows)
+    while len(at := at[goes_on[at]] + 1):
+        forward[:, at] += np.log(factor.T @ _chances(forward.take(at - 1, axis=1)))
+        steps.append(at)
+    for at in reversed(steps):
+        backward[:, at - 1] += np.log(factor @ _chances(backward.take(at, axis=1)))
+    ends = _chances(forward.take(seconds - 1, axis=1)), _chances(backward.take(seconds, axis=1))
+    return forward + backward - scores, ends
 
 
 def _columns(known: np.ndarray, graph: Graph) -> np.ndarray:
     """Where the features' weights are. Unknown features share a last column, which stays zero."""
-    features = graph.features
-    places = known.searchsorted(features)
-    return np.where(np.append(known, np.uint64(0))[places] == features, places, len(known))
+
+    def find(features: np.ndarray) -> np.ndarray:
+        places = known.searchsorted(features).astype(np.int32)
+        return np.where(np.append(known, np.uint64(0))[places] == features, places, len(known))
+
+    return np.stack([find(template) for template in (*graph.cues, *graph.doubts)])
 
 
 def _chances(scores: np.ndarray) -> np.ndarray:
@@ -69,48 +206,16 @@ def _gather(values: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(places, row, size) for row in values])
 
 
-def _shares(graph: Graph, columns: np.ndarray) -> np.ndarray:
-    """Per skip edge, its share among the edges from its first end to nodes of equal features."""
-    first, second = graph.skips
-    looks = reduce(extend_hash, columns[:, second], first.astype(np.uint64))
-    _, look, counts = np.unique(looks, return_inverse=True, return_counts=True)
-    return 1 / counts[look]
-
-
-def _propagate(field: Field, graph: Graph, columns: np.ndarray) -> tuple[np.ndarray, list]:
-    """Node marginals, and for each kind of edge the expected count of every pair of labels."""
-    local = sum(field.weights.take(template, axis=1) for template in columns)
-    # Each kind of edge forwards and then backwards, so that way ``w ^ 1`` is the reverse of ``w``.
-    ways = [
-        way
-        for (a, b), potential in ((graph.chain, field.chain), (graph.skips, field.skips))
-        for way in ((a, b, np.exp(potential).T), (b, a, np.exp(potential)))
-    ]
-    messages = [np.zeros((len(local), len(senders))) for senders, _, _ in ways]
-    receivers = np.concatenate([receivers for _, receivers, _ in ways])
-    belief, shares = local, _shares(graph, columns)
-
-    def without_reply(way: int) -> np.ndarray:
-        return _chances(belief.take(ways[way][0], axis=1) - messages[way ^ 1])
-
-    for _ in range(SWEEPS):
-        messages = [np.log(factor @ without_reply(way)) for way, (*_, factor) in enumerate(ways)]
-        heard = np.hstack([*messages[:-1], shares * messages[-1]])
-        belief = local + _gather(heard, receivers, local.shape[1])
-
-    pair_counts = []
-    for way in (0, 2):
-        first, second, factor = without_reply(way), without_reply(way + 1), ways[way + 1][2]
-        total = (first * (factor @ second)).sum(axis=0)
-        pair_counts.append(factor * (first / total @ second.T))
-    return _chances(belief), pair_counts
+def _pair_counts(potential: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How often each pair of labels is expected on edges whose ends have these chances."""
+    factor = np.exp(potential)
+    return factor * (first / (first * (factor @ second)).sum(axis=0) @ second.T)
 
 
 def fit_field(
     graph: Graph,
     labels: np.ndarray,
     n_labels: int,
-    texts: np.ndarray,
     *,
     min_texts: int = 5,
     penalty: float = 0.02,
@@ -119,24 +224,28 @@ def fit_field(
 ) -> Field:
     """Fit the potentials to labelled nodes, by Adam on the likelihood with an L2 ``penalty``.
 
-    The gradient is the observed counts less those that belief propagation expects. ``texts`` says
-    which text each node is from. A feature must occur in ``min_texts`` of them to be used.
+    The gradient is the observed counts less those that belief propagation expects, whose messages
+    carry over from step to step. A feature must occur in ``min_texts`` texts to be used.
     """
-    _, once_per_text = np.unique(extend_hash(graph.features, texts), return_index=True)
+    _, once_per_text = np.unique(extend_hash(graph.features, graph.texts), return_index=True)
     features, counts = np.unique(graph.features.ravel()[once_per_text], return_counts=True)
     known = features[(counts >= min_texts) & (features != 0)]
-    columns = _columns(known, graph)
     truth = np.eye(n_labels)[:, labels]
     observed = [truth[:, a] @ truth[:, b].T for a, b in (graph.chain, graph.skips)]
 
     shapes = [(n_labels, len(known) + 1), (n_labels, n_labels), (n_labels, n_labels)]
-    values, means, squares = ([np.zeros(shape) for shape in shapes] for _ in range(3))
+    values, means, squares = ([np.zeros(shape, np.float32) for shape in shapes] for _ in range(3))
     field = Field(known, *values)
+    messages = _Messages(field, [graph])
+    (whole,), every_text = messages.portions, np.ones(messages.n_texts, bool)
     ceilings = np.append(np.where(np.isin(known, graph.doubts), 0, np.inf), 0), 0, 0
     for step in range(1, steps + 1):
-        marginals, expected = _propagate(field, graph, columns)
-        local = sum(_gather(truth - marginals, template, len(known) + 1) for template in columns)
-        chain, skips = observed[0] - expected[0], observed[1] - expected[1]
+        # It takes a sweep for new weights to reach the heads, and another to come back.
+        _, found = *messages.sweep(every_text), *messages.sweep(every_text)
+        by_look = _gather(truth - found.chances, whole.look, 0)
+        local = sum(_gather(by_look, template, len(known) + 1) for template in whole.columns)
+        chain = observed[0] - _pair_counts(field.chain, *found.chain_ends)
+        skips = observed[1] - _pair_counts(field.skips, *found.skip_ends)
         local[0] = local[:, -1] = chain[0, 0] = skips[0, 0] = 0
         gradients = local, chain, (skips + skips.T) / 2
         for value, mean, square, gradient, top in zip(values, means, squares, gradients, ceilings):

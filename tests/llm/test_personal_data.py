@@ -1,5 +1,6 @@
 """All names, addresses and numbers here are made up for the tests."""
 
+import pickle
 import random
 import re
 from dataclasses import replace
@@ -12,6 +13,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyhouse.llm import personal_data
 from tallyhouse.llm.personal_data import (
     find_personal_data,
     fit_annotated,
@@ -22,7 +24,8 @@ from tallyhouse.llm.personal_examples import planted_example
 from tallyhouse.llm.personal_patterns import PATTERN_KINDS, pattern_spans
 from tallyhouse.llm.queries import document_personal_data
 from tallyhouse.llm.skip_chain import Field, Graph
-from tests.llm.corpus import ODD_TEXTS, prose, span_summary
+from tests.llm.corpus import ODD_TEXTS, peak_megabytes, prose, span_summary
+from tests.llm.personal_sentences import HELD_OUT, TUNING
 
 FAR = f" {prose(300, 1).lower().replace('.', '')} "
 
@@ -137,6 +140,73 @@ def test_held_out_accuracy_rests_on_the_skip_edges(field):
     assert min(accuracy(replace(field, skips=0 * field.skips))) < recall - 0.2
 
 
+@pytest.mark.parametrize("sentences", [TUNING, HELD_OUT], ids=["tuning", "held out"])
+def test_sentences_written_by_hand(field, sentences):
+    wanted, found = set(), set()
+    for n, marked in enumerate(sentences.strip().splitlines()):
+        wanted |= {(n, word) for span in re.findall("{(.*?)}", marked) for word in span.split()}
+        spans = added(re.sub("[{}]", "", marked), field)
+        found |= {(n, word) for _, span in spans for word in span.split()}
+    assert len(found & wanted) >= 0.9 * max(len(found), len(wanted))
+
+
+@pytest.mark.parametrize(
+    "text, spans",
+    [
+        *((f"see {cue} Quillon", [("name", "Quillon")]) for cue in ("Dr", "dr.", "MR", "(Mrs.")),
+        *((f"{cue} 555-1234", [("phone", "555-1234")]) for cue in ("Call", "Telephone:", "TEL.")),
+        ("Regards,\nAnna Quillon\nHead Gardener", [("name", "Anna Quillon")]),
+        ("Dear Sir", []),
+        ("The product name is Widget Pro", []),
+        ("so give us a call. Quillon is a town", []),
+    ],
+)
+def test_cues_hold_in_any_spelling_but_not_across_sentences(field, text, spans):
+    assert added(text, field) == spans
+
+
+def test_neither_portions_nor_other_texts_change_a_result(field):
+    texts = [text for text, _ in examples(range(2000, 2020))]
+    texts = pa.array([*texts, None, " ".join(texts), "Dr. " + "Quillon " * 200])
+    alone = [personal_spans(texts[n : n + 1], field)[0] for n in range(len(texts))]
+    assert personal_spans(texts, field) == personal_spans(texts, field, portion_nodes=50) == alone
+
+
+def test_messages_are_passed_until_they_settle():
+    """Twenty pairs of neighbours, each tied to the next pair, with a cue in the first alone."""
+    agree = np.array([[0.0, -9], [-9, 0]])
+    field = Field(np.ones(1, np.uint64), np.array([[0, 0], [5.0, 0]]), agree, agree)
+    cues, ends = np.eye(1, 40, dtype=np.uint64), np.arange(39) + np.array([[0], [1]])
+    graph = Graph(cues, cues[:0], ends[:, ::2], ends[:, 1::2])
+    assert field.marginals(graph)[1].min() > 0.98
+    assert replace(field, max_sweeps=6).marginals(graph)[1, -1] == pytest.approx(0.5)
+
+
+def test_ten_megabytes_of_numbers_take_little_memory(field, tmp_path):
+    (tmp_path / "field").write_bytes(pickle.dumps(field))
+    numbers = np.random.default_rng(0).integers(1000, 9000, 2_000_000)
+    (tmp_path / "text").write_text(f"555-9876 and {' '.join(map(str, numbers))} so tel 555-9876")
+    peak = peak_megabytes(
+        "import pandas, pathlib, pickle, pyarrow",
+        "from tallyhouse.llm.personal_data import personal_spans",
+        f"field = pickle.loads(pathlib.Path('{tmp_path}/field').read_bytes())",
+        f"texts = pyarrow.array([pathlib.Path('{tmp_path}/text').read_text()])",
+        "((_, added),) = personal_spans(texts, field)",
+        "assert added == [('phone', 0, 8), ('phone', 10_000_020, 10_000_028)], added[:9]",
+    )
+    assert peak < 500
+
+
+def test_a_corpus_of_long_texts_teaches_its_own_words(frame_of, monkeypatch):
+    monkeypatch.setattr(personal_data, "planted_example", lambda text, _: text)
+    monkeypatch.setattr(personal_data, "fit_annotated", set)
+    texts = [prose(2000, n) for n in range(9)]
+    docs = frame_of(documents=list(enumerate(texts + texts[:1] * 500)))
+    passages = personal_data.fit_corpus(docs, sample_texts=6)
+    assert [len(passage) for passage in passages] == [3000] * 6
+    assert all(max(text.find(passage) for text in texts) > 0 for passage in passages)
+
+
 def test_the_sample_keeps_its_base_spans_and_its_clean_documents(spark, tables):
     table = pq.read_table(tables / "sf0.01" / "documents.parquet").to_pydict()
     plain = dict(zip(table["doc_id"], map(plain_spans, table["text"])))
