@@ -29,7 +29,8 @@ class Mix:
     - ``sources``: ``source``, ``source_size``, ``weight`` and ``target``.
     - ``documents``: ``document``, ``size`` and its source's columns.
     - ``pieces``: the schedule. From ``slot_offset`` on, ``slot`` holds ``n_words`` words of
-      ``document`` in its ``epoch``, starting with ``first_word``.
+      ``document`` in its ``epoch``, starting with ``first_word``. The piece's ``position`` counts
+      the words of all slots before it.
     """
 
     sources: DataFrame
@@ -37,28 +38,40 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Each document with the words that the mix has ``taken`` of it, repeats counted."""
-        taken = self.pieces.groupBy("document").agg(F.sum("n_words").alias("taken"))
+        """Each document with the words ``taken`` of it, repeats counted, and its ``first_slot``."""
+        taken = self.pieces.groupBy("document").agg(
+            F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot")
+        )
         return self.documents.join(taken, "document", "left").selectExpr(
-            "document.doc_id", "size", "source_size", "target", "nvl(taken, 0) AS taken", "source"
+            *("document.doc_id", "size", "source_size", "target", "nvl(taken, 0) AS taken"),
+            *("source", "first_slot"),
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs`` in the order of the mix, once for each epoch that takes them.
+        """The rows of ``docs`` once for each ``epoch`` that takes them, with their ``position``.
+
+        A position is that of the row's first word in the mix, so no two are equal, and sorting by
+        them gives the schedule however the rows were stored. They are not sorted here: each text is
+        shuffled once, and its repeats come side by side.
 
         Texts stay whole: the document at a source's cut is taken if at least half of it is. Rows
-        that repeat a document count as one.
+        that repeat a document count as one. Columns named like the two new ones are replaced.
         """
         turns = (
-            self.pieces.groupBy("document", "epoch", "size")
-            .agg(F.expr("min(struct(slot, slot_offset)) AS turn"), F.expr("sum(n_words) AS taken"))
+            self.pieces.repartition("document")
+            .groupBy("document", "epoch", "size")
+            .agg(F.min("position").alias("position"), F.sum("n_words").alias("taken"))
             .where("2 * taken >= size")
+            .groupBy("document")
+            .agg(F.expr("sort_array(collect_list(struct(position, epoch))) AS turns"))
         )
         # With keys of the very same type, the join's shuffle also serves to drop repeated rows.
         document = F.expr(_DOCUMENT).cast(turns.schema["document"].dataType)
         rows = docs.select(document.alias("document"), F.struct("*").alias("row"))
-        taken = rows.join(turns.hint("shuffle_hash"), "document")
-        return taken.dropDuplicates(["document", "turn"]).orderBy("turn").select("row.*")
+        taken = rows.join(turns.hint("shuffle_hash"), "document").dropDuplicates(["document"])
+        each = taken.select("row", F.inline("turns"))
+        row = each.row.withField("position", each.position).withField("epoch", each.epoch)
+        return each.select(row.alias("row")).select("row.*")
 
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Column:
@@ -104,8 +117,9 @@ def plan_mix(
     )
     documents = lookup(sizes, sources, ["origin"], "inner")
     blocks = _shuffled_blocks(documents, block_words, seed)
-    pieces = blocks.join(_ranked_slots(sources), ["source_no", "block"]).select(
-        "slot", "slot_offset", "source", "document", "size", "epoch", "first_word", "n_words"
+    pieces = blocks.join(_ranked_slots(sources), ["source_no", "block"]).selectExpr(
+        *("slot", "slot_offset", "source", "document", "size", "epoch", "first_word", "n_words"),
+        f"slot * {block_words} + slot_offset AS position",
     )
     public = ["source", "source_size", "weight", "target"]
     return Mix(sources.select(*public), documents.select("document", "size", *public), pieces)

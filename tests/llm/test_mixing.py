@@ -5,6 +5,7 @@ import pytest
 
 from tallyhouse.llm.mixing import fixed_weights, plan_mix
 from tallyhouse.llm.queries import source_mix, training_mix
+from tests.comparison import as_dict
 from tests.llm.corpus import ODD_TEXTS, prose, words_of
 
 SOURCES = ["Z", "a", "b", "src10", "src2", "é", None]
@@ -85,13 +86,32 @@ def test_applying_a_mix_repeats_and_drops_whole_rows(frame_of):
     docs = frame_of(documents=rows)
     mix = plan_mix(docs, fixed_weights({"a": 2, "b": 1}), max_epochs=2, block_words=10)
     mixed = mix.apply(docs.union(docs))
-    assert mixed.columns == docs.columns
-    result = mixed.collect()
+    assert mixed.columns == [*docs.columns, "position", "epoch"]
+    result = mixed.orderBy("position").collect()
     assert Counter(row.doc_id for row in result) == Counter({n: 2 - n % 3 for n in range(90)})
     assert {row[:4] for row in result} <= set(rows)
     assert 4 <= sum(row.source == "b" for row in result[:15]) <= 6
 
 
+def test_stored_rows_sorted_by_position_follow_the_van_der_corput_points(spark, frame_of, tmp_path):
+    docs = frame_of(documents=[(n, prose(10, n), "x", "abc"[n % 3]) for n in range(120)])
+    docs = docs.selectExpr("*", "'extra' AS position", "'extra' AS epoch")
+    mix = plan_mix(docs, fixed_weights({"a": 6, "b": 4, "c": 2}), max_epochs=2, block_words=10)
+    mix.apply(docs).repartition(7).write.parquet(str(tmp_path / "mix"))
+    stored = sorted(spark.read.parquet(str(tmp_path / "mix")).collect(), key=lambda r: r.position)
+
+    blocks, seen, schedule = "a" * 60 + "b" * 40 + "c" * 20, Counter(), []
+    for slot in range(128):
+        point = sum((slot >> bit & 1) / 2 ** (bit + 1) for bit in range(7))
+        source = blocks[int(point * len(blocks))]
+        if seen[source] < blocks.count(source):
+            schedule.append((10 * slot, source, seen[source] // 40))
+        seen[source] += 1
+    assert [(row.position, row.source, row.epoch) for row in stored] == schedule
+    first_slots = {row.doc_id: row.position // 10 for row in reversed(stored)}
+    assert as_dict(mix.usage().select("doc_id", "first_slot").dropna()) == first_slots
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, source_of, rows):
     result = source_mix(spark, source_of(documents=rows)).collect()

@@ -5,7 +5,7 @@ from sentencepiece import SentencePieceProcessor
 
 from corpus_pipeline import STAGES, keep_known_languages, run
 from tallyhouse.llm.queries import PIECE_MODEL, tokenizer_file
-from tallyhouse.sources.folders import materialise
+from tallyhouse.sources.folders import Folder, materialise, work_area
 from tests.llm.corpus import ODD_TEXTS, prose
 
 
@@ -21,7 +21,7 @@ def test_every_stage_takes_effect(spark, frame_of):
 
     results, columns = [], docs.columns
     for name, stage in STAGES:
-        assert docs.columns == columns
+        assert docs.columns == columns + ["position", "epoch"] * (name == "sentencepiece")
         docs = materialise(stage(spark, docs, "unused"), name)
         results.append(docs.collect())
     identified, distinct, redacted, mixed, encoded = results
@@ -36,9 +36,10 @@ def test_every_stage_takes_effect(spark, frame_of):
     # Of 9,300 words, the first source supplies twice its 3,200 and the second the rest.
     assert Counter(row.source for row in mixed) == {"a": 64, "b": 29}
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
-    assert Counter((row.doc_id, library.decode(row.piece_ids)) for row in encoded) == Counter(
-        (row.doc_id, row.text) for row in mixed
-    )
+    schedule = {row.position: (row.doc_id, row.epoch, row.text) for row in mixed}
+    assert len(schedule) == len(mixed) == len(encoded)
+    for row in encoded:
+        assert schedule.pop(row.position) == (row.doc_id, row.epoch, library.decode(row.piece_ids))
 
 
 @pytest.mark.parametrize(
@@ -65,5 +66,8 @@ def test_without_labels_only_texts_without_letters_are_rejected(spark, frame_of)
     assert [row.doc_id for row in keep_known_languages(spark, docs, "unused").collect()] == [1]
 
 
-def test_an_empty_corpus_gives_an_empty_result(spark, source_of):
-    assert run(spark, source_of(documents=[])).collect() == []
+def test_an_empty_corpus_gives_an_empty_result_beside_one_work_folder(spark, source_of, caplog):
+    with work_area(spark, "test") as area:
+        assert run(spark, source_of(documents=[])).collect() == []
+    work, result = sorted(Folder(spark, area).names())
+    assert f"{area}/{work}" in caplog.text and result.startswith("sentencepiece")
