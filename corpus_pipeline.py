@@ -2,12 +2,14 @@
 
 Each stage takes the session, all that the stage before it kept, and the folder of source tables.
 Its result is written as Parquet and read again, so a lost executor costs at most one stage. All but
-the last return the columns that they were given.
+the last return the columns that they were given. The mix adds ``position`` and ``epoch``: sort the
+result by ``position`` to read it in the order of the schedule.
 
     spark-submit corpus_pipeline.py SOURCE TARGET
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,9 @@ from tallyhouse.llm.pieces import encode_pieces
 from tallyhouse.llm.queries import PIECE_MODEL, read_table, tokenizer_file, training_mix
 from tallyhouse.llm.text_dedup import drop_near_duplicates
 from tallyhouse.session import build_session
-from tallyhouse.sources.folders import materialise
+from tallyhouse.sources.folders import materialise, work_area
+
+log = logging.getLogger(__name__)
 
 # Below this share of typical n-grams, a text is in none of the corpus's languages.
 MIN_LANGUAGE_SCORE = 0.3
@@ -28,7 +32,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents in no language that the labelled ones teach, and fill in missing labels.
 
     Texts that are null or have no letter go. If no document has a label, there is nothing to judge
-    by, and all others stay. Repeated rows and further columns pass through.
+    by, and all others stay. Repeated rows and further columns pass through, a very long text is
+    judged whole, and an empty table gives no rows.
     """
     filters = learn_languages(docs)
     if not filters.languages:
@@ -42,21 +47,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares 80 % of its five-word shingles.
 
-    Null and blank texts are no one's duplicates. Of repeated rows one stays.
+    Null and blank texts are no one's duplicates. Of repeated rows one stays, with its further
+    columns. Very long texts are compared whole, and an empty table gives no rows.
     """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. Every row stays, and a null text stays null."""
+    """Replace personal data by placeholders, and count the characters anew.
+
+    Every row stays, repeated or not, with its further columns, and a null text stays null. A very
+    long text is searched whole in bounded portions. An empty table gives no rows.
+    """
     redacted = redact_personal_data(docs, fit_corpus(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out as the training mix: in its order, each up to twice or not at all.
+    """Take each document up to twice, each time with its ``epoch`` and ``position`` in the mix.
 
-    Documents without words are not taken. A null source is a source of its own.
+    Documents without words are not taken, and a very long one is taken whole. A null source is a
+    source of its own, and repeated rows are one document. Further columns pass through unless they
+    have the new names. An empty table gives no rows.
     """
     return training_mix(docs).apply(docs)
 
@@ -64,7 +76,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put each row's ``piece_ids`` in place of its text, and say if they decode to it again.
 
-    A null text gives null ids. Columns named like the new ones are replaced.
+    A document's repeats lie side by side and are encoded once. A null text gives null ids, an empty
+    one none, and a very long one all of its ids. Columns named like the new ones are replaced, and
+    an empty table gives no rows.
     """
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL), verify=True).drop("text")
 
@@ -79,11 +93,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. An empty table gives an empty result."""
+    """Apply the stages to the folder's ``documents``. An empty table gives an empty result.
+
+    All intermediate tables lie below one folder, which is logged. Some hold texts that are not yet
+    redacted. The result is stored apart from them, so that folder can be retired at once.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with work_area(spark, "pipeline") as area:
+        log.warning("intermediate tables, some with unredacted text, go to %s", area)
+        for name, stage in earlier:
+            docs = materialise(stage(spark, docs, sf_dir), name)
+    return materialise(last_stage(spark, docs, sf_dir), last_name)
 
 
 if __name__ == "__main__":
