@@ -20,7 +20,6 @@ from tallyhouse.llm.words import WordMemo, Words, extend_hash
 from tallyhouse.sources.folders import materialise
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
 
 _LONGEST_NGRAM = 5
 _PROBES = 3
@@ -122,22 +121,23 @@ def learn_languages(
     filter_bits: int = 1 << 20,
     min_rate: float = 2e-6,
     min_share: float = 0.5,
+    max_languages: int = 512,
 ) -> LanguageFilters:
     """Build the filters from about ``sample_texts`` texts per language, picked by their hash.
 
     A language holds an n-gram that makes up at least ``min_rate`` of its n-grams, and at least
     ``min_share`` of what it makes up in any other. The first rule bounds a filter's load; the
-    second keeps out quotations and wrong labels. The model takes ``filter_bits`` per language, for
-    at most ``MAX_LANGUAGES``.
+    second keeps out quotations and wrong labels. The model takes ``filter_bits`` per language and
+    is sent to every worker, so more than ``max_languages`` are refused.
 
     Rows with a null text or language teach nothing, and a repeated text counts once. Without any
     text that has a letter, the model knows no language.
     """
     rows = labelled.select(F.col(language_column).cast("string"), text_column).toDF("lang", "text")
     rows = rows.dropna()
-    sizes = dict(rows.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"{language_column} has more than {MAX_LANGUAGES} values")
+    sizes = dict(rows.groupBy("lang").count().take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"{language_column} has more than {max_languages} values")
     if not sizes:
         return LanguageFilters.side_by_side({}, filter_bits)
 
@@ -185,7 +185,8 @@ def identify_languages(
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language
     was learned. Ties go to the language with more labelled rows, then to the first by name. Every
-    row, repeated or not, keeps its other columns; columns named like the new ones are replaced.
+    row, repeated or not, keeps its other columns; columns named like the new ones are replaced. An
+    empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     return with_fields(

@@ -1,4 +1,6 @@
+import re
 import zlib
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -29,6 +31,32 @@ def test_held_out_accuracy_on_the_sample(spark, tables):
     assert sum(held_out) >= 0.97 * len(held_out)
 
 
+def ngrams_of(text):
+    runs = [f" {run} " for run in re.findall(r"[^\W\d_]+", text.lower())]
+    every = (run[to - n : to] for run in runs for n in range(1, 6) for to in range(n, len(run) + 1))
+    return [ngram for ngram in every if ngram != " "]
+
+
+def test_the_filters_decide_like_exact_sets_of_ngrams(frame_of):
+    counts = defaultdict(Counter)
+    for _, text, language in labelled():
+        counts[language].update(ngrams_of(text))
+    totals = {language: found.total() for language, found in counts.items()}
+
+    def is_typical(ngram, language):
+        rates = {other: found[ngram] / totals[other] for other, found in counts.items()}
+        return rates[language] >= max(0.5 * max(rates.values()), 2e-6)
+
+    mixed = [f"{prose(n, n, 'north')} {prose(40 - n, n, 'south')} qq" for n in range(0, 41, 3)]
+    texts = [*mixed, prose(30, 999, "east")]
+    found = learn_languages(frame_of(documents=labelled())).identify(pa.array(texts)).to_pylist()
+    for text, verdict in zip(texts, found):
+        ngrams = ngrams_of(text)
+        shares = {name: sum(is_typical(n, name) for n in ngrams) / len(ngrams) for name in counts}
+        assert verdict["lang_pred"] == max(shares, key=shares.get)
+        assert verdict["score"] == pytest.approx(max(shares.values()), abs=0.003)
+
+
 def test_held_out_labels_teach_nothing(spark, source_of):
     rows = [(n, text, "leak" if is_held_out(n) else lang) for n, text, lang in labelled()]
     result = document_languages(spark, source_of(documents=rows)).collect()
@@ -61,6 +89,8 @@ def test_more_languages_than_bits_in_a_byte(frame_of):
     docs = frame_of(documents=rows)
     result = identify_languages(docs, learn_languages(docs)).collect()
     assert all(row.lang_pred == row.lang for row in result)
+    with pytest.raises(ValueError, match="more than 10 values"):
+        learn_languages(docs, max_languages=10)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "no label")], [(1, "123", "digits")]])
