@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.fragments import CODE, Fragment, interleave
 from tallyhouse.llm.tasks import map_batches, map_groups, quoted, slices, with_fields
-from tallyhouse.llm.vocabularies import Vocabulary, word_starts
+from tallyhouse.llm.vocabularies import Vocabulary, WordCutter
 from tallyhouse.llm.words import WordMemo, Words, bounds_of
 from tallyhouse.sources.folders import materialise
 from tallyhouse.sources.shaping import append_by_name
@@ -56,8 +56,8 @@ class Alignment:
     def pairs(self) -> DataFrame:
         """Each linked ``a_id`` and ``b_id``, its ``count``, and if that ``is_best`` for the B id.
 
-        Of two tokens that end together, one is a suffix of the other. So the vocabularies bound this
-        table, at about a row for each of their bytes, however large the corpus is.
+        Of two tokens that end together, one is a suffix of the other. So the vocabularies bound
+        this table, at about a row for each of their bytes, however large the corpus is.
         """
         counts = map_batches(self.packed.select("codes"), _count_links, "link long, count long")
         pairs = (
@@ -94,7 +94,8 @@ def align_tokens(
     """Encode a space and each whole text with both tokenizers, and cut where both end a token.
 
     Texts longer than ``chunk_bytes`` are shared among tasks, and each level of the tree adds up
-    ``fan_in`` fragments. Neither changes the result. Only a single word is never shared.
+    ``fan_in`` fragments. Neither changes the result. Only a run in which every two neighbouring
+    characters might be one token, like ``abab...``, always goes to one task.
 
     A text has no tokens if it is null or empty, or if either tokenizer's tokens do not spell its
     bytes. The strings of special tokens are plain text. Every row gets a result and counts among
@@ -103,7 +104,8 @@ def align_tokens(
     """
     if chunk_bytes < 1 or fan_in < 2:
         raise ValueError("a chunk needs a byte, and a level must add up at least two fragments")
-    aligner = docs.sparkSession.sparkContext.broadcast(_Aligner(a, b))
+    cutter = WordCutter([a, b])
+    aligner = docs.sparkSession.sparkContext.broadcast(_Aligner(a, b, cutter))
     align = partial(_align_chunks, aligner)
     texts = docs.select(
         F.col(quoted(id_column)).cast("long").alias("id"),
@@ -118,7 +120,8 @@ def align_tokens(
     long = texts.where(F.length("words") > chunk_bytes)
     long = long.withColumn("text_no", F.monotonically_increasing_id())
     # Written before the shuffle, so that a text keeps its number when a task is run again.
-    chunks = materialise(map_batches(long, partial(_cut_texts, chunk_bytes), _CHUNK), "chunks")
+    cut = partial(_cut_texts, cutter, chunk_bytes)
+    chunks = materialise(map_batches(long, cut, _CHUNK), "chunks")
     if parts := chunks.agg(F.max("parts")).first()[0]:
         spread = chunks.hint("rebalance", "text_no", "part")
         level = _stored(map_batches(spread, align, _FRAGMENT))
@@ -158,7 +161,9 @@ def _fragment_columns(places: pa.Table | pa.RecordBatch, fragments: list[Fragmen
     return columns | {"faithful": [each.faithful for each in fragments]}
 
 
-def _cut_texts(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_texts(
+    cutter: WordCutter, chunk_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Cut at every ``chunk_bytes`` bytes, except within a word that is longer than that.
 
     A chunk carries the whole ``words`` that its range touches, since their tokens depend on them.
@@ -166,7 +171,7 @@ def _cut_texts(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for batch in batches:
         for row in range(len(batch)):
             text = batch["words"][row].as_py()
-            starts = np.flatnonzero(word_starts(np.frombuffer(text, np.uint8)))
+            starts = np.flatnonzero(cutter.starts(np.frombuffer(text, np.uint8)))
             cuts = np.append(np.arange(0, len(text), chunk_bytes), len(text))
             before = starts[starts.searchsorted(cuts, "right") - 1]
             after = starts[starts.searchsorted(cuts)]
@@ -195,8 +200,9 @@ def _align_chunks(
 class _Aligner:
     """Turns chunks into fragments. A worker encodes and aligns each distinct word only once."""
 
-    def __init__(self, a: Vocabulary, b: Vocabulary):
+    def __init__(self, a: Vocabulary, b: Vocabulary, cutter: WordCutter):
         self._vocabularies = a, b
+        self._cutter = cutter
         self._memo = WordMemo()
 
     def fragments(
@@ -204,7 +210,7 @@ class _Aligner:
     ) -> Iterator[Fragment]:
         data = np.frombuffer(b"".join(chunks), np.uint8)
         bounds = bounds_of([len(chunk) for chunk in chunks])
-        is_start = word_starts(data)
+        is_start = self._cutter.starts(data)
         is_start[bounds] = True
         cuts = np.flatnonzero(is_start).astype(np.int32)
         each = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

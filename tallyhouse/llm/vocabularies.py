@@ -1,16 +1,18 @@
 """Tokenizers whose tokens spell the bytes of a text, so that two of them can be aligned.
 
-Both kinds start afresh at the offsets that ``word_starts`` finds. A text can therefore be encoded
+Both kinds start afresh at the offsets that a ``WordCutter`` finds. A text can therefore be encoded
 word by word, or chunk by chunk, and still get the ids that it gets as a whole.
 """
 
 import json
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -22,21 +24,11 @@ _PROBE = "  It's one\ttest ,\r\n\n of  12 words "
 # Appended to a serialised SentencePiece model, this field turns its added space off.
 _ADD_NO_SPACE = b"\x1a\x02\x18\x00"
 
-# The bytes that a white space character can begin with in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# What the byte-level split pattern treats specially: contractions, and Unicode's white space.
+_CONTRACTIONS = b"'s 't 're 've 'm 'll 'd".split()
+_WHITE_SPACE = [*filter(str.isspace, map(chr, range(0x3001))), "\u180e"]
 
-
-def word_starts(data: np.ndarray) -> np.ndarray:
-    """For each offset of some UTF-8, its end included, whether no token or rule reaches across it.
-
-    That holds before a single space or a line end, if no more white space follows.
-    """
-    is_start = np.zeros(len(data) + 1, bool)
-    before, here, after = data[:-2], data[1:-1], data[2:]
-    is_break = (here == ord(" ")) & (before != ord(" ")) | (here == ord("\n"))
-    is_start[1:-2] = is_break & ~_MAY_BEGIN_SPACE[after]
-    is_start[[0, -1]] = True
-    return is_start
+_CONTINUATION_BYTES = range(0x80, 0xC0)
 
 
 class Vocabulary(ABC):
@@ -107,9 +99,6 @@ class PieceVocabulary(Vocabulary):
         model = SentencePieceProcessor(model_proto=self._definition)
         if model.normalize(_PROBE) != f" {_PROBE}".replace(" ", _MARK):
             raise ValueError(f"{model_file} does not add one space and keep all others")
-        pieces = model.id_to_piece(list(range(len(model))))
-        if any(_MARK in piece.lstrip(_MARK) or "\n" in piece != "\n" for piece in pieces):
-            raise ValueError(f"{model_file} has pieces that reach across words or lines")
 
     def encode(self, words: list[str]) -> pa.ListArray:
         return pa.array(self._model.encode(words, num_threads=1), NUMBERS)
@@ -127,3 +116,33 @@ class PieceVocabulary(Vocabulary):
     @cached_property
     def _model(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._definition + _ADD_NO_SPACE)
+
+
+class WordCutter:
+    """Finds the offsets at which some tokenizers can all start afresh.
+
+    No token reaches across two bytes that stand side by side in none of the vocabularies' entries.
+    Nor does the split pattern look across, unless white space ends or an apostrophe begins there.
+    That cuts at blanks and most punctuation, and also within texts that have neither.
+    """
+
+    def __init__(self, vocabularies: Iterable[Vocabulary]):
+        self._may_cut = np.ones((256, 256), bool)
+        for entries in (pa.array(_CONTRACTIONS), *(each.surfaces for each in vocabularies)):
+            data = np.frombuffer(b"".join(entries.to_pylist()), np.uint8)
+            entry = np.repeat(np.arange(len(entries)), pc.binary_length(entries).to_numpy())
+            is_within = entry[:-1] == entry[1:]
+            self._may_cut[data[:-1][is_within], data[1:][is_within]] = False
+        self._may_cut[:, [ord("'"), *_CONTINUATION_BYTES]] = False
+        self._may_end_space = np.zeros((256, 256), bool)
+        for *leading, last in map(str.encode, _WHITE_SPACE):
+            self._may_end_space[leading[-1] if leading else slice(None), last] = True
+
+    def starts(self, data: np.ndarray) -> np.ndarray:
+        """For each offset of some UTF-8, its end included, whether a word starts there."""
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        is_start = np.ones(len(data) + 1, bool)
+        is_start[1:-1] = self._may_cut.ravel()[pairs]
+        is_start[2:-1] &= ~self._may_end_space.ravel()[pairs[:-1]]
+        is_start[1:-1][:1] = False
+        return is_start

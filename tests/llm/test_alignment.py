@@ -6,7 +6,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -15,16 +15,21 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.alignment import align_tokens
 from tallyhouse.llm.fragments import Fragment, interleave
 from tallyhouse.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, token_alignment, tokenizer_file
-from tallyhouse.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary
+from tallyhouse.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary, WordCutter
 from tests.llm.corpus import ODD_TEXTS, prose
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def vocabularies():
     a = ByteLevelVocabulary(tokenizer_file(BYTE_TOKENIZER))
     return a, PieceVocabulary(tokenizer_file(PIECE_MODEL))
 
 
+@pytest.fixture(scope="module")
+def cutter(vocabularies):
+    return WordCutter(vocabularies)
+
+
 @pytest.fixture(scope="module")
 def plain_groups():
     """Align one whole text by the two libraries, token by token."""
@@ -104,7 +109,8 @@ def test_odd_texts_align_as_by_the_libraries(
 ):
     draw = random.Random(0)
     spaces = [*"   \n\n\t\r\x85\x1f  　", "\r\n"]
-    parts = [*spaces, *"ab1.;)é漢🙂", "'s", "the", "ка", "<|endoftext|>", "</s>"]
+    parts = [*spaces, *"abqZ1.;)'’éの漢🙂", "'s", "re", "ll", "the", "ка"]
+    parts += ["<|endoftext|>", "</s>"]
     texts = [
         *ODD_TEXTS,
         *("".join(draw.choices(parts, k=draw.randint(1, 40))) for _ in range(600)),
@@ -120,6 +126,22 @@ def test_odd_texts_align_as_by_the_libraries(
     assert sorted(map(str, found)) == sorted(str((id_, plain_groups(text))) for id_, text in rows)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text(min_size=1) | st.text("  \n\r\xa0\u2003''stl1.,é漢", min_size=1))
+def test_a_text_gets_the_same_ids_word_by_word(vocabularies, cutter, text):
+    data = f" {text}".replace("▁", "_").encode()
+    cuts = np.flatnonzero(cutter.starts(np.frombuffer(data, np.uint8)))
+    words = [data[start:end].decode() for start, end in pairwise(cuts)]
+    for vocabulary in vocabularies:
+        assert vocabulary.encode(words).values == vocabulary.encode([data.decode()]).values
+
+
+@pytest.mark.parametrize("part", ["漢字文本没有空格", '{"key":[1,2]}', "aGVsbG8gd29ybGQ9"])
+def test_texts_without_blanks_can_be_cut_too(cutter, part):
+    cuts = np.flatnonzero(cutter.starts(np.frombuffer(part.encode() * 100, np.uint8)))
+    assert np.diff(cuts).max() < 16
+
+
 def test_a_very_long_text_is_shared_among_tasks(spark, source_of, plain_groups):
     rows = [(1, prose(250_000, 1, "south")), (2, "ab" * 50_000), (3, "short")]
     found = token_alignment(spark, source_of(documents=rows)).collect()
