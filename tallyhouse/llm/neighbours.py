@@ -13,7 +13,7 @@ shard whose vectors are too short to beat a query's score never sees that query.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.folders import materialise
 
 # A window reaches this many times the search radius, on a sphere whose diameter is 2.
-_WINDOW = 1.15
+_WINDOW = 1.5
 _FIRST_RADIUS = 0.25
 _GROWTH = 1.5
 _DIAMETER = 2.0
@@ -50,6 +50,7 @@ _FIRST_SHELL_ROWS = 128
 _SHELL_ROWS = 2048
 _QUERY_ROWS = 4096
 _WAVE_GROWTH = 8
+_TRIALS = 4096
 _FOUND = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
 
 
@@ -57,7 +58,7 @@ _FOUND = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float6
 class _Search:
     k: int
     projections: int
-    needed: int
+    miss: float
     seed: int
     verified: Accumulator | None
 
@@ -69,7 +70,7 @@ def nearest_neighbours(
     *,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    projections: int = 192,
+    projections: int = 128,
     miss: float = 0.05,
     shard_values: int = 1 << 24,
     seed: int = 0,
@@ -90,9 +91,9 @@ def nearest_neighbours(
     component, take no part. Vectors of different lengths are not compared. Rows that repeat an id
     are one row. Other columns are ignored, and an empty table on either side gives no rows.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    search = _Search(k, projections, collisions_needed(projections, _WINDOW, miss), seed, verified)
+    if k < 1 or not 0 < miss < 1:
+        raise ValueError("k must be at least 1, and the chance of a miss between 0 and 1")
+    search = _Search(k, projections, miss, seed, verified)
     indexed, asking = (_usable(side, id_column, vector_column) for side in (embeddings, queries))
     cores = embeddings.sparkSession.sparkContext.defaultParallelism
     indexed, shards = _by_length(indexed, projections, shard_values, cores)
@@ -180,6 +181,7 @@ class _Shortlists:
     def __init__(self, rows: pa.RecordBatch, lines: np.ndarray, search: _Search):
         self._queries = queries = _Vectors.of(rows)
         self._search = search
+        self._needed = _collisions_needed(*lines.shape, search.miss, search.seed)
         self._centres = queries.values / queries.lengths[:, None] @ lines[:-1]
         self._to_beat = rows["to_beat"].fill_null(-np.inf).to_numpy().copy()
         self._best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
@@ -193,7 +195,7 @@ class _Shortlists:
         asking = np.flatnonzero(highest >= self._to_beat)
         while len(asking):
             reach = np.where(radius < _DIAMETER, _WINDOW * radius, np.inf)[asking]
-            collides = index.colliding(self._centres[asking], reach, self._search.needed)
+            collides = index.colliding(self._centres[asking], reach, self._needed)
             query, point = np.nonzero(collides & ~verified[asking])
             query = asking[query]
             verified[query, point] = True
@@ -226,6 +228,21 @@ class _Shortlists:
         return pa.record_batch([self._queries.ids[query], ids, scores], schema=_FOUND)
 
 
+@lru_cache(maxsize=8)
+def _collisions_needed(dimension: int, projections: int, miss: float, seed: int) -> int:
+    """The count that all but a share ``miss`` of the points at the search radius reach.
+
+    Orthogonal lines make counts steadier than the binomial law says, so they are tried out in
+    random directions. The law serves where a miss is too rare to be seen that way.
+    """
+    if miss * _TRIALS < 20:
+        return collisions_needed(projections, _WINDOW, miss)
+    offsets = np.random.default_rng(seed).standard_normal((_TRIALS, dimension))
+    offsets /= np.linalg.norm(offsets, axis=1, keepdims=True)
+    counts = (np.abs(offsets @ directions(dimension, projections, seed)) <= _WINDOW).sum(axis=1)
+    return int(np.quantile(counts, miss, method="lower"))
+
+
 def _places_in_runs(ascending: np.ndarray) -> np.ndarray:
     return np.arange(len(ascending)) - ascending.searchsorted(ascending)
 

@@ -5,9 +5,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.llm import embedding_dedup, neighbours
 from tallyhouse.llm.embedding_dedup import embedding_duplicates
 from tallyhouse.llm.neighbours import nearest_neighbours
 from tallyhouse.llm.queries import duplicate_embeddings, embedding_neighbours
+from tallyhouse.llm.shards import sweep
+from tallyhouse.llm.tasks import map_groups
 from tallyhouse.llm.vectors import SortedProjections
 from tests.llm.corpus import smallest_ids
 
@@ -53,6 +56,22 @@ def test_duplicate_groups_equal_brute_force(frame_of, as_if_huge, block_rows):
     assert sorted(result.collect()) == brute_force_groups(vectors, labels, 0.93)
 
 
+def test_in_a_group_of_many_deals_only_candidates_vectors_are_fetched(frame_of, monkeypatch):
+    random, sent = np.random.default_rng(4), {}
+    vectors = list(random.standard_normal((3000, 64)))
+    vectors = np.array(vectors + [turned(vectors[n], 0.931, random) for n in range(200)], "f4")
+
+    def counting(rows, *rest):
+        sent["vector" in rows.columns] = rows.count()
+        return map_groups(rows, *rest)
+
+    monkeypatch.setattr(embedding_dedup, "map_groups", counting)
+    frame = frame_of(embeddings=list(enumerate(vectors.tolist())))
+    result = embedding_duplicates(frame, block_rows=128)
+    assert sorted(result.collect()) == brute_force_groups(vectors, np.zeros(3200), 0.93)
+    assert sent[True] == 400 and sent[False] > 10 * 3200
+
+
 def test_odd_vectors_link_with_nothing(spark, source_of):
     alone = [(vector, 1) for vector in UNUSABLE * 2] + [([1.0, 2.0], None)] * 2
     alone += [([1.0, 2.0, 0.0], 1), ([1.0, 2.0], 2), ([-1.0, -2.0], 1)]
@@ -88,17 +107,41 @@ def test_recall_on_the_sample(spark, tables):
     assert recall(result, table["vec_id"], table["embedding"], 20) >= 0.95
 
 
-@pytest.mark.parametrize("dimension, tile_rows", [(2, 200), (40, 10_000)])
-def test_recall_with_unequal_lengths_and_many_copies(frame_of, dimension, tile_rows):
+@pytest.mark.parametrize("dimension, shard_rows", [(2, 200), (40, 10_000)])
+def test_recall_with_unequal_lengths_and_many_copies(frame_of, dimension, shard_rows):
     random = np.random.default_rng(5)
     vectors = random.standard_normal((4500, dimension)) * random.lognormal(0, 0.7, (4500, 1))
     vectors[random.random(4500) < 0.33] = 4 * vectors[7]
     vectors = vectors.astype(np.float32)
     frame = frame_of(embeddings=list(enumerate(vectors.tolist())))
-    result = nearest_neighbours(frame, frame.where("vec_id % 20 = 0"), 10, tile_rows=tile_rows)
+    values = shard_rows * (dimension + 128)
+    result = nearest_neighbours(frame, frame.where("vec_id % 20 = 0"), 10, shard_values=values)
     assert recall(result.collect(), range(4500), vectors, 10) >= 0.95
 
 
+@pytest.mark.parametrize("spread, visits, products", [(0, 1, 0.25), (1, 0.3, 0.1)])
+def test_shards_are_built_once_and_later_ones_profit_from_the_scores_of_earlier_ones(
+    spark, frame_of, monkeypatch, spread, visits, products
+):
+    random, sent = np.random.default_rng(6), []
+    vectors = random.standard_normal((6000, 16))
+    vectors *= random.lognormal(0, spread, (6000, 1)) / np.linalg.norm(vectors, axis=1)[:, None]
+    vectors = vectors.astype(np.float32)
+
+    def counting(rows, queries, *rest):
+        sent.append((rows.count(), queries.count()))
+        return sweep(rows, queries, *rest)
+
+    monkeypatch.setattr(neighbours, "sweep", counting)
+    frame = frame_of(embeddings=list(enumerate(vectors.tolist())))
+    options = {"shard_values": 500 * (16 + 128), "verified": spark.sparkContext.accumulator(0)}
+    result = nearest_neighbours(frame, frame.where("vec_id % 20 = 0"), 10, **options)
+    assert recall(result.collect(), range(6000), vectors, 10) >= 0.95
+    indexed, asked = map(sum, zip(*sent))
+    assert indexed == 6000 and asked <= visits * 300 * 12
+    assert options["verified"].value < products * 300 * 6000
+
+
 def test_few_candidates_are_all_returned_with_ties_to_the_smaller_id(spark, source_of):
     rows = [(-20, [1.0, 0.0]), (3, [2.0, 5.0]), (3, [2.0, 5.0]), (2, [2.0, -1.0]), (1, [-1.0, 0.0])]
     rows += [(4, [9.0, 9.0, 9.0]), (None, [9.0, 9.0])]
