@@ -6,8 +6,8 @@ projections tells near pairs from the rest. Only pairs that reach the calibrated
 
 Counting is done in tiles of bounded size. To keep the tiles from growing with the square of a
 group, a large group is first dealt into cells by the signs of further projections, as many times
-over as the accepted chance of a miss demands. Tiles get only ids and projections of one byte each. A
-vector itself is fetched just to those tiles in which it has a candidate.
+over as the accepted chance of a miss demands. Tiles get only ids and projections of one byte each.
+A vector itself is fetched just to those tiles in which it has a candidate.
 """
 
 import math

@@ -106,7 +106,8 @@ def test_a_rule_that_makes_no_sense_is_refused(rule):
 
 
 def test_very_long_texts_are_counted_whole_also_behind_a_filter(frame_of):
-    texts = [clean(300_000) + " " + clean(50), "x " * 200_000, "y" * 2_000_000, "\n" * 500_000]
+    texts = [clean(300_000) + " " + clean(50), "x " * 200_000, "y" * 2_000_000]
+    texts.append("\n".join(str(n % 150_000) for n in range(200_000)))
     assessed = assess_quality(frame_of(documents=list(enumerate(texts)))).where("n_words >= 0")
     columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words".split()
     assert as_dict(assessed.select(*columns)) == {
