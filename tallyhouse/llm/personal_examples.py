@@ -19,13 +19,14 @@ from tallyhouse.llm.personal_words import (
 )
 
 # In a frame, _ is the mention, * a made-up word, and any other word stands for one of its class.
-_NAME_FRAMES = (
-    *("title _", "title _", "title title _", "greeting title _", "greeting _", "small greeting _"),
+_TITLE_FRAMES = ("title _", "title _", "title title _", "greeting title _")
+_PERSON_FRAMES = (
     *("role _", "possessive role _", "role is _", "role naming _", "naming _", "being_called _"),
     *("possessive naming is _", "meeting _", "calling _", "talking to _", "greeting to _"),
     *("authoring by _", "saying _", "_ saying", "_ is saying", "_ possessive role"),
-    *("_ meeting", "i am _"),
+    *("_ meeting", "i am _", "greeting _", "small greeting _"),
 )
+_NAME_FRAMES = _TITLE_FRAMES + _PERSON_FRAMES
 _PLAIN_FRAMES = (
     *("_", "_", "_", "_", "_", "preposition _", "to _", "by _", "is _"),
     *("* am _", "* particle _"),
@@ -115,8 +116,15 @@ def _acquaintance(draw: random.Random) -> list[_Mention]:
     return _named(draw, _PLAIN_FRAMES * 2 + _NAME_FRAMES, *names)
 
 
+def _passer_by(draw: random.Random) -> list[_Mention]:
+    """One word that comes once, so that its cue has to carry all the weight."""
+    return [(draw.choice([*_NAME_FRAMES, *["greeting _"] * 3]), _word(draw).title(), "name")]
+
+
 def _friend(draw: random.Random) -> list[_Mention]:
-    return [(draw.choice(_PLAIN_FRAMES), _one_of(draw, "given").title(), "name")]
+    """Someone who comes once and without a cue, but has a common first name."""
+    name = " ".join([_one_of(draw, "given"), _word(draw)][: draw.randint(1, 2)])
+    return [(draw.choice(_PLAIN_FRAMES), name.title(), "name")]
 
 
 def _noble(draw: random.Random) -> list[_Mention]:
@@ -162,13 +170,24 @@ def _no_one(draw: random.Random) -> list[_Mention]:
     institution = f"{patron} {_one_of(draw, 'body', 'place', 'thing')}"
     post = f"{_word(draw)} {_one_of(draw, 'role', 'addressee')}"
     word = _one_of(draw, "addressee", "title", "role", "date", "body", "small", "article", "i")
-    frame = draw.choice([*_NAME_FRAMES[4:], *_PLAIN_FRAMES[:6], "greeting _", "greeting _"])
+    frame = draw.choice([*_PERSON_FRAMES, *_PLAIN_FRAMES[:6], "greeting _", "greeting _"])
     return [(frame, draw.choice([institution, institution, post, word, word]).title(), None)]
 
 
+def _acronym(draw: random.Random) -> list[_Mention]:
+    parts = (_word(draw)[: draw.randint(2, 4)].upper() for _ in range(draw.randint(1, 2)))
+    return [(draw.choice(_PERSON_FRAMES), draw.choice("-- ").join(parts), None)]
+
+
+def _homonym(draw: random.Random) -> list[_Mention]:
+    """A surname all by itself, which may as well be an ordinary word or a place."""
+    return [(draw.choice(_PLAIN_FRAMES), _one_of(draw, "surname").title(), None)]
+
+
 def _refrain(draw: random.Random) -> list[_Mention]:
     letters = [f"{_word(draw)[0]}."] * draw.choice([0, 0, 1, 2])
-    return [("_", " ".join(letters + [_word(draw)] * draw.choice([1, 1, 1, 3, 20])).title(), None)]
+    words = [_affixed(draw, 0.25)] * draw.choice([1, 1, 1, 3, 20])
+    return [("_", " ".join(letters + words).title(), None)]
 
 
 def _figure(draw: random.Random) -> list[_Mention]:
@@ -190,8 +209,9 @@ def _table(draw: random.Random) -> list[_Mention]:
 
 
 _SUBJECTS: tuple[Callable[[random.Random], list[_Mention]], ...] = (
-    *(_stranger, _stranger, _stranger, _acquaintance, _friend, _noble, _correspondent),
-    *(_caller, _caller, _payer, _topic, _topic, _topic, _refrain),
+    *(_stranger, _stranger, _stranger, _passer_by, _passer_by, _acquaintance, _friend, _friend),
+    *(_noble, _correspondent, _caller, _caller, _payer),
+    *(_topic, _topic, _topic, _acronym, _homonym, _refrain, _refrain),
     *(_no_one, _no_one, _no_one, _figure, _figure, _figure, _figure, _table),
 )
 

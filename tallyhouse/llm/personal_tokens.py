@@ -190,23 +190,37 @@ class Tokens:
         tells_kind = _is_among(left, "calling", "phone", "card", "reference")
         nearest = np.take_along_axis(left * tells_kind, tells_kind.argmax(axis=0)[None], 0)[0]
         is_dialable = (digits >= 7) & (digits <= 12)
-        links = _is_among(left, *LINKING)
+        links, introduces = _is_among(left, *LINKING), _is_among(left, *personal_words.INTRODUCING)
+        is_sequel = _is_among(right, *personal_words.FOLLOWING) & ~_is_among(left[0], "article")
+        ends = own[firsts][member], own[lasts][member]
+        # These are cues only where they hold a telling class, or many weak ones would add up.
+        either = np.stack(
+            [
+                _feature(4, group, left[0]),
+                _feature(5, group, *left[:2]) * links[0],
+                _feature(6, group, *left[:3]) * links[0] * links[1],
+                _feature(7, group, right[0]),
+                _feature(8, group, *right) * _is_among(right[0], *LINKING),
+                _feature(9, own),
+                _feature(10, *ends, length > 0),
+            ]
+        )
+        is_name = _is_among(np.stack([own, *ends]), "given", "surname")
+        tells = np.vstack(
+            [np.logical_or.accumulate(introduces[:3]), is_sequel, is_name[0], is_name[1:].any(0)]
+        )
         cues = (
             _feature(1, shape) * (group > 0),
             _feature(2, group, matched) * (matched > 0),
             _feature(3, nearest, is_dialable) * (digits > 0),
-            _feature(4, group, left[0]),
-            _feature(5, group, *left[:2]) * links[0],
-            _feature(6, group, *left[:3]) * links[0] * links[1],
-            _feature(7, group, right[0]),
-            _feature(8, group, *right) * _is_among(right[0], *LINKING),
-            _feature(9, own),
-            _feature(10, own[firsts][member], own[lasts][member], length > 0),
+            *either * tells,
         )
+        # A listed word is judged by its class alone, or chance would set it apart from the others.
         doubts = (
+            *extend_hash(either, 0) * ~tells,
             _feature(11, shape),
-            _feature(12, self._hashed(codes)),
-            _feature(13, group, self._hashed(before[0])),
+            _feature(12, self._hashed(codes)) * (own < len(_BY_FORM)),
+            _feature(13, group, self._hashed(before[0])) * (left[0] < len(_BY_FORM)),
             _feature(14, own[lasts][member], length, digits),
             _feature(15, group, is_repeated, follows, left[0] > 0),
         )

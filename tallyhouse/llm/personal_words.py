@@ -83,8 +83,8 @@ _CLASSES = {
         manuel pedro pablo diego maría maria carmen ana isabel lucía elena marta sara marco giuseppe
         giulia lars erik anders johan karin ingrid eva ivan dmitri olga natalia piotr mohammed
         muhammad ahmed ali omar hassan fatima aisha raj rahul amit priya wei hiroshi yuki steve dave
-        jim joe dan ben sam matt nick andy tony greg jeff alex ian alan neil sean gary liz beth jenny
-        katie carol diane ruth caroline charlotte natalie nicole megan fiona""",
+        jim joe dan ben sam matt nick andy tony greg jeff alex ian alan neil sean gary liz beth
+        jenny katie carol diane ruth caroline charlotte natalie nicole megan fiona""",
     "surname": """smith jones williams brown taylor davis davies miller moore clark lewis walker
         wright evans roberts harris martin lee müller schmidt schneider fischer weber meyer becker
         dubois dupont durand moreau garcía garcia silva rossi wang li zhang chen liu kim nguyen
@@ -95,6 +95,13 @@ WORD_CLASSES = {name: words.split() for name, words in _CLASSES.items()}
 # The classes that may stand anywhere within a name; the others can only be its last word.
 WITHIN_NAMES = ("thing", "body", "place", "particle", "given", "surname")
 
+# The classes that can speak for personal data after or before them. All others speak only against.
+INTRODUCING = (
+    *("title", "greeting", "role", "meeting", "talking", "authoring", "saying", "naming"),
+    *("i", "being_called", "calling", "phone", "card", "number", "given"),
+)
+FOLLOWING = ("saying", "meeting", "role")
+
 # The classes whose meaning depends on the next word out, as in "signed by" and "product name".
 LINKING = ("is", "am", "by", "to", "naming", "number", "calling", "particle", "possessive")
 

@@ -20,6 +20,9 @@ import numpy as np
 
 from tallyhouse.llm.words import extend_hash
 
+# Without a cue the background must be strictly ahead, or the loops would tip a tie either way.
+_LEAST_DOUBT = 0.1
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -238,7 +241,8 @@ def fit_field(
     field = Field(known, *values)
     messages = _Messages(field, [graph])
     (whole,), every_text = messages.portions, np.ones(messages.n_texts, bool)
-    ceilings = np.append(np.where(np.isin(known, graph.doubts), 0, np.inf), 0), 0, 0
+    highest = np.append(np.where(np.isin(known, graph.doubts), -_LEAST_DOUBT, np.inf), 0)
+    ceilings = np.where(np.arange(n_labels)[:, None] > 0, highest, 0), 0, 0
     for step in range(1, steps + 1):
         # It takes a sweep for new weights to reach the heads, and another to come back.
         _, found = *messages.sweep(every_text), *messages.sweep(every_text)
