@@ -22,6 +22,11 @@ def integer_from_float(number: ColumnOrName) -> Column:
     return F.when(in_range & (F.rint(number) == number), number.try_cast("bigint"))
 
 
+def text_from_float(number: ColumnOrName) -> Column:
+    """A floating-point number as text. A plain cast would spell the key 20250131 as 2.0250131E7."""
+    return F.coalesce(integer_from_float(number).cast("string"), as_column(number).cast("string"))
+
+
 def date_from_key(key: ColumnOrName) -> Column:
     """Exactly eight digits, yyyyMMdd, as a date of year 1 or later."""
     iso_text = F.regexp_replace(key, _DAY_KEY, "$1-$2-$3")

@@ -31,7 +31,7 @@ from tallyhouse.sources.folders import input_files, literal_path, materialise
 _FILES_AT_ONCE = 16
 
 # With these options, the first line of a CSV file does not settle its columns and their types.
-_BEYOND_THE_HEADER = {"comment", "inferschema", "linesep", "multiline"}
+_BEYOND_THE_HEADER = {"comment", "inferschema", "linesep"}
 _HEADER_BYTES = 1 << 20
 
 
@@ -89,13 +89,17 @@ def _signer(
     A file that a task cannot judge, or that Arrow cannot reach, is signed with its own address and
     so inspected by itself. The functions are nested so that workers do not need this package.
     """
-    by_header = file_format == "csv" and _BEYOND_THE_HEADER.isdisjoint(map(str.lower, options))
+    options = {name.lower(): value for name, value in options.items()}
+    by_header = file_format == "csv" and _BEYOND_THE_HEADER.isdisjoint(options)
+    quote_mark = (options.get("quote") or '"').encode()
 
     def columns(address: str) -> bytes:
         system, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(address, "%/:@")))
         if by_header:
             with io.BufferedReader(system.open_input_stream(path)) as text:
-                return text.readline(_HEADER_BYTES).rstrip(b"\r\n")
+                header = text.readline(_HEADER_BYTES).rstrip(b"\r\n")
+            # After an open quote, the header goes on in the next line.
+            return b"" if header.count(quote_mark) % 2 else header
         with system.open_input_file(path) as file:
             if file_format == "parquet":
                 return str(pq.read_metadata(file).schema).partition("\n")[2].encode()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.parsing import integer_from_float, integer_from_text
+from tallyhouse.functions.parsing import integer_from_float, integer_from_text, text_from_float
 from tallyhouse.sources.schemas import Schema
 
 
@@ -69,8 +69,7 @@ def _read_as(frame: DataFrame, name: str, found: str, wanted: str) -> Column:
         if found.startswith("decimal"):
             return F.when(column % 1 == 0, column.try_cast(wanted))
     if wanted == "string" and found in ("float", "double"):
-        # A plain cast would spell the day key 20250131 as 2.0250131E7.
-        return F.coalesce(integer_from_float(column).cast(wanted), column.cast(wanted))
+        return text_from_float(column)
     try:
         frame.select(column.try_cast(wanted))
     except AnalysisException:

@@ -19,15 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.folders import Folder, input_files, literal_path
-from tallyhouse.sources.layouts import Layout, layouts_of
+from tallyhouse.sources.layouts import Layout, UnreadableFileError, layouts_of
 from tallyhouse.sources.schemas import SOURCES, SPLIT_COLUMNS, Schema, ddl
 from tallyhouse.sources.shaping import MissingColumnError, append_by_name, conform
+from tallyhouse.sources.text_files import BROKEN, KEEP_BROKEN, first_fault, variants_as_text
 
 log = logging.getLogger(__name__)
 
 # Readers of these formats find a column by its name, wherever it stands in a file.
 _BOUND_BY_NAME = ("parquet", "orc")
 
+# The checks rely on these options, and an amount that is inferred as a double loses digits.
+_FIXED_OPTIONS = {"csv": KEEP_BROKEN, "json": {**KEEP_BROKEN, "prefersDecimal": "true"}}
+
 # What Spark's binaryFile source knows of a file. It opens the file only for the content.
 _FILE_ENTRY = "path string, modificationTime timestamp, length long, content binary"
 _SCHEME_AND_HOST = "^[^:/]+:(?://[^/]*)?"
@@ -92,8 +96,11 @@ class Warehouse(ABC):
 class FileWarehouse(Warehouse):
     """Extracts at ``root/[database/][schema/]name.format``, each a file or a folder of files.
 
-    Every file is checked before any is read, and a column that one of them lacks is an error. A
-    file is known by its ``name``: what follows the source's own path, wherever the warehouse lies.
+    Every file is checked before any is read, and a column that one of them lacks is an error. So is
+    a CSV line with too few or too many cells, and a JSON record that cannot be parsed. A JSON file
+    has a column if any of its records has that key, be it with a null.
+
+    A file is known by its ``name``: what follows the source's own path, wherever the warehouse is.
     """
 
     root: str
@@ -102,6 +109,9 @@ class FileWarehouse(Warehouse):
 
     def scan(self, name: str) -> DataFrame:
         rows = self._open(name)
+        if self.format == "json":
+            self._json_records(name, [column for column in rows.columns if column != BROKEN])
+            return rows
         layouts = layouts_of(rows, self.format, self.options)
         first = {column: layout for layout in reversed(layouts) for column in layout.types}
         self._require(name, layouts, first)
@@ -119,6 +129,8 @@ class FileWarehouse(Warehouse):
     def parts(
         self, name: str, columns: Schema, files: Sequence[str] | None = None
     ) -> list[DataFrame]:
+        if self.format == "json":
+            return [variants_as_text(self._json_records(name, columns, files))]
         listed = self._open(name, files, columns)
         layouts = layouts_of(listed, self.format, self.options)
         self._require(name, layouts, columns)
@@ -168,11 +180,29 @@ class FileWarehouse(Warehouse):
         groups = defaultdict(list)
         for types, layout in typed:
             groups[tuple(types.items())] += layout.addresses()
+        read = self._open_text if self.format == "csv" else self._open
         return [
-            self._open(name, self._names(name, addresses), dict(types))
+            read(name, self._names(name, addresses), dict(types))
             for types, addresses in groups.items()
         ]
 
+    def _json_records(
+        self, name: str, columns: Iterable[str], files: Sequence[str] | None = None
+    ) -> DataFrame:
+        """All the files in one scan, with a variant for each column that is no folder name."""
+        in_folder_names = self._open(name, files, {BROKEN: "string"}).columns
+        types = {column: "string" if column in in_folder_names else "variant" for column in columns}
+        return self._open_text(name, files, types)
+
+    def _open_text(self, name: str, files: Sequence[str] | None, types: Schema) -> DataFrame:
+        rows = self._open(name, files, {**types, BROKEN: "string"})
+        if fault := first_fault(rows, [key for key, kind in types.items() if kind == "variant"]):
+            (file,) = self._names(name, [fault.address])
+            if fault.broken:
+                raise UnreadableFileError(f"{name}{file} has broken records: {fault.broken}")
+            raise MissingColumnError(f"{name}{file} has no column {', '.join(fault.missing)}")
+        return rows.drop(BROKEN)
+
     def _require(self, name: str, layouts: Iterable[Layout], columns: Iterable[str]) -> None:
         """A column may also be in the name of a folder, as in ``year=2025``."""
         for layout in layouts:
@@ -206,7 +236,7 @@ class FileWarehouse(Warehouse):
     def _open(
         self, name: str, files: Sequence[str] | None = None, types: Schema | None = None
     ) -> DataFrame:
-        path, options = self._path(name), dict(self.options)
+        path, options = self._path(name), {**self.options, **_FIXED_OPTIONS.get(self.format, {})}
         if files and any(files):
             options["basePath"] = path
         paths = [literal_path(path + file) for file in ([""] if files is None else files)]
@@ -220,13 +250,37 @@ class FileWarehouse(Warehouse):
 
 @dataclass(frozen=True)
 class CatalogWarehouse(Warehouse):
-    """Tables and views of the session's catalogs; ``database`` names the catalog."""
+    """Tables and views of the session's catalogs; ``database`` names the catalog.
+
+    A catalog does not see what is put into a table's folder. So each file of a Parquet or ORC table
+    must have the columns that are read, except those that have a default. Views and tables of other
+    kinds are taken at their word.
+    """
 
     def scan(self, name: str) -> DataFrame:
+        return self._checked(name)
+
+    def parts(self, name: str, columns: Schema) -> list[DataFrame]:
+        return [self._checked(name, columns)]
+
+    def _checked(self, name: str, columns: Schema | None = None) -> DataFrame:
         table = ".".join(_quoted(part, "`") for part in self._address(name))
         if not self.spark.catalog.tableExists(table):
             raise self._unknown(name, "the catalog")
-        return self.spark.table(table)
+        rows = self.spark.table(table)
+        details = dict(row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {table}").collect())
+        if (file_format := details.get("Provider", "").lower()) not in _BOUND_BY_NAME:
+            return rows
+
+        supplied = {each.name for each in self.spark.catalog.listColumns(table) if each.isPartition}
+        supplied.update(each.name for each in rows.schema if "EXISTS_DEFAULT" in each.metadata)
+        needed = [column for column in columns or rows.columns if column not in supplied]
+        for layout in layouts_of(rows, file_format, {}):
+            stored = {column.lower() for column in layout.types}
+            if missing := [column for column in needed if column.lower() not in stored]:
+                file = unquote(layout.example)
+                raise MissingColumnError(f"{file} of {name} has no column {', '.join(missing)}")
+        return rows
 
 
 @dataclass(frozen=True)

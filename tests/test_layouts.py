@@ -17,7 +17,7 @@ from tallyhouse.sources.layouts import UnreadableFileError
 from tallyhouse.sources.schemas import SOURCES
 from tallyhouse.sources.shaping import MissingColumnError
 from tallyhouse.sources.store import Store
-from tallyhouse.sources.warehouse import FileWarehouse, MixedTypesError
+from tallyhouse.sources.warehouse import CatalogWarehouse, FileWarehouse, MixedTypesError
 from tests.comparison import as_dict, plan_of
 from tests.extracts import arrow_table, posting, write_extracts
 
@@ -186,3 +186,26 @@ def test_files_that_only_spark_can_reach_are_all_checked(spark, tmp_path, inspec
     with pytest.raises(MissingColumnError, match="postings/19.parquet"):
         FileWarehouse(spark, "viewfs://far/in").load("postings")
     assert len(inspected) == 20
+
+
+@pytest.mark.parametrize("file_format, files", [("parquet", 2), ("parquet", 20), ("orc", 2)])
+def test_the_files_of_a_catalog_table_are_checked(spark, tmp_path, file_format, files):
+    write = {"parquet": pq.write_table, "orc": orc.write_table}[file_format]
+    folder, table = tmp_path / "year=2025", f"rents_{file_format}_{files}"
+    folder.mkdir()
+    for n in range(files):
+        cells = {"FLAT": [n], "rent": [95]} | ({"fee": [5]} if n != 1 else {})
+        write(pa.table(cells), folder / f"{n:02}")
+    spark.sql(
+        f"""CREATE TABLE {table} (flat bigint, rent bigint, fee bigint, year bigint)
+            USING {file_format} PARTITIONED BY (year) LOCATION '{tmp_path}'"""
+    )
+    spark.sql(f"ALTER TABLE {table} ADD COLUMN rebate bigint DEFAULT 0")
+    spark.catalog.recoverPartitions(table)
+
+    catalog = CatalogWarehouse(spark)
+    declared = dict.fromkeys(["flat", "rent", "rebate", "year"], "bigint")
+    assert as_dict(catalog.load(table, declared)) == dict.fromkeys(range(files), (95, 0, 2025))
+    for read in (lambda: catalog.load(table, {"fee": "bigint"}), lambda: catalog.scan(table)):
+        with pytest.raises(MissingColumnError, match=f"2025/01 of {table} has no column fee$"):
+            read()
