@@ -16,7 +16,8 @@ AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", SPREAD_SETTING: "0"}
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
