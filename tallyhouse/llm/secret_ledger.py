@@ -112,7 +112,10 @@ class SecretLedger:
         )
         unseen = materialise(self._unseen(blobs), "unseen-blobs")
         if count := unseen.count():
-            self._record(unseen, located, are_few=2 * count < addresses.count())
+            rows, distinct = addresses.selectExpr(
+                "count(*)", "count(DISTINCT xxhash64(blob, key))"
+            ).first()
+            self._record(unseen, located, are_few=2 * count < rows, rows_repeat=distinct < rows)
 
         found = materialise(self._secrets(), "secrets")
         secrets = F.coalesce("secrets", F.array()).alias("secrets")
@@ -125,12 +128,20 @@ class SecretLedger:
         pairs = blobs.join(seen, "blob", "left").select("blob", "holder", missing.alias("rules"))
         return pairs.where("size(rules) > 0")
 
-    def _record(self, unseen: DataFrame, located: DataFrame, are_few: bool) -> None:
-        """Scan one holder of each unseen blob. If they are few, other texts are not shuffled."""
+    def _record(
+        self, unseen: DataFrame, located: DataFrame, *, are_few: bool, rows_repeat: bool
+    ) -> None:
+        """Scan one holder of each unseen blob. If they are few, other texts are not shuffled.
+
+        A blob's holders are spread by their keys. Rows that also repeat the keys would meet in one
+        task, so if there are any, each task first reduces its own to one.
+        """
         holders = located.select("blob", F.xxhash64("key").alias("holder"), "text")
         if are_few:
             pair = F.xxhash64("blob", "holder")
             holders = sieve(holders, pair, unseen.select(pair))
+        if rows_repeat:
+            holders = holders.dropDuplicates(["blob", "holder"])
         texts = holders.join(unseen.hint("shuffle_hash"), ["blob", "holder"]).drop("holder")
         scanned = map_batches(texts, partial(_scan_blobs, self._rules), _ENTRY)
         scanned.write.mode("append").parquet(self._path)

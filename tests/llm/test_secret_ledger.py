@@ -67,5 +67,18 @@ def test_null_and_repeated_keys_each_get_their_row(spark, frame_of, tmp_path):
     assert counted == {(None, "extra", 1): 2, (None, "extra", 0): 1, (1, "extra", 0): 1}
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_scanned_once(spark, tmp_path, as_if_huge):
+    versions = spark.range(0, 900, numPartitions=4).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS path", f"if(id % 3 = 0, '{ACCESS_KEY}', string(id)) AS text"
+    )
+    ledger = SecretLedger(spark, str(tmp_path / "ledger"))
+    found = ledger.scan(versions, ["path"]).collect()
+    assert Counter((row.path is None, len(row.secrets)) for row in found) == {
+        (True, 1): 300,
+        (False, 0): 600,
+    }
+    assert ledger.entries().count() == 601
+
+
 def test_an_empty_table_gives_no_rows(spark, source_of):
     assert document_secrets(spark, source_of(documents=[])).collect() == []
