@@ -5,41 +5,53 @@ JSON record into a row of nulls. Each would lose money in silence. So text files
 before they are used, in a job that sends at most one small row per file and task onwards.
 """
 
-from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import text_from_float
+from tallyhouse.sources.schemas import Schema
+from tallyhouse.sources.shaping import cast_columns
 
 # With these options, a reader puts each record that it cannot split into the column of this name.
 BROKEN = "_broken_record"
 KEEP_BROKEN = {"columnNameOfCorruptRecord": BROKEN}
 
 
-class Fault(NamedTuple):
-    """What is wrong with the file at ``address``: ``broken`` records, or ``missing`` columns."""
+class Faults(NamedTuple):
+    """A file's ``broken`` records, ``missing`` columns, and cells that do not fit their types."""
 
     address: str
     broken: int
     missing: list[str]
+    misfits: int
 
 
-def first_fault(rows: DataFrame, keys: Collection[str] = ()) -> Fault | None:
-    """The first file that has a ``BROKEN`` record, or in which no record has one of the ``keys``.
+def worst_file(rows: DataFrame, declared: Schema) -> Faults | None:
+    """The first file that cannot be loaded, or else the one that loses the most cells, if any does.
 
-    Read as variants, the keys of a JSON record are null only if absent, not if their value is.
+    JSON values must be read as variants, which are null only where a record lacks the key.
     """
-    absent = (F.when(F.count(_column(key)) == 0, key) for key in keys)
+    keys = _variants(rows)
     # A reader counts the cells of a line only if every column is in use.
-    cells = F.struct(*map(_column, rows.columns))
-    files = rows.groupBy(F.col("_metadata.file_path").alias("address")).agg(
-        F.count(F.when(F.isnotnull(BROKEN), F.to_json(cells))).alias("broken"),
+    whole_line = F.to_json(F.struct(*map(_column, rows.columns)))
+    marks = {
+        "_address": F.col("_metadata.file_path"),
+        "_if_broken": F.when(F.isnotnull(BROKEN), whole_line),
+        **{f"_has_{n}": _column(key).isNotNull() for n, key in enumerate(keys)},
+    }
+    typed = cast_columns(variants_as_text(rows.withColumns(marks)), declared, "_misfits")
+    absent = (F.when(~F.bool_or(f"_has_{n}"), key) for n, key in enumerate(keys))
+    files = typed.groupBy("_address").agg(
+        F.count("_if_broken").alias("broken"),
         F.array_compact(F.array(*absent).cast("array<string>")).alias("missing"),
+        F.sum("_misfits").alias("misfits"),
     )
-    fault = files.where("broken > 0 OR size(missing) > 0").orderBy("address").first()
-    return fault and Fault(*fault)
+    is_fatal = F.expr("broken > 0 OR size(missing) > 0")
+    gravity = F.when(~is_fatal, F.col("misfits")).desc_nulls_first()
+    worst = files.where(is_fatal | (F.col("misfits") > 0)).orderBy(gravity, "_address").first()
+    return worst and Faults(*worst)
 
 
 def variants_as_text(rows: DataFrame) -> DataFrame:
@@ -53,8 +65,11 @@ def variants_as_text(rows: DataFrame) -> DataFrame:
         spelt = F.when(has_exponent, text_from_float(value.try_cast("double")))
         return spelt.otherwise(value.cast("string"))
 
-    variants = (name for name, kind in rows.dtypes if kind == "variant")
-    return rows.withColumns({name: text(_column(name)) for name in variants})
+    return rows.withColumns({name: text(_column(name)) for name in _variants(rows)})
+
+
+def _variants(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "variant"]
 
 
 def _column(name: str) -> Column:

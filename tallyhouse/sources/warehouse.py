@@ -22,7 +22,7 @@ from tallyhouse.sources.folders import Folder, input_files, literal_path
 from tallyhouse.sources.layouts import Layout, UnreadableFileError, layouts_of
 from tallyhouse.sources.schemas import SOURCES, SPLIT_COLUMNS, Schema, ddl
 from tallyhouse.sources.shaping import MissingColumnError, append_by_name, conform
-from tallyhouse.sources.text_files import BROKEN, KEEP_BROKEN, first_fault, variants_as_text
+from tallyhouse.sources.text_files import BROKEN, KEEP_BROKEN, variants_as_text, worst_file
 
 log = logging.getLogger(__name__)
 
@@ -110,7 +110,7 @@ class FileWarehouse(Warehouse):
     def scan(self, name: str) -> DataFrame:
         rows = self._open(name)
         if self.format == "json":
-            self._json_records(name, [column for column in rows.columns if column != BROKEN])
+            self._checked_text(name, self._open_json(name, rows.columns), {})
             return rows
         layouts = layouts_of(rows, self.format, self.options)
         first = {column: layout for layout in reversed(layouts) for column in layout.types}
@@ -124,18 +124,18 @@ class FileWarehouse(Warehouse):
                     )
         if self.format in _BOUND_BY_NAME or not layouts:
             return rows
-        return append_by_name(*self._by_types(name, [(each.types, each) for each in layouts]))
+        return append_by_name(*self._as_stored(name, layouts, {}))
 
     def parts(
         self, name: str, columns: Schema, files: Sequence[str] | None = None
     ) -> list[DataFrame]:
         if self.format == "json":
-            return [variants_as_text(self._json_records(name, columns, files))]
+            return [self._checked_text(name, self._open_json(name, columns, files), columns)]
         listed = self._open(name, files, columns)
         layouts = layouts_of(listed, self.format, self.options)
         self._require(name, layouts, columns)
         if self.format not in _BOUND_BY_NAME:
-            return self._by_types(name, [(each.types, each) for each in layouts]) or [listed]
+            return self._as_stored(name, layouts, columns) or [listed]
 
         typed = [
             ({column: each.types.get(column, kind) for column, kind in columns.items()}, each)
@@ -180,28 +180,35 @@ class FileWarehouse(Warehouse):
         groups = defaultdict(list)
         for types, layout in typed:
             groups[tuple(types.items())] += layout.addresses()
-        read = self._open_text if self.format == "csv" else self._open
         return [
-            read(name, self._names(name, addresses), dict(types))
+            self._open(name, self._names(name, addresses), dict(types))
             for types, addresses in groups.items()
         ]
 
-    def _json_records(
+    def _as_stored(self, name: str, layouts: Iterable[Layout], declared: Schema) -> list[DataFrame]:
+        """One table for each order of columns, for readers that find a column by its place."""
+        if self.format != "csv":
+            return self._by_types(name, [(each.types, each) for each in layouts])
+        parts = self._by_types(name, [(each.types | {BROKEN: "string"}, each) for each in layouts])
+        return [self._checked_text(name, rows, declared) for rows in parts]
+
+    def _open_json(
         self, name: str, columns: Iterable[str], files: Sequence[str] | None = None
     ) -> DataFrame:
-        """All the files in one scan, with a variant for each column that is no folder name."""
-        in_folder_names = self._open(name, files, {BROKEN: "string"}).columns
-        types = {column: "string" if column in in_folder_names else "variant" for column in columns}
-        return self._open_text(name, files, types)
-
-    def _open_text(self, name: str, files: Sequence[str] | None, types: Schema) -> DataFrame:
-        rows = self._open(name, files, {**types, BROKEN: "string"})
-        if fault := first_fault(rows, [key for key, kind in types.items() if kind == "variant"]):
-            (file,) = self._names(name, [fault.address])
-            if fault.broken:
-                raise UnreadableFileError(f"{name}{file} has broken records: {fault.broken}")
-            raise MissingColumnError(f"{name}{file} has no column {', '.join(fault.missing)}")
-        return rows.drop(BROKEN)
+        """All the files in one scan, with a variant for each column that is not a folder's name."""
+        plain = self._open(name, files, {BROKEN: "string"}).columns
+        types = {each: "string" if each in plain else "variant" for each in (*columns, BROKEN)}
+        return self._open(name, files, types)
+
+    def _checked_text(self, name: str, rows: DataFrame, declared: Schema) -> DataFrame:
+        if faults := worst_file(rows, declared):
+            file = name + self._names(name, [faults.address])[0]
+            if faults.broken:
+                raise UnreadableFileError(f"{file} has broken records: {faults.broken}")
+            if faults.missing:
+                raise MissingColumnError(f"{file} has no column {', '.join(faults.missing)}")
+            log.warning("misfits load as null; %s has the most: %d", file, faults.misfits)
+        return variants_as_text(rows.drop(BROKEN))
 
     def _require(self, name: str, layouts: Iterable[Layout], columns: Iterable[str]) -> None:
         """A column may also be in the name of a folder, as in ``year=2025``."""
