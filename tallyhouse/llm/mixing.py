@@ -55,7 +55,8 @@ class Mix:
         shuffled once, and its repeats come side by side.
 
         Texts stay whole: the document at a source's cut is taken if at least half of it is. Rows
-        that repeat a document count as one. Columns named like the two new ones are replaced.
+        that repeat a document count as one, and each task reduces its own before the shuffle.
+        Columns named like the two new ones are replaced.
         """
         turns = (
             self.pieces.repartition("document")
@@ -68,8 +69,9 @@ class Mix:
         # With keys of the very same type, the join's shuffle also serves to drop repeated rows.
         document = F.expr(_DOCUMENT).cast(turns.schema["document"].dataType)
         rows = docs.select(document.alias("document"), F.struct("*").alias("row"))
-        taken = rows.join(turns.hint("shuffle_hash"), "document").dropDuplicates(["document"])
-        each = taken.select("row", F.inline("turns"))
+        if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+            rows = rows.dropDuplicates(["document"])
+        each = rows.join(turns.hint("shuffle_hash"), "document").select("row", F.inline("turns"))
         row = each.row.withField("position", each.position).withField("epoch", each.epoch)
         return each.select(row.alias("row")).select("row.*")
 

@@ -5,7 +5,7 @@ import pytest
 
 from tallyhouse.llm.mixing import fixed_weights, plan_mix
 from tallyhouse.llm.queries import source_mix, training_mix
-from tests.comparison import as_dict
+from tests.comparison import as_dict, plan_of
 from tests.llm.corpus import ODD_TEXTS, prose, words_of
 
 SOURCES = ["Z", "a", "b", "src10", "src2", "é", None]
@@ -116,3 +116,12 @@ def test_stored_rows_sorted_by_position_follow_the_van_der_corput_points(spark,
 def test_a_corpus_without_words_gives_an_empty_mix(spark, source_of, rows):
     result = source_mix(spark, source_of(documents=rows)).collect()
     assert [row[:5] for row in result] == [(1, 0, 0, 0.0, 0)] * len(rows)
+
+
+def test_a_row_that_fills_a_third_of_the_table_is_reduced_before_the_shuffle(spark, frame_of):
+    rows = [(n, prose(30, n), None, "web") for n in range(40)]
+    distinct, crowded = frame_of(documents=rows), frame_of(documents=rows + rows[:1] * 20)
+    mix = plan_mix(distinct, fixed_weights({"web": 1}))
+    plain, reduced = mix.apply(distinct), mix.apply(crowded)
+    assert "partial_first" in plan_of(reduced) and "first(" not in plan_of(plain)
+    assert sorted(reduced.collect()) == sorted(plain.collect())
