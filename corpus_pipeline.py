@@ -3,7 +3,8 @@
 Each stage takes the session, all that the stage before it kept, and the folder of source tables.
 Its result is written as Parquet and read again, so a lost executor costs at most one stage. All but
 the last return the columns that they were given. The mix adds ``position`` and ``epoch``: sort the
-result by ``position`` to read it in the order of the schedule.
+result by ``position`` to read it in the order of the schedule. A stage can also run as a job of its
+own, so each that has Python tasks prepares the session for them.
 
     spark-submit corpus_pipeline.py SOURCE TARGET
 """
@@ -18,6 +19,7 @@ from tallyhouse.llm.language_id import UNDETERMINED, identify_languages, learn_l
 from tallyhouse.llm.personal_data import fit_corpus, redact_personal_data
 from tallyhouse.llm.pieces import encode_pieces
 from tallyhouse.llm.queries import PIECE_MODEL, read_table, tokenizer_file, training_mix
+from tallyhouse.llm.tasks import prepare_session
 from tallyhouse.llm.text_dedup import drop_near_duplicates
 from tallyhouse.session import build_session
 from tallyhouse.sources.folders import materialise, work_area
@@ -35,6 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     by, and all others stay. Repeated rows and further columns pass through, a very long text is
     judged whole, and an empty table gives no rows.
     """
+    prepare_session(spark)
     filters = learn_languages(docs)
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -50,6 +53,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null and blank texts are no one's duplicates. Of repeated rows one stays, with its further
     columns. Very long texts are compared whole, and an empty table gives no rows.
     """
+    prepare_session(spark)
     return drop_near_duplicates(docs)
 
 
@@ -59,6 +63,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row stays, repeated or not, with its further columns, and a null text stays null. A very
     long text is searched whole in bounded portions. An empty table gives no rows.
     """
+    prepare_session(spark)
     redacted = redact_personal_data(docs, fit_corpus(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -80,6 +85,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     one none, and a very long one all of its ids. Columns named like the new ones are replaced, and
     an empty table gives no rows.
     """
+    prepare_session(spark)
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL), verify=True).drop("text")
 
 

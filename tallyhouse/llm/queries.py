@@ -17,6 +17,7 @@ from tallyhouse.llm.personal_data import find_personal_data, fit_corpus
 from tallyhouse.llm.personal_patterns import PATTERN_KINDS
 from tallyhouse.llm.pieces import encode_pieces
 from tallyhouse.llm.secret_ledger import BASE_RULES, SecretLedger
+from tallyhouse.llm.tasks import prepare_session
 from tallyhouse.llm.text_dedup import Similarity, text_duplicates
 from tallyhouse.llm.token_files import read_token_files, write_token_files
 from tallyhouse.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary
@@ -29,7 +30,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One table of the folder."""
+    """Start a job: prepare its session for the operators, and open one table of the folder."""
+    prepare_session(spark)
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 

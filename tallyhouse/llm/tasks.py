@@ -2,13 +2,14 @@
 
 import os
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
@@ -18,20 +19,30 @@ _BATCH_BYTES = 4_000_000
 _IMPORT_ROOT = str(Path(__file__).resolve().parents[2])
 
 
-def _prepare_workers(rows: DataFrame) -> None:
-    """Keep the Python workers small, unless the session has settings of its own for that.
+def prepare_session(spark: SparkSession) -> None:
+    """Keep the Python workers small with small batches, unless the session has a size of its own.
 
-    Also lets workers on this machine find the package if it is neither installed nor shipped.
+    This is for whoever sets up a job. The operators work without it, and change no setting.
     """
-    spark = rows.sparkSession
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
-    environment = spark.sparkContext.environment
+
+
+@contextmanager
+def _own_workers(rows: DataFrame) -> Iterator[None]:
+    """Give the functions that the block puts into a plan, and no others, their own environment.
+
+    It lets workers on this machine find the package if it is neither installed nor shipped.
+    """
+    context = rows.sparkSession.sparkContext
+    usual = context.environment
+    paths = os.pathsep.join(filter(None, [usual.get("PYTHONPATH"), _IMPORT_ROOT]))
     # Arrow's own allocator holds on to freed memory, which numpy then cannot use.
-    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if _IMPORT_ROOT not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, _IMPORT_ROOT])
+    context.environment = {"ARROW_DEFAULT_MEMORY_POOL": "system", **usual, "PYTHONPATH": paths}
+    try:
+        yield
+    finally:
+        context.environment = usual
 
 
 def slices(values: pa.Array) -> Iterator[slice]:
@@ -56,12 +67,12 @@ def with_fields(
                 yield work(batch[part])
         pa.default_memory_pool().release_unused()
 
-    _prepare_workers(rows)
     # Declared nondeterministic so that a filter on a field does not make Spark run it twice.
     derive = F.arrow_udf(run, f"struct<{fields}>").asNondeterministic()
     scratch = "_" + max(rows.columns, key=len)
     added = {name: F.col(quoted(scratch))[name] for name in derive.returnType.names}
-    return rows.withColumn(scratch, derive(column)).withColumns(added).drop(scratch)
+    with _own_workers(rows):
+        return rows.withColumn(scratch, derive(column)).withColumns(added).drop(scratch)
 
 
 def map_batches(
@@ -75,16 +86,16 @@ def map_batches(
         yield from work(batches)
         pa.default_memory_pool().release_unused()
 
-    _prepare_workers(rows)
-    return rows.mapInArrow(run, schema)
+    with _own_workers(rows):
+        return rows.mapInArrow(run, schema)
 
 
 def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Hand each group to ``work`` as one table. The caller keeps the groups small."""
-    _prepare_workers(rows)
-    return rows.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
+    with _own_workers(rows):
+        return rows.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
 
 
 def one_per_task(rows: DataFrame, key: str) -> DataFrame:
