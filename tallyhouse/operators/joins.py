@@ -1,5 +1,6 @@
 """Joins that hold up when a table outgrows a broadcast, or one key has a third of the rows."""
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -21,6 +22,9 @@ _BUCKETS_PER_PARTITION = 64
 # The size of a sieve's bits. The default stays selective up to some ten million keys.
 SIEVE_SETTING = "spark.tallyhouse.sieveBytes"
 
+# An estimate this large comes from Spark's stand-in for a size that it does not know.
+_UNKNOWN_BYTES = 1 << 50
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's estimate of a table's size, from the files or statistics behind it.
@@ -46,6 +50,17 @@ def is_worth_spreading(keys: DataFrame) -> bool:
     return estimated_bytes(keys) > _as_bytes(keys.sparkSession.conf.get(SPREAD_SETTING, "1m"))
 
 
+def tasks_for(frame: DataFrame, bytes_per_task: int) -> int:
+    """Enough tasks to give each core one, and each task about so many of a table's stored bytes.
+
+    A source of unknown size gets the session's number of shuffle partitions.
+    """
+    spark, size = frame.sparkSession, estimated_bytes(frame)
+    if size >= _UNKNOWN_BYTES:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / bytes_per_task))
+
+
 def sieve(rows: DataFrame, key: Column, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """Drop, without a shuffle, most rows whose ``key`` is not in the one-column table ``keys``.
 

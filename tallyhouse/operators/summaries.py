@@ -66,25 +66,55 @@ def sums_with_bits(
 
 
 def subtotals_with_distinct(
-    finest: DataFrame, by: Sequence[str], levels: Sequence[str], column: str, sums: Collection[str]
+    finest: DataFrame,
+    by: Sequence[str],
+    levels: Sequence[str],
+    column: str,
+    sums: Collection[str],
+    tasks: int | None = None,
 ) -> DataFrame:
     """``sums_with_distinct`` at each ``row_depth``, for each ``column`` value and over all of them.
 
-    ``finest`` comes from ``sums_with_bits``. Subtotals merge its bits, so a number that occurs in
-    several of its cells still counts once.
+    ``finest`` comes from ``sums_with_bits``. A number that occurs in several of a subtotal's rows
+    is counted in the first only. The counts then add up like amounts, so the rows are reduced to
+    one per cell before they are repeated for each subtotal.
+
+    Both steps are dealt over ``tasks``, by default the session's shuffle partitions. Left to
+    itself, Spark would size them by their compressed input, a small part of what they hold.
     """
+    tasks = tasks or int(finest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*by, *levels, column]
+    # A row without a number has no bits, so it may go to any task.
+    rows = finest.withColumn("_word", F.coalesce("_word", F.xxhash64(*keys)))
+    rows, counts = rows.repartition(tasks, "_word", *by), {}
+    # Taken in this order, the windows of all depths need only two sorts.
+    for is_total, order in ((True, [*levels, column]), (False, [column, *levels])):
+        for depth in range(len(levels) + 1):
+            name, cut = f"_new{len(counts)}", depth if is_total else depth + 1
+            count = _first_seen(["_word", *by, *order[:cut]], [*order[cut:], "_seen"])
+            rows = rows.selectExpr("*", f"{count} AS {name}")
+            counts[name] = f"({depth} AS row_depth, {is_total} AS is_column_total, {name} AS _new)"
+
     shown = {level: when(f"row_depth > {index}", level) for index, level in enumerate(levels)}
     shown[column] = when("NOT is_column_total", column)
-    cell = [*by, "row_depth", *levels, "is_column_total", column]
     return narrow_totals(
-        finest.selectExpr("*", f"explode(sequence(0, {len(levels)})) AS row_depth")
-        .selectExpr("*", "explode(array(false, true)) AS is_column_total")
+        rows.groupBy(*keys)
+        .agg(*summed_again([*sums, *counts]))
+        .repartition(tasks, F.xxhash64(*keys))
+        .selectExpr(*keys, *sums, f"inline(array({', '.join(counts.values())}))")
         .withColumns({name: F.expr(value) for name, value in shown.items()})
-        .groupBy(*cell, "_word")
-        .agg(F.bit_or("_seen").alias("_seen"), *summed_again(sums))
-        .groupBy(*cell)
-        .agg(*summed_again(sums), F.expr("coalesce(sum(bit_count(_seen)), 0) AS distinct_count"))
+        .groupBy(*by, "row_depth", *levels, "is_column_total", column)
+        .agg(*summed_again(sums), F.expr("coalesce(sum(_new), 0) AS distinct_count"))
+    )
+
+
+def _first_seen(group: Sequence[str], order: Sequence[str]) -> Sql:
+    """How many of a row's bits no earlier row of its group has."""
+    earlier = (
+        f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)} "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     )
+    return f"bit_count(_seen & ~coalesce(bit_or(_seen) OVER ({earlier}), 0))"
 
 
 def beside_mean(

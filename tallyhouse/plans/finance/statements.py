@@ -14,6 +14,7 @@ from tallyhouse.model.measures import ACTUAL, BALANCE_ACCOUNTS, ROWS, measures_n
 from tallyhouse.model.segments import OPERATING_RESULT
 from tallyhouse.operators.calendar import DATED
 from tallyhouse.operators.display import THOUSANDS
+from tallyhouse.operators.joins import tasks_for
 from tallyhouse.operators.report import Figure, evaluate
 from tallyhouse.operators.scopes import EVERYTHING, Condition, Scope, equals, is_not, known
 from tallyhouse.operators.spines import twelve_months
@@ -31,6 +32,9 @@ BALANCE_HIERARCHY = ("balance1_name", "balance2_name", "balance3_name", "balance
 # A counterparty's elimination level. Any other value is external.
 OWN_COMPANY, GROUP, OWNER = "1", "2", "3"
 
+# A few hundred thousand stored postings, whose subtotals fit well in one task's memory.
+_LEDGER_BYTES_PER_TASK = 8 << 20
+
 
 def income_statement(spark: SparkSession, source: Source) -> DataFrame:
     """The income statement per company and year, with its subtotal lines, actual and budgeted."""
@@ -106,8 +110,10 @@ def auditor_report(
     measures = measures_named("opening_balance", "debit", "credit")
     amounts = {name: measure.amount for name, measure in measures.items()}
     summarise = partial(sums_with_bits, number="voucher_no", sums=amounts)
-    finest = open_model(spark, source).star(ACTUALS, OPENING).summaries(summarise, axes, where)
-    cells = subtotals_with_distinct(finest, ["year"], rows, column, amounts)
+    star = open_model(spark, source).star(ACTUALS, OPENING)
+    finest = star.summaries(summarise, axes, where)
+    tasks = tasks_for(star.fact, _LEDGER_BYTES_PER_TASK)
+    cells = subtotals_with_distinct(finest, ["year"], rows, column, amounts, tasks)
     return cells.select(
         *cells.columns[:-1],
         money(or_zero(add(*amounts))).alias("closing_balance"),

@@ -103,3 +103,21 @@ def shuffled_bytes(frame):
         return below + (step.metrics().apply("dataSize").value() if is_shuffle else 0)
 
     return written(frame._jdf.queryExecution().executedPlan())
+
+
+def groups_formed(frame):
+    """Run a table's own plan, and return how many groups each of its aggregations has held."""
+    frame.collect()
+
+    def groups(step):
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from groups(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from groups(step.plan())
+        elif kind.endswith("AggregateExec"):
+            yield step.metrics().apply("numOutputRows").value()
+        for n in range(step.children().size()):
+            yield from groups(step.children().apply(n))
+
+    return list(groups(frame._jdf.queryExecution().executedPlan()))

@@ -21,13 +21,27 @@ from tallyhouse.operators.joins import (
     lookup,
     sieve,
     spread_join,
+    tasks_for,
 )
 from tallyhouse.operators.ranking import largest, monetary_unit_sample
 from tallyhouse.operators.report import evaluate
 from tallyhouse.operators.scopes import Scope, equals
-from tallyhouse.operators.summaries import sums_with_distinct
+from tallyhouse.operators.summaries import (
+    subtotals_with_distinct,
+    sums_with_bits,
+    sums_with_distinct,
+)
+from tallyhouse.plans.finance import statements
 from tallyhouse.sources import folders
-from tests.comparison import CountingWarehouse, plan_of, rows_written, shuffled_bytes
+from tests.comparison import (
+    CountingWarehouse,
+    as_dict,
+    groups_formed,
+    plan_of,
+    rows_written,
+    shuffled_bytes,
+)
+from tests.extracts import posting
 
 
 def posting_scans(plan):
@@ -125,6 +139,22 @@ def test_the_auditors_report_joins_a_large_register_to_subtotals(passes_of, as_i
     assert passes == 1 and "SortMergeJoin [supplier_sk" in plan and not posting_scans(plan)
 
 
+def test_the_auditors_report_does_not_hold_each_voucher_once_per_subtotal(spark, model_of):
+    model = model_of(postings=[posting("2024-03-01", 1, voucher_no=64 * n) for n in range(2000)])
+    report = statements.auditor_report(spark, model)
+    assert max(groups_formed(report)) <= 2000
+    assert [(row.debit, row.voucher_count) for row in report.collect()] == [(2000, 2000)] * 8
+
+
+def test_the_number_of_tasks_follows_the_size_of_the_table(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "37"})
+    assert [tasks_for(spark.range(size), 8000) for size in (10**6, 10**7)] == [1000, 10_000]
+    assert tasks_for(spark.range(0), 8000) == spark.sparkContext.defaultParallelism
+    rows = spark.sparkContext.parallelize([(1, "a")])
+    of_unknown_size = spark.createDataFrame(rows, "id long, text string")
+    assert tasks_for(of_unknown_size.select("id"), 8000) == 37
+
+
 def test_one_census_serves_all_large_dimensions_of_an_export(passes_of, as_if_huge):
     assert passes_of("ledger_star_export")[1] == 2
 
@@ -200,6 +230,30 @@ def test_distinct_numbers_are_counted_exactly(spark):
     assert tuple(counts) == (len(set(numbers) - {None}), 2 * len(numbers))
 
 
+@pytest.mark.parametrize("levels", [[], ["a"], ["a", "b", "c"]])
+def test_subtotals_count_distinct_numbers_exactly(spark, levels):
+    sizes = {"year": 2, "a": 3, "b": 4, "c": 30, "kind": 3, "half": 2}
+    rows = spark.range(6000).selectExpr(
+        "id",
+        *(f"nullif(pmod(hash(id, '{name}'), {n}), 0) AS {name}" for name, n in sizes.items()),
+        "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE hash(id) % 300 END AS number",
+    )
+    # As after a join to a large dimension, a cell can have several rows for the same numbers.
+    finest = sums_with_bits(rows, list(sizes), "number", {"total": "id"})
+    found = subtotals_with_distinct(finest, ["year"], levels, "kind", ["total"], tasks=5)
+
+    cells = {}
+    for row in rows.collect():
+        for depth in range(len(levels) + 1):
+            path = [row[name] if index < depth else None for index, name in enumerate(levels)]
+            for column in ((False, row.kind), (True, None)):
+                cells.setdefault((row.year, depth, *path, *column), []).append(row)
+    assert as_dict(found, keys=len(levels) + 4) == {
+        cell: (sum(row.id for row in held), len({row.number for row in held} - {None}))
+        for cell, held in cells.items()
+    }
+
+
 def test_the_largest_members_and_the_total_of_all(spark):
     rows = spark.range(30_000).selectExpr("nullif(id % 2, 0) AS side", "id", "id % 997 AS amount")
     found = largest(rows, ["side"], "id", "amount", 20).collect()
