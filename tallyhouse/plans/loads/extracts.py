@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.blanks import or_zero
@@ -80,8 +80,9 @@ def mixed_schema_load(
     counts among its row's ``unreadable_cells``, whose total is logged.
     """
     rows = open_model(spark, source).warehouse.load(name, columns, UNREADABLE_CELLS)
-    written = publish(rows, name, target)
-    if lost := written.agg(F.sum(UNREADABLE_CELLS)).first()[0]:
+    totals = Observation()
+    written = publish(rows.observe(totals, F.sum(UNREADABLE_CELLS).alias("lost")), name, target)
+    if lost := totals.get["lost"]:
         log.warning("%d cells of %s could not be read; see %s", lost, name, UNREADABLE_CELLS)
     return written
 

@@ -12,11 +12,12 @@ import json
 import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyarrow import fs, orc
@@ -60,8 +61,10 @@ def layouts_of(rows: DataFrame, file_format: str, options: Mapping[str, str]) ->
         signed = input_files(rows).mapInArrow(sign, "address string, signature string")
         signed = materialise(signed, "file-signatures")
         examples = signed.groupBy("signature").agg(F.min("address"), F.count("*")).collect()
+        # Fetched only if some layout's addresses are asked for, and then once for all layouts.
+        files = cache(signed.toArrow)
         groups = {
-            address: partial(_signed_with, signed, signature) if count > 1 else [address].copy
+            address: partial(_signed_with, files, signature) if count > 1 else [address].copy
             for signature, address, count in examples
         }
 
@@ -77,8 +80,8 @@ def layouts_of(rows: DataFrame, file_format: str, options: Mapping[str, str]) ->
         return list((pool.map if len(groups) > 1 else map)(inspect, sorted(groups)))
 
 
-def _signed_with(signed: DataFrame, signature: str) -> list[str]:
-    return signed.where(F.col("signature") == signature).toArrow()["address"].to_pylist()
+def _signed_with(files: Callable[[], pa.Table], signature: str) -> list[str]:
+    return files().filter(pc.field("signature") == signature)["address"].to_pylist()
 
 
 def _signer(

@@ -18,7 +18,7 @@ from tallyhouse.sources.schemas import SOURCES
 from tallyhouse.sources.shaping import MissingColumnError
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.warehouse import CatalogWarehouse, FileWarehouse, MixedTypesError
-from tests.comparison import as_dict, plan_of
+from tests.comparison import as_dict, counting, plan_of
 from tests.extracts import arrow_table, posting, write_extracts
 
 READERS_OF_POSTINGS = """model_refresh ledger_refresh ledger_star_export source_extract
@@ -105,6 +105,34 @@ def test_files_of_different_types_load_as_one_table(spark, tmp_path, mixed, capl
     assert Store(spark, tmp_path / "out").read("postings").count() == count
 
 
+def test_lost_cells_are_counted_without_reading_the_written_table(
+    spark, mixed, monkeypatch, caplog
+):
+    source, count = mixed
+    read, counter = Store.read, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(Store, "read", lambda store, table: counting(read(store, table), counter))
+    mixed_schema_load(spark, source)
+    assert counter.value == 0
+    assert f"{3 * count // 5} cells of postings could not be read" in caplog.text
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_empty_and_repeated_rows_lose_no_cells(spark, tmp_path, caplog, copies):
+    source = write_postings(tmp_path, [arrow_table("postings", [{}] * copies)])
+    loaded = mixed_schema_load(spark, source)
+    assert [row.unreadable_cells for row in loaded.collect()] == [0] * copies
+    assert "could not be read" not in caplog.text
+
+
+@pytest.mark.parametrize("mixed", [6], indirect=True)
+def test_the_files_of_all_layouts_are_fetched_together(spark, mixed, monkeypatch):
+    frame, fetched = type(spark.range(0)), []
+    to_arrow = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda rows: fetched.append(rows) or to_arrow(rows))
+    assert FileWarehouse(spark, mixed[0]).load("postings").count() == mixed[1]
+    assert len(fetched) == 1
+
+
 @pytest.mark.parametrize("mixed", [4], indirect=True)
 @pytest.mark.parametrize(
     "name",
