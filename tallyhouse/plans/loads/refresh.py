@@ -74,7 +74,8 @@ def ledger_refresh(
 ) -> DataFrame:
     """Stack actuals, budget, opening balances and the latest order list into the stored ledger.
 
-    ``rebalance`` spends a shuffle to get fewer files, each of few months.
+    ``rebalance`` spends a shuffle to get fewer files, each of few months and in date order.
+    Otherwise a file has its rows in the order of their source.
     """
     store = open_store(spark, target, "ledger")
     with store.update() as update:
@@ -83,7 +84,7 @@ def ledger_refresh(
 
 
 def _write_ledger(update: Update, model: Model, rebalance: bool = False) -> None:
-    """Folders by year and scenario, with rows in date order, let a report skip what it can.
+    """Folders by year and scenario let a report skip what it can.
 
     The posting files that went in are recorded, so that the stream does not add them again.
     """
@@ -91,8 +92,11 @@ def _write_ledger(update: Update, model: Model, rebalance: bool = False) -> None
     rows = model.star().rows(*STORED_COLUMNS, "year", "month_no")
     if rebalance:
         rows = rows.hint("rebalance", *folders, "month_no")
-    in_order = rows.drop("month_no").sortWithinPartitions(*folders, "time_sk")
-    update.replace("ledger", in_order, partition_by=folders)
+        in_order = rows.drop("month_no").sortWithinPartitions(*folders, "time_sk")
+        update.replace("ledger", in_order, partition_by=folders)
+    else:
+        # A split of a source has one scenario and a few years, but too many wide rows to sort.
+        update.replace_unsorted("ledger", rows.drop("month_no"), partition_by=folders)
 
     files = model.spark.range(0).selectExpr("string(id) AS name")
     if isinstance(model.warehouse, FileWarehouse):

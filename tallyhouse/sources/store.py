@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,10 @@ _PART = "stored_part"
 _WHOLE = "all"
 _PARALLEL_WRITES = 8
 
+# Each open file buffers one row group, so both limits together bound what a task holds.
+_OPEN_FILES = 16
+_OPEN_ROW_GROUP_BYTES = 16 << 20
+
 
 class Delivery(NamedTuple):
     """A load that must take effect once: a named delivery, or a numbered batch of a feed."""
@@ -141,6 +145,19 @@ class Update:
 
         self._start(table, rows, write, keeps_rest=False)
 
+    def replace_unsorted(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Like ``replace``, for tasks that have many rows in a few folders.
+
+        Spark normally sorts a task's rows by their folder, so it holds them all before it writes
+        any. Here each row goes straight to its file.
+        """
+
+        def write(path: str) -> dict[str, str]:
+            _writer_with_open_files(rows).parquet(path, partitionBy=list(partition_by))
+            return {_WHOLE: ""}
+
+        self._start(table, rows, write, keeps_rest=False)
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add the rows to the table."""
 
@@ -180,6 +197,19 @@ class Update:
         self.writes.append(_Write(table, description, keeps_rest, self._pool.submit(run)))
 
 
+def _writer_with_open_files(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose tasks keep a file open per folder, and sort only if there are too many.
+
+    Spark takes that from a setting, so the write gets a copy of the session to itself.
+    """
+    spark = rows.sparkSession
+    session = spark._jsparkSession.cloneSession()
+    session.conf().set("spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES))
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    in_copy = DataFrame(dataset.ofRows(session, rows._jdf.logicalPlan()), spark)
+    return in_copy.write.option("parquet.block.size", _OPEN_ROW_GROUP_BYTES)
+
+
 def open_store(spark: SparkSession, target: str | None, purpose: str) -> Store:
     """The store at ``target``; without a target, a new one in the cluster's shared folder."""
     return Store(spark, target or work_folder(spark, purpose))

@@ -90,6 +90,25 @@ def test_the_published_ledger_is_pruned_by_year_and_scenario(published):
     assert "Filter " not in plan_of(rows)
 
 
+@pytest.mark.parametrize("rebalance, amounts", [(False, [3, 1, 2]), (True, [1, 2, 3])])
+def test_the_ledger_is_sorted_only_if_it_is_rebalanced(spark, tmp_path, rebalance, amounts):
+    lines = [posting(f"2025-01-0{day}", day) for day in (3, 1, 2)]
+    source, target = write_extracts(tmp_path / "in", postings=lines), tmp_path / "out"
+    refresh.ledger_refresh(spark, source, str(target), rebalance)
+    [file] = target.glob("data/ledger-*/year=*/scenario=*/*.parquet")
+    assert pq.ParquetFile(file).read()["actual"].to_pylist() == amounts
+
+
+@pytest.mark.parametrize("count, folders", [(0, 3), (200, 3), (200, 50)])
+def test_an_unsorted_write_keeps_null_and_repeated_rows(spark, tmp_path, count, folders):
+    numbers = spark.range(0, count, numPartitions=1).selectExpr("id % 100 AS id")
+    rows = numbers.selectExpr("id", f"nullif(id % {folders}, 0) AS folder")
+    with Store(spark, tmp_path).update() as update:
+        update.replace_unsorted("table", rows, partition_by=["folder"])
+    assert_same_rows(Store(spark, tmp_path).read("table").toArrow(), rows.toArrow())
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 @pytest.mark.parametrize("keys, problem", [([1, 1], "key 1 2 times"), ([None], "a null key")])
 @pytest.mark.parametrize("job", [refresh.model_refresh, refresh.dimension_refresh])
 def test_a_bad_dimension_key_stops_the_load(spark, model_of, tmp_path, job, keys, problem):
