@@ -77,7 +77,8 @@ def subtotals_with_distinct(
 
     ``finest`` comes from ``sums_with_bits``. A number that occurs in several of a subtotal's rows
     is counted in the first only. The counts then add up like amounts, so the rows are reduced to
-    one per cell before they are repeated for each subtotal.
+    one per cell before they are repeated for each subtotal. The cells of a report row, one per
+    ``column`` value, meet in one task. The deepest rows, most of a report, are finished there.
 
     Both steps are dealt over ``tasks``, by default the session's shuffle partitions. Left to
     itself, Spark would size them by their compressed input, a small part of what they hold.
@@ -95,16 +96,25 @@ def subtotals_with_distinct(
             rows = rows.selectExpr("*", f"{count} AS {name}")
             counts[name] = f"({depth} AS row_depth, {is_total} AS is_column_total, {name} AS _new)"
 
-    shown = {level: when(f"row_depth > {index}", level) for index, level in enumerate(levels)}
-    shown[column] = when("NOT is_column_total", column)
-    return narrow_totals(
+    repeated = (
         rows.groupBy(*keys)
         .agg(*summed_again([*sums, *counts]))
-        .repartition(tasks, F.xxhash64(*keys))
+        .repartition(tasks, *by, *levels)
         .selectExpr(*keys, *sums, f"inline(array({', '.join(counts.values())}))")
-        .withColumns({name: F.expr(value) for name, value in shown.items()})
-        .groupBy(*by, "row_depth", *levels, "is_column_total", column)
-        .agg(*summed_again(sums), F.expr("coalesce(sum(_new), 0) AS distinct_count"))
+        .withColumn(column, F.expr(when("NOT is_column_total", column)))
+    )
+    shown = [*by, "row_depth", *levels, "is_column_total", column]
+    path = {level: F.expr(when(f"row_depth > {n}", level)) for n, level in enumerate(levels)}
+    totals = [*summed_again(sums), F.expr("coalesce(sum(_new), 0) AS distinct_count")]
+
+    higher = repeated.where(f"row_depth < {len(levels)}").withColumns(path)
+    deepest = repeated.where(f"row_depth = {len(levels)}")
+    # The parts read one shuffle. Unless the higher rows come first, Spark computes it twice.
+    return narrow_totals(
+        higher.groupBy(*shown)
+        .agg(*totals)
+        .union(deepest.where("is_column_total").groupBy(*shown).agg(*totals))
+        .union(deepest.where("NOT is_column_total").selectExpr(*shown, *sums, "coalesce(_new, 0)"))
     )
 
 

@@ -105,6 +105,24 @@ def shuffled_bytes(frame):
     return written(frame._jdf.queryExecution().executedPlan())
 
 
+def shuffled_rows(frame):
+    """Run a table's own plan, and return how many rows each of its shuffles has written."""
+    frame.collect()
+
+    def written(step):
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from written(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from written(step.plan())
+        elif kind == "ShuffleExchangeExec":
+            yield step.metrics().apply("shuffleRecordsWritten").value()
+        for n in range(step.children().size()):
+            yield from written(step.children().apply(n))
+
+    return list(written(frame._jdf.queryExecution().executedPlan()))
+
+
 def groups_formed(frame):
     """Run a table's own plan, and return how many groups each of its aggregations has held."""
     frame.collect()

@@ -40,6 +40,7 @@ from tests.comparison import (
     plan_of,
     rows_written,
     shuffled_bytes,
+    shuffled_rows,
 )
 from tests.extracts import posting
 
@@ -146,6 +147,38 @@ def test_the_auditors_report_does_not_hold_each_voucher_once_per_subtotal(spark,
     assert [(row.debit, row.voucher_count) for row in report.collect()] == [(2000, 2000)] * 8
 
 
+def test_the_deepest_rows_of_a_report_are_not_shuffled_again(spark):
+    rows = spark.range(20_000).selectExpr(
+        "2023 + id % 2 AS year", "id % 3 AS a", "id AS b", "id % 2 AS kind", "id AS number"
+    )
+    finest = sums_with_bits(rows, ["year", "a", "b", "kind"], "number", {"total": "number"})
+    report = subtotals_with_distinct(finest, ["year"], ["a", "b"], "kind", ["total"], tasks=4)
+    *cells, subtotals = sorted(shuffled_rows(report), reverse=True)
+    assert subtotals < 100 and max(cells) <= 20_000 and len(cells) <= 4
+
+
+def test_the_auditors_report_reads_the_postings_once(passes_of):
+    assert passes_of("auditor_report")[1] == 1
+
+
+def test_subtotals_keep_blank_members_and_repeated_rows_apart_from_totals(spark):
+    lines = [(None, None, None, 7, 1)] * 2
+    lines += [(None, None, "x", 7, 4), (None, "a", None, None, None)]
+    rows = spark.createDataFrame(lines, "year int, a string, kind string, number long, amount long")
+
+    def report(rows):
+        finest = sums_with_bits(rows, ["year", "a", "kind"], "number", {"total": "amount"})
+        return subtotals_with_distinct(finest, ["year"], ["a"], "kind", ["total"], tasks=3)
+
+    blank = {(False, None): (2, 1), (False, "x"): (4, 1), (True, None): (6, 1)}
+    assert as_dict(report(rows), keys=5) == {
+        **{(None, depth, None, *kind): sums for depth in (0, 1) for kind, sums in blank.items()},
+        (None, 1, "a", False, None): (None, 0),
+        (None, 1, "a", True, None): (None, 0),
+    }
+    assert report(rows.limit(0)).isEmpty()
+
+
 def test_the_number_of_tasks_follows_the_size_of_the_table(spark, configure):
     configure({"spark.sql.shuffle.partitions": "37"})
     assert [tasks_for(spark.range(size), 8000) for size in (10**6, 10**7)] == [1000, 10_000]
